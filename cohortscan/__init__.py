@@ -1,9 +1,46 @@
-"""Case-control genetic association studies on Spark."""
+"""Case-control genetic association studies on Spark.
+
+The names here cover the core path from calls to results. Complete jobs are in ``plans`` and
+``streaming``, and the pieces that they are made of in ``operators``.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from cohortscan.operators.association import ScanOptions, associate
+from cohortscan.operators.cohorts import (
+    Arms,
+    CohortError,
+    CohortPair,
+    arms_from_ids,
+    select_cohort,
+)
+from cohortscan.operators.frequencies import frequency_table
+from cohortscan.operators.plots import Thinning, manhattan_points
+from cohortscan.plans.studies import case_control_study, study_with_report
+from cohortscan.sources.results_csv import read_csv, write_csv
+from cohortscan.sources.tables import Biobank, read_genotypes
+
+__all__ = [
+    "Arms",
+    "Biobank",
+    "CohortError",
+    "CohortPair",
+    "ScanOptions",
+    "Thinning",
+    "arms_from_ids",
+    "associate",
+    "case_control_study",
+    "frequency_table",
+    "manhattan_points",
+    "read_csv",
+    "read_genotypes",
+    "select_cohort",
+    "study_with_report",
+    "write_csv",
+]
+
 # The few functions that run in Python workers travel with their tasks, so the package doesn't
 # have to be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

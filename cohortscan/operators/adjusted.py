@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
-from cohortscan.operators.cohorts import Arms
-from cohortscan.operators.frequencies import member_genotypes
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import fetch_few
 
 COVARIATES = ("sex", "birth_year", "ancestry")
@@ -69,7 +68,8 @@ def _marker_fitter(cells: pd.DataFrame):
     def fit_marker(carriers: pa.Table) -> pa.Table:
         counts = np.zeros((2, 3, len(cell_ids)))
         places = np.searchsorted(cell_ids, carriers["cell"])
-        counts[:, carriers["dosage"].to_numpy(), places] = carriers["people"], carriers["cases"]
+        counts[0, 1:][:, places] = carriers["hets"], carriers["homs"]
+        counts[1, 1:][:, places] = carriers["het_cases"], carriers["hom_cases"]
         counts[:, 0] = totals - counts.sum(1)
         people, cases = counts.reshape(2, -1)
         beta, se = _fit_cells(design[people > 0], people[people > 0], cases[people > 0])
@@ -90,12 +90,15 @@ def adjusted_fits(calls: DataFrame, members: DataFrame, min_maf: float) -> DataF
     cells = _covariate_cells(described)
     n_samples = int(cells["people"].sum())
     usable = described.where(F.col("ancestry").isin(cells["ancestry"].unique().tolist()))
-    arms = Arms.of(usable.select("sample_id", "is_case", "is_control", "cell"))
 
-    carriers = member_genotypes(calls, arms).groupBy("variant_id", "cell", "dosage").agg(
-        F.expr("count(*) AS people"), F.expr("count_if(is_case) AS cases")
+    tallies = tally_genotypes(calls, usable.select("sample_id", "cell", "is_case"))
+    carriers = tallies.groupBy("variant_id", "cell").agg(
+        F.expr("sum(n_het) AS hets"),
+        F.expr("sum(n_hom) AS homs"),
+        F.expr("sum(IF(is_case, n_het, 0)) AS het_cases"),
+        F.expr("sum(IF(is_case, n_hom, 0)) AS hom_cases"),
     )
-    alleles = "sum(people * dosage) OVER (PARTITION BY variant_id)"
+    alleles = "sum(hets + 2 * homs) OVER (PARTITION BY variant_id)"
     common = carriers.selectExpr("*", f"try_divide({alleles}, {2 * n_samples}) AS freq")
     fits = (
         common.where(passes_gate("freq", min_maf))

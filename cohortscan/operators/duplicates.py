@@ -5,6 +5,7 @@ ignores repeats. Banding them proposes candidates, and only the candidates' call
 measure their similarity exactly. Samples with equal sets are compared once, through one of them.
 """
 
+import math
 import random
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,16 @@ _BANDS = 32
 _BAND_WIDTH = 13
 _MIN_AGREEING_HASHES = 45
 
+_SHARD_VARIANTS = 10_000
+
+
+def _hashed(calls: DataFrame) -> DataFrame:
+    return identified(calls).selectExpr("sample_id", "xxhash64(a_id) AS variant")
+
 
 def _signatures(calls: DataFrame) -> DataFrame:
-    hashed = identified(calls).selectExpr("sample_id", "xxhash64(a_id) AS variant")
     minima = ", ".join(f"min(xxhash64({number}, variant))" for number in range(_HASHES))
-    signed = hashed.groupBy("sample_id").agg(F.expr(f"array({minima}) AS signature"))
+    signed = _hashed(calls).groupBy("sample_id").agg(F.expr(f"array({minima}) AS signature"))
     return signed.selectExpr("*", "xxhash64(signature) AS sketch")
 
 
@@ -63,15 +69,30 @@ def _attach(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup_join(halfway, b, f"{key}_b")
 
 
+def _variant_sets(calls: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect's variants as sorted arrays of 64-bit hashes, cut into shards of bounded size.
+
+    The larger a set, the lower its signature's minima, which tells how many shards are needed.
+    """
+    summed_minima = "aggregate(signature, 0D, (total, low) -> total + low / pow(2, 64) + 0.5D)"
+    largest = suspects.selectExpr(f"max({_HASHES} / {summed_minima})").first()[0] or 1
+    shard = f"pmod(variant, {math.ceil(largest / _SHARD_VARIANTS)}) AS shard"
+    return (
+        lookup_join(_hashed(calls), suspects.select("sample_id", "sketch"), "sample_id")
+        .groupBy("sample_id", "sketch", F.expr(shard))
+        .agg(F.expr("sort_array(collect_set(variant)) AS variants"))
+    )
+
+
 def _measure(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Count the variants that each candidate pair's two samples share."""
-    wanted = candidates.withColumnRenamed("sample_id_a", "sample_id")
-    offered = lookup_join(sets.select("sample_id", "a_id"), wanted, "sample_id")
-    others = sets.selectExpr("sample_id AS sample_id_b", "a_id")
+    a, b = (
+        sets.selectExpr(f"sample_id AS sample_id_{end}", "shard", f"variants AS {end}") for end in "ab"
+    )
     return (
-        offered.join(others, ["sample_id_b", "a_id"], "left_semi")
+        lookup_join(lookup_join(candidates, a, "sample_id_a"), b, ["sample_id_b", "shard"])
         .groupBy("content_a", "content_b", F.expr("size_a + size_b AS sizes"))
-        .agg(F.expr("count(*) AS n_shared"))
+        .agg(F.expr("sum(size(array_intersect(a, b))) AS n_shared"))
         .selectExpr("content_a", "content_b", "n_shared", "n_shared / (sizes - n_shared) AS jaccard")
     )
 
@@ -85,14 +106,13 @@ def near_duplicates(calls: DataFrame) -> DataFrame:
     signatures = materialize(_signatures(calls))
     similar = materialize(_similar_sketches(signatures))
     involved = similar.selectExpr("explode(array(sketch_a, sketch_b)) AS sketch").distinct()
-    suspects = lookup_join(signatures.select("sample_id", "sketch"), involved, "sketch", "left_semi")
-    called = identified(calls).select("sample_id", "a_id")
-    sets = materialize(lookup_join(called, suspects, "sample_id").distinct())
+    suspects = lookup_join(signatures, involved, "sketch", "left_semi")
+    sets = materialize(_variant_sets(calls, suspects))
 
-    content = "struct(bit_xor(xxhash64(-1, a_id)) AS low, bit_xor(xxhash64(-2, a_id)) AS high)"
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, variants))" for seed in (1, 2))
     samples = materialize(
         sets.groupBy("sample_id", "sketch").agg(
-            F.expr(f"{content} AS content"), F.expr("count(*) AS size")
+            F.expr(f"struct({halves}) AS content"), F.expr("sum(size(variants)) AS size")
         )
     )
     originals = samples.groupBy("sketch", "content", "size").agg(
@@ -101,7 +121,7 @@ def near_duplicates(calls: DataFrame) -> DataFrame:
     candidates = _attach(similar, originals, "sketch").where(
         "sketch_a != sketch_b OR sample_id_a < sample_id_b"
     )
-    alike = _measure(materialize(candidates), sets).where(f"jaccard >= {MIN_JACCARD}D")
+    alike = _measure(candidates, sets).where(f"jaccard >= {MIN_JACCARD}D")
     equal = originals.selectExpr("content", "content", "size", "1D")
     pairs = _attach(alike.union(equal), samples.select("content", "sample_id"), "content")
     return pairs.where("content_a != content_b OR sample_id_a < sample_id_b").selectExpr(

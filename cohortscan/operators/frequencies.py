@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortscan.functions.calls import dosage
 from cohortscan.functions.loci import is_on_sex_chromosome
 from cohortscan.operators.cohorts import Arms, cohort_sizes, memberships
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import lookup_join, memory_size, summary_join
+from cohortscan.sources.scratch import materialize
 
 FREQUENCY_COLUMNS = ("variant_id", "freq_cases", "n_cases", "freq_controls", "n_controls")
 
@@ -39,7 +41,8 @@ def dosed_calls(calls: DataFrame, *extra: str) -> DataFrame:
 def one_per_sample(dosed: DataFrame) -> DataFrame:
     """Reduce a sample's repeated calls of a variant to one genotype, the one of highest dosage.
 
-    Any further columns must depend only on the sample or the variant.
+    Any further columns must depend only on the sample or the variant. This shuffles a row per
+    genotype, which suits a small part of the calls; the ``genotypes`` module takes the whole table.
     """
     keys = [name for name in dosed.columns if name != "dosage"]
     return dosed.groupBy(*keys).agg(F.expr("max(dosage) AS dosage"))
@@ -50,11 +53,6 @@ def restrict_to(calls: DataFrame, samples: DataFrame) -> DataFrame:
     return lookup_join(calls, samples.select("sample_id"), "sample_id", "left_semi")
 
 
-def member_genotypes(calls: DataFrame, arms: Arms) -> DataFrame:
-    """One dosage per member and called variant, with the member's columns."""
-    return one_per_sample(arms.label(dosed_calls(calls)))
-
-
 def sum_alleles(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``alleles_cases`` and ``alleles_controls`` per variant, from dosages labelled by arm."""
     return labelled.groupBy(*by, "variant_id").agg(
@@ -108,15 +106,21 @@ def count_by_cohort(calls: DataFrame, listings: DataFrame) -> DataFrame:
 def cohort_frequencies(calls: DataFrame, listings: DataFrame) -> DataFrame:
     """Alleles, distinct carriers, cohort size and frequency per cohort and variant.
 
-    Calls are summed per sample before they are copied to the sample's cohorts, so that the one
-    large shuffle doesn't grow with the number of cohorts.
+    Calls are tallied by their sample's combination of cohorts and only then copied to each cohort,
+    so that the large shuffle doesn't grow with the number of cohorts.
     """
-    per_sample = dosed_calls(calls).groupBy("sample_id", "variant_id")
-    carried = per_sample.agg(F.expr("sum(dosage) AS alleles"))
+    profiles = materialize(
+        memberships(listings)
+        .groupBy("sample_id")
+        .agg(F.expr("sort_array(collect_list(cohort_id)) AS cohorts"))
+        .selectExpr("*", "xxhash64(cohorts) AS combination")
+    )
+    tallies = tally_genotypes(calls, profiles.drop("cohorts"), [F.expr("sum(dosage) AS alleles")])
+    cohorts = profiles.selectExpr("combination", "explode(cohorts) AS cohort_id").distinct()
     counts = (
-        lookup_join(carried, memberships(listings), "sample_id")
+        lookup_join(tallies, cohorts, "combination")
         .groupBy("cohort_id", "variant_id")
-        .agg(F.expr("sum(alleles) AS allele_count"), F.expr("count(*) AS n_carriers"))
+        .agg(F.expr("sum(alleles) AS allele_count"), F.expr("sum(n_het + n_hom) AS n_carriers"))
     )
     sized = summary_join(counts, cohort_sizes(listings), "cohort_id")
     return sized.selectExpr("*", "allele_count / (2 * cohort_size) AS freq")

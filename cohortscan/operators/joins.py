@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cohortscan.sources.scratch import materialize
 
@@ -27,15 +27,25 @@ def fetch_few(frame: DataFrame, what: str, limit: int = FEW_ROWS) -> list[Row]:
     return rows
 
 
+def _payload_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes beyond its eight-byte slot in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(8L + octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_payload_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join([f"{8 + 8 * len(kind)}L", *fields])
+    if isinstance(kind, ArrayType):
+        item = _payload_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + 8 + {item}), 0)"
+    if isinstance(kind, AtomicType):
+        return "0"
+    raise TypeError(f"cannot measure values of type {kind.simpleString()}")
+
+
 def memory_size(frame: DataFrame) -> Column:
     """An aggregate: about how many bytes the rows of ``frame`` take in a join's hash table."""
-    terms = [f"{24 + 8 * len(frame.columns)}L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(8 + octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            terms.append(f"coalesce(16 + 4L * octet_length(string(`{field.name}`)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+    payloads = (_payload_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum({24 + 8 * len(frame.columns)}L + {' + '.join(payloads)}), 0)")
 
 
 def _can_broadcast(frame: DataFrame, size: int) -> bool:

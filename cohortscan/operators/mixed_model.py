@@ -17,7 +17,7 @@ from cohortscan.functions.formulas import derive
 from cohortscan.functions.loci import chromosome
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import DEFAULT_MIN_MAF, WALD_STATISTIC, passes_gate
-from cohortscan.operators.frequencies import dosed_calls, one_per_sample
+from cohortscan.operators.genotypes import assign_seats, pack, unpack
 from cohortscan.operators.joins import fetch_few, lookup_join
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.sources.scratch import materialize
@@ -133,9 +133,10 @@ def scan_against_background(
     """
     n, first = background.n_samples, background.n_covariates
     residual_no = F.array_position(F.lit(background.chromosomes).cast("array<string>"), chromosome())
+    seats = assign_seats(calls, background.samples)
+    words = pack(calls, seats).withColumn("residual_no", residual_no.cast("int"))
     sums = (
-        lookup_join(one_per_sample(dosed_calls(calls)), background.samples, "sample_id")
-        .withColumn("residual_no", residual_no.cast("int"))
+        lookup_join(unpack(words), seats.select("seat", "scores"), "seat")
         .groupBy("variant_id", "residual_no")
         .agg(
             F.expr(f"try_divide(sum(dosage), {2 * n}) AS alt_freq"),

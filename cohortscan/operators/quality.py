@@ -1,7 +1,7 @@
 """Quality measures of variants, samples, sequencing runs and recruiting centres.
 
-Each measure first aggregates by sample and variant. That key is evenly spread even if one sample or
-one variant holds much of the table.
+Rows are grouped by sample and variant together, or summed within tasks first. So the work stays
+evenly spread even if one sample or one variant holds much of the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from cohortscan.functions.loci import is_on_sex_chromosome, is_transition
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import DEFAULT_MIN_MAF, passes_gate
 from cohortscan.operators.frequencies import dosed_calls, one_per_sample
+from cohortscan.operators.genotypes import assign_seats, pack, tally_genotypes, unpack
 from cohortscan.operators.joins import fetch_few, lookup_join
 from cohortscan.operators.ranking import with_rank
 from cohortscan.sources.scratch import materialize
@@ -22,10 +23,10 @@ MIN_X_VARIANTS = 3
 MALE_X_PER_HET = 5
 
 
-def count_genotypes(genotypes: DataFrame, n_samples: Column, *extra: Column) -> DataFrame:
+def count_genotypes(tallies: DataFrame, n_samples: Column, *extra: Column) -> DataFrame:
     """``n_ref``, ``n_het`` and ``n_hom`` among ``n_samples``, and any ``extra`` aggregates."""
-    counts = genotypes.groupBy("variant_id").agg(
-        F.expr("count_if(dosage = 1) AS n_het"), F.expr("count_if(dosage = 2) AS n_hom"), *extra
+    counts = tallies.groupBy("variant_id").agg(
+        F.expr("sum(n_het) AS n_het"), F.expr("sum(n_hom) AS n_hom"), *extra
     )
     n_ref = (n_samples - F.expr("n_het + n_hom")).alias("n_ref")
     return counts.select("variant_id", n_ref, *counts.columns[1:])
@@ -33,19 +34,14 @@ def count_genotypes(genotypes: DataFrame, n_samples: Column, *extra: Column) ->
 
 def profile_variants(calls: DataFrame) -> DataFrame:
     """Each variant's genotype counts, inbreeding coefficient, depth and share of poor calls."""
-    genotypes = (
-        dosed_calls(calls, "read_depth", "quality")
-        .groupBy("sample_id", "variant_id")
-        .agg(
-            F.expr("max(dosage) AS dosage"),
-            F.expr("count(*) AS n_calls"),
-            F.expr("sum(read_depth) AS reads"),
-            F.expr("count(read_depth) AS n_depths"),
-            F.count_if(has_low_quality()).alias("n_low"),
-        )
-    )
+    over_calls = [
+        F.expr("count(*) AS n_calls"),
+        F.expr("sum(read_depth) AS reads"),
+        F.expr("count(read_depth) AS n_depths"),
+        F.count_if(has_low_quality()).alias("n_low"),
+    ]
     counts = count_genotypes(
-        genotypes,
+        tally_genotypes(calls, extra=over_calls),
         calls.selectExpr("count(DISTINCT sample_id)").scalar(),
         F.expr("sum(n_calls) AS n_calls"),
         F.expr("try_divide(sum(reads), sum(n_depths)) AS mean_depth"),
@@ -74,19 +70,20 @@ def profile_samples(calls: DataFrame) -> DataFrame:
     runs = calls.groupBy("sample_id").agg(
         F.expr("count(DISTINCT run_id) AS n_runs"), F.expr("avg(read_depth) AS mean_depth")
     )
-    dosed = dosed_calls(calls)
+    seats = assign_seats(calls)
     variants = (
-        one_per_sample(dosed)
-        .withColumn("is_transition", is_transition())
-        .groupBy("sample_id")
+        unpack(pack(calls, seats).withColumn("is_transition", is_transition()))
+        .groupBy("seat")
         .agg(
             F.expr("count(*) AS n_variants"),
             F.expr("count_if(dosage = 1) / count(*) AS het_share"),
             F.expr("try_divide(count_if(is_transition), count_if(NOT is_transition)) AS titv"),
         )
+        .join(seats, "seat")
     )
     singletons = (
-        dosed.groupBy("variant_id")
+        dosed_calls(calls)
+        .groupBy("variant_id")
         .agg(F.expr("min(sample_id) AS sample_id"), F.expr("max(sample_id) AS last_sample"))
         .where("sample_id = last_sample")
         .groupBy("sample_id")
@@ -160,7 +157,7 @@ def compare_centres(
     sizes = dict(fetch_few(recruited.groupBy("centre").count(), "centres"))
     n = f"{sum(sizes.values())}L"
     per_variant = (
-        lookup_join(one_per_sample(dosed_calls(calls)), recruited, "sample_id")
+        tally_genotypes(calls, recruited)
         .groupBy("variant_id", "centre")
         .agg(F.expr("sum(dosage) AS alleles"))
         .groupBy("variant_id")

@@ -7,13 +7,8 @@ from cohortscan.functions.logistic import with_frequency_fit, with_genotype_fit
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import with_pooled_frequency
 from cohortscan.operators.cohorts import Arms
-from cohortscan.operators.frequencies import (
-    dosed_calls,
-    member_genotypes,
-    one_per_sample,
-    sum_alleles,
-    to_frequencies,
-)
+from cohortscan.operators.frequencies import dosed_calls, one_per_sample, sum_alleles, to_frequencies
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import fetch_few, lookup_join, summary_join
 from cohortscan.sources.scratch import materialize
 
@@ -69,10 +64,10 @@ def compare_fits(calls: DataFrame, arms: Arms) -> DataFrame:
     """
 
     def by_dosage(flag: str, size: int) -> str:
-        hets, homs = (f"count_if({flag} AND dosage = {copies})" for copies in (1, 2))
+        hets, homs = (f"sum(IF({flag}, {count}, 0))" for count in ("n_het", "n_hom"))
         return f"array({size} - {hets} - {homs}, {hets}, {homs})"
 
-    tables = member_genotypes(calls, arms).groupBy("variant_id").agg(
+    tables = tally_genotypes(calls, arms.members).groupBy("variant_id").agg(
         F.expr(f"{by_dosage('is_case', arms.n_cases)} AS cases"),
         F.expr(f"{by_dosage('is_control', arms.n_controls)} AS controls"),
     )

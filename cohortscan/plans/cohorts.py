@@ -19,7 +19,7 @@ from cohortscan.operators.cohorts import (
 from cohortscan.operators.frequencies import (
     cohort_frequencies,
     dosed_calls,
-    member_genotypes,
+    one_per_sample,
     restrict_to,
     sum_alleles,
 )
@@ -126,7 +126,7 @@ def subsampled_frequencies(
     biobank = Biobank(spark, data_dir)
     members = arm_members(biobank.table("cohort_members"), cohorts)
     drawn = Arms.of(subsample_members(members, one_in, seed))
-    counts = sum_alleles(member_genotypes(biobank.table(GENOTYPE_TABLE), drawn))
+    counts = sum_alleles(one_per_sample(drawn.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))))
     markers = biobank.table("marker_panel").selectExpr("a_id AS variant_id")
     return markers.join(counts, "variant_id", "left").selectExpr(
         "variant_id",

@@ -8,12 +8,8 @@ from cohortscan.operators import quality
 from cohortscan.operators.association import DEFAULT_MIN_MAF
 from cohortscan.operators.cohorts import CohortPair, arm_members, members_of
 from cohortscan.operators.exact_tests import hardy_weinberg_test
-from cohortscan.operators.frequencies import (
-    dosed_calls,
-    one_per_sample,
-    ploidy_aware_frequencies,
-    restrict_to,
-)
+from cohortscan.operators.frequencies import dosed_calls, ploidy_aware_frequencies
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.plots import with_genome_rank
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
@@ -36,9 +32,8 @@ def hardy_weinberg_exact(
     """Test a cohort's autosomal variants for the equilibrium that the frequency-only fit assumes."""
     biobank = Biobank(spark, data_dir)
     members = members_of(biobank.table("cohort_members"), cohort)
-    called = restrict_to(dosed_calls(biobank.table(GENOTYPE_TABLE)).where(is_autosomal()), members)
-    n_members = F.lit(members.count())
-    return hardy_weinberg_test(quality.count_genotypes(one_per_sample(called), n_members))
+    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members).where(is_autosomal())
+    return hardy_weinberg_test(quality.count_genotypes(tallies, F.lit(members.count())))
 
 
 def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:

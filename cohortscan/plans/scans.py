@@ -14,10 +14,10 @@ from cohortscan.operators.frequencies import (
     count_alleles,
     dosed_calls,
     frequency_table,
-    member_genotypes,
     to_frequencies,
 )
 from cohortscan.operators.genes import burden_test, estimate_carriers
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import lookup_join
 from cohortscan.operators.mixed_model import learn_background, scan_against_background
 from cohortscan.operators.panel import GenotypeMatrix
@@ -103,8 +103,8 @@ def ancestry_stratified_scan(
     """Test each variant within ancestry groups, so that ancestry can't pass for association."""
     biobank = Biobank(spark, data_dir)
     arms = Arms.of(_disjoint_members(biobank, cohorts, "ancestry").where("ancestry IS NOT NULL"))
-    genotypes = member_genotypes(biobank.table(GENOTYPE_TABLE), arms)
-    return mantel_haenszel(count_by_stratum(genotypes, arms, "ancestry"))
+    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), arms.members)
+    return mantel_haenszel(count_by_stratum(tallies, arms, "ancestry"))
 
 
 def external_control_scan(
@@ -158,9 +158,10 @@ def rare_variant_exact_test(
     """Test the carrier counts of rare variants exactly, where large-sample scores fail."""
     biobank = Biobank(spark, data_dir)
     arms = Arms.of(_disjoint_members(biobank, cohorts))
-    carriers = member_genotypes(biobank.table(GENOTYPE_TABLE), arms).groupBy("variant_id").agg(
-        F.expr("count_if(is_case) AS case_carriers"),
-        F.expr("count_if(is_control) AS control_carriers"),
+    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), arms.members)
+    carriers = tallies.groupBy("variant_id").agg(
+        F.expr("sum(IF(is_case, n_het + n_hom, 0)) AS case_carriers"),
+        F.expr("sum(IF(is_control, n_het + n_hom, 0)) AS control_carriers"),
     )
     rare = f"100 * (case_carriers + control_carriers) <= {max_carrier_percent} * {arms.n_total}L"
     return carrier_test(carriers.where(rare), arms.n_cases, arms.n_controls)

@@ -14,12 +14,8 @@ from cohortscan.functions.loci import CHROMOSOMES, chromosome
 from cohortscan.operators import requests
 from cohortscan.operators.association import ScanOptions, associate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, common_origin, fingerprint
-from cohortscan.operators.frequencies import (
-    frequency_table,
-    member_genotypes,
-    sum_alleles,
-    to_frequencies,
-)
+from cohortscan.operators.frequencies import frequency_table, sum_alleles, to_frequencies
+from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import fetch_few
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points
 from cohortscan.operators.requests import DEFAULT_OUT_NAME
@@ -29,7 +25,7 @@ from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import to_file_name, write_table
 from cohortscan.sources.results_csv import RESULT_COLUMNS, STATISTICS
 from cohortscan.sources.scratch import materialize, output_folder
-from cohortscan.sources.stored import StoredTable
+from cohortscan.sources.stored import StoredTable, require_settings
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 log = logging.getLogger(__name__)
@@ -198,7 +194,7 @@ def qc_filtered_study(
     supported = biobank.table(GENOTYPE_TABLE).where(
         f"read_depth >= {min_depth} AND quality >= {min_quality}"
     )
-    frequencies = to_frequencies(sum_alleles(member_genotypes(supported, arms)), arms)
+    frequencies = to_frequencies(sum_alleles(tally_genotypes(supported, arms.members)), arms)
     return publish(associate(frequencies, options).selectExpr(*RESULT_COLUMNS), folder, out_name)
 
 
@@ -267,21 +263,12 @@ class ResumableStudy:
         self._folder = folder
         self._files = Files(biobank.spark)
         self._table = StoredTable(biobank.spark, f"{folder}/results")
-        self._require_settings({
+        inputs = {
             "cohorts": list(cohorts),
             "members": fingerprint(self._study.arms.members),
             "genotypes": genotypes,
-            **asdict(options),
-        })
-
-    def _require_settings(self, settings: dict) -> None:
-        path = f"{self._folder}/settings.json"
-        if not self._files.exists(path):
-            self._files.publish(path, json.dumps(settings))
-        saved = json.loads(self._files.read_text(path))
-        changed = [name for name, value in settings.items() if saved.get(name) != value]
-        if changed:
-            raise ValueError(f"cannot resume {self._folder} with other {', '.join(changed)}")
+        }
+        require_settings(biobank.spark, folder, inputs | asdict(options))
 
     def pending(self) -> list[str]:
         """The units that aren't complete."""

@@ -20,11 +20,13 @@ from cohortscan.operators.joins import fetch_few, lookup_join
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.files import Files
 from cohortscan.sources.scratch import materialize, output_folder
-from cohortscan.sources.stored import StoredTable
+from cohortscan.sources.stored import StoredTable, require_settings
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank, read_genotypes
 
 log = logging.getLogger(__name__)
 
+_ARMS = ("cases", "controls")
+
 
 def _point_table_at(spark: SparkSession, table: str, path: str, rows: DataFrame) -> None:
     """Make ``table`` name the files at ``path``. Only its catalog entry is ever replaced."""
@@ -80,7 +82,7 @@ def genotype_ingest(
     placed = judged.withColumn("chrom", F.when(F.expr("outcome = 'loaded'"), chromosome("a_id")))
 
     load = files.new_folder(output_folder(spark, out_dir, "genotypes"), "load").path
-    placed.write.partitionBy("outcome", "chrom").parquet(load)
+    placed.hint("rebalance", "chrom").write.partitionBy("outcome", "chrom").parquet(load)
     files.ensure_folder(f"{load}/outcome=loaded")
     _point_table_at(spark, table, f"{load}/outcome=loaded", placed.drop("outcome"))
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
@@ -101,20 +103,18 @@ class AlleleCountStore:
 
         Returns False, changing nothing, if the release was merged before.
         """
-        rows = counts.select(F.lit(release).alias("release_name"), "*")
-        if self.releases():
-            rows = rows.join(self.totals(), "variant_id", "left")
-        else:
-            rows = rows.selectExpr("*", "0L AS total_cases", "0L AS total_controls")
-        updated = rows.selectExpr(
-            "release_name",
-            "variant_id",
-            "alleles_cases AS added_cases",
-            "alleles_controls AS added_controls",
-            "coalesce(total_cases, 0) + alleles_cases AS total_cases",
-            "coalesce(total_controls, 0) + alleles_controls AS total_controls",
+        rows = counts.select("variant_id", "alleles_cases", "alleles_controls")
+        earlier = self._table.versions() if self.releases() else self.ledger()
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+        # Totals only grow, so a variant's highest total is its current one.
+        updated = rows.groupBy(F.lit(release).alias("release_name"), "variant_id").agg(
+            *(F.expr(f"sum(alleles_{arm}) AS added_{arm}") for arm in _ARMS),
+            *(
+                F.expr(f"coalesce(max(total_{arm}), 0) + sum(alleles_{arm}) AS total_{arm}")
+                for arm in _ARMS
+            ),
         )
-        return self._table.upsert(release, updated)
+        return self._table.upsert(release, updated.where("added_cases IS NOT NULL"))
 
     def totals(self) -> DataFrame:
         """``total_cases`` and ``total_controls`` of each variant, over all merged releases."""
@@ -122,7 +122,11 @@ class AlleleCountStore:
 
     def ledger(self) -> DataFrame:
         """What each release added to each variant, and the totals right after."""
-        return self._table.history()
+        if self.releases():
+            return self._table.history()
+        counts = (f"0L AS {kind}_{arm}" for kind in ("added", "total") for arm in _ARMS)
+        nothing = self._table.spark.range(0).limit(0)
+        return nothing.selectExpr("'' AS release_name", "'' AS variant_id", *counts)
 
 
 def incremental_allele_counts(
@@ -133,25 +137,18 @@ def incremental_allele_counts(
     Quarters that ``out_dir`` already holds are skipped. The others are counted in one scan and then
     merged in time order.
     """
-    biobank = Biobank(spark, data_dir)
-    store = AlleleCountStore(spark, f"{output_folder(spark, out_dir, 'counts')}/allele_counts")
+    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "counts")
+    require_settings(spark, folder, {"cohorts": list(cohorts)})
+    store = AlleleCountStore(spark, f"{folder}/allele_counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
     dated = biobank.table(GENOTYPE_TABLE).withColumn("release", call_quarter())
     fresh = dosed_calls(dated.where(~F.col("release").isin(store.releases())), "release")
     counts = materialize(sum_alleles(arms.label(fresh), ["release"]))
     for (release,) in sorted(fetch_few(counts.select("release").distinct(), "releases")):
         store.merge(release, counts.where(F.col("release") == release))
-    if not store.releases():
-        return spark.createDataFrame([], _EMPTY_LEDGER)
     return store.ledger()
 
 
-_EMPTY_LEDGER = (
-    "release_name string, variant_id string, added_cases bigint, added_controls bigint,"
-    " total_cases bigint, total_controls bigint"
-)
-
-
 class CurrentCalls:
     """One genotype per sample and variant: that of the latest call, whenever it was loaded."""
 
@@ -165,8 +162,11 @@ class CurrentCalls:
 
     def upsert(self, load: str, calls: DataFrame) -> bool:
         """Take a named load of raw calls. Returns False, changing nothing, if it is known."""
-        dosed = dosed_calls(calls, "called_at", "run_id", "quality")
-        return self._table.upsert(load, self._table.newest(dosed))
+        return self._table.upsert(load, dosed_calls(calls, "called_at", "run_id", "quality"))
+
+    def compact(self) -> None:
+        """Drop the calls that newer ones have replaced. Worth doing after a series of loads."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """Each current genotype, with the quality and run of the call that gave it."""
@@ -191,6 +191,7 @@ def latest_calls_upsert(
     store = CurrentCalls(spark, f"{output_folder(spark, out_dir, 'calls')}/current_calls")
     for first, last in _run_ranges(calls, loads):
         store.upsert(f"runs {first} to {last}", calls.where(f"run_id BETWEEN {first} AND {last}"))
+    store.compact()
     return store.read()
 
 
@@ -198,6 +199,7 @@ class StudyCopy:
     """A study's own stored copy of its calls and memberships, and the counts made from them."""
 
     def __init__(self, spark: SparkSession, folder: str, cohorts: CohortPair):
+        require_settings(spark, folder, {"cohorts": list(cohorts)})
         self._cohorts = cohorts
         self.calls = StoredTable(spark, f"{folder}/calls")
         self.listings = StoredTable(spark, f"{folder}/listings")

@@ -32,13 +32,12 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def write_split(frame: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> DataFrame:
     """Write a new table with one folder per value of ``key``, and return what it holds.
 
-    With ``order``, each folder's files, taken by name, hold their rows in that order. A large
-    folder is still sorted and written by many tasks.
+    With ``order``, each folder's files, taken by name, hold their rows in that order. A small folder
+    gets one file, and a large one is written by many tasks.
     """
     named = frame.withColumn(key, to_file_name(key))
-    if order:
-        named = named.orderBy(key, *order)
-    named.write.partitionBy(key).parquet(path)
+    gathered = named.orderBy(key, *order) if order else named.hint("rebalance", key)
+    gathered.write.partitionBy(key).parquet(path)
     return read_split(frame.sparkSession, path, key, frame.schema).selectExpr(*frame.columns)
 
 

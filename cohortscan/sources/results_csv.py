@@ -29,8 +29,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_RECORD = rf"^[^,]++(?:,(?:{_NUMBER}|NaN)?){{7}}\z"
+# With only these characters, all that Spark can read as a finite double is a decimal number.
+_ID_THEN_NUMERALS = r"^[^,]++[-+.,0123456789eENa]*+\z"
 _PARALLEL_MERGES = 8
 
 
@@ -120,16 +120,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields that are finite decimal numbers, 'NaN' or empty. The last two become null, as does a
     size that isn't 1 to 18 digits. Only records have fields.
     """
-    numbers = {
-        f"_{name}": f"nanvl(try_cast(nullif(_fields[{place}], '') AS double), NULL)"
-        for place, name in enumerate(FIELDS)
-        if place
-    }
-    largest = f"greatest(0, {', '.join(f'abs({number})' for number in numbers)})"
+    texts = {name: f"_fields[{place}]" for place, name in enumerate(FIELDS)}
+    numeric = RESULT_COLUMNS[1:]
     steps = {
-        "_fields": f"IF(line_text RLIKE r'{_RECORD}', split(line_text, ','), NULL)",
-        **numbers,
-        "_is_record": f"_fields IS NOT NULL AND {largest} < double('Infinity')",
+        "_split": f"IF(line_text RLIKE r'{_ID_THEN_NUMERALS}', split(line_text, ','), NULL)",
+        "_fields": f"IF(size(_split) = {len(FIELDS)}, _split, NULL)",
+        **{f"_{name}": f"try_cast(nullif({texts[name]}, '') AS double)" for name in numeric},
+        "_is_record": " AND ".join(
+            f"(abs(_{name}) < double('Infinity') OR {texts[name]} IN ('', 'NaN'))"
+            for name in numeric
+        ),
     }
     outputs = {
         "status": f"""CASE WHEN _is_record THEN 'record'
@@ -137,9 +137,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                            WHEN line_text = '{HEADER}' THEN 'header'
                            ELSE 'malformed' END""",
     }
-    for place, (name, kind) in enumerate(FIELDS.items()):
-        text = f"_fields[{place}]"
+    for name, text in texts.items():
         size = f"IF({text} RLIKE '^[0-9]{{1,18}}$', bigint({text}), NULL)"
-        value = {"string": text, "bigint": size}.get(kind, f"_{name}")
+        value = {"string": text, "bigint": size}.get(FIELDS[name], f"nanvl(_{name}, NULL)")
         outputs[name] = f"IF(_is_record, {value}, NULL)"
     return derive(lines, steps, outputs)

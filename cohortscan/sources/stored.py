@@ -11,6 +11,17 @@ from cohortscan.operators.ranking import latest_per_key
 from cohortscan.sources.files import Files, OwnFolder
 
 
+def require_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record a job's settings in its folder, or raise if it was begun there with other ones."""
+    files, path = Files(spark), f"{folder}/settings.json"
+    if not files.exists(path):
+        files.publish(path, json.dumps(settings))
+    saved = json.loads(files.read_text(path))
+    changed = [name for name, value in settings.items() if saved.get(name) != value]
+    if changed:
+        raise ValueError(f"cannot resume {folder} with other {', '.join(changed)}")
+
+
 class StoredTable:
     """A table that takes each named load exactly once. It supports one writer at a time.
 
@@ -43,15 +54,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        live = self._live()
-        rows = self._read_folders(live)
-        if self._keys and len(live) > 1:
+        rows = self._read_folders(self._live())
+        if self._may_repeat_keys():
             rows = latest_per_key(rows, self._keys, [*self._newest_by, "_commit"])
         return rows.drop("_commit")
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to one per key by ``newest_by``, as a load has to be."""
-        return latest_per_key(rows, self._keys, self._newest_by)
+    def versions(self) -> DataFrame:
+        """The current rows and the replaced ones that are still among them. Needs no shuffle."""
+        return self._read_folders(self._live()).drop("_commit")
 
     def history(self) -> DataFrame:
         """Every row that any load wrote, including those replaced since. Purging ends this."""
@@ -59,17 +69,22 @@ class StoredTable:
         return self._read_folders(folders).drop("_commit")
 
     def upsert(self, load: str, rows: DataFrame, split_by: str | None = None) -> bool:
-        """Add rows, at most one per key. Returns False, doing nothing, if the load is known.
+        """Update known keys and insert new ones. Returns False, doing nothing, for a known load.
 
         ``split_by`` names a column that only serves to lay the load's files out in subfolders.
         """
         if load in self.loads():
             return False
         self._commit(load, rows, self._live(), split_by)
-        if self._keys and len(self._live()) > self._compact_after:
-            self._commit(None, self.read(), [])
+        if len(self._live()) > self._compact_after:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table with one row per key, so that reading it needs no shuffle."""
+        if self._may_repeat_keys():
+            self._commit(None, self.read(), [])
+
     def replace(self, load: str, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns False, doing nothing, if the load is known."""
         if load in self.loads():
@@ -100,6 +115,9 @@ class StoredTable:
         commits = self._commits()
         return commits[-1]["live"] if commits else []
 
+    def _may_repeat_keys(self) -> bool:
+        return bool(self._keys and self._live()) and self._commits()[-1]["load"] is not None
+
     def _read_folders(self, names: list[str]) -> DataFrame:
         if not names:
             raise FileNotFoundError(f"{self.path} has not been loaded yet")

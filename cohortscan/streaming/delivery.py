@@ -1,5 +1,6 @@
-"""Getting rows into a stream, and a stream's changes into a stored table."""
+"""Getting a table's files into a stream, and a stream's changes into a stored table."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortscan.sources.files import Files
 from cohortscan.sources.stored import StoredTable
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def keep_current(changes: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+
+def keep_current(
+    changes: DataFrame, table: StoredTable, every: str | None = None
+) -> StreamingQuery:
     """Start upserting the rows that a streaming aggregation changes into ``table``.
 
     The query handles what has arrived and stops, or keeps running if ``every`` gives an interval
@@ -32,39 +37,47 @@ def keep_current(changes: DataFrame, table: StoredTable, every: str | None = Non
     )
 
 
-def backfill(
-    history: DataFrame,
-    unit: str,
-    transform: Callable[[DataFrame], DataFrame],
-    table: StoredTable,
-    deliveries: int,
+def follow(
+    path: str, rows: DataFrame, transform: Transform, table: StoredTable, batches: int
 ) -> DataFrame:
-    """Feed stored rows through a streaming job in several deliveries, and return its table.
+    """Bring ``table`` up to date with the Parquet data at ``path``, and return it.
 
-    This is how a new stream catches up. Rows with the same value of the column ``unit`` travel
-    together. Each delivery is moved into ``<table>/inbox``; the job starts from its saved progress,
-    handles it and stops. Called again, it finishes what a stop left undone and takes in whatever
-    files have been put in the inbox since.
+    ``rows`` is that data read as a batch, with just the columns that ``transform`` needs. A folder
+    of many files is streamed where it lies, in about ``batches`` batches, and each further call
+    takes in the files added since. A file can't be split between batches, so a few large files are
+    first cut into that many deliveries.
     """
     spark, files = table.spark, Files(table.spark)
+
+    def catch_up(folder: str, **options) -> None:
+        stream = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **options)
+        keep_current(transform(stream.parquet(folder)), table).awaitTermination()
+
     waiting, inbox = f"{table.path}/waiting", f"{table.path}/inbox"
     if not files.exists(waiting):
-        # An empty first file gives the table its schema even if there is no history at all.
-        draft = files.new_folder(table.path, "draft").path
-        parcels = history.selectExpr("*", f"pmod(xxhash64({unit}), {deliveries}) AS delivery")
-        parcels.write.partitionBy("delivery").parquet(draft)
-        if not files.names(draft):
-            history.write.parquet(f"{draft}/delivery=0")
-        files.move(draft, waiting)
-
-    def catch_up() -> None:
-        arrivals = spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
-        keep_current(transform(arrivals), table).awaitTermination()
+        n_files = len(rows.inputFiles())
+        if n_files >= max(batches, 2) or files.exists(f"{table.path}/progress"):
+            catch_up(path, maxFilesPerTrigger=math.ceil(n_files / batches))
+            return table.read()
+        _cut_into_deliveries(rows, batches, files, waiting)
 
+    # The job stops after each delivery, and resumes from its saved progress for the next.
     undelivered = files.names(waiting)
     for name in undelivered:
         files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        catch_up()
+        catch_up(inbox)
     if not undelivered:
-        catch_up()
+        catch_up(inbox)
     return table.read()
+
+
+def _cut_into_deliveries(rows: DataFrame, count: int, files: Files, folder: str) -> None:
+    """Deal the rows, in stretches, into subfolders. ``folder`` appears only when all are whole."""
+    draft = files.new_folder(folder.rpartition("/")[0], "draft").path
+    stretch = "shiftright(monotonically_increasing_id(), 7)"
+    dealt = rows.selectExpr("*", f"pmod({stretch}, {count}) AS delivery")
+    dealt.write.partitionBy("delivery").parquet(draft)
+    if not files.names(draft):
+        # An empty delivery still gives the stored table its schema.
+        rows.write.parquet(f"{draft}/delivery=0")
+    files.move(draft, folder)

@@ -1,5 +1,10 @@
-"""The streaming jobs, caught up on a biobank's stored rows. Each returns its table as it stands."""
+"""Streaming jobs over a biobank folder.
 
+Each catches up on the rows that are there, stops, and returns its table as it stands. Called again
+with the same ``out_dir``, it resumes from its saved progress.
+"""
+
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +13,13 @@ from cohortscan.operators.association import ScanOptions
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members
 from cohortscan.operators.summaries import REVISION_KEY
 from cohortscan.plans.defaults import INSOMNIA
-from cohortscan.sources.scratch import materialize, output_folder
-from cohortscan.sources.stored import StoredTable
+from cohortscan.sources.scratch import output_folder
+from cohortscan.sources.stored import StoredTable, require_settings
 from cohortscan.sources.tables import GENOTYPE_COLUMNS, GENOTYPE_TABLE, Biobank
 from cohortscan.streaming import updates
-from cohortscan.streaming.delivery import backfill
-
-DELIVERIES = 3
+from cohortscan.streaming.delivery import follow
 
-
-def _table(spark: SparkSession, out_dir: str | None, name: str, *keys: str) -> StoredTable:
-    return StoredTable(spark, f"{output_folder(spark, out_dir, 'stream')}/{name}", keys)
+BATCHES = 3
 
 
 def stream_study(
@@ -27,16 +28,24 @@ def stream_study(
     *,
     cohorts: CohortPair = INSOMNIA,
     options: ScanOptions = ScanOptions(),
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a study's frequencies and scores up to date while genotype calls stream in."""
-    biobank = Biobank(spark, data_dir)
-    arms = Arms.of(materialize(arm_members(biobank.table("cohort_members"), cohorts)))
-    calls = biobank.table(GENOTYPE_TABLE).select(*GENOTYPE_COLUMNS, "run_id")
-    results = _table(spark, out_dir, "study_results", "variant_id")
-    transform = partial(updates.study_results, arms=arms, options=options)
-    return backfill(calls, "run_id", transform, results, deliveries)
+    """Keep a study's frequencies and scores up to date while genotype calls stream in.
+
+    The arms are fixed at the first start, since calls that have passed can't be counted anew.
+    """
+    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    require_settings(spark, folder, {"cohorts": list(cohorts), **asdict(options)})
+    members = StoredTable(spark, f"{folder}/study_members")
+    members.replace("first start", arm_members(biobank.table("cohort_members"), cohorts))
+    return follow(
+        biobank.path(GENOTYPE_TABLE),
+        biobank.table(GENOTYPE_TABLE).select(*GENOTYPE_COLUMNS),
+        partial(updates.study_results, arms=Arms.of(members.read()), options=options),
+        StoredTable(spark, f"{folder}/study_results", keys=["variant_id"]),
+        batches,
+    )
 
 
 def stream_summary_scan(
@@ -44,30 +53,45 @@ def stream_summary_scan(
     data_dir: str,
     *,
     options: ScanOptions = ScanOptions(),
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Test partner frequency rows as they stream in, keeping each latest revision's result."""
-    summaries = Biobank(spark, data_dir).table("freq_summaries")
-    results = _table(spark, out_dir, "summary_results", *REVISION_KEY)
-    transform = partial(updates.summary_results, options=options)
-    return backfill(summaries, "reported_at", transform, results, deliveries)
+    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    require_settings(spark, folder, asdict(options))
+    return follow(
+        biobank.path("freq_summaries"),
+        biobank.table("freq_summaries").drop("freq_pooled"),
+        partial(updates.summary_results, options=options),
+        StoredTable(spark, f"{folder}/summary_results", keys=REVISION_KEY),
+        batches,
+    )
 
 
 def stream_call_monitor(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Watch the volume and quality of incoming calls by day; late rows correct their own day."""
-    calls = Biobank(spark, data_dir).table(GENOTYPE_TABLE).drop("sample_id")
-    days = _table(spark, out_dir, "call_days", "call_day")
-    return backfill(calls, "run_id", updates.daily_call_quality, days, deliveries)
+    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    return follow(
+        biobank.path(GENOTYPE_TABLE),
+        biobank.table(GENOTYPE_TABLE).drop("sample_id", "run_id"),
+        updates.daily_call_quality,
+        StoredTable(spark, f"{folder}/call_days", keys=["call_day"]),
+        batches,
+    )
 
 
 def stream_cohort_sizes(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Turn a stream of listings into a table with each member once, and return the cohort sizes."""
-    listings = Biobank(spark, data_dir).table("cohort_members")
-    members = _table(spark, out_dir, "members", "sample_id", "cohort_id")
-    current = backfill(listings, "added_at", updates.member_listings, members, deliveries)
-    return updates.sizes_from_members(current)
+    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    members = follow(
+        biobank.path("cohort_members"),
+        biobank.table("cohort_members").drop("added_at"),
+        updates.member_listings,
+        StoredTable(spark, f"{folder}/members", keys=["sample_id", "cohort_id"]),
+        batches,
+    )
+    return updates.sizes_from_members(members)
