@@ -1,10 +1,13 @@
-"""A linear mixed-model scan, which stays calibrated with relatives and mixed ancestry in the study.
+"""A linear mixed-model scan, which allows for relatives and mixed ancestry in the study.
 
 Step one learns each sample's genetic background: a ridge regression of case status on the panel
 markers, which is the mixed model whose kinship those markers define. Its penalty is chosen by
 restricted maximum likelihood, and it is refitted without each chromosome so that no variant is
 adjusted for itself. Step two tests every variant against the residuals, in one aggregation over the
 calls. As in Svishcheva et al. (2012), one factor stands in for each variant's exact variance.
+
+The correction is only as good as the panel's picture of kinship. A few hundred markers capture
+ancestry but only part of what families share; that takes thousands.
 """
 
 from dataclasses import dataclass

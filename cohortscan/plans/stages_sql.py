@@ -51,11 +51,13 @@ EFFECT_SIZES = f"SELECT {FREQUENCY_FIELDS}, status, alpha, beta, se FROM {fitted
 
 RESULT_COLUMNS = results(_STUDY)
 
-RESULTS_AS_WRITTEN = f"""
+RESULTS_AS_PARTS = f"""
     SELECT {FREQUENCY_FIELDS}, beta::FLOAT AS beta, se::FLOAT AS se, log10p::FLOAT AS log10p
     FROM ({RESULT_COLUMNS})
 """
 
+RESULTS_AS_FILE = RESULTS_AS_PARTS
+
 RESULT_RECORDS = f"SELECT * EXCLUDE (status) FROM ({RESULTS_CSV_LOAD}) WHERE status = 'record'"
 
 TESTED_VARIANTS = f"{RESULT_RECORDS} AND log10p IS NOT NULL"

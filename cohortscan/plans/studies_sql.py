@@ -2,6 +2,7 @@
 
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
 from cohortscan.plans.shared_sql import (
+    AUTOSOME,
     CALLS,
     FREQUENCY_FIELDS,
     MEMBERS,
@@ -22,6 +23,14 @@ CASE_CONTROL_STUDY_LRT_COMPAT = results(
     frequencies(arms(MYOPIA)), min_maf="0", score=log10p("gain + linear_gain")
 )
 
+# What a report draws from. Which of the rows that aren't signals it shows is up to the draw.
+PLOTTABLE_RESULTS = f"""
+    SELECT variant_id, split_part(variant_id, '_', 1)::INT AS chrom,
+           split_part(variant_id, '_', 2)::BIGINT AS bp, beta, se, log10p
+    FROM ({results(frequencies(arms(MYOPIA)), min_maf="0")})
+    WHERE beta IS NOT NULL AND regexp_full_match(variant_id, '{AUTOSOME}_[0-9]{{1,12}}_[^_]*_[^_]*')
+"""
+
 RESUMABLE_STUDY = f"""
     SELECT split_part(variant_id, '_', 1) AS chrom, * FROM ({results(frequencies(arms(MIGRAINE)))})
 """

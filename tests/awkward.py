@@ -38,7 +38,8 @@ def _calls(pick: random.Random) -> list[tuple]:
         carried = [PANEL[0][0], None, *pick.sample(RARE, 2), *pick.sample(ODD_IDS, 2)]
         for block in range(1, len(PANEL) - 1, 3):
             linked = pick.random() < (0.5 if sample % 2 else 0.25)
-            carried += [m for m, *_ in PANEL[block : block + 3] if linked != (pick.random() < 0.07)]
+            noise = 0.07 if block % 2 else 0.01
+            carried += [m for m, *_ in PANEL[block : block + 3] if linked != (pick.random() < noise)]
         if number < 24:
             carried += [f"5_{n}_G_T" for n in range(3 * number - number % 2, 3 * number + 6)]
         for run in pick.sample(range(-3, 40), pick.choice([1, 1, 1, 2, 3])):

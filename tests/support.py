@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -7,12 +8,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortscan.plans.shared_sql import GENOTYPES
 from cohortscan.sources.tables import SCHEMAS
 
 
@@ -58,6 +61,18 @@ def query(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def dosage_matrix(folder: str, samples: Iterable[int], variants: str = "true") -> pd.DataFrame:
+    """The dense dosages of ``samples``, with a column per called variant that meets a condition."""
+    genotypes = query(folder, f"FROM {GENOTYPES} WHERE {variants}").to_pandas()
+    dense = genotypes.pivot(index="sample_id", columns="variant_id", values="dosage")
+    return dense.reindex(samples).fillna(0.0)
+
+
+def score(chi2: float) -> float:
+    """-log10 of the one-degree chi-square upper tail, from Python's own erfc."""
+    return -math.log10(math.erfc(math.sqrt(chi2 / 2)))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
