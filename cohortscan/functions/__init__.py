@@ -1 +1 @@
-"""Formulas that work on one row at a time: genotypes, loci, model fits and significance."""
+"""Expressions and formulas: calls, loci, model fits and significance. None runs a Spark job."""

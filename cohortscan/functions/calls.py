@@ -1,5 +1,7 @@
 """Column expressions over one genotype call."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,16 @@ def call_quarter() -> Column:
     """The UTC calendar quarter of a call, written like '2023Q1'."""
     day = call_day()
     return F.concat_ws("Q", F.year(day), F.quarter(day))
+
+
+def outside_quarters(quarters: Iterable[str]) -> Column:
+    """Whether a call lies in none of the quarters, put so that a Parquet scan can skip them."""
+    tests = ["true"]
+    for name in quarters:
+        year, quarter = map(int, name.split("Q"))
+        start, end = (
+            f"make_timestamp({year + passed // 4}, {1 + passed % 4 * 3}, 1, 0, 0, 0, 'UTC')"
+            for passed in (quarter - 1, quarter)
+        )
+        tests.append(f"(called_at < {start} OR called_at >= {end})")
+    return F.expr(" AND ".join(tests))

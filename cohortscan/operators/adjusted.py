@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
-from cohortscan.operators.genotypes import tally_genotypes
-from cohortscan.operators.joins import fetch_few
+from cohortscan.operators.genotypes import assign_seats, pack, tally
+from cohortscan.operators.joins import fetch_few, lookup_join
 
 COVARIATES = ("sex", "birth_year", "ancestry")
 
@@ -79,8 +79,10 @@ def _marker_fitter(cells: pd.DataFrame):
     return fit_marker
 
 
-def adjusted_fits(calls: DataFrame, members: DataFrame, min_maf: float) -> DataFrame:
-    """``n_samples``, ``beta``, ``se`` and Wald ``log10p`` for the common variants in ``calls``.
+def adjusted_fits(
+    calls: DataFrame, panel: DataFrame, members: DataFrame, min_maf: float
+) -> DataFrame:
+    """``n_samples``, ``beta``, ``se`` and Wald ``log10p`` for the panel's common markers.
 
     ``members`` are disjoint arms with the ``COVARIATES``. Those whose sex isn't 'F' or 'M', or who
     lack a covariate, are left out, and then so are ancestries with only cases or only controls.
@@ -91,7 +93,8 @@ def adjusted_fits(calls: DataFrame, members: DataFrame, min_maf: float) -> DataF
     n_samples = int(cells["people"].sum())
     usable = described.where(F.col("ancestry").isin(cells["ancestry"].unique().tolist()))
 
-    tallies = tally_genotypes(calls, usable.select("sample_id", "cell", "is_case"))
+    seats = assign_seats(calls, usable.select("sample_id", "cell", "is_case"))
+    tallies = tally(pack(lookup_join(calls, panel.select("a_id"), "a_id", "left_semi"), seats))
     carriers = tallies.groupBy("variant_id", "cell").agg(
         F.expr("sum(n_het) AS hets"),
         F.expr("sum(n_hom) AS homs"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.operators.frequencies import identified
-from cohortscan.operators.joins import bucket_mates, lookup_join
+from cohortscan.operators.joins import bucket_mates, join_both_ends, lookup_join, measure
 from cohortscan.operators.ranking import DEFAULT_SEED
 from cohortscan.sources.scratch import materialize
 
@@ -57,18 +57,6 @@ def _similar_sketches(signatures: DataFrame) -> DataFrame:
     return close.selectExpr("a.sketch AS sketch_a", "b.sketch AS sketch_b").distinct().union(shared)
 
 
-def _attach(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join ``table`` to both ends of the pairs, its columns suffixed '_a' and '_b'.
-
-    The first join's rows are spread out again, so that a pair of large groups isn't expanded by a
-    single task.
-    """
-    a, b = (table.toDF(*(f"{name}_{end}" for name in table.columns)) for end in "ab")
-    width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    halfway = lookup_join(pairs, a, f"{key}_a").repartition(width, *a.columns, f"{key}_b")
-    return lookup_join(halfway, b, f"{key}_b")
-
-
 def _variant_sets(calls: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each suspect's variants as sorted arrays of 64-bit hashes, cut into shards of bounded size.
 
@@ -84,13 +72,14 @@ def _variant_sets(calls: DataFrame, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _measure(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """Count the variants that each candidate pair's two samples share."""
-    a, b = (
-        sets.selectExpr(f"sample_id AS sample_id_{end}", "shard", f"variants AS {end}") for end in "ab"
-    )
+    shards = sets.select("sample_id", "shard", "variants")
+    a, b = (shards.toDF(f"sample_id_{end}", "shard", end) for end in "ab")
+    size = measure(shards)
+    with_a = lookup_join(candidates, a, "sample_id_a", size=size)
     return (
-        lookup_join(lookup_join(candidates, a, "sample_id_a"), b, ["sample_id_b", "shard"])
+        lookup_join(with_a, b, ["sample_id_b", "shard"], size=size)
         .groupBy("content_a", "content_b", F.expr("size_a + size_b AS sizes"))
         .agg(F.expr("sum(size(array_intersect(a, b))) AS n_shared"))
         .selectExpr("content_a", "content_b", "n_shared", "n_shared / (sizes - n_shared) AS jaccard")
@@ -118,12 +107,12 @@ def near_duplicates(calls: DataFrame) -> DataFrame:
     originals = samples.groupBy("sketch", "content", "size").agg(
         F.expr("min(sample_id) AS sample_id")
     )
-    candidates = _attach(similar, originals, "sketch").where(
+    candidates = join_both_ends(similar, originals, "sketch").where(
         "sketch_a != sketch_b OR sample_id_a < sample_id_b"
     )
-    alike = _measure(candidates, sets).where(f"jaccard >= {MIN_JACCARD}D")
+    alike = _overlaps(candidates, sets).where(f"jaccard >= {MIN_JACCARD}D")
     equal = originals.selectExpr("content", "content", "size", "1D")
-    pairs = _attach(alike.union(equal), samples.select("content", "sample_id"), "content")
+    pairs = join_both_ends(alike.union(equal), samples.select("content", "sample_id"), "content")
     return pairs.where("content_a != content_b OR sample_id_a < sample_id_b").selectExpr(
         "least(sample_id_a, sample_id_b) AS sample_a",
         "greatest(sample_id_a, sample_id_b) AS sample_b",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.significance import MAX_LOG10P, log_factorial
+from cohortscan.operators.joins import spread
 
 _CHUNK = 10_000
 _TIE_TOLERANCE = 1e-7
@@ -18,8 +19,7 @@ def _with_outcomes(variants: DataFrame, lowest: str, highest: str) -> DataFrame:
     """One row per ``outcome`` in a range. Long ranges are spread over tasks in chunks."""
     chunks = variants.selectExpr("*", f"explode(sequence({lowest}, {highest}, {_CHUNK})) AS _first")
     outcomes = f"explode(sequence(_first, least(_first + {_CHUNK - 1}, {highest}))) AS outcome"
-    width = int(variants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(width, "variant_id", "_first").selectExpr(*variants.columns, outcomes)
+    return spread(chunks, "variant_id", "_first").selectExpr(*variants.columns, outcomes)
 
 
 def _log_factorials(*counts: str) -> str:

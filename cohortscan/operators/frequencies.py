@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.calls import dosage
 from cohortscan.functions.loci import is_on_sex_chromosome
-from cohortscan.operators.cohorts import Arms, cohort_sizes, memberships
+from cohortscan.operators.cohorts import Arms, CohortPair, cohort_sizes, memberships
 from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import lookup_join, memory_size, summary_join
 from cohortscan.sources.scratch import materialize
@@ -126,6 +126,17 @@ def cohort_frequencies(calls: DataFrame, listings: DataFrame) -> DataFrame:
     return sized.selectExpr("*", "allele_count / (2 * cohort_size) AS freq")
 
 
+def pair_stored_counts(counts: DataFrame, cohorts: CohortPair) -> DataFrame:
+    """The frequency table of two cohorts, from rows that ``cohort_frequencies`` made earlier."""
+    cases, controls = (
+        counts.where(F.col("cohort_id") == cohort_id).selectExpr(
+            "variant_id", f"freq AS freq_{arm}", f"cohort_size AS n_{arm}"
+        )
+        for arm, cohort_id in zip(("cases", "controls"), cohorts)
+    )
+    return cases.join(controls, "variant_id")
+
+
 def ploidy_aware_frequencies(calls: DataFrame, members: DataFrame) -> DataFrame:
     """X and Y frequencies over each member's true number of chromosome copies.
 

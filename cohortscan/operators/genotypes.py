@@ -1,10 +1,10 @@
 """One genotype per sample and variant, without shuffling one row per call.
 
-A sample can be called many times for a variant, anywhere in the table, so finding its genotype takes
-a shuffle. To keep that small, each sample gets a numbered seat, and 64 seats share a word with one
-bit for "has a call" and one for "has a call of dosage 2". Setting a bit twice changes nothing, which
-is what removes the repeats. Samples whose calls lie together get neighbouring seats, so a task folds
-the calls of a common variant into a few words before anything is sent.
+A sample can be called many times for a variant, anywhere in the table, so finding its genotype
+takes a shuffle. To keep that small, each sample gets a numbered seat, and 64 seats share a word
+with one bit for "has a call" and one for "has a call of dosage 2". Setting a bit twice changes
+nothing, which is what removes the repeats. Samples whose calls lie together get neighbouring seats,
+so a task folds the calls of a common variant into a few words before anything is sent.
 """
 
 from collections.abc import Sequence
@@ -17,30 +17,33 @@ from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
 
-def assign_seats(
-    calls: DataFrame, samples: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """The called ones of ``samples`` (None means everyone), each with a unique ``seat``."""
+def _attributes(samples: DataFrame) -> list[str]:
+    return [name for name in samples.columns if name not in ("sample_id", "seat")]
+
+
+def assign_seats(calls: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """Those of ``samples`` (None means everyone) who have a call, each with a unique ``seat``.
+
+    Samples that agree in their further columns sit together. Only the calls' sample ids are read.
+    """
     arrivals = calls.selectExpr("sample_id", "spark_partition_id() AS _part")
     called = arrivals.groupBy("sample_id").agg(F.expr("min(_part) AS _part"))
     if samples is not None:
-        called = called.join(samples, "sample_id")
-    ordered = called.orderBy(*by, "_part", "sample_id")
-    return materialize(ordered.selectExpr("* EXCEPT (_part)", "monotonically_increasing_id() AS seat"))
+        called = samples.join(called, "sample_id")
+    queue = called.orderBy(*_attributes(called), "sample_id").drop("_part")
+    return materialize(queue.withColumn("seat", F.monotonically_increasing_id()))
 
 
-def pack(
-    calls: DataFrame, seats: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()
-) -> DataFrame:
-    """The bit sets ``carriers`` and ``homs`` per ``variant_id``, ``word`` and the seats' ``by``.
+def pack(calls: DataFrame, seats: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """The bit sets ``carriers`` and ``homs`` per ``variant_id``, ``word`` and further seat columns.
 
     ``extra`` are further aggregates over the calls, with their ``dosage``, that go into each word.
     """
     bit = "shiftleft(1L, int(seat & 63))"
     dosed = calls.where("a_id IS NOT NULL").withColumn("dosage", dosage())
     return (
-        lookup_join(dosed, seats.select("sample_id", "seat", *by), "sample_id")
-        .groupBy(F.expr("a_id AS variant_id"), F.expr("shiftright(seat, 6) AS word"), *by)
+        lookup_join(dosed, seats, "sample_id")
+        .groupBy(F.expr("a_id AS variant_id"), F.expr("seat >> 6 AS word"), *_attributes(seats))
         .agg(
             F.expr(f"bit_or({bit}) AS carriers"),
             F.expr(f"bit_or(IF(dosage = 2, {bit}, 0)) AS homs"),
@@ -59,18 +62,22 @@ def unpack(words: DataFrame) -> DataFrame:
     )
 
 
-def tally_genotypes(
-    calls: DataFrame, samples: DataFrame | None = None, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Subtotals of each variant's genotypes among ``samples``, for the caller to add up.
-
-    A row counts ``n_het`` and ``n_hom`` people, and their summed ``dosage``, among some samples
-    that agree in all further columns of ``samples``, which it repeats. Nobody is counted twice.
-    """
-    by = [] if samples is None else [name for name in samples.columns if name != "sample_id"]
-    return pack(calls, assign_seats(calls, samples, by), by, extra).selectExpr(
+def tally(words: DataFrame) -> DataFrame:
+    """Turn each word into its ``n_het`` and ``n_hom`` people and their summed ``dosage``."""
+    return words.selectExpr(
         "* EXCEPT (word, carriers, homs)",
         "bit_count(carriers) - bit_count(homs) AS n_het",
         "bit_count(homs) AS n_hom",
         "bit_count(carriers) + bit_count(homs) AS dosage",
     )
+
+
+def tally_genotypes(
+    calls: DataFrame, samples: DataFrame, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Subtotals of each variant's genotypes among ``samples``, for the caller to add up.
+
+    A row covers some samples that agree in all further columns of ``samples``, and repeats those
+    columns. Nobody is counted twice.
+    """
+    return tally(pack(calls, assign_seats(calls, samples), extra))

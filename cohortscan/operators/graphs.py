@@ -60,6 +60,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         return f"xxhash64({seed}, {node})"
 
     ends = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").repartition("a", "b")
+    # Sorting makes a task that is run again cut the same chunks.
+    ends = ends.sortWithinPartitions("a", "b")
     ticketed = ends.selectExpr("*", f"{ticket('a')} AS ticket_a", f"{ticket('b')} AS ticket_b")
     local = ticketed.mapInArrow(_local_roots, "node bigint, root bigint")
     # A node has one row per chunk that it occurs in, however many edges it has.

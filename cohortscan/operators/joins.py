@@ -48,6 +48,20 @@ def memory_size(frame: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({24 + 8 * len(frame.columns)}L + {' + '.join(payloads)}), 0)")
 
 
+def measure(frame: DataFrame) -> int:
+    """Run a job to find the ``memory_size`` of ``frame``."""
+    return frame.agg(memory_size(frame)).first()[0]
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions, however few they are, before they multiply."""
+    return frame.repartition(_shuffle_partitions(frame), *keys)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _can_broadcast(frame: DataFrame, size: int) -> bool:
     return size <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
@@ -66,9 +80,7 @@ def lookup_join(
     salted. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if size is None:
-        size = lookup.agg(memory_size(lookup)).first()[0]
-    if _can_broadcast(lookup, size):
+    if _can_broadcast(lookup, measure(lookup) if size is None else size):
         return facts.join(F.broadcast(lookup), keys, how)
     return _salted_join(facts, lookup, keys, how)
 
@@ -84,11 +96,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     else:
         digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
         hot = facts.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(digest.isin(hot), width).otherwise(1)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        salts = F.when(digest.isin(hot), _shuffle_partitions(facts)).otherwise(1)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def summary_join(
@@ -106,6 +117,18 @@ def summary_join(
     return lookup_join(facts, pinned, on, how, size=few.nbytes + 32 * few.num_rows)
 
 
+def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Look up ``<key>_a`` and ``<key>_b`` of each pair; the new columns get the same suffixes.
+
+    Rows are spread between the two joins, so that where both ends have many matches no single
+    task has to produce all their combinations.
+    """
+    size = measure(lookup)
+    a, b = (lookup.toDF(*(f"{name}_{end}" for name in lookup.columns)) for end in "ab")
+    halfway = spread(lookup_join(pairs, a, f"{key}_a", size=size), *a.columns, f"{key}_b")
+    return lookup_join(halfway, b, f"{key}_b", size=size)
+
+
 def bucket_mates(items: DataFrame, bucket: str, identity: str) -> DataFrame:
     """Pair up items that fell into the same hash bucket, as the structs ``a`` and ``b``.
 

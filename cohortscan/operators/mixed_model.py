@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortscan.functions.formulas import derive
 from cohortscan.functions.loci import chromosome
 from cohortscan.functions.significance import with_log10p
-from cohortscan.operators.association import DEFAULT_MIN_MAF, WALD_STATISTIC, passes_gate
+from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, unpack
 from cohortscan.operators.joins import fetch_few, lookup_join
 from cohortscan.operators.panel import GenotypeMatrix
@@ -127,7 +127,7 @@ def learn_background(matrix: GenotypeMatrix) -> Background:
 
 
 def scan_against_background(
-    calls: DataFrame, background: Background, min_maf: float = DEFAULT_MIN_MAF
+    calls: DataFrame, background: Background, min_maf: float = 0
 ) -> DataFrame:
     """Step two: ``alt_freq``, ``beta``, ``se`` and ``log10p`` of every variant called in a sample.
 
@@ -136,10 +136,10 @@ def scan_against_background(
     """
     n, first = background.n_samples, background.n_covariates
     residual_no = F.array_position(F.lit(background.chromosomes).cast("array<string>"), chromosome())
-    seats = assign_seats(calls, background.samples)
+    seats = assign_seats(calls, background.samples.select("sample_id"))
     words = pack(calls, seats).withColumn("residual_no", residual_no.cast("int"))
     sums = (
-        lookup_join(unpack(words), seats.select("seat", "scores"), "seat")
+        lookup_join(unpack(words), seats.join(background.samples, "sample_id"), "seat")
         .groupBy("variant_id", "residual_no")
         .agg(
             F.expr(f"try_divide(sum(dosage), {2 * n}) AS alt_freq"),

@@ -12,7 +12,7 @@ from cohortscan.functions.loci import is_on_sex_chromosome, is_transition
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import DEFAULT_MIN_MAF, passes_gate
 from cohortscan.operators.frequencies import dosed_calls, one_per_sample
-from cohortscan.operators.genotypes import assign_seats, pack, tally_genotypes, unpack
+from cohortscan.operators.genotypes import assign_seats, pack, tally, tally_genotypes, unpack
 from cohortscan.operators.joins import fetch_few, lookup_join
 from cohortscan.operators.ranking import with_rank
 from cohortscan.sources.scratch import materialize
@@ -23,13 +23,13 @@ MIN_X_VARIANTS = 3
 MALE_X_PER_HET = 5
 
 
-def count_genotypes(tallies: DataFrame, n_samples: Column, *extra: Column) -> DataFrame:
+def count_genotypes(tallies: DataFrame, n_samples: int, *extra: Column) -> DataFrame:
     """``n_ref``, ``n_het`` and ``n_hom`` among ``n_samples``, and any ``extra`` aggregates."""
     counts = tallies.groupBy("variant_id").agg(
         F.expr("sum(n_het) AS n_het"), F.expr("sum(n_hom) AS n_hom"), *extra
     )
-    n_ref = (n_samples - F.expr("n_het + n_hom")).alias("n_ref")
-    return counts.select("variant_id", n_ref, *counts.columns[1:])
+    n_ref = f"{n_samples} - n_het - n_hom AS n_ref"
+    return counts.selectExpr("variant_id", n_ref, *counts.columns[1:])
 
 
 def profile_variants(calls: DataFrame) -> DataFrame:
@@ -40,9 +40,10 @@ def profile_variants(calls: DataFrame) -> DataFrame:
         F.expr("count(read_depth) AS n_depths"),
         F.count_if(has_low_quality()).alias("n_low"),
     ]
+    seats = assign_seats(calls)
     counts = count_genotypes(
-        tally_genotypes(calls, extra=over_calls),
-        calls.selectExpr("count(DISTINCT sample_id)").scalar(),
+        tally(pack(calls, seats, over_calls)),
+        seats.count(),
         F.expr("sum(n_calls) AS n_calls"),
         F.expr("try_divide(sum(reads), sum(n_depths)) AS mean_depth"),
         F.expr("sum(n_low) / sum(n_calls) AS low_quality_share"),

@@ -19,17 +19,6 @@ _BLOCK_ROWS = 50_000
 _TOP_HEATS = 64
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """Keep each key's row that is greatest by the ``newest_by`` columns, nulls lowest.
-
-    It is an aggregation, so a hot key shrinks before the shuffle, and it works on streams.
-    """
-    rest = [name for name in frame.columns if name not in (*keys, *newest_by)]
-    latest = F.expr(f"max(struct({', '.join([*newest_by, *rest])})) AS _latest")
-    columns = (name if name in keys else f"_latest.{name}" for name in frame.columns)
-    return frame.groupBy(*keys).agg(latest).selectExpr(*columns)
-
-
 def with_rank(frame: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1 without gaps in each group, and the group's row count ``n_ranked``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.operators.frequencies import identified
 from cohortscan.operators.graphs import connected_components, greedy_removals
-from cohortscan.operators.joins import lookup_join
+from cohortscan.operators.joins import join_both_ends, lookup_join
 from cohortscan.sources.scratch import materialize
 
 
@@ -52,17 +52,10 @@ def related(carriers: DataFrame, rule: Kinship) -> DataFrame:
     return shared.where(f"n_shared >= {rule.min_shared}")
 
 
-def _with_both_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_a`` and ``n_b`` from a table of a sample id and a number."""
-    for end in "ab":
-        pairs = lookup_join(pairs, counts.toDF(f"sample_{end}", f"n_{end}"), f"sample_{end}")
-    return pairs
-
-
 def with_sharing(pairs: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Add each sample's number of rare variants, and the share of them that the pair has in common."""
+    """Add each sample's number of rare variants, and the share that the pair has in common."""
     burdens = carriers.selectExpr("explode(carriers) AS sample_id").groupBy("sample_id").count()
-    return _with_both_counts(pairs, materialize(burdens)).selectExpr(
+    return join_both_ends(pairs, burdens.toDF("sample", "n"), "sample").selectExpr(
         *pairs.columns, "n_a", "n_b", "2 * n_shared / (n_a + n_b) AS sharing"
     )
 
@@ -86,7 +79,7 @@ def choose_unrelated(samples: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.selectExpr("explode(array(sample_a, sample_b)) AS sample_id")
     degrees = ends.groupBy("sample_id").agg(F.expr("count(*) AS n_relatives"))
     a, b = (f"struct(n_{end} AS n_relatives, sample_{end} AS sample_id)" for end in "ab")
-    edges = _with_both_counts(pairs, degrees).selectExpr(
+    edges = join_both_ends(pairs, degrees.toDF("sample", "n"), "sample").selectExpr(
         f"least({a}, {b}) AS earlier", f"greatest({a}, {b}) AS later"
     )
     removed = greedy_removals(edges).selectExpr("node.sample_id", "false AS kept")

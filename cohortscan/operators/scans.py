@@ -13,12 +13,12 @@ from cohortscan.operators.joins import fetch_few, lookup_join, summary_join
 from cohortscan.sources.scratch import materialize
 
 
-def count_by_stratum(labelled: DataFrame, arms: Arms, stratum: str) -> DataFrame:
+def count_by_stratum(labelled: DataFrame, members: DataFrame, stratum: str) -> DataFrame:
     """Each arm's alleles and size per variant and value of the members' column ``stratum``.
 
     Strata that lack an arm are left out.
     """
-    sizes = arms.members.groupBy(stratum).agg(
+    sizes = members.groupBy(stratum).agg(
         F.expr("count_if(is_case) AS n_cases"), F.expr("count_if(is_control) AS n_controls")
     )
     complete = sizes.where("n_cases > 0 AND n_controls > 0")

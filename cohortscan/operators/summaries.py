@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortscan.functions.formulas import derive
 from cohortscan.functions.logistic import N_TOTAL
 from cohortscan.functions.significance import GENOME_WIDE_CHI2, with_log10p
+from cohortscan.functions.versions import latest_per_key
 from cohortscan.operators.association import (
     DEFAULT_MIN_MAF,
     IS_USABLE,
@@ -17,7 +18,6 @@ from cohortscan.operators.association import (
     screen,
 )
 from cohortscan.operators.frequencies import FREQUENCY_COLUMNS
-from cohortscan.operators.ranking import latest_per_key
 
 REVISION_KEY = ("variant_id", "trait", "site")
 REVISION_ORDER = ("reported_at", "summary_id")
@@ -99,6 +99,22 @@ def harmonize(summaries: DataFrame) -> DataFrame:
     )
 
 
+def comparable_rows(summaries: DataFrame) -> DataFrame:
+    """One row per trait, site and variant, in a common spelling and with a control frequency.
+
+    A site that spelled a variant in two ways counts once, with the row that it reported last.
+    """
+    latest = latest_revisions(summaries, [*ARM_COLUMNS, "freq_pooled"])
+    respelled = harmonize(latest).where("status != 'bad_id'").selectExpr(
+        "* EXCEPT (variant_id, harmonized_id, status)",
+        "harmonized_id AS variant_id",
+        "freq_controls AS reported",
+    )
+    recovered = with_recovered_controls(latest_per_key(respelled, REVISION_KEY, REVISION_ORDER))
+    filled = recovered.withColumn("freq_controls", F.coalesce("reported", "freq_controls"))
+    return filled.drop("reported")
+
+
 def combine_effects(fits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fixed-effect meta-analysis of ``beta`` and ``se``, with Cochran's Q and I-squared."""
     weighted = fits.where("beta IS NOT NULL").selectExpr(*by, "beta", "pow(se, -2) AS weight")

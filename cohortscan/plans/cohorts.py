@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscan.operators.association import ScanOptions, associate
 from cohortscan.operators.cohorts import (
     Arms,
     CohortPair,
     arm_members,
     audit_pairs,
+    common_origin,
     match_controls,
     members_of,
     select_cohort,
@@ -20,13 +22,16 @@ from cohortscan.operators.frequencies import (
     cohort_frequencies,
     dosed_calls,
     one_per_sample,
+    pair_stored_counts,
     restrict_to,
     sum_alleles,
 )
 from cohortscan.operators.joins import summary_join
 from cohortscan.operators.ranking import DEFAULT_SEED
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
-from cohortscan.sources.outputs import write_cohorts, write_split, write_table
+from cohortscan.sources.files import Files
+from cohortscan.sources.outputs import read_split, write_cohorts, write_split, write_table
+from cohortscan.sources.results_csv import RESULT_COLUMNS
 from cohortscan.sources.scratch import materialize, output_folder
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
@@ -84,6 +89,27 @@ def cohort_allele_counts(
     return write_split(counts, f"{output_folder(spark, out_dir, 'counts')}/counts", "cohort_id")
 
 
+def study_from_stored_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    options: ScanOptions = ScanOptions(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Compare two cohorts from the stored allele counts in ``out_dir``, without reading genotypes.
+
+    The counts are stored first if they aren't there. Further studies read only two cohorts of them.
+    """
+    common_origin(Biobank(spark, data_dir).table("cohorts"), cohorts)
+    folder = output_folder(spark, out_dir, "counts")
+    if Files(spark).exists(f"{folder}/counts/_SUCCESS"):
+        counts = read_split(spark, f"{folder}/counts", "cohort_id")
+    else:
+        counts = cohort_allele_counts(spark, data_dir, out_dir=folder)
+    return associate(pair_stored_counts(counts, cohorts), options).selectExpr(*RESULT_COLUMNS)
+
+
 def matched_controls(
     spark: SparkSession,
     data_dir: str,

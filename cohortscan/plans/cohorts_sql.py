@@ -1,6 +1,7 @@
 """DuckDB SQL that states the results of the jobs in ``cohorts``."""
 
 from cohortscan.plans.shared_sql import CALLS, MEMBERS
+from cohortscan.plans.studies_sql import CASE_CONTROL_STUDY
 
 COHORT_EXTRACTION = """
     SELECT *, count(*) OVER (PARTITION BY cohort_id) AS cohort_size
@@ -40,3 +41,5 @@ COHORT_ALLELE_COUNTS = f"""
         USING (sample_id)
     GROUP BY cohort_id, variant_id, cohort_size
 """
+
+STUDY_FROM_STORED_COUNTS = CASE_CONTROL_STUDY

@@ -1,7 +1,6 @@
 """Jobs that describe and check variants, samples and sequencing runs before a study."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortscan.functions.loci import is_autosomal
 from cohortscan.operators import quality
@@ -33,7 +32,7 @@ def hardy_weinberg_exact(
     biobank = Biobank(spark, data_dir)
     members = members_of(biobank.table("cohort_members"), cohort)
     tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members).where(is_autosomal())
-    return hardy_weinberg_test(quality.count_genotypes(tallies, F.lit(members.count())))
+    return hardy_weinberg_test(quality.count_genotypes(tallies, members.count()))
 
 
 def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:

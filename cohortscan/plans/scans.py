@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.loci import AUTOSOMES
 from cohortscan.operators.adjusted import COVARIATES, adjusted_fits
-from cohortscan.operators.association import DEFAULT_MIN_MAF, ScanOptions, associate, passes_gate
+from cohortscan.operators.association import ScanOptions, associate, passes_gate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, members_of
 from cohortscan.operators.exact_tests import carrier_test
 from cohortscan.operators.frequencies import (
@@ -18,7 +18,6 @@ from cohortscan.operators.frequencies import (
 )
 from cohortscan.operators.genes import burden_test, estimate_carriers
 from cohortscan.operators.genotypes import tally_genotypes
-from cohortscan.operators.joins import lookup_join
 from cohortscan.operators.mixed_model import learn_background, scan_against_background
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.operators.permutations import permutation_test
@@ -93,7 +92,8 @@ def sex_stratified_scan(
     biobank = Biobank(spark, data_dir)
     sexes = biobank.table("participants").where("sex IN ('F', 'M')").select("sample_id", "sex")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts).join(sexes, "sample_id"))
-    counts = count_by_stratum(arms.label(dosed_calls(biobank.table(GENOTYPE_TABLE))), arms, "sex")
+    labelled = arms.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))
+    counts = count_by_stratum(labelled, arms.members, "sex")
     return contrast_sexes(associate(to_frequencies(counts), options))
 
 
@@ -102,9 +102,9 @@ def ancestry_stratified_scan(
 ) -> DataFrame:
     """Test each variant within ancestry groups, so that ancestry can't pass for association."""
     biobank = Biobank(spark, data_dir)
-    arms = Arms.of(_disjoint_members(biobank, cohorts, "ancestry").where("ancestry IS NOT NULL"))
-    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), arms.members)
-    return mantel_haenszel(count_by_stratum(tallies, arms, "ancestry"))
+    members = _disjoint_members(biobank, cohorts, "ancestry").where("ancestry IS NOT NULL")
+    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members)
+    return mantel_haenszel(count_by_stratum(tallies, members, "ancestry"))
 
 
 def external_control_scan(
@@ -191,10 +191,10 @@ def covariate_adjusted_scan(
 ) -> DataFrame:
     """Refit common autosomal markers with sex, birth year and ancestry as covariates."""
     biobank = Biobank(spark, data_dir)
-    markers = _autosomal_markers(biobank).select("a_id")
-    calls = lookup_join(biobank.table(GENOTYPE_TABLE), markers, "a_id", "left_semi")
     members = materialize(_disjoint_members(biobank, cohorts, *COVARIATES))
-    return adjusted_fits(calls, members, min_maf)
+    return adjusted_fits(
+        biobank.table(GENOTYPE_TABLE), _autosomal_markers(biobank), members, min_maf
+    )
 
 
 def mixed_model_scan(
@@ -202,7 +202,7 @@ def mixed_model_scan(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
-    min_maf: float = DEFAULT_MIN_MAF,
+    min_maf: float = 0,
     background_maf: float = 0.01,
 ) -> DataFrame:
     """Test every variant with relatives kept in, adjusting for each sample's genetic background.

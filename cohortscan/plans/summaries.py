@@ -20,6 +20,7 @@ from cohortscan.operators.association import (
 from cohortscan.operators.summaries import (
     REPORTED_FREQUENCIES,
     combine_effects,
+    comparable_rows,
     distinct_summaries,
     harmonize,
     latest_revisions,
@@ -110,6 +111,14 @@ def meta_analysis(
     return combine_effects(fits, ["trait", "variant_id"])
 
 
+def harmonized_meta_analysis(
+    spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF
+) -> DataFrame:
+    """Combine the sites' effects, including sites with other spellings or pooled frequencies."""
+    fits = fit_plain(screen(comparable_rows(_reported(spark, data_dir)), min_maf))
+    return combine_effects(fits, ["trait", "variant_id"])
+
+
 def sample_size_projection(
     spark: SparkSession, data_dir: str, *, scenarios: Sequence[tuple[int, int]] = GROWTH_SCENARIOS
 ) -> DataFrame:
@@ -130,9 +139,10 @@ def results_csv_export(
     name = F.concat_ws("-", F.lit("scan"), to_file_name("trait"), to_file_name("site"))
     paths = results_csv.write_csv_set(scan, output_folder(spark, out_dir, "export"), name)
 
-    stem = "left(file_name, length(file_name) - length('.csv'))"
-    return results_csv.read_csv(spark, paths).select(
-        from_file_name(f"split_part({stem}, '-', 2)").alias("trait"),
-        from_file_name(f"split_part({stem}, '-', 3)").alias("site"),
+    name_parts = "split(left(file_name, length(file_name) - length('.csv')), '-') AS name_parts"
+    written = results_csv.read_csv(spark, paths).selectExpr("*", name_parts)
+    return written.select(
+        from_file_name("name_parts[1]").alias("trait"),
+        from_file_name("name_parts[2]").alias("site"),
         *RESULT_COLUMNS,
     )

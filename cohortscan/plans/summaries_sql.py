@@ -94,21 +94,39 @@ ALLELE_HARMONIZATION = f"""
     FROM decided
 """
 
-META_ANALYSIS = f"""
-    WITH sites AS (
-        SELECT trait, variant_id, beta, 1 / se ** 2 AS w,
-               sum(w * beta) OVER same / sum(w) OVER same AS meta_beta
-        FROM {fitted(LATEST_SUMMARIES)} WHERE status = 'ok'
-        WINDOW same AS (PARTITION BY trait, variant_id)
-    ), combined AS (
-        SELECT trait, variant_id, count(*) AS n_sites, any_value(meta_beta) AS meta_beta,
-               1 / sqrt(sum(w)) AS meta_se, sum(w * (beta - meta_beta) ** 2) AS q_stat
-        FROM sites GROUP BY trait, variant_id
-    )
-    SELECT *, CASE WHEN n_sites > 1 THEN if(q_stat > n_sites - 1, 1 - (n_sites - 1) / q_stat, 0) END
-           AS i2, {log10p("(meta_beta / meta_se) ** 2")} AS log10p
-    FROM combined
-"""
+
+def _combined(rows: str) -> str:
+    return f"""
+        WITH sites AS (
+            SELECT trait, variant_id, beta, 1 / se ** 2 AS w,
+                   sum(w * beta) OVER same / sum(w) OVER same AS meta_beta
+            FROM {fitted(rows)} WHERE status = 'ok'
+            WINDOW same AS (PARTITION BY trait, variant_id)
+        ), combined AS (
+            SELECT trait, variant_id, count(*) AS n_sites, any_value(meta_beta) AS meta_beta,
+                   1 / sqrt(sum(w)) AS meta_se, sum(w * (beta - meta_beta) ** 2) AS q_stat
+            FROM sites GROUP BY trait, variant_id
+        )
+        SELECT *,
+               CASE WHEN n_sites > 1 THEN if(q_stat > n_sites - 1, 1 - (n_sites - 1) / q_stat, 0)
+               END AS i2,
+               {log10p("(meta_beta / meta_se) ** 2")} AS log10p
+        FROM combined
+    """
+
+
+META_ANALYSIS = _combined(LATEST_SUMMARIES)
+
+HARMONIZED_META_ANALYSIS = _combined(f"""(
+    SELECT trait, site, harmonized_id AS variant_id, h.freq_cases, s.n_cases, s.n_controls,
+           coalesce(h.freq_controls, if(status = 'flipped', 1 - r.freq_controls, r.freq_controls))
+           AS freq_controls
+    FROM ({ALLELE_HARMONIZATION}) h
+    JOIN {SUMMARIES} s USING (summary_id) LEFT JOIN {RECOVERED_CONTROLS} r USING (summary_id)
+    WHERE status != 'bad_id'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY trait, site, harmonized_id ORDER BY reported_at DESC, summary_id DESC)
+)""")
 
 _SCENARIOS = f"""(
     SELECT trait, site, case_factor, control_factor, freq_cases, freq_controls,

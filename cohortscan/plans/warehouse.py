@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.functions.calls import call_quarter, dosage, has_odd_type
+from cohortscan.functions.calls import call_quarter, dosage, has_odd_type, outside_quarters
 from cohortscan.functions.loci import chromosome, is_well_formed
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, fingerprint
 from cohortscan.operators.frequencies import (
@@ -141,9 +141,9 @@ def incremental_allele_counts(
     require_settings(spark, folder, {"cohorts": list(cohorts)})
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
-    dated = biobank.table(GENOTYPE_TABLE).withColumn("release", call_quarter())
-    fresh = dosed_calls(dated.where(~F.col("release").isin(store.releases())), "release")
-    counts = materialize(sum_alleles(arms.label(fresh), ["release"]))
+    fresh = biobank.table(GENOTYPE_TABLE).where(outside_quarters(store.releases()))
+    dosed = dosed_calls(fresh.withColumn("release", call_quarter()), "release")
+    counts = materialize(sum_alleles(arms.label(dosed), ["release"]))
     for (release,) in sorted(fetch_few(counts.select("release").distinct(), "releases")):
         store.merge(release, counts.where(F.col("release") == release))
     return store.ledger()

@@ -55,6 +55,8 @@ class Files:
 
         The file gets its name only when it is whole, and never replaces another.
         """
+        if self.exists(path):
+            raise FileExistsError(path)
         folder, _, _ = path.rpartition("/")
         draft = f"{folder or '.'}/.draft-{uuid.uuid4().hex}"
         system, location = self._locate(draft)

@@ -15,12 +15,20 @@ def to_file_name(text: str) -> Column:
     encoded = f"url_encode({text})"
     for plain, escaped in (("%", "~"), ("+", "~20"), ("*", "~2A"), ("-", "~2D")):
         encoded = f"replace({encoded}, '{plain}', '{escaped}')"
-    return F.expr(f"IF({text} = '', '~', {encoded})")
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'^[\w.]+\z' THEN {text}
+                  WHEN {text} = '' THEN '~'
+                  ELSE {encoded} END"""
+    )
 
 
 def from_file_name(name: str) -> Column:
     """Undo ``to_file_name``."""
-    return F.expr(f"IF({name} = '~', '', url_decode(replace({name}, '~', '%')))")
+    return F.expr(
+        f"""CASE WHEN NOT contains({name}, '~') THEN {name}
+                 WHEN {name} = '~' THEN ''
+                 ELSE url_decode(replace({name}, '~', '%')) END"""
+    )
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortscan.operators.ranking import latest_per_key
+from cohortscan.functions.versions import latest_per_key
 from cohortscan.sources.files import Files, OwnFolder
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscan.functions.versions import latest_per_key
 from cohortscan.operators import ranking
 from tests.support import frame, rows_of
 
@@ -57,4 +58,4 @@ def test_a_draw_takes_the_lowest_tickets(scores, n):
 def test_latest_row_counts_null_as_lowest(spark):
     rows = [("a", "old", 1, 9), ("a", "unrated", 2, None), ("a", "new", 2, -5), (None, "lone", 1, 1)]
     table = frame(spark, "key string, payload string, day int, quality int", rows)
-    assert rows_of(ranking.latest_per_key(table, ["key"], ["day", "quality"])) == rows[2:]
+    assert rows_of(latest_per_key(table, ["key"], ["day", "quality"])) == rows[2:]
