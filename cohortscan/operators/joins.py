@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from cohortscan.sources.scratch import materialize
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_SETTING = "spark.cohortscan.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -54,12 +55,13 @@ def measure(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions, however few they are, before they multiply."""
-    return frame.repartition(_shuffle_partitions(frame), *keys)
+    """Deal rows out over the whole cluster, however few they are, before they multiply."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(4 * cores, _shuffle_partitions(frame)), *keys)
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def _can_broadcast(frame: DataFrame, size: int) -> bool:

@@ -1,25 +1,41 @@
 """Getting a table's files into a stream, and a stream's changes into a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortscan.operators.joins import SHUFFLE_PARTITIONS
 from cohortscan.sources.files import Files
 from cohortscan.sources.stored import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def keep_current(
-    changes: DataFrame, table: StoredTable, every: str | None = None
+    changes: DataFrame,
+    table: StoredTable,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start upserting the rows that a streaming aggregation changes into ``table``.
 
     The query handles what has arrived and stops, or keeps running if ``every`` gives an interval
     such as '1 minute'. Progress is saved in the table's folder. Each batch is a named load, so one
-    that is run again after a crash isn't applied twice.
+    that is run again after a crash isn't applied twice. ``state_partitions`` is fixed for good at
+    the first start, and defaults to the session's number of shuffle partitions.
     """
 
     def apply(rows: DataFrame, batch_id: int) -> None:
@@ -28,13 +44,16 @@ def keep_current(
             rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/progress")
         .trigger(**trigger)
         .foreachBatch(apply)
-        .start()
     )
+    # A query takes its own copy of the session's settings as it starts.
+    partitions = state_partitions or table.spark.conf.get(SHUFFLE_PARTITIONS)
+    with _session_setting(table.spark, SHUFFLE_PARTITIONS, partitions):
+        return writer.start()
 
 
 def follow(
@@ -48,14 +67,18 @@ def follow(
     first cut into that many deliveries.
     """
     spark, files = table.spark, Files(table.spark)
+    n_files = len(rows.inputFiles())
+    # Every batch writes files for every state partition, and Spark never merges small ones.
+    useful = max(n_files, spark.sparkContext.defaultParallelism)
+    partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
     def catch_up(folder: str, **options) -> None:
         stream = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **options)
-        keep_current(transform(stream.parquet(folder)), table).awaitTermination()
+        changes = transform(stream.parquet(folder))
+        keep_current(changes, table, state_partitions=partitions).awaitTermination()
 
     waiting, inbox = f"{table.path}/waiting", f"{table.path}/inbox"
     if not files.exists(waiting):
-        n_files = len(rows.inputFiles())
         if n_files >= max(batches, 2) or files.exists(f"{table.path}/progress"):
             catch_up(path, maxFilesPerTrigger=math.ceil(n_files / batches))
             return table.read()
