@@ -89,7 +89,7 @@ def _with_error(point: np.ndarray, at: np.ndarray, variants: np.ndarray) -> np.n
 
 
 def _climb(variants, point, legacy: bool, tolerance: float, max_steps: int) -> np.ndarray:
-    """Walk uphill from ``point``. A step that falls or crosses a zero of Q is halved and retried."""
+    """Walk uphill from ``point``, halving any step that falls or crosses a zero of Q."""
     noise = 1e-14 * variants[1]
     settled = np.maximum(tolerance, noise)
     height, side, *shape = _surface(point, variants, legacy)
@@ -156,11 +156,14 @@ def textbook_maximum(where: str, tolerance: float, max_steps: int = MAX_STEPS) -
     The search starts from the allelic odds ratio with half an allele added to every count.
     """
 
-    def log_count(arm: str, freq: str) -> str:
-        return f"ln(try_divide(2D * n_{arm} * {freq} + 0.5D, 2D * n_{arm} + 1))"
+    def log_ratio(in_cases: str, in_controls: str) -> str:
+        return " - ".join(
+            f"ln(try_divide(2D * {people} * ({share}) + 0.5D, 2D * {people} + 1))"
+            for people, share in (("n_cases", in_cases), ("n_controls", in_controls))
+        )
 
-    ref = f"{log_count('cases', '(1 - freq_cases)')} - {log_count('controls', '(1 - freq_controls)')}"
-    alt = f"{log_count('cases', 'freq_cases')} - {log_count('controls', 'freq_controls')}"
+    ref = log_ratio("1 - freq_cases", "1 - freq_controls")
+    alt = log_ratio("freq_cases", "freq_controls")
     solve = partial(_climb, legacy=False, tolerance=tolerance, max_steps=max_steps)
     return _batched(solve, (f"{_FLAT_ALPHA} + 2 * ({ref})", f"{alt} - ({ref})"), where)
 
@@ -178,4 +181,5 @@ def legacy_cut_off(where: str, tolerance: float, max_steps: int = LEGACY_STEPS)
     """Wherever the legacy iteration stands after ``max_steps``, converged or not."""
     linear = "try_divide(freq_cases - freq_controls, pooled_freq * (1 - pooled_freq))"
     start = (_FLAT_ALPHA, f"least({linear}, ln(2 + try_divide(n_controls, n_cases)))")
-    return _batched(partial(_walk_unguarded, tolerance=tolerance, max_steps=max_steps), start, where)
+    solve = partial(_walk_unguarded, tolerance=tolerance, max_steps=max_steps)
+    return _batched(solve, start, where)

@@ -8,6 +8,7 @@ from cohortscan.functions.formulas import derive
 AUTOSOMES = tuple(str(number) for number in range(1, 23))
 CHROMOSOMES = (*AUTOSOMES, "X", "Y", "MT")
 
+_LOCUS = r"^[^_]*_[0-9]{1,12}_[^_]*_[^_]*\z"
 _AUTOSOME_LIST = ", ".join(f"'{name}'" for name in AUTOSOMES)
 
 
@@ -52,11 +53,7 @@ def with_locus(variants: DataFrame) -> DataFrame:
     All four are null unless the id has exactly four parts, the second of 1 to 12 digits.
     ``chrom_number`` is 1 to 22 on the autosomes and null elsewhere.
     """
-    steps = {
-        "_parts": (
-            r"IF(variant_id RLIKE r'^[^_]*_[0-9]{1,12}_[^_]*_[^_]*\z', split(variant_id, '_'), NULL)"
-        ),
-    }
+    steps = {"_parts": f"IF(variant_id RLIKE r'{_LOCUS}', split(variant_id, '_'), NULL)"}
     outputs = {
         "chrom": "_parts[0]",
         "bp": "bigint(_parts[1])",

@@ -82,7 +82,7 @@ def _overlaps(candidates: DataFrame, sets: DataFrame) -> DataFrame:
         lookup_join(with_a, b, ["sample_id_b", "shard"], size=size)
         .groupBy("content_a", "content_b", F.expr("size_a + size_b AS sizes"))
         .agg(F.expr("sum(size(array_intersect(a, b))) AS n_shared"))
-        .selectExpr("content_a", "content_b", "n_shared", "n_shared / (sizes - n_shared) AS jaccard")
+        .selectExpr("* EXCEPT (sizes)", "n_shared / (sizes - n_shared) AS jaccard")
     )
 
 

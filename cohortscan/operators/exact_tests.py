@@ -37,18 +37,21 @@ def hardy_weinberg_test(counts: DataFrame) -> DataFrame:
     """
 
     def log_weight(minor_homs: str) -> str:
-        hets = f"minor - 2 * {minor_homs}"
-        return f"(({hets}) * ln(2) - {_log_factorials(minor_homs, hets, f'n - minor + {minor_homs}')})"
+        hets, major_homs = f"minor - 2 * {minor_homs}", f"n - minor + {minor_homs}"
+        return f"(({hets}) * ln(2) - {_log_factorials(minor_homs, hets, major_homs)})"
 
     margins = counts.selectExpr(
-        "*", "n_ref + n_het + n_hom AS n", "least(n_ref, n_hom) AS seen", "n_het + 2 * seen AS minor"
+        "*",
+        "n_ref + n_het + n_hom AS n",
+        "least(n_ref, n_hom) AS seen",
+        "n_het + 2 * seen AS minor",
     )
     all_tables = f"{_log_factorials('2 * n')} - {_log_factorials('n', 'minor', '2 * n - minor')}"
     observed = margins.selectExpr(
         "*", f"{log_weight('seen')} AS weight", f"weight - ({all_tables}) AS log_p"
     )
     tables = _with_outcomes(observed, "0L", "minor div 2").selectExpr(
-        *counts.columns, "log_p", f"IF(outcome = seen, 1, exp({log_weight('outcome')} - weight)) AS ratio"
+        "*", f"IF(outcome = seen, 1, exp({log_weight('outcome')} - weight)) AS ratio"
     )
     tails = tables.groupBy(*counts.columns, "log_p").agg(
         F.expr(f"sum(IF(ratio <= 1 + {_TIE_TOLERANCE}D, ratio, 0)) AS tail"),

@@ -120,8 +120,9 @@ def estimate_carriers(calls: DataFrame, annotations: DataFrame) -> DataFrame:
         .groupBy("gene_id", "consequence")
         .agg(F.hll_sketch_agg("sample_id", _SKETCH_BITS).alias("sketch"))
     )
+    kind = "struct(consequence, hll_sketch_estimate(sketch) AS carriers)"
     per_gene = sketches.groupBy("gene_id").agg(
-        F.expr("collect_list(struct(consequence, hll_sketch_estimate(sketch) AS carriers)) AS kinds"),
+        F.expr(f"collect_list({kind}) AS kinds"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS gene_carriers"),
     )
     at_least_any_part = "greatest(gene_carriers, array_max(kinds.carriers)) AS gene_carriers"

@@ -81,7 +81,7 @@ def _as_tuples(structs: pa.StructArray) -> list[tuple]:
 
 
 def _visit_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge a sorted range of nodes by those earlier neighbours that lie in the same range.
+    """Decide a sorted range of nodes by those earlier neighbours that lie in the same range.
 
     Each node opens with a row that names no neighbour. A node whose opening row fell to the task
     before this one stays open here, unless a kept neighbour removes it.
@@ -103,8 +103,8 @@ def _verdicts(edges: DataFrame) -> DataFrame:
     rows = edges.selectExpr("later AS node", "earlier").unionByName(nodes, allowMissingColumns=True)
     ordered = rows.repartitionByRange("node", "earlier").sortWithinPartitions("node", "earlier")
     schema = f"node {rows.schema['node'].dataType.simpleString()}, verdict int"
-    judged = ordered.mapInArrow(_visit_in_order, schema)
-    return judged.groupBy("node").agg(F.expr("max(verdict) AS verdict"))
+    visited = ordered.mapInArrow(_visit_in_order, schema)
+    return visited.groupBy("node").agg(F.expr("max(verdict) AS verdict"))
 
 
 def _with_end_in(edges: DataFrame, end: str, nodes: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -130,7 +130,8 @@ def greedy_removals(edges: DataFrame) -> DataFrame:
             break
         outdone = _with_end_in(unsettled, "earlier", newly_kept).selectExpr("later AS node")
         still_open = materialize(still_open.join(outdone.distinct(), "node", "left_anti"))
-        unsettled = _with_end_in(_with_end_in(unsettled, "earlier", still_open), "later", still_open)
+        for end in ("earlier", "later"):
+            unsettled = _with_end_in(unsettled, end, still_open)
         unsettled = materialize(unsettled)
         waiting = unsettled.selectExpr("explode(array(earlier, later)) AS node").distinct()
         kept = materialize(kept.union(still_open.join(waiting, "node", "left_anti")))

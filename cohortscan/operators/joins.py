@@ -15,7 +15,8 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # The most rows of labels or group totals that are ever fetched from the cluster.
 FEW_ROWS = 50_000
 
-_HOT_SHARE = 0.001
+_PROBE_SHARE = 0.01
+_HOT_KEYS = 500
 _STREAM_SALTS = 32
 _TILE_ROWS = 1000
 
@@ -91,13 +92,15 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """Spread each hot key's facts over many tasks, and copy its lookup rows to all of them.
 
     The salt is the number of the partition that a row comes from, so even identical rows spread
-    out. A stream can't be searched for hot keys in advance, so there every key is salted.
+    out. A sample of the facts shows which keys are hot; that affects only the balance, never the
+    result. A stream can't be sampled in advance, so there every key is salted.
     """
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
         digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-        hot = facts.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+        counts = facts.select(digest.alias("key")).sample(_PROBE_SHARE, 0).groupBy("key").count()
+        hot = [row.key for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)]
         salts = F.when(digest.isin(hot), _shuffle_partitions(facts)).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

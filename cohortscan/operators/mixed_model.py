@@ -135,7 +135,8 @@ def scan_against_background(
     odds ratio. Statistics are null below ``min_maf`` and where covariates explain all the dosage.
     """
     n, first = background.n_samples, background.n_covariates
-    residual_no = F.array_position(F.lit(background.chromosomes).cast("array<string>"), chromosome())
+    left_out = F.lit(background.chromosomes).cast("array<string>")
+    residual_no = F.array_position(left_out, chromosome())
     seats = assign_seats(calls, background.samples.select("sample_id"))
     words = pack(calls, seats).withColumn("residual_no", residual_no.cast("int"))
     sums = (
@@ -152,14 +153,13 @@ def scan_against_background(
     outcome_variance = background.n_cases * (n - background.n_cases) / max(n * n, 1)
     steps = {
         "_free": " - ".join(["squares", *(f"pow(along_{place}, 2)" for place in range(first))]),
-        "_testable": f"{passes_gate('alt_freq', min_maf)} AND least(_free / squares, variance) > 1e-9D",
+        "_varies": "least(_free / squares, variance) > 1e-9D",
+        "_testable": f"_varies AND {passes_gate('alt_freq', min_maf)}",
         "_information": f"IF(_testable, {background.calibration}D * _free, NULL)",
     }
     effect = {
         "beta": f"try_divide(score / _information, {outcome_variance}D)",
         "se": f"try_divide(sqrt(variance / _information), {outcome_variance}D)",
     }
-    fits = derive(sums, steps, effect)
-    return with_log10p(
-        fits.selectExpr("variant_id", f"{n}L AS n_samples", "alt_freq", "beta", "se"), WALD_STATISTIC
-    )
+    columns = ("variant_id", f"{n}L AS n_samples", "alt_freq", "beta", "se")
+    return with_log10p(derive(sums, steps, effect).selectExpr(*columns), WALD_STATISTIC)

@@ -67,7 +67,7 @@ class Components(_MarkerModel):
         return cls(markers, (means / 2).tolist(), values.tolist(), vectors.tolist())
 
     def project(self, matrix: GenotypeMatrix) -> DataFrame:
-        """One row per sample and ``component``, with its ``eigenvalue`` and the sample's ``score``."""
+        """One row per sample and ``component``, with the ``eigenvalue`` and the ``score``."""
         freq = np.array(self.frequencies)
         loadings = np.reshape(self.loadings, (len(freq), len(self.eigenvalues)))
         weights = loadings / np.sqrt(2 * freq * (1 - freq))[:, None]

@@ -72,7 +72,8 @@ class GenotypeMatrix:
             {"a_id": markers["variant_id"], "marker": np.arange(markers.num_rows, dtype=np.int32)}
         )
         size = numbers.nbytes + 48 * numbers.num_rows
-        numbered = lookup_join(calls, calls.sparkSession.createDataFrame(numbers), "a_id", size=size)
+        lookup = calls.sparkSession.createDataFrame(numbers)
+        numbered = lookup_join(calls, lookup, "a_id", size=size)
         carried = numbered.groupBy("sample_id").agg(
             F.collect_set(F.expr("2 * marker - 1") + dosage()).alias("alleles")
         )
@@ -91,7 +92,7 @@ class GenotypeMatrix:
         return replace(self, markers=self.markers[np.asarray(keep, bool)])
 
     def slicer(self) -> Callable[[Iterable[pa.RecordBatch]], Slices]:
-        """A function for tasks: it cuts batches of rows into slices, each with its dense dosages."""
+        """A function for tasks: it cuts batches of rows into slices with their dense dosages."""
         width = len(self.markers)
         # Markers that aren't in use land in one spare column.
         column_of = np.full(max(self.markers.index, default=0) + 2, width, np.int32)
@@ -113,7 +114,9 @@ class GenotypeMatrix:
 
         return slices
 
-    def sum(self, term: Callable[[pa.RecordBatch, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+    def sum(
+        self, term: Callable[[pa.RecordBatch, np.ndarray], np.ndarray], shape: tuple
+    ) -> np.ndarray:
         """Add up ``term(rows, dosages)`` over all slices, within tasks first and then by chunk."""
         slices = self.slicer()
 
@@ -128,7 +131,8 @@ class GenotypeMatrix:
         chunks = subtotals.groupBy("start").applyInArrow(_add_chunks, schema).toArrow()
         if not chunks.num_rows:
             return np.zeros(shape)
-        return chunks.sort_by("start")["values"].combine_chunks().flatten().to_numpy().reshape(shape)
+        values = chunks.sort_by("start")["values"].combine_chunks()
+        return values.flatten().to_numpy().reshape(shape)
 
     def with_common_markers(self, min_maf: float) -> "GenotypeMatrix":
         """Only the markers whose minor allele frequency among the rows is at least ``min_maf``.
@@ -162,7 +166,7 @@ class GenotypeMatrix:
         return self.with_rows(needed).sum(term, (width, width))
 
     def times(self, weights: np.ndarray, extra: str = "array(1)") -> DataFrame:
-        """The samples' columns and ``scores``: the dosages and then ``extra``, times ``weights``."""
+        """The samples' columns and ``scores``: dosages and then ``extra``, times ``weights``."""
         slices = self.slicer()
         kept = [field for field in self.rows.schema if field.name != "alleles"]
         schema = StructType(kept).add("scores", ArrayType(DoubleType()))
@@ -171,7 +175,8 @@ class GenotypeMatrix:
             for rows, dosages in slices(batches):
                 on_markers, on_extra = np.split(weights, [dosages.shape[1]])
                 scores = dosages @ on_markers + to_matrix(rows["extra"]) @ on_extra
-                yield rows.drop_columns(["alleles", "extra"]).append_column("scores", to_lists(scores))
+                samples = rows.drop_columns(["alleles", "extra"])
+                yield samples.append_column("scores", to_lists(scores))
 
         extended = self.rows.selectExpr("*", f"CAST({extra} AS array<double>) AS extra")
         return extended.mapInArrow(multiply, schema)

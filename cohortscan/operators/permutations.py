@@ -19,7 +19,9 @@ from cohortscan.operators.ranking import DEFAULT_SEED, lottery_ticket
 _BLOCK_SAMPLES = 4096
 
 
-def _cases_in_block(block: int, sizes: np.ndarray, n_cases: int, draws: int, seed: int) -> np.ndarray:
+def _cases_in_block(
+    block: int, sizes: np.ndarray, n_cases: int, draws: int, seed: int
+) -> np.ndarray:
     """The block's share of the cases in each relabelling.
 
     The cases are split between halves of the blocks again and again. Each split has its own seed,
@@ -46,7 +48,8 @@ def _case_alleles(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed
     def relabel(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("sample_id")
         block = samples["block"][0].as_py()
-        labels = np.arange(len(samples)) < _cases_in_block(block, sizes, n_cases, draws, seed)[:, None]
+        cases = _cases_in_block(block, sizes, n_cases, draws, seed)
+        labels = np.arange(len(samples)) < cases[:, None]
         labels = np.random.default_rng([seed, block, block + 1]).permuted(labels, axis=1)
         labels = np.vstack([samples["is_case"].to_numpy(), labels]).T
         in_cases, totals, done = 0, 0, 0
@@ -67,7 +70,9 @@ def _case_alleles(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed
     )
 
 
-def permutation_test(matrix: GenotypeMatrix, draws: int = 999, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_test(
+    matrix: GenotypeMatrix, draws: int = 999, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The trend ``chi2`` of each varying marker, and two p-values from ``draws`` relabellings.
 
     The rows need ``is_case``. ``p_marker`` is the share of labellings in which the marker does at

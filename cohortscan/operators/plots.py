@@ -70,8 +70,7 @@ def manhattan_points(
     """
     points = materialize(on_autosomes(tested(results)))
     lengths = points.groupBy(*STUDY, "chrom").agg(F.expr("max(bp) AS length"))
-    starts = lengths.selectExpr(
-        *STUDY, "chrom", "sum(length) OVER (PARTITION BY file_name ORDER BY chrom) - length AS start"
-    )
+    end = "sum(length) OVER (PARTITION BY file_name ORDER BY chrom)"
+    starts = lengths.selectExpr(*STUDY, "chrom", f"{end} - length AS start")
     placed = summary_join(thin(points, thinning, identity), starts, [*STUDY, "chrom"])
     return placed.selectExpr(*points.columns, "origin = 'signal' AS is_signal", "start + bp AS x")

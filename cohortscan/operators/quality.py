@@ -144,7 +144,8 @@ def compare_replicates(calls: DataFrame) -> DataFrame:
         F.expr("count(earlier, later) AS n_both"),
         F.expr("count_if(earlier = later) AS n_same"),
     )
-    return tallies.selectExpr("* EXCEPT (comparison)", "try_divide(n_same, n_either) AS concordance")
+    concordance = "try_divide(n_same, n_either) AS concordance"
+    return tallies.selectExpr("* EXCEPT (comparison)", concordance)
 
 
 def compare_centres(

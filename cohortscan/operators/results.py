@@ -165,7 +165,8 @@ def look_up_signals(
     """Say for each signal of one study whether another finds it too, in the same direction."""
 
     def suffixed(results: DataFrame, study: str) -> DataFrame:
-        return results.selectExpr("variant_id", f"beta AS beta_{study}", f"log10p AS log10p_{study}")
+        renamed = (f"{name} AS {name}_{study}" for name in ("beta", "log10p"))
+        return results.selectExpr("variant_id", *renamed)
 
     found = suffixed(signals(discovery, threshold), "discovery")
     return found.join(suffixed(replication, "replication"), "variant_id", "left").selectExpr(

@@ -7,7 +7,12 @@ from cohortscan.functions.logistic import with_frequency_fit, with_genotype_fit
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import with_pooled_frequency
 from cohortscan.operators.cohorts import Arms
-from cohortscan.operators.frequencies import dosed_calls, one_per_sample, sum_alleles, to_frequencies
+from cohortscan.operators.frequencies import (
+    dosed_calls,
+    one_per_sample,
+    sum_alleles,
+    to_frequencies,
+)
 from cohortscan.operators.genotypes import tally_genotypes
 from cohortscan.operators.joins import fetch_few, lookup_join, summary_join
 from cohortscan.sources.scratch import materialize
@@ -74,7 +79,8 @@ def compare_fits(calls: DataFrame, arms: Arms) -> DataFrame:
     counts = tables.selectExpr(
         "*", *(f"{arm}[1] + 2 * {arm}[2] AS alleles_{arm}" for arm in ("cases", "controls"))
     )
-    fits = with_frequency_fit(with_genotype_fit(with_pooled_frequency(to_frequencies(counts, arms))))
+    frequencies = with_pooled_frequency(to_frequencies(counts, arms))
+    fits = with_frequency_fit(with_genotype_fit(frequencies))
     return fits.select("variant_id", "beta_observed", "se_observed", "beta", "se")
 
 
@@ -117,14 +123,16 @@ def score_samples(calls: DataFrame, samples: DataFrame, weights: DataFrame) -> D
     """
     weights = materialize(weights.select("file_name", "variant_id", "beta"))
     studies = [row[0] for row in fetch_few(weights.select("file_name").distinct(), "studies")]
-    weighted = lookup_join(dosed_calls(calls), weights.select("variant_id"), "variant_id", "left_semi")
+    scored_variants = weights.select("variant_id")
+    weighted = lookup_join(dosed_calls(calls), scored_variants, "variant_id", "left_semi")
     sums = (
         lookup_join(one_per_sample(weighted), weights, "variant_id")
         .groupBy("sample_id", "file_name")
         .agg(F.expr("count(*) AS n_carried"), F.expr("sum(beta * dosage) AS score"))
     )
     each_study = F.explode(F.lit(studies).cast("array<string>")).alias("file_name")
-    everyone = samples.select("sample_id", each_study).join(sums, ["sample_id", "file_name"], "left")
+    wanted = samples.select("sample_id", each_study)
+    everyone = wanted.join(sums, ["sample_id", "file_name"], "left")
     scores = materialize(everyone.fillna(0, ["n_carried", "score"]))
     spread = scores.groupBy("file_name").agg(
         F.expr("avg(score) AS mean"), F.expr("stddev_pop(score) AS deviation")

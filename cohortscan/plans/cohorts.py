@@ -26,7 +26,7 @@ from cohortscan.operators.frequencies import (
     restrict_to,
     sum_alleles,
 )
-from cohortscan.operators.joins import summary_join
+from cohortscan.operators.joins import lookup_join, summary_join
 from cohortscan.operators.ranking import DEFAULT_SEED
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
 from cohortscan.sources.files import Files
@@ -131,9 +131,8 @@ def matched_controls(
     members = arm_members(listings, cohorts, disjoint=True).join(described.dropna(), "sample_id")
     pairs = materialize(match_controls(members, described.columns[1:], seed).dropna())
 
-    matched = pairs.selectExpr(
-        "stack(2, 'matched_cases', case_id, 'matched_controls', control_id) AS (cohort_id, sample_id)"
-    )
+    both_arms = "stack(2, 'matched_cases', case_id, 'matched_controls', control_id)"
+    matched = pairs.selectExpr(f"{both_arms} AS (cohort_id, sample_id)")
     unmatched = members_of(listings, cohorts[0]).join(matched, "sample_id", "left_anti")
     saved = matched.union(unmatched.selectExpr("'unmatched_cases'", "sample_id"))
     write_cohorts(saved, f"{output_folder(spark, out_dir, 'matched')}/cohorts")
@@ -152,8 +151,9 @@ def subsampled_frequencies(
     biobank = Biobank(spark, data_dir)
     members = arm_members(biobank.table("cohort_members"), cohorts)
     drawn = Arms.of(subsample_members(members, one_in, seed))
-    counts = sum_alleles(one_per_sample(drawn.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))))
     markers = biobank.table("marker_panel").selectExpr("a_id AS variant_id")
+    labelled = drawn.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))
+    counts = sum_alleles(one_per_sample(lookup_join(labelled, markers, "variant_id", "left_semi")))
     return markers.join(counts, "variant_id", "left").selectExpr(
         "variant_id",
         f"{drawn.n_cases}L AS n_drawn_cases",

@@ -17,7 +17,8 @@ COHORT_EXTRACTION = """
 
 COHORT_PAIR_AUDIT = f"""
     WITH listed AS (
-        SELECT cohort_id, any_value(source_dbs) AS dbs, count(sample_id) AS n, list(sample_id) AS ids
+        SELECT cohort_id, any_value(source_dbs) AS dbs, count(sample_id) AS n,
+               list(sample_id) AS ids
         FROM cohorts LEFT JOIN {MEMBERS} USING (cohort_id) GROUP BY cohort_id
     )
     SELECT a.cohort_id AS cohort_a, b.cohort_id AS cohort_b, a.n AS n_a, b.n AS n_b,

@@ -20,7 +20,7 @@ from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 log = logging.getLogger(__name__)
 
-# Everyone gets a prediction, but the labels of these samples serve only to judge the model.
+# Everyone gets a prediction, but the labels of these samples serve only to assess the model.
 HELD_OUT = "sample_id % 5 = 0"
 
 
@@ -119,7 +119,8 @@ def ancestry_components(
 
 
 def _learn_and_predict(biobank: Biobank, samples: DataFrame, label: str, folder: str) -> DataFrame:
-    matrix = _panel_matrix(biobank, samples.selectExpr("*", f"{HELD_OUT} AS held_out")).materialized()
+    marked = samples.selectExpr("*", f"{HELD_OUT} AS held_out")
+    matrix = _panel_matrix(biobank, marked).materialized()
     model = Classifier.fit(matrix, f"IF(held_out, NULL, {label})")
     model.save(biobank.spark, f"{folder}/model.json")
     return model.predict(matrix)

@@ -15,7 +15,7 @@ from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 
 def variant_loci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue the called variants with their loci, the autosomal ones numbered in genome order."""
+    """List the called variants with their loci, the autosomal ones numbered in genome order."""
     calls = Biobank(spark, data_dir).table(GENOTYPE_TABLE)
     return with_genome_rank(dosed_calls(calls).select("variant_id").distinct())
 
@@ -28,7 +28,7 @@ def variant_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 def hardy_weinberg_exact(
     spark: SparkSession, data_dir: str, *, cohort: str = MYOPIA.controls
 ) -> DataFrame:
-    """Test a cohort's autosomal variants for the equilibrium that the frequency-only fit assumes."""
+    """Test a cohort's autosomal variants for the equilibrium that a study's fit assumes."""
     biobank = Biobank(spark, data_dir)
     members = members_of(biobank.table("cohort_members"), cohort)
     tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members).where(is_autosomal())

@@ -5,11 +5,13 @@ from cohortscan.plans.shared_sql import AUTOSOME, CALLS, CAP, GENOTYPES, MEMBERS
 
 VARIANT_LOCI = f"""
     WITH loci AS (
-        SELECT variant_id, p[1] AS chrom, p[2]::BIGINT AS bp, p[3] AS ref_allele, p[4] AS alt_allele,
+        SELECT variant_id, p[1] AS chrom, p[2]::BIGINT AS bp, p[3] AS ref_allele,
+               p[4] AS alt_allele,
                CASE WHEN regexp_full_match(chrom, '{AUTOSOME}') THEN chrom::INT END AS chrom_number
         FROM (
             SELECT DISTINCT variant_id, string_split(variant_id, '_') AS parts,
-                   if(len(parts) = 4 AND regexp_full_match(parts[2], '[0-9]{{1,12}}'), parts, NULL) AS p
+                   CASE WHEN len(parts) = 4 AND regexp_full_match(parts[2], '[0-9]{{1,12}}')
+                        THEN parts END AS p
             FROM {CALLS}
         )
     )
@@ -46,7 +48,9 @@ HARDY_WEINBERG_EXACT = f"""
         SELECT *, -2 * shift * ln(2) - lgamma(n_ref + shift + 1) - lgamma(n_het - 2 * shift + 1)
                   - lgamma(n_hom + shift + 1) AS weight,
                max(weight) FILTER (shift = 0) OVER same AS seen, max(weight) OVER same AS top
-        FROM (SELECT *, unnest(generate_series(-least(n_ref, n_hom), n_het // 2)) AS shift FROM counts)
+        FROM (
+            SELECT *, unnest(generate_series(-least(n_ref, n_hom), n_het // 2)) AS shift FROM counts
+        )
         WINDOW same AS (PARTITION BY variant_id)
     )
     SELECT variant_id, n_ref, n_het, n_hom,
@@ -101,7 +105,8 @@ SEX_CHROMOSOME_FREQUENCIES = f"""
     SELECT variant_id,
            sum(least(dosage, copies) * is_case::INT)::BIGINT AS alleles_cases, copies_cases,
            alleles_cases / nullif(copies_cases, 0) AS freq_cases,
-           sum(least(dosage, copies) * is_control::INT)::BIGINT AS alleles_controls, copies_controls,
+           sum(least(dosage, copies) * is_control::INT)::BIGINT AS alleles_controls,
+           copies_controls,
            alleles_controls / nullif(copies_controls, 0) AS freq_controls
     FROM {GENOTYPES} JOIN chromosomes USING (sample_id)
     WHERE variant_id[:2] = start AND copies > 0 GROUP BY variant_id, copies_cases, copies_controls

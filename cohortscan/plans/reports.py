@@ -30,7 +30,9 @@ def _variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.first_per_variant(_records(spark, data_dir))
 
 
-def results_csv_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def results_csv_load(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Parse raw results lines into a typed table, with one folder per status.
 
     ``lines/status=record`` holds the records. ``lines/status=malformed`` is the quarantine, and the
@@ -126,7 +128,7 @@ def qq_table(spark: SparkSession, data_dir: str, *, head: int = 1000, step: int
 
 
 def fdr_adjustment(spark: SparkSession, data_dir: str, *, rate: float = 0.05) -> DataFrame:
-    """Correct each score for its study's number of tests, by false discovery rate and Bonferroni."""
+    """Correct each score for its study's number of tests, by FDR and by Bonferroni."""
     return results.correct_for_many_tests(_variants(spark, data_dir), rate)
 
 
@@ -158,8 +160,10 @@ def replication_check(
 ) -> DataFrame:
     """Look up one study's signals in an independent one and say which of them replicate."""
     variants = _variants(spark, data_dir)
-    first, second = (variants.where(F.col("file_name") == name) for name in (discovery, replication))
-    return results.look_up_signals(first, second)
+    return results.look_up_signals(
+        variants.where(F.col("file_name") == discovery),
+        variants.where(F.col("file_name") == replication),
+    )
 
 
 def polygenic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,11 +179,12 @@ def ld_clumping(
     """Group each study's correlated signal markers into clumps, each led by its strongest."""
     biobank = Biobank(spark, data_dir)
     panel = biobank.table("marker_panel")
-    signals = results.signals(_variants(spark, data_dir)).select("file_name", "variant_id", "log10p")
+    signals = results.signals(_variants(spark, data_dir)).drop("beta", "se")
     candidates = materialize(signals.join(panel, signals.variant_id == panel.a_id))
     matrix = GenotypeMatrix.build(
         biobank.table(GENOTYPE_TABLE),
         candidates.select(*panel.columns).distinct(),
         biobank.table("participants").select("sample_id"),
     )
-    return linkage.clump(candidates, linkage.correlate_nearby(matrix, window).where(f"r2 >= {min_r2}D"))
+    links = linkage.correlate_nearby(matrix, window).where(f"r2 >= {min_r2}D")
+    return linkage.clump(candidates, links)

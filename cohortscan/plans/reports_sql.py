@@ -3,10 +3,11 @@
 from cohortscan.plans.shared_sql import GENOTYPES, log10p
 
 RESULTS_CSV_LOAD = r"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT *, string_split(line_text, ',') AS fields,
                CASE WHEN line_text = '' THEN 'blank'
-                    WHEN line_text = 'Variant,FreqCases,Ncases,FreqControls,Ncontrols,Beta,SE,log10p'
+                    WHEN line_text
+                         = 'Variant,FreqCases,Ncases,FreqControls,Ncontrols,Beta,SE,log10p'
                          THEN 'header'
                     WHEN len(fields) = 8 AND fields[1] != '' AND list_bool_and([
                          x IN ('', 'NaN')
@@ -22,11 +23,12 @@ RESULTS_CSV_LOAD = r"""
     SELECT file_name, line_id, status, f[1] AS variant_id, numbers[2] AS freq_cases,
            sizes[3] AS n_cases, numbers[4] AS freq_controls, sizes[5] AS n_controls,
            numbers[6] AS beta, numbers[7] AS se, numbers[8] AS log10p
-    FROM judged
+    FROM classified
 """
 
 VARIANTS = f"""(
-    SELECT file_name, variant_id, beta, se, log10p FROM ({RESULTS_CSV_LOAD}) WHERE log10p IS NOT NULL
+    SELECT file_name, variant_id, beta, se, log10p
+    FROM ({RESULTS_CSV_LOAD}) WHERE log10p IS NOT NULL
     QUALIFY line_id = min(line_id) OVER (PARTITION BY file_name, variant_id)
 )"""
 
@@ -85,7 +87,8 @@ SIGNIFICANT_LOCI = f"""
         FROM {_LOCATED} WHERE log10p > 7.30103
         WINDOW along AS (PARTITION BY file_name, chrom ORDER BY bp)
     ), numbered AS (
-        SELECT *, sum(opens::INT) OVER (PARTITION BY file_name, chrom ORDER BY bp) AS locus FROM hits
+        SELECT *, sum(opens::INT) OVER (PARTITION BY file_name, chrom ORDER BY bp) AS locus
+        FROM hits
     )
     SELECT file_name, chrom, min(bp) AS start_bp, max(bp) AS end_bp, count(*) AS n_hits,
            first(variant_id ORDER BY log10p DESC, bp, variant_id) AS lead_variant,

@@ -54,7 +54,9 @@ def _autosomal_markers(biobank: Biobank) -> DataFrame:
     return biobank.table("marker_panel").where(f"chrom IN {AUTOSOMES}")
 
 
-def one_arm_variants(spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT) -> DataFrame:
+def one_arm_variants(
+    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT
+) -> DataFrame:
     """Give finite Firth estimates to the variants that a study drops as only one arm has them."""
     biobank = Biobank(spark, data_dir)
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
@@ -74,11 +76,14 @@ def phenome_wide_scan(
     Variants below the frequency gate have no rows.
     """
     biobank = Biobank(spark, data_dir)
-    frequencies = frequencies_by_diagnosis(biobank.table(GENOTYPE_TABLE), biobank.table("participants"))
+    calls, participants = biobank.table(GENOTYPE_TABLE), biobank.table("participants")
+    frequencies = frequencies_by_diagnosis(calls, participants)
     overall = "(n_cases * freq_cases + n_controls * freq_controls) / (n_cases + n_controls)"
     results = associate(frequencies.where(passes_gate(overall, options.min_maf)), options)
     path = f"{output_folder(spark, out_dir, 'phenome')}/results"
-    return write_split(results.selectExpr("code", *RESULT_COLUMNS), path, "code")
+    # With thousands of codes, every task would otherwise write a tiny file for each.
+    gathered = results.selectExpr("code", *RESULT_COLUMNS).hint("rebalance", "code")
+    return write_split(gathered, path, "code")
 
 
 def sex_stratified_scan(
@@ -129,7 +134,9 @@ def external_control_scan(
     return associate(cases.join(controls, "variant_id"), options).selectExpr(*RESULT_COLUMNS)
 
 
-def gene_burden_scan(spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA) -> DataFrame:
+def gene_burden_scan(
+    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+) -> DataFrame:
     """Pool rare loss-of-function variants by gene and compare the arms' carriers."""
     biobank = Biobank(spark, data_dir)
     arms = Arms.of(_disjoint_members(biobank, cohorts))
@@ -139,7 +146,7 @@ def gene_burden_scan(spark: SparkSession, data_dir: str, *, cohorts: CohortPair
 
 
 def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each gene's distinct carriers by kind of variant, to judge if a study is feasible."""
+    """Estimate each gene's carriers by kind of variant, to see whether a study is feasible."""
     biobank = Biobank(spark, data_dir)
     return estimate_carriers(biobank.table(GENOTYPE_TABLE), biobank.table("variant_annotations"))
 
@@ -153,7 +160,11 @@ def observed_genotype_scan(
 
 
 def rare_variant_exact_test(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT, max_carrier_percent: float = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    max_carrier_percent: float = 1,
 ) -> DataFrame:
     """Test the carrier counts of rare variants exactly, where large-sample scores fail."""
     biobank = Biobank(spark, data_dir)

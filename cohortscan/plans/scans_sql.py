@@ -28,7 +28,8 @@ _FREQUENCIES_BY_CODE = f"""(
         FROM participants WHERE diagnoses IS NOT NULL
     ), diagnosed AS (
         SELECT *, count(*) OVER (PARTITION BY code) AS n_cases
-        FROM (SELECT DISTINCT sample_id, unnest(diagnoses) AS code FROM known) WHERE code IS NOT NULL
+        FROM (SELECT DISTINCT sample_id, unnest(diagnoses) AS code FROM known)
+        WHERE code IS NOT NULL
     ), overall AS (
         SELECT variant_id, sum(dosage) AS total, (SELECT count(*) FROM known) AS n
         FROM {CALLS} JOIN known USING (sample_id) GROUP BY variant_id

@@ -121,7 +121,8 @@ def effect_sizes(
 ) -> DataFrame:
     """Fit each variant of a study, showing the intercept and why a fit is missing."""
     screened = association.screen(_study(spark, data_dir, cohorts).frequencies(), min_maf)
-    return association.fit_plain(screened).select(*FREQUENCY_COLUMNS, "status", "alpha", "beta", "se")
+    fits = association.fit_plain(screened)
+    return fits.select(*FREQUENCY_COLUMNS, "status", "alpha", "beta", "se")
 
 
 def result_columns(
@@ -149,7 +150,8 @@ def results_as_file(
 ) -> DataFrame:
     """Write a study's results as one CSV file with a header, and return what it holds."""
     folder = output_folder(spark, out_dir, "study")
-    path = results_csv.write_csv(result_columns(spark, data_dir, cohorts=cohorts), folder, "results")
+    study = result_columns(spark, data_dir, cohorts=cohorts)
+    path = results_csv.write_csv(study, folder, "results")
     return results_csv.read_csv(spark, path).drop("file_name")
 
 

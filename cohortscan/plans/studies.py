@@ -1,6 +1,5 @@
 """Whole case-control studies: from genotype calls and two cohorts to a results CSV."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -44,7 +43,9 @@ class Study:
     arms: Arms
 
     @classmethod
-    def open(cls, biobank: Biobank, cohorts: CohortPair, genotypes: str = GENOTYPE_TABLE) -> "Study":
+    def open(
+        cls, biobank: Biobank, cohorts: CohortPair, genotypes: str = GENOTYPE_TABLE
+    ) -> "Study":
         """Raise ``CohortError`` unless both cohorts have members and share their databases."""
         origin = common_origin(biobank.table("cohorts"), cohorts)
         arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts)).require_both()
@@ -61,6 +62,10 @@ class Study:
 
 def publish(results: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<name>.parquet`` at full precision and ``<name>.csv`` from it; return the former."""
+    files = Files(results.sparkSession)
+    for path in (f"{folder}/{name}.parts", f"{folder}/{name}.csv"):
+        if files.exists(path):
+            raise FileExistsError(path)
     stored = write_table(results, f"{folder}/{name}.parquet")
     results_csv.write_csv(stored, folder, name)
     return stored
@@ -73,7 +78,7 @@ def allele_frequencies(
     cohorts: CohortPair = MYOPIA,
     genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
-    """Count ALT alleles in both cohorts and build the frequency table, a study's costliest stage."""
+    """Count both cohorts' ALT alleles into the frequency table, a study's costliest stage."""
     return Study.open(Biobank(spark, data_dir), cohorts, genotypes).frequencies()
 
 
@@ -169,9 +174,10 @@ def qc_filtered_study(
     and the others under 'kept'.
     """
     biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "study")
-    consent = biobank.table("participants").selectExpr("sample_id", "withdrawn_at IS NULL AS agrees")
-    listed = arm_members(biobank.table("cohort_members"), cohorts).join(consent, "sample_id", "left")
-    members = listed.selectExpr(
+    participants = biobank.table("participants")
+    consent = participants.selectExpr("sample_id", "withdrawn_at IS NULL AS agrees")
+    listed = arm_members(biobank.table("cohort_members"), cohorts)
+    members = listed.join(consent, "sample_id", "left").selectExpr(
         "* EXCEPT (agrees)",
         """CASE WHEN is_case AND is_control THEN 'in_both_arms'
                 WHEN agrees IS NULL THEN 'no_participant_row'
@@ -209,7 +215,9 @@ def study_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def requested_studies(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def requested_studies(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Run every valid request with its own cohorts and options, all on one scan of the calls.
 
     Each gets a file ``request-<id>-<out_name>.csv``, so equal names don't collide. The table
@@ -294,7 +302,8 @@ class ResumableStudy:
             wanted = f"NOT ({on_any([name for name in CHROMOSOMES if name not in units])})"
         study = Study(self._study.title, self._study.calls.where(wanted), self._study.arms)
         located = study.results(self._options).select(chromosome().alias("chrom"), "*")
-        return located.selectExpr("*", f"IF(chrom IN {CHROMOSOMES}, chrom, '{OTHER_CONTIGS}') AS unit")
+        unit = f"IF(chrom IN {CHROMOSOMES}, chrom, '{OTHER_CONTIGS}')"
+        return located.selectExpr("*", f"{unit} AS unit")
 
     def publish(self, out_name: str = DEFAULT_OUT_NAME) -> DataFrame:
         """Write ``<out_name>.csv`` unless it is there, and return the results. All must be done."""

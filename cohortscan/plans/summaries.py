@@ -59,7 +59,9 @@ def lrt_scan(spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN
     return scan.selectExpr(*_ROW, "beta", "se", "lrt_stat", "log10p")
 
 
-def firth_scan(spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF) -> DataFrame:
+def firth_scan(
+    spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF
+) -> DataFrame:
     """Fit each frequency row with Firth's penalty and score it by both tests."""
     scan = _scan(spark, data_dir, min_maf=min_maf, firth=True, test="lrt")
     return with_log10p(scan, WALD_STATISTIC, "log10p_wald").selectExpr(

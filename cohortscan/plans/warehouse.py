@@ -26,6 +26,7 @@ from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank, read_genotypes
 log = logging.getLogger(__name__)
 
 _ARMS = ("cases", "controls")
+_WRITERS_PER_CHROMOSOME = 16
 
 
 def _point_table_at(spark: SparkSession, table: str, path: str, rows: DataFrame) -> None:
@@ -34,7 +35,7 @@ def _point_table_at(spark: SparkSession, table: str, path: str, rows: DataFrame)
         raise ValueError(f"not a table name: {table!r}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table, so it can't be replaced")
+            raise ValueError(f"{table} is not an external table, so it can't be replaced")
         spark.sql(f"DROP TABLE {table}")
     spark.sql(
         f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet"
@@ -78,11 +79,15 @@ def genotype_ingest(
     outcome = F.when(is_well_formed("a_id"), "loaded").otherwise(
         F.expr("IF(a_id IS NULL, 'no_variant', 'bad_variant')")
     )
-    judged = biobank.table(GENOTYPE_TABLE).withColumn("outcome", outcome)
-    placed = judged.withColumn("chrom", F.when(F.expr("outcome = 'loaded'"), chromosome("a_id")))
+    classified = biobank.table(GENOTYPE_TABLE).withColumn("outcome", outcome)
+    chrom = F.when(F.expr("outcome = 'loaded'"), chromosome("a_id"))
+    placed = classified.withColumn("chrom", chrom)
 
     load = files.new_folder(output_folder(spark, out_dir, "genotypes"), "load").path
-    placed.hint("rebalance", "chrom").write.partitionBy("outcome", "chrom").parquet(load)
+    # Gathering each chromosome gives files of a useful size, and the salt keeps that balanced.
+    salted = placed.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_CHROMOSOME)
+    gathered = salted.hint("rebalance", "chrom", "salt").drop("salt")
+    gathered.write.partitionBy("outcome", "chrom").parquet(load)
     files.ensure_folder(f"{load}/outcome=loaded")
     _point_table_at(spark, table, f"{load}/outcome=loaded", placed.drop("outcome"))
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))

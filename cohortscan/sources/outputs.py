@@ -40,12 +40,13 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def write_split(frame: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> DataFrame:
     """Write a new table with one folder per value of ``key``, and return what it holds.
 
-    With ``order``, each folder's files, taken by name, hold their rows in that order. A small folder
-    gets one file, and a large one is written by many tasks.
+    Every task writes its own rows, so a large folder is shared by many. With ``order``, each
+    folder's files, taken by name, hold their rows in that order.
     """
     named = frame.withColumn(key, to_file_name(key))
-    gathered = named.orderBy(key, *order) if order else named.hint("rebalance", key)
-    gathered.write.partitionBy(key).parquet(path)
+    if order:
+        named = named.orderBy(key, *order)
+    named.write.partitionBy(key).parquet(path)
     return read_split(frame.sparkSession, path, key, frame.schema).selectExpr(*frame.columns)
 
 
@@ -59,7 +60,7 @@ def read_split(
 
 
 def write_cohorts(listings: DataFrame, path: str) -> DataFrame:
-    """Save each cohort's sample ids as CSV with a header, a folder each, and return what is saved."""
+    """Save each cohort's ids as CSV with a header, a folder each, and return what is saved."""
     named = listings.select(to_file_name("cohort_id").alias("cohort_id"), "sample_id")
     named.write.partitionBy("cohort_id").csv(
         path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

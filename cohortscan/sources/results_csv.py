@@ -73,7 +73,7 @@ def write_csv_set(
     The names in ``always`` get a file even without rows. Fails if ``<folder>/parts`` exists.
     """
     files, parts = Files(results.sparkSession), f"{folder}/parts"
-    named = csv_fields(results.withColumn("file", name), "file").hint("rebalance", "file")
+    named = csv_fields(results.withColumn("file", name), "file")
     named.write.partitionBy("file").options(**_DIALECT).csv(parts)
 
     def merge(stem: str) -> str:

@@ -73,7 +73,8 @@ def follow(
     partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
     def catch_up(folder: str, **options) -> None:
-        stream = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, **options)
+        # By default a stream would ignore a file that arrives with an old modification time.
+        stream = spark.readStream.schema(rows.schema).options(maxFileAge="36500d", **options)
         changes = transform(stream.parquet(folder))
         keep_current(changes, table, state_partitions=partitions).awaitTermination()
 
@@ -88,9 +89,9 @@ def follow(
     undelivered = files.names(waiting)
     for name in undelivered:
         files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        catch_up(inbox)
+        catch_up(inbox, recursiveFileLookup=True)
     if not undelivered:
-        catch_up(inbox)
+        catch_up(inbox, recursiveFileLookup=True)
     return table.read()
 
 

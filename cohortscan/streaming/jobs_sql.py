@@ -14,7 +14,8 @@ STREAM_CALL_MONITOR = """
     SELECT make_timestamp(epoch_us(called_at))::DATE AS call_day, count(*) AS n_calls,
            count(*) - count(a_id) AS n_unidentified, count(*) FILTER (type = 'hom') AS n_hom,
            count(a_id) - count(a_id) FILTER (type IN ('hom', 'het')) AS n_odd_type,
-           count(*) - count(*) FILTER (quality >= 20) AS n_low_quality, avg(read_depth) AS mean_depth
+           count(*) - count(*) FILTER (quality >= 20) AS n_low_quality,
+           avg(read_depth) AS mean_depth
     FROM genotype_calls GROUP BY ALL
 """
 

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import timedelta
+from itertools import product
 
 from cohortscan.sources.results_csv import HEADER
 from tests.support import utc
@@ -39,7 +40,8 @@ def _calls(pick: random.Random) -> list[tuple]:
         for block in range(1, len(PANEL) - 1, 3):
             linked = pick.random() < (0.5 if sample % 2 else 0.25)
             noise = 0.07 if block % 2 else 0.01
-            carried += [m for m, *_ in PANEL[block : block + 3] if linked != (pick.random() < noise)]
+            markers = [marker for marker, *_ in PANEL[block : block + 3]]
+            carried += [marker for marker in markers if linked != (pick.random() < noise)]
         if number < 24:
             carried += [f"5_{n}_G_T" for n in range(3 * number - number % 2, 3 * number + 6)]
         for run in pick.sample(range(-3, 40), pick.choice([1, 1, 1, 2, 3])):
@@ -73,7 +75,8 @@ def _listings(pick: random.Random) -> list[tuple]:
     for trait in TRAITS:
         for sample in [*SAMPLES, None, None, 5000]:
             is_case = pick.random() < (0.1 if trait == "gout" else 0.3 + 0.3 * ((sample or 0) % 2))
-            arms = ["cases", "controls"] if pick.random() < 0.03 else ["controls", "cases"][is_case:][:1]
+            own_arm = "cases" if is_case else "controls"
+            arms = ["cases", "controls"] if pick.random() < 0.03 else [own_arm]
             rows += [(f"{trait}_{arm}", sample, _moment(pick)) for arm in arms]
     rows += [(name, pick.choice(SAMPLES), _moment(pick)) for name in ODD_TEXTS * 2]
     return rows + rows[::9] + [(name, sample, _moment(pick)) for name, sample, _ in rows[::7]]
@@ -81,9 +84,11 @@ def _listings(pick: random.Random) -> list[tuple]:
 
 def _cohorts() -> list[tuple]:
     sources = [[], [None], [None], ["a", "b"], ["b", "a"], ["A"], ["a"], []]
-    studied = [(f"{t}_{arm}", f'{t}, "{arm}"', ["a"]) for t in TRAITS for arm in ("cases", "controls")]
-    return studied + [(*pair[:1], "Odd", pair[1]) for pair in zip(ODD_TEXTS, sources)] + [
-        ("only_nulls", "Nobody", ["a"])
+    arms = product(TRAITS, ("cases", "controls"))
+    return [
+        *((f"{trait}_{arm}", f'{trait}, "{arm}"', ["a"]) for trait, arm in arms),
+        *((cohort_id, "Odd", databases) for cohort_id, databases in zip(ODD_TEXTS, sources)),
+        ("only_nulls", "Nobody", ["a"]),
     ]
 
 
@@ -157,7 +162,8 @@ def _genes(pick: random.Random) -> list[tuple]:
     for gene_id in range(10, 30):
         start = pick.randrange(0, 9_000_000, 450_005)
         length = pick.choice([0, 90_001, 2_400_000])
-        rows.append((gene_id, pick.choice(["SAME", None]), pick.choice("17X"), start, start + length))
+        symbol = pick.choice(["SAME", None])
+        rows.append((gene_id, symbol, pick.choice("17X"), start, start + length))
     return rows
 
 

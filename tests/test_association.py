@@ -64,7 +64,8 @@ def penalised_likelihood(row, alpha: float, beta: float, legacy: bool) -> float:
     n = n_cases + n_controls
     f = (n_cases * freq_cases + n_controls * freq_controls) / n
     g, shares = np.arange(4), np.array([(1 - f) ** 2, 2 * f * (1 - f), f**2, 0])
-    likelihood = n_cases * (alpha + 2 * freq_cases * beta) - n * shares @ np.logaddexp(0, alpha + beta * g)
+    normaliser = n * shares @ np.logaddexp(0, alpha + beta * g)
+    likelihood = n_cases * (alpha + 2 * freq_cases * beta) - normaliser
     weights = (1 if legacy else shares) / np.cosh((alpha + beta * g) / 2) ** 2
     q = weights.sum() * (weights @ g**2) - (4 if legacy else 1) * (weights @ g) ** 2
     return likelihood + math.log(abs(q)) / 2

@@ -16,7 +16,8 @@ from tests.support import data_dir, dosage_matrix, query, rows_of
 
 
 def test_extraction_takes_conditions_and_an_id_column(spark, biobank, out_dir):
-    folder = biobank(participants=[(1, "F", 1950, " a"), (2, "F", 1960, " a"), (3, "M", 1970, "b"), (4, "F")])
+    people = [(1, "F", 1950, " a"), (2, "F", 1960, " a"), (3, "M", 1970, "b"), (4, "F")]
+    folder = biobank(participants=people)
     saved = cohorts.cohort_extraction(
         spark, folder, conditions={"women": "sex = 'F'"}, id_column="centre", out_dir=out_dir
     )
@@ -32,7 +33,8 @@ def test_stored_counts_can_be_read_one_cohort_at_a_time(spark, awkward, out_dir)
     # Another cohort's files are ruined on purpose: opening them would fail.
     for file in Path(out_dir).glob("counts/cohort_id=gout_cases/*.parquet"):
         file.write_bytes(b"x" * file.stat().st_size)
-    assert expected and rows_of(stored.where("cohort_id = 'a/b'").select(*counts.columns)) == expected
+    assert expected
+    assert rows_of(stored.where("cohort_id = 'a/b'").select(*counts.columns)) == expected
 
 
 def test_an_audit_of_too_many_cohorts_is_refused(spark, awkward, monkeypatch):
@@ -75,7 +77,8 @@ def test_subsampled_frequencies_are_near_the_full_ones(spark, one_in):
     folder = data_dir("sf0.01")
     found = cohorts.subsampled_frequencies(spark, folder, one_in=one_in).toPandas()
     members = query(folder, f"FROM {arms(MYOPIA)}").to_pandas()
-    assert sorted(found.variant_id) == sorted(query(folder, "FROM marker_panel")["a_id"].to_pylist())
+    markers = query(folder, "FROM marker_panel")["a_id"].to_pylist()
+    assert sorted(found.variant_id) == sorted(markers)
     for arm, flag in (("cases", members.is_case), ("controls", members.is_control)):
         dosages = dosage_matrix(folder, members.sample_id[flag])
         full = (dosages.mean() / 2).reindex(found.variant_id, fill_value=0).to_numpy()

@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 
 @pytest.fixture
 def edges(scattered, configure) -> list[tuple[int, int]]:
-    """A long rising chain, a hub that is visited last, a hub that is visited first, and a tangle."""
+    """A long rising chain, a hub that is visited last, one that is visited first, a tangle."""
     configure("spark.sql.shuffle.partitions", 4)
     pick = random.Random(3)
     chain = [(n, n + 1) for n in range(-50, 250)]

@@ -19,7 +19,8 @@ def facts(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, "key int, label string", [(7, "a"), (7, "b"), (3, None), (None, "c"), (-1, "d")])
+    rows = [(7, "a"), (7, "b"), (3, None), (None, "c"), (-1, "d")]
+    return frame(spark, "key int, label string", rows)
 
 
 @pytest.fixture

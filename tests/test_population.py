@@ -32,12 +32,18 @@ def column(folder: str, sql: str) -> list:
     return query(folder, sql).column(0).to_pylist()
 
 
+def metrics(out_dir: str) -> dict:
+    return json.loads(Path(out_dir, "metrics.json").read_text())
+
+
 def panel_dosages(folder: str) -> pd.DataFrame:
     return dosage_matrix(folder, column(folder, "SELECT sample_id FROM participants"), ON_PANEL)
 
 
 def squared_correlations(folder: str, window: int) -> dict[tuple[str, str], float]:
-    r = panel_dosages(folder).corr()
+    dosages = panel_dosages(folder)
+    standardized = (dosages - dosages.mean()) / dosages.std(ddof=0)
+    r = standardized.T @ standardized / len(dosages)
     near = f"""SELECT a.a_id, b.a_id FROM marker_panel a JOIN marker_panel b USING (chrom)
                WHERE a.a_id < b.a_id AND abs(a.bp - b.bp) <= {window}"""
     pairs = zip(*(ids.to_pylist() for ids in query(folder, near).columns))
@@ -47,7 +53,8 @@ def squared_correlations(folder: str, window: int) -> dict[tuple[str, str], floa
 def whole_matrix(spark, folder: str) -> GenotypeMatrix:
     tables = Biobank(spark, folder)
     samples = tables.table("participants").select("sample_id")
-    return GenotypeMatrix.build(tables.table("genotype_calls"), tables.table("marker_panel"), samples)
+    calls, markers = tables.table("genotype_calls"), tables.table("marker_panel")
+    return GenotypeMatrix.build(calls, markers, samples)
 
 
 def test_unrelated_subset(spark, folder, out_dir):
@@ -59,7 +66,8 @@ def test_unrelated_subset(spark, folder, out_dir):
 
     found = population.unrelated_subset(spark, folder, out_dir=out_dir)
     assert removed
-    assert rows_of(found) == [(sample, degrees[sample], sample not in removed) for sample in samples]
+    expected = [(sample, degrees[sample], sample not in removed) for sample in samples]
+    assert rows_of(found) == expected
     saved = pd.concat(map(pd.read_csv, Path(out_dir).glob("cohorts/cohort_id=unrelated/*.csv")))
     assert sorted(saved.sample_id) == [sample for sample in samples if sample not in removed]
 
@@ -75,7 +83,8 @@ def test_duplicate_samples(spark, biobank, monkeypatch):
     calls = [(sample, f"1_{bp}_A_G") for sample, variants in sets.items() for bp in variants]
     folder = biobank(genotype_calls=calls + calls[:500] + [(5, None), (7000, None), (7001, None)])
 
-    overlaps = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2))
+    pairs = combinations(sorted(sets), 2)
+    overlaps = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in pairs)
     exact = {(a, b, len(both), len(both) / len(either)) for a, b, both, either in overlaps}
     expected = {pair for pair in exact if pair[3] >= 0.9}
     found = rows_of(population.duplicate_samples(spark, folder))
@@ -113,7 +122,8 @@ def test_clumping(spark, folder):
     links = [pair for pair, r2 in squared_correlations(folder, 250_000).items() if r2 >= 0.5]
     candidates = query(
         folder,
-        f"FROM {reports_sql.VARIANTS} WHERE log10p > 1.3 AND {ON_PANEL} ORDER BY -log10p, variant_id",
+        f"""FROM {reports_sql.VARIANTS} WHERE log10p > 1.3 AND {ON_PANEL}
+            ORDER BY log10p DESC, variant_id""",
     )
     expected = []
     for study, rows in candidates.to_pandas().groupby("file_name"):
@@ -126,7 +136,8 @@ def test_clumping(spark, folder):
 
 
 def test_components_equal_a_dense_decomposition(spark, folder, out_dir):
-    samples = column(folder, "FROM participants SEMI JOIN genotype_calls USING (sample_id) ORDER BY 1")
+    sequenced = "FROM participants SEMI JOIN genotype_calls USING (sample_id) ORDER BY 1"
+    samples = column(folder, sequenced)
     dosages = dosage_matrix(folder, samples, f"{ON_PANEL} AND variant_id SIMILAR TO '[0-9].*'")
     dosages = dosages.loc[:, dosages.mean().between(0.1, 1.9)]
     f = dosages.mean() / 2
@@ -141,7 +152,8 @@ def test_components_equal_a_dense_decomposition(spark, folder, out_dir):
         np.testing.assert_allclose(rows.eigenvalue, np.mean(expected**2))
 
     saved = Components.load(spark, f"{out_dir}/model.json")
-    again = found.merge(saved.project(whole_matrix(spark, folder)).toPandas(), on=["sample_id", "component"])
+    projected = saved.project(whole_matrix(spark, folder)).toPandas()
+    again = found.merge(projected, on=["sample_id", "component"])
     np.testing.assert_allclose(again.score_x, again.score_y, atol=1e-9)
 
 
@@ -149,12 +161,12 @@ def test_ancestry_is_predicted_for_held_out_participants(spark, out_dir):
     folder = data_dir("sf0.01")
     predictions = population.ancestry_classifier(spark, folder, out_dir=out_dir)
     found = predictions.toPandas()
-    judged = found[found.held_out & found.ancestry.notna()]
-    accuracy = (judged.ancestry == judged.predicted_ancestry).mean()
+    held_out = found[found.held_out & found.ancestry.notna()]
+    accuracy = (held_out.ancestry == held_out.predicted_ancestry).mean()
     assert sorted(found.sample_id) == column(folder, "FROM participants ORDER BY 1")
     assert accuracy > 0.9
     assert found.confidence.between(0.25, 1).all()
-    assert json.loads(Path(out_dir, "metrics.json").read_text()) == {"held_out_accuracy": approx(accuracy)}
+    assert metrics(out_dir) == {"held_out_accuracy": approx(accuracy)}
 
     again = Classifier.load(spark, f"{out_dir}/model.json").predict(whole_matrix(spark, folder))
     expected = predictions.select("sample_id", "predicted_ancestry", "confidence")
@@ -175,13 +187,13 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, awkward, biob
 
 def test_risk_separates_held_out_members(spark, out_dir):
     found = population.case_risk_model(spark, data_dir("sf0.01"), out_dir=out_dir).toPandas()
-    judged = found[found.held_out]
-    cases, controls = (judged.risk[judged.is_case == arm].to_numpy() for arm in (True, False))
+    held_out = found[found.held_out]
+    cases, controls = (held_out.risk[held_out.is_case == arm].to_numpy() for arm in (True, False))
     auc = (np.sign(cases[:, None] - controls).mean() + 1) / 2
     assert found.risk.between(0, 1).all()
     assert auc > 0.7
-    assert judged.risk.mean() == approx(judged.is_case.mean(), abs=0.1)
-    assert json.loads(Path(out_dir, "metrics.json").read_text()) == {"held_out_auc": approx(auc, abs=1e-3)}
+    assert held_out.risk.mean() == approx(held_out.is_case.mean(), abs=0.1)
+    assert metrics(out_dir) == {"held_out_auc": approx(auc, abs=1e-3)}
 
 
 def test_equal_dosages_give_equal_risks(spark, awkward):

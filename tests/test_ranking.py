@@ -23,8 +23,9 @@ def scores(spark):
 
 
 def test_ranks_within_groups(scores):
-    expected = scores.selectExpr("*", f"row_number() OVER ({ORDER})", "count(*) OVER (PARTITION BY team)")
-    assert rows_of(ranking.with_rank(scores, [F.desc("score"), "id"], ["team"])) == rows_of(expected)
+    rank, size = f"row_number() OVER ({ORDER})", "count(*) OVER (PARTITION BY team)"
+    ranked = ranking.with_rank(scores, [F.desc("score"), "id"], ["team"])
+    assert rows_of(ranked) == rows_of(scores.selectExpr("*", rank, size))
 
 
 def test_ranks_without_groups(scores):
@@ -41,7 +42,8 @@ def test_later_maximum_carries_across_blocks(scores, monkeypatch):
 
 def test_top_rows(scores):
     expected = scores.selectExpr("*", f"row_number() OVER ({ORDER}) AS rank").where("rank <= 40")
-    assert rows_of(ranking.top_rows(scores, 40, [F.desc("score"), "id"], ["team"])) == rows_of(expected)
+    best = ranking.top_rows(scores, 40, [F.desc("score"), "id"], ["team"])
+    assert rows_of(best) == rows_of(expected)
 
 
 @pytest.mark.parametrize("n", [0, 1, 299, 1000])
@@ -56,6 +58,6 @@ def test_a_draw_takes_the_lowest_tickets(scores, n):
 
 
 def test_latest_row_counts_null_as_lowest(spark):
-    rows = [("a", "old", 1, 9), ("a", "unrated", 2, None), ("a", "new", 2, -5), (None, "lone", 1, 1)]
+    rows = [("a", "old", 1, 9), ("a", "unrated", 2, None), ("a", "new", 2, -5), (None, "x", 1, 1)]
     table = frame(spark, "key string, payload string, day int, quality int", rows)
     assert rows_of(latest_per_key(table, ["key"], ["day", "quality"])) == rows[2:]

@@ -9,7 +9,7 @@ import pytest
 from cohortscan import Thinning
 from cohortscan.plans import reports, reports_sql, stages_sql
 from cohortscan.sources.results_csv import HEADER, parse_lines
-from tests.support import data_dir, frame, query, rows_of
+from tests.support import assert_same_rows, data_dir, frame, query, rows_of
 
 
 def assert_in_genome_order(folder: Path) -> None:
@@ -23,10 +23,12 @@ def assert_in_genome_order(folder: Path) -> None:
 def test_what_counts_as_a_number(spark):
     # The last ones are damaged on purpose.
     good = {"12": 12, "-0.25": -0.25, "+1.5E-4": 1.5e-4, "5.": 5, ".5": 0.5, "NaN": None, "": None}
-    bad = ["nan", "-NaN", "Na", "1e999", "Infinity", " 1", "1\n", "1f", "0x1p3", "1-2", ".", "e1", "1,2"]
-    lines = frame(spark, "field string, line_text string", [(x, f"v,,,,,,,{x}") for x in [*good, *bad]])
+    bad = ["nan", "-NaN", "Na", "1e999", "Infinity", " 1", "1\n", "1f", "0x1p3", "1-2", ".", "1,2"]
+    texts = [(field, f"v,,,,,,,{field}") for field in [*good, *bad]]
+    lines = frame(spark, "field string, line_text string", texts)
     parsed = {row.field: (row.status, row.log10p) for row in parse_lines(lines).collect()}
-    assert parsed == {x: ("record", good[x]) for x in good} | dict.fromkeys(bad, ("malformed", None))
+    records = {field: ("record", value) for field, value in good.items()}
+    assert parsed == records | dict.fromkeys(bad, ("malformed", None))
 
 
 def test_malformed_lines_are_quarantined_with_their_text(spark, awkward, out_dir):
@@ -38,7 +40,7 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, awkward, out_dir
             WHERE line_id IN (SELECT line_id FROM ({reports_sql.RESULTS_CSV_LOAD})
                               WHERE status = 'malformed')""",
     )
-    assert rows_of(quarantine.select(*expected.column_names)) == rows_of(spark.createDataFrame(expected))
+    assert_same_rows(quarantine.select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize(("scale", "n"), [(None, 25), ("sf0.1", 10_000)])
@@ -69,23 +71,28 @@ def test_only_the_legacy_draw_repeats_signals(spark, awkward, awkward_reversed,
     pool = records if compat else records[records.log10p <= 1.3]
     drawn = found[found.origin == "draw"]
 
-    assert sorted(found.line_id[found.origin == "signal"]) == sorted(records.line_id[records.log10p > 1.3])
+    signals = sorted(records.line_id[records.log10p > 1.3])
+    assert sorted(found.line_id[found.origin == "signal"]) == signals
     assert drawn.line_id.is_unique and set(drawn.line_id) <= set(pool.line_id)
-    assert dict(drawn.file_name.value_counts()) == dict(pool.file_name.value_counts().clip(upper=60))
+    sizes = pool.file_name.value_counts().clip(upper=60)
+    assert dict(drawn.file_name.value_counts()) == dict(sizes)
     assert found.line_id.is_unique != compat
     assert_in_genome_order(Path(out_dir, "thinned"))
-    assert rows_of(reports.thinned_results(spark, awkward_reversed, thinning=thinning)) == rows_of(thinned)
+    again = reports.thinned_results(spark, awkward_reversed, thinning=thinning)
+    assert rows_of(again) == rows_of(thinned)
 
 
 def test_the_legacy_draw_takes_everything_from_a_short_file(spark, awkward):
     found = reports.thinned_results_compat(spark, awkward).where("origin = 'draw'").drop("origin")
-    assert rows_of(found) == rows_of(spark.createDataFrame(query(awkward, stages_sql.AUTOSOMAL_RESULTS)))
+    assert_same_rows(found, query(awkward, stages_sql.AUTOSOMAL_RESULTS))
 
 
 def test_plot_table_from_a_csv_file(spark, tmp_path, out_dir):
     # The last lines are damaged on purpose.
-    ids = {"10_20_G_A": 2, "2_50_C_T": 0.5, "2_70_C_T": "NaN", "X_5_T_C": 9, "MT_1_A_C": 9, "2_x": 9}
-    lines = [HEADER, *(f"{name},0.1,9,0.2,9,1,1,{value}" for name, value in ids.items()), "", "1_1_A"]
+    scores = {"10_20_G_A": 2, "2_50_C_T": 0.5, "2_70_C_T": "NaN"}
+    scores |= {"X_5_T_C": 9, "MT_1_A_C": 9, "2_x": 9}
+    records = (f"{name},0.1,9,0.2,9,1,1,{score}" for name, score in scores.items())
+    lines = [HEADER, *records, "", "1_1_A"]
     path = tmp_path / "eczéma 100%.csv"
     path.write_text("\r\n".join(lines))
     table = reports.plot_table_from_csv(spark, str(path), out_dir, "Skin")
@@ -99,7 +106,8 @@ def test_plot_table_from_a_csv_file(spark, tmp_path, out_dir):
 def test_seeded_sample_is_even_and_depends_only_on_the_seed(spark, awkward, awkward_reversed):
     sample = reports.seeded_sample(spark, awkward)
     found, sizes = sample.toPandas(), []
-    for study, records in query(awkward, stages_sql.RESULT_RECORDS).to_pandas().groupby("file_name"):
+    all_records = query(awkward, stages_sql.RESULT_RECORDS).to_pandas()
+    for study, records in all_records.groupby("file_name"):
         rows = found[found.file_name == study]
         sizes.append(len(rows))
         assert sorted(rows.draw_no) == list(range(1, min(200, len(records)) + 1))

@@ -45,7 +45,8 @@ def exact_score(p: Fraction) -> float:
 
 def test_genotype_fit_equals_regression_for_every_small_table(spark):
     by_dosage = [counts for counts in product((0, 1, 9), (0, 2, 40), (0, 1, 5)) if any(counts)]
-    tables = frame(spark, "cases array<bigint>, controls array<bigint>", product(by_dosage, by_dosage))
+    schema = "cases array<bigint>, controls array<bigint>"
+    tables = frame(spark, schema, product(by_dosage, by_dosage))
     for arm in ("cases", "controls"):
         size = f"{arm}[0] + {arm}[1] + {arm}[2] AS n_{arm}"
         tables = tables.selectExpr("*", size, f"({arm}[1] / 2 + {arm}[2]) / n_{arm} AS freq_{arm}")
@@ -80,12 +81,14 @@ def test_hardy_weinberg_test_equals_exact_fractions(spark, monkeypatch):
 
 @pytest.mark.parametrize(("n_cases", "n_controls"), [(400, 100_000), (3, 5), (0, 9)])
 def test_carrier_test_equals_exact_fractions(spark, n_cases, n_controls):
-    pairs = [(a, b) for a in (0, 1, 3, 60, 390) for b in (0, 1, 5, 900) if a <= n_cases and b <= n_controls]
+    candidates = product((0, 1, 3, 60, 390), (0, 1, 5, 900))
+    pairs = [(a, b) for a, b in candidates if a <= n_cases and b <= n_controls]
     counts = frame(spark, "case_carriers bigint, control_carriers bigint, variant_id string", pairs)
     scored = rows_of(exact_tests.carrier_test(counts, n_cases, n_controls))
     assert [row[:2] for row in scored] == pairs
     for a, b, _, _, log10p in scored:
-        weights = [math.comb(n_cases, x) * math.comb(n_controls, a + b - x) for x in range(a + b + 1)]
+        outcomes = range(a + b + 1)
+        weights = [math.comb(n_cases, x) * math.comb(n_controls, a + b - x) for x in outcomes]
         p = Fraction(2 * min(sum(weights[: a + 1]), sum(weights[a:])), sum(weights))
         assert log10p == approx(max(exact_score(p), 0), abs=1e-8)
 
@@ -119,7 +122,8 @@ def test_adjusted_scan_has_no_estimate_for_separated_or_collinear_markers(spark,
         "1_3_A_C": 2 * is_male,
         "1_4_A_C": np.ones(80),
     }
-    people = [(n, "FM"[n % 2], 1950 + n % 7, None, "north" if n > 2 else "only cases") for n in range(80)]
+    ancestries = ["only cases"] * 3 + ["north"] * 77
+    people = [(n, "FM"[n % 2], 1950 + n % 7, None, ancestries[n]) for n in range(80)]
     folder = biobank(**study_tables(dosages, is_case), participants=people)
     found = rows_of(scans.covariate_adjusted_scan(spark, folder))
     assert [(row[1], row[2] is None) for row in found] == [(77, False), *[(77, True)] * 3]
@@ -134,7 +138,8 @@ def test_permutation_p_values_approach_the_exact_ones(spark, biobank, monkeypatc
         "2_1_A_C": [0, 0, 0, 1, 2, 1, 1, 0, 2, 1, 1, 0],
         "X_1_A_C": [0, 2, 0, 0, 0, 2, 0, 0, 2, 0, 0, 0],
     }
-    tables = study_tables(dosages | {"3_1_A_C": [1] * 12, "3_2_A_C": [1]}, np.arange(12) < 4, MIGRAINE)
+    constant_or_rare = {"3_1_A_C": [1] * 12, "3_2_A_C": [1]}
+    tables = study_tables(dosages | constant_or_rare, np.arange(12) < 4, MIGRAINE)
     labellings = [np.isin(range(12), cases) for cases in combinations(range(12), 4)]
     chi2 = 12 * np.corrcoef(list(dosages.values()), labellings)[:4, 4:] ** 2
 
@@ -159,14 +164,16 @@ def test_mixed_model_equals_the_dense_formulas(spark, awkward):
             FROM {arms(MYOPIA, disjoint=True)} LEFT JOIN participants USING (sample_id)""",
     )
     tables = Biobank(spark, awkward)
-    calls, panel = tables.table("genotype_calls"), tables.table("marker_panel").where("chrom != 'X'")
+    calls = tables.table("genotype_calls")
+    panel = tables.table("marker_panel").where("chrom != 'X'")
     matrix = GenotypeMatrix.build(calls, panel, spark.createDataFrame(people))
     background = learn_background(matrix.materialized().with_common_markers(0.01))
     found = scan_against_background(calls, background).toPandas().set_index("variant_id")
 
     people = people.to_pandas()
     y, dosages = people.is_case.to_numpy(float), dosage_matrix(awkward, people.sample_id)
-    known = [people.sex == "F", people.sex == "M", people.birth_year.isna(), people.birth_year.fillna(0)]
+    years = people.birth_year
+    known = [people.sex == "F", people.sex == "M", years.isna(), years.fillna(0)]
     x = np.column_stack([np.ones(len(y)), *known, pd.get_dummies(people.ancestry)]).astype(float)
     markers = dosage_matrix(awkward, people.sample_id, AUTOSOMAL_MARKER)
     markers /= np.sqrt(markers.mean() * (1 - markers.mean() / 2) * markers.shape[1])
@@ -176,7 +183,8 @@ def test_mixed_model_equals_the_dense_formulas(spark, awkward):
     for chrom in ("1", "10", "X"):
         z = markers.loc[:, ~markers.columns.str.startswith(f"{chrom}_")].to_numpy()
         precision = np.linalg.inv(np.eye(len(y)) + odds * z @ z.T)
-        projection = precision - precision @ x @ np.linalg.inv(x.T @ precision @ x) @ x.T @ precision
+        weighted = precision @ x
+        projection = precision - weighted @ np.linalg.inv(x.T @ weighted) @ weighted.T
         noise = y @ projection @ y / (len(y) - x.shape[1])
         rows = found[found.index.str.startswith(f"{chrom}_")]
         g = dosages[rows.index].to_numpy()

@@ -1,5 +1,7 @@
 """Every job that has SQL must return exactly what DuckDB makes of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -31,17 +33,24 @@ def check(spark, name: str, folder: str) -> int:
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_supplied_tables(spark, name):
-    assert check(spark, name, data_dir("sf0.01")) > 0
+class TestEveryJob:
+    @pytest.fixture(scope="class", params=["supplied", "awkward"])
+    def checks(self, request, spark, awkward) -> Iterator[dict[str, Future]]:
+        """The selected checks, run side by side, since one small job leaves most cores idle."""
+        folder = awkward if request.param == "awkward" else data_dir("sf0.01")
+        selected = (item for item in request.session.items if item.cls is type(self))
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows(spark, awkward, name):
-    assert check(spark, name, awkward) > 0
+    def test_equals_its_sql(self, checks, name):
+        assert checks[name].result() > 0
 
 
 @pytest.mark.parametrize(
-    "name", ["allele_frequencies", "gene_burden_scan", "related_pairs", "stream_study", "variant_qc"]
+    "name",
+    ["allele_frequencies", "gene_burden_scan", "related_pairs", "stream_study", "variant_qc"],
 )
 def test_when_nothing_is_small_enough_to_broadcast(spark, awkward, configure, name):
     configure(BROADCAST_SETTING, 0)

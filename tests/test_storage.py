@@ -25,14 +25,16 @@ def test_later_loads_win_and_each_counts_once(spark, out_dir):
     table.upsert("three", frame(spark, ROW, [("b", None)]))
     reopened = StoredTable(spark, out_dir, keys=["key"])
     assert reopened.loads() == ["one", "two", "three"]
-    assert rows_of(reopened.versions()) == rows_of(reopened.read()) == [("a", 2), ("b", None), (None, 2)]
+    current = [("a", 2), ("b", None), (None, 2)]
+    assert rows_of(reopened.versions()) == rows_of(reopened.read()) == current
     assert reopened.history().count() == 5
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, out_dir):
     table = StoredTable(spark, out_dir, keys=["key"])
     table.upsert("one", frame(spark, ROW, [("a", 1)]))
-    doomed = spark.range(9).selectExpr("'a' AS key", "IF(id < 8, 5, raise_error('disk full')) AS value")
+    last_fails = "IF(id < 8, 5, raise_error('disk full')) AS value"
+    doomed = spark.range(9).selectExpr("'a' AS key", last_fails)
     with pytest.raises(Exception, match="disk full"):
         table.upsert("two", doomed)
     assert rows_of(StoredTable(spark, out_dir, keys=["key"]).read()) == [("a", 1)]

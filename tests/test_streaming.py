@@ -21,7 +21,8 @@ def deliver(spark, tmp_path):
     def add_file(table: str, *rows: tuple) -> str:
         folder = tmp_path / "biobank" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{number}.parquet")
         return str(folder.parent)
 
     return add_file
@@ -48,7 +49,8 @@ def test_a_batch_upserts_only_the_variants_that_it_changes(spark, deliver, out_d
 
 def test_a_late_older_revision_never_replaces_a_newer_one(spark, deliver, out_dir):
     def revision(summary_id: int, variant: str, freq_cases: float, day: int) -> tuple:
-        return (summary_id, "gout", "north", variant, freq_cases, 100, 0.2, 100, None, utc(2024, 1, day))
+        arms = (freq_cases, 100, 0.2, 100)
+        return (summary_id, "gout", "north", variant, *arms, None, utc(2024, 1, day))
 
     deliver("freq_summaries", revision(1, "a", 0.3, 20))
     folder = deliver("freq_summaries", revision(2, "b", 0.3, 1))
@@ -62,7 +64,9 @@ def test_a_late_older_revision_never_replaces_a_newer_one(spark, deliver, out_di
 
 
 @pytest.mark.parametrize("after_saving", [False, True])
-def test_a_crash_in_a_batch_loses_and_repeats_nothing(spark, awkward, out_dir, monkeypatch, after_saving):
+def test_a_crash_in_a_batch_loses_and_repeats_nothing(
+    spark, awkward, out_dir, monkeypatch, after_saving
+):
     upsert = StoredTable.upsert
 
     def crash_in_second_batch(table, load, rows):

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pytest import approx
 
 from cohortscan import (
@@ -84,7 +83,9 @@ def test_text_ids_overlapping_arms_and_variants_of_one_arm(spark):
 @pytest.mark.parametrize(
     ("controls", "reason"), [("elsewhere", "databases"), ("nobody", "empty"), ("typo", "unknown")]
 )
-def test_unusable_cohorts_stop_the_study_before_it_writes(spark, biobank, out_dir, controls, reason):
+def test_unusable_cohorts_stop_the_study_before_it_writes(
+    spark, biobank, out_dir, controls, reason
+):
     cohorts = CohortPair("myopia_cases", controls)
     with pytest.raises(CohortError, match=reason):
         studies.study_with_report(spark, biobank(**SMALL), cohorts=cohorts, out_dir=out_dir)
@@ -104,7 +105,7 @@ def test_study_writes_parts_and_one_csv_and_overwrites_nothing(spark, biobank, o
     parts = "".join(part.read_text() for part in sorted(Path(out_dir).glob("eyes.parts/part-*")))
     assert f"{HEADER}\n{parts}" == Path(out_dir, "eyes.csv").read_text()
 
-    with pytest.raises((AnalysisException, FileExistsError)):
+    with pytest.raises(FileExistsError):
         studies.case_control_study(spark, folder, out_name="eyes", out_dir=out_dir)
 
 
@@ -114,7 +115,8 @@ def test_genotypes_can_come_from_the_cohorts_database(spark, biobank):
     calls = frame(spark, "sample_id bigint, a_id string, type string", CALLS)
     calls.write.saveAsTable("exomes.release_two")
     calls.drop("type").createTempView("without_type")
-    assert rows_of(studies.allele_frequencies(spark, folder, genotypes="release_two")) == FREQUENCIES
+    found = studies.allele_frequencies(spark, folder, genotypes="release_two")
+    assert rows_of(found) == FREQUENCIES
     with pytest.raises(ValueError, match="no column type"):
         studies.allele_frequencies(spark, folder, genotypes="without_type")
 
@@ -130,7 +132,8 @@ def test_legacy_firth_study_fits_its_frequency_table(spark, awkward, out_dir):
 @pytest.mark.parametrize("n", [150, 10_000])
 def test_report_has_every_signal_and_a_draw_in_genome_order(spark, out_dir, n):
     folder = data_dir("sf0.01")
-    report = studies.study_with_report(spark, folder, thinning=Thinning(n), out_dir=out_dir).toPandas()
+    job = studies.study_with_report(spark, folder, thinning=Thinning(n), out_dir=out_dir)
+    report = job.toPandas()
     plottable = query(folder, studies_sql.PLOTTABLE_RESULTS).to_pandas().set_index("variant_id")
     n_signals = (plottable.log10p > 1.3).sum()
 
@@ -138,7 +141,8 @@ def test_report_has_every_signal_and_a_draw_in_genome_order(spark, out_dir, n):
     assert len(report) == min(n_signals + n, len(plottable))
     assert (report.log10p > 1.3).sum() == n_signals
     assert set(report.title) == {"Myopia vs Normal sight"}
-    np.testing.assert_allclose(report[plottable.columns], plottable.loc[report.variant_id], atol=1e-7)
+    expected = plottable.loc[report.variant_id]
+    np.testing.assert_allclose(report[plottable.columns], expected, atol=1e-7)
     stored = pq.read_table(f"{out_dir}/association_results.manhattan").to_pandas()
     assert list(zip(stored.chrom, stored.bp)) == sorted(zip(report.chrom, report.bp))
 
@@ -147,7 +151,10 @@ def test_cleaned_study_accounts_for_every_member_and_call(spark, biobank, out_di
     good = ("het", 10, 20)
     folder = biobank(
         participants=[(1,), (2,), (3,), (4, *[None] * 6, 0)],
-        cohort_members=[(MYOPIA.cases, s) for s in (1, 3, 4, 5)] + [(MYOPIA.controls, s) for s in (2, 3)],
+        cohort_members=[
+            *((MYOPIA.cases, sample) for sample in (1, 3, 4, 5)),
+            *((MYOPIA.controls, sample) for sample in (2, 3)),
+        ],
         genotype_calls=[
             *((sample, "1_1_A_C", *good) for sample in (1, 1, 2, 3, 4, 5, 6)),
             *[(1, None, *good), (1, "1_1_A_C", "hom", 9, 0), (2, "1_1_A_C", "hom", 10, None)],
@@ -166,7 +173,8 @@ def test_cleaned_study_accounts_for_every_member_and_call(spark, biobank, out_di
 
 
 def test_each_accepted_request_gets_its_own_file(spark, awkward, out_dir, caplog):
-    sizes = dict(studies.requested_studies(spark, awkward, out_dir=out_dir).groupBy("request_id").count().collect())
+    results = studies.requested_studies(spark, awkward, out_dir=out_dir)
+    sizes = dict(results.groupBy("request_id").count().collect())
     verdicts = spark.read.parquet(f"{out_dir}/verdicts").collect()
     accepted = [request for request in verdicts if request.verdict == "ok"]
     assert [request.out_name for request in accepted].count("same") == 2

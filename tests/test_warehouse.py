@@ -49,7 +49,8 @@ def test_ingest_fails_without_a_needed_column(spark, biobank):
 
 def test_a_later_run_merges_only_the_new_releases(spark, awkward, biobank, out_dir):
     tables = awkward_tables()
-    tables["genotype_calls"] = [call for call in tables["genotype_calls"] if call[-1] < utc(2023, 7, 1)]
+    calls = tables["genotype_calls"]
+    tables["genotype_calls"] = [call for call in calls if call[-1] < utc(2023, 7, 1)]
     warehouse.incremental_allele_counts(spark, biobank(**tables), out_dir=out_dir)
     store = AlleleCountStore(spark, f"{out_dir}/allele_counts")
     assert store.releases() == ["2022Q4", "2023Q1", "2023Q2"]
@@ -58,7 +59,8 @@ def test_a_later_run_merges_only_the_new_releases(spark, awkward, biobank, out_d
     assert store.releases() == ["2022Q4", "2023Q1", "2023Q2", "2023Q4", "2024Q1"]
     assert_same_rows(ledger, query(awkward, warehouse_sql.INCREMENTAL_ALLELE_COUNTS))
     totals = rows_of(ledger.groupBy("variant_id").sum("added_cases", "added_controls"))
-    replay = frame(spark, "variant_id string, alleles_cases bigint, alleles_controls bigint", totals)
+    schema = "variant_id string, alleles_cases bigint, alleles_controls bigint"
+    replay = frame(spark, schema, totals)
     assert not store.merge("2023Q1", replay)
     assert rows_of(store.totals()) == totals
 
@@ -69,7 +71,8 @@ def test_a_late_older_call_never_replaces_a_newer_one(spark, out_dir):
 
     store = CurrentCalls(spark, out_dir)
     newer = load((1, "v", "het", 9, 30, 2, utc(2024, 1, 2)))
-    older = load((1, "v", "hom", 9, 99, 3, utc(2024, 1, 1)), (1, "w", "hom", 9, None, 3, utc(2024, 1, 1)))
+    day_before = utc(2024, 1, 1)
+    older = load((1, "v", "hom", 9, 99, 3, day_before), (1, "w", "hom", 9, None, 3, day_before))
     store.upsert("newer", newer)
     store.compact()
     assert store.upsert("older", older)
