@@ -32,18 +32,19 @@ def check(spark, name: str, folder: str) -> int:
     return expected.num_rows
 
 
+@pytest.fixture(scope="class", params=["supplied", "awkward"])
+def checks(request, spark, awkward) -> Iterator[dict[str, Future]]:
+    """The class's selected checks, run side by side, as one small job leaves most cores idle."""
+    folder = awkward if request.param == "awkward" else data_dir("sf0.01")
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
 class TestEveryJob:
-    @pytest.fixture(scope="class", params=["supplied", "awkward"])
-    def checks(self, request, spark, awkward) -> Iterator[dict[str, Future]]:
-        """The selected checks, run side by side, since one small job leaves most cores idle."""
-        folder = awkward if request.param == "awkward" else data_dir("sf0.01")
-        selected = (item for item in request.session.items if item.cls is type(self))
-        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-        pool = ThreadPoolExecutor(4)
-        yield {name: pool.submit(check, spark, name, folder) for name in names}
-        pool.shutdown(cancel_futures=True)
-
     def test_equals_its_sql(self, checks, name):
         assert checks[name].result() > 0
 
