@@ -129,14 +129,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. Bad options and cohorts end it with a message and exit status 2."""
+    """Run a command. Bad options, cohorts and paths end it with a message and exit status 2."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortscan").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.exit(2, f"cohortscan: {error}\n")
 
 

@@ -35,23 +35,32 @@ class CohortOrigin(NamedTuple):
     database: str
 
 
+def fingerprint() -> Column:
+    """An aggregate: a short text that identifies a set of distinct rows, whatever their order."""
+    return F.expr("concat_ws('-', count(*), hex(bit_xor(xxhash64(*))))")
+
+
 @dataclass(frozen=True)
 class Arms:
     """The members of a study, counted and measured once.
 
-    ``members`` has one row per sample, with ``is_case``, ``is_control`` and any other attributes.
+    Attributes:
+        members: One row per sample, with ``is_case``, ``is_control`` and any other attributes.
+        size: The bytes that broadcasting the members would take.
+        digest: Changes whenever the members do.
     """
 
     members: DataFrame
     n_cases: int
     n_controls: int
     size: int
+    digest: str
 
     @classmethod
     def of(cls, members: DataFrame) -> "Arms":
         """Count the arms. This runs a Spark job."""
-        totals = F.expr("count_if(is_case)"), F.expr("count_if(is_control)"), memory_size(members)
-        return cls(members, *members.agg(*totals).first())
+        sizes = F.expr("count_if(is_case)"), F.expr("count_if(is_control)")
+        return cls(members, *members.agg(*sizes, memory_size(members), fingerprint()).first())
 
     @property
     def n_total(self) -> int:
@@ -208,9 +217,3 @@ def subsample_members(members: DataFrame, one_in: int, seed: int = DEFAULT_SEED)
     order = [lottery_ticket(seed, "cohort_id", "sample_id"), "sample_id"]
     drawn = with_rank(listed, order, ["cohort_id"]).where(f"(rank - 1) * {one_in} < n_ranked")
     return arm_members(drawn, CohortPair("cases", "controls"))
-
-
-def fingerprint(rows: DataFrame) -> str:
-    """A short text that identifies a set of distinct rows, whatever their order."""
-    count, digest = rows.selectExpr("count(*)", "hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
-    return f"{count}-{digest}"

@@ -16,6 +16,7 @@ from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
 _EDGES_IN_MEMORY = 2_000_000
+_EDGES_PER_RANGE = 100_000
 # What a task knows of a node. The highest verdict from any task holds.
 _KEPT, _OPEN, _REMOVED = 0, 1, 2
 
@@ -101,7 +102,9 @@ def _visit_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _verdicts(edges: DataFrame) -> DataFrame:
     nodes = edges.selectExpr("explode(array(earlier, later)) AS node").distinct()
     rows = edges.selectExpr("later AS node", "earlier").unionByName(nodes, allowMissingColumns=True)
-    ordered = rows.repartitionByRange("node", "earlier").sortWithinPartitions("node", "earlier")
+    # Long ranges settle more per pass, so their number follows the edges and not the cluster.
+    ranges = rows.repartitionByRange(1 + edges.count() // _EDGES_PER_RANGE, "node", "earlier")
+    ordered = ranges.sortWithinPartitions("node", "earlier")
     schema = f"node {rows.schema['node'].dataType.simpleString()}, verdict int"
     visited = ordered.mapInArrow(_visit_in_order, schema)
     return visited.groupBy("node").agg(F.expr("max(verdict) AS verdict"))

@@ -62,35 +62,37 @@ def profile_variants(calls: DataFrame) -> DataFrame:
     )
 
 
+def _variant_counts(words: DataFrame) -> DataFrame:
+    """Each seat's variants, singletons, heterozygosity and Ti/Tv ratio.
+
+    The word of a variant with one carrier is listed again, as a singleton. Both lists come from the
+    same shuffle, so the calls are read only once.
+    """
+    per_variant = words.groupBy("variant_id").agg(
+        *(F.expr(f"max({name}) AS {name}") for name in ("word", "carriers", "homs")),
+        F.expr("sum(bit_count(carriers)) = 1 AS is_singleton"),
+    )
+    listed = words.withColumn("is_transition", is_transition()).unionByName(
+        per_variant.where("is_singleton"), allowMissingColumns=True
+    )
+    return unpack(listed).groupBy("seat").agg(
+        F.expr("count_if(is_singleton IS NULL) AS n_variants"),
+        F.expr("count(is_singleton) AS n_singletons"),
+        F.expr("avg(IF(is_singleton, NULL, 2 - dosage)) AS het_share"),
+        F.expr("try_divide(count_if(is_transition), count_if(NOT is_transition)) AS titv"),
+    )
+
+
 def profile_samples(calls: DataFrame) -> DataFrame:
     """Each sample's runs, depth, variants, singletons, heterozygosity and Ti/Tv ratio.
 
-    ``het_outlier`` marks samples whose heterozygosity is far from the mean, as contamination makes
-    it.
+    ``het_outlier`` marks a heterozygosity far from the mean, which contamination can cause.
     """
     runs = calls.groupBy("sample_id").agg(
         F.expr("count(DISTINCT run_id) AS n_runs"), F.expr("avg(read_depth) AS mean_depth")
     )
     seats = assign_seats(calls)
-    variants = (
-        unpack(pack(calls, seats).withColumn("is_transition", is_transition()))
-        .groupBy("seat")
-        .agg(
-            F.expr("count(*) AS n_variants"),
-            F.expr("count_if(dosage = 1) / count(*) AS het_share"),
-            F.expr("try_divide(count_if(is_transition), count_if(NOT is_transition)) AS titv"),
-        )
-        .join(seats, "seat")
-    )
-    singletons = (
-        dosed_calls(calls)
-        .groupBy("variant_id")
-        .agg(F.expr("min(sample_id) AS sample_id"), F.expr("max(sample_id) AS last_sample"))
-        .where("sample_id = last_sample")
-        .groupBy("sample_id")
-        .agg(F.expr("count(*) AS n_singletons"))
-    )
-    joined = runs.join(variants, "sample_id", "left").join(singletons, "sample_id", "left")
+    joined = runs.join(seats, "sample_id").join(_variant_counts(pack(calls, seats)), "seat", "left")
     profiles = materialize(joined.fillna(0, ["n_variants", "n_singletons"]))
     mean, deviation = profiles.selectExpr("avg(het_share)", "stddev_pop(het_share)").first()
     is_far = F.abs(F.col("het_share") - mean) > OUTLIER_DEVIATIONS * (deviation or 0) + 1e-12

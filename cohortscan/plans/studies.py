@@ -12,15 +12,15 @@ from cohortscan.functions.calls import MIN_DEPTH, MIN_QUALITY
 from cohortscan.functions.loci import CHROMOSOMES, chromosome
 from cohortscan.operators import requests
 from cohortscan.operators.association import ScanOptions, associate
-from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, common_origin, fingerprint
+from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, common_origin
 from cohortscan.operators.frequencies import frequency_table, sum_alleles, to_frequencies
-from cohortscan.operators.genotypes import tally_genotypes
+from cohortscan.operators.genotypes import assign_seats, pack, tally
 from cohortscan.operators.joins import fetch_few
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points
 from cohortscan.operators.requests import DEFAULT_OUT_NAME
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
 from cohortscan.sources import results_csv
-from cohortscan.sources.files import Files
+from cohortscan.sources.files import Files, require_plain_path
 from cohortscan.sources.outputs import to_file_name, write_table
 from cohortscan.sources.results_csv import RESULT_COLUMNS, STATISTICS
 from cohortscan.sources.scratch import materialize, output_folder
@@ -64,8 +64,8 @@ def publish(results: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<name>.parquet`` at full precision and ``<name>.csv`` from it; return the former."""
     files = Files(results.sparkSession)
     for path in (f"{folder}/{name}.parts", f"{folder}/{name}.csv"):
-        if files.exists(path):
-            raise FileExistsError(path)
+        require_plain_path(path)
+        files.require_absent(path)
     stored = write_table(results, f"{folder}/{name}.parquet")
     results_csv.write_csv(stored, folder, name)
     return stored
@@ -153,6 +153,20 @@ def study_with_report(
     return plotted.select(*columns).join(results, "variant_id").select(*columns, *STATISTICS)
 
 
+def _members_by_rule(biobank: Biobank, cohorts: CohortPair) -> DataFrame:
+    """Both cohorts' members, each with the first ``rule`` that excludes it, or 'kept'."""
+    participants = biobank.table("participants")
+    consent = participants.selectExpr("sample_id", "withdrawn_at IS NULL AS agrees")
+    listed = arm_members(biobank.table("cohort_members"), cohorts)
+    return listed.join(consent, "sample_id", "left").selectExpr(
+        "* EXCEPT (agrees)",
+        """CASE WHEN is_case AND is_control THEN 'in_both_arms'
+                WHEN agrees IS NULL THEN 'no_participant_row'
+                WHEN NOT agrees THEN 'withdrawn'
+                ELSE 'kept' END AS rule""",
+    )
+
+
 def _count_by_rule(rows: DataFrame, subject: str) -> DataFrame:
     return rows.groupBy(F.lit(subject).alias("subject"), "rule").agg(F.expr("count(*) AS n_rows"))
 
@@ -174,33 +188,22 @@ def qc_filtered_study(
     and the others under 'kept'.
     """
     biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "study")
-    participants = biobank.table("participants")
-    consent = participants.selectExpr("sample_id", "withdrawn_at IS NULL AS agrees")
-    listed = arm_members(biobank.table("cohort_members"), cohorts)
-    members = listed.join(consent, "sample_id", "left").selectExpr(
-        "* EXCEPT (agrees)",
-        """CASE WHEN is_case AND is_control THEN 'in_both_arms'
-                WHEN agrees IS NULL THEN 'no_participant_row'
-                WHEN NOT agrees THEN 'withdrawn'
-                ELSE 'kept' END AS rule""",
-    )
-    members = materialize(members)
-    calls = Arms.of(members).label(biobank.table(GENOTYPE_TABLE)).selectExpr(
-        "* EXCEPT (rule)",
+    calls, members = biobank.table(GENOTYPE_TABLE), materialize(_members_by_rule(biobank, cohorts))
+    deep, confident = f"read_depth >= {min_depth}", f"quality >= {min_quality}"
+    call_rules = Arms.of(members).label(calls).selectExpr(
         f"""CASE WHEN rule != 'kept' THEN rule
                  WHEN a_id IS NULL THEN 'no_variant'
-                 WHEN (read_depth >= {min_depth}) IS NOT TRUE THEN 'low_depth'
-                 WHEN (quality >= {min_quality}) IS NOT TRUE THEN 'low_quality'
-                 ELSE 'kept' END AS rule""",
+                 WHEN ({deep}) IS NOT TRUE THEN 'low_depth'
+                 WHEN ({confident}) IS NOT TRUE THEN 'low_quality'
+                 ELSE 'kept' END AS rule"""
     )
-    exclusions = _count_by_rule(members, "members").union(_count_by_rule(calls, "calls"))
+    exclusions = _count_by_rule(members, "members").union(_count_by_rule(call_rules, "calls"))
     exclusions.write.parquet(f"{folder}/{out_name}.exclusions")
 
     arms = Arms.of(members.where("rule = 'kept'").drop("rule"))
-    supported = biobank.table(GENOTYPE_TABLE).where(
-        f"read_depth >= {min_depth} AND quality >= {min_quality}"
-    )
-    frequencies = to_frequencies(sum_alleles(tally_genotypes(supported, arms.members)), arms)
+    supported = calls.where(f"{deep} AND {confident}")
+    tallies = tally(pack(supported, assign_seats(calls, arms.members)))
+    frequencies = to_frequencies(sum_alleles(tallies), arms)
     return publish(associate(frequencies, options).selectExpr(*RESULT_COLUMNS), folder, out_name)
 
 
@@ -273,7 +276,7 @@ class ResumableStudy:
         self._table = StoredTable(biobank.spark, f"{folder}/results")
         inputs = {
             "cohorts": list(cohorts),
-            "members": fingerprint(self._study.arms.members),
+            "members": self._study.arms.digest,
             "genotypes": genotypes,
         }
         require_settings(biobank.spark, folder, inputs | asdict(options))

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,18 @@ _ARMS = ("cases", "controls")
 _WRITERS_PER_CHROMOSOME = 16
 
 
-def _point_table_at(spark: SparkSession, table: str, path: str, rows: DataFrame) -> None:
-    """Make ``table`` name the files at ``path``. Only its catalog entry is ever replaced."""
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    """Dropping any but an external table would delete its files."""
     if not re.fullmatch(r"\w+(\.\w+){0,2}", table, re.ASCII):
         raise ValueError(f"not a table name: {table!r}")
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table, so it can't be replaced")
-        spark.sql(f"DROP TABLE {table}")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so it can't be replaced")
+
+
+def _point_table_at(spark: SparkSession, table: str, path: str, rows: DataFrame) -> None:
+    """Make ``table`` name the files at ``path``. Only its catalog entry is ever replaced."""
+    _require_replaceable(spark, table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet"
         " PARTITIONED BY (chrom) LOCATION :path",
@@ -74,6 +79,7 @@ def genotype_ingest(
     then points the table at it, so a rerun replaces the load and a failed one changes nothing.
     """
     biobank, files = Biobank(spark, data_dir), Files(spark)
+    _require_replaceable(spark, table)
     # A declared schema would fill absent columns with nulls, so the files' own is checked first.
     read_genotypes(spark, biobank.path(GENOTYPE_TABLE))
     outcome = F.when(is_well_formed("a_id"), "loaded").otherwise(
@@ -88,8 +94,8 @@ def genotype_ingest(
     salted = placed.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_CHROMOSOME)
     gathered = salted.hint("rebalance", "chrom", "salt").drop("salt")
     gathered.write.partitionBy("outcome", "chrom").parquet(load)
-    files.ensure_folder(f"{load}/outcome=loaded")
-    _point_table_at(spark, table, f"{load}/outcome=loaded", placed.drop("outcome"))
+    loaded = files.ensure_folder(f"{load}/outcome=loaded")
+    _point_table_at(spark, table, loaded, placed.drop("outcome"))
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
 
 
@@ -135,22 +141,29 @@ class AlleleCountStore:
 
 
 def incremental_allele_counts(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    last_release: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge each quarter's calls into stored allele counts, and return the store's ledger.
 
     Quarters that ``out_dir`` already holds are skipped. The others are counted in one scan and then
-    merged in time order.
+    merged in time order. A quarter is merged only once, so while its calls are still coming in,
+    name the one before it as ``last_release``. The cohorts' members must not change between runs.
     """
     biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "counts")
-    require_settings(spark, folder, {"cohorts": list(cohorts)})
-    store = AlleleCountStore(spark, f"{folder}/allele_counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
+    require_settings(spark, folder, {"cohorts": list(cohorts), "members": arms.digest})
+    store = AlleleCountStore(spark, f"{folder}/allele_counts")
     fresh = biobank.table(GENOTYPE_TABLE).where(outside_quarters(store.releases()))
     dosed = dosed_calls(fresh.withColumn("release", call_quarter()), "release")
     counts = materialize(sum_alleles(arms.label(dosed), ["release"]))
     for (release,) in sorted(fetch_few(counts.select("release").distinct(), "releases")):
-        store.merge(release, counts.where(F.col("release") == release))
+        if last_release is None or release <= last_release:
+            store.merge(release, counts.where(F.col("release") == release))
     return store.ledger()
 
 
@@ -178,11 +191,14 @@ class CurrentCalls:
         return self._table.read().select("sample_id", "variant_id", "dosage", "quality", "run_id")
 
 
-def _run_ranges(calls: DataFrame, count: int) -> Iterator[tuple[int, int]]:
-    """Cut the whole span of run ids into ``count`` inclusive ranges."""
-    first, last = calls.selectExpr("coalesce(min(run_id), 0)", "coalesce(max(run_id), 0)").first()
+def _split_by_run(calls: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
+    """Cut the calls into named ranges of runs. The names change whenever the table has grown."""
+    extent = "count(*)", "coalesce(min(run_id), 0)", "coalesce(max(run_id), 0)"
+    n_calls, first, last = calls.selectExpr(*extent).first()
     cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return ((low, high - 1) for low, high in zip(cuts, cuts[1:]))
+    for low, high in pairwise(cuts):
+        runs = f"run_id BETWEEN {low} AND {high - 1}"
+        yield f"{runs}, of {n_calls} calls", calls.where(runs)
 
 
 def latest_calls_upsert(
@@ -194,8 +210,8 @@ def latest_calls_upsert(
     """
     calls = Biobank(spark, data_dir).table(GENOTYPE_TABLE)
     store = CurrentCalls(spark, f"{output_folder(spark, out_dir, 'calls')}/current_calls")
-    for first, last in _run_ranges(calls, loads):
-        store.upsert(f"runs {first} to {last}", calls.where(f"run_id BETWEEN {first} AND {last}"))
+    for name, load in _split_by_run(calls, loads):
+        store.upsert(name, load)
     store.compact()
     return store.read()
 
@@ -233,7 +249,7 @@ class StudyCopy:
             lookup_join(rows, samples, "sample_id", "left_anti").select(*rows.columns)
             for rows in (self.calls.read(), self.listings.read())
         )
-        self.load(calls, listings, f"without {fingerprint(samples)}")
+        self.load(calls, listings, f"without {samples.agg(fingerprint()).first()[0]}")
         tables = (self.calls, self.listings, self.counts, self.frequencies)
         return [folder for table in tables for folder in table.purge()]
 

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark is set up to use."""
 
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -7,6 +8,14 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def require_plain_path(path: str) -> None:
+    """Refuse an output path that Spark could write but would not read back."""
+    if re.search(r"[*?\[\]{}\\]", path):
+        raise ValueError(f"Spark would take {path} for a pattern")
+    if re.search(r"(^|/)(_|\.[^./])[^/]*$", path):
+        raise ValueError(f"Spark would skip {path} as hidden")
+
+
 class Files:
     """Paths are strings as Spark takes them: local, ``hdfs://``, ``s3a://`` and so on."""
 
@@ -24,16 +33,22 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def require_absent(self, path: str) -> None:
+        """Raise ``FileExistsError`` if a file or folder is there."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the marker files that Spark ignores too."""
         system, location = self._locate(folder)
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def ensure_folder(self, folder: str) -> None:
-        """Create a folder unless it is there."""
+    def ensure_folder(self, folder: str) -> str:
+        """Create a folder unless it is there, and return its full address."""
         system, location = self._locate(folder)
         system.mkdirs(location)
+        return system.makeQualified(location).toString()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -43,9 +58,8 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Never replaces anything."""
+        self.require_absent(target)
         system, location = self._locate(target)
-        if system.exists(location):
-            raise FileExistsError(target)
         system.mkdirs(location.getParent())
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
@@ -55,8 +69,7 @@ class Files:
 
         The file gets its name only when it is whole, and never replaces another.
         """
-        if self.exists(path):
-            raise FileExistsError(path)
+        self.require_absent(path)
         folder, _, _ = path.rpartition("/")
         draft = f"{folder or '.'}/.draft-{uuid.uuid4().hex}"
         system, location = self._locate(draft)

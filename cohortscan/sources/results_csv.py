@@ -91,10 +91,11 @@ def read_csv(spark: SparkSession, paths: str | list[str], header: bool = True) -
 
     A damaged line fails the job. For files from elsewhere, see ``read_lines`` and ``parse_lines``.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
+    schema = ", ".join(map(" ".join, zip(HEADER.split(","), FIELDS.values())))
     rows = spark.read.options(**_DIALECT).csv(paths, schema, header=header, mode="FAILFAST")
-    return rows.selectExpr(
-        "_metadata.file_name",
+    named = rows.select("*", "_metadata.file_name").toDF(*FIELDS, "file_name")
+    return named.selectExpr(
+        "file_name",
         "coalesce(variant_id, '') AS variant_id",
         *RESULT_COLUMNS[1:5],
         *(f"IF(isnan({name}), NULL, {name}) AS {name}" for name in STATISTICS),

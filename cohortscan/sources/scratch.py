@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscan.sources.files import Files
+from cohortscan.sources.files import Files, require_plain_path
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` if the caller named one, else a new folder in the shared space."""
     if out_dir:
+        require_plain_path(f"{out_dir}/")
         return out_dir.rstrip("/")
     folder = Files(spark).new_folder(shared_folder(spark), label).path
     log.info("writing to %s", folder)

@@ -20,7 +20,9 @@ def edges(scattered, configure) -> list[tuple[int, int]]:
     return chain + hubs + tangle + tangle[:5]
 
 
-def test_connected_components(spark, edges):
+def test_connected_components(spark, edges, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr(graphs, "_EDGES_IN_MEMORY", 100)
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         merged = groups[a] | groups[b]
@@ -34,7 +36,8 @@ def test_connected_components(spark, edges):
         assert roots[node] == roots[min(group)]
 
 
-def test_greedy_removals_equal_a_serial_visit(spark, edges):
+def test_greedy_removals_equal_a_serial_visit(spark, edges, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_RANGE", 80)
     ordered = frame(spark, "a bigint, b bigint", edges).selectExpr(
         "struct(a AS id) AS earlier", "struct(b AS id) AS later"
     )

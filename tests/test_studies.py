@@ -109,6 +109,12 @@ def test_study_writes_parts_and_one_csv_and_overwrites_nothing(spark, biobank, o
         studies.case_control_study(spark, folder, out_name="eyes", out_dir=out_dir)
 
 
+@pytest.mark.parametrize("name", ["_draft", ".draft", "take[2]"])
+def test_names_that_could_not_be_read_back_are_refused(spark, biobank, out_dir, name):
+    with pytest.raises(ValueError, match="Spark would"):
+        studies.study_with_report(spark, biobank(**SMALL), out_name=name, out_dir=out_dir)
+
+
 def test_genotypes_can_come_from_the_cohorts_database(spark, biobank):
     folder = biobank(**SMALL | {"genotype_calls": []})
     spark.sql("CREATE DATABASE exomes")

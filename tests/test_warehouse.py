@@ -55,6 +55,8 @@ def test_a_later_run_merges_only_the_new_releases(spark, awkward, biobank, out_d
     store = AlleleCountStore(spark, f"{out_dir}/allele_counts")
     assert store.releases() == ["2022Q4", "2023Q1", "2023Q2"]
 
+    warehouse.incremental_allele_counts(spark, awkward, last_release="2023Q4", out_dir=out_dir)
+    assert store.releases()[-1] == "2023Q4"
     ledger = warehouse.incremental_allele_counts(spark, awkward, out_dir=out_dir)
     assert store.releases() == ["2022Q4", "2023Q1", "2023Q2", "2023Q4", "2024Q1"]
     assert_same_rows(ledger, query(awkward, warehouse_sql.INCREMENTAL_ALLELE_COUNTS))
@@ -81,6 +83,14 @@ def test_a_late_older_call_never_replaces_a_newer_one(spark, out_dir):
     assert rows_of(store.read()) == [(1, "v", 1, 30, 2), (1, "w", 2, None, 3)]
 
 
+def test_a_rerun_takes_in_late_calls_of_known_runs(spark, biobank, out_dir):
+    calls = [(1, "v", "het", 9, 30, run, utc(2024, 1, run)) for run in (1, 2)]
+    warehouse.latest_calls_upsert(spark, biobank(genotype_calls=calls), out_dir=out_dir)
+    calls.append((1, "w", "hom", 9, 30, 1, utc(2024, 1, 1)))
+    current = warehouse.latest_calls_upsert(spark, biobank(genotype_calls=calls), out_dir=out_dir)
+    assert rows_of(current) == [(1, "v", 1, 30, 2), (1, "w", 2, 30, 1)]
+
+
 def test_no_file_holds_a_withdrawn_sample_and_a_rerun_changes_nothing(spark, awkward, out_dir):
     report = warehouse.withdrawal_refresh(spark, awkward, out_dir=out_dir)
     withdrawn = query(awkward, "FROM participants WHERE withdrawn_at IS NOT NULL")["sample_id"]
