@@ -1,6 +1,7 @@
 """Column expressions over one genotype call."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,13 +32,17 @@ def call_day() -> Column:
 
 
 def call_quarter() -> Column:
-    """The UTC calendar quarter of a call, written like '2023Q1'."""
-    day = call_day()
-    return F.concat_ws("Q", F.year(day), F.quarter(day))
+    """The first day of a call's UTC calendar quarter."""
+    return F.trunc(call_day(), "quarter")
+
+
+def quarter_name(day: date) -> str:
+    """The name of a day's quarter, like '2023Q1'."""
+    return f"{day.year}Q{(day.month + 2) // 3}"
 
 
 def outside_quarters(quarters: Iterable[str]) -> Column:
-    """Whether a call lies in none of the quarters, put so that a Parquet scan can skip them."""
+    """Whether a call lies in none of the named quarters, put so that a scan can skip them."""
     tests = ["true"]
     for name in quarters:
         year, quarter = map(int, name.split("Q"))

@@ -45,7 +45,9 @@ POOLED_FREQUENCY = f"SELECT {FREQUENCY_FIELDS}, pooled_freq FROM {fitted(_STUDY)
 
 CONTROL_FREQUENCY = f"SELECT summary_id, variant_id, freq_controls FROM {RECOVERED_CONTROLS}"
 
-MAF_GATE = f"SELECT variant_id, pooled_freq, status FROM {fitted(_STUDY)}"
+MAF_GATE = f"""
+    SELECT variant_id, pooled_freq, if(passes, 'ok', status) AS status FROM {fitted(_STUDY)}
+"""
 
 EFFECT_SIZES = f"SELECT {FREQUENCY_FIELDS}, status, alpha, beta, se FROM {fitted(_STUDY)}"
 

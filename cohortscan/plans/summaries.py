@@ -59,6 +59,14 @@ def lrt_scan(spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN
     return scan.selectExpr(*_ROW, "beta", "se", "lrt_stat", "log10p")
 
 
+def lrt_scan_compat(
+    spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF
+) -> DataFrame:
+    """Score each frequency row by the legacy likelihood ratio, to compare with earlier runs."""
+    scan = _scan(spark, data_dir, min_maf=min_maf, test="lrt", compat=True)
+    return scan.selectExpr(*_ROW, "beta", "se", "lrt_stat", "log10p")
+
+
 def firth_scan(
     spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF
 ) -> DataFrame:

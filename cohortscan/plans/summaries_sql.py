@@ -22,6 +22,13 @@ LRT_SCAN = f"""
     FROM {fitted(SUMMARIES)}
 """
 
+LRT_SCAN_COMPAT = f"""
+    SELECT summary_id, variant_id, beta, se,
+           if(gain + linear_gain < 0, 0, gain + linear_gain) AS lrt_stat,
+           {log10p("gain + linear_gain")} AS log10p
+    FROM {fitted(SUMMARIES)}
+"""
+
 FIRTH_SCAN = f"""
     SELECT summary_id, variant_id, beta, se, {WALD} AS log10p_wald,
            {log10p("2 * gain")} AS log10p_lrt

@@ -8,7 +8,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.functions.calls import call_quarter, dosage, has_odd_type, outside_quarters
+from cohortscan.functions.calls import (
+    call_quarter,
+    dosage,
+    has_odd_type,
+    outside_quarters,
+    quarter_name,
+)
 from cohortscan.functions.loci import chromosome, is_well_formed
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, fingerprint
 from cohortscan.operators.frequencies import (
@@ -159,11 +165,12 @@ def incremental_allele_counts(
     require_settings(spark, folder, {"cohorts": list(cohorts), "members": arms.digest})
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
     fresh = biobank.table(GENOTYPE_TABLE).where(outside_quarters(store.releases()))
-    dosed = dosed_calls(fresh.withColumn("release", call_quarter()), "release")
-    counts = materialize(sum_alleles(arms.label(dosed), ["release"]))
-    for (release,) in sorted(fetch_few(counts.select("release").distinct(), "releases")):
+    dosed = dosed_calls(fresh.withColumn("quarter", call_quarter()), "quarter")
+    counts = materialize(sum_alleles(arms.label(dosed), ["quarter"]))
+    for (quarter,) in sorted(fetch_few(counts.select("quarter").distinct(), "quarters")):
+        release = quarter_name(quarter)
         if last_release is None or release <= last_release:
-            store.merge(release, counts.where(F.col("release") == release))
+            store.merge(release, counts.where(F.col("quarter") == quarter))
     return store.ledger()
 
 

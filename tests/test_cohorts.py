@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from cohortscan.operators import cohorts as cohort_tools
-from cohortscan.plans import cohorts
+from cohortscan.plans import cohorts, studies_sql
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
 from cohortscan.plans.shared_sql import arms
 from cohortscan.sources.outputs import read_cohorts, read_split
-from tests.support import data_dir, dosage_matrix, query, rows_of
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, data_dir, dosage_matrix, query, rows_of
 
 
 def test_extraction_takes_conditions_and_an_id_column(spark, biobank, out_dir):
@@ -37,6 +38,13 @@ def test_stored_counts_can_be_read_one_cohort_at_a_time(spark, awkward, out_dir)
     assert rows_of(stored.where("cohort_id = 'a/b'").select(*counts.columns)) == expected
 
 
+def test_a_study_from_stored_counts_reads_no_genotypes(spark, awkward, biobank, out_dir):
+    cohorts.cohort_allele_counts(spark, awkward, out_dir=out_dir)
+    catalogue_only = biobank(cohorts=awkward_tables()["cohorts"])
+    found = cohorts.study_from_stored_counts(spark, catalogue_only, out_dir=out_dir)
+    assert_same_rows(found, query(awkward, studies_sql.CASE_CONTROL_STUDY))
+
+
 def test_an_audit_of_too_many_cohorts_is_refused(spark, awkward, monkeypatch):
     monkeypatch.setattr(cohort_tools, "MAX_AUDITED_COHORTS", 3)
     with pytest.raises(ValueError, match="more than 3 cohorts"):

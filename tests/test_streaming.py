@@ -1,5 +1,6 @@
 """Streams must lose nothing and count nothing twice, across batches, stops and crashes."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from cohortscan.plans.defaults import INSOMNIA
 from cohortscan.sources.stored import StoredTable
 from cohortscan.sources.tables import SCHEMAS
 from cohortscan.streaming import jobs, jobs_sql
+from cohortscan.streaming.delivery import keep_current
+from cohortscan.streaming.updates import daily_call_quality
 from tests.support import arrow_table, assert_same_rows, query, rows_of, utc
 
 
@@ -22,7 +25,8 @@ def deliver(spark, tmp_path):
         folder = tmp_path / "biobank" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
-        pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{number}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[table], rows), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(folder / f"{number}.parquet")
         return str(folder.parent)
 
     return add_file
@@ -63,6 +67,27 @@ def test_a_late_older_revision_never_replaces_a_newer_one(spark, deliver, out_di
     ]
 
 
+def test_a_running_monitor_corrects_a_day_when_late_rows_come(spark, deliver, out_dir):
+    def call(depth: int | None, *moment: int) -> tuple:
+        return (1, "a", "het", depth, 99, 1, utc(*moment))
+
+    folder = deliver("genotype_calls", call(10, 2023, 1, 1, 23, 59), call(None, 2024, 6, 1))
+    path = f"{folder}/genotype_calls.parquet"
+    calls = spark.readStream.schema(SCHEMAS["genotype_calls"]).parquet(path)
+    days = StoredTable(spark, out_dir, keys=["call_day"])
+    running = keep_current(daily_call_quality(calls), days, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver("genotype_calls", call(20, 2023, 1, 1))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(days.read().select("call_day", "n_calls", "mean_depth")) == [
+        (date(2023, 1, 1), 2, 15.0),
+        (date(2024, 6, 1), 1, None),
+    ]
+
+
 @pytest.mark.parametrize("after_saving", [False, True])
 def test_a_crash_in_a_batch_loses_and_repeats_nothing(
     spark, awkward, out_dir, monkeypatch, after_saving
