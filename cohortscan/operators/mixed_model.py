@@ -10,6 +10,7 @@ The correction is only as good as the panel's picture of kinship. A few hundred
 ancestry but only part of what families share; that takes thousands.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, unpack
 from cohortscan.operators.joins import fetch_few, lookup_join
-from cohortscan.operators.panel import GenotypeMatrix
+from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix
 from cohortscan.sources.scratch import materialize
 
 _HERITABILITIES = np.linspace(0.001, 0.95, 950)
@@ -83,11 +84,18 @@ def _leave_out(products: np.ndarray, penalty: float, left_out: np.ndarray) -> tu
     return weights, (1 - (cross * solved).sum(0) / before)[:-1]
 
 
+def _evenly_spaced(matrix: GenotypeMatrix) -> GenotypeMatrix:
+    """Of a very large panel, kinship is taken from markers at regular steps along the genome."""
+    step = max(1, math.ceil(len(matrix.markers) / MAX_MODEL_MARKERS))
+    return matrix.with_markers(np.arange(len(matrix.markers)) % step == 0)
+
+
 def learn_background(matrix: GenotypeMatrix) -> Background:
     """Step one. The rows need ``is_case``, ``sex``, ``birth_year`` and ``ancestry``."""
     covariates = _covariates(matrix.rows)
     terms = F.array(F.expr("double(is_case)"), *covariates).alias("terms")
-    matrix = matrix.with_rows(matrix.rows.select("sample_id", "alleles", terms))
+    matrix = _evenly_spaced(matrix).with_rows(matrix.rows.select("sample_id", "alleles", terms))
+    # The columns are the markers, the outcome, and the covariates with the intercept first.
     m = len(matrix.markers)
     modelled, fixed = slice(m + 1), slice(m + 1, None)
     raw = matrix.cross_products("terms", 1 + len(covariates))

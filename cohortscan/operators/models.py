@@ -1,25 +1,29 @@
 """Models over panel markers: principal components and a linear classifier.
 
-Both depend on the samples only through the matrix of cross products, which the cluster adds up in
-one pass. There is no loop over the data, and the sums are exact, so every run gives the same model.
+Both depend on the samples only through sums that the cluster adds up, chiefly the markers' cross
+products. Those take one pass and are exact, so every run gives the same model.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.operators.joins import fetch_few
-from cohortscan.operators.panel import GenotypeMatrix
+from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix, to_matrix
 from cohortscan.sources.files import Files
 
 # Weights that are multiples of this add up exactly, so equal genotypes get equal predictions.
 _WEIGHT_UNIT = 2.0**-32
 _AUC_BINS = 10_000
+_SPARE_DIRECTIONS = 20
+_MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,60 @@ class _MarkerModel:
         return used.times(np.vstack([weights[np.argsort(places)], offsets]))
 
 
+def _leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenpairs, the ``count`` largest last and converged, of a matrix known by its products.
+
+    This is a restarted block Krylov method: each pass widens the search space by the residuals of
+    the best vectors so far.
+    """
+    width = min(size, count + _SPARE_DIRECTIONS)
+    basis = images = np.zeros((size, 0))
+    residuals = np.random.default_rng(0).normal(size=(size, width))
+    for _ in range(_MAX_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[-4 * width :], rotation[:, -4 * width :]
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * values)[:, -width:]
+        if np.linalg.norm(residuals[:, -count:]) <= 1e-9 * values[-1]:
+            return values, basis
+    raise RuntimeError(f"the components did not converge in {_MAX_PASSES} passes")
+
+
+def _spread(means: np.ndarray) -> np.ndarray:
+    """The standard deviation of dosages with these means under Hardy-Weinberg equilibrium."""
+    return np.sqrt(means * (1 - means / 2))
+
+
+def _decompose_at_once(matrix: GenotypeMatrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean dosages, and all eigenpairs in rising order, from one pass."""
+    products = matrix.cross_products("array(1)", 1)
+    moments = products / max(products[-1, -1], 1)
+    means = moments[-1, :-1]
+    covariance = moments[:-1, :-1] - np.outer(means, means)
+    return means, *np.linalg.eigh(covariance / np.outer(_spread(means), _spread(means)))
+
+
+def _decompose_by_passes(
+    matrix: GenotypeMatrix, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for the leading eigenpairs only. No markers-by-markers matrix is ever formed."""
+    n, alleles = matrix.allele_totals()
+    means = alleles / n
+
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        def term(_, dosages: np.ndarray) -> np.ndarray:
+            scaled = (dosages - means) / _spread(means)
+            return scaled.T @ (scaled @ vectors)
+
+        return matrix.sum(term, vectors.shape) / n
+
+    return means, *_leading_eigenpairs(multiply, len(means), count)
+
+
 @dataclass(frozen=True)
 class Components(_MarkerModel):
     """Leading principal components of dosages that are scaled by ``sqrt(2f(1-f))``."""
@@ -54,12 +112,10 @@ class Components(_MarkerModel):
     @classmethod
     def fit(cls, matrix: GenotypeMatrix, count: int) -> Self:
         """Find ``count`` components (fewer, if the markers are). Each marker needs both alleles."""
-        products = matrix.cross_products("array(1)", 1)
-        moments = products / max(products[-1, -1], 1)
-        means = moments[-1, :-1]
-        spread = np.sqrt(means * (1 - means / 2))
-        covariance = (moments[:-1, :-1] - np.outer(means, means)) / np.outer(spread, spread)
-        values, vectors = np.linalg.eigh(covariance)
+        if len(matrix.markers) <= MAX_MODEL_MARKERS:
+            means, values, vectors = _decompose_at_once(matrix)
+        else:
+            means, values, vectors = _decompose_by_passes(matrix, count)
         values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
         for vector in vectors.T:
             vector *= np.sign(vector[np.abs(vector).argmax()])
@@ -70,7 +126,7 @@ class Components(_MarkerModel):
         """One row per sample and ``component``, with the ``eigenvalue`` and the ``score``."""
         freq = np.array(self.frequencies)
         loadings = np.reshape(self.loadings, (len(freq), len(self.eigenvalues)))
-        weights = loadings / np.sqrt(2 * freq * (1 - freq))[:, None]
+        weights = loadings / _spread(2 * freq)[:, None]
         scored = self._scores(matrix, weights, -2 * freq @ weights)
         return scored.selectExpr("sample_id", "posexplode(scores) AS (place, score)").select(
             "sample_id",
@@ -80,6 +136,22 @@ class Components(_MarkerModel):
         )
 
 
+def _with_telling_markers(training: GenotypeMatrix, classes: int, min_maf: float) -> GenotypeMatrix:
+    """The common markers; of a very large panel, those that differ most between the classes."""
+
+    def term(rows: pa.RecordBatch, dosages: np.ndarray) -> np.ndarray:
+        membership = to_matrix(rows["classes"])
+        return np.vstack([membership.sum(0), dosages.T @ membership])
+
+    totals = training.sum(term, (1 + len(training.markers), classes))
+    sizes, sums = totals[0], totals[1:]
+    means = sums.sum(1) / sizes.sum()
+    common = np.flatnonzero(np.minimum(means, 2 - means) >= max(2 * min_maf, 1e-12))
+    gaps = (sums / sizes - means[:, None])[common] / _spread(means[common, None])
+    chosen = common[np.argsort(-(gaps**2) @ sizes, stable=True)[:MAX_MODEL_MARKERS]]
+    return training.with_markers(np.isin(np.arange(len(means)), chosen))
+
+
 @dataclass(frozen=True)
 class Classifier(_MarkerModel):
     """Linear discriminant analysis of dosages, shrunk so that many markers can't overfit."""
@@ -95,9 +167,9 @@ class Classifier(_MarkerModel):
         labels = sorted(row.label for row in fetch_few(rows.select("label").distinct(), "labels"))
         if not labels:
             return cls([], [], [], [])
-        indicators = F.array(*(F.col("label") == name for name in labels))
+        indicators = F.array(*(F.col("label") == name for name in labels)).cast("array<double>")
         training = matrix.with_rows(rows.withColumn("classes", indicators))
-        training = training.with_common_markers(min_maf)
+        training = _with_telling_markers(training, len(labels), min_maf)
 
         m = len(training.markers)
         products = training.cross_products("classes", len(labels))

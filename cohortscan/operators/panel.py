@@ -19,9 +19,10 @@ from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
 MAX_PANEL_MARKERS = 500_000
-# The widest matrix whose cross products, 128 MB at this size, are solved in one place.
-MAX_MODEL_COLUMNS = 4096
+# The most markers whose cross products, 72 MB at this size, a model solves in one place.
+MAX_MODEL_MARKERS = 3000
 
+_MAX_PRODUCT_COLUMNS = 4096
 _CELLS_PER_SLICE = 4_000_000
 _VALUES_PER_CHUNK = 8192
 
@@ -134,20 +135,22 @@ class GenotypeMatrix:
         values = chunks.sort_by("start")["values"].combine_chunks()
         return values.flatten().to_numpy().reshape(shape)
 
-    def with_common_markers(self, min_maf: float) -> "GenotypeMatrix":
-        """Only the markers whose minor allele frequency among the rows is at least ``min_maf``.
-
-        They gain a column ``minor_count``. This takes a pass over the rows.
-        """
+    def allele_totals(self) -> tuple[int, np.ndarray]:
+        """The number of rows, and each marker's summed dosage. This takes a pass over the rows."""
 
         def term(_, dosages: np.ndarray) -> np.ndarray:
-            return np.append(dosages.sum(0), 2 * len(dosages))
+            return np.append(len(dosages), dosages.sum(0))
 
         alleles_only = self.with_rows(self.rows.select("alleles"))
-        totals = alleles_only.sum(term, (len(self.markers) + 1,)).astype(np.int64)
-        minor = np.minimum(totals, totals[-1] - totals)[:-1]
+        totals = alleles_only.sum(term, (1 + len(self.markers),)).astype(np.int64)
+        return int(totals[0]), totals[1:]
+
+    def with_common_markers(self, min_maf: float) -> "GenotypeMatrix":
+        """Only the markers of at least ``min_maf`` among the rows, with their ``minor_count``."""
+        n, alleles = self.allele_totals()
+        minor = np.minimum(alleles, 2 * n - alleles)
         counted = replace(self, markers=self.markers.assign(minor_count=minor))
-        return counted.with_markers(minor / max(totals[-1], 1) >= min_maf)
+        return counted.with_markers(minor / max(2 * n, 1) >= min_maf)
 
     def cross_products(self, extra: str, n_extra: int) -> np.ndarray:
         """``A'A``, where ``A`` is the dosages followed by the SQL array ``extra``.
@@ -155,8 +158,8 @@ class GenotypeMatrix:
         With whole numbers in ``extra`` every sum is exact, and so the same in every run.
         """
         width = len(self.markers) + n_extra
-        if width > MAX_MODEL_COLUMNS:
-            raise ValueError(f"{width} columns exceed {MAX_MODEL_COLUMNS}; prune the panel first")
+        if width > _MAX_PRODUCT_COLUMNS:
+            raise ValueError(f"cross products of {width} columns are too large to hold")
 
         def term(rows: pa.RecordBatch, dosages: np.ndarray) -> np.ndarray:
             columns = np.hstack([dosages, to_matrix(rows["extra"])])

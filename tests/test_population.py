@@ -12,7 +12,7 @@ import pytest
 from pytest import approx
 
 from cohortscan import Biobank
-from cohortscan.operators import duplicates, panel
+from cohortscan.operators import duplicates, models, panel
 from cohortscan.operators.models import Classifier, Components
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.plans import population, population_sql, reports, reports_sql
@@ -135,7 +135,10 @@ def test_clumping(spark, folder):
     assert rows_of(reports.ld_clumping(spark, folder)) == sorted(expected)
 
 
-def test_components_equal_a_dense_decomposition(spark, folder, out_dir):
+@pytest.mark.parametrize("by_passes", [False, True])
+def test_components_equal_a_dense_decomposition(spark, folder, out_dir, monkeypatch, by_passes):
+    if by_passes:
+        monkeypatch.setattr(models, "MAX_MODEL_MARKERS", 5)
     sequenced = "FROM participants SEMI JOIN genotype_calls USING (sample_id) ORDER BY 1"
     samples = column(folder, sequenced)
     dosages = dosage_matrix(folder, samples, f"{ON_PANEL} AND variant_id SIMILAR TO '[0-9].*'")
@@ -185,7 +188,9 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, awkward, biob
     assert first == second
 
 
-def test_risk_separates_held_out_members(spark, out_dir):
+@pytest.mark.parametrize("most_markers", [30, panel.MAX_MODEL_MARKERS])
+def test_risk_separates_held_out_members(spark, out_dir, monkeypatch, most_markers):
+    monkeypatch.setattr(models, "MAX_MODEL_MARKERS", most_markers)
     found = population.case_risk_model(spark, data_dir("sf0.01"), out_dir=out_dir).toPandas()
     held_out = found[found.held_out]
     cases, controls = (held_out.risk[held_out.is_case == arm].to_numpy() for arm in (True, False))
@@ -194,6 +199,7 @@ def test_risk_separates_held_out_members(spark, out_dir):
     assert auc > 0.7
     assert held_out.risk.mean() == approx(held_out.is_case.mean(), abs=0.1)
     assert metrics(out_dir) == {"held_out_auc": approx(auc, abs=1e-3)}
+    assert len(Classifier.load(spark, f"{out_dir}/model.json").variant_ids) <= most_markers
 
 
 def test_equal_dosages_give_equal_risks(spark, awkward):
