@@ -3,6 +3,9 @@
 The plain model has a closed form (see ``logistic``); the penalised one has to be iterated, which
 is done here for a whole batch of variants at a time. The objective is ``L + ln|Q| / 2`` with
 ``Q = M0*M2 - cross*M1^2``, where ``Mc`` sums ``weight * p*(1-p) * g^c`` over the genotypes ``g``.
+
+Arrays have one column per variant. The rows of ``variants`` are the number of cases, the number of
+people, the cases' frequency and the pooled one; the rows of a ``point`` are alpha and beta.
 """
 
 from functools import partial
@@ -31,7 +34,7 @@ def _moments(terms: np.ndarray, highest: int) -> np.ndarray:
     return np.vander(np.arange(len(terms), dtype=float), highest + 1, increasing=True).T @ terms
 
 
-def _surface(point: np.ndarray, variants: np.ndarray, legacy: bool):
+def _surface(point: np.ndarray, variants: np.ndarray, legacy: bool) -> tuple[np.ndarray, ...]:
     """Height, sign of Q, gradient, information and penalty curvature at each variant's point.
 
     The two symmetric matrices come as their (alpha, alpha), (alpha, beta), (beta, beta) entries.
@@ -45,11 +48,12 @@ def _surface(point: np.ndarray, variants: np.ndarray, legacy: bool):
     spread = lesser_odds / (1 + lesser_odds) ** 2
 
     weighted, cross = (spread, LEGACY_CROSS_FACTOR) if legacy else (people * spread, 1)
+    # The moments M, and their first and second derivatives by alpha.
     m = _moments(weighted, 2)
     d = _moments(weighted * (1 - 2 * risk), 3)
     dd = _moments(weighted * (1 - 6 * spread), 4)
 
-    def mixed(x, y):
+    def mixed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return x[0] * y[2] + x[2] * y[0] - 2 * cross * x[1] * y[1]
 
     # Differentiating a moment by beta raises its order by one, hence the shifted slices.

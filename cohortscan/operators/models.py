@@ -11,16 +11,16 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.operators.joins import fetch_few
-from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix, to_matrix
+from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix
 from cohortscan.sources.files import Files
 
 # Weights that are multiples of this add up exactly, so equal genotypes get equal predictions.
 _WEIGHT_UNIT = 2.0**-32
+_MAX_LABELS = 100
 _AUC_BINS = 10_000
 _SPARE_DIRECTIONS = 20
 _MAX_PASSES = 200
@@ -138,13 +138,7 @@ class Components(_MarkerModel):
 
 def _with_telling_markers(training: GenotypeMatrix, classes: int, min_maf: float) -> GenotypeMatrix:
     """The common markers; of a very large panel, those that differ most between the classes."""
-
-    def term(rows: pa.RecordBatch, dosages: np.ndarray) -> np.ndarray:
-        membership = to_matrix(rows["classes"])
-        return np.vstack([membership.sum(0), dosages.T @ membership])
-
-    totals = training.sum(term, (1 + len(training.markers), classes))
-    sizes, sums = totals[0], totals[1:]
+    sizes, sums = training.allele_totals_by("array_position(classes, 1D) - 1", classes)
     means = sums.sum(1) / sizes.sum()
     common = np.flatnonzero(np.minimum(means, 2 - means) >= max(2 * min_maf, 1e-12))
     gaps = (sums / sizes - means[:, None])[common] / _spread(means[common, None])
@@ -164,7 +158,8 @@ class Classifier(_MarkerModel):
     def fit(cls, matrix: GenotypeMatrix, label: str, min_maf: float = 0.01) -> Self:
         """Learn the SQL expression ``label``, as text, from the rows where it isn't null."""
         rows = matrix.rows.selectExpr("alleles", f"string({label}) AS label").dropna(subset="label")
-        labels = sorted(row.label for row in fetch_few(rows.select("label").distinct(), "labels"))
+        distinct = fetch_few(rows.select("label").distinct(), "labels", _MAX_LABELS)
+        labels = sorted(row.label for row in distinct)
         if not labels:
             return cls([], [], [], [])
         indicators = F.array(*(F.col("label") == name for name in labels)).cast("array<double>")

@@ -53,8 +53,8 @@ class GenotypeMatrix:
     """One sparse row per sample, and the markers that are in use as its columns.
 
     Attributes:
-        rows: The samples' own columns and ``alleles``. Marker number ``m`` appears there as ``2m``
-            if it has a call of dosage 1, and as ``2m + 1`` if it has one of dosage 2.
+        rows: The samples' own columns and ``alleles``, which lists a marker's number once for each
+            ALT copy that the sample has.
         markers: ``variant_id``, ``chrom`` and ``bp`` by marker number, in genome order.
     """
 
@@ -75,10 +75,15 @@ class GenotypeMatrix:
         size = numbers.nbytes + 48 * numbers.num_rows
         lookup = calls.sparkSession.createDataFrame(numbers)
         numbered = lookup_join(calls, lookup, "a_id", size=size)
-        carried = numbered.groupBy("sample_id").agg(
-            F.collect_set(F.expr("2 * marker - 1") + dosage()).alias("alleles")
+        # Code 2m is a first copy of marker m. Code 2m + 1 is a second, which implies a first.
+        code = F.expr("2 * marker - 1") + dosage()
+        called = numbered.groupBy("sample_id").agg(F.collect_set(code).alias("codes"))
+        copies = "array_union(codes, transform(codes, code -> code & -2))"
+        rows = samples.join(called, "sample_id", "left").selectExpr(
+            "* EXCEPT (codes)",
+            f"coalesce(transform({copies}, code -> code >> 1), array()) AS alleles",
         )
-        return cls(samples.join(carried, "sample_id", "left"), markers.to_pandas())
+        return cls(rows, markers.to_pandas())
 
     def materialized(self) -> "GenotypeMatrix":
         """The same matrix, written out so that further passes don't read the calls again."""
@@ -104,13 +109,12 @@ class GenotypeMatrix:
             for batch in batches:
                 for start in range(0, batch.num_rows, height):
                     rows = batch.slice(start, height)
-                    lengths = rows["alleles"].value_lengths().fill_null(0).to_numpy()
-                    codes = rows["alleles"].flatten().to_numpy()
-                    cells = np.repeat(np.arange(rows.num_rows) * (width + 1), lengths)
-                    cells += column_of.take(codes >> 1, mode="clip")
+                    alleles = rows["alleles"]
+                    starts = np.arange(rows.num_rows) * (width + 1)
+                    cells = np.repeat(starts, alleles.value_lengths())
+                    cells += column_of.take(alleles.flatten(), mode="clip")
                     dosages = np.zeros((rows.num_rows, width + 1))
-                    dosages.put(cells, 1)
-                    dosages.put(cells[codes & 1 == 1], 2)
+                    np.add.at(dosages.ravel(), cells, 1.0)
                     yield rows, dosages[:, :width]
 
         return slices
@@ -135,15 +139,23 @@ class GenotypeMatrix:
         values = chunks.sort_by("start")["values"].combine_chunks()
         return values.flatten().to_numpy().reshape(shape)
 
-    def allele_totals(self) -> tuple[int, np.ndarray]:
-        """The number of rows, and each marker's summed dosage. This takes a pass over the rows."""
+    def allele_totals_by(self, group: str, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in each group, and the summed dosages as markers by groups.
 
-        def term(_, dosages: np.ndarray) -> np.ndarray:
-            return np.append(len(dosages), dosages.sum(0))
+        ``group`` is a SQL expression that numbers the groups from 0.
+        """
+        # The extra marker -1 counts the rows.
+        copies = self.rows.selectExpr("explode(array_append(alleles, -1))", group)
+        counts = copies.toDF("marker", "group").groupBy("marker", "group").count().toArrow()
+        totals = counts.to_pandas().pivot(index="marker", columns="group", values="count")
+        dense = totals.reindex([-1, *self.markers.index], columns=range(n_groups)).fillna(0)
+        values = dense.to_numpy(np.int64)
+        return values[0], values[1:]
 
-        alleles_only = self.with_rows(self.rows.select("alleles"))
-        totals = alleles_only.sum(term, (1 + len(self.markers),)).astype(np.int64)
-        return int(totals[0]), totals[1:]
+    def allele_totals(self) -> tuple[int, np.ndarray]:
+        """The number of rows, and each marker's summed dosage."""
+        sizes, totals = self.allele_totals_by("0", 1)
+        return int(sizes[0]), totals[:, 0]
 
     def with_common_markers(self, min_maf: float) -> "GenotypeMatrix":
         """Only the markers of at least ``min_maf`` among the rows, with their ``minor_count``."""
