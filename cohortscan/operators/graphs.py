@@ -6,6 +6,7 @@ plan short and survives lost executors.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,41 +16,51 @@ from pyspark.sql import functions as F
 from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
-_EDGES_IN_MEMORY = 2_000_000
+_EDGES_IN_MEMORY = 500_000
 _EDGES_PER_RANGE = 100_000
 # What a task knows of a node. The highest verdict from any task holds.
 _KEPT, _OPEN, _REMOVED = 0, 1, 2
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows >= _EDGES_IN_MEMORY:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
+        while rows >= size:
+            table = pa.Table.from_batches(held)
+            yield table[:size]
+            held, rows = table[size:].to_batches(), rows - size
     if rows:
         yield pa.Table.from_batches(held)
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges ``ends`` (two rows) lead to."""
+    root = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(0), ends.min(0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def _local_roots(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each node of a chunk of edges the connected node that has the lowest ticket."""
-    for edges in _chunks(batches):
+    for edges in _chunks(batches, size):
         nodes, first, ends = np.unique(
             np.concatenate([edges["a"], edges["b"]]), return_index=True, return_inverse=True
         )
         by_ticket = np.argsort(np.concatenate([edges["ticket_a"], edges["ticket_b"]])[first])
         nodes, ends = nodes[by_ticket], np.argsort(by_ticket)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(0), root[ends].min(0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), ends)]})
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, seed: int = 0, edges_per_task: int = _EDGES_IN_MEMORY
+) -> DataFrame:
     """``node`` and ``root`` for both ends of the integer edges ``a``, ``b``.
 
     Connected nodes get the same root, an arbitrary one of them. A node that several tasks saw links
@@ -60,20 +71,20 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     def ticket(node: str) -> str:
         return f"xxhash64({seed}, {node})"
 
-    ends = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").repartition("a", "b")
-    # Sorting makes a task that is run again cut the same chunks.
-    ends = ends.sortWithinPartitions("a", "b")
+    ends = materialize(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    # Full tasks settle more per pass, so their number follows the edges and not the cluster.
+    ends = ends.coalesce(1 + ends.count() // edges_per_task)
     ticketed = ends.selectExpr("*", f"{ticket('a')} AS ticket_a", f"{ticket('b')} AS ticket_b")
-    local = ticketed.mapInArrow(_local_roots, "node bigint, root bigint")
+    local = ticketed.mapInArrow(partial(_local_roots, edges_per_task), "node bigint, root bigint")
     # A node has one row per chunk that it occurs in, however many edges it has.
     agreed = f"min_by(root, {ticket('root')}) OVER (PARTITION BY node) AS agreed"
-    views = materialize(local.distinct().selectExpr("*", agreed))
+    views = materialize(local.selectExpr("*", agreed).distinct())
     roots = views.where("root = agreed").select("node", "root")
     links = views.where("root != agreed").selectExpr("root AS a", "agreed AS b")
     if links.isEmpty():
         return roots
-    merged = connected_components(links.distinct(), seed + 1).toDF("root", "merged")
-    relabelled = lookup_join(roots, merged, "root", "left")
+    merged = connected_components(links.distinct(), seed + 1, edges_per_task)
+    relabelled = lookup_join(roots, merged.toDF("root", "merged"), "root", "left")
     return materialize(relabelled.selectExpr("node", "coalesce(merged, root) AS root"))
 
 

@@ -65,7 +65,8 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def _can_broadcast(frame: DataFrame, size: int) -> bool:
+def can_broadcast(frame: DataFrame, size: int) -> bool:
+    """Whether the session of ``frame`` allows a broadcast of ``size`` bytes."""
     return size <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -83,12 +84,12 @@ def lookup_join(
     salted. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _can_broadcast(lookup, measure(lookup) if size is None else size):
+    if can_broadcast(lookup, measure(lookup) if size is None else size):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over many tasks, and copy its lookup rows to all of them.
 
     The salt is the number of the partition that a row comes from, so even identical rows spread

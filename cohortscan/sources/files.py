@@ -44,11 +44,16 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def address(self, path: str) -> str:
+        """The path in full, with its file system, so that it means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def ensure_folder(self, folder: str) -> str:
         """Create a folder unless it is there, and return its full address."""
         system, location = self._locate(folder)
         system.mkdirs(location)
-        return system.makeQualified(location).toString()
+        return self.address(folder)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -20,15 +20,16 @@ def edges(scattered, configure) -> list[tuple[int, int]]:
     return chain + hubs + tangle + tangle[:5]
 
 
-def test_connected_components(spark, edges, configure, monkeypatch):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    monkeypatch.setattr(graphs, "_EDGES_IN_MEMORY", 100)
+def test_connected_components(spark, edges, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    random.Random(4).shuffle(edges)
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
 
-    labelled = rows_of(graphs.connected_components(frame(spark, "a bigint, b bigint", edges)))
+    links = frame(spark, "a bigint, b bigint", edges)
+    labelled = rows_of(graphs.connected_components(links, edges_per_task=100))
     roots = dict(labelled)
     assert [node for node, _ in labelled] == sorted(groups)
     for node, group in groups.items():
