@@ -3,7 +3,9 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,11 @@ from cohortscan.llm.batches import (
 _REMEMBERED_BYTES = 80 << 20
 _BYTES_PER_CALL = 16 << 10
 _ID_LISTS = pa.list_(pa.uint32())
-# The bytes that begin the UTF-8 form of white space beyond ASCII, such as U+00A0 and U+3000.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Classes of bytes. The last begin the UTF-8 form of white space beyond ASCII, such as U+00A0.
+_BLANK = np.isin(range(256), list(b" \t\n\v\f\r"))
+_LETTER = np.isin(range(256), list(ascii_letters.encode()))
+_PUNCTUATION = np.isin(range(256), list(b'!"#$%&()*+,-./:;<=>?'))
+_WIDE_BLANK_LEAD = np.isin(range(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -42,16 +47,27 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin, and the last ASCII white space before each word."""
-    spaces = np.flatnonzero(data[:-1] <= 0x20)
-    here, after = data[spaces], data[spaces + 1]
-    blank = (here == 0x20) | ((here >= 0x09) & (here <= 0x0D))
+    """Places where a byte-level tokenizer splits in any case.
+
+    They are the start of a text, the last ASCII white space before a word, and punctuation right
+    after an ASCII letter.
+    """
     starts = np.zeros(len(data) + 1, bool)
-    starts[spaces[blank & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS)]] = True
     starts[offsets] = True
+    places = 1 + np.flatnonzero(data[1:-1] < ord("@"))
+    before, here, after = (data[places + step] for step in (-1, 0, 1))
+    opens_word = _BLANK[here] & (after > 0x20) & ~_WIDE_BLANK_LEAD[after]
+    starts[places[opens_word | (_LETTER[before] & _PUNCTUATION[here])]] = True
     return np.flatnonzero(starts)
 
 
+def _in_byte_alphabet(data: np.ndarray) -> str:
+    """Bytes as a byte-level model spells them: visible Latin-1 stays, the rest count from U+0100."""
+    hidden = np.array([not chr(value).isprintable() or value == 0x20 for value in range(256)])
+    alphabet = np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+    return alphabet[data].tobytes().decode("utf-16-le")
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded."""
 
@@ -68,7 +84,16 @@ class _Encoder:
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-    def _ask_library(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
+    def _ask_model(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
+        """Runs of letters need no splitting, and the model alone is several times faster."""
+        tokenize = self._tokenizer.model.tokenize
+        for some in portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            data, offsets = raw_bytes(words[some])
+            spelled = _in_byte_alphabet(data)
+            found = (tokenize(spelled[low:high]) for low, high in pairwise(offsets.tolist()))
+            yield pa.array([[token.id for token in tokens] for tokens in found], _ID_LISTS)
+
+    def _ask_tokenizer(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
         for some in portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
             texts = words[some].to_numpy(zero_copy_only=False).tolist()
             found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -82,11 +107,13 @@ class _Encoder:
         places = np.full(len(words) + 1, -1)
         places[asked] = np.arange(len(asked))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        fresh = words.take(new)
+        lettered = pc.match_substring_regex(words.take(new), r"^ ?\pL+$")
+        is_plain = lettered.to_numpy(zero_copy_only=False) & self._by_word
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, mixed = words.take(new[is_plain]), words.take(new[~is_plain])
         self._words, self._ids = (
-            pa.concat_arrays([self._words, fresh]),
-            pa.concat_arrays([self._ids, *self._ask_library(fresh)]),
+            pa.concat_arrays([self._words, plain, mixed]),
+            pa.concat_arrays([self._ids, *self._ask_model(plain), *self._ask_tokenizer(mixed)]),
         )
         return self._ids.take(places[:-1])
 

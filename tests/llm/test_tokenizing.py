@@ -28,6 +28,13 @@ def test_ids_equal_the_librarys(spark, name):
     assert encode(tokenizer, ["", None]) == [[7], [7]]
 
 
+def test_every_character_is_encoded_as_by_the_library(spark):
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f" a{one}b{one}" for one in characters)]
+    tokenizer = tokenizing.Tokenizer(spark, tokenizer_file(TOKENIZER), 0)
+    assert encode(tokenizer, texts)[0][:-1] == library_ids(texts)[0]
+
+
 def test_any_mix_of_white_space_is_cut_safely(spark):
     ours = tokenizing.Tokenizer(spark, tokenizer_file(TOKENIZER), 0)
     theirs = tokenizers.Tokenizer.from_str(Path(tokenizer_file(TOKENIZER)).read_text("utf-8"))
