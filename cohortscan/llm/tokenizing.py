@@ -56,7 +56,7 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts[offsets] = True
     places = 1 + np.flatnonzero(data[1:-1] < ord("@"))
     before, here, after = (data[places + step] for step in (-1, 0, 1))
-    opens_word = _BLANK[here] & (after > 0x20) & ~_WIDE_BLANK_LEAD[after]
+    opens_word = _BLANK[here] & (after > 0x20) & ~_WIDE_BLANK_LEAD[after] & ~starts[places + 1]
     starts[places[opens_word | (_LETTER[before] & _PUNCTUATION[here])]] = True
     return np.flatnonzero(starts)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from cohortscan.llm import tokenizing
@@ -40,8 +40,9 @@ def test_any_mix_of_white_space_is_cut_safely(spark):
     theirs = tokenizers.Tokenizer.from_str(Path(tokenizer_file(TOKENIZER)).read_text("utf-8"))
     texts = st.text("  \n\n\t\r\x0b\x1c\x85   　a's1é.“", max_size=14)
 
-    @settings(max_examples=200, deadline=None, database=None)
+    @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(texts, min_size=1, max_size=20))
+    @example(["\n\n", "next text"])
     def agree(some: list[str]) -> None:
         assert encode(ours, some) == [[*theirs.encode(text).ids, 0] for text in some]
 
