@@ -23,9 +23,11 @@ from cohortscan.llm.corpus import doc_id, whole_text
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REPLAY_BYTES = 16 << 20
-_IDS_PER_BATCH = 1 << 20
+REPLAY_BYTES = 12 << 20
+_IDS_PER_BATCH = 1 << 18
 _NONE = -1
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 class Vocabulary:
@@ -73,7 +75,8 @@ class _Replay:
         self._pending = np.full(len(places), _NONE, np.int32)
         self._places: dict[int, list[np.ndarray]] = {}
         self._queue: list[int] = []
-        self._index(places[:-1], vocabulary.merged(self._token[:-1], self._token[1:]))
+        for some in np.array_split(places[:-1], 1 + len(places) // _IDS_PER_BATCH):
+            self._index(some, vocabulary.merged(self._token[some], self._token[some + 1]))
 
     def _index(self, places: np.ndarray, ranks: np.ndarray) -> None:
         self._pending[places] = ranks
@@ -149,6 +152,7 @@ def _encode(vocabulary: Vocabulary, replay_bytes: int, batches: Batches) -> Batc
         limits = offsets_of([len(words) for words in per_text])
         words = pa.concat_arrays(per_text).dictionary_encode()
         del per_text
+        pa.default_memory_pool().release_unused()
         ids = _encode_words(vocabulary, words.dictionary.view(pa.binary()))
         for some in portions(np.diff(limits), _IDS_PER_BATCH // 4):
             borders = limits[some.start : some.stop + 1]
@@ -166,8 +170,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
     covers about ``replay_bytes`` of whole texts.
     """
     rows = docs.select(doc_id(), whole_text())
-    schema = "doc_id bigint, ids array<int>"
-    return rows.mapInArrow(partial(_encode, vocabulary, replay_bytes), schema)
+    return rows.mapInArrow(partial(_encode, vocabulary, replay_bytes), _ENCODED)
 
 
 def _decode(tokens: pa.BinaryArray, batches: Batches) -> Batches:
@@ -188,5 +191,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
     rows = encoded.select(doc_id(), encoded["ids"].cast("array<int>"))
-    schema = "doc_id bigint, ids array<int>, decoded binary"
-    return rows.mapInArrow(partial(_decode, vocabulary.tokens), schema)
+    return rows.mapInArrow(partial(_decode, vocabulary.tokens), _DECODED)
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES
+) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker instead of two."""
+
+    def both(batches: Batches) -> Batches:
+        return _decode(vocabulary.tokens, _encode(vocabulary, replay_bytes, batches))
+
+    return docs.select(doc_id(), whole_text()).mapInArrow(both, _DECODED)

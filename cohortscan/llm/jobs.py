@@ -108,8 +108,7 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

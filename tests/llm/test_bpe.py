@@ -33,6 +33,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, replay
     encode = library(vocabulary).encode_ordinary
     expected = [(n, encode(text or ""), (text or "").encode()) for n, text in rows]
     assert rows_of(bpe.decode(encoded, vocabulary)) == expected
+    assert rows_of(bpe.round_trip(documents(spark, rows), vocabulary, replay_bytes)) == expected
 
 
 @pytest.mark.parametrize("seed", range(20))
