@@ -44,8 +44,11 @@ def slabs(batches: Batches, column: str = "text", size: int = SLAB_BYTES) -> Bat
             if weight >= size:
                 yield pa.concat_batches(held)
                 held, weight = [], 0
+                # Arrow would otherwise keep what the slab needed, out of numpy's reach.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

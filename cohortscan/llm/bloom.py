@@ -8,10 +8,11 @@ probe a single memory access.
 
 import numpy as np
 
-from cohortscan.llm.batches import mix, unroll
+from cohortscan.llm.batches import mix, portions, unroll
 
 _BITS_PER_PROBE = 5
 _MAX_LEVELS = 63
+_ENTRIES_AT_ONCE = 1 << 16
 # What each number of present levels stands for: nothing, then the middle of 1, 2-3, 4-7 and so on.
 _COUNT_AT = np.append(0, (3 * 2.0 ** np.arange(_MAX_LEVELS) - 1) / 2)
 
@@ -27,9 +28,11 @@ def _entries(keys: np.ndarray, level, n_words: int) -> tuple[np.ndarray, np.ndar
 
 def build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
     """A filter for distinct unsigned 64-bit keys with positive counts."""
-    key, level = unroll(np.frexp(counts)[1])
-    words = np.zeros(1 + len(key) * bits_per_entry // 64, np.uint64)
-    np.bitwise_or.at(words, *_entries(keys[key], level.view(np.uint64), len(words)))
+    n_levels = np.frexp(counts)[1]
+    words = np.zeros(1 + n_levels.sum() * bits_per_entry // 64, np.uint64)
+    for some in portions(n_levels, _ENTRIES_AT_ONCE):
+        key, level = unroll(n_levels[some])
+        np.bitwise_or.at(words, *_entries(keys[some][key], level.view(np.uint64), len(words)))
     return words
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortscan.llm.batches import Batches, offsets_of, raw_bytes, slabs
 from cohortscan.llm.bloom import counts_at, probe_levels
 from cohortscan.llm.corpus import doc_id, whole_text
-from cohortscan.llm.ngram_counts import Grams, NgramModel, by_segment
+from cohortscan.llm.ngram_counts import SLAB_BYTES, Grams, NgramModel, by_segment
 from cohortscan.operators.joins import can_broadcast, salted_join
 from cohortscan.sources.scratch import materialize
 
@@ -98,7 +98,7 @@ def _score_in_place(scorer: _Scorer, segments: dict[int, Broadcast], batches: Ba
                 levels[own] = probe_levels(np.frombuffer(segments[segment].value, "u8"), keys[own])
         return levels
 
-    return (scorer.score(rows, levels_of) for rows in slabs(batches))
+    return (scorer.score(rows, levels_of) for rows in slabs(batches, size=SLAB_BYTES))
 
 
 def _with_broadcast_filter(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
@@ -109,7 +109,7 @@ def _with_broadcast_filter(texts: DataFrame, model: NgramModel, scorer: _Scorer)
 
 
 def _bundle(batches: Batches) -> Batches:
-    for rows in slabs(batches):
+    for rows in slabs(batches, size=SLAB_BYTES):
         docs = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
         yield pa.record_batch({"docs": docs})
 

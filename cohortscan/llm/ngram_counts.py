@@ -25,8 +25,10 @@ from cohortscan.llm.planes import compress_planes, expand_planes
 from cohortscan.sources.scratch import materialize
 
 SEGMENT_TEXT_BYTES = 16 << 20
+# Smaller than usual, since a worker also holds the filter.
+SLAB_BYTES = 3 << 19
 _END = 1
-_KEYS_IN_MEMORY = 1 << 22
+_KEYS_IN_MEMORY = 1 << 21
 _RUNS = "segment bigint, n bigint, steps array<binary>, counts array<binary>"
 _SEGMENTS = """segment bigint, bits binary, n_bytes bigint, n_tokens bigint, n_types bigint,
     tokens array<bigint>, counts array<bigint>"""
@@ -94,7 +96,7 @@ def _tally(held: list[np.ndarray], n_segments: int) -> pa.RecordBatch:
 
 def _sorted_runs(order: int, n_segments: int, batches: Batches) -> Batches:
     held = []
-    for rows in slabs(batches):
+    for rows in slabs(batches, size=SLAB_BYTES):
         keys = Grams.of(rows["text"], order).keys
         held.append(keys[keys != 0])
         if sum(map(len, held)) >= _KEYS_IN_MEMORY:
@@ -157,7 +159,7 @@ def count_ngrams(
     n_segments = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // segment_text_bytes
     segments = materialize(
         texts.mapInArrow(partial(_sorted_runs, order, n_segments), _RUNS)
-        .repartition(n_segments, "segment")
+        .repartitionById(n_segments, F.expr("int(segment)"))
         .sortWithinPartitions("segment")
         .mapInArrow(partial(_build_segments, bits_per_entry), _SEGMENTS)
     )
