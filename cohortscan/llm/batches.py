@@ -1,7 +1,7 @@
 """Helpers for working on Arrow batches inside tasks, many rows at a time."""
 
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ Batches = Iterator[pa.RecordBatch]
 
 SLAB_BYTES = 4 << 20
 _ROW_BYTES = 64
+_HASH_ROWS = 1 << 14
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -34,7 +35,7 @@ def portions(weights: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def slabs(batches: Batches, column: str = "text", size: int = SLAB_BYTES) -> Batches:
-    """Regroup rows into batches with about ``size`` bytes of ``column``, to bound working memory."""
+    """Regroup rows into batches with about ``size`` bytes of ``column``, to bound memory."""
     held, weight = [], 0
     for batch in batches:
         weights = pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES
@@ -72,8 +73,9 @@ def list_lengths(lists: pa.ListArray) -> np.ndarray:
 
 def hash_each(values: pa.Array, seed: int = 0) -> np.ndarray:
     """The unsigned XXH64 of each string."""
-    items = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, items, repeat(seed)), np.uint64, len(items))
+    parts = (values.slice(start, _HASH_ROWS) for start in range(0, len(values), _HASH_ROWS))
+    items = chain.from_iterable(p.cast(pa.binary()).to_numpy(zero_copy_only=False) for p in parts)
+    return np.fromiter(map(xxhash.xxh64_intdigest, items, repeat(seed)), np.uint64, len(values))
 
 
 def mix(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:

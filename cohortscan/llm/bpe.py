@@ -2,8 +2,8 @@
 
 Instead of running the merge loop word by word, a task lays out the distinct words of its share of
 the corpus in one array and indexes every adjacent pair of tokens. It then takes the merges in rank
-order, applies each at all its positions in one step, and re-indexes only the neighbours. Words never
-interact, so the shares need no shuffle and their size doesn't affect the result.
+order, applies each at all its positions in one step, and re-indexes only the neighbours. Words
+never interact, so the shares need no shuffle and their size doesn't affect the result.
 """
 
 import base64

@@ -1,4 +1,4 @@
-"""What the near-duplicate searches share: bounded comparisons within buckets, and grouping links."""
+"""For near-duplicate searches: bounded comparisons within buckets, and grouping links."""
 
 from collections.abc import Sequence
 
@@ -18,8 +18,9 @@ def join_buckets(entries: DataFrame, bucket: Sequence[str], tile_rows: int) -> D
 
     ``entries`` has the ``bucket`` columns, an integer ``node`` and a ``member`` to list. A crowded
     bucket is cut into tiles of about ``tile_rows`` members, and every two tiles meet in a row of
-    their own, as ``left`` and ``right``. Where ``within`` is true, a tile meets itself and ``right``
-    is empty. So each pair of a bucket occurs in exactly one row, and no row grows with the bucket.
+    their own, as ``left`` and ``right``. Where ``within`` is true, a tile meets itself and
+    ``right`` is empty. So each pair of a bucket occurs in exactly one row, and no row grows with
+    the bucket.
     """
     sizes = entries.groupBy(*bucket).count().where(f"count > {tile_rows}")
     crowded = materialize(sizes.selectExpr(*bucket, f"int(ceil(count / {tile_rows})) AS tiles"))

@@ -37,13 +37,12 @@ def text_hash() -> Column:
 
 def _keyed(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Whole rows in a struct, so that no name can clash, beside a key in which nulls are equal."""
-    return docs.select(
-        F.struct("*").alias("row"), F.struct(doc_id(), text_hash(), *also).alias("key")
-    )
+    key = F.struct(doc_id(), text_hash(), *(F.expr(f"string({name}) AS {name}") for name in also))
+    return docs.select(F.struct("*").alias("row"), key.alias("key"))
 
 
 def drop_rows(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """``docs`` without the rows that ``rejected`` names by ``doc_id``, ``text_hash`` and ``also``."""
+    """The rows that ``rejected`` doesn't name by ``doc_id``, ``text_hash`` and ``also``."""
     keys = rejected.select(F.struct("doc_id", "text_hash", *also).alias("key")).distinct()
     return lookup_join(_keyed(docs, also), materialize(keys), "key", "left_anti").select("row.*")
 

@@ -143,7 +143,8 @@ def near_duplicate_vectors(
         "digest", "leader", "coalesce(found, 0) + copies - 1 AS n_links"
     )
     keyed = rows.selectExpr("vec_id", f"IF({_USABLE}, {_DIGEST}, NULL) AS digest")
-    return lookup_join(keyed, materialize(groups.where("n_links > 0")), "digest", "left").selectExpr(
+    linked = materialize(groups.where("n_links > 0"))
+    return lookup_join(keyed, linked, "digest", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(leader, vec_id) AS component_id",

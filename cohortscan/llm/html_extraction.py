@@ -1,15 +1,15 @@
 """The main text of web pages, found by removing what the pages of a host have in common.
 
-A page becomes a stream of tokens, its words and block-level tags. A host's streams are concatenated,
-and a suffix array finds the long substrings that many distinct pages share. The words that they
-cover are boilerplate, and the unique runs between them are the text.
+A page becomes a stream of tokens, its words and block-level tags. A host's streams are
+concatenated, and a suffix array finds the long substrings that many distinct pages share. The words
+that they cover are boilerplate, and the unique runs between them are the text.
 
-A large host is cut into shards with a suffix array each. A substring that is frequent in the host is
-as frequent in at least one shard, so the shards nominate candidates and a second pass counts those
-over the whole host. The result doesn't depend on the shard size.
+A large host is cut into shards with a suffix array each. A substring that is frequent in the host
+is as frequent in at least one shard, so the shards nominate candidates and a second pass counts
+those over the whole host. The result doesn't depend on the shard size.
 
-Repetition can't reveal what differs on every page, such as adverts and reader comments, nor anything
-on a host with one page. So text that the markup itself sets aside never enters the stream.
+Repetition can't reveal what differs on every page, such as adverts and reader comments, nor
+anything on a host with one page. So text that the markup itself sets aside never enters the stream.
 """
 
 from dataclasses import dataclass
@@ -203,7 +203,7 @@ def _templates(pages: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _removable(covered: np.ndarray, tokens: Words, min_run: int) -> np.ndarray:
-    """The covered runs that fill their block or are long. Shorter ones merely border on a repeat."""
+    """The covered runs that fill their block or are long. Others merely border on a repeat."""
     places = np.flatnonzero(covered)
     segment = tokens.row[places]
     run = np.cumsum((np.diff(places, prepend=-2) > 1) | (np.diff(segment, prepend=-1) > 0))

@@ -4,8 +4,8 @@ Each order is smoothed towards the one below: P(w | h) = (c(hw) + m P(w | shorte
 The weight m grows with c(h), because a context that is seen often still meets new words. Single
 tokens get additive smoothing, with one extra type for everything unseen.
 
-The filter is broadcast, so texts are scored where they lie. One that exceeds the session's broadcast
-limit stays in its segments, and the probes travel to it instead. The scores are the same.
+The filter is broadcast, so texts are scored where they lie. One that exceeds the session's
+broadcast limit stays in its segments, and the probes travel to it instead. The scores are the same.
 """
 
 import math
@@ -126,7 +126,7 @@ def _ask(scorer: _Scorer, batches: Batches) -> Batches:
 
 
 def _answer(batches: Batches) -> Batches:
-    """Each segment's bits, in a row without a bundle, arrive just before the keys to probe there."""
+    """Each segment's bits, in a row without a bundle, arrive just before its probes."""
     held, nothing = {}, np.zeros(1, np.uint64)
     for batch in batches:
         levels = []
@@ -192,10 +192,11 @@ def score_documents(
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     occurrences = scored.selectExpr("row", "explode(rare) AS token")
+    lift = f"log10(1 + count / {ADDED_COUNT}D)"
     rare = (
         salted_join(occurrences, model.vocabulary(), ["token"], "inner")
         .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(1 + count / {ADDED_COUNT}D)) AS lift"))
+        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum({lift}) AS lift"))
     )
     unseen = math.log10(ADDED_COUNT / denominator)
     return scored.join(rare, "row", "left").selectExpr(

@@ -35,7 +35,8 @@ _ZONING_TAGS = _FURNITURE_TAGS | {"article", "main"}
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation
-    newsletter notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    newsletter notice popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 # First words of class names that describe a wrapper, as in 'has-sidebar'.
 _MODIFIERS = frozenset("category has is no tag with without".split())
@@ -53,7 +54,8 @@ def _zone_inside(outer: int, tag: str, attributes: str) -> int:
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         parts = re.split("[-_]+", name)
         if parts[0] not in _MODIFIERS:
-            marks |= {parts[0], parts[-1]} & _FURNITURE_NAMES
+            # On an article, a name like 'comments-open' is a state and not a kind.
+            marks |= {parts[-1], parts[0] if tag != "article" else None} & _FURNITURE_NAMES
     if outer == ARTICLE:
         # An article's own header holds its headline.
         marks.discard("header")

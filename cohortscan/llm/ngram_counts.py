@@ -1,8 +1,8 @@
 """Counts of all word n-grams of a corpus, kept as a log-frequency Bloom filter in segments.
 
-N-grams are known by 64-bit keys, whose lowest bit tells single tokens from longer ones. Each segment
-owns a range of keys. Tasks add up their own counts first and ship them as compressed sorted runs, so
-a frequent n-gram costs its segment one entry per run, not one per occurrence.
+N-grams are known by 64-bit keys, whose lowest bit tells single tokens from longer ones. Each
+segment owns a range of keys. Tasks add up their own counts first and ship them as compressed sorted
+runs, so a frequent n-gram costs its segment one entry per run, not one per occurrence.
 """
 
 from collections.abc import Iterable, Iterator

@@ -94,7 +94,7 @@ class _Gaps:
 
 
 def _sweep(capacity: int, band: Iterable[tuple]) -> Iterator[tuple]:
-    """Place a band's pieces. A gap's rank, its sequence's id, is that of the piece that opened it."""
+    """Place a band's pieces. A sequence and its gap go by the rank of its first piece."""
     gaps = _Gaps()
     for _, size, rank, is_gap, may_open in band:
         if is_gap:

@@ -10,7 +10,7 @@ import zstandard
 
 
 def compress_planes(numbers: np.ndarray, plane_bits: int = 8, level: int = 3) -> list[bytes]:
-    """A zstandard frame per plane of little-endian integers, lowest first; planes of 1 or 8 bits."""
+    """A zstandard frame per 1-bit or 8-bit plane of little-endian integers, lowest first."""
     planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
     if plane_bits == 1:
         planes = [np.packbits(plane & (1 << bit)) for plane in planes for bit in range(8)]

@@ -29,8 +29,9 @@ _ROWS_PER_UPDATE = 32
 class Training:
     """How a model is fitted.
 
-    The sample has at most ``max_examples`` rated documents, drawn by a hash of their id, and at most
-    ``max_features`` non-zero features in all, at eight bytes each. Sampled texts are used whole.
+    The sample has at most ``max_examples`` rated documents, drawn by a hash of their id, and at
+    most ``max_features`` non-zero features in all, at eight bytes each. Sampled texts are used
+    whole.
     """
 
     max_examples: int = 20_000
@@ -203,7 +204,8 @@ def _prediction(docs: DataFrame, model: Model | None, min_grade: float) -> Colum
         tails = np.concatenate([fitted.tails(rows["text"]) for rows in parts])
         expected = tails @ np.diff(fitted.grades, prepend=0)
         reached = tails[:, fitted.grades >= min_grade].max(1, initial=0)
-        return pa.StructArray.from_arrays([expected, reached], ["expected_grade", "tail_probability"])
+        names = ["expected_grade", "tail_probability"]
+        return pa.StructArray.from_arrays([expected, reached], names)
 
     # Marked so that the optimizer doesn't copy the call into a filter and run it twice.
     return predict.asNondeterministic()(whole_text())

@@ -1,9 +1,9 @@
 """Minimum covariance determinant (MCD) estimates for groups of any size and number.
 
 The MCD is the mean and covariance of the most concentrated share of a group's points, so outliers
-can't hide by inflating it. The search follows Rousseeuw and Van Driessen (1999). Each group is dealt
-into random blocks, and every block is concentrated by itself from two starts. The group's best
-result is then concentrated over all its blocks together, and finally reweighted.
+can't hide by inflating it. The search follows Rousseeuw and Van Driessen (1999). Each group is
+dealt into random blocks, and every block is concentrated by itself from two starts. The group's
+best result is then concentrated over all its blocks together, and finally reweighted.
 
 Estimates travel as moments: the flattened sum of z z' over the chosen points, where z = (1, x).
 """
@@ -149,7 +149,8 @@ def _step(
 
 def _ellipsoids(estimator: Estimator, batches: Batches) -> Batches:
     for batch in batches:
-        shapes = [estimator.ellipsoid(m.values.to_numpy(), estimator.trim) for m in batch["moments"]]
+        sums = (moments.values.to_numpy() for moments in batch["moments"])
+        shapes = [estimator.ellipsoid(moments, estimator.trim) for moments in sums]
         centres = pa.array([centre for centre, _ in shapes], _DOUBLES)
         whitenings = pa.array([whitening.ravel() for _, whitening in shapes], _DOUBLES)
         yield pa.record_batch({"group": batch["group"], "centre": centres, "whitening": whitenings})
@@ -158,9 +159,9 @@ def _ellipsoids(estimator: Estimator, batches: Batches) -> Batches:
 def robust_estimates(points: DataFrame, estimator: Estimator) -> DataFrame:
     """The reweighted MCD of the finite vectors ``x`` of each ``group``, a non-null string.
 
-    Gives each group's ``centre`` and its ``whitening``, the flattened inverse Cholesky factor of the
-    covariance. Points that share an ``identity``, a hash, count once, so that a mass of copies can't
-    pass for the norm. ``points`` is read twice and should be stored.
+    Gives each group's ``centre`` and its ``whitening``, the flattened inverse Cholesky factor of
+    the covariance. Points that share an ``identity``, a hash, count once, so that a mass of copies
+    can't pass for the norm. ``points`` is read twice and should be stored.
     """
     sizes = points.groupBy("group").agg(F.expr(f"ceil(count(*) / {estimator.block_rows}) AS n"))
     members = (

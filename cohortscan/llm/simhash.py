@@ -126,8 +126,8 @@ def group_fingerprints(
     nodes = materialize(rows.groupBy("node").agg(F.expr(f"min({seniority}) AS leader")))
     masks = np.array(block_masks(nodes.count(), max_distance), np.uint64).view(np.int64)
     keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks.tolist()))
-    entries = nodes.select("node", F.expr("node AS member"), F.posexplode(keys).alias("mask", "key"))
-    tiles = join_buckets(entries, ["mask", "key"], tile_rows)
+    entries = nodes.select("node", F.posexplode(keys).alias("mask", "key"))
+    tiles = join_buckets(entries.selectExpr("*", "node AS member"), ["mask", "key"], tile_rows)
     links = tiles.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
     return lookup_join(rows, materialize(with_leaders(nodes, links)), "node").selectExpr(
         "doc_id",

@@ -62,7 +62,7 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _in_byte_alphabet(data: np.ndarray) -> str:
-    """Bytes as a byte-level model spells them: visible Latin-1 stays, the rest count from U+0100."""
+    """Bytes as a byte-level model spells them: as visible Latin-1, or else from U+0100 on."""
     hidden = np.array([not chr(value).isprintable() or value == 0x20 for value in range(256)])
     alphabet = np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
     return alphabet[data].tobytes().decode("utf-16-le")

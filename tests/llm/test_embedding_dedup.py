@@ -44,7 +44,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(2)
     rows = []
     for n, vector in enumerate(random.standard_normal((2000, 64))):
-        rows += [(2 * n, vector, 0), (2 * n + 1, turned(vector, 0.93 + (-1) ** n * 1e-9, random), 0)]
+        partner = turned(vector, 0.93 + (-1) ** n * 1e-9, random)
+        rows += [(2 * n, vector, 0), (2 * n + 1, partner, 0)]
     found = near_duplicate_vectors(frame(spark, SCHEMA, rows), hashing=Hashing(bucket_rows=16))
     links = np.array([row[1] for row in rows_of(found)]).reshape(-1, 4)
     assert links[:, :2].mean() >= 0.99

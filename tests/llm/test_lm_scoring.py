@@ -1,4 +1,4 @@
-"""The Bloom filter's guarantees, and scores against a model that keeps its counts in a dictionary."""
+"""The Bloom filter's guarantees, and scores against counts kept in a dictionary."""
 
 import math
 import random

@@ -36,7 +36,8 @@ def test_statistics_equal_plain_counting(spark):
     texts = [*ODD_TEXTS, eight, eight, f"{eight} x {eight}", "x " * 8, "x " * 9, eight[2:] * 2]
     texts.append(f"{LONG_TEXT} {LONG_TEXT[:500]}")
     found = text_statistics(documents(spark, enumerate(texts)).coalesce(1))
-    assert rows_of(found.select("doc_id", *COUNTS)) == [(n, *counted(t)) for n, t in enumerate(texts)]
+    expected = [(n, *counted(text)) for n, text in enumerate(texts)]
+    assert rows_of(found.select("doc_id", *COUNTS)) == expected
 
 
 @pytest.mark.parametrize("block_rows", [300, 10_000])

@@ -44,7 +44,8 @@ def test_groups_equal_brute_force(spark, tile_rows):
         prints.append(pick.choice(prints) ^ flipped)
     prints += [pick.getrandbits(14) for _ in range(60)] + [prints[0]] * 150
     pairs = combinations(enumerate(prints), 2)
-    groups = groups_of(len(prints), ((i, j) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= 3))
+    close = ((i, j) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= 3)
+    groups = groups_of(len(prints), close)
 
     rows = [(n, 0, value - (value >> 63 << 64)) for n, value in enumerate(prints)]
     table = frame(spark, "doc_id bigint, text_hash bigint, fingerprint bigint", rows)
