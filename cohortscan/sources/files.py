@@ -33,6 +33,14 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def file_version(self, path: str) -> str | None:
+        """A text that changes whenever the file does; None for a folder."""
+        system, location = self._locate(path)
+        status = system.getFileStatus(location)
+        if status.isDirectory():
+            return None
+        return f"{status.getLen()} bytes, written at {status.getModificationTime()}"
+
     def require_absent(self, path: str) -> None:
         """Raise ``FileExistsError`` if a file or folder is there."""
         if self.exists(path):
@@ -100,6 +108,10 @@ class OwnFolder:
         self._system = system
         self._location = location
 
+    def inner(self, name: str) -> "OwnFolder":
+        """A folder that was made inside this one."""
+        return OwnFolder(f"{self.path}/{name}", self._system, self._location.suffix(f"/{name}"))
+
     def remove(self) -> None:
         """Delete the folder now."""
         self._system.delete(self._location, True)

@@ -1,13 +1,13 @@
 """The eight-column results CSV: part files, merged files, and reading either back."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.functions.formulas import derive
 from cohortscan.sources.files import Files
+from cohortscan.sources.scratch import materialize
 
 # The file format: its header, and the name and type that each field has in a DataFrame.
 HEADER = "Variant,FreqCases,Ncases,FreqControls,Ncontrols,Beta,SE,log10p"
@@ -31,16 +31,20 @@ _DIALECT = {
 }
 # With only these characters, all that Spark can read as a finite double is a decimal number.
 _ID_THEN_NUMERALS = r"^[^,]++[-+.,0123456789eENa]*+\z"
-_PARALLEL_MERGES = 8
+# A record stays on one line, so that large files can be split: line breaks in an id are written as
+# %0A and %0D, and a '%' that could be mistaken for such an escape as %25.
+_ESCAPED_ID = r"""replace(replace(
+    regexp_replace(variant_id, '%(?=0A|0D|25)', '%25'), '\n', '%0A'), '\r', '%0D')"""
+_UNESCAPED_ID = r"replace(replace(replace(variant_id, '%0A', '\n'), '%0D', '\r'), '%25', '%')"
 
 
 def csv_fields(results: DataFrame, *extra: str) -> DataFrame:
     """The eight fields as the file has them: statistics are 32-bit floats, and NaN if missing."""
     fields = (
         f"coalesce(float({name}), float('NaN')) AS {name}" if name in STATISTICS else name
-        for name in FIELDS
+        for name in RESULT_COLUMNS[1:]
     )
-    return results.selectExpr(*fields, *extra)
+    return results.selectExpr(f"{_ESCAPED_ID} AS variant_id", *fields, *extra)
 
 
 def write_parts(results: DataFrame, folder: str) -> None:
@@ -66,24 +70,29 @@ def write_csv(results: DataFrame, folder: str, name: str) -> str:
 
 
 def write_csv_set(
-    results: DataFrame, folder: str, name: Column, always: Sequence[str] = ()
+    results: DataFrame, folder: str, name: Column, always: Iterable[str] = ()
 ) -> list[str]:
-    """Write one ``<name>.csv`` per value of ``name`` in one pass, and return the files' paths.
+    """Write parts and one ``<name>.csv`` per value of ``name``, and return the files' paths.
 
-    The names in ``always`` get a file even without rows. Fails if ``<folder>/parts`` exists.
+    Executors write the files side by side, and they are then only renamed. The names in ``always``
+    get a file even without rows. Fails if ``<folder>/parts`` exists.
     """
-    files, parts = Files(results.sparkSession), f"{folder}/parts"
-    named = csv_fields(results.withColumn("file", name), "file")
-    named.write.partitionBy("file").options(**_DIALECT).csv(parts)
-
-    def merge(stem: str) -> str:
-        path = f"{folder}/{stem}.csv"
-        merge_parts(files, f"{parts}/file={stem}", path)
-        return path
-
-    stems = {*always, *(entry.removeprefix("file=") for entry in files.names(parts))}
-    with ThreadPoolExecutor(_PARALLEL_MERGES) as pool:
-        return list(pool.map(merge, sorted(stems)))
+    files = Files(results.sparkSession)
+    named = materialize(csv_fields(results.withColumn("file", name), "file"))
+    named.write.partitionBy("file").options(**_DIALECT).csv(f"{folder}/parts")
+
+    drafts = files.new_folder(folder, "drafts")
+    merged = named.toDF(*HEADER.split(","), "file").repartition("file").write.partitionBy("file")
+    merged.options(**_DIALECT, header=True, maxRecordsPerFile=0).csv(drafts.path)
+    written = {entry.removeprefix("file=") for entry in files.names(drafts.path)}
+    for stem in written:
+        (draft,) = files.names(f"{drafts.path}/file={stem}")
+        files.move(f"{drafts.path}/file={stem}/{draft}", f"{folder}/{stem}.csv")
+    drafts.remove()
+    empty = set(always) - written
+    for stem in empty:
+        files.publish(f"{folder}/{stem}.csv", HEADER + "\n")
+    return [f"{folder}/{stem}.csv" for stem in sorted(written | empty)]
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], header: bool = True) -> DataFrame:
@@ -96,7 +105,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], header: bool = True) -
     named = rows.select("*", "_metadata.file_name").toDF(*FIELDS, "file_name")
     return named.selectExpr(
         "file_name",
-        "coalesce(variant_id, '') AS variant_id",
+        f"coalesce({_UNESCAPED_ID}, '') AS variant_id",
         *RESULT_COLUMNS[1:5],
         *(f"IF(isnan({name}), NULL, {name}) AS {name}" for name in STATISTICS),
     )

@@ -1,9 +1,10 @@
 """Parquet tables that are kept up to date load by load."""
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,10 @@ def require_settings(spark: SparkSession, folder: str, settings: dict) -> None:
         raise ValueError(f"cannot resume {folder} with other {', '.join(changed)}")
 
 
+def _bucket_of(folder: str) -> str:
+    return folder.partition("/bucket=")[2]
+
+
 class StoredTable:
     """A table that takes each named load exactly once. It supports one writer at a time.
 
@@ -29,6 +34,9 @@ class StoredTable:
     that folder. So its cost doesn't depend on the table's size, and a stop half-way leaves the
     table as it was. Of the rows with equal ``keys``, readers see the one that is greatest by
     ``newest_by``, then the one loaded last. Without keys, loads are simply appended.
+
+    ``bucket`` is an expression with few, plain values that is equal for equal keys. Each bucket has
+    its own folders, and can be read, replaced and compacted without touching the others.
     """
 
     def __init__(
@@ -38,12 +46,14 @@ class StoredTable:
         keys: Sequence[str] = (),
         newest_by: Sequence[str] = (),
         compact_after: int = 16,
+        bucket: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self._keys = keys
         self._newest_by = newest_by
         self._compact_after = compact_after
+        self._bucket = bucket
         self._files = Files(spark)
         self._known_commits: list[dict] = []
         self._own_folders: dict[str, OwnFolder] = {}
@@ -52,10 +62,11 @@ class StoredTable:
         """The names of the loads taken so far, oldest first."""
         return [commit["load"] for commit in self._commits() if commit["load"] is not None]
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        rows = self._read_folders(self._live())
-        if self._may_repeat_keys():
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The table as it stands, or only some of its buckets."""
+        folders = self._live(buckets)
+        rows = self._read_folders(folders)
+        if self._keys and not set(self._loaded()).isdisjoint(folders):
             rows = latest_per_key(rows, self._keys, [*self._newest_by, "_commit"])
         return rows.drop("_commit")
 
@@ -65,31 +76,27 @@ class StoredTable:
 
     def history(self) -> DataFrame:
         """Every row that any load wrote, including those replaced since. Purging ends this."""
-        folders = [commit["live"][-1] for commit in self._commits() if commit["load"] is not None]
-        return self._read_folders(folders).drop("_commit")
+        return self._read_folders(self._loaded()).drop("_commit")
 
-    def upsert(self, load: str, rows: DataFrame, split_by: str | None = None) -> bool:
-        """Update known keys and insert new ones. Returns False, doing nothing, for a known load.
-
-        ``split_by`` names a column that only serves to lay the load's files out in subfolders.
-        """
+    def upsert(self, load: str, rows: DataFrame) -> bool:
+        """Update known keys and insert new ones. Returns False, doing nothing, for a known load."""
         if load in self.loads():
             return False
-        self._commit(load, rows, self._live(), split_by)
-        if len(self._live()) > self._compact_after:
-            self.compact()
+        self._commit(load, rows, replaced=[])
+        depths = Counter(map(_bucket_of, self._live()))
+        self.compact([bucket for bucket, depth in depths.items() if depth > self._compact_after])
         return True
 
-    def compact(self) -> None:
-        """Rewrite the table with one row per key, so that reading it needs no shuffle."""
-        if self._may_repeat_keys():
-            self._commit(None, self.read(), [])
+    def compact(self, buckets: Collection[str] | None = None) -> None:
+        """Rewrite buckets, by default all, with one row per key, to spare readers a shuffle."""
+        if self._keys and not set(self._loaded()).isdisjoint(self._live(buckets)):
+            self._commit(None, self.read(buckets), self._live(buckets))
 
-    def replace(self, load: str, rows: DataFrame) -> bool:
-        """Make ``rows`` the whole table. Returns False, doing nothing, if the load is known."""
+    def replace(self, load: str, rows: DataFrame, buckets: Collection[str] | None = None) -> bool:
+        """Put ``rows`` in place of buckets, by default all. Does nothing if the load is known."""
         if load in self.loads():
             return False
-        self._commit(load, rows, [])
+        self._commit(load, rows, self._live(buckets))
         return True
 
     def purge(self) -> list[str]:
@@ -97,10 +104,18 @@ class StoredTable:
 
         Folders of earlier runs are left for their owner to delete.
         """
-        outdated = set(self._files.names(f"{self.path}/data")) - set(self._live())
-        for name in outdated & set(self._own_folders):
+        live = set(self._live())
+        committed = {name for commit in self._commits() for name in commit["added"]}
+        outdated = []
+        for load in self._files.names(f"{self.path}/data"):
+            if inside := [f"{load}/{name}" for name in self._files.names(self._data(load))]:
+                outdated += (committed.intersection(inside) or {load}) - live
+        for name in set(outdated) & set(self._own_folders):
             self._own_folders[name].remove()
-        return sorted(f"{self.path}/data/{name}" for name in outdated - set(self._own_folders))
+        return sorted(self._data(name) for name in outdated if name not in self._own_folders)
+
+    def _data(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"
@@ -108,33 +123,43 @@ class StoredTable:
     def _commits(self) -> list[dict]:
         known = self._known_commits
         while self._files.exists(path := self._commit_path(len(known))):
-            known.append(json.loads(self._files.read_text(path)))
+            commit = json.loads(self._files.read_text(path))
+            known.append({"added": commit["live"][-1:]} | commit)
         return known
 
-    def _live(self) -> list[str]:
-        commits = self._commits()
-        return commits[-1]["live"] if commits else []
+    def _live(self, buckets: Collection[str] | None = None) -> list[str]:
+        live = self._commits()[-1]["live"] if self._commits() else []
+        return [name for name in live if buckets is None or _bucket_of(name) in buckets]
 
-    def _may_repeat_keys(self) -> bool:
-        return bool(self._keys and self._live()) and self._commits()[-1]["load"] is not None
+    def _loaded(self) -> list[str]:
+        """The folders that loads wrote, as opposed to compactions."""
+        loads = (commit for commit in self._commits() if commit["load"] is not None)
+        return [name for commit in loads for name in commit["added"]]
 
     def _read_folders(self, names: list[str]) -> DataFrame:
-        if not names:
+        if not self._known_commits:
             raise FileNotFoundError(f"{self.path} has not been loaded yet")
         schema = StructType.fromJson(self._known_commits[-1]["schema"])
-        paths = [f"{self.path}/data/{name}" for name in names]
+        paths = map(self._data, names)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(
-        self, load: str | None, rows: DataFrame, kept: list[str], split_by: str | None = None
-    ) -> None:
+    def _commit(self, load: str | None, rows: DataFrame, replaced: list[str]) -> None:
         number = len(self._commits())
         folder = self._files.new_folder(f"{self.path}/data", f"{number:08d}")
         name = folder.path.rpartition("/")[2]
         self._own_folders[name] = folder
         numbered = rows.withColumn("_commit", F.lit(number))
-        numbered.write.parquet(folder.path, partitionBy=split_by)
-        schema = StructType([field for field in numbered.schema if field.name != split_by])
-        commit = {"load": load, "live": [*kept, name], "schema": schema.jsonValue()}
+        if self._bucket is None:
+            numbered.write.parquet(folder.path)
+            added = {name: folder}
+        else:
+            gathered = numbered.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            gathered.write.parquet(folder.path, partitionBy="bucket")
+            inside = self._files.names(folder.path)
+            added = {f"{name}/{part}": folder.inner(part) for part in inside}
+        self._own_folders |= added
+        live = sorted(set(self._live()).difference(replaced).union(added))
+        schema = numbered.schema.jsonValue()
+        commit = {"load": load, "live": live, "added": list(added), "schema": schema}
         self._files.publish(self._commit_path(number), json.dumps(commit))
         self._known_commits.append(commit)

@@ -21,6 +21,8 @@ from cohortscan.sources.tables import SCHEMAS
 
 def data_dir(scale: str) -> str:
     """The folder of the supplied tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscan.sources import scratch
 from cohortscan.sources.files import Files
@@ -51,6 +52,17 @@ def test_purging_spares_the_folders_of_earlier_runs(spark, out_dir):
     assert rows_of(spark.read.parquet(f"{out_dir}/data/*").select("value")) == [(1,), (3,)]
 
 
+def test_only_crowded_buckets_are_compacted(spark, out_dir):
+    table = StoredTable(spark, out_dir, keys=["key"], compact_after=2, bucket=F.col("key"))
+    for number, keys in enumerate(["ab", "a", "a", ""]):
+        table.upsert(str(number), frame(spark, ROW, [(key, number) for key in keys]))
+    assert rows_of(table.versions()) == rows_of(table.read()) == [("a", 2), ("b", 0)]
+    assert rows_of(table.read(["b"])) == [("b", 0)] and rows_of(table.read(["c"])) == []
+    assert table.purge() == []
+    kept = sorted((path.parent.name[:8], path.name) for path in Path(out_dir).glob("data/*/b*"))
+    assert kept == [("00000000", "bucket=b"), ("00000003", "bucket=a")]
+
+
 def test_an_unloaded_table_cannot_be_read(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, out_dir).read()
