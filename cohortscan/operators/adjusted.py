@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscan.functions.cell_regression import fit_cells
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, tally
@@ -18,31 +19,6 @@ from cohortscan.operators.joins import fetch_few, lookup_join
 
 COVARIATES = ("sex", "birth_year", "ancestry")
 
-_MAX_STEPS = 50
-_TOLERANCE = 1e-9
-_WORST_CONDITION = 1e12
-
-
-def _fit_cells(design: np.ndarray, people: np.ndarray, cases: np.ndarray) -> tuple:
-    """The last coefficient and its standard error; None unless the maximum is finite and unique.
-
-    Collinear columns make the information singular at once, and separation does so in the end.
-    """
-    coefficients = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        risk = (1 + np.tanh(design @ coefficients / 2)) / 2
-        information = design.T * (people * risk * (1 - risk)) @ design
-        scales = np.linalg.eigvalsh(information)
-        if scales[0] * _WORST_CONDITION <= max(scales[-1], 1):
-            break
-        covariance = np.linalg.inv(information)
-        step = covariance @ (design.T @ (cases - people * risk))
-        length = np.abs(step).max()
-        coefficients += step / max(1, length / 2)
-        if length < _TOLERANCE:
-            return coefficients[-1], np.sqrt(covariance[-1, -1])
-    return None, None
-
 
 def _covariate_cells(members: DataFrame) -> pd.DataFrame:
     """People and cases per combination of covariates, without the ancestries that lack an arm."""
@@ -71,9 +47,8 @@ def _marker_fitter(cells: pd.DataFrame):
         counts[0, 1:][:, places] = carriers["hets"], carriers["homs"]
         counts[1, 1:][:, places] = carriers["het_cases"], carriers["hom_cases"]
         counts[:, 0] = totals - counts.sum(1)
-        people, cases = counts.reshape(2, -1)
-        beta, se = _fit_cells(design[people > 0], people[people > 0], cases[people > 0])
-        estimates = (pa.array([value], pa.float64()) for value in (beta, se))
+        fits = fit_cells(design, *counts.reshape(2, 1, -1))
+        estimates = (pa.array(row, mask=np.isnan(row)) for row in fits)
         return pa.table([carriers["variant_id"][:1], *estimates], ["variant_id", "beta", "se"])
 
     return fit_marker

@@ -10,12 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.operators.joins import fetch_few, lookup_join, memory_size
+from cohortscan.operators.joins import every_combination, fetch_few, lookup_join, memory_size
 from cohortscan.operators.ranking import DEFAULT_SEED, lottery_ticket, with_rank
 
-# An audit has a row for every pair, so it is meant for a catalogue of modest size.
-MAX_AUDITED_COHORTS = 5000
-
 
 class CohortError(ValueError):
     """Two cohorts can't be compared."""
@@ -101,6 +98,11 @@ def cohort_sizes(listings: DataFrame) -> DataFrame:
     return memberships(listings).groupBy("cohort_id").agg(F.expr("count(*) AS cohort_size"))
 
 
+def cohort_digests(listings: DataFrame) -> DataFrame:
+    """A ``digest`` for each cohort that has members, which changes whenever they do."""
+    return memberships(listings).groupBy("cohort_id").agg(fingerprint().alias("digest"))
+
+
 def arm_members(listings: DataFrame, pair: CohortPair, disjoint: bool = False) -> DataFrame:
     """One row per member of either cohort, with ``is_case`` and ``is_control``.
 
@@ -156,10 +158,7 @@ def audit_pairs(catalogue: DataFrame, listings: DataFrame) -> DataFrame:
     Members are first reduced to a count per combination of cohorts, so that pairs are formed from
     those few combinations and not from samples.
     """
-    n_cohorts, size = catalogue.agg(F.count("*"), memory_size(catalogue)).first()
-    if n_cohorts > MAX_AUDITED_COHORTS:
-        raise ValueError(f"cannot audit every pair of more than {MAX_AUDITED_COHORTS} cohorts")
-    listed = lookup_join(listings, catalogue.select("cohort_id"), "cohort_id", "left_semi", size)
+    listed = lookup_join(listings, catalogue.select("cohort_id"), "cohort_id", "left_semi")
     combinations = (
         memberships(listed)
         .groupBy("sample_id")
@@ -173,10 +172,9 @@ def audit_pairs(catalogue: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(F.expr("sum(count) AS n_overlap"))
     )
     entry = "struct(cohort_id, coalesce(cohort_size, 0) AS n, source_dbs)"
-    entries = catalogue.join(cohort_sizes(listed), "cohort_id", "left").agg(
-        F.expr(f"sort_array(collect_list({entry})) AS cohorts")
-    )
-    pairs = _ordered_pairs(entries, "cohorts").selectExpr(
+    entries = catalogue.join(cohort_sizes(listed), "cohort_id", "left").selectExpr(entry)
+    both = every_combination(entries.toDF("a"), entries.toDF("b"))
+    pairs = both.where("a.cohort_id < b.cohort_id").selectExpr(
         "a.cohort_id AS cohort_a",
         "b.cohort_id AS cohort_b",
         "a.n AS n_a",

@@ -54,7 +54,10 @@ def pack(calls: DataFrame, seats: DataFrame, extra: Sequence[Column] = ()) -> Da
 
 def unpack(words: DataFrame) -> DataFrame:
     """Turn each word back into a row per carrier, with its ``seat`` and ``dosage``."""
-    places = words.selectExpr("*", "explode(sequence(0, 63)) AS _bit")
+    # Most words are of rare variants and have one carrier, whose bit needs no search.
+    only = "IF(carriers < 0, 63, bit_count(carriers - 1))"
+    bits = f"IF(bit_count(carriers) = 1, array({only}), sequence(0, 63))"
+    places = words.selectExpr("*", f"explode({bits}) AS _bit")
     return places.where("getbit(carriers, _bit) = 1").selectExpr(
         "* EXCEPT (word, carriers, homs, _bit)",
         "64 * word + _bit AS seat",

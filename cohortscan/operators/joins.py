@@ -135,6 +135,20 @@ def join_both_ends(pairs: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return lookup_join(halfway, b, f"{key}_b", size=size)
 
 
+def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row of ``left`` beside each row of ``right``, for results that must list them all.
+
+    Both sides are cut into tiles and every two tiles meet in a task, so neither has to be small.
+    """
+    right = materialize(right)
+    rows, columns = _shuffle_partitions(left), 1 + right.count() // _TILE_ROWS
+    own, every = "pmod(xxhash64(*), {})".format, "explode(sequence(0L, {} - 1))".format
+    left = left.selectExpr("*", f"{own(rows)} AS _row", f"{every(columns)} AS _column")
+    right = right.selectExpr("*", f"{every(rows)} AS _row", f"{own(columns)} AS _column")
+    tile = ["_row", "_column"]
+    return left.repartition(rows, *tile).join(right, tile).drop(*tile)
+
+
 def bucket_mates(items: DataFrame, bucket: str, identity: str) -> DataFrame:
     """Pair up items that fell into the same hash bucket, as the structs ``a`` and ``b``.
 

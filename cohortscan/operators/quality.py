@@ -13,7 +13,7 @@ from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import DEFAULT_MIN_MAF, passes_gate
 from cohortscan.operators.frequencies import dosed_calls, one_per_sample
 from cohortscan.operators.genotypes import assign_seats, pack, tally, tally_genotypes, unpack
-from cohortscan.operators.joins import fetch_few, lookup_join
+from cohortscan.operators.joins import every_combination, lookup_join
 from cohortscan.operators.ranking import with_rank
 from cohortscan.sources.scratch import materialize
 
@@ -102,6 +102,14 @@ def profile_samples(calls: DataFrame) -> DataFrame:
     )
 
 
+def poorly_called_variants(calls: DataFrame, min_percent: int) -> DataFrame:
+    """The variants with good quality in fewer than ``min_percent`` of their calls."""
+    counts = calls.groupBy(F.expr("a_id AS variant_id")).agg(
+        F.expr("count(*) AS n_calls"), F.count_if(~has_low_quality()).alias("n_good")
+    )
+    return counts.where(f"100 * n_good < {min_percent} * n_calls")
+
+
 def infer_sex(calls: DataFrame, participants: DataFrame) -> DataFrame:
     """Each participant's recorded sex beside the one that their X heterozygosity suggests."""
     genotypes = one_per_sample(dosed_calls(calls).where(is_on_sex_chromosome()))
@@ -158,25 +166,21 @@ def compare_centres(
     A centre without a call for a variant gets its row too: that is how a dropout shows.
     """
     recruited = participants.where("centre IS NOT NULL").select("sample_id", "centre")
-    sizes = dict(fetch_few(recruited.groupBy("centre").count(), "centres"))
-    n = f"{sum(sizes.values())}L"
-    per_variant = (
+    sizes = recruited.groupBy("centre").agg(F.expr("count(*) AS n_centre"))
+    n = f"{recruited.count()}L"
+    per_centre = materialize(
         tally_genotypes(calls, recruited)
         .groupBy("variant_id", "centre")
         .agg(F.expr("sum(dosage) AS alleles"))
-        .groupBy("variant_id")
-        .agg(
-            F.expr("sum(alleles) AS total"),
-            F.expr("map_from_entries(collect_list(struct(centre, alleles))) AS by_centre"),
-        )
+    )
+    per_variant = (
+        per_centre.groupBy("variant_id")
+        .agg(F.expr("sum(alleles) AS total"))
         .selectExpr("*", f"try_divide(total, 2 * {n}) AS freq")
         .where(passes_gate("freq", min_maf))
     )
-    roster = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<bigint>")
-    )
-    rows = per_variant.select("*", F.explode(roster).alias("centre", "n_centre"))
-    alleles = "coalesce(by_centre[centre], 0)"
+    rows = every_combination(per_variant, sizes).join(per_centre, ["variant_id", "centre"], "left")
+    alleles = "coalesce(alleles, 0)"
     tested = rows.where(f"n_centre < {n}").selectExpr(
         "centre",
         "variant_id",

@@ -14,7 +14,7 @@ from cohortscan.operators.frequencies import (
     to_frequencies,
 )
 from cohortscan.operators.genotypes import tally_genotypes
-from cohortscan.operators.joins import fetch_few, lookup_join, summary_join
+from cohortscan.operators.joins import every_combination, lookup_join, summary_join
 from cohortscan.sources.scratch import materialize
 
 
@@ -122,7 +122,6 @@ def score_samples(calls: DataFrame, samples: DataFrame, weights: DataFrame) -> D
     those of all the samples, and is null if they are all the same.
     """
     weights = materialize(weights.select("file_name", "variant_id", "beta"))
-    studies = [row[0] for row in fetch_few(weights.select("file_name").distinct(), "studies")]
     scored_variants = weights.select("variant_id")
     weighted = lookup_join(dosed_calls(calls), scored_variants, "variant_id", "left_semi")
     sums = (
@@ -130,8 +129,7 @@ def score_samples(calls: DataFrame, samples: DataFrame, weights: DataFrame) -> D
         .groupBy("sample_id", "file_name")
         .agg(F.expr("count(*) AS n_carried"), F.expr("sum(beta * dosage) AS score"))
     )
-    each_study = F.explode(F.lit(studies).cast("array<string>")).alias("file_name")
-    wanted = samples.select("sample_id", each_study)
+    wanted = every_combination(samples.select("sample_id"), weights.select("file_name").distinct())
     everyone = wanted.join(sums, ["sample_id", "file_name"], "left")
     scores = materialize(everyone.fillna(0, ["n_carried", "score"]))
     spread = scores.groupBy("file_name").agg(
