@@ -75,8 +75,9 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {}
     if arguments.cohorts:
         options["cohorts"] = CohortPair(*arguments.cohorts)
-    if arguments.out_dir:
-        options["out_dir"] = arguments.out_dir
+    for name in ("genotypes", "out_dir"):
+        if value := getattr(arguments, name):
+            options[name] = value
     if unused := options.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"{arguments.job} takes no {' or '.join(sorted(unused))}")
     result = job(_session(), arguments.data_dir, **options)
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see 'cohortscan jobs'")
     run.add_argument("data_dir", help="the biobank folder")
     run.add_argument("--cohorts", nargs=2, metavar=("CASES", "CONTROLS"))
+    run.add_argument("--genotypes", help="table name or Parquet path of the calls")
     run.add_argument("--out-dir", help="where the job's own files go")
     run.add_argument("--save", help="write the result to this new Parquet folder")
 

@@ -41,14 +41,14 @@ def quarter_name(day: date) -> str:
     return f"{day.year}Q{(day.month + 2) // 3}"
 
 
-def outside_quarters(quarters: Iterable[str]) -> Column:
-    """Whether a call lies in none of the named quarters, put so that a scan can skip them."""
-    tests = ["true"]
+def within_quarters(quarters: Iterable[str]) -> Column:
+    """Whether a call lies in one of the named quarters, put so that a scan can skip the others."""
+    tests = ["false"]
     for name in quarters:
         year, quarter = map(int, name.split("Q"))
         start, end = (
             f"make_timestamp({year + passed // 4}, {1 + passed % 4 * 3}, 1, 0, 0, 0, 'UTC')"
             for passed in (quarter - 1, quarter)
         )
-        tests.append(f"(called_at < {start} OR called_at >= {end})")
-    return F.expr(" AND ".join(tests))
+        tests.append(f"(called_at >= {start} AND called_at < {end})")
+    return F.expr(" OR ".join(tests))

@@ -5,29 +5,35 @@ markers, which is the mixed model whose kinship those markers define. Its penalt
 restricted maximum likelihood, and it is refitted without each chromosome so that no variant is
 adjusted for itself. Step two tests every variant against the residuals, in one aggregation over the
 calls. As in Svishcheva et al. (2012), one factor stands in for each variant's exact variance.
+Case status is binary, so the tails of a score come from a saddlepoint approximation.
 
 The correction is only as good as the panel's picture of kinship. A few hundred markers capture
 ancestry but only part of what families share; that takes thousands.
 """
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.formulas import derive
 from cohortscan.functions.loci import chromosome
-from cohortscan.functions.significance import with_log10p
+from cohortscan.functions.saddlepoint import NORMAL_BELOW, two_sided_log10p
+from cohortscan.functions.significance import MAX_LOG10P, with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, unpack
-from cohortscan.operators.joins import fetch_few, lookup_join
-from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix
+from cohortscan.operators.joins import fetch_few, lookup_join, spread
+from cohortscan.operators.krylov import Spectrum, block_width
+from cohortscan.operators.panel import GenotypeMatrix, to_matrix
 from cohortscan.sources.scratch import materialize
 
 _HERITABILITIES = np.linspace(0.001, 0.95, 950)
 _TYPICAL_BIRTH_YEAR = 1970
+# The calibration factor varies little between markers, so its mean is taken over this many.
+_GAUGES = 128
+_RESIDUAL_BINS = 24
 
 
 @dataclass(frozen=True)
@@ -63,61 +69,64 @@ def _covariates(rows: DataFrame) -> list[Column]:
     ]
 
 
-def _heritability(products: np.ndarray, freedom: int) -> float:
-    """The restricted maximum-likelihood estimate, from products of markers and, last, outcome."""
-    values, vectors = np.linalg.eigh(products[:-1, :-1])
-    penalties = max(len(values), 1) * (1 / _HERITABILITIES[:, None] - 1)
-    explained = ((products[-1, :-1] @ vectors) ** 2 / (values + penalties)).sum(1)
-    noise = np.maximum(products[-1, -1] - explained, np.finfo(float).tiny)
-    deviance = np.log1p(values / penalties).sum(1) + freedom * np.log(noise)
+def _heritability(spectrum: Spectrum, on_outcome: np.ndarray, total: float, freedom: int) -> float:
+    """The restricted maximum-likelihood estimate; ``total`` is the outcome's sum of squares."""
+    penalties = max(len(on_outcome), 1) * (1 / _HERITABILITIES[:, None] - 1)
+    explained = ((on_outcome @ spectrum.vectors) ** 2 / (spectrum.values + penalties)).sum(1)
+    noise = np.maximum(total - explained, np.finfo(float).tiny)
+    deviance = np.log1p(spectrum.values / penalties) @ spectrum.counts + freedom * np.log(noise)
     return float(_HERITABILITIES[deviance.argmin()])
 
 
-def _leave_out(products: np.ndarray, penalty: float, left_out: np.ndarray) -> tuple:
-    """Weights that give the ridge residual, and the variance share left to each omitted marker."""
-    used, others = np.flatnonzero(~left_out), np.flatnonzero(np.append(left_out, True))
-    cross = products[np.ix_(used, others)]
-    solved = np.linalg.solve(products[np.ix_(used, used)] + penalty * np.eye(len(used)), cross)
-    weights = np.append(np.zeros(len(left_out)), 1)
-    weights[used] = -solved[:, -1]
-    before = np.maximum(products.diagonal()[others], 1e-9)
-    return weights, (1 - (cross * solved).sum(0) / before)[:-1]
-
-
-def _evenly_spaced(matrix: GenotypeMatrix) -> GenotypeMatrix:
-    """Of a very large panel, kinship is taken from markers at regular steps along the genome."""
-    step = max(1, math.ceil(len(matrix.markers) / MAX_MODEL_MARKERS))
-    return matrix.with_markers(np.arange(len(matrix.markers)) % step == 0)
+def _calibration(spectrum: Spectrum, penalty: float, homes: np.ndarray) -> float:
+    """The mean share of a marker's variance that the other chromosomes' background leaves."""
+    m = len(homes)
+    if not m:
+        return 1.0
+    gauges = np.random.default_rng(0).permutation(m)[: min(_GAUGES, 2 * block_width(m))]
+    columns = spectrum.multiply((np.arange(m)[:, None] == gauges).astype(float))
+    solved = spectrum.solve(columns, penalty, homes[:, None] != homes[gauges], tolerance=1e-2)
+    own = np.maximum(columns[gauges, np.arange(len(gauges))], 1e-9)
+    return float(np.mean(1 - (columns * solved).sum(0) / own))
 
 
 def learn_background(matrix: GenotypeMatrix) -> Background:
     """Step one. The rows need ``is_case``, ``sex``, ``birth_year`` and ``ancestry``."""
     covariates = _covariates(matrix.rows)
     terms = F.array(F.expr("double(is_case)"), *covariates).alias("terms")
-    matrix = _evenly_spaced(matrix).with_rows(matrix.rows.select("sample_id", "alleles", terms))
-    # The columns are the markers, the outcome, and the covariates with the intercept first.
+    matrix = matrix.with_rows(matrix.rows.select("sample_id", "alleles", terms))
+    # The rows are the markers and then the terms: the outcome, the intercept, other covariates.
     m = len(matrix.markers)
-    modelled, fixed = slice(m + 1), slice(m + 1, None)
-    raw = matrix.cross_products("terms", 1 + len(covariates))
-    alleles, n_cases, n = raw[m + 1, :m], int(raw[m + 1, m]), int(raw[m + 1, m + 1])
+    modelled, fixed = np.split(matrix.products_with("terms", 1 + len(covariates)), [m + 1])
+    alleles, n_cases, n = modelled[:m, 1], int(fixed[0, 0]), int(fixed[0, 1])
 
     # Take the covariates out of markers and outcome, and put the markers on one scale.
-    values, vectors = np.linalg.eigh(raw[fixed, fixed])
+    values, vectors = np.linalg.eigh(fixed[:, 1:])
     independent = values > 1e-12 * values.max()
     orthonormal = vectors[:, independent] / np.sqrt(values[independent])
-    on_covariates = orthonormal.T @ raw[fixed, modelled]
+    on_covariates = (modelled[:, 1:] @ orthonormal).T
     means = alleles / max(n, 1)
-    scale = np.append((means * (1 - means / 2)) ** -0.5, 1)
-    products = (raw[modelled, modelled] - on_covariates.T @ on_covariates) * np.outer(scale, scale)
+    scale = np.append((means * (1 - means / 2)) ** -0.5, 1)[:, None]
+    on_outcome = (modelled[:, :1] - on_covariates.T @ on_covariates[:, m:]) * scale
     freedom = max(n - independent.sum(), 1)
 
-    heritability = _heritability(products, freedom)
+    def products_times(vectors: np.ndarray) -> np.ndarray:
+        scaled, overlap = vectors * scale[:m], on_covariates[:, :m]
+        return (matrix.gram_times(scaled) - overlap.T @ (overlap @ scaled)) * scale[:m]
+
+    spectrum = Spectrum.of(products_times, on_outcome[:m])
+    # The eigenvalues' sum is known exactly, which takes most of the noise out of their counts.
+    squares = matrix.sum(lambda _, dosages: np.square(dosages).sum(0), (m,))
+    trace = (squares - np.square(on_covariates[:, :m]).sum(0)) @ np.square(scale[:m, 0])
+    counts = spectrum.counts * trace / max(spectrum.counts @ spectrum.values, 1e-9)
+    spectrum = replace(spectrum, counts=counts)
+    heritability = _heritability(spectrum, on_outcome[:m, 0], on_outcome[m, 0], freedom)
     penalty = m * (1 / heritability - 1)
-    homes = matrix.markers["chrom"].to_numpy()
-    chromosomes = sorted(set(homes))
-    omissions = [np.zeros(m, bool), *(homes == name for name in chromosomes)]
-    residuals, shares = zip(*(_leave_out(products, penalty, omitted) for omitted in omissions))
-    unscaled = (residuals * scale).T
+    chromosomes, homes = np.unique(matrix.markers["chrom"], return_inverse=True)
+    used = homes[:, None] != np.arange(-1, len(chromosomes))
+    solved = spectrum.solve(np.broadcast_to(on_outcome[:m], used.shape), penalty, used, 1e-7)
+    residuals = np.vstack([-solved, np.ones(used.shape[1])])
+    unscaled = residuals * scale
     weights = np.block([
         [np.zeros((m + 1, orthonormal.shape[1])), unscaled],
         [orthonormal, -orthonormal @ on_covariates @ unscaled],
@@ -127,13 +136,39 @@ def learn_background(matrix: GenotypeMatrix) -> Background:
         n_samples=n,
         n_cases=n_cases,
         n_covariates=orthonormal.shape[1],
-        chromosomes=chromosomes,
-        variances=(residuals @ products[-1] / freedom).tolist(),
-        calibration=float(np.concatenate(shares).mean()) if m else 1.0,
+        chromosomes=chromosomes.tolist(),
+        variances=(on_outcome[:, 0] @ residuals / freedom).tolist(),
+        calibration=_calibration(spectrum, penalty, homes),
         heritability=heritability,
     )
 
 
+def _scores_by_word(seats: DataFrame, background: Background) -> DataFrame:
+    """The samples' scores in blocks of 64 seats, which match the words of packed genotypes."""
+    seated = seats.join(background.samples, "sample_id").groupBy(F.expr("seat >> 6 AS word"))
+    held = seated.agg(F.expr("map_from_entries(collect_list(struct(seat & 63, scores))) AS held"))
+    return held.selectExpr("word", "transform(sequence(0L, 63L), bit -> held[bit]) AS by_bit")
+
+
+def _with_saddlepoint_tails(scanned: DataFrame, background: Background) -> DataFrame:
+    """Replace ``log10p`` where a score is far enough out for its skew to matter."""
+    residual = f"scores[{background.n_covariates}]"
+    bins = background.samples.groupBy(F.expr(f"floor({residual} * {_RESIDUAL_BINS})"))
+    histogram = fetch_few(bins.agg(F.expr(f"avg({residual})"), F.count("*")), "bins of residuals")
+    _, values, sizes = np.reshape(sorted(histogram), (-1, 3)).T
+
+    @F.arrow_udf("double")
+    def corrected(log10p: pa.Array, z: pa.Array, counts: pa.Array) -> pa.Array:
+        scores, z = (np.array(column.to_numpy(zero_copy_only=False)) for column in (log10p, z))
+        far = np.abs(z) > NORMAL_BELOW
+        scores[far] = two_sided_log10p(z[far], to_matrix(counts)[far], values, sizes / sizes.sum())
+        return pa.array(np.minimum(scores, MAX_LOG10P), mask=np.isnan(scores))
+
+    counts = F.expr("array(n_samples - n_het - n_hom, n_het, n_hom)")
+    tails = corrected("log10p", F.expr("beta / se"), counts)
+    return spread(scanned, "variant_id").withColumn("log10p", tails).drop("n_het", "n_hom")
+
+
 def scan_against_background(
     calls: DataFrame, background: Background, min_maf: float = 0
 ) -> DataFrame:
@@ -141,20 +176,24 @@ def scan_against_background(
 
     ``beta`` is the linear effect divided by the variance of case status, which approximates the log
     odds ratio. Statistics are null below ``min_maf`` and where covariates explain all the dosage.
+    Genotypes stay packed until after the join, so no shuffle carries a row per genotype.
     """
     n, first = background.n_samples, background.n_covariates
     left_out = F.lit(background.chromosomes).cast("array<string>")
     residual_no = F.array_position(left_out, chromosome())
     seats = assign_seats(calls, background.samples.select("sample_id"))
-    words = pack(calls, seats).withColumn("residual_no", residual_no.cast("int"))
+    words = materialize(pack(calls, seats).withColumn("residual_no", residual_no.cast("int")))
+    scores = "by_bit[int(seat & 63)]"
     sums = (
-        lookup_join(unpack(words), seats.join(background.samples, "sample_id"), "seat")
+        unpack(lookup_join(words, materialize(_scores_by_word(seats, background)), "word"))
         .groupBy("variant_id", "residual_no")
         .agg(
             F.expr(f"try_divide(sum(dosage), {2 * n}) AS alt_freq"),
+            F.expr("count_if(dosage = 1) AS n_het"),
+            F.expr("count_if(dosage = 2) AS n_hom"),
             F.expr("sum(dosage * dosage) AS squares"),
-            F.expr(f"sum(dosage * scores[{first} + residual_no]) AS score"),
-            *(F.expr(f"sum(dosage * scores[{place}]) AS along_{place}") for place in range(first)),
+            F.expr(f"sum(dosage * {scores}[{first} + residual_no]) AS score"),
+            *(F.expr(f"sum(dosage * {scores}[{k}]) AS along_{k}") for k in range(first)),
         )
         .withColumn("variance", F.get(F.lit(background.variances), "residual_no"))
     )
@@ -169,5 +208,6 @@ def scan_against_background(
         "beta": f"try_divide(score / _information, {outcome_variance}D)",
         "se": f"try_divide(sqrt(variance / _information), {outcome_variance}D)",
     }
-    columns = ("variant_id", f"{n}L AS n_samples", "alt_freq", "beta", "se")
-    return with_log10p(derive(sums, steps, effect).selectExpr(*columns), WALD_STATISTIC)
+    columns = ("variant_id", f"{n}L AS n_samples", "n_het", "n_hom", "alt_freq", "beta", "se")
+    scanned = with_log10p(derive(sums, steps, effect).selectExpr(*columns), WALD_STATISTIC)
+    return _with_saddlepoint_tails(scanned, background)

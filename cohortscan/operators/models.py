@@ -1,11 +1,9 @@
 """Models over panel markers: principal components and a linear classifier.
 
-Both depend on the samples only through sums that the cluster adds up, chiefly the markers' cross
-products. Those take one pass and are exact, so every run gives the same model.
+Both use all their markers, and see the samples only through products that the cluster adds up.
 """
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -15,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.operators.joins import fetch_few
-from cohortscan.operators.panel import MAX_MODEL_MARKERS, GenotypeMatrix
+from cohortscan.operators.krylov import Spectrum, leading_eigenpairs
+from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.sources.files import Files
 
 # Weights that are multiples of this add up exactly, so equal genotypes get equal predictions.
 _WEIGHT_UNIT = 2.0**-32
-_MAX_LABELS = 100
+_PRODUCT_BITS = 26
 _AUC_BINS = 10_000
-_SPARE_DIRECTIONS = 20
-_MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -47,60 +44,11 @@ class _MarkerModel:
         return used.times(np.vstack([weights[np.argsort(places)], offsets]))
 
 
-def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenpairs, the ``count`` largest last and converged, of a matrix known by its products.
-
-    This is a restarted block Krylov method: each pass widens the search space by the residuals of
-    the best vectors so far.
-    """
-    width = min(size, count + _SPARE_DIRECTIONS)
-    basis = images = np.zeros((size, 0))
-    residuals = np.random.default_rng(0).normal(size=(size, width))
-    for _ in range(_MAX_PASSES):
-        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        values, rotation = values[-4 * width :], rotation[:, -4 * width :]
-        basis, images = basis @ rotation, images @ rotation
-        residuals = (images - basis * values)[:, -width:]
-        if np.linalg.norm(residuals[:, -count:]) <= 1e-9 * values[-1]:
-            return values, basis
-    raise RuntimeError(f"the components did not converge in {_MAX_PASSES} passes")
-
-
 def _spread(means: np.ndarray) -> np.ndarray:
     """The standard deviation of dosages with these means under Hardy-Weinberg equilibrium."""
     return np.sqrt(means * (1 - means / 2))
 
 
-def _decompose_at_once(matrix: GenotypeMatrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Mean dosages, and all eigenpairs in rising order, from one pass."""
-    products = matrix.cross_products("array(1)", 1)
-    moments = products / max(products[-1, -1], 1)
-    means = moments[-1, :-1]
-    covariance = moments[:-1, :-1] - np.outer(means, means)
-    return means, *np.linalg.eigh(covariance / np.outer(_spread(means), _spread(means)))
-
-
-def _decompose_by_passes(
-    matrix: GenotypeMatrix, count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same for the leading eigenpairs only. No markers-by-markers matrix is ever formed."""
-    n, alleles = matrix.allele_totals()
-    means = alleles / n
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        def term(_, dosages: np.ndarray) -> np.ndarray:
-            scaled = (dosages - means) / _spread(means)
-            return scaled.T @ (scaled @ vectors)
-
-        return matrix.sum(term, vectors.shape) / n
-
-    return means, *_leading_eigenpairs(multiply, len(means), count)
-
-
 @dataclass(frozen=True)
 class Components(_MarkerModel):
     """Leading principal components of dosages that are scaled by ``sqrt(2f(1-f))``."""
@@ -112,11 +60,15 @@ class Components(_MarkerModel):
     @classmethod
     def fit(cls, matrix: GenotypeMatrix, count: int) -> Self:
         """Find ``count`` components (fewer, if the markers are). Each marker needs both alleles."""
-        if len(matrix.markers) <= MAX_MODEL_MARKERS:
-            means, values, vectors = _decompose_at_once(matrix)
-        else:
-            means, values, vectors = _decompose_by_passes(matrix, count)
-        values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
+        n, alleles = matrix.allele_totals()
+        means = alleles / max(n, 1)
+        spread = _spread(means)[:, None]
+
+        def covariance_times(vectors: np.ndarray) -> np.ndarray:
+            scaled = vectors / spread
+            return (matrix.gram_times(scaled) / n - np.outer(means, means @ scaled)) / spread
+
+        values, vectors = leading_eigenpairs(covariance_times, len(means), count)
         for vector in vectors.T:
             vector *= np.sign(vector[np.abs(vector).argmax()])
         markers = matrix.markers["variant_id"].tolist()
@@ -136,14 +88,10 @@ class Components(_MarkerModel):
         )
 
 
-def _with_telling_markers(training: GenotypeMatrix, classes: int, min_maf: float) -> GenotypeMatrix:
-    """The common markers; of a very large panel, those that differ most between the classes."""
-    sizes, sums = training.allele_totals_by("array_position(classes, 1D) - 1", classes)
-    means = sums.sum(1) / sizes.sum()
-    common = np.flatnonzero(np.minimum(means, 2 - means) >= max(2 * min_maf, 1e-12))
-    gaps = (sums / sizes - means[:, None])[common] / _spread(means[common, None])
-    chosen = common[np.argsort(-(gaps**2) @ sizes, stable=True)[:MAX_MODEL_MARKERS]]
-    return training.with_markers(np.isin(np.arange(len(means)), chosen))
+def _coarsened(vectors: np.ndarray) -> np.ndarray:
+    """Round each column to so few bits that its sums over samples are exact in any order."""
+    unit = 2.0 ** (np.frexp(np.abs(vectors).max(0))[1] - _PRODUCT_BITS)
+    return np.rint(vectors / unit) * unit
 
 
 @dataclass(frozen=True)
@@ -155,24 +103,26 @@ class Classifier(_MarkerModel):
     offsets: list[float]
 
     @classmethod
-    def fit(cls, matrix: GenotypeMatrix, label: str, min_maf: float = 0.01) -> Self:
+    def fit(cls, matrix: GenotypeMatrix, label: str, min_maf: float = 0) -> Self:
         """Learn the SQL expression ``label``, as text, from the rows where it isn't null."""
         rows = matrix.rows.selectExpr("alleles", f"string({label}) AS label").dropna(subset="label")
-        distinct = fetch_few(rows.select("label").distinct(), "labels", _MAX_LABELS)
-        labels = sorted(row.label for row in distinct)
+        labels = sorted(row.label for row in rows.select("label").distinct().collect())
         if not labels:
             return cls([], [], [], [])
-        indicators = F.array(*(F.col("label") == name for name in labels)).cast("array<double>")
-        training = matrix.with_rows(rows.withColumn("classes", indicators))
-        training = _with_telling_markers(training, len(labels), min_maf)
-
-        m = len(training.markers)
-        products = training.cross_products("classes", len(labels))
-        sizes, sums = products.diagonal()[m:], products[:m, m:]
-        means, overall = sums / sizes, sums.sum(1, keepdims=True) / sizes.sum()
+        numbered = rows.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
+        sizes, sums = matrix.with_rows(numbered).allele_totals_by("class", len(labels))
+        freq = sums.sum(1) / (2 * sizes.sum())
+        used = np.minimum(freq, 1 - freq) >= min_maf
+        training, sums = matrix.with_rows(rows).with_markers(used), sums[used]
+        means, overall = sums / sizes, 2 * freq[used, None]
+
+        def scatter_times(vectors: np.ndarray) -> np.ndarray:
+            vectors = _coarsened(vectors)
+            return training.gram_times(vectors) - means @ (sums.T @ vectors)
+
         # The shrinkage amounts to one imaginary sample of pure noise per marker.
-        within = (products[:m, :m] - means @ sums.T + m * np.eye(m)) / sizes.sum()
-        weights = np.linalg.solve(within, means - overall)
+        gaps = sizes.sum() * (means - overall)
+        weights = Spectrum.of(scatter_times, gaps).solve(gaps, len(gaps), tolerance=1e-7)
         offsets = np.log(sizes) - ((means + overall) / 2 * weights).sum(0)
         exact = (np.rint(values / _WEIGHT_UNIT) * _WEIGHT_UNIT for values in (weights, offsets))
         return cls(training.markers["variant_id"].tolist(), labels, *(v.tolist() for v in exact))

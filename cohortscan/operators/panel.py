@@ -1,7 +1,7 @@
 """The samples-by-markers dosage matrix of a marker panel, spread over the cluster by sample.
 
-The number of samples is unlimited. The panel is a fixed, modest list, and its size is checked: it
-bounds a sample's row and every sum that comes back from the cluster.
+It serves the models that have a weight for every marker. What comes back from the cluster is a few
+vectors of that length, whatever the number of samples; no markers-by-markers matrix is formed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortscan.functions.calls import dosage
-from cohortscan.operators.joins import lookup_join
+from cohortscan.operators.joins import lookup_join, spread
 from cohortscan.sources.scratch import materialize
 
-MAX_PANEL_MARKERS = 500_000
-# The most markers whose cross products, 72 MB at this size, a model solves in one place.
-MAX_MODEL_MARKERS = 3000
-
-_MAX_PRODUCT_COLUMNS = 4096
 _CELLS_PER_SLICE = 4_000_000
 _VALUES_PER_CHUNK = 8192
 
@@ -64,10 +59,7 @@ class GenotypeMatrix:
     @classmethod
     def build(cls, calls: DataFrame, panel: DataFrame, samples: DataFrame) -> "GenotypeMatrix":
         """The matrix of ``samples``, whether or not they have calls. It shuffles a row per run."""
-        listed = panel.selectExpr("a_id AS variant_id", "chrom", "bp").limit(MAX_PANEL_MARKERS + 1)
-        markers = listed.toArrow()
-        if markers.num_rows > MAX_PANEL_MARKERS:
-            raise ValueError(f"a panel can have at most {MAX_PANEL_MARKERS} markers")
+        markers = panel.selectExpr("a_id AS variant_id", "chrom", "bp").toArrow()
         markers = markers.sort_by([(name, "ascending") for name in ("chrom", "bp", "variant_id")])
         numbers = pa.table(
             {"a_id": markers["variant_id"], "marker": np.arange(markers.num_rows, dtype=np.int32)}
@@ -87,7 +79,7 @@ class GenotypeMatrix:
 
     def materialized(self) -> "GenotypeMatrix":
         """The same matrix, written out so that further passes don't read the calls again."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=materialize(spread(self.rows, "sample_id")))
 
     def with_rows(self, rows: DataFrame) -> "GenotypeMatrix":
         """The same markers over rows that were derived from ``self.rows``."""
@@ -158,27 +150,24 @@ class GenotypeMatrix:
         return int(sizes[0]), totals[:, 0]
 
     def with_common_markers(self, min_maf: float) -> "GenotypeMatrix":
-        """Only the markers of at least ``min_maf`` among the rows, with their ``minor_count``."""
+        """Only the markers whose minor allele has at least this frequency among the rows."""
         n, alleles = self.allele_totals()
-        minor = np.minimum(alleles, 2 * n - alleles)
-        counted = replace(self, markers=self.markers.assign(minor_count=minor))
-        return counted.with_markers(minor / max(2 * n, 1) >= min_maf)
+        return self.with_markers(np.minimum(alleles, 2 * n - alleles) / max(2 * n, 1) >= min_maf)
 
-    def cross_products(self, extra: str, n_extra: int) -> np.ndarray:
-        """``A'A``, where ``A`` is the dosages followed by the SQL array ``extra``.
+    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
+        """``X'X`` times ``vectors``, for the dosages ``X``, in one pass."""
+        dosages_only = self.with_rows(self.rows.select("alleles"))
+        return dosages_only.sum(lambda _, dosages: dosages.T @ (dosages @ vectors), vectors.shape)
 
-        With whole numbers in ``extra`` every sum is exact, and so the same in every run.
-        """
-        width = len(self.markers) + n_extra
-        if width > _MAX_PRODUCT_COLUMNS:
-            raise ValueError(f"cross products of {width} columns are too large to hold")
+    def products_with(self, extra: str, n_extra: int) -> np.ndarray:
+        """``A'E``: ``E`` is the SQL array ``extra``, and ``A`` the dosages followed by ``E``."""
 
         def term(rows: pa.RecordBatch, dosages: np.ndarray) -> np.ndarray:
-            columns = np.hstack([dosages, to_matrix(rows["extra"])])
-            return columns.T @ columns
+            values = to_matrix(rows["extra"])
+            return np.vstack([dosages.T @ values, values.T @ values])
 
         needed = self.rows.selectExpr("alleles", f"CAST({extra} AS array<double>) AS extra")
-        return self.with_rows(needed).sum(term, (width, width))
+        return self.with_rows(needed).sum(term, (len(self.markers) + n_extra, n_extra))
 
     def times(self, weights: np.ndarray, extra: str = "array(1)") -> DataFrame:
         """The samples' columns and ``scores``: dosages and then ``extra``, times ``weights``."""

@@ -12,6 +12,7 @@ from cohortscan.operators.cohorts import (
     CohortPair,
     arm_members,
     audit_pairs,
+    cohort_digests,
     common_origin,
     match_controls,
     members_of,
@@ -71,22 +72,42 @@ def cohort_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_calls(
-    spark: SparkSession, data_dir: str, *, cohort: str = MIGRAINE.cases, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohort: str = MIGRAINE.cases,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write out one cohort's identified calls with their dosage, for sharing or follow-up work."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = members_of(biobank.table("cohort_members"), cohort)
-    extract = restrict_to(dosed_calls(biobank.table(GENOTYPE_TABLE), "run_id"), members)
+    extract = restrict_to(dosed_calls(biobank.calls(), "run_id"), members)
     return write_table(extract, f"{output_folder(spark, out_dir, 'extract')}/calls")
 
 
+def _counted_inputs(biobank: Biobank) -> DataFrame:
+    """What each cohort's counts depend on. Parquet knows the number of calls without a scan."""
+    digests = cohort_digests(biobank.table("cohort_members"))
+    calls = f"{biobank.genotype_table}, {biobank.calls().count()} calls"
+    return digests.withColumn("calls", F.lit(calls))
+
+
 def cohort_allele_counts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store allele counts by cohort, so that any two can be compared without reading genotypes."""
-    biobank = Biobank(spark, data_dir)
-    counts = cohort_frequencies(biobank.table(GENOTYPE_TABLE), biobank.table("cohort_members"))
-    return write_split(counts, f"{output_folder(spark, out_dir, 'counts')}/counts", "cohort_id")
+    biobank = Biobank(spark, data_dir, genotypes)
+    listings, folder = biobank.table("cohort_members"), output_folder(spark, out_dir, "counts")
+    inputs = materialize(_counted_inputs(biobank))
+    counts = cohort_frequencies(biobank.calls(), listings)
+    stored = write_split(counts, f"{folder}/counts", "cohort_id")
+    inputs.write.parquet(f"{folder}/inputs")
+    return stored
 
 
 def study_from_stored_counts(
@@ -94,19 +115,25 @@ def study_from_stored_counts(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Compare two cohorts from the stored allele counts in ``out_dir``, without reading genotypes.
 
     The counts are stored first if they aren't there. Further studies read only two cohorts of them.
+    If calls were added or either cohort's members changed since, it raises ``ValueError``.
     """
-    common_origin(Biobank(spark, data_dir).table("cohorts"), cohorts)
-    folder = output_folder(spark, out_dir, "counts")
-    if Files(spark).exists(f"{folder}/counts/_SUCCESS"):
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
+    common_origin(biobank.table("cohorts"), cohorts)
+    Arms.of(arm_members(biobank.table("cohort_members"), cohorts)).require_both()
+    if Files(spark).exists(f"{folder}/inputs/_SUCCESS"):
+        needed = _counted_inputs(biobank).where(F.col("cohort_id").isin(*cohorts))
+        if not needed.subtract(spark.read.parquet(f"{folder}/inputs")).isEmpty():
+            raise ValueError(f"the counts in {folder} are out of date; store them in a new folder")
         counts = read_split(spark, f"{folder}/counts", "cohort_id")
     else:
-        counts = cohort_allele_counts(spark, data_dir, out_dir=folder)
+        counts = cohort_allele_counts(spark, data_dir, genotypes=genotypes, out_dir=folder)
     return associate(pair_stored_counts(counts, cohorts), options).selectExpr(*RESULT_COLUMNS)
 
 
@@ -144,15 +171,16 @@ def subsampled_frequencies(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     one_in: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Preview a study's panel frequencies from a repeatable draw of a tenth of each arm."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = arm_members(biobank.table("cohort_members"), cohorts)
     drawn = Arms.of(subsample_members(members, one_in, seed))
     markers = biobank.table("marker_panel").selectExpr("a_id AS variant_id")
-    labelled = drawn.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))
+    labelled = drawn.label(dosed_calls(biobank.calls()))
     counts = sum_alleles(one_per_sample(lookup_join(labelled, markers, "variant_id", "left_semi")))
     return markers.join(counts, "variant_id", "left").selectExpr(
         "variant_id",

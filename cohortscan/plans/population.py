@@ -9,6 +9,7 @@ from cohortscan.functions.loci import AUTOSOMES
 from cohortscan.operators import linkage, relatives
 from cohortscan.operators.cohorts import CohortPair, arm_members
 from cohortscan.operators.duplicates import near_duplicates
+from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.operators.models import Classifier, Components, area_under_curve
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.operators.relatives import Kinship
@@ -25,17 +26,22 @@ HELD_OUT = "sample_id % 5 = 0"
 
 
 def _sequenced_samples(biobank: Biobank) -> DataFrame:
-    return biobank.table(GENOTYPE_TABLE).select("sample_id").distinct()
+    return biobank.calls().select("sample_id").distinct()
 
 
 def _rare_carriers(biobank: Biobank, rule: Kinship) -> DataFrame:
-    calls, panel = biobank.table(GENOTYPE_TABLE), biobank.table("marker_panel")
+    calls, panel = biobank.calls(), biobank.table("marker_panel")
     return relatives.rare_variant_carriers(calls, panel, rule)
 
 
 def _panel_matrix(biobank: Biobank, samples: DataFrame, markers: str = "true") -> GenotypeMatrix:
     panel = biobank.table("marker_panel").where(markers)
-    return GenotypeMatrix.build(biobank.table(GENOTYPE_TABLE), panel, samples)
+    return GenotypeMatrix.build(biobank.calls(), panel, samples)
+
+
+def _packed_panel(biobank: Biobank) -> PackedPanel:
+    panel, participants = biobank.table("marker_panel"), biobank.table("participants")
+    return PackedPanel.build(biobank.calls(), panel, participants)
 
 
 def _report(spark: SparkSession, folder: str, **metrics: float | None) -> None:
@@ -43,24 +49,42 @@ def _report(spark: SparkSession, folder: str, **metrics: float | None) -> None:
     Files(spark).publish(f"{folder}/metrics.json", json.dumps(metrics))
 
 
-def related_pairs(spark: SparkSession, data_dir: str, *, rule: Kinship = Kinship()) -> DataFrame:
+def related_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    rule: Kinship = Kinship(),
+) -> DataFrame:
     """Find likely relatives by the rare variants they share; a study assumes there are none."""
-    carriers = materialize(_rare_carriers(Biobank(spark, data_dir), rule))
+    carriers = materialize(_rare_carriers(Biobank(spark, data_dir, genotypes), rule))
     return relatives.with_sharing(relatives.related(carriers, rule), carriers)
 
 
-def family_clusters(spark: SparkSession, data_dir: str, *, rule: Kinship = Kinship()) -> DataFrame:
+def family_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    rule: Kinship = Kinship(),
+) -> DataFrame:
     """Group the sequenced samples into families through chains of likely relatives."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     pairs = relatives.related(_rare_carriers(biobank, rule), rule)
     return relatives.families(_sequenced_samples(biobank), pairs)
 
 
 def unrelated_subset(
-    spark: SparkSession, data_dir: str, *, rule: Kinship = Kinship(), out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    rule: Kinship = Kinship(),
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Select a large set of mutually unrelated samples and save it as the cohort 'unrelated'."""
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "unrelated")
+    biobank = Biobank(spark, data_dir, genotypes)
+    folder = output_folder(spark, out_dir, "unrelated")
     pairs = relatives.related(_rare_carriers(biobank, rule), rule)
     choice = relatives.choose_unrelated(_sequenced_samples(biobank), pairs)
     samples = write_table(choice, f"{folder}/samples")
@@ -69,30 +93,32 @@ def unrelated_subset(
     return samples
 
 
-def duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_samples(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Find the same person, or identical twins, under two ids; they would count twice."""
-    return near_duplicates(Biobank(spark, data_dir).table(GENOTYPE_TABLE))
+    return near_duplicates(Biobank(spark, data_dir, genotypes).calls())
 
 
-def marker_ld(spark: SparkSession, data_dir: str, *, window: int = 500_000) -> DataFrame:
+def marker_ld(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE, window: int = 500_000
+) -> DataFrame:
     """Correlate nearby panel markers over all participants, to tell one signal from several."""
-    biobank = Biobank(spark, data_dir)
-    matrix = _panel_matrix(biobank, biobank.table("participants").select("sample_id"))
-    return linkage.correlate_nearby(matrix, window).drop("r2")
+    panel = _packed_panel(Biobank(spark, data_dir, genotypes))
+    return linkage.correlate_nearby(panel, window).drop("r2")
 
 
 def ld_pruning(
     spark: SparkSession,
     data_dir: str,
     *,
+    genotypes: str = GENOTYPE_TABLE,
     min_maf: float = 0.01,
     window: int = 500_000,
     max_r2: float = 0.2,
 ) -> DataFrame:
     """Choose a set of nearly independent panel markers, preferring the commonest."""
-    biobank = Biobank(spark, data_dir)
-    matrix = _panel_matrix(biobank, biobank.table("participants").select("sample_id"))
-    common = matrix.materialized().with_common_markers(min_maf)
+    common = _packed_panel(Biobank(spark, data_dir, genotypes)).common(min_maf)
     links = linkage.correlate_nearby(common, window).where(f"r2 > {max_r2}D")
     return linkage.prune(common, links)
 
@@ -101,6 +127,7 @@ def ancestry_components(
     spark: SparkSession,
     data_dir: str,
     *,
+    genotypes: str = GENOTYPE_TABLE,
     count: int = 3,
     min_maf: float = 0.05,
     out_dir: str | None = None,
@@ -109,7 +136,7 @@ def ancestry_components(
 
     ``model.json`` holds the frequencies and loadings; ``Components.load`` projects new samples.
     """
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     participants = biobank.table("participants").select("sample_id")
     sequenced = participants.join(_sequenced_samples(biobank), "sample_id", "left_semi")
     matrix = _panel_matrix(biobank, sequenced, f"chrom IN {AUTOSOMES}").materialized()
@@ -118,24 +145,31 @@ def ancestry_components(
     return model.project(matrix)
 
 
-def _learn_and_predict(biobank: Biobank, samples: DataFrame, label: str, folder: str) -> DataFrame:
+def _learn_and_predict(
+    biobank: Biobank, samples: DataFrame, label: str, min_maf: float, folder: str
+) -> DataFrame:
     marked = samples.selectExpr("*", f"{HELD_OUT} AS held_out")
     matrix = _panel_matrix(biobank, marked).materialized()
-    model = Classifier.fit(matrix, f"IF(held_out, NULL, {label})")
+    model = Classifier.fit(matrix, f"IF(held_out, NULL, {label})", min_maf)
     model.save(biobank.spark, f"{folder}/model.json")
     return model.predict(matrix)
 
 
 def ancestry_classifier(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    min_maf: float = 0,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Learn ancestry from panel markers and predict it for everyone, labelled or not.
 
     Writes ``model.json`` for ``Classifier.load``, and the held-out accuracy to ``metrics.json``.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "ancestry")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "ancestry")
     participants = biobank.table("participants").select("sample_id", "ancestry")
-    predicted = _learn_and_predict(biobank, participants, "ancestry", folder).selectExpr(
+    predicted = _learn_and_predict(biobank, participants, "ancestry", min_maf, folder).selectExpr(
         "sample_id", "ancestry", "held_out", "prediction AS predicted_ancestry", "confidence"
     )
     predictions = write_table(predicted, f"{folder}/predictions")
@@ -145,17 +179,23 @@ def ancestry_classifier(
 
 
 def case_risk_model(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    min_maf: float = 0,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Learn the joint effect of the panel markers on case status, and give each member a risk.
 
     Writes ``model.json`` for ``Classifier.load``, and the held-out area under the ROC curve to
     ``metrics.json``. Without anyone to learn from, every risk is one half.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "risk")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "risk")
     members = arm_members(biobank.table("cohort_members"), cohorts, disjoint=True)
     risk = "coalesce(probabilities['true'], 1 - probabilities['false'], 0.5D) AS risk"
-    predicted = _learn_and_predict(biobank, members, "is_case", folder)
+    predicted = _learn_and_predict(biobank, members, "is_case", min_maf, folder)
     predictions = write_table(
         predicted.selectExpr("sample_id", "is_case", "held_out", risk), f"{folder}/predictions"
     )

@@ -14,57 +14,73 @@ from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 
-def variant_loci(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_loci(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """List the called variants with their loci, the autosomal ones numbered in genome order."""
-    calls = Biobank(spark, data_dir).table(GENOTYPE_TABLE)
+    calls = Biobank(spark, data_dir, genotypes).calls()
     return with_genome_rank(dosed_calls(calls).select("variant_id").distinct())
 
 
-def variant_qc(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_qc(spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE) -> DataFrame:
     """Measure each variant's genotype counts, heterozygote deficit and call quality."""
-    return quality.profile_variants(Biobank(spark, data_dir).table(GENOTYPE_TABLE))
+    return quality.profile_variants(Biobank(spark, data_dir, genotypes).calls())
 
 
 def hardy_weinberg_exact(
-    spark: SparkSession, data_dir: str, *, cohort: str = MYOPIA.controls
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohort: str = MYOPIA.controls,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Test a cohort's autosomal variants for the equilibrium that a study's fit assumes."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = members_of(biobank.table("cohort_members"), cohort)
-    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members).where(is_autosomal())
+    tallies = tally_genotypes(biobank.calls(), members).where(is_autosomal())
     return hardy_weinberg_test(quality.count_genotypes(tallies, members.count()))
 
 
-def sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_qc(spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE) -> DataFrame:
     """Profile each sequenced sample and flag odd heterozygosity, a sign of contamination."""
-    return quality.profile_samples(Biobank(spark, data_dir).table(GENOTYPE_TABLE))
+    return quality.profile_samples(Biobank(spark, data_dir, genotypes).calls())
 
 
-def sex_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def sex_check(spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE) -> DataFrame:
     """Compare each participant's recorded sex with their X calls, to find swapped samples."""
-    biobank = Biobank(spark, data_dir)
-    return quality.infer_sex(biobank.table(GENOTYPE_TABLE), biobank.table("participants"))
+    biobank = Biobank(spark, data_dir, genotypes)
+    return quality.infer_sex(biobank.calls(), biobank.table("participants"))
 
 
 def sex_chromosome_frequencies(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Compute X and Y frequencies over true chromosome copies, which the standard table ignores."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     sexes = biobank.table("participants").select("sample_id", "sex")
     members = arm_members(biobank.table("cohort_members"), cohorts).join(sexes, "sample_id")
-    return ploidy_aware_frequencies(biobank.table(GENOTYPE_TABLE), members)
+    return ploidy_aware_frequencies(biobank.calls(), members)
 
 
-def replicate_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_concordance(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Compare each repeated run of a sample with the one before, to see how reliable calls are."""
-    return quality.compare_replicates(Biobank(spark, data_dir).table(GENOTYPE_TABLE))
+    return quality.compare_replicates(Biobank(spark, data_dir, genotypes).calls())
 
 
 def centre_effect_scan(
-    spark: SparkSession, data_dir: str, *, min_maf: float = DEFAULT_MIN_MAF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    min_maf: float = DEFAULT_MIN_MAF,
 ) -> DataFrame:
     """Compare each recruiting centre's frequencies with the rest, to find technical artefacts."""
-    biobank = Biobank(spark, data_dir)
-    calls, participants = biobank.table(GENOTYPE_TABLE), biobank.table("participants")
+    biobank = Biobank(spark, data_dir, genotypes)
+    calls, participants = biobank.calls(), biobank.table("participants")
     return quality.compare_centres(calls, participants, min_maf)

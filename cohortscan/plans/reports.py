@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.functions.loci import with_locus
-from cohortscan.operators import linkage, results
+from cohortscan.functions.loci import AUTOSOMES, with_locus
+from cohortscan.operators import fine_mapping, linkage, results
 from cohortscan.operators.genes import with_nearest_gene
-from cohortscan.operators.panel import GenotypeMatrix
+from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points, on_autosomes, thin
 from cohortscan.operators.ranking import DEFAULT_SEED, draw
 from cohortscan.operators.scans import score_samples
@@ -166,25 +166,63 @@ def replication_check(
     )
 
 
-def polygenic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def polygenic_scores(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Give every participant a score per study, from the effect sizes of its signal variants."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     weights = results.signals(_variants(spark, data_dir)).where("beta IS NOT NULL")
-    return score_samples(biobank.table(GENOTYPE_TABLE), biobank.table("participants"), weights)
+    return score_samples(biobank.calls(), biobank.table("participants"), weights)
 
 
 def ld_clumping(
-    spark: SparkSession, data_dir: str, *, window: int = 250_000, min_r2: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    window: int = 250_000,
+    min_r2: float = 0.5,
 ) -> DataFrame:
     """Group each study's correlated signal markers into clumps, each led by its strongest."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     panel = biobank.table("marker_panel")
     signals = results.signals(_variants(spark, data_dir)).drop("beta", "se")
     candidates = materialize(signals.join(panel, signals.variant_id == panel.a_id))
-    matrix = GenotypeMatrix.build(
-        biobank.table(GENOTYPE_TABLE),
+    packed = PackedPanel.build(
+        biobank.calls(),
         candidates.select(*panel.columns).distinct(),
-        biobank.table("participants").select("sample_id"),
+        biobank.table("participants"),
     )
-    links = linkage.correlate_nearby(matrix, window).where(f"r2 >= {min_r2}D")
+    links = linkage.correlate_nearby(packed, window).where(f"r2 >= {min_r2}D")
     return linkage.clump(candidates, links)
+
+
+def ld_score_regression(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    window: int = 1_000_000,
+    min_maf: float = 0.01,
+) -> DataFrame:
+    """Regress each study's statistics on how much variation each marker tags.
+
+    True signal spread over many variants shows as slope, and confounding as an intercept above 1.
+    """
+    biobank = Biobank(spark, data_dir, genotypes)
+    markers = biobank.table("marker_panel").where(f"chrom IN {AUTOSOMES}")
+    panel = PackedPanel.build(biobank.calls(), markers, biobank.table("participants"))
+    scores = linkage.ld_scores(panel.common(min_maf), window)
+    return linkage.regress_on_ld(_variants(spark, data_dir), scores)
+
+
+def credible_sets(
+    spark: SparkSession, data_dir: str, *, max_gap: int = 500_000, coverage: float = 0.95
+) -> DataFrame:
+    """Name the fewest variants of each significant locus that probably hold its causal one."""
+    return fine_mapping.credible_variants(_variants(spark, data_dir), max_gap, coverage)
+
+
+def colocalization(spark: SparkSession, data_dir: str, *, max_gap: int = 500_000) -> DataFrame:
+    """Tell for each significant locus whether two studies' signals share their causal variant."""
+    return fine_mapping.shared_causes(_variants(spark, data_dir), max_gap)

@@ -18,6 +18,7 @@ from cohortscan.operators.frequencies import (
 )
 from cohortscan.operators.genes import burden_test, estimate_carriers
 from cohortscan.operators.genotypes import tally_genotypes
+from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.operators.mixed_model import learn_background, scan_against_background
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.operators.permutations import permutation_test
@@ -30,6 +31,7 @@ from cohortscan.operators.scans import (
     mantel_haenszel,
 )
 from cohortscan.operators.summaries import latest_revisions, pool_controls
+from cohortscan.operators.two_markers import given_leads, interactions
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
 from cohortscan.sources.outputs import write_split
 from cohortscan.sources.results_csv import RESULT_COLUMNS
@@ -55,12 +57,16 @@ def _autosomal_markers(biobank: Biobank) -> DataFrame:
 
 
 def one_arm_variants(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Give finite Firth estimates to the variants that a study drops as only one arm has them."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
-    frequencies = frequency_table(biobank.table(GENOTYPE_TABLE), arms, carried_in="one")
+    frequencies = frequency_table(biobank.calls(), arms, carried_in="one")
     return associate(frequencies, ScanOptions(min_maf=0, firth=True)).selectExpr(*RESULT_COLUMNS)
 
 
@@ -68,6 +74,7 @@ def phenome_wide_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -75,8 +82,8 @@ def phenome_wide_scan(
 
     Variants below the frequency gate have no rows.
     """
-    biobank = Biobank(spark, data_dir)
-    calls, participants = biobank.table(GENOTYPE_TABLE), biobank.table("participants")
+    biobank = Biobank(spark, data_dir, genotypes)
+    calls, participants = biobank.calls(), biobank.table("participants")
     frequencies = frequencies_by_diagnosis(calls, participants)
     overall = "(n_cases * freq_cases + n_controls * freq_controls) / (n_cases + n_controls)"
     results = associate(frequencies.where(passes_gate(overall, options.min_maf)), options)
@@ -91,24 +98,29 @@ def sex_stratified_scan(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
 ) -> DataFrame:
     """Fit women and men apart and test whether each variant's effect differs between them."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     sexes = biobank.table("participants").where("sex IN ('F', 'M')").select("sample_id", "sex")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts).join(sexes, "sample_id"))
-    labelled = arms.label(dosed_calls(biobank.table(GENOTYPE_TABLE)))
+    labelled = arms.label(dosed_calls(biobank.calls()))
     counts = count_by_stratum(labelled, arms.members, "sex")
     return contrast_sexes(associate(to_frequencies(counts), options))
 
 
 def ancestry_stratified_scan(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Test each variant within ancestry groups, so that ancestry can't pass for association."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = _disjoint_members(biobank, cohorts, "ancestry").where("ancestry IS NOT NULL")
-    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), members)
+    tallies = tally_genotypes(biobank.calls(), members)
     return mantel_haenszel(count_by_stratum(tallies, members, "ancestry"))
 
 
@@ -117,14 +129,15 @@ def external_control_scan(
     data_dir: str,
     *,
     cohort: str = GOUT.cases,
+    genotypes: str = GENOTYPE_TABLE,
     trait: str = "gout",
     options: ScanOptions = ScanOptions(),
 ) -> DataFrame:
     """Test in-house cases against the pooled controls that partner sites share as frequencies."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = members_of(biobank.table("cohort_members"), cohort)
     arms = Arms.of(members.selectExpr("*", "true AS is_case", "false AS is_control"))
-    cases = count_alleles(biobank.table(GENOTYPE_TABLE), arms).selectExpr(
+    cases = count_alleles(biobank.calls(), arms).selectExpr(
         "variant_id",
         f"{arms.n_cases}L AS n_cases",
         "try_divide(alleles_cases, 2 * n_cases) AS freq_cases",
@@ -135,28 +148,38 @@ def external_control_scan(
 
 
 def gene_burden_scan(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Pool rare loss-of-function variants by gene and compare the arms' carriers."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     arms = Arms.of(_disjoint_members(biobank, cohorts))
-    burden = burden_test(biobank.table(GENOTYPE_TABLE), arms, biobank.table("variant_annotations"))
+    burden = burden_test(biobank.calls(), arms, biobank.table("variant_annotations"))
     named = burden.join(biobank.table("genes"), "gene_id", "left")
     return named.select("gene_id", "symbol", *burden.columns[1:])
 
 
-def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gene_carriers(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Estimate each gene's carriers by kind of variant, to see whether a study is feasible."""
-    biobank = Biobank(spark, data_dir)
-    return estimate_carriers(biobank.table(GENOTYPE_TABLE), biobank.table("variant_annotations"))
+    biobank = Biobank(spark, data_dir, genotypes)
+    return estimate_carriers(biobank.calls(), biobank.table("variant_annotations"))
 
 
 def observed_genotype_scan(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Set frequency-only estimates beside those from genotypes, to see where they mislead."""
-    biobank = Biobank(spark, data_dir)
-    return compare_fits(biobank.table(GENOTYPE_TABLE), Arms.of(_disjoint_members(biobank, cohorts)))
+    biobank = Biobank(spark, data_dir, genotypes)
+    return compare_fits(biobank.calls(), Arms.of(_disjoint_members(biobank, cohorts)))
 
 
 def rare_variant_exact_test(
@@ -164,12 +187,13 @@ def rare_variant_exact_test(
     data_dir: str,
     *,
     cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
     max_carrier_percent: float = 1,
 ) -> DataFrame:
     """Test the carrier counts of rare variants exactly, where large-sample scores fail."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     arms = Arms.of(_disjoint_members(biobank, cohorts))
-    tallies = tally_genotypes(biobank.table(GENOTYPE_TABLE), arms.members)
+    tallies = tally_genotypes(biobank.calls(), arms.members)
     carriers = tallies.groupBy("variant_id").agg(
         F.expr("sum(IF(is_case, n_het + n_hom, 0)) AS case_carriers"),
         F.expr("sum(IF(is_control, n_het + n_hom, 0)) AS control_carriers"),
@@ -183,14 +207,15 @@ def permutation_scan(
     data_dir: str,
     *,
     cohorts: CohortPair = MIGRAINE,
+    genotypes: str = GENOTYPE_TABLE,
     min_maf: float = COMMON_MAF,
     draws: int = 999,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate per-marker and study-wide p-values of common markers by reshuffling case labels."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     matrix = GenotypeMatrix.build(
-        biobank.table(GENOTYPE_TABLE),
+        biobank.calls(),
         biobank.table("marker_panel"),
         _disjoint_members(biobank, cohorts).drop("is_control"),
     )
@@ -198,13 +223,18 @@ def permutation_scan(
 
 
 def covariate_adjusted_scan(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, min_maf: float = COMMON_MAF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    min_maf: float = COMMON_MAF,
 ) -> DataFrame:
     """Refit common autosomal markers with sex, birth year and ancestry as covariates."""
-    biobank = Biobank(spark, data_dir)
+    biobank = Biobank(spark, data_dir, genotypes)
     members = materialize(_disjoint_members(biobank, cohorts, *COVARIATES))
     return adjusted_fits(
-        biobank.table(GENOTYPE_TABLE), _autosomal_markers(biobank), members, min_maf
+        biobank.calls(), _autosomal_markers(biobank), members, min_maf
     )
 
 
@@ -213,18 +243,47 @@ def mixed_model_scan(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     min_maf: float = 0,
     background_maf: float = 0.01,
 ) -> DataFrame:
     """Test every variant with relatives kept in, adjusting for each sample's genetic background.
 
-    The background rests on the autosomal panel markers of at least ``background_maf``. The model is
-    linear, so it suits arms of similar size; for rare diseases prefer the Firth or exact tests.
+    The background rests on the autosomal panel markers of at least ``background_maf``.
+    ``log10p`` stays calibrated for rare variants and unbalanced arms; ``beta / se`` there does not.
     """
-    biobank = Biobank(spark, data_dir)
-    calls = biobank.table(GENOTYPE_TABLE)
+    biobank = Biobank(spark, data_dir, genotypes)
+    calls = biobank.calls()
     members = _disjoint_members(biobank, cohorts, *COVARIATES)
     matrix = GenotypeMatrix.build(calls, _autosomal_markers(biobank), members).materialized()
     background = learn_background(matrix.with_common_markers(background_maf))
     log.info("the panel explains %.1f%% of the variance", 100 * background.heritability)
     return scan_against_background(calls, background, min_maf)
+
+
+def conditional_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    max_gap: int = 500_000,
+) -> DataFrame:
+    """Retest each locus's panel markers given its lead variant, to find independent signals."""
+    biobank = Biobank(spark, data_dir, genotypes)
+    markers, members = biobank.table("marker_panel"), _disjoint_members(biobank, cohorts)
+    return given_leads(PackedPanel.build(biobank.calls(), markers, members), max_gap)
+
+
+def epistasis_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    min_maf: float = COMMON_MAF,
+) -> DataFrame:
+    """Test every pair of common autosomal markers for a joint effect beyond their own."""
+    biobank = Biobank(spark, data_dir, genotypes)
+    markers, members = _autosomal_markers(biobank), _disjoint_members(biobank, cohorts)
+    return interactions(PackedPanel.build(biobank.calls(), markers, members).common(min_maf))

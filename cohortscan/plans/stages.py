@@ -19,28 +19,30 @@ from cohortscan.plans.studies import Study
 from cohortscan.sources import results_csv
 from cohortscan.sources.results_csv import RESULT_COLUMNS
 from cohortscan.sources.scratch import output_folder
-from cohortscan.sources.tables import Biobank
+from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 _LINE = ("file_name", "line_id")
 
 
-def _study(spark: SparkSession, data_dir: str, cohorts: CohortPair) -> Study:
-    return Study.open(Biobank(spark, data_dir), cohorts)
-
-
-def genotype_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def genotype_scan(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Read the three columns of the genotype table that a study needs."""
-    return Biobank(spark, data_dir).genotypes()
+    return Biobank(spark, data_dir, genotypes).genotypes()
 
 
-def identified_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def identified_calls(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Keep the calls that name a variant."""
-    return frequencies.identified(genotype_scan(spark, data_dir))
+    return frequencies.identified(genotype_scan(spark, data_dir, genotypes=genotypes))
 
 
-def call_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_dosages(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Turn each identified call into its number of ALT copies."""
-    return frequencies.dosed_calls(genotype_scan(spark, data_dir))
+    return frequencies.dosed_calls(genotype_scan(spark, data_dir, genotypes=genotypes))
 
 
 def cohort_ids(
@@ -57,13 +59,21 @@ def cohort_ids(
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort's members and alleles, the denominators of its frequencies."""
-    sizes = cohort_tools.cohort_sizes(Biobank(spark, data_dir).table("cohort_members"))
-    return sizes.selectExpr("*", "2 * cohort_size AS n_alleles")
+    biobank = Biobank(spark, data_dir)
+    sizes = cohort_tools.cohort_sizes(biobank.table("cohort_members"))
+    every = sizes.join(biobank.table("cohorts").select("cohort_id"), "cohort_id", "full")
+    return every.fillna(0).selectExpr("*", "2 * cohort_size AS n_alleles")
 
 
-def cohort_audit(spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA) -> DataFrame:
+def cohort_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+) -> DataFrame:
     """Check that two cohorts can be compared, and report their sizes and overlap in one row."""
-    study = _study(spark, data_dir, cohorts)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
     return study.arms.members.agg(
         F.lit(study.title).alias("title"),
         F.expr("count_if(is_case) AS n_cases"),
@@ -72,25 +82,36 @@ def cohort_audit(spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MY
     )
 
 
-def allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def allele_counts(
+    spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
+) -> DataFrame:
     """Sum the ALT alleles of each variant in each cohort."""
-    listings = Biobank(spark, data_dir).table("cohort_members")
-    return frequencies.count_by_cohort(genotype_scan(spark, data_dir), listings)
+    biobank = Biobank(spark, data_dir, genotypes)
+    return frequencies.count_by_cohort(biobank.genotypes(), biobank.table("cohort_members"))
 
 
 def paired_allele_counts(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Set the two arms' allele counts side by side, for the variants that both carry."""
-    study = _study(spark, data_dir, cohorts)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
     return frequencies.count_alleles(study.calls, study.arms).where(frequencies.CARRIED_IN["both"])
 
 
 def pooled_frequency(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Add the ALT frequency over both arms to a study's frequency table."""
-    return association.with_pooled_frequency(_study(spark, data_dir, cohorts).frequencies())
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
+    return association.with_pooled_frequency(study.frequencies())
 
 
 def control_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +126,12 @@ def maf_gate(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     min_maf: float = DEFAULT_MIN_MAF,
 ) -> DataFrame:
     """Say for each variant of a study whether it is common enough to be tested."""
-    screened = association.screen(_study(spark, data_dir, cohorts).frequencies(), min_maf)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
+    screened = association.screen(study.frequencies(), min_maf)
     return screened.select("variant_id", "pooled_freq", "status")
 
 
@@ -117,10 +140,12 @@ def effect_sizes(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     min_maf: float = DEFAULT_MIN_MAF,
 ) -> DataFrame:
     """Fit each variant of a study, showing the intercept and why a fit is missing."""
-    screened = association.screen(_study(spark, data_dir, cohorts).frequencies(), min_maf)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
+    screened = association.screen(study.frequencies(), min_maf)
     fits = association.fit_plain(screened)
     return fits.select(*FREQUENCY_COLUMNS, "status", "alpha", "beta", "se")
 
@@ -130,27 +155,39 @@ def result_columns(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
 ) -> DataFrame:
     """Compute a study's eight result columns without writing any file."""
-    return _study(spark, data_dir, cohorts).results(options)
+    return Study.open(Biobank(spark, data_dir, genotypes), cohorts).results(options)
 
 
 def results_as_parts(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write a study's results as headerless CSV part files only, and return what they hold."""
     parts = f"{output_folder(spark, out_dir, 'study')}/results.parts"
-    results_csv.write_parts(result_columns(spark, data_dir, cohorts=cohorts), parts)
+    study = result_columns(spark, data_dir, cohorts=cohorts, genotypes=genotypes)
+    results_csv.write_parts(study, parts)
     return results_csv.read_csv(spark, parts, header=False).drop("file_name")
 
 
 def results_as_file(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Write a study's results as one CSV file with a header, and return what it holds."""
     folder = output_folder(spark, out_dir, "study")
-    study = result_columns(spark, data_dir, cohorts=cohorts)
+    study = result_columns(spark, data_dir, genotypes=genotypes, cohorts=cohorts)
     path = results_csv.write_csv(study, folder, "results")
     return results_csv.read_csv(spark, path).drop("file_name")
 

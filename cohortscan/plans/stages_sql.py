@@ -26,7 +26,8 @@ CALL_DOSAGES = f"SELECT sample_id, variant_id, dosage FROM {CALLS}"
 COHORT_IDS = f"SELECT sample_id FROM ({COHORT_EXTRACTION}) WHERE cohort_id = 'ever_smokers'"
 
 COHORT_SIZES = f"""
-    SELECT cohort_id, count(*) AS cohort_size, 2 * count(*) AS n_alleles FROM {MEMBERS} GROUP BY ALL
+    SELECT cohort_id, count(sample_id) AS cohort_size, 2 * count(sample_id) AS n_alleles
+    FROM {MEMBERS} FULL JOIN cohorts USING (cohort_id) GROUP BY ALL
 """
 
 COHORT_AUDIT = f"""

@@ -3,22 +3,21 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.functions.calls import MIN_DEPTH, MIN_QUALITY
 from cohortscan.functions.loci import CHROMOSOMES, chromosome
-from cohortscan.operators import requests
+from cohortscan.operators import quality, requests
 from cohortscan.operators.association import ScanOptions, associate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, common_origin
 from cohortscan.operators.frequencies import frequency_table, sum_alleles, to_frequencies
-from cohortscan.operators.genotypes import assign_seats, pack, tally
-from cohortscan.operators.joins import fetch_few
+from cohortscan.operators.genotypes import assign_seats, pack, tally, tally_genotypes
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points
 from cohortscan.operators.requests import DEFAULT_OUT_NAME
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
+from cohortscan.plans.warehouse import genotype_ingest
 from cohortscan.sources import results_csv
 from cohortscan.sources.files import Files, require_plain_path
 from cohortscan.sources.outputs import to_file_name, write_table
@@ -43,13 +42,11 @@ class Study:
     arms: Arms
 
     @classmethod
-    def open(
-        cls, biobank: Biobank, cohorts: CohortPair, genotypes: str = GENOTYPE_TABLE
-    ) -> "Study":
+    def open(cls, biobank: Biobank, cohorts: CohortPair) -> "Study":
         """Raise ``CohortError`` unless both cohorts have members and share their databases."""
         origin = common_origin(biobank.table("cohorts"), cohorts)
         arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts)).require_both()
-        return cls(origin.title, biobank.genotypes(genotypes, origin.database), arms)
+        return cls(origin.title, biobank.genotypes(origin.database), arms)
 
     def frequencies(self) -> DataFrame:
         """The frequency table of the variants that both arms carry."""
@@ -79,7 +76,7 @@ def allele_frequencies(
     genotypes: str = GENOTYPE_TABLE,
 ) -> DataFrame:
     """Count both cohorts' ALT alleles into the frequency table, a study's costliest stage."""
-    return Study.open(Biobank(spark, data_dir), cohorts, genotypes).frequencies()
+    return Study.open(Biobank(spark, data_dir, genotypes), cohorts).frequencies()
 
 
 def case_control_study(
@@ -97,32 +94,53 @@ def case_control_study(
     Every variant that both arms carry has a row; its statistics are missing if it is too rare or
     can't be fitted. The headerless part files stay in ``<out_name>.parts``. Nothing is overwritten.
     """
-    study = Study.open(Biobank(spark, data_dir), cohorts, genotypes)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
     return publish(study.results(options), output_folder(spark, out_dir, "study"), out_name)
 
 
 def case_control_study_firth(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run a study of unbalanced cohorts with Firth's bias correction."""
     options = ScanOptions(firth=True)
-    return case_control_study(spark, data_dir, cohorts=cohorts, options=options, out_dir=out_dir)
+    return case_control_study(
+        spark, data_dir, cohorts=cohorts, genotypes=genotypes, options=options, out_dir=out_dir
+    )
 
 
 def case_control_study_firth_compat(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = GOUT, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run a study with the legacy Firth penalty, cut off after 21 steps, as earlier files were."""
     options = ScanOptions(firth=True, compat=True)
-    return case_control_study(spark, data_dir, cohorts=cohorts, options=options, out_dir=out_dir)
+    return case_control_study(
+        spark, data_dir, cohorts=cohorts, genotypes=genotypes, options=options, out_dir=out_dir
+    )
 
 
 def case_control_study_lrt_compat(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run a study with the legacy likelihood-ratio score and no gate, as published results were."""
     options = ScanOptions(min_maf=0, test="lrt", compat=True)
-    return case_control_study(spark, data_dir, cohorts=cohorts, options=options, out_dir=out_dir)
+    return case_control_study(
+        spark, data_dir, cohorts=cohorts, genotypes=genotypes, options=options, out_dir=out_dir
+    )
 
 
 def study_with_report(
@@ -138,19 +156,18 @@ def study_with_report(
 ) -> DataFrame:
     """Run a study, then make the titled and thinned Manhattan plot rows from its CSV.
 
-    The plot rows go to ``<out_name>.manhattan`` in genome order. They are returned with the
-    study's full-precision statistics in place of the CSV's 32-bit ones.
+    The plot rows go to ``<out_name>.manhattan`` in genome order. Their statistics are the CSV's.
     """
     folder = output_folder(spark, out_dir, "study")
-    study = Study.open(Biobank(spark, data_dir), cohorts, genotypes)
-    results = publish(study.results(options), folder, out_name)
+    study = Study.open(Biobank(spark, data_dir, genotypes), cohorts)
+    publish(study.results(options), folder, out_name)
 
     published = results_csv.read_csv(spark, f"{folder}/{out_name}.csv")
     points = manhattan_points(published, thinning, identity="variant_id")
     titled = points.drop("file_name").withColumn("title", F.lit(study.title))
     plotted = write_table(titled.orderBy(*GENOME_ORDER), f"{folder}/{out_name}.manhattan")
-    columns = ("title", "variant_id", "chrom", "bp")
-    return plotted.select(*columns).join(results, "variant_id").select(*columns, *STATISTICS)
+    statistics = (f"double({name}) AS {name}" for name in STATISTICS)
+    return plotted.selectExpr("title", "variant_id", "chrom", "bp", *statistics)
 
 
 def _members_by_rule(biobank: Biobank, cohorts: CohortPair) -> DataFrame:
@@ -176,6 +193,7 @@ def qc_filtered_study(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
     min_depth: int = MIN_DEPTH,
     min_quality: int = MIN_QUALITY,
@@ -187,8 +205,8 @@ def qc_filtered_study(
     ``<out_name>.exclusions`` counts the members and calls under the first rule that removed each,
     and the others under 'kept'.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "study")
-    calls, members = biobank.table(GENOTYPE_TABLE), materialize(_members_by_rule(biobank, cohorts))
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "study")
+    calls, members = biobank.calls(), materialize(_members_by_rule(biobank, cohorts))
     deep, confident = f"read_depth >= {min_depth}", f"quality >= {min_quality}"
     call_rules = Arms.of(members).label(calls).selectExpr(
         f"""CASE WHEN rule != 'kept' THEN rule
@@ -207,6 +225,42 @@ def qc_filtered_study(
     return publish(associate(frequencies, options).selectExpr(*RESULT_COLUMNS), folder, out_name)
 
 
+def ingest_qc_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    table: str = "checked_genotypes",
+    cohorts: CohortPair = MIGRAINE,
+    options: ScanOptions = ScanOptions(),
+    min_good_percent: int = 90,
+    out_name: str = DEFAULT_OUT_NAME,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load raw calls into ``table``, check its samples and variants, and study those that pass.
+
+    Samples fail by odd heterozygosity, and variants by too many calls of low quality. Both are
+    listed with the reason in ``<out_name>.exclusions``. Members of both cohorts are left out.
+    """
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "study")
+    members = Study.open(biobank, cohorts).arms.members.where("is_case != is_control")
+    genotype_ingest(spark, data_dir, genotypes=genotypes, table=table, out_dir=folder)
+
+    samples = quality.profile_samples(spark.table(table))
+    odd_samples = samples.where("het_outlier").selectExpr("sample_id", "'heterozygosity' AS reason")
+    poor = quality.poorly_called_variants(spark.table(table), min_good_percent)
+    listed = odd_samples.unionByName(
+        poor.selectExpr("variant_id", "'low_quality' AS reason"), allowMissingColumns=True
+    )
+    excluded = write_table(listed, f"{folder}/{out_name}.exclusions").select("variant_id").dropna()
+
+    arms = Arms.of(members.join(samples.where("NOT het_outlier"), "sample_id", "left_semi"))
+    tallies = tally_genotypes(spark.table(table), arms.require_both().members)
+    counts = sum_alleles(tallies).join(excluded, "variant_id", "left_anti")
+    results = associate(to_frequencies(counts, arms), options)
+    return publish(results.selectExpr(*RESULT_COLUMNS), folder, out_name)
+
+
 def _validated_requests(biobank: Biobank) -> DataFrame:
     return requests.validate(*map(biobank.table, ("study_requests", "cohorts", "cohort_members")))
 
@@ -219,36 +273,38 @@ def study_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_studies(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run every valid request with its own cohorts and options, all on one scan of the calls.
 
     Each gets a file ``request-<id>-<out_name>.csv``, so equal names don't collide. The table
     ``verdicts`` says why the others were rejected.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "requests")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "requests")
     out_name = F.substring(to_file_name("out_name"), 1, _LONGEST_OUT_NAME)
     named = _validated_requests(biobank).withColumn(
         "file", F.concat_ws("-", F.lit("request"), "request_id", out_name)
     )
     verdicts = write_table(named, f"{folder}/verdicts")
-    file_names = []
-    for request in fetch_few(verdicts.select("request_id", "verdict", "file"), "requests"):
-        if request.verdict == "ok":
-            file_names.append(request.file)
-        else:
-            log.warning("request %d rejected: %s", request.request_id, request.verdict)
+    for request in verdicts.where("verdict != 'ok'").toLocalIterator():
+        log.warning("request %d rejected: %s", request.request_id, request.verdict)
+    accepted = verdicts.where("verdict = 'ok'")
 
     frequencies = requests.request_frequencies(
-        biobank.table(GENOTYPE_TABLE),
+        biobank.calls(),
         biobank.table("cohort_members"),
-        verdicts.where("verdict = 'ok'"),
+        accepted,
         carry=["file"],
     )
     fits = requests.associate_as_requested(frequencies)
     results = write_table(
         fits.selectExpr("request_id", *RESULT_COLUMNS, "file"), f"{folder}/results.parquet"
     )
+    file_names = (request.file for request in accepted.toLocalIterator())
     results_csv.write_csv_set(results, folder, F.col("file"), always=file_names)
     return results.drop("file")
 
@@ -265,37 +321,44 @@ class ResumableStudy:
         biobank: Biobank,
         folder: str,
         cohorts: CohortPair,
-        genotypes: str = GENOTYPE_TABLE,
         options: ScanOptions = ScanOptions(),
     ):
         """Start a study in ``folder`` or take one up. Raises if it began with other settings."""
-        self._study = Study.open(biobank, cohorts, genotypes)
+        self._study = Study.open(biobank, cohorts)
         self._options = options
         self._folder = folder
         self._files = Files(biobank.spark)
+        unit = F.when(chromosome().isin(*CHROMOSOMES), chromosome()).otherwise(OTHER_CONTIGS)
+        self._frequencies = StoredTable(biobank.spark, f"{folder}/frequencies", bucket=unit)
         self._table = StoredTable(biobank.spark, f"{folder}/results")
         inputs = {
             "cohorts": list(cohorts),
             "members": self._study.arms.digest,
-            "genotypes": genotypes,
+            "genotypes": biobank.genotype_table,
         }
         require_settings(biobank.spark, folder, inputs | asdict(options))
 
     def pending(self) -> list[str]:
         """The units that aren't complete."""
-        complete = {unit for load in self._table.loads() for unit in load.split(",")}
+        complete = self._table.loads()
         return [unit for unit in WORK_UNITS if unit not in complete]
 
-    def advance(self, units_per_step: int = 1, max_steps: int | None = None) -> None:
-        """Work on pending units, committing after each step.
+    def advance(self, units_per_scan: int = len(WORK_UNITS), max_units: int | None = None) -> None:
+        """Fit and commit pending units one by one.
 
-        A step scans the calls for its units. Calls that are stored by chromosome or sorted by
-        variant make that cheap; otherwise fewer, larger steps save scans.
+        The frequencies of ``units_per_scan`` units are counted in one scan and saved, so no
+        finished scan is repeated either. Calls that are stored by chromosome make a scan per unit
+        cheap.
         """
-        for units in list(batched(self.pending(), units_per_step))[:max_steps]:
-            self._table.upsert(",".join(units), self._results_of(units), split_by="unit")
-
-    def _results_of(self, units: Sequence[str]) -> DataFrame:
+        for unit in self.pending()[:max_units]:
+            counted = {name for load in self._frequencies.loads() for name in load.split(",")}
+            if unit not in counted:
+                units = [name for name in WORK_UNITS if name not in counted][:units_per_scan]
+                self._frequencies.upsert(",".join(units), self._frequencies_of(units))
+            fits = associate(self._frequencies.read([unit]), self._options)
+            self._table.upsert(unit, fits.select(chromosome().alias("chrom"), *RESULT_COLUMNS))
+
+    def _frequencies_of(self, units: Sequence[str]) -> DataFrame:
         def on_any(names: Sequence[str]) -> str:
             tests = (f"startswith(a_id, '{name}_') OR a_id = '{name}'" for name in names)
             return " OR ".join(["false", *tests])
@@ -303,10 +366,7 @@ class ResumableStudy:
         wanted = on_any(units)
         if OTHER_CONTIGS in units:
             wanted = f"NOT ({on_any([name for name in CHROMOSOMES if name not in units])})"
-        study = Study(self._study.title, self._study.calls.where(wanted), self._study.arms)
-        located = study.results(self._options).select(chromosome().alias("chrom"), "*")
-        unit = f"IF(chrom IN {CHROMOSOMES}, chrom, '{OTHER_CONTIGS}')"
-        return located.selectExpr("*", f"{unit} AS unit")
+        return frequency_table(self._study.calls.where(wanted), self._study.arms)
 
     def publish(self, out_name: str = DEFAULT_OUT_NAME) -> DataFrame:
         """Write ``<out_name>.csv`` unless it is there, and return the results. All must be done."""
@@ -328,18 +388,17 @@ def resumable_study(
     cohorts: CohortPair = MIGRAINE,
     genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
-    units_per_step: int = 13,
+    units_per_scan: int = len(WORK_UNITS),
     out_name: str = DEFAULT_OUT_NAME,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run a long study a few chromosomes at a time; call it again on ``out_dir`` after a stop.
+    """Run a long study one chromosome at a time; call it again on ``out_dir`` after a stop.
 
-    After each step the study is closed and taken up again from its saved progress, so a restart
-    follows the very path of an uninterrupted run.
+    Half-way the study is closed and taken up again from its saved progress, so a restart follows
+    the very path of an uninterrupted run.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "study")
-    while True:
-        study = ResumableStudy(biobank, folder, cohorts, genotypes, options)
-        study.advance(units_per_step, max_steps=1)
-        if not study.pending():
-            return study.publish(out_name)
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "study")
+    for max_units in (len(WORK_UNITS) // 2, None):
+        study = ResumableStudy(biobank, folder, cohorts, options)
+        study.advance(units_per_scan, max_units)
+    return study.publish(out_name)

@@ -1,39 +1,50 @@
 """Jobs that load genotype data into stored tables and keep those tables current."""
 
-import logging
 import re
-from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.functions.calls import (
     call_quarter,
     dosage,
     has_odd_type,
-    outside_quarters,
     quarter_name,
+    within_quarters,
 )
 from cohortscan.functions.loci import chromosome, is_well_formed
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, fingerprint
 from cohortscan.operators.frequencies import (
+    CARRIED_IN,
     count_alleles,
     dosed_calls,
     sum_alleles,
     to_frequencies,
 )
-from cohortscan.operators.joins import fetch_few, lookup_join
+from cohortscan.operators.joins import lookup_join
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.files import Files
 from cohortscan.sources.scratch import materialize, output_folder
 from cohortscan.sources.stored import StoredTable, require_settings
-from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank, read_genotypes
-
-log = logging.getLogger(__name__)
+from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
 _ARMS = ("cases", "controls")
 _WRITERS_PER_CHROMOSOME = 16
+# Stored calls are bucketed by sample. More buckets make a change to few samples cheaper.
+SAMPLE_BUCKETS = 32
+
+
+class ErasureIncomplete(RuntimeError):
+    """Withdrawn samples are out of the tables, but still on disk in ``folders``."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"delete these outdated folders, then run again: {' '.join(folders)}")
+        self.folders = folders
+
+
+def _sample_bucket(n_buckets: int) -> Column:
+    return F.expr(f"string(pmod(xxhash64(sample_id), {n_buckets}))")
 
 
 def _require_replaceable(spark: SparkSession, table: str) -> None:
@@ -75,6 +86,7 @@ def genotype_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
+    genotypes: str = GENOTYPE_TABLE,
     table: str = "genotypes_by_chromosome",
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -84,14 +96,12 @@ def genotype_ingest(
     ``outcome=bad_variant``, beside the table's ``outcome=loaded``. Each run writes a new folder and
     then points the table at it, so a rerun replaces the load and a failed one changes nothing.
     """
-    biobank, files = Biobank(spark, data_dir), Files(spark)
+    biobank, files = Biobank(spark, data_dir, genotypes), Files(spark)
     _require_replaceable(spark, table)
-    # A declared schema would fill absent columns with nulls, so the files' own is checked first.
-    read_genotypes(spark, biobank.path(GENOTYPE_TABLE))
     outcome = F.when(is_well_formed("a_id"), "loaded").otherwise(
         F.expr("IF(a_id IS NULL, 'no_variant', 'bad_variant')")
     )
-    classified = biobank.table(GENOTYPE_TABLE).withColumn("outcome", outcome)
+    classified = biobank.calls().withColumn("outcome", outcome)
     chrom = F.when(F.expr("outcome = 'loaded'"), chromosome("a_id"))
     placed = classified.withColumn("chrom", chrom)
 
@@ -111,39 +121,55 @@ class AlleleCountStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, keys=["variant_id"])
 
-    def releases(self) -> list[str]:
-        """The releases that are merged, in the order of merging."""
-        return self._table.loads()
+    def releases(self) -> dict[str, int]:
+        """The merged releases, in the order of merging, with the calls that each had by then."""
+        loads = (name.split() for name in self._table.loads())
+        return {release: int(n_calls) for release, n_calls, _ in loads}
 
-    def merge(self, release: str, counts: DataFrame) -> bool:
+    def merge(self, release: str, n_calls: int, counts: DataFrame) -> bool:
         """Add one release's allele counts: known variants are updated and new ones inserted.
 
-        Returns False, changing nothing, if the release was merged before.
+        A release that has gained or lost calls since it was merged adds only the difference.
+        Returns False, changing nothing, if it is merged as it is.
         """
-        rows = counts.select("variant_id", "alleles_cases", "alleles_controls")
-        earlier = self._table.versions() if self.releases() else self.ledger()
-        rows = rows.unionByName(earlier, allowMissingColumns=True)
-        # Totals only grow, so a variant's highest total is its current one.
-        updated = rows.groupBy(F.lit(release).alias("release_name"), "variant_id").agg(
-            *(F.expr(f"sum(alleles_{arm}) AS added_{arm}") for arm in _ARMS),
-            *(
-                F.expr(f"coalesce(max(total_{arm}), 0) + sum(alleles_{arm}) AS total_{arm}")
-                for arm in _ARMS
-            ),
+        merged = self.releases()
+        if merged.get(release) == n_calls:
+            return False
+        changes = counts.selectExpr("variant_id", *(f"alleles_{a} AS added_{a}" for a in _ARMS))
+        if release in merged:
+            before = self._table.history().where(F.col("release_name") == release)
+            undone = before.selectExpr("variant_id", *(f"-added_{arm}" for arm in _ARMS))
+            changes = changes.union(undone)
+        added = (F.expr(f"sum(added_{arm}) AS added_{arm}") for arm in _ARMS)
+        totals = (F.expr(f"sum(coalesce(added_{a}, total_{a})) AS total_{a}") for a in _ARMS)
+        updated = (
+            changes.unionByName(self.totals(), allowMissingColumns=True)
+            .groupBy(F.lit(release).alias("release_name"), "variant_id")
+            .agg(*added, *totals)
+            .where("added_cases != 0 OR added_controls != 0")
         )
-        return self._table.upsert(release, updated.where("added_cases IS NOT NULL"))
+        return self._table.upsert(f"{release} {n_calls} #{len(self._table.loads())}", updated)
+
+    def _nothing(self) -> DataFrame:
+        counts = (f"0L AS {kind}_{arm}" for kind in ("added", "total") for arm in _ARMS)
+        nothing = self._table.spark.range(0).limit(0)
+        return nothing.selectExpr("'' AS release_name", "'' AS variant_id", *counts)
 
     def totals(self) -> DataFrame:
         """``total_cases`` and ``total_controls`` of each variant, over all merged releases."""
-        return self._table.read().select("variant_id", "total_cases", "total_controls")
+        rows = self._table.read() if self._table.loads() else self._nothing()
+        return rows.select("variant_id", "total_cases", "total_controls")
 
     def ledger(self) -> DataFrame:
-        """What each release added to each variant, and the totals right after."""
-        if self.releases():
-            return self._table.history()
-        counts = (f"0L AS {kind}_{arm}" for kind in ("added", "total") for arm in _ARMS)
-        nothing = self._table.spark.range(0).limit(0)
-        return nothing.selectExpr("'' AS release_name", "'' AS variant_id", *counts)
+        """What each release holds of each variant, and the totals up to and with that release."""
+        rows = self._table.history() if self._table.loads() else self._nothing()
+        added = rows.groupBy("release_name", "variant_id").agg(
+            *(F.expr(f"sum(added_{arm}) AS added_{arm}") for arm in _ARMS)
+        )
+        so_far = "OVER (PARTITION BY variant_id ORDER BY release_name)"
+        return added.where("added_cases + added_controls > 0").selectExpr(
+            "*", *(f"sum(added_{arm}) {so_far} AS total_{arm}" for arm in _ARMS)
+        )
 
 
 def incremental_allele_counts(
@@ -151,38 +177,46 @@ def incremental_allele_counts(
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
     last_release: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Merge each quarter's calls into stored allele counts, and return the store's ledger.
 
-    Quarters that ``out_dir`` already holds are skipped. The others are counted in one scan and then
-    merged in time order. A quarter is merged only once, so while its calls are still coming in,
-    name the one before it as ``last_release``. The cohorts' members must not change between runs.
+    The calls' times alone show which quarters, up to ``last_release``, are new or have got late
+    calls. Only those are counted, in one scan, and merged in time order. The cohorts' members must
+    not change between runs.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "counts")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
     require_settings(spark, folder, {"cohorts": list(cohorts), "members": arms.digest})
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
-    fresh = biobank.table(GENOTYPE_TABLE).where(outside_quarters(store.releases()))
-    dosed = dosed_calls(fresh.withColumn("quarter", call_quarter()), "quarter")
+    merged = store.releases()
+    calls = biobank.calls().withColumn("quarter", call_quarter())
+    due = {
+        release: (quarter, n_calls)
+        for quarter, n_calls in sorted(calls.groupBy("quarter").count().collect())
+        if merged.get(release := quarter_name(quarter)) != n_calls
+        and release <= (last_release or release)
+    }
+    dosed = dosed_calls(calls.where(within_quarters(due)), "quarter")
     counts = materialize(sum_alleles(arms.label(dosed), ["quarter"]))
-    for (quarter,) in sorted(fetch_few(counts.select("quarter").distinct(), "quarters")):
-        release = quarter_name(quarter)
-        if last_release is None or release <= last_release:
-            store.merge(release, counts.where(F.col("quarter") == quarter))
+    for release, (quarter, n_calls) in due.items():
+        store.merge(release, n_calls, counts.where(F.col("quarter") == quarter))
     return store.ledger()
 
 
 class CurrentCalls:
     """One genotype per sample and variant: that of the latest call, whenever it was loaded."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = SAMPLE_BUCKETS):
+        require_settings(spark, path, {"buckets": buckets})
         self._table = StoredTable(
             spark,
             path,
             keys=["sample_id", "variant_id"],
             newest_by=["called_at", "run_id", "quality", "dosage"],
+            bucket=_sample_bucket(buckets),
         )
 
     def upsert(self, load: str, calls: DataFrame) -> bool:
@@ -190,7 +224,7 @@ class CurrentCalls:
         return self._table.upsert(load, dosed_calls(calls, "called_at", "run_id", "quality"))
 
     def compact(self) -> None:
-        """Drop the calls that newer ones have replaced. Worth doing after a series of loads."""
+        """Drop all replaced calls now. Otherwise a bucket does so after many loads."""
         self._table.compact()
 
     def read(self) -> DataFrame:
@@ -198,38 +232,50 @@ class CurrentCalls:
         return self._table.read().select("sample_id", "variant_id", "dosage", "quality", "run_id")
 
 
-def _split_by_run(calls: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the calls into named ranges of runs. The names change whenever the table has grown."""
-    extent = "count(*)", "coalesce(min(run_id), 0)", "coalesce(max(run_id), 0)"
-    n_calls, first, last = calls.selectExpr(*extent).first()
-    cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    for low, high in pairwise(cuts):
-        runs = f"run_id BETWEEN {low} AND {high - 1}"
-        yield f"{runs}, of {n_calls} calls", calls.where(runs)
-
-
 def latest_calls_upsert(
-    spark: SparkSession, data_dir: str, *, loads: int = 2, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    loads: int = 2,
+    buckets: int = SAMPLE_BUCKETS,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge repeated and re-sequenced calls into one current genotype per sample and variant.
 
-    The calls go in as ``loads`` ranges of sequencing runs; after a stop, finished ones are skipped.
+    Only the sequencing runs that are new, or have more calls than when they were loaded, are
+    written. They go in as ``loads`` ranges of runs; after a stop, finished ones are skipped.
     """
-    calls = Biobank(spark, data_dir).table(GENOTYPE_TABLE)
-    store = CurrentCalls(spark, f"{output_folder(spark, out_dir, 'calls')}/current_calls")
-    for name, load in _split_by_run(calls, loads):
-        store.upsert(name, load)
-    store.compact()
+    calls = Biobank(spark, data_dir, genotypes).calls()
+    folder = output_folder(spark, out_dir, "calls")
+    store = CurrentCalls(spark, f"{folder}/current_calls", buckets)
+    loaded = StoredTable(spark, f"{folder}/loaded_runs", keys=["run_id"])
+    runs = calls.groupBy("run_id").count()
+    due = materialize(runs.subtract(loaded.read()) if loaded.loads() else runs)
+    digest, first, last = due.agg(fingerprint(), F.min("run_id"), F.max("run_id")).fillna(0).first()
+    if not (due.isEmpty() and loaded.loads()):
+        fresh = lookup_join(calls, due.select("run_id"), "run_id", "left_semi")
+        cuts = {first + (last + 1 - first) * step // loads for step in range(loads + 1)}
+        for low, high in pairwise(sorted(cuts)):
+            some = f"run_id BETWEEN {low} AND {high - 1}"
+            store.upsert(f"{some} among {digest}", fresh.where(some))
+        loaded.upsert(digest, due)
     return store.read()
 
 
 class StudyCopy:
-    """A study's own stored copy of its calls and memberships, and the counts made from them."""
+    """A study's own stored copy of its calls and memberships, and the counts made from them.
 
-    def __init__(self, spark: SparkSession, folder: str, cohorts: CohortPair):
-        require_settings(spark, folder, {"cohorts": list(cohorts)})
+    Loads are named after the members that they describe, so every step can be run again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, cohorts: CohortPair, buckets: int = SAMPLE_BUCKETS
+    ):
+        require_settings(spark, folder, {"cohorts": list(cohorts), "buckets": buckets})
         self._cohorts = cohorts
-        self.calls = StoredTable(spark, f"{folder}/calls")
+        self._bucket = _sample_bucket(buckets)
+        self.calls = StoredTable(spark, f"{folder}/calls", bucket=self._bucket)
         self.listings = StoredTable(spark, f"{folder}/listings")
         self.counts = StoredTable(spark, f"{folder}/counts")
         self.frequencies = StoredTable(spark, f"{folder}/frequencies")
@@ -238,48 +284,74 @@ class StudyCopy:
         """The members that the copy holds now."""
         return Arms.of(arm_members(self.listings.read(), self._cohorts))
 
-    def load(self, calls: DataFrame, listings: DataFrame, name: str = "first load") -> None:
-        """Replace all four tables. Each takes a name once, so a stopped load can be run again."""
-        self.listings.replace(name, listings.where(F.col("cohort_id").isin(*self._cohorts)))
+    def _catch_up(self, arms: Arms) -> None:
+        self.counts.replace(arms.digest, count_alleles(self.calls.read(), arms))
+        self.frequencies.replace(arms.digest, to_frequencies(self.counts.read(), arms))
+
+    def load(self, calls: DataFrame, listings: DataFrame) -> None:
+        """Fill the four tables, unless that was done before."""
+        self.listings.replace("first load", listings.where(F.col("cohort_id").isin(*self._cohorts)))
         arms = self.arms()
-        self.calls.replace(name, arms.label(calls).select(*calls.columns))
-        self.counts.replace(name, count_alleles(self.calls.read(), arms))
-        self.frequencies.replace(name, to_frequencies(self.counts.read(), arms))
+        self.calls.replace("first load", arms.label(calls).select(*calls.columns))
+        self._catch_up(arms)
 
-    def remove(self, samples: DataFrame) -> list[str]:
-        """Take distinct samples out of every table; doing so again changes nothing.
+    def remove(self, samples: DataFrame) -> None:
+        """Take samples out of every table, reading and rewriting only their buckets of calls.
 
-        Outdated files that this object wrote are deleted. Those of earlier runs still hold the
-        samples, and their folders are returned for their owner to delete.
+        The library deletes no file that an earlier run wrote. While such files still hold the
+        samples, this raises ``ErasureIncomplete``, which names them; the tables are right by then.
         """
-        calls, listings = (
-            lookup_join(rows, samples, "sample_id", "left_anti").select(*rows.columns)
-            for rows in (self.calls.read(), self.listings.read())
-        )
-        self.load(calls, listings, f"without {samples.agg(fingerprint()).first()[0]}")
+
+        def without(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, samples, "sample_id", "left_anti").select(*rows.columns)
+
+        before = self.arms()
+        leaving = Arms.of(lookup_join(before.members, samples, "sample_id", "left_semi"))
+        if leaving.n_total:
+            after = Arms.of(without(before.members))
+            buckets = {row[0] for row in leaving.members.select(self._bucket).distinct().collect()}
+            touched = self.calls.read(buckets)
+            if self.counts.loads()[-1] == before.digest:
+                lost = count_alleles(touched, leaving)
+                self.counts.replace(after.digest, _difference(self.counts.read(), lost))
+            self.calls.replace(after.digest, without(touched), buckets)
+            self.listings.replace(after.digest, without(self.listings.read()))
+            self._catch_up(after)
         tables = (self.calls, self.listings, self.counts, self.frequencies)
-        return [folder for table in tables for folder in table.purge()]
+        if remaining := [folder for table in tables for folder in table.purge()]:
+            raise ErasureIncomplete(remaining)
+
+
+def _difference(counts: DataFrame, lost: DataFrame) -> DataFrame:
+    signed = counts.union(lost.selectExpr("variant_id", *(f"-alleles_{arm}" for arm in _ARMS)))
+    sums = (F.expr(f"sum(alleles_{arm}) AS alleles_{arm}") for arm in _ARMS)
+    return signed.groupBy("variant_id").agg(*sums).where(CARRIED_IN["either"])
 
 
 def withdrawal_refresh(
-    spark: SparkSession, data_dir: str, *, cohorts: CohortPair = MYOPIA, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    buckets: int = SAMPLE_BUCKETS,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Remove those who withdrew consent from a study's stored copy, and show what that changes.
 
     The copy in ``out_dir`` is made first if there is none. A variant is ``dropped``, and leaves the
-    stored frequency table, when an arm no longer carries it.
+    stored frequency table, when an arm no longer carries it. The job succeeds only if no stored
+    file holds a withdrawn sample afterwards; see ``StudyCopy.remove``.
     """
-    biobank = Biobank(spark, data_dir)
-    copy = StudyCopy(spark, output_folder(spark, out_dir, "study-copy"), cohorts)
+    biobank = Biobank(spark, data_dir, genotypes)
+    copy = StudyCopy(spark, output_folder(spark, out_dir, "study-copy"), cohorts, buckets)
     copy.load(biobank.genotypes(), biobank.table("cohort_members"))
     before = materialize(
         copy.frequencies.read().selectExpr(
             "variant_id", "freq_cases AS old_freq_cases", "freq_controls AS old_freq_controls"
         )
     )
-    withdrawn = biobank.table("participants").where("withdrawn_at IS NOT NULL").select("sample_id")
-    for folder in copy.remove(withdrawn):
-        log.warning("%s may still hold withdrawn samples and must be deleted", folder)
+    copy.remove(biobank.table("participants").where("withdrawn_at IS NOT NULL").select("sample_id"))
 
     arms = copy.arms()
     return before.join(copy.counts.read(), "variant_id", "left").fillna(0).selectExpr(

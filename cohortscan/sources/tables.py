@@ -36,21 +36,30 @@ SCHEMAS = {
 }
 
 
-def read_genotypes(spark: SparkSession, source: str) -> DataFrame:
-    """``sample_id``, ``a_id`` and ``type`` of a Parquet path (it has a slash) or catalog table."""
+def _read_calls(spark: SparkSession, source: str) -> DataFrame:
     table = spark.read.parquet(source) if "/" in source else spark.table(source)
     absent = [name for name in GENOTYPE_COLUMNS if name not in table.columns]
     if absent:
         raise ValueError(f"genotype table {source} has no column {', '.join(absent)}")
-    return table.selectExpr(*GENOTYPE_COLUMNS)
+    return table
+
+
+def read_genotypes(spark: SparkSession, source: str) -> DataFrame:
+    """``sample_id``, ``a_id`` and ``type`` of a Parquet path (it has a slash) or catalog table."""
+    return _read_calls(spark, source).selectExpr(*GENOTYPE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Biobank:
-    """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, a file or a folder."""
+    """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, a file or a folder.
+
+    The calls can come from any ``genotype_table``. A plain name is looked up in the folder, then in
+    the catalog. Paths and qualified names are taken as they are.
+    """
 
     spark: SparkSession
     folder: str
+    genotype_table: str = GENOTYPE_TABLE
 
     def path(self, name: str) -> str:
         """Where the table lies."""
@@ -60,16 +69,30 @@ class Biobank:
         """The table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def genotypes(self, name: str = GENOTYPE_TABLE, database: str | None = None) -> DataFrame:
-        """The three columns that a study needs, from a genotype table chosen by name.
-
-        A plain name is looked up in this folder, then in the catalog's ``database``, then in the
-        current one. Paths and qualified names are taken as they are.
-        """
+    def _genotype_source(self, database: str | None = None) -> str:
+        name = self.genotype_table
         if "/" not in name and Files(self.spark).exists(self.path(name)):
-            return read_genotypes(self.spark, self.path(name))
+            return self.path(name)
         if database and database.isidentifier() and name.isidentifier():
             qualified = f"`{database}`.`{name}`"
             if self.spark.catalog.tableExists(qualified):
-                return read_genotypes(self.spark, qualified)
-        return read_genotypes(self.spark, name)
+                return qualified
+        return name
+
+    def genotype_path(self) -> str:
+        """Where the files of the genotype table lie."""
+        source = self._genotype_source()
+        if "/" in source:
+            return source
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": source})
+        return details.where("col_name = 'Location'").first().data_type
+
+    def calls(self) -> DataFrame:
+        """The genotype table, with those of the declared columns that it has."""
+        table = _read_calls(self.spark, self._genotype_source())
+        declared = (field.split()[0] for field in SCHEMAS[GENOTYPE_TABLE].split(","))
+        return table.selectExpr(*(name for name in declared if name in table.columns))
+
+    def genotypes(self, database: str | None = None) -> DataFrame:
+        """The three columns that a study needs. ``database`` is searched before the current one."""
+        return read_genotypes(self.spark, self._genotype_source(database))

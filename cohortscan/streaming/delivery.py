@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortscan.operators.joins import SHUFFLE_PARTITIONS
 from cohortscan.sources.files import Files
-from cohortscan.sources.stored import StoredTable
+from cohortscan.sources.stored import StoredTable, require_settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -62,9 +62,9 @@ def follow(
     """Bring ``table`` up to date with the Parquet data at ``path``, and return it.
 
     ``rows`` is that data read as a batch, with just the columns that ``transform`` needs. A folder
-    of many files is streamed where it lies, in about ``batches`` batches, and each further call
-    takes in the files added since. A file can't be split between batches, so a few large files are
-    first cut into that many deliveries.
+    is streamed where it lies, in up to ``batches`` batches, and each further call takes in the
+    files added since. One plain file can't be split between batches, so it is first cut into that
+    many deliveries. It can't grow either: if it has changed since, resuming raises ``ValueError``.
     """
     spark, files = table.spark, Files(table.spark)
     n_files = len(rows.inputFiles())
@@ -73,25 +73,29 @@ def follow(
     partitions = min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
     def catch_up(folder: str, **options) -> None:
+        options["recursiveFileLookup"] = True
         # By default a stream would ignore a file that arrives with an old modification time.
         stream = spark.readStream.schema(rows.schema).options(maxFileAge="36500d", **options)
         changes = transform(stream.parquet(folder))
         keep_current(changes, table, state_partitions=partitions).awaitTermination()
 
+    version = files.file_version(path)
+    require_settings(spark, table.path, {"source": files.address(path), "source content": version})
+    if version is None:
+        catch_up(path, maxFilesPerTrigger=max(1, math.ceil(n_files / batches)))
+        return table.read() if table.loads() else transform(rows.limit(0))
+
     waiting, inbox = f"{table.path}/waiting", f"{table.path}/inbox"
     if not files.exists(waiting):
-        if n_files >= max(batches, 2) or files.exists(f"{table.path}/progress"):
-            catch_up(path, maxFilesPerTrigger=math.ceil(n_files / batches))
-            return table.read()
         _cut_into_deliveries(rows, batches, files, waiting)
 
     # The job stops after each delivery, and resumes from its saved progress for the next.
     undelivered = files.names(waiting)
     for name in undelivered:
         files.move(f"{waiting}/{name}", f"{inbox}/{name}")
-        catch_up(inbox, recursiveFileLookup=True)
+        catch_up(inbox)
     if not undelivered:
-        catch_up(inbox, recursiveFileLookup=True)
+        catch_up(inbox)
     return table.read()
 
 

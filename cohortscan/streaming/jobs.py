@@ -15,18 +15,26 @@ from cohortscan.operators.summaries import REVISION_KEY
 from cohortscan.plans.defaults import INSOMNIA
 from cohortscan.sources.scratch import output_folder
 from cohortscan.sources.stored import StoredTable, require_settings
-from cohortscan.sources.tables import GENOTYPE_COLUMNS, GENOTYPE_TABLE, Biobank
+from cohortscan.sources.tables import GENOTYPE_COLUMNS, GENOTYPE_TABLE, SCHEMAS, Biobank
 from cohortscan.streaming import updates
 from cohortscan.streaming.delivery import follow
 
 BATCHES = 3
 
 
+def _declared_calls(biobank: Biobank) -> DataFrame:
+    """A stream may start on an empty folder, so the schema can't come from the files."""
+    return biobank.spark.read.schema(SCHEMAS[GENOTYPE_TABLE]).parquet(
+        biobank.genotype_path(), recursiveFileLookup=True
+    )
+
+
 def stream_study(
     spark: SparkSession,
     data_dir: str,
     *,
     cohorts: CohortPair = INSOMNIA,
+    genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
     batches: int = BATCHES,
     out_dir: str | None = None,
@@ -35,13 +43,13 @@ def stream_study(
 
     The arms are fixed at the first start, since calls that have passed can't be counted anew.
     """
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "stream")
     require_settings(spark, folder, {"cohorts": list(cohorts), **asdict(options)})
     members = StoredTable(spark, f"{folder}/study_members")
     members.replace("first start", arm_members(biobank.table("cohort_members"), cohorts))
     return follow(
-        biobank.path(GENOTYPE_TABLE),
-        biobank.table(GENOTYPE_TABLE).select(*GENOTYPE_COLUMNS),
+        biobank.genotype_path(),
+        _declared_calls(biobank).select(*GENOTYPE_COLUMNS),
         partial(updates.study_results, arms=Arms.of(members.read()), options=options),
         StoredTable(spark, f"{folder}/study_results", keys=["variant_id"]),
         batches,
@@ -69,13 +77,18 @@ def stream_summary_scan(
 
 
 def stream_call_monitor(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    batches: int = BATCHES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Watch the volume and quality of incoming calls by day; late rows correct their own day."""
-    biobank, folder = Biobank(spark, data_dir), output_folder(spark, out_dir, "stream")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "stream")
     return follow(
-        biobank.path(GENOTYPE_TABLE),
-        biobank.table(GENOTYPE_TABLE).drop("sample_id", "run_id"),
+        biobank.genotype_path(),
+        _declared_calls(biobank).drop("sample_id", "run_id"),
         updates.daily_call_quality,
         StoredTable(spark, f"{folder}/call_days", keys=["call_day"]),
         batches,

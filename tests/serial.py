@@ -48,3 +48,31 @@ def mixed_model_chi2(dosages: np.ndarray, outcome: np.ndarray, chromosomes: np.n
         variances = (z[:, tested] * (precision @ z[:, tested])).sum(0) * (y @ precision @ y)
         chi2[tested] = (n - 1) * (y @ precision @ z[:, tested]) ** 2 / variances
     return chi2
+
+
+def legacy_firth_walk(row: tuple, point: tuple[float, float], steps: int) -> float:
+    """Beta after some legacy steps, with the penalty differentiated numerically."""
+    freq_cases, n_cases, freq_controls, n_controls = row
+    n, g = n_cases + n_controls, np.arange(4)
+    f = (n_cases * freq_cases + n_controls * freq_controls) / n
+    people, design = n * np.array([(1 - f) ** 2, 2 * f * (1 - f), f**2, 0]), np.array([g**0, g])
+
+    def risks(at: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-at @ design))
+
+    def penalty(at: np.ndarray) -> float:
+        m0, m1, m2 = (risks(at) * (1 - risks(at)) @ g**power for power in range(3))
+        return np.log(abs(m0 * m2 - 4 * m1**2)) / 2
+
+    def slope(function, at: np.ndarray) -> np.ndarray:
+        return np.array([function(at + h) - function(at - h) for h in 1e-4 * np.eye(2)]) / 2e-4
+
+    point = np.array(point)
+    for _ in range(steps):
+        p, bend = risks(point), slope(lambda at: slope(penalty, at), point)
+        score = [n_cases, 2 * n_cases * freq_cases] - design @ (people * p) + slope(penalty, point)
+        information = design * (people * p * (1 - p)) @ design.T
+        exchanged = information - bend[::-1, ::-1]
+        stretch = np.linalg.det(exchanged) / np.linalg.det(information - bend)
+        point = point + stretch * np.linalg.solve(exchanged, score)
+    return point[1]

@@ -12,7 +12,7 @@ import pytest
 from pytest import approx
 
 from cohortscan import Biobank
-from cohortscan.operators import duplicates, models, panel
+from cohortscan.operators import duplicates, krylov, marker_pairs
 from cohortscan.operators.models import Classifier, Components
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.plans import population, population_sql, reports, reports_sql
@@ -95,18 +95,13 @@ def test_duplicate_samples(spark, biobank, monkeypatch):
     assert all(pair[3] < 1 for pair in missed)
 
 
-def test_correlations_do_not_depend_on_slices_or_tasks(spark, awkward, scattered, monkeypatch):
-    monkeypatch.setattr(panel, "_CELLS_PER_SLICE", 100)
+def test_correlations_do_not_depend_on_tiles_or_blocks(spark, awkward, scattered, monkeypatch):
+    monkeypatch.setattr(marker_pairs, "TILE_MARKERS", 2)
+    monkeypatch.setattr(marker_pairs, "_BLOCK_WORDS", 1)
     expected = query(awkward, population_sql.MARKER_LD)
     assert_same_rows(population.marker_ld(spark, awkward), expected, tolerance=1e-12)
 
 
-def test_an_oversized_panel_is_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(panel, "MAX_PANEL_MARKERS", 5)
-    with pytest.raises(ValueError, match="at most 5 markers"):
-        population.marker_ld(spark, awkward)
-
-
 def test_pruning(spark, folder):
     dosages = panel_dosages(folder)
     minor = np.minimum(dosages.sum(), 2 * len(dosages) - dosages.sum())
@@ -135,10 +130,9 @@ def test_clumping(spark, folder):
     assert rows_of(reports.ld_clumping(spark, folder)) == sorted(expected)
 
 
-@pytest.mark.parametrize("by_passes", [False, True])
-def test_components_equal_a_dense_decomposition(spark, folder, out_dir, monkeypatch, by_passes):
-    if by_passes:
-        monkeypatch.setattr(models, "MAX_MODEL_MARKERS", 5)
+@pytest.mark.parametrize("cells", [1, 1_000_000])
+def test_components_equal_a_dense_decomposition(spark, folder, out_dir, monkeypatch, cells):
+    monkeypatch.setattr(krylov, "_BLOCK_CELLS", cells)
     sequenced = "FROM participants SEMI JOIN genotype_calls USING (sample_id) ORDER BY 1"
     samples = column(folder, sequenced)
     dosages = dosage_matrix(folder, samples, f"{ON_PANEL} AND variant_id SIMILAR TO '[0-9].*'")
@@ -188,9 +182,7 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, awkward, biob
     assert first == second
 
 
-@pytest.mark.parametrize("most_markers", [30, panel.MAX_MODEL_MARKERS])
-def test_risk_separates_held_out_members(spark, out_dir, monkeypatch, most_markers):
-    monkeypatch.setattr(models, "MAX_MODEL_MARKERS", most_markers)
+def test_risk_separates_held_out_members(spark, out_dir):
     found = population.case_risk_model(spark, data_dir("sf0.01"), out_dir=out_dir).toPandas()
     held_out = found[found.held_out]
     cases, controls = (held_out.risk[held_out.is_case == arm].to_numpy() for arm in (True, False))
@@ -199,7 +191,27 @@ def test_risk_separates_held_out_members(spark, out_dir, monkeypatch, most_marke
     assert auc > 0.7
     assert held_out.risk.mean() == approx(held_out.is_case.mean(), abs=0.1)
     assert metrics(out_dir) == {"held_out_auc": approx(auc, abs=1e-3)}
-    assert len(Classifier.load(spark, f"{out_dir}/model.json").variant_ids) <= most_markers
+    markers = column(data_dir("sf0.01"), "FROM marker_panel")
+    assert sorted(Classifier.load(spark, f"{out_dir}/model.json").variant_ids) == sorted(markers)
+
+
+def test_a_large_classifier_equals_a_dense_solve_on_all_markers(spark, biobank, monkeypatch):
+    monkeypatch.setattr(krylov, "_BLOCK_CELLS", 50_000)
+    m, north = 3300, np.arange(200) % 3 == 0
+    dosages = np.random.default_rng(1).binomial(2, 0.02 + 0.02 * north[:, None], (200, m))
+    folder = biobank(
+        participants=zip(range(200)),
+        marker_panel=[(f"1_{bp}_A_C", "1", bp) for bp in range(m)],
+        genotype_calls=[
+            (n, f"1_{bp}_A_C", "hom" * (dosages[n, bp] - 1)) for n, bp in np.argwhere(dosages)
+        ],
+    )
+    model = Classifier.fit(whole_matrix(spark, folder).materialized(), "sample_id % 3 = 0")
+    means = np.array([dosages[~north].mean(0), dosages[north].mean(0)])
+    centred = dosages - means[north.astype(int)]
+    gaps = 200 * (means - dosages.mean(0)).T
+    expected = np.linalg.solve(centred.T @ centred + m * np.eye(m), gaps)
+    np.testing.assert_allclose(model.weights, expected, atol=1e-8)
 
 
 def test_equal_dosages_give_equal_risks(spark, awkward):

@@ -1,6 +1,7 @@
 """The scans that SQL can't state, against brute force and simulation."""
 
 import math
+import re
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -12,15 +13,16 @@ from pytest import approx
 from cohortscan import Biobank
 from cohortscan.functions.logistic import with_genotype_fit
 from cohortscan.functions.significance import MAX_LOG10P
-from cohortscan.operators import exact_tests, permutations
+from cohortscan.operators import exact_tests, krylov, marker_pairs, permutations
 from cohortscan.operators.association import with_pooled_frequency
+from cohortscan.operators.joins import BROADCAST_SETTING
 from cohortscan.operators.mixed_model import learn_background, scan_against_background
 from cohortscan.operators.panel import GenotypeMatrix
 from cohortscan.plans import scans
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
 from cohortscan.plans.shared_sql import arms
 from tests.serial import logistic_regression, mixed_model_chi2
-from tests.support import data_dir, dosage_matrix, frame, query, rows_of, score
+from tests.support import data_dir, dosage_matrix, frame, physical_plan, query, rows_of, score
 
 AUTOSOMAL_MARKER = "variant_id IN (SELECT a_id FROM marker_panel WHERE chrom SIMILAR TO '[0-9]+')"
 
@@ -221,6 +223,64 @@ def test_a_large_panel_removes_inflation_from_families_and_keeps_a_true_effect(s
     assert chi2.argmax() == 0
 
 
+def test_the_background_uses_every_marker_of_a_large_panel(spark, biobank, monkeypatch):
+    monkeypatch.setattr(krylov, "_BLOCK_CELLS", 500_000)
+    dosages, is_case, chi2 = scan_families(spark, biobank, n_markers=3200)
+    exact = mixed_model_chi2(dosages, is_case, chromosomes=np.arange(3200) % 20)
+    assert chi2.mean() == approx(exact.mean(), rel=0.02)
+    np.testing.assert_allclose(chi2, exact, rtol=0.2, atol=0.01)
+
+
+def test_rare_variants_stay_calibrated_with_one_case_in_sixteen(spark, biobank, configure):
+    random = np.random.default_rng(3)
+    is_case = np.arange(3200) < 200
+    markers = {f"{1 + n % 4}_{n}_A_C": random.binomial(2, 0.3, 3200) for n in range(12)}
+    tables = study_tables(markers, is_case)
+    carriers = {f"9_{n}_A_C": random.choice(3200, 1 + n % 20, replace=False) for n in range(10_000)}
+    carriers["planted"] = np.arange(188, 204)
+    tables["genotype_calls"] += [(one, name) for name, some in carriers.items() for one in some]
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    scan = scans.mixed_model_scan(spark, biobank(**tables))
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)", physical_plan(scan))
+    assert set(shuffled_by) == {"word", "variant_id"}
+
+    found = scan.toPandas().set_index("variant_id")
+    null = found[found.index.str.startswith("9_")]
+    assert ((null.beta / null.se).abs() > 3.29).mean() > 0.005
+    assert (null.log10p > 3).mean() < 0.002 and 0.002 < (null.log10p > 2).mean() < 0.015
+    assert found.log10p["planted"] > 8
+
+
+def test_two_marker_models_equal_regression_on_people(spark, biobank, monkeypatch):
+    monkeypatch.setattr(marker_pairs, "TILE_MARKERS", 2)
+    random = np.random.default_rng(5)
+    lead, second, third, far = random.binomial(2, 0.4, (4, 900))
+    is_case = random.logistic(size=900) + 2 * lead + 1.2 * second + third * far > 3
+    dosages = {"1_10_A_C": third, "1_500010_A_C": lead, "1_600000_A_C": second}
+    unfittable = {"1_700000_A_C": 2 - lead, "1_800000_A_C": is_case & (far > 1)}
+    dosages |= unfittable | {"1_1300001_A_C": far}
+    folder = biobank(**study_tables(dosages | {"1_900000_A_C": [0]}, is_case))
+
+    def fit(*terms: np.ndarray) -> list[float]:
+        beta, se = logistic_regression(np.column_stack([np.ones(900), *terms]), is_case)
+        return [beta, se, score((beta / se) ** 2)]
+
+    conditional = {row[0]: row[1:] for row in rows_of(scans.conditional_scan(spark, folder))}
+    assert conditional == {
+        "1_10_A_C": approx(("1_500010_A_C", *fit(lead, third), False)),
+        "1_600000_A_C": approx(("1_500010_A_C", *fit(lead, second), True)),
+        **dict.fromkeys(unfittable, ("1_500010_A_C", None, None, None, False)),
+    }
+    pairs = rows_of(scans.epistasis_scan(spark, folder, min_maf=0.01))
+    assert [row[:2] for row in pairs] == list(combinations(sorted(dosages), 2))
+    for name_a, name_b, n_both, *statistics in pairs:
+        a, b = dosages[name_a], dosages[name_b]
+        assert n_both == np.count_nonzero(a * b)
+        fails = "1_800000_A_C" in (name_a, name_b) or (a == 2 - b).all()
+        assert statistics == ([None] * 3 if fails else approx(fit(a, b, a * b)))
+
+
 @pytest.mark.parametrize("scale", [None, "sf0.1"])
 def test_carrier_estimates_are_close(spark, awkward, scale):
     folder = data_dir(scale) if scale else awkward

@@ -51,6 +51,47 @@ def test_a_batch_upserts_only_the_variants_that_it_changes(spark, deliver, out_d
         jobs.stream_study(spark, folder, options=ScanOptions(test="lrt"), out_dir=out_dir)
 
 
+def call(n: int) -> tuple:
+    return (n % 2, "v", "het", 10, 99, n, utc(2024, 1, 1))
+
+
+# For each job: its table, its n-th row, and what rows 0 to 3 add up to.
+GROWING = {
+    jobs.stream_study: ("genotype_calls", call, "freq_cases + freq_controls", 2),
+    jobs.stream_call_monitor: ("genotype_calls", call, "n_calls", 4),
+    jobs.stream_cohort_sizes: ("cohort_members", lambda n: ("a", n), "n_members", 4),
+    jobs.stream_summary_scan: (
+        "freq_summaries",
+        lambda n: (n, "gout", "north", f"v{n}", 0.3, 9, 0.2, 9, None, utc(2024, 1, 1)),
+        "sum(summary_id)",
+        6,
+    ),
+}
+
+
+@pytest.mark.parametrize("files_at_start", [0, 1, 2])
+@pytest.mark.parametrize("job", GROWING)
+def test_a_folder_is_followed_however_few_files_it_began_with(
+    spark, deliver, tmp_path, out_dir, job, files_at_start
+):
+    table, row, total, expected = GROWING[job]
+    folder = str(tmp_path / "biobank")
+    Path(folder, f"{table}.parquet").mkdir(parents=True)
+    if job is jobs.stream_study:
+        deliver("cohort_members", *zip(INSOMNIA, (0, 1)))
+    for arrivals in (range(files_at_start), range(files_at_start, 4)):
+        for n in arrivals:
+            deliver(table, row(n))
+        result = job(spark, folder, out_dir=out_dir)
+    assert rows_of(result.selectExpr(total)) == [(expected,)]
+
+
+def test_a_plain_file_that_has_changed_is_refused(spark, biobank, out_dir):
+    jobs.stream_call_monitor(spark, biobank(genotype_calls=[call(0)]), out_dir=out_dir)
+    with pytest.raises(ValueError, match="other source content"):
+        jobs.stream_call_monitor(spark, biobank(genotype_calls=[call(0), call(1)]), out_dir=out_dir)
+
+
 def test_a_late_older_revision_never_replaces_a_newer_one(spark, deliver, out_dir):
     def revision(summary_id: int, variant: str, freq_cases: float, day: int) -> tuple:
         arms = (freq_cases, 100, 0.2, 100)

@@ -20,9 +20,12 @@ from cohortscan import (
     frequency_table,
 )
 from cohortscan.plans import studies, studies_sql
+from cohortscan.plans.cohorts import study_from_stored_counts
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
 from cohortscan.plans.studies import WORK_UNITS, ResumableStudy
+from cohortscan.plans.summaries import results_csv_export
 from cohortscan.sources.results_csv import HEADER
+from cohortscan.sources.stored import StoredTable
 from tests.support import assert_same_rows, data_dir, frame, query, rows_of
 
 CALLS = [
@@ -178,6 +181,49 @@ def test_cleaned_study_accounts_for_every_member_and_call(spark, biobank, out_di
     }
 
 
+def test_raw_calls_are_loaded_checked_and_studied(spark, biobank, out_dir):
+    calls = [(sample, "1_1_A_C", "het", 9, 19 if sample < 2 else 20) for sample in range(20)]
+    calls += [(sample, "1_2_A_C", "het", 9, 19 if sample < 3 else 20) for sample in range(20)]
+    calls += [(sample, "2_1_A_C", "het", 9, 50) for sample in (0, 0, 1, 2, 4)]
+    calls += [(20, "2_1_A_C", "hom", 9, 50), (0, "broken", "hom", 9, 50), (1, None)]
+    members = [(MYOPIA[sample % 2], sample) for sample in range(23)] + [(MYOPIA.cases, 19)]
+    folder = biobank(genotype_calls=calls, cohort_members=members, cohorts=SMALL["cohorts"])
+    results = studies.ingest_qc_study(spark, folder, table="raw", cohorts=MYOPIA, out_dir=out_dir)
+    assert [row[:5] for row in rows_of(results)] == [
+        ("1_1_A_C", 0.5, 10, 0.5, 9),
+        ("2_1_A_C", 3 / 20, 10, 1 / 18, 9),
+    ]
+    assert spark.table("raw").count() == len(calls) - 2
+    assert rows_of(spark.read.parquet(f"{out_dir}/association_results.exclusions")) == [
+        (20, "heterozygosity", None),
+        (None, "low_quality", "1_2_A_C"),
+    ]
+    assert len(csv_rows(f"{out_dir}/association_results.csv")) == 2
+
+
+def test_stored_counts_are_never_served_stale(spark, biobank, out_dir):
+    def study(pair: CohortPair = MYOPIA, **changed) -> list[tuple]:
+        folder = biobank(**SMALL | changed)
+        found = study_from_stored_counts(spark, folder, cohorts=pair, out_dir=out_dir)
+        return [row[:5] for row in rows_of(found)]
+
+    assert study() == FREQUENCIES
+    assert study(cohort_members=[*SMALL["cohort_members"], ("elsewhere", 1)]) == FREQUENCIES
+    for table in ("cohort_members", "genotype_calls"):
+        with pytest.raises(ValueError, match="out of date"):
+            study(**{table: SMALL[table][1:]})
+    with pytest.raises(CohortError, match="empty"):
+        study(CohortPair(MYOPIA.cases, "nobody"))
+
+
+def test_exported_ids_come_back_unchanged_from_one_line_each(spark, biobank, out_dir):
+    ids = ["a,b", 'say "x"', "two\nlines", "cr\r\n", "%0A", "%250D", "100%", "%\n", " pad ", "\\n"]
+    rows = [(n, "t", f"s{n % 2}", name, 0.3, 9, 0.2, 9) for n, name in enumerate(ids)]
+    exported = results_csv_export(spark, biobank(freq_summaries=rows), out_dir=out_dir)
+    assert rows_of(exported.select("variant_id")) == sorted(zip(ids))
+    assert [len(csv_rows(path)) for path in Path(out_dir).glob("*.csv")] == [5, 5]
+
+
 def test_each_accepted_request_gets_its_own_file(spark, awkward, out_dir, caplog):
     results = studies.requested_studies(spark, awkward, out_dir=out_dir)
     sizes = dict(results.groupBy("request_id").count().collect())
@@ -192,7 +238,7 @@ def test_each_accepted_request_gets_its_own_file(spark, awkward, out_dir, caplog
 
 def test_restart_keeps_finished_chromosomes_and_redoes_half_written_ones(spark, awkward, out_dir):
     first = ResumableStudy(Biobank(spark, awkward), out_dir, MIGRAINE)
-    first.advance(units_per_step=1, max_steps=2)
+    first.advance(units_per_scan=3, max_units=2)
     # A stop just before the second commit: chromosome 2 has files, but no record.
     commits = sorted(Path(out_dir).glob("results/commits/*.json"))
     commits[1].unlink()
@@ -205,10 +251,12 @@ def test_restart_keeps_finished_chromosomes_and_redoes_half_written_ones(spark,
         second.publish()
     assert not list(Path(out_dir).glob("*.csv"))
 
-    results = studies.resumable_study(spark, awkward, units_per_step=30, out_dir=out_dir)
+    results = studies.resumable_study(spark, awkward, out_dir=out_dir)
     expected = query(awkward, studies_sql.RESUMABLE_STUDY)
     assert_same_rows(results, expected)
     assert len(csv_rows(f"{out_dir}/association_results.csv")) == expected.num_rows
+    assert StoredTable(spark, f"{out_dir}/results").loads() == list(WORK_UNITS)
+    assert len(StoredTable(spark, f"{out_dir}/frequencies").loads()) == 2
     assert stamps == {path: path.stat().st_mtime_ns for path in finished.rglob("*")}
 
 

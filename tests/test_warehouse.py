@@ -1,19 +1,23 @@
 """Loading calls and keeping stored tables current: reruns, replays and late data."""
 
+import re
+import shutil
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from cohortscan import Biobank
-from cohortscan.plans import warehouse, warehouse_sql
+from cohortscan.plans import quality, scans, warehouse, warehouse_sql
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.plans.warehouse import AlleleCountStore, CurrentCalls, StudyCopy
 from cohortscan.sources.tables import SCHEMAS
+from cohortscan.streaming.jobs import stream_call_monitor
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, frame, query, rows_of, utc
 
+LOCUS = r"[^_]+_[0-9]{1,12}_[^_]+_[^_]+"
+
 
 def files_in(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*"))
@@ -53,17 +57,17 @@ def test_a_later_run_merges_only_the_new_releases(spark, awkward, biobank, out_d
     tables["genotype_calls"] = [call for call in calls if call[-1] < utc(2023, 7, 1)]
     warehouse.incremental_allele_counts(spark, biobank(**tables), out_dir=out_dir)
     store = AlleleCountStore(spark, f"{out_dir}/allele_counts")
-    assert store.releases() == ["2022Q4", "2023Q1", "2023Q2"]
+    assert list(store.releases()) == ["2022Q4", "2023Q1", "2023Q2"]
 
     warehouse.incremental_allele_counts(spark, awkward, last_release="2023Q4", out_dir=out_dir)
-    assert store.releases()[-1] == "2023Q4"
+    assert list(store.releases())[-1] == "2023Q4"
     ledger = warehouse.incremental_allele_counts(spark, awkward, out_dir=out_dir)
-    assert store.releases() == ["2022Q4", "2023Q1", "2023Q2", "2023Q4", "2024Q1"]
+    assert list(store.releases()) == ["2022Q4", "2023Q1", "2023Q2", "2023Q4", "2024Q1"]
     assert_same_rows(ledger, query(awkward, warehouse_sql.INCREMENTAL_ALLELE_COUNTS))
     totals = rows_of(ledger.groupBy("variant_id").sum("added_cases", "added_controls"))
     schema = "variant_id string, alleles_cases bigint, alleles_controls bigint"
     replay = frame(spark, schema, totals)
-    assert not store.merge("2023Q1", replay)
+    assert not store.merge("2023Q1", store.releases()["2023Q1"], replay)
     assert rows_of(store.totals()) == totals
 
 
@@ -107,10 +111,64 @@ def test_no_file_holds_a_withdrawn_sample_and_a_rerun_changes_nothing(spark, awk
     assert files_in(out_dir) == before
 
 
-def test_outdated_files_of_an_earlier_run_are_reported(spark, awkward, out_dir, caplog):
-    tables = Biobank(spark, awkward)
-    StudyCopy(spark, out_dir, MYOPIA).load(tables.genotypes(), tables.table("cohort_members"))
-    (outdated,) = Path(out_dir).glob("calls/data/*")
-    warehouse.withdrawal_refresh(spark, awkward, out_dir=out_dir)
-    assert outdated.exists()
-    assert f"{outdated} may still hold withdrawn samples" in caplog.text
+def test_a_later_withdrawal_rewrites_one_bucket_and_fails_until_it_is_erased(
+    spark, biobank, out_dir
+):
+    tables = {
+        "genotype_calls": [(sample, "v", "het") for sample in range(40)] + [(7, "w"), (8, "w")],
+        "cohort_members": [(MYOPIA[sample % 2], sample) for sample in range(40)],
+    }
+    warehouse.withdrawal_refresh(spark, biobank(**tables), buckets=8, out_dir=out_dir)
+    before = set(Path(out_dir).glob("calls/data/*/bucket=*"))
+    folder = biobank(**tables, participants=[(7, *[None] * 6, utc(2024, 1, 1))])
+    for _ in range(2):
+        with pytest.raises(warehouse.ErasureIncomplete) as refusal:
+            warehouse.withdrawal_refresh(spark, folder, buckets=8, out_dir=out_dir)
+    assert len(set(Path(out_dir).glob("calls/data/*/bucket=*")) - before) == 1
+    assert len(before & set(map(Path, refusal.value.folders))) == 1
+
+    for outdated in refusal.value.folders:
+        shutil.rmtree(outdated)
+    report = warehouse.withdrawal_refresh(spark, folder, buckets=8, out_dir=out_dir)
+    assert [row[:5] for row in rows_of(report)] == [("v", 0.5, 20, 0.5, 19)]
+    for table in ("calls", "listings"):
+        stored = pd.concat(map(pd.read_parquet, Path(out_dir, table).rglob("*.parquet")))
+        assert set(stored.sample_id) == set(range(40)) - {7}
+
+
+def test_a_late_call_restates_its_release_and_all_later_totals(spark, biobank, out_dir):
+    def run(*days: tuple) -> list[tuple]:
+        calls = [(1, "v", kind, 9, 30, 1, utc(2024, month, 1)) for kind, month in days]
+        folder = biobank(genotype_calls=calls, cohort_members=[(MYOPIA.cases, 1)])
+        return rows_of(warehouse.incremental_allele_counts(spark, folder, out_dir=out_dir))
+
+    run(("het", 1), ("het", 4))
+    restated = [("2024Q1", "v", 3, 0, 3, 0), ("2024Q2", "v", 1, 0, 4, 0)]
+    assert run(("het", 1), ("het", 4), ("hom", 2)) == restated
+    assert rows_of(AlleleCountStore(spark, f"{out_dir}/allele_counts").totals()) == [("v", 4, 0)]
+    before = files_in(out_dir)
+    assert run(("het", 1), ("het", 4), ("hom", 2)) == restated
+    assert files_in(out_dir) == before
+
+
+def test_a_new_run_is_loaded_without_rewriting_the_store(spark, biobank, out_dir):
+    def load(n_runs: int) -> int:
+        calls = [(run, "v", "het", 9, 30, run, utc(2024, 1, 1)) for run in range(n_runs)]
+        folder = biobank(genotype_calls=calls)
+        assert warehouse.latest_calls_upsert(spark, folder, out_dir=out_dir).count() == n_runs
+        files = Path(out_dir, "current_calls").rglob("*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    assert [load(20), load(21), load(21)] == [20, 21, 21]
+
+
+def test_any_job_can_read_an_ingested_table(spark, biobank):
+    tables = awkward_tables()
+    usable = [call for call in tables["genotype_calls"] if re.fullmatch(LOCUS, call[1] or "")]
+    folder = biobank(**tables | {"genotype_calls": usable})
+    warehouse.genotype_ingest(spark, folder, table="by_name")
+    jobs = (quality.variant_qc, scans.ancestry_stratified_scan, stream_call_monitor)
+    expected = [job(spark, folder).toArrow() for job in jobs]
+    biobank(**tables | {"genotype_calls": []})
+    for job, rows in zip(jobs, expected):
+        assert_same_rows(job(spark, folder, genotypes="by_name"), rows)
