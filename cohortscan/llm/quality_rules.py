@@ -41,8 +41,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Texts that are too short or too repetitive fail the base rules; null and empty ones are among
     them. They have no distance and take no part in the estimates. A null language or source forms a
-    group like any other. Copies of a text count once and get one verdict, and a text that is alone
-    in its group is kept. An empty table gives no rows.
+    group like any other. Copies of a text count once and get one verdict. A source with few texts
+    leans on the estimate of its whole language. An empty table gives no rows.
     """
     failed = (
         f"(n_words < {max(rules.min_words, 1)}"
@@ -53,6 +53,7 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "*",
         f"{failed} AS base_failed",
         "to_json(array(lang, source)) AS group",
+        "to_json(array(lang)) AS family",
         "text_hash AS identity",
         f"IF({failed}, NULL, array({', '.join(_STATISTICS)})) AS x",
     )

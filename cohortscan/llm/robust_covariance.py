@@ -45,13 +45,15 @@ class Estimator:
     ``resolution`` gives for each coordinate a standard deviation that is added to the group's own.
     It keeps the covariance invertible where most points agree exactly, and it is widened for groups
     that are small against ``prior_rows``. ``support`` is the share of points that the MCD covers,
-    and ``trim`` the share of a normal distribution that the reweighting takes back in.
+    and ``trim`` the share of a normal distribution that the reweighting takes back in. Each group's
+    final estimate is blended with ``borrowed_rows`` of its family's, which decides for tiny groups.
     """
 
     resolution: tuple[float, ...]
     support: float = 0.6
     trim: float = 0.975
     prior_rows: int = 4
+    borrowed_rows: int = 200
     block_rows: int = 4096
 
     def ellipsoid(self, moments: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -156,13 +158,7 @@ def _ellipsoids(estimator: Estimator, batches: Batches) -> Batches:
         yield pa.record_batch({"group": batch["group"], "centre": centres, "whitening": whitenings})
 
 
-def robust_estimates(points: DataFrame, estimator: Estimator) -> DataFrame:
-    """The reweighted MCD of the finite vectors ``x`` of each ``group``, a non-null string.
-
-    Gives each group's ``centre`` and its ``whitening``, the flattened inverse Cholesky factor of
-    the covariance. Points that share an ``identity``, a hash, count once, so that a mass of copies
-    can't pass for the norm. ``points`` is read twice and should be stored.
-    """
+def _reweighted_moments(points: DataFrame, estimator: Estimator) -> DataFrame:
     sizes = points.groupBy("group").agg(F.expr(f"ceil(count(*) / {estimator.block_rows}) AS n"))
     members = (
         summary_join(points, sizes, "group")
@@ -177,9 +173,26 @@ def robust_estimates(points: DataFrame, estimator: Estimator) -> DataFrame:
         estimates = _step(blocks, estimates, estimator, reweight=False)
         if estimates.where(f"gain > {_SETTLED}").isEmpty():
             break
-    reweighted = _step(blocks, estimates, estimator, reweight=True)
+    return _step(blocks, estimates, estimator, reweight=True).drop("gain")
+
+
+def robust_estimates(points: DataFrame, estimator: Estimator) -> DataFrame:
+    """The reweighted MCD of the finite vectors ``x`` of each ``group``.
+
+    Gives each group's ``centre`` and its ``whitening``, the flattened inverse Cholesky factor of
+    the covariance. Every group belongs to one ``family``; both are strings, and no two are alike.
+    Points that share an ``identity``, a hash, count once, so that a mass of copies can't pass for
+    the norm. ``points`` is read several times and should be stored.
+    """
+    twice = points.selectExpr("explode(array(group, family)) AS group", "identity", "x")
+    moments = _reweighted_moments(twice, estimator)
+    own = points.select("group", "family").distinct().join(moments, "group")
+    borrowed = f"{estimator.borrowed_rows} * theirs / wider[0]"
+    blended = lookup_join(own, moments.toDF("family", "wider"), "family").selectExpr(
+        "group", f"zip_with(moments, wider, (ours, theirs) -> ours + {borrowed}) AS moments"
+    )
     schema = "group string, centre array<double>, whitening array<double>"
-    return materialize(reweighted.mapInArrow(partial(_ellipsoids, estimator), schema))
+    return materialize(blended.mapInArrow(partial(_ellipsoids, estimator), schema))
 
 
 def with_distances(points: DataFrame, estimator: Estimator) -> DataFrame:

@@ -49,6 +49,7 @@ def test_estimates_ignore_a_quarter_of_outliers(spark, block_rows):
     outliers = random.normal([13, -7], 0.3, (1500, 2))
     rows = [("g", n, x) for n, x in enumerate([*bulk, *outliers])] + [("g", -1, [0.0, 0.0])] * 9000
     points = frame(spark, "group string, identity bigint, x array<double>", rows)
+    points = points.selectExpr("*", "'all' AS family")
     (estimate,) = robust_estimates(points, Estimator((0.01, 0.01), block_rows=block_rows)).collect()
     whitening = np.reshape(estimate.whitening, (2, 2))
     np.testing.assert_allclose(estimate.centre, [10, -5], atol=0.1)
@@ -66,6 +67,7 @@ def test_each_source_is_judged_by_its_own_norm(spark):
     # Junk that is made up for the test. One piece of it outnumbers all else in its source.
     go = [(300, table_row(0), "en", "web"), (301, prose(2, 90).upper(), "en", "web")]
     go += [(400 + n, prose(3, 90).replace(" ", "### "), "en", "web") for n in range(100)]
+    go += [(302, prose(4, 90).replace(" ", "$$$ "), "en", "a source of one text")]
     go += [(5, None, "en", "web"), (None, "", "fr", None), (303, "la " * 40, "en", "web")]
     docs = documents(spark, stay + go)
     kept = drop_outliers(docs)
