@@ -89,9 +89,11 @@ class Biobank:
 
     def calls(self) -> DataFrame:
         """The genotype table, with those of the declared columns that it has."""
-        table = _read_calls(self.spark, self._genotype_source())
-        declared = (field.split()[0] for field in SCHEMAS[GENOTYPE_TABLE].split(","))
-        return table.selectExpr(*(name for name in declared if name in table.columns))
+        source, declared = self._genotype_source(), SCHEMAS[GENOTYPE_TABLE]
+        table = _read_calls(self.spark, source)
+        names = (field.split()[0] for field in declared.split(","))
+        typed = self.spark.read.schema(declared).parquet(source) if "/" in source else table
+        return typed.selectExpr(*(name for name in names if name in table.columns))
 
     def genotypes(self, database: str | None = None) -> DataFrame:
         """The three columns that a study needs. ``database`` is searched before the current one."""
