@@ -167,7 +167,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
 
     Each match of the split pattern is encoded by itself, and the leftmost pair wins a tie. There
     are no special tokens. A null or empty text has no ids, and an empty table no rows. One replay
-    covers about ``replay_bytes`` of whole texts.
+    covers about ``replay_bytes`` of whole texts. What is a letter follows the Unicode version of
+    the ``regex`` module, so characters too new for tiktoken may be split differently.
     """
     rows = docs.select(doc_id(), whole_text())
     return rows.mapInArrow(partial(_encode, vocabulary, replay_bytes), _ENCODED)

@@ -4,14 +4,15 @@ A page becomes a stream of tokens, its words and block-level tags. A host's stre
 concatenated, and a suffix array finds the long substrings that many distinct pages share. The words
 that they cover are boilerplate, and the unique runs between them are the text.
 
-A large host is cut into shards with a suffix array each. A substring that is frequent in the host
-is as frequent in at least one shard, so the shards nominate candidates and a second pass counts
-those over the whole host. The result doesn't depend on the shard size.
+A large host is cut into shards with a suffix array each. Each nominates what reaches half its
+proportional share of the pages needed. Nothing frequent can escape that, and few candidates gather
+enough nominations. A second pass counts those exactly, so the shard size doesn't affect the result.
 
 Repetition can't reveal what differs on every page, such as adverts and reader comments, nor
 anything on a host with one page. So text that the markup itself sets aside never enters the stream.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -40,6 +41,8 @@ from cohortscan.sources.scratch import materialize
 
 _HOST = r"""lower(coalesce(regexp_extract(
     url, r'^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)'), '')) AS host"""
+# A host's pages that mark their article are counted apart from those that don't.
+_POPULATION = ["host", "marked", "needed"]
 
 
 @dataclass(frozen=True)
@@ -123,10 +126,15 @@ def _tokenize(repeats: Repeats, batches: Batches) -> Batches:
         yield pa.record_batch({"host": rows["host"], "marked": streams.marked, "stream": stream})
 
 
+def _with_tallies(shards: pa.RecordBatch, tallies: list[tuple]) -> pa.RecordBatch:
+    keys, pages = (pa.array(column, pa.list_(pa.int64())) for column in zip(*tallies))
+    return shards.select(_POPULATION).append_column("keys", keys).append_column("pages", pages)
+
+
 def _nominate(width: int, batches: Batches) -> Batches:
-    """The substrings that are on at least ``quota`` pages of each shard."""
+    """The substrings that are on more pages of each shard than its ``quota``, and by how many."""
     for batch in batches:
-        nominated = []
+        tallies = []
         for marked, quota, streams in zip(batch["marked"], batch["quota"], batch["streams"]):
             symbols, lengths = _concatenated(streams)
             keys = _substring_keys(symbols, lengths, marked.as_py(), width)
@@ -134,26 +142,40 @@ def _nominate(width: int, batches: Batches) -> Batches:
             order = order[keys[order] != 0]
             # Suffixes that begin with the same substring are neighbours.
             opens = common_prefixes(symbols, order, width) < width
-            pages = _pages_with(np.cumsum(opens) - 1, unroll(lengths)[0][order])
-            nominated.append(keys[order[opens][pages >= quota.as_py()]])
-        found = pa.array(nominated, pa.list_(pa.int64()))
-        yield batch.select(["host", "marked"]).append_column("keys", found)
+            surplus = _pages_with(np.cumsum(opens) - 1, unroll(lengths)[0][order]) - quota.as_py()
+            tallies.append((keys[order[opens][surplus > 0]], surplus[surplus > 0]))
+        yield _with_tallies(batch, tallies)
 
 
 def _recount(width: int, batches: Batches) -> Batches:
     """On how many pages of each shard its host's candidates are."""
     for batch in batches:
-        present, pages = [], []
+        tallies = []
         for marked, candidates, streams in zip(batch["marked"], batch["keys"], batch["streams"]):
             symbols, lengths = _concatenated(streams)
             keys = _substring_keys(symbols, lengths, marked.as_py(), width)
             places = _among(keys, candidates.values.to_numpy())
             distinct, kind = np.unique(keys[places], return_inverse=True)
-            present.append(distinct)
-            pages.append(_pages_with(kind, offsets_of(lengths).searchsorted(places, "right")))
-        lists = (pa.array(column, pa.list_(pa.int64())) for column in (present, pages))
-        names = ["host", "needed", "keys", "pages"]
-        yield pa.record_batch([batch["host"], batch["needed"], *lists], names)
+            page = offsets_of(lengths).searchsorted(places, "right")
+            tallies.append((distinct, _pages_with(kind, page)))
+        yield _with_tallies(batch, tallies)
+
+
+def _frequent(shards: DataFrame, tally: Callable, enough: str, by: Sequence[str]) -> DataFrame:
+    """The sorted ``keys`` whose tallies add up to ``enough``.
+
+    Each is on a fixed share of the pages, so a list is bounded by the length of the average page.
+    """
+    schema = "host string, marked boolean, needed bigint, keys array<bigint>, pages array<bigint>"
+    return materialize(
+        shards.mapInArrow(tally, schema)
+        .selectExpr(*_POPULATION, "inline(arrays_zip(keys, pages)) AS (key, pages)")
+        .groupBy(*_POPULATION, "key")
+        .agg(F.expr("sum(pages) AS pages"))
+        .where(enough)
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(key)) AS keys"))
+    )
 
 
 def _shards(pages: DataFrame, repeats: Repeats) -> DataFrame:
@@ -180,26 +202,12 @@ def _templates(pages: DataFrame, repeats: Repeats) -> DataFrame:
     hosts = shards.groupBy("host", "marked").agg(F.expr("sum(n_pages) AS total"))
     hosts = hosts.selectExpr("*", f"bigint({needed}) AS needed").where("total >= needed")
     shards = lookup_join(shards, materialize(hosts), ["host", "marked"])
-    shards = shards.selectExpr("*", "(needed * n_pages + total - 1) div total AS quota")
-
-    schema = "host string, marked boolean, keys array<bigint>"
-    candidates = (
-        shards.mapInArrow(partial(_nominate, repeats.min_tokens), schema)
-        .selectExpr("host", "marked", "explode(keys) AS key")
-        .groupBy("host", "marked")
-        .agg(F.expr("sort_array(collect_set(key)) AS keys"))
-    )
-    schema = "host string, needed bigint, keys array<bigint>, pages array<bigint>"
-    return materialize(
-        lookup_join(shards, materialize(candidates), ["host", "marked"])
-        .mapInArrow(partial(_recount, repeats.min_tokens), schema)
-        .selectExpr("host", "needed", "inline(arrays_zip(keys, pages)) AS (key, pages)")
-        .groupBy("host", "needed", "key")
-        .agg(F.expr("sum(pages) AS pages"))
-        .where("pages >= needed")
-        .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(key)) AS keys"))
-    )
+    shards = shards.selectExpr("*", "needed * n_pages div (2 * total) AS quota")
+
+    nominate, recount = (partial(tally, repeats.min_tokens) for tally in (_nominate, _recount))
+    candidates = _frequent(shards, nominate, "2 * pages >= needed", ["host", "marked"])
+    with_candidates = lookup_join(shards, candidates, ["host", "marked"])
+    return _frequent(with_candidates, recount, "pages >= needed", ["host"])
 
 
 def _removable(covered: np.ndarray, tokens: Words, min_run: int) -> np.ndarray:
