@@ -89,8 +89,9 @@ def cohort_calls(
 def _counted_inputs(biobank: Biobank) -> DataFrame:
     """What each cohort's counts depend on. Parquet knows the number of calls without a scan."""
     digests = cohort_digests(biobank.table("cohort_members"))
-    calls = f"{biobank.genotype_table}, {biobank.calls().count()} calls"
-    return digests.withColumn("calls", F.lit(calls))
+    return digests.withColumns(
+        {"genotypes": F.lit(biobank.genotype_table), "n_calls": F.lit(biobank.calls().count())}
+    )
 
 
 def cohort_allele_counts(
@@ -128,8 +129,10 @@ def study_from_stored_counts(
     common_origin(biobank.table("cohorts"), cohorts)
     Arms.of(arm_members(biobank.table("cohort_members"), cohorts)).require_both()
     if Files(spark).exists(f"{folder}/inputs/_SUCCESS"):
-        needed = _counted_inputs(biobank).where(F.col("cohort_id").isin(*cohorts))
-        if not needed.subtract(spark.read.parquet(f"{folder}/inputs")).isEmpty():
+        now = _counted_inputs(biobank).where(F.col("cohort_id").isin(*cohorts))
+        then = spark.read.parquet(f"{folder}/inputs").withColumnRenamed("n_calls", "n_counted")
+        unchanged = now.join(then, ["cohort_id", "digest", "genotypes"])
+        if unchanged.where("n_calls <= n_counted").count() < len(set(cohorts)):
             raise ValueError(f"the counts in {folder} are out of date; store them in a new folder")
         counts = read_split(spark, f"{folder}/counts", "cohort_id")
     else:

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortscan.operators import cohorts as cohort_tools
-from cohortscan.plans import cohorts, studies_sql
+from cohortscan.operators import joins
+from cohortscan.plans import cohorts, cohorts_sql, studies_sql
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
 from cohortscan.plans.shared_sql import arms
 from cohortscan.sources.outputs import read_cohorts, read_split
@@ -40,15 +40,15 @@ def test_stored_counts_can_be_read_one_cohort_at_a_time(spark, awkward, out_dir)
 
 def test_a_study_from_stored_counts_reads_no_genotypes(spark, awkward, biobank, out_dir):
     cohorts.cohort_allele_counts(spark, awkward, out_dir=out_dir)
-    catalogue_only = biobank(cohorts=awkward_tables()["cohorts"])
-    found = cohorts.study_from_stored_counts(spark, catalogue_only, out_dir=out_dir)
+    without_calls = biobank(**awkward_tables() | {"genotype_calls": []})
+    found = cohorts.study_from_stored_counts(spark, without_calls, out_dir=out_dir)
     assert_same_rows(found, query(awkward, studies_sql.CASE_CONTROL_STUDY))
 
 
-def test_an_audit_of_too_many_cohorts_is_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr(cohort_tools, "MAX_AUDITED_COHORTS", 3)
-    with pytest.raises(ValueError, match="more than 3 cohorts"):
-        cohorts.cohort_pair_audit(spark, awkward)
+def test_the_audit_does_not_depend_on_tile_size(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "_TILE_ROWS", 2)
+    expected = query(awkward, cohorts_sql.COHORT_PAIR_AUDIT)
+    assert_same_rows(cohorts.cohort_pair_audit(spark, awkward), expected)
 
 
 def test_matching_fills_each_stratum_and_is_repeatable(spark, awkward, awkward_reversed, out_dir):

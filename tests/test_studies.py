@@ -209,9 +209,9 @@ def test_stored_counts_are_never_served_stale(spark, biobank, out_dir):
 
     assert study() == FREQUENCIES
     assert study(cohort_members=[*SMALL["cohort_members"], ("elsewhere", 1)]) == FREQUENCIES
-    for table in ("cohort_members", "genotype_calls"):
+    for changed in ({"cohort_members": SMALL["cohort_members"][1:]}, {"genotype_calls": CALLS * 2}):
         with pytest.raises(ValueError, match="out of date"):
-            study(**{table: SMALL[table][1:]})
+            study(**changed)
     with pytest.raises(CohortError, match="empty"):
         study(CohortPair(MYOPIA.cases, "nobody"))
 
