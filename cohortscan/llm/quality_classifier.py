@@ -5,6 +5,7 @@ P(grade above the k-th) = logistic(score - threshold k). The model is fitted on
 rated documents and then applied to every document without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,17 @@ from cohortscan.sources.scratch import materialize
 _STEM_CHARS = 4
 # A share of all words counts this much more than the mere presence of one word.
 _SHARE_SCALE = 8.0
-_ROWS_PER_UPDATE = 32
+# Added to a text's length, so that one word doesn't make a high rate in a very short text.
+_ADDED_WORDS = 20
+_N_FORMS = 64
+# Below any threshold.
+_WORDLESS_SCORE = -1e9
+_ROWS_AT_ONCE = 512
+# Added to the variance of a gradient, so that one or two texts can't earn a feature a weight.
+_ADDED_VARIANCE = 0.25
+# A weight of this size pays half the penalty that a new one does.
+_ESTABLISHED = 0.2
+_MOMENTUM = 0.7
 
 
 @dataclass(frozen=True)
@@ -32,15 +43,18 @@ class Training:
     The sample has at most ``max_examples`` rated documents, drawn by a hash of their id, and at
     most ``max_features`` non-zero features in all, at eight bytes each. Sampled texts are used
     whole.
+
+    A feature gets a weight once its gradient is ``evidence`` standard errors from zero. Features
+    are chosen anew in each of the ``rounds``, and then fitted in ``steps`` gradient steps.
     """
 
     max_examples: int = 20_000
     max_features: int = 8_000_000
     hash_bits: int = 20
-    epochs: int = 4
-    min_updates: int = 400
-    rate: float = 1.0
-    sparsity: float = 3.0
+    evidence: float = 3.5
+    rounds: int = 8
+    steps: int = 50
+    rate: float = 2.0
     seed: int = 0
 
 
@@ -56,6 +70,7 @@ class Model(NamedTuple):
         offsets, slots, values = hashed_features(texts, len(self.weights).bit_length() - 1)
         row = np.repeat(np.arange(len(texts)), np.diff(offsets))
         scores = np.bincount(row, self.weights[slots] * values, len(texts))
+        scores = np.where(np.diff(offsets) > 0, scores, _WORDLESS_SCORE)
         return _logistic(scores[:, None] - np.append(-np.inf, self.thresholds))
 
 
@@ -66,8 +81,10 @@ def _logistic(value: np.ndarray) -> np.ndarray:
 def hashed_features(texts: pa.StringArray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows, as offsets, slots and values.
 
-    Words and their stems count by presence, so that a telling word weighs the same in a long text.
-    The form of words (case, signs, echoing the word before) counts by its share of the text.
+    Words count by presence, so that a telling word weighs the same in a long text. Stems, nearly
+    all of which a long text has by chance, count by the root of their rate per hundred words. The
+    form of words (case, signs, echoing the word before) counts by its share of the text. Forms
+    take the first slots, stems the rest of the lower half, and words the upper half.
     """
     words = Words.of(texts)
     distinct, codes = words.encoded()
@@ -78,18 +95,19 @@ def hashed_features(texts: pa.StringArray, bits: int) -> tuple[np.ndarray, np.nd
     for test in (pc.utf8_is_alpha, pc.utf8_is_upper, pc.utf8_is_digit):
         form = 2 * form + test(bare).to_numpy(zero_copy_only=False)
     echoed = (np.diff(codes, prepend=-1) == 0) & (np.diff(words.row, prepend=-1) == 0)
-    n_forms = 64
+    half = 1 << bits - 1
 
-    def slots_of(spellings: pa.StringArray, seed: int) -> np.ndarray:
-        hashes = hash_each(spellings, seed) % ((1 << bits) - n_forms) + n_forms
-        return hashes.astype(np.int64)[codes]
+    def slots_of(spellings: pa.StringArray, low: int, high: int) -> np.ndarray:
+        return (low + hash_each(spellings) % (high - low)).astype(np.int64)[codes]
 
-    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS)
-    found = (2 * form[codes] + echoed, slots_of(plain, 0), slots_of(stems, 1))
+    stems = slots_of(pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS), _N_FORMS, half)
+    found = (2 * form[codes] + echoed, stems, slots_of(plain, half, 2 * half))
     keys = np.concatenate([words.row << bits | slots for slots in found])
     keys, counts = np.unique(keys, return_counts=True)
     row, slots = keys >> bits, keys & ((1 << bits) - 1)
-    values = np.where(slots < n_forms, _SHARE_SCALE * counts / words.per_row[row], 1)
+    length = words.per_row[row]
+    shares, rates = _SHARE_SCALE * counts / length, np.sqrt(100 * counts / (length + _ADDED_WORDS))
+    values = np.select([slots < _N_FORMS, slots < half], [shares, rates], 1)
     offsets = offsets_of(np.bincount(row, minlength=len(texts)))
     return offsets, slots.astype(np.int32), values.astype(np.float32)
 
@@ -122,43 +140,80 @@ def _draw_sample(docs: DataFrame, ratings: DataFrame, training: Training) -> pa.
     return examples.toArrow()
 
 
+def _features(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The row, slot and value of each non-zero feature, for a few examples at a time."""
+    first = 0
+    for batch in examples.to_batches(_ROWS_AT_ONCE):
+        rows = np.arange(first, first + len(batch), dtype=np.int32)
+        slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
+        yield np.repeat(rows, list_lengths(batch["slots"])), slots, values
+        first += len(batch)
+
+
+def _sum_by_slot(examples: pa.Table, factors: np.ndarray, bits: int, power: int = 1) -> np.ndarray:
+    """For each slot, the sum of its values to a ``power``, each times its example's factor."""
+    sums = np.zeros(1 << bits)
+    for row, slots, values in _features(examples):
+        np.add.at(sums, slots, factors[row] * values**power)
+    return sums
+
+
+class _Chosen:
+    """The sample with only some of its slots, which makes a gradient step cheap."""
+
+    def __init__(self, examples: pa.Table, level: np.ndarray, chosen: np.ndarray):
+        parts = ([column[chosen[part[1]]] for column in part] for part in _features(examples))
+        self._row, slots, self._values = map(np.concatenate, zip(*parts))
+        self._place = np.flatnonzero(chosen).searchsorted(slots)
+        self._level = level
+
+    def gradients(self, weights: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The negative log-likelihood's derivatives by each score, weight and threshold."""
+        scores = np.bincount(self._row, weights[self._place] * self._values, len(self._level))
+        by_score, by_threshold = likelihood_gradients(scores, self._level, thresholds)
+        by_weight = np.bincount(self._place, by_score[self._row] * self._values, len(weights))
+        return by_score, by_weight, by_threshold
+
+    def descend(
+        self, weights: np.ndarray, thresholds: np.ndarray, penalties: np.ndarray, training: Training
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Better weights and thresholds, by proximal AdaGrad steps with momentum."""
+        drift, squares = np.zeros((2, len(weights) + len(thresholds)))
+        margins = 1e-3 * np.arange(len(thresholds))
+        for _ in range(training.steps):
+            gradient = np.concatenate(self.gradients(weights, thresholds)[1:])
+            drift += (1 - _MOMENTUM) * (gradient - drift)
+            squares += gradient**2
+            step = training.rate / (1 + np.sqrt(squares))
+            moved, cuts = np.split(np.append(weights, thresholds) - step * drift, [len(weights)])
+            weights = np.sign(moved) * np.maximum(np.abs(moved) - step[: len(moved)] * penalties, 0)
+            thresholds = np.maximum.accumulate(cuts - margins) + margins
+        return weights, thresholds
+
+
 def fit(examples: pa.Table, training: Training) -> Model:
-    """Maximize the L1-penalized likelihood by FTRL-Proximal (McMahan et al. 2013)."""
+    """Maximize the likelihood under a reweighted L1 penalty (Candès, Wakin and Boyd 2008).
+
+    Each slot's penalty follows the noise in its gradient, so a rare, telling word gets a weight as
+    readily as a common one. The penalty then fades as the weight grows, so that this word can
+    decide a grade alone.
+    """
     grades, level = np.unique(examples["grade"], return_inverse=True)
-    by_ticket = np.argsort(examples["ticket"].to_numpy())
-    all_slots, all_values = (examples[name].combine_chunks() for name in ("slots", "values"))
     below = np.cumsum(np.bincount(level))[:-1]
     thresholds = np.log(below / (len(level) - below))
-    threshold_squares = np.zeros(len(thresholds))
-    pull, squares = np.zeros((2, 1 << training.hash_bits))
-    seen = 0
-
-    def weights_at(slots: np.ndarray | slice) -> np.ndarray:
-        excess = np.abs(pull[slots]) - training.sparsity * max(1, seen / len(level))
-        step = training.rate / (1 + np.sqrt(squares[slots]))
-        return -np.sign(pull[slots]) * np.maximum(excess, 0) * step
-
-    shuffle = np.random.default_rng(training.seed).permutation
-    while seen < max(training.epochs * len(level), training.min_updates * _ROWS_PER_UPDATE):
-        for rows in np.array_split(shuffle(by_ticket), -(-len(level) // _ROWS_PER_UPDATE)):
-            listed, values = all_slots.take(rows), all_values.take(rows).flatten().to_numpy()
-            row = np.repeat(np.arange(len(rows)), list_lengths(listed))
-            slots, place = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-            weights = weights_at(slots)
-            scores = np.bincount(row, weights[place] * values, len(rows))
-            by_score, by_threshold = likelihood_gradients(scores, level[rows], thresholds)
-
-            gradient = np.bincount(place, by_score[row] * values, len(slots))
-            grown = squares[slots] + gradient**2
-            slowing = (np.sqrt(grown) - np.sqrt(squares[slots])) / training.rate
-            pull[slots] += gradient - slowing * weights
-            squares[slots] = grown
-            threshold_squares += by_threshold**2
-            moved = thresholds - training.rate * by_threshold / (1 + np.sqrt(threshold_squares))
-            margins = 1e-3 * np.arange(len(moved))
-            thresholds = np.maximum.accumulate(moved - margins) + margins
-            seen += len(rows)
-    return Model(grades, thresholds, weights_at(slice(None)).astype(np.float32))
+    weights = np.zeros(1 << training.hash_bits)
+    squares = _sum_by_slot(examples, np.ones(len(level)), training.hash_bits, power=2)
+    errors, _ = likelihood_gradients(np.zeros(len(level)), level, thresholds)
+    for _ in range(training.rounds):
+        noise = np.sqrt(squares * np.mean(errors**2) + _ADDED_VARIANCE)
+        penalties = training.evidence * noise / (1 + np.abs(weights) / _ESTABLISHED)
+        gradient = _sum_by_slot(examples, errors, training.hash_bits)
+        chosen = (weights != 0) | (np.abs(gradient) > penalties)
+        sample = _Chosen(examples, level, chosen)
+        fitted = sample.descend(weights[chosen], thresholds, penalties[chosen], training)
+        weights[chosen], thresholds = fitted
+        errors = sample.gradients(*fitted)[0]
+    return Model(grades, thresholds, weights.astype(np.float32))
 
 
 def likelihood_gradients(
@@ -217,8 +272,8 @@ def grade_documents(
     """Every row's ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
     The tail is the probability of ``min_grade`` or better, and a row is kept if it is at least
-    ``min_probability``. A null or empty text has no features and is graded by the thresholds alone.
-    Equal texts get equal grades. Without a model both numbers are null and every row is kept.
+    ``min_probability``. A text that is null or has no words gets the lowest grade, and equal texts
+    get equal grades. Without a model both numbers are null and every row is kept.
     """
     graded = docs.select(doc_id(), _prediction(docs, model, min_grade).alias("predicted"))
     kept = f"coalesce(predicted.tail_probability >= {float(min_probability)}D, true) AS kept"

@@ -62,10 +62,38 @@ def test_held_out_accuracy_on_the_supplied_labels(spark):
     held_out = classifier.grade_documents(docs.where("doc_id % 4 = 0"), model, min_grade=2)
     judged = held_out.join(ratings, "doc_id").toPandas()
     kept = judged.groupby("grade").kept.mean()
-    assert kept[0] < 0.05 and kept[1] < 0.5 and kept[2] > 0.99
+    assert kept[0] < 0.05 and kept[1] < 0.05 and kept[2] > 0.99
     assert judged.groupby("grade").expected_grade.mean().is_monotonic_increasing
 
 
+def fitted_to(texts: list[str], grades: list[int]) -> classifier.Model:
+    training = classifier.Training()
+    rows = pa.record_batch({"ticket": range(len(texts)), "grade": grades, "text": texts})
+    examples = pa.Table.from_batches(classifier._examples(training.hash_bits, [rows]))
+    return classifier.fit(examples, training)
+
+
+def test_a_word_seen_in_a_dozen_texts_decides_even_a_long_one():
+    grades = [int(n % 25 > 0) for n in range(300)]
+    texts = [prose(n, 30 + n) + " dreadful" * (1 - grade) for n, grade in enumerate(grades)]
+    tails = fitted_to(texts, grades).tails(pa.array([LONG_TEXT, f"{LONG_TEXT} dreadful"]))
+    assert tails[0, 1] > 0.9 and tails[1, 1] < 0.1
+
+
+def test_ratings_that_are_noise_earn_hardly_any_weights():
+    grades = np.random.default_rng(0).integers(0, 3, 600).tolist()
+    model = fitted_to([prose(n, 80) for n in range(600)], grades)
+    assert np.count_nonzero(model.weights) <= 2
+    np.testing.assert_allclose(model.tails(pa.array([prose(999, 80)]))[0], [1, 2 / 3, 1 / 3], 0.2)
+
+
+def test_texts_without_words_get_the_lowest_grade(spark):
+    lenient = classifier.Model(np.array([1.0, 2.0]), np.array([-5.0]), np.zeros(1 << 8))
+    graded = classifier.grade_documents(documents(spark, enumerate([None, "", " \n"])), lenient, 2)
+    assert rows_of(graded) == [(n, 1, 0, False) for n in range(3)]
+    assert not fitted_to(["", " "], [0, 1]).weights.any()
+
+
 def test_the_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(n, prose(n, 30)) for n in range(100)])
     ratings = frame(spark, RATINGS, [(n, n % 2) for n in range(100)])
