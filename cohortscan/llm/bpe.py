@@ -15,11 +15,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from cohortscan.llm.batches import Batches, list_lengths, offsets_of, portions, raw_bytes, slabs
 from cohortscan.llm.corpus import doc_id, whole_text
+from cohortscan.llm.splitting import Splitter
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +37,7 @@ class Vocabulary:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.pattern = pattern
+        self.splitter = Splitter(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
@@ -145,10 +146,8 @@ def _encode_words(vocabulary: Vocabulary, words: pa.BinaryArray) -> pa.ListArray
 
 
 def _encode(vocabulary: Vocabulary, replay_bytes: int, batches: Batches) -> Batches:
-    split = regex.compile(vocabulary.pattern).findall
     for rows in slabs(batches, size=replay_bytes):
-        texts = (text.as_py() for text in rows["text"])
-        per_text = [pa.array(split(text), pa.string()) for text in texts]
+        per_text = [pa.array(own, pa.string()) for own in vocabulary.splitter.words(rows["text"])]
         limits = offsets_of([len(words) for words in per_text])
         words = pa.concat_arrays(per_text).dictionary_encode()
         del per_text
@@ -167,8 +166,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
 
     Each match of the split pattern is encoded by itself, and the leftmost pair wins a tie. There
     are no special tokens. A null or empty text has no ids, and an empty table no rows. One replay
-    covers about ``replay_bytes`` of whole texts. What is a letter follows the Unicode version of
-    the ``regex`` module, so characters too new for tiktoken may be split differently.
+    covers about ``replay_bytes`` of whole texts.
     """
     rows = docs.select(doc_id(), whole_text())
     return rows.mapInArrow(partial(_encode, vocabulary, replay_bytes), _ENCODED)

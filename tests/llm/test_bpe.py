@@ -1,6 +1,7 @@
 """Merge replay against the tiktoken library, and decoding as an exact round trip."""
 
 import random
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -36,6 +37,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, replay
     assert rows_of(bpe.round_trip(documents(spark, rows), vocabulary, replay_bytes)) == expected
 
 
+def test_every_code_point_is_encoded_as_the_library_does(vocabulary):
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{point}'s " for point in some) for some in batched(points, 500)]
+    rows = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    found = pa.Table.from_batches(bpe._encode(vocabulary, bpe.REPLAY_BYTES, [rows]))["ids"]
+    encode = library(vocabulary).encode_ordinary
+    assert [text[0] for text, ids in zip(texts, found) if ids.as_py() != encode(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_whose_merges_come_in_any_order(seed):
     pick = random.Random(seed)
