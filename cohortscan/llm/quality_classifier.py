@@ -34,6 +34,7 @@ _ADDED_VARIANCE = 0.25
 # A weight of this size pays half the penalty that a new one does.
 _ESTABLISHED = 0.2
 _MOMENTUM = 0.7
+_FIRST_ENTRANTS = 64
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Training:
     max_features: int = 8_000_000
     hash_bits: int = 20
     evidence: float = 3.5
-    rounds: int = 8
+    rounds: int = 10
     steps: int = 50
     rate: float = 2.0
     seed: int = 0
@@ -191,6 +192,17 @@ class _Chosen:
         return weights, thresholds
 
 
+def _working_set(active: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """The active slots, and the strongest of those whose gradient exceeds their penalty.
+
+    Most of the weaker ones only echo these. The others enter in a later round, as the set doubles.
+    """
+    waiting = np.flatnonzero(~active & (strength > 1))
+    chosen = active.copy()
+    chosen[waiting[np.argsort(-strength[waiting])[: max(_FIRST_ENTRANTS, active.sum())]]] = True
+    return chosen
+
+
 def fit(examples: pa.Table, training: Training) -> Model:
     """Maximize the likelihood under a reweighted L1 penalty (Candès, Wakin and Boyd 2008).
 
@@ -208,7 +220,7 @@ def fit(examples: pa.Table, training: Training) -> Model:
         noise = np.sqrt(squares * np.mean(errors**2) + _ADDED_VARIANCE)
         penalties = training.evidence * noise / (1 + np.abs(weights) / _ESTABLISHED)
         gradient = _sum_by_slot(examples, errors, training.hash_bits)
-        chosen = (weights != 0) | (np.abs(gradient) > penalties)
+        chosen = _working_set(weights != 0, np.abs(gradient) / penalties)
         sample = _Chosen(examples, level, chosen)
         fitted = sample.descend(weights[chosen], thresholds, penalties[chosen], training)
         weights[chosen], thresholds = fitted
