@@ -47,14 +47,16 @@ def drop_rows(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) ->
     return lookup_join(_keyed(docs, also), materialize(keys), "key", "left_anti").select("row.*")
 
 
-def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` in ``wanted``.
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``verdicts`` has as ``kept``.
 
-    ``wanted`` must list a document as often as ``docs`` holds it. Only repeated rows are regrouped.
+    ``verdicts`` must list every document as often as ``docs`` holds it. Only those that go or are
+    repeated are looked up, and only repeated rows are regrouped.
     """
-    keys = materialize(wanted.groupBy(F.struct("doc_id", "text_hash").alias("key")).count())
-    single, repeated = (keys.where(case).select("key") for case in ("count = 1", "count > 1"))
-    kept = lookup_join(_keyed(docs), single, "key", "left_semi")
+    keys = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("key"), "kept").count()
+    exceptions = materialize(keys.where("count > 1 OR NOT kept"))
+    kept = lookup_join(_keyed(docs), exceptions.select("key"), "key", "left_anti")
+    repeated = exceptions.where("kept").select("key")
     if not repeated.isEmpty():
         copies = lookup_join(_keyed(docs), repeated, "key", "left_semi")
         kept = kept.unionByName(copies.dropDuplicates(["key"]))

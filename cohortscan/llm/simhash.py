@@ -123,18 +123,23 @@ def group_fingerprints(
         raise ValueError("the distance must be 0 to 63 bits")
     rows = materialize(prints.withColumnRenamed("fingerprint", "node"))
     seniority = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
-    nodes = materialize(rows.groupBy("node").agg(F.expr(f"min({seniority}) AS leader")))
+    summary = (F.expr(f"min({seniority}) AS senior"), F.expr("count(*) AS copies"))
+    nodes = materialize(rows.groupBy("node").agg(*summary))
     masks = np.array(block_masks(nodes.count(), max_distance), np.uint64).view(np.int64)
     keys = F.array(*(F.col("node").bitwiseAND(mask) for mask in masks.tolist()))
     entries = nodes.select("node", F.posexplode(keys).alias("mask", "key"))
     tiles = join_buckets(entries.selectExpr("*", "node AS member"), ["mask", "key"], tile_rows)
     links = tiles.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
-    return lookup_join(rows, materialize(with_leaders(nodes, links)), "node").selectExpr(
+    # Most documents lead themselves, and need no entry in the lookup.
+    led = with_leaders(nodes.selectExpr("*", "senior AS leader"), links)
+    shared = materialize(led.where("copies > 1 OR leader != senior").select("node", "leader"))
+    leader = f"coalesce(leader, {seniority})"
+    return lookup_join(rows, shared, "node", "left").selectExpr(
         "doc_id",
         "text_hash",
         "node AS fingerprint",
-        "leader.doc_id AS component_id",
-        f"leader = {seniority} AS kept",
+        f"{leader}.doc_id AS component_id",
+        f"{leader} = {seniority} AS kept",
     )
 
 
@@ -152,4 +157,4 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the smallest id."""
-    return keep_once(docs, near_duplicates(docs, shingle_words, max_distance).where("kept"))
+    return keep_once(docs, near_duplicates(docs, shingle_words, max_distance))
