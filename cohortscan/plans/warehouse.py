@@ -121,19 +121,19 @@ class AlleleCountStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, keys=["variant_id"])
 
-    def releases(self) -> dict[str, int]:
-        """The merged releases, in the order of merging, with the calls that each had by then."""
+    def releases(self) -> dict[str, str]:
+        """The merged releases, in the order of merging, with the version that each was last in."""
         loads = (name.split() for name in self._table.loads())
-        return {release: int(n_calls) for release, n_calls, _ in loads}
+        return {release: version for release, version, _ in loads}
 
-    def merge(self, release: str, n_calls: int, counts: DataFrame) -> bool:
+    def merge(self, release: str, version: str, counts: DataFrame) -> bool:
         """Add one release's allele counts: known variants are updated and new ones inserted.
 
-        A release that has gained or lost calls since it was merged adds only the difference.
+        ``version`` is any word that changes with the release. A new one adds only the difference.
         Returns False, changing nothing, if it is merged as it is.
         """
         merged = self.releases()
-        if merged.get(release) == n_calls:
+        if merged.get(release) == version:
             return False
         changes = counts.selectExpr("variant_id", *(f"alleles_{a} AS added_{a}" for a in _ARMS))
         if release in merged:
@@ -148,7 +148,7 @@ class AlleleCountStore:
             .agg(*added, *totals)
             .where("added_cases != 0 OR added_controls != 0")
         )
-        return self._table.upsert(f"{release} {n_calls} #{len(self._table.loads())}", updated)
+        return self._table.upsert(f"{release} {version} #{len(self._table.loads())}", updated)
 
     def _nothing(self) -> DataFrame:
         counts = (f"0L AS {kind}_{arm}" for kind in ("added", "total") for arm in _ARMS)
@@ -179,6 +179,7 @@ def incremental_allele_counts(
     cohorts: CohortPair = MYOPIA,
     genotypes: str = GENOTYPE_TABLE,
     last_release: str | None = None,
+    reconcile: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Merge each quarter's calls into stored allele counts, and return the store's ledger.
@@ -186,6 +187,10 @@ def incremental_allele_counts(
     The calls' times alone show which quarters, up to ``last_release``, are new or have got late
     calls. Only those are counted, in one scan, and merged in time order. The cohorts' members must
     not change between runs.
+
+    That takes calls to be only ever added, and a quarter that has left the table to be archived.
+    ``reconcile`` compares checksums of the calls instead, at the price of reading them. It also
+    finds calls that were corrected in place, and takes back the quarters that are gone.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
@@ -193,16 +198,23 @@ def incremental_allele_counts(
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
     merged = store.releases()
     calls = biobank.calls().withColumn("quarter", call_quarter())
+    checksum = "sum(CAST(xxhash64(sample_id, a_id, type <=> 'hom') AS decimal(20)))"
+    version = f"concat_ws(':', count(*), {checksum if reconcile else 'NULL'})"
+    found = calls.groupBy("quarter").agg(F.expr(version)).collect()
+    present = {quarter_name(quarter): (quarter, version) for quarter, version in found}
+    if reconcile:
+        present = dict.fromkeys(merged, (None, "0")) | present
+    else:
+        merged = {release: version.partition(":")[0] for release, version in merged.items()}
     due = {
-        release: (quarter, n_calls)
-        for quarter, n_calls in sorted(calls.groupBy("quarter").count().collect())
-        if merged.get(release := quarter_name(quarter)) != n_calls
-        and release <= (last_release or release)
+        release: (quarter, version)
+        for release, (quarter, version) in sorted(present.items())
+        if merged.get(release) != version and release <= (last_release or release)
     }
     dosed = dosed_calls(calls.where(within_quarters(due)), "quarter")
     counts = materialize(sum_alleles(arms.label(dosed), ["quarter"]))
-    for release, (quarter, n_calls) in due.items():
-        store.merge(release, n_calls, counts.where(F.col("quarter") == quarter))
+    for release, (quarter, version) in due.items():
+        store.merge(release, version, counts.where(F.col("quarter") == quarter))
     return store.ledger()
 
 

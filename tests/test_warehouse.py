@@ -151,6 +151,24 @@ def test_a_late_call_restates_its_release_and_all_later_totals(spark, biobank, o
     assert files_in(out_dir) == before
 
 
+def test_reconciling_finds_corrected_calls_and_retracted_releases(spark, biobank, out_dir):
+    def run(*days: tuple, reconcile: bool) -> list[tuple]:
+        calls = [(1, "v", kind, 9, 30, 1, utc(2024, month, 1)) for kind, month in days * 2]
+        folder = biobank(genotype_calls=calls, cohort_members=[(MYOPIA.cases, 1)])
+        job = warehouse.incremental_allele_counts
+        return rows_of(job(spark, folder, reconcile=reconcile, out_dir=out_dir))
+
+    first = run(("het", 1), ("het", 4), reconcile=True)
+    assert first == [("2024Q1", "v", 2, 0, 2, 0), ("2024Q2", "v", 2, 0, 4, 0)]
+    assert run(("het", 4), reconcile=False) == first
+    assert run(("hom", 4), reconcile=True) == [("2024Q2", "v", 4, 0, 4, 0)]
+    assert rows_of(AlleleCountStore(spark, f"{out_dir}/allele_counts").totals()) == [("v", 4, 0)]
+    before = files_in(out_dir)
+    for reconcile in (False, True):
+        run(("hom", 4), reconcile=reconcile)
+    assert files_in(out_dir) == before
+
+
 def test_a_new_run_is_loaded_without_rewriting_the_store(spark, biobank, out_dir):
     def load(n_runs: int) -> int:
         calls = [(run, "v", "het", 9, 30, run, utc(2024, 1, 1)) for run in range(n_runs)]
