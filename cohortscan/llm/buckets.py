@@ -13,6 +13,18 @@ from cohortscan.sources.scratch import materialize
 TILE_ROWS = 1000
 
 
+def gather_sides(members: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """List each ``member`` of a bounded ``cell`` as ``left`` or ``right``, by ``on_left``."""
+    return (
+        members.repartition(*cell)
+        .groupBy(*cell)
+        .agg(
+            F.expr("collect_list(member) FILTER (WHERE on_left) AS left"),
+            F.expr("collect_list(member) FILTER (WHERE NOT on_left) AS right"),
+        )
+    )
+
+
 def join_buckets(entries: DataFrame, bucket: Sequence[str], tile_rows: int) -> DataFrame:
     """Join each bucket with itself, as rows that hold two lists and stand for all their pairs.
 
@@ -37,15 +49,7 @@ def join_buckets(entries: DataFrame, bucket: Sequence[str], tile_rows: int) -> D
         "least(own, other) AS low",
         "greatest(own, other) AS high",
     )
-    cell = [*bucket, "low", "high"]
-    met = (
-        cells.repartition(*cell)
-        .groupBy(*cell)
-        .agg(
-            F.expr("collect_list(member) FILTER (WHERE on_left) AS left"),
-            F.expr("collect_list(member) FILTER (WHERE NOT on_left) AS right"),
-        )
-    )
+    met = gather_sides(cells, [*bucket, "low", "high"])
     paired = met.where("IF(low = high, size(left) > 1, size(left) > 0 AND size(right) > 0)")
     return paired.selectExpr(*bucket, "low = high AS within", "left", "right")
 

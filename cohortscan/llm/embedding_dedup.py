@@ -1,11 +1,15 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar 2002).
 
 A random hyperplane separates two vectors with probability angle / pi. Each table hashes a vector to
-its side of several hyperplanes, and vectors that share a bucket in any table get an exact cosine.
+its side of several hyperplanes, and vectors that share a bucket in any table are candidates.
+
+Only the signs, one bit per hyperplane, go into the tables. Most bucket mates are there by chance
+and differ in far too many of their other signs. A vector is sent only to the buckets where it has
+a plausible mate, and there it gets an exact cosine.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,17 +18,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.llm.batches import Batches, list_lengths
-from cohortscan.llm.buckets import TILE_ROWS, join_buckets, with_leaders
+from cohortscan.llm.batches import Batches, as_binaries, list_lengths, raw_bytes
+from cohortscan.llm.buckets import TILE_ROWS, gather_sides, join_buckets, with_leaders
 from cohortscan.operators.graphs import lowest_connected
 from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
 MIN_COSINE = 0.93
+_LEAST_SIGNS = 256
+# The part of the allowed misses that comparing signs may cause; the tables get the rest.
+_SCREEN_SHARE = 0.01
 _USABLE = """label IS NOT NULL
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
     AND exists(embedding, x -> x != 0)"""
 _DIGEST = "struct(xxhash64(label, embedding) AS high, xxhash64(0, label, embedding) AS low)"
+# A node has one place in each table, so the lowest on either side name a meeting of two tiles.
+_MEETING = ["table", "lowest_left", "lowest_right"]
+_WANTED = "table int, lowest_left bigint, lowest_right bigint, node bigint, on_left boolean"
+
+
+@dataclass(frozen=True)
+class Tables:
+    """The hash tables of one search. Their keys are consecutive runs of a vector's signs."""
+
+    count: int
+    planes: int
+    n_signs: int
+    max_differing: int
+    seed: int
+
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's side of every hyperplane, eight to a byte."""
+        size = vectors.shape[1]
+        normals = np.random.default_rng([self.seed, size]).standard_normal((size, self.n_signs))
+        return np.packbits(vectors @ normals > 0, axis=1)
+
+    def keys(self, signs: np.ndarray, n_tables: int) -> np.ndarray:
+        """Each vector's bucket in the first ``n_tables``."""
+        sides = np.unpackbits(signs, axis=1)[:, : n_tables * self.planes]
+        return sides.reshape(len(signs), n_tables, self.planes) @ (1 << np.arange(self.planes))
 
 
 @dataclass(frozen=True)
@@ -41,11 +73,17 @@ class Hashing:
     tile_rows: int = TILE_ROWS
     seed: int = 0
 
-    def shape(self, n_vectors: int, min_cosine: float) -> tuple[int, int]:
-        """The number of tables, and of hyperplanes in each."""
+    def tables(self, n_vectors: int, min_cosine: float) -> Tables:
+        """The tables for searching among this many vectors."""
         planes = max(4, (n_vectors // self.bucket_rows).bit_length())
-        parted = 1 - (1 - math.acos(min_cosine) / math.pi) ** planes
-        return (math.ceil(math.log(1 - self.recall, parted)) if parted else 1), planes
+        separated, misses = math.acos(min_cosine) / math.pi, 1 - self.recall
+        parted = 1 - (1 - separated) ** planes
+        count = math.ceil(math.log((1 - _SCREEN_SHARE) * misses, parted)) if parted else 1
+        n_signs = max(_LEAST_SIGNS, 64 * math.ceil(count * planes / 64))
+        # Bernstein's inequality limits the signs in which a pair at the threshold differs.
+        mean, rarity = n_signs * separated, -math.log(_SCREEN_SHARE * misses)
+        excess = rarity / 3 + math.sqrt(rarity**2 / 9 + 2 * rarity * mean * (1 - separated))
+        return Tables(count, planes, n_signs, int(mean + excess), self.seed)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -54,49 +92,110 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
 
 
-def _sign(tables: int, planes: int, seed: int, batches: Batches) -> Batches:
+def _sign(tables: Tables, batches: Batches) -> Batches:
     for batch in batches:
         sizes = list_lengths(batch["embedding"])
-        keys = np.empty((len(sizes), tables), np.int64)
+        signs = np.empty((len(sizes), tables.n_signs // 8), np.uint8)
         for size in np.unique(sizes):
-            normals = np.random.default_rng([seed, size]).standard_normal((size, tables * planes))
-            sides = _matrix(batch["embedding"].filter(sizes == size)) @ normals > 0
-            keys[sizes == size] = sides.reshape(-1, tables, planes) @ (1 << np.arange(planes))
-        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * tables
-        yield batch.append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
-
-
-def _close_pairs(members: pa.StructArray, n_left: int, min_cosine: float) -> np.ndarray:
-    """Pair the first ``n_left`` members with the others, or with each other if there are none."""
-    vectors = _matrix(members.field("embedding"))
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    first = n_left % len(members)
-    products = vectors[:n_left] @ vectors[first:].T
-    close = products / np.sqrt(np.outer(squares[:n_left], squares[first:])) >= min_cosine
-    one, other = np.nonzero(close if first else np.triu(close, 1))
-    return np.stack([one, other + first])
-
-
-def _tile_links(batch: pa.RecordBatch, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each member with links in a tile: their number, and one member of its group there."""
-    for table, left, right in zip(batch["table"].to_pylist(), batch["left"], batch["right"]):
-        members = pa.concat_arrays([left.values, right.values])
-        ends = _close_pairs(members, len(left), min_cosine)
-        # A pair counts only in the first table that brings it together.
-        for keys in members.field("keys").flatten().to_numpy().reshape(len(members), table).T:
+            signs[sizes == size] = tables.signs(_matrix(batch["embedding"].filter(sizes == size)))
+        rows = np.arange(len(sizes) + 1, dtype=np.int32)
+        keys = tables.keys(signs, tables.count).ravel()
+        signed = batch.append_column("signs", as_binaries(signs.ravel(), rows * signs.shape[1]))
+        yield signed.append_column("keys", pa.ListArray.from_arrays(rows * tables.count, keys))
+
+
+class _Meeting:
+    """Two tiles of a bucket whose members are compared, or one tile that meets itself."""
+
+    def __init__(self, tables: Tables, table: int, left: pa.ListScalar, right: pa.ListScalar):
+        self.members = pa.concat_arrays([left.values, right.values])
+        self.nodes = self.members.field("node").to_numpy()
+        self.n_left = len(left)
+        self._tables, self._table = tables, table
+        self._first_mate = len(left) if len(right) else 0
+        self._signs = raw_bytes(self.members.field("signs"))[0].reshape(len(self.nodes), -1)
+
+    @classmethod
+    def each_in(cls, batch: pa.RecordBatch, tables: Tables) -> Iterator["_Meeting"]:
+        return map(partial(cls, tables), batch["table"].to_pylist(), batch["left"], batch["right"])
+
+    def _sides(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values[: self.n_left], values[self._first_mate :]
+
+    def _new_pairs(self, chosen: np.ndarray) -> np.ndarray:
+        """A pair counts only in the first table that brings it together."""
+        one, other = np.nonzero(chosen if self._first_mate else np.triu(chosen, 1))
+        ends = np.stack([one, other + self._first_mate])
+        for keys in self._tables.keys(self._signs, self._table if ends.size else 0).T:
             ends = ends[:, keys[ends[0]] != keys[ends[1]]]
+        return ends
+
+    def plausible_pairs(self) -> np.ndarray:
+        """The places of the members whose signs mostly agree, as two rows."""
+        differing = np.zeros((self.n_left, len(self.nodes) - self._first_mate), np.int32)
+        for words in self._signs.view(np.uint64).T:
+            differing += np.bitwise_count(np.bitwise_xor.outer(*self._sides(words)))
+        return self._new_pairs(differing <= self._tables.max_differing)
+
+    def close_pairs(self, min_cosine: float) -> np.ndarray:
+        """The places of the members whose exact cosine is high enough, as two rows."""
+        vectors = _matrix(self.members.field("embedding"))
+        ones, others = self._sides(vectors)
+        lengths = np.sqrt(np.outer(*self._sides(np.einsum("ij,ij->i", vectors, vectors))))
+        return self._new_pairs(ones @ others.T / lengths >= min_cosine)
+
+
+def _wanted_members(tables: Tables, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The members of each meeting that have a plausible mate in it."""
+    for row, meeting in enumerate(_Meeting.each_in(batch, tables)):
+        places = np.flatnonzero(np.bincount(meeting.plausible_pairs().ravel()))
+        if places.size:
+            wanted = batch.select(_MEETING).take(np.full(len(places), row))
+            wanted = wanted.append_column("node", pa.array(meeting.nodes[places]))
+            yield wanted.append_column("on_left", pa.array(places < meeting.n_left))
+
+
+def _links(tables: Tables, min_cosine: float, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """For each member with links in a meeting: their number, and one member of its group there."""
+    for meeting in _Meeting.each_in(batch, tables):
+        ends = meeting.close_pairs(min_cosine)
         if ends.size:
-            nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
+            nodes, copies = meeting.nodes, meeting.members.field("copies").to_numpy()
             found = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(nodes))
             roots = nodes[lowest_connected(len(nodes), ends)]
             links = pa.record_batch({"a": nodes, "b": roots, "found": found.astype(np.int64)})
             yield links.filter(found > 0)
 
 
-def _verify(min_cosine: float, batches: Batches) -> Batches:
+def _per_batch(work: Callable, batches: Batches) -> Batches:
     for batch in batches:
-        if links := list(_tile_links(batch, min_cosine)):
-            yield pa.concat_batches(links)
+        if parts := list(work(batch)):
+            yield pa.concat_batches(parts)
+
+
+def _verified_links(
+    nodes: DataFrame, tables: Tables, min_cosine: float, tile_rows: int
+) -> DataFrame:
+    """Screen every bucket by its signs, then fetch and compare the vectors that are left."""
+    entries = nodes.selectExpr(
+        "label",
+        "dimensions",
+        "node",
+        "struct(node, signs) AS member",
+        "posexplode(keys) AS (table, key)",
+    )
+    met = join_buckets(entries, ["label", "dimensions", "table", "key"], tile_rows).selectExpr(
+        "table",
+        "array_min(left.node) AS lowest_left",
+        "array_min(right.node) AS lowest_right",
+        "left",
+        "right",
+    )
+    wanted = met.mapInArrow(partial(_per_batch, partial(_wanted_members, tables)), _WANTED)
+    members = nodes.selectExpr("node", "struct(node, signs, copies, embedding) AS member")
+    screened = gather_sides(wanted.join(members.hint("merge"), "node"), _MEETING)
+    verify = partial(_per_batch, partial(_links, tables, min_cosine))
+    return materialize(screened.mapInArrow(verify, "a bigint, b bigint, found bigint"))
 
 
 def near_duplicate_vectors(
@@ -121,22 +220,17 @@ def near_duplicate_vectors(
         .groupBy("label", "embedding")
         .agg(F.expr("count(*) AS copies"), F.expr("min(vec_id) AS leader"))
     )
-    sign = partial(_sign, *hashing.shape(largest, min_cosine), hashing.seed)
-    signed = distinct.mapInArrow(sign, f"{distinct.schema.toDDL()}, keys array<bigint>")
+    tables = hashing.tables(largest, min_cosine)
+    schema = f"{distinct.schema.toDDL()}, signs binary, keys array<bigint>"
     nodes = materialize(
-        signed.selectExpr("*", f"{_DIGEST} AS digest", "monotonically_increasing_id() AS node")
-    )
-    entries = nodes.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
-        "label",
-        "size(embedding) AS dimensions",
-        "table",
-        "key",
-        "node",
-        "struct(node, copies, embedding, slice(keys, 1, table) AS keys) AS member",
+        distinct.mapInArrow(partial(_sign, tables), schema).selectExpr(
+            "*",
+            "size(embedding) AS dimensions",
+            f"{_DIGEST} AS digest",
+            "monotonically_increasing_id() AS node",
+        )
     )
-    tiles = join_buckets(entries, ["label", "dimensions", "table", "key"], hashing.tile_rows)
-    links = tiles.mapInArrow(partial(_verify, min_cosine), "a bigint, b bigint, found bigint")
-    links = materialize(links)
+    links = _verified_links(nodes, tables, min_cosine, hashing.tile_rows)
     degrees = links.groupBy(F.expr("a AS node")).agg(F.expr("sum(found) AS found"))
     led = with_leaders(nodes.select("node", "digest", "copies", "leader"), links.where("a != b"))
     groups = led.join(degrees, "node", "left").selectExpr(

@@ -52,6 +52,21 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert not links[:, 2:].any()
 
 
+@pytest.mark.parametrize("n_vectors", [100, 10**6, 10**10])
+def test_signs_part_unrelated_vectors_but_not_those_at_the_threshold(n_vectors):
+    random = np.random.default_rng(3)
+    tables = Hashing().tables(n_vectors, 0.93)
+    vectors = random.standard_normal((2000, 64))
+
+    def share_passing(cosine: float) -> float:
+        partners = np.array([turned(vector, cosine, random) for vector in vectors])
+        differing = np.bitwise_count(tables.signs(vectors) ^ tables.signs(partners)).sum(1)
+        return np.mean(differing <= tables.max_differing)
+
+    assert share_passing(0.93) == 1
+    assert share_passing(0.4) < 0.002
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
