@@ -5,7 +5,6 @@ mere signs there. Left alone, they would be split differently and so get other t
 """
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ _UNASSIGNED = "\U0010ffff"
 _SURROGATES = slice(0xD800, 0xE000)
 
 
-@cache
 def _recent_characters() -> str:
     """A character class of the letters, marks and digits that only ``regex`` knows as such."""
     points = np.delete(np.arange(0x110000, dtype="<u4"), _SURROGATES)
