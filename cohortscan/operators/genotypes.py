@@ -21,19 +21,32 @@ def _attributes(samples: DataFrame) -> list[str]:
     return [name for name in samples.columns if name not in ("sample_id", "seat")]
 
 
-def assign_seats(calls: DataFrame, samples: DataFrame | None = None) -> DataFrame:
-    """Those of ``samples`` (None means everyone) who have a call, each with a unique ``seat``.
+def called_samples(calls: DataFrame, *totals: Column) -> DataFrame:
+    """Each sample that has a call, with where its calls begin and any ``totals`` over them.
+
+    A job that needs such totals gets them from the pass that seating takes anyway.
+    """
+    arrivals = calls.withColumn("_part", F.spark_partition_id())
+    return arrivals.groupBy("sample_id").agg(F.expr("min(_part) AS _part"), *totals)
+
 
-    Samples that agree in their further columns sit together. Only the calls' sample ids are read.
+def seat_samples(called: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """Those of ``samples`` (None means everyone) in ``called_samples``, each with its ``seat``.
+
+    Samples that agree in their further columns sit together.
     """
-    arrivals = calls.selectExpr("sample_id", "spark_partition_id() AS _part")
-    called = arrivals.groupBy("sample_id").agg(F.expr("min(_part) AS _part"))
+    called = called.select("sample_id", "_part")
     if samples is not None:
         called = samples.join(called, "sample_id")
     queue = called.orderBy(*_attributes(called), "sample_id").drop("_part")
     return materialize(queue.withColumn("seat", F.monotonically_increasing_id()))
 
 
+def assign_seats(calls: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+    """Seat those of ``samples`` who have a call. Only the calls' sample ids are read."""
+    return seat_samples(called_samples(calls), samples)
+
+
 def pack(calls: DataFrame, seats: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """The bit sets ``carriers`` and ``homs`` per ``variant_id``, ``word`` and further seat columns.
 

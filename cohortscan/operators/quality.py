@@ -12,7 +12,15 @@ from cohortscan.functions.loci import is_on_sex_chromosome, is_transition
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import DEFAULT_MIN_MAF, passes_gate
 from cohortscan.operators.frequencies import dosed_calls, one_per_sample
-from cohortscan.operators.genotypes import assign_seats, pack, tally, tally_genotypes, unpack
+from cohortscan.operators.genotypes import (
+    assign_seats,
+    called_samples,
+    pack,
+    seat_samples,
+    tally,
+    tally_genotypes,
+    unpack,
+)
 from cohortscan.operators.joins import every_combination, lookup_join
 from cohortscan.operators.ranking import with_rank
 from cohortscan.sources.scratch import materialize
@@ -88,10 +96,9 @@ def profile_samples(calls: DataFrame) -> DataFrame:
 
     ``het_outlier`` marks a heterozygosity far from the mean, which contamination can cause.
     """
-    runs = calls.groupBy("sample_id").agg(
-        F.expr("count(DISTINCT run_id) AS n_runs"), F.expr("avg(read_depth) AS mean_depth")
-    )
-    seats = assign_seats(calls)
+    totals = F.expr("count(DISTINCT run_id) AS n_runs"), F.expr("avg(read_depth) AS mean_depth")
+    runs = materialize(called_samples(calls, *totals))
+    seats = seat_samples(runs)
     joined = runs.join(seats, "sample_id").join(_variant_counts(pack(calls, seats)), "seat", "left")
     profiles = materialize(joined.fillna(0, ["n_variants", "n_singletons"]))
     mean, deviation = profiles.selectExpr("avg(het_share)", "stddev_pop(het_share)").first()

@@ -13,7 +13,13 @@ from cohortscan.operators import quality, requests
 from cohortscan.operators.association import ScanOptions, associate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, common_origin
 from cohortscan.operators.frequencies import frequency_table, sum_alleles, to_frequencies
-from cohortscan.operators.genotypes import assign_seats, pack, tally, tally_genotypes
+from cohortscan.operators.genotypes import (
+    called_samples,
+    pack,
+    seat_samples,
+    tally,
+    tally_genotypes,
+)
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points
 from cohortscan.operators.requests import DEFAULT_OUT_NAME
 from cohortscan.plans.defaults import GOUT, MIGRAINE, MYOPIA
@@ -184,8 +190,13 @@ def _members_by_rule(biobank: Biobank, cohorts: CohortPair) -> DataFrame:
     )
 
 
-def _count_by_rule(rows: DataFrame, subject: str) -> DataFrame:
-    return rows.groupBy(F.lit(subject).alias("subject"), "rule").agg(F.expr("count(*) AS n_rows"))
+def _count_by_rule(members: DataFrame, called: DataFrame, call_rules: list[str]) -> DataFrame:
+    """The members and their calls under each rule. A member's own exclusion comes first."""
+    calls = members.join(called, "sample_id").unpivot("rule", call_rules, "own", "n_rows")
+    listed = members.selectExpr("'members' AS subject", "rule", "1L AS n_rows").union(
+        calls.where("n_rows > 0").selectExpr("'calls'", "IF(rule = 'kept', own, rule)", "n_rows")
+    )
+    return listed.groupBy("subject", "rule").agg(F.expr("sum(n_rows) AS n_rows"))
 
 
 def qc_filtered_study(
@@ -208,19 +219,21 @@ def qc_filtered_study(
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "study")
     calls, members = biobank.calls(), materialize(_members_by_rule(biobank, cohorts))
     deep, confident = f"read_depth >= {min_depth}", f"quality >= {min_quality}"
-    call_rules = Arms.of(members).label(calls).selectExpr(
-        f"""CASE WHEN rule != 'kept' THEN rule
-                 WHEN a_id IS NULL THEN 'no_variant'
-                 WHEN ({deep}) IS NOT TRUE THEN 'low_depth'
-                 WHEN ({confident}) IS NOT TRUE THEN 'low_quality'
-                 ELSE 'kept' END AS rule"""
-    )
-    exclusions = _count_by_rule(members, "members").union(_count_by_rule(call_rules, "calls"))
+    call_rules = {
+        "no_variant": "a_id IS NULL",
+        "low_depth": f"({deep}) IS NOT TRUE",
+        "low_quality": f"({confident}) IS NOT TRUE",
+        "kept": "true",
+    }
+    first = " ".join(f"WHEN {applies} THEN '{rule}'" for rule, applies in call_rules.items())
+    totals = (F.expr(f"count_if(CASE {first} END = '{rule}') AS {rule}") for rule in call_rules)
+    called = materialize(called_samples(calls, *totals))
+    exclusions = _count_by_rule(members, called, list(call_rules))
     exclusions.write.parquet(f"{folder}/{out_name}.exclusions")
 
     arms = Arms.of(members.where("rule = 'kept'").drop("rule"))
     supported = calls.where(f"{deep} AND {confident}")
-    tallies = tally(pack(supported, assign_seats(calls, arms.members)))
+    tallies = tally(pack(supported, seat_samples(called, arms.members)))
     frequencies = to_frequencies(sum_alleles(tallies), arms)
     return publish(associate(frequencies, options).selectExpr(*RESULT_COLUMNS), folder, out_name)
 

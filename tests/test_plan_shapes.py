@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscan import ScanOptions
+from cohortscan.operators.genotypes import called_samples
 from cohortscan.operators.joins import BROADCAST_SETTING
 from cohortscan.plans import quality, reports, stages, summaries
 from tests.support import data_dir, physical_plan
@@ -46,6 +48,14 @@ def test_filtering_on_results_does_not_copy_the_fit(spark, firth):
     assert plan.count("firth_fit(" if firth else "CBRT(") == 1
 
 
+def test_seating_reads_only_what_its_totals_need(spark):
+    calls = spark.read.parquet(f"{data_dir('sf0.001')}/genotype_calls.parquet")
+    (bare,) = genotype_scans(physical_plan(called_samples(calls)))
+    (with_depth,) = genotype_scans(physical_plan(called_samples(calls, F.avg("read_depth"))))
+    assert bare.endswith("struct<sample_id:bigint>")
+    assert with_depth.endswith("struct<sample_id:bigint,read_depth:int>")
+
+
 def test_a_summary_scan_shuffles_only_to_drop_copies(spark):
     assert physical_plan(summaries.wald_scan(spark, data_dir("sf0.001"))).count("Exchange") == 1
 
