@@ -6,7 +6,6 @@ costs the same for a thousand people as for ten million.
 """
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,43 +14,37 @@ from cohortscan.functions.cell_regression import fit_cells
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, tally
-from cohortscan.operators.joins import fetch_few, lookup_join
+from cohortscan.operators.joins import every_combination, lookup_join
+from cohortscan.sources.scratch import materialize
 
 COVARIATES = ("sex", "birth_year", "ancestry")
+_CARRIERS = ["hets", "homs", "het_cases", "hom_cases"]
 
 
-def _covariate_cells(members: DataFrame) -> pd.DataFrame:
+def _covariate_cells(members: DataFrame) -> DataFrame:
     """People and cases per combination of covariates, without the ancestries that lack an arm."""
-    tallies = members.groupBy("cell", *COVARIATES).agg(
+    cells = members.groupBy("cell", *COVARIATES).agg(
         F.expr("count(*) AS people"), F.expr("count_if(is_case) AS cases")
     )
-    cells = pd.DataFrame(fetch_few(tallies, "combinations of covariates"), columns=tallies.columns)
-    totals = cells.groupby("ancestry")[["people", "cases"]].transform("sum")
-    return cells[(totals["cases"] > 0) & (totals["cases"] < totals["people"])].sort_values("cell")
+    # An ancestry has two cells for each year of birth, however many people it has.
+    cases, people = (f"sum({name}) OVER (PARTITION BY ancestry)" for name in ("cases", "people"))
+    judged = cells.selectExpr("*", f"{cases} > 0 AND {cases} < {people} AS has_both")
+    return materialize(judged.where("has_both").drop("has_both"))
 
 
-def _marker_fitter(cells: pd.DataFrame):
-    years = cells["birth_year"].astype(float)
-    columns = [
-        pd.get_dummies(cells["ancestry"]),
-        cells["sex"] == "M",
-        (years - years.mean()) / max(1.0, years.std(ddof=0)),
-    ]
-    covariates = np.tile(np.column_stack(columns).astype(float), (3, 1))
-    design = np.column_stack([covariates, np.repeat([0, 1, 2], len(cells))])
-    cell_ids, totals = cells["cell"].to_numpy(), cells[["people", "cases"]].to_numpy().T
-
-    def fit_marker(carriers: pa.Table) -> pa.Table:
-        counts = np.zeros((2, 3, len(cell_ids)))
-        places = np.searchsorted(cell_ids, carriers["cell"])
-        counts[0, 1:][:, places] = carriers["hets"], carriers["homs"]
-        counts[1, 1:][:, places] = carriers["het_cases"], carriers["hom_cases"]
-        counts[:, 0] = totals - counts.sum(1)
-        fits = fit_cells(design, *counts.reshape(2, 1, -1))
-        estimates = (pa.array(row, mask=np.isnan(row)) for row in fits)
-        return pa.table([carriers["variant_id"][:1], *estimates], ["variant_id", "beta", "se"])
-
-    return fit_marker
+def _fit_marker(cells: pa.Table) -> pa.Table:
+    """Fit one marker, given its ``_CARRIERS`` in every cell."""
+    cells = cells.sort_by("cell")
+    ancestry, sex, years = (cells[name].to_numpy() for name in ("ancestry", "sex", "birth_year"))
+    years = (years - years.mean()) / max(1.0, years.std())
+    covariates = np.column_stack([ancestry[:, None] == np.unique(ancestry), sex == "M", years])
+    design = np.column_stack([np.tile(covariates, (3, 1)), np.repeat([0, 1, 2], len(cells))])
+    counts = np.zeros((2, 3, len(cells)))
+    counts[:, 1:] = np.reshape([cells[name].to_numpy() for name in _CARRIERS], (2, 2, -1))
+    counts[:, 0] = [cells[name].to_numpy() for name in ("people", "cases")] - counts.sum(1)
+    fits = fit_cells(design, *counts.reshape(2, 1, -1))
+    estimates = (pa.array(row, mask=np.isnan(row)) for row in fits)
+    return pa.table([cells["variant_id"][:1], *estimates], ["variant_id", "beta", "se"])
 
 
 def adjusted_fits(
@@ -65,23 +58,27 @@ def adjusted_fits(
     described = members.where("sex IN ('F', 'M')").dropna(subset=COVARIATES)
     described = described.withColumn("cell", F.xxhash64(*COVARIATES))
     cells = _covariate_cells(described)
-    n_samples = int(cells["people"].sum())
-    usable = described.where(F.col("ancestry").isin(cells["ancestry"].unique().tolist()))
+    n_samples = cells.agg(F.sum("people")).first()[0] or 0
+    usable = lookup_join(described, cells.select("cell"), "cell", "left_semi")
 
     seats = assign_seats(calls, usable.select("sample_id", "cell", "is_case"))
     tallies = tally(pack(lookup_join(calls, panel.select("a_id"), "a_id", "left_semi"), seats))
-    carriers = tallies.groupBy("variant_id", "cell").agg(
-        F.expr("sum(n_het) AS hets"),
-        F.expr("sum(n_hom) AS homs"),
-        F.expr("sum(IF(is_case, n_het, 0)) AS het_cases"),
-        F.expr("sum(IF(is_case, n_hom, 0)) AS hom_cases"),
+    carriers = materialize(
+        tallies.groupBy("variant_id", "cell").agg(
+            F.expr("sum(n_het) AS hets"),
+            F.expr("sum(n_hom) AS homs"),
+            F.expr("sum(IF(is_case, n_het, 0)) AS het_cases"),
+            F.expr("sum(IF(is_case, n_hom, 0)) AS hom_cases"),
+        )
     )
-    alleles = "sum(hets + 2 * homs) OVER (PARTITION BY variant_id)"
-    common = carriers.selectExpr("*", f"try_divide({alleles}, {2 * n_samples}) AS freq")
+    freq = F.expr(f"try_divide(sum(hets + 2 * homs), {2 * n_samples}) AS freq")
+    common = carriers.groupBy("variant_id").agg(freq).where(passes_gate("freq", min_maf))
     fits = (
-        common.where(passes_gate("freq", min_maf))
+        every_combination(common.select("variant_id"), cells)
+        .join(carriers, ["variant_id", "cell"], "left")
+        .fillna(0, _CARRIERS)
         .groupBy("variant_id")
-        .applyInArrow(_marker_fitter(cells), "variant_id string, beta double, se double")
+        .applyInArrow(_fit_marker, "variant_id string, beta double, se double")
         .selectExpr("variant_id", f"{n_samples}L AS n_samples", "beta", "se")
     )
     return with_log10p(fits, WALD_STATISTIC)

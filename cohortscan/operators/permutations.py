@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.operators.joins import fetch_few
 from cohortscan.operators.panel import GenotypeMatrix, to_lists
 from cohortscan.operators.ranking import DEFAULT_SEED, lottery_ticket
 
@@ -40,8 +39,8 @@ def _case_alleles(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed
     """Each marker's alleles ``in_cases`` for each ``labelling``; number 0 is the true one."""
     sizes = np.zeros(max(1, math.ceil(n / _BLOCK_SAMPLES)), np.int64)
     rows = matrix.rows.withColumn("block", lottery_ticket(seed, "sample_id") % len(sizes))
-    for block, size in fetch_few(rows.groupBy("block").count(), "blocks of samples"):
-        sizes[block] = size
+    census = rows.groupBy("block").count().toArrow()
+    sizes[census["block"].to_numpy()] = census["count"].to_numpy()
     slices = matrix.slicer()
     names = pa.array(matrix.markers["variant_id"], pa.string())
 
