@@ -5,6 +5,9 @@ filters return their rows unchanged, extra columns included, and an empty table
 stage as an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscan.llm import jobs
@@ -12,6 +15,7 @@ from cohortscan.llm.corpus import read_table
 from cohortscan.llm.quality_classifier import drop_low_grades
 from cohortscan.llm.quality_rules import drop_outliers
 from cohortscan.llm.simhash import drop_near_duplicates
+from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import write_table
 from cohortscan.sources.scratch import output_folder
 
@@ -47,10 +51,44 @@ STAGES = [
 ]
 
 
+def _apply(stages: Sequence[tuple], docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    for name, stage in stages:
+        docs = write_table(stage(docs.sparkSession, docs, sf_dir), f"{folder}/{name}")
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to ``<out_dir>/<stage>``."""
     folder = output_folder(spark, out_dir, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    return _apply(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, folder)
+
+
+def resume(spark: SparkSession, sf_dir: str, finished: str, out_dir: str) -> DataFrame:
+    """Apply only the stages after the one whose result an earlier run wrote to ``finished``.
+
+    That folder must still have its stage's name, and must have been written to the end.
+    """
+    names, name = list(dict(STAGES)), finished.rstrip("/").rpartition("/")[2]
+    if name not in names or not Files(spark).exists(f"{finished}/_SUCCESS"):
+        raise ValueError(f"{finished} is not the whole result of a stage")
+    rest = STAGES[names.index(name) + 1 :]
+    folder = output_folder(spark, out_dir, "corpus")
+    return _apply(rest, spark.read.parquet(finished), sf_dir, folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="where each stage's result goes")
+    parser.add_argument("--after", metavar="FOLDER", help="continue from this finished stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    if options.after:
+        resume(spark, options.corpus, options.after, options.out_dir)
+    else:
+        run(spark, options.corpus, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.samples import DOCUMENTS, LONG_TEXT, library_ids, prose
@@ -45,5 +46,19 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path, out_dir):
         assert piece.offset + piece.length <= 2048
 
 
+def test_a_run_continues_after_a_finished_stage(spark, tmp_path, out_dir):
+    finished = tmp_path / "quality_classifier"
+    finished.mkdir()
+    kept = [(1, "too short for the rules"), (2, "too short for the rules"), (3, prose(3, 50))]
+    pq.write_table(arrow_table(DOCUMENTS, kept), finished / "part.parquet")
+    arguments = [str(tmp_path), out_dir, "--after", str(finished)]
+    with pytest.raises(ValueError, match="not the whole result"):
+        corpus_pipeline.main(arguments)
+
+    (finished / "_SUCCESS").touch()
+    corpus_pipeline.main(arguments)
+    assert sorted(pq.read_table(f"{out_dir}/best_fit_packing")["doc_id"].to_pylist()) == [1, 3]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).count() == 0
