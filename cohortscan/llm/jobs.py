@@ -1,12 +1,14 @@
 """Each operator as a job over a corpus folder, with its production settings.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet. Jobs whose real
-output is token ids report digests of them, which are enough to verify or compare two runs.
+The folder holds ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings`` as
+Parquet. Jobs with a bulky output report digests of it, which are enough to verify or compare runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortscan.llm import bpe, quality_classifier
+from cohortscan.llm import bpe, quality_classifier, toxicity
+from cohortscan.llm.conversations import repair_conversations, repair_report
 from cohortscan.llm.corpus import read_table, tokenizer_file
 from cohortscan.llm.embedding_dedup import near_duplicate_vectors
 from cohortscan.llm.html_extraction import extract_text
@@ -17,7 +19,9 @@ from cohortscan.llm.quality_rules import judge_documents
 from cohortscan.llm.simhash import near_duplicates
 from cohortscan.llm.token_store import read_tokens, write_tokens
 from cohortscan.llm.tokenizing import Tokenizer
-from cohortscan.sources.scratch import output_folder
+from cohortscan.llm.whitening import fit_whitening, identity_error, whitened
+from cohortscan.sources.outputs import write_table
+from cohortscan.sources.scratch import materialize, output_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -25,6 +29,9 @@ STORE_END_ID = 2
 PACKING_END_ID = 0
 CLEAN_GRADE = 2
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 10 = 0, false)"
+_LABEL_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
+# Fixed-point embeddings count in steps of 1/1024, from an origin that keeps them positive.
+_STEPS_PER_UNIT, _FIXED_POINT_ORIGIN = 1024, 100_000
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,3 +121,55 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with a model that has not seen a fifth of the labels.
+
+    ``predicted`` says whether a text is more likely toxic than not, and ``flagged`` whether it
+    reaches its language's own threshold.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(f"NOT {_LABEL_HELD_OUT}"))
+    return toxicity.score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{_LABEL_HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5D) AS predicted",
+        "threshold",
+        "flagged",
+    )
+
+
+def store_repairs(turns: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write repaired conversations to ``<out_dir>/conversations``, and report on each."""
+    folder = output_folder(turns.sparkSession, out_dir, "repairs")
+    return repair_report(write_table(repair_conversations(turns), f"{folder}/conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, count: int = 8) -> DataFrame:
+    """Each usable embedding's whitened coordinates, a row per component, with the fit's figures.
+
+    Entries are first put in fixed point. A vector's ``deviation``, its squared distance from the
+    mean times the square of ``n``, is then an exact integer, or null if it needs over 63 bits. An
+    entry that is too large for fixed point counts as not finite.
+    """
+    step = f"IF(abs(c) < 1e12D, floor({_STEPS_PER_UNIT} * double(c)) + {_FIXED_POINT_ORIGIN}, NULL)"
+    table = read_table(spark, sf_dir, "embeddings")
+    fixed = materialize(table.selectExpr("vec_id", f"transform(embedding, c -> {step}) AS x"))
+    fit = fit_whitening(fixed, count, "x")
+    fixed = fixed.where(f"size(x) = {len(fit.mean)} AND size(array_compact(x)) = size(x)")
+    totals = fixed.selectExpr("posexplode(x)").groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(totals.collect())]).cast("array<bigint>")
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fit.n)), s))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda t, g: F.try_add(t, F.try_multiply(g, g)))
+    measured = fixed.select("vec_id", deviation.alias("deviation"), whitened(fit, "x").alias("all"))
+    return measured.select("*", F.posexplode("all")).select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.expr(f"{fit.n}L AS n"),
+        "deviation",
+        F.expr("col AS whitened"),
+        F.lit(fit.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(fixed, fit, "x")).alias("identity_error"),
+    )
