@@ -30,6 +30,7 @@ from cohortscan.operators.frequencies import (
 from cohortscan.operators.joins import lookup_join, summary_join
 from cohortscan.operators.ranking import DEFAULT_SEED
 from cohortscan.plans.defaults import MIGRAINE, MYOPIA
+from cohortscan.plans.warehouse import call_checksums
 from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import read_split, write_cohorts, write_split, write_table
 from cohortscan.sources.results_csv import RESULT_COLUMNS
@@ -86,11 +87,14 @@ def cohort_calls(
     return write_table(extract, f"{output_folder(spark, out_dir, 'extract')}/calls")
 
 
-def _counted_inputs(biobank: Biobank) -> DataFrame:
-    """What each cohort's counts depend on. Parquet knows the number of calls without a scan."""
-    digests = cohort_digests(biobank.table("cohort_members"))
-    return digests.withColumns(
-        {"genotypes": F.lit(biobank.genotype_table), "n_calls": F.lit(biobank.calls().count())}
+def _counted_inputs(biobank: Biobank, folder: str) -> DataFrame:
+    """What each cohort's counts depend on. Only source files that have changed are read."""
+    calls = call_checksums(biobank, f"{folder}/sources", {}).totals().first() or (0, 0)
+    return cohort_digests(biobank.table("cohort_members")).select(
+        "*",
+        F.lit(biobank.genotype_table).alias("genotypes"),
+        F.expr(f"{calls[0]}L AS n_calls"),
+        F.expr(f"'{calls[1]}' AS checksum"),
     )
 
 
@@ -104,7 +108,7 @@ def cohort_allele_counts(
     """Store allele counts by cohort, so that any two can be compared without reading genotypes."""
     biobank = Biobank(spark, data_dir, genotypes)
     listings, folder = biobank.table("cohort_members"), output_folder(spark, out_dir, "counts")
-    inputs = materialize(_counted_inputs(biobank))
+    inputs = materialize(_counted_inputs(biobank, folder))
     counts = cohort_frequencies(biobank.calls(), listings)
     stored = write_split(counts, f"{folder}/counts", "cohort_id")
     inputs.write.parquet(f"{folder}/inputs")
@@ -118,21 +122,25 @@ def study_from_stored_counts(
     cohorts: CohortPair = MYOPIA,
     genotypes: str = GENOTYPE_TABLE,
     options: ScanOptions = ScanOptions(),
+    allow_archived: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Compare two cohorts from the stored allele counts in ``out_dir``, without reading genotypes.
 
     The counts are stored first if they aren't there. Further studies read only two cohorts of them.
-    If calls were added or either cohort's members changed since, it raises ``ValueError``.
+    If any call or either cohort's members changed since, it raises ``ValueError``. With
+    ``allow_archived`` a table that has fewer calls than were counted is accepted too.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     common_origin(biobank.table("cohorts"), cohorts)
     Arms.of(arm_members(biobank.table("cohort_members"), cohorts)).require_both()
     if Files(spark).exists(f"{folder}/inputs/_SUCCESS"):
-        now = _counted_inputs(biobank).where(F.col("cohort_id").isin(*cohorts))
-        then = spark.read.parquet(f"{folder}/inputs").withColumnRenamed("n_calls", "n_counted")
-        unchanged = now.join(then, ["cohort_id", "digest", "genotypes"])
-        if unchanged.where("n_calls <= n_counted").count() < len(set(cohorts)):
+        now = _counted_inputs(biobank, folder).where(F.col("cohort_id").isin(*cohorts))
+        counted = spark.read.schema(now.schema).parquet(f"{folder}/inputs").alias("counted")
+        valid = now.alias("now").join(counted, ["cohort_id", "digest", "genotypes"]).where(
+            f"now.checksum = counted.checksum OR {allow_archived} AND now.n_calls < counted.n_calls"
+        )
+        if valid.count() < len(set(cohorts)):
             raise ValueError(f"the counts in {folder} are out of date; store them in a new folder")
         counts = read_split(spark, f"{folder}/counts", "cohort_id")
     else:

@@ -1,6 +1,8 @@
 """Jobs that load genotype data into stored tables and keep those tables current."""
 
+import logging
 import re
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +27,15 @@ from cohortscan.operators.frequencies import (
 from cohortscan.operators.joins import lookup_join
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.files import Files
+from cohortscan.sources.manifest import FileTotals, checksum
 from cohortscan.sources.scratch import materialize, output_folder
 from cohortscan.sources.stored import StoredTable, require_settings
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
 
+log = logging.getLogger(__name__)
+
 _ARMS = ("cases", "controls")
+_RUN = ["sample_id", "run_id"]
 _WRITERS_PER_CHROMOSOME = 16
 # Stored calls are bucketed by sample. More buckets make a change to few samples cheaper.
 SAMPLE_BUCKETS = 32
@@ -115,6 +121,68 @@ def genotype_ingest(
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
 
 
+def call_checksums(
+    biobank: Biobank,
+    folder: str,
+    by: Mapping[str, Column],
+    also: Sequence[str] = (),
+    recount: bool = False,
+) -> FileTotals:
+    """Keep ``n_calls`` and a ``checksum`` of each group of calls current in ``folder``.
+
+    The checksum covers who was called for what, and the SQL expressions in ``also``.
+    """
+    digest = checksum("sample_id", "a_id", "type <=> 'hom'", *also)
+
+    def summarise(calls: DataFrame) -> DataFrame:
+        groups = calls.withColumns(dict(by)).groupBy("file_id", *by)
+        return groups.agg(F.expr("count(*) AS n_calls"), F.expr(f"{digest} AS checksum"))
+
+    checksums = FileTotals(biobank.spark, folder, list(by))
+    changes = checksums.refresh(biobank.genotype_path(), biobank.call_files, summarise, recount)
+    log.info("source files since the last run: %s", changes)
+    return checksums
+
+
+def refresh_allele_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    recount: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Correct stored allele counts for the genotype files that were added, edited or deleted.
+
+    Only added and edited files are read, unless ``recount`` asks for all, and the counts then equal
+    fresh ones. Returns each variant's counts before and after, and its ``outcome``: 'inserted',
+    'deleted', 'updated' or 'unchanged'. The cohorts' members must not change between runs.
+    """
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
+    arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
+    require_settings(spark, folder, {"cohorts": list(cohorts), "members": arms.digest})
+    store = FileTotals(spark, f"{folder}/counts_by_file", ["variant_id"])
+
+    def count(calls: DataFrame) -> DataFrame:
+        return sum_alleles(arms.label(dosed_calls(calls, "file_id")), ["file_id"])
+
+    def stored(age: str) -> DataFrame:
+        return store.totals().toDF("variant_id", *(f"{age}_{arm}" for arm in _ARMS))
+
+    old = stored("old") if store.exist() else None
+    changes = store.refresh(biobank.genotype_path(), biobank.call_files, count, recount)
+    log.info("source files since the last run: %s", changes)
+    old = stored("old").limit(0) if old is None else old
+    return old.join(stored("new"), "variant_id", "full").fillna(0).selectExpr(
+        "*",
+        """CASE WHEN old_cases + old_controls = 0 THEN 'inserted'
+                WHEN new_cases + new_controls = 0 THEN 'deleted'
+                WHEN old_cases != new_cases OR old_controls != new_controls THEN 'updated'
+                ELSE 'unchanged' END AS outcome""",
+    )
+
+
 class AlleleCountStore:
     """Each variant's allele totals in two arms, kept current one genotype release at a time."""
 
@@ -184,13 +252,12 @@ def incremental_allele_counts(
 ) -> DataFrame:
     """Merge each quarter's calls into stored allele counts, and return the store's ledger.
 
-    The calls' times alone show which quarters, up to ``last_release``, are new or have got late
-    calls. Only those are counted, in one scan, and merged in time order. The cohorts' members must
-    not change between runs.
+    Checksums, for which only changed source files are read, show which quarters up to
+    ``last_release`` are new or have late or corrected calls. Only those are counted, in one scan,
+    and merged in time order. The cohorts' members must not change between runs.
 
-    That takes calls to be only ever added, and a quarter that has left the table to be archived.
-    ``reconcile`` compares checksums of the calls instead, at the price of reading them. It also
-    finds calls that were corrected in place, and takes back the quarters that are gone.
+    A quarter that has left the table is taken to be archived. ``reconcile`` takes such quarters
+    back instead, so that the ledger equals a fresh one, and verifies the checksums of all files.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
@@ -198,14 +265,11 @@ def incremental_allele_counts(
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
     merged = store.releases()
     calls = biobank.calls().withColumn("quarter", call_quarter())
-    checksum = "sum(CAST(xxhash64(sample_id, a_id, type <=> 'hom') AS decimal(20)))"
-    version = f"concat_ws(':', count(*), {checksum if reconcile else 'NULL'})"
-    found = calls.groupBy("quarter").agg(F.expr(version)).collect()
-    present = {quarter_name(quarter): (quarter, version) for quarter, version in found}
+    by_quarter = {"quarter": call_quarter()}
+    found = call_checksums(biobank, f"{folder}/sources", by_quarter, recount=reconcile).totals()
+    present = {quarter_name(day): (day, f"{n}:{digest}") for day, n, digest in found.collect()}
     if reconcile:
         present = dict.fromkeys(merged, (None, "0")) | present
-    else:
-        merged = {release: version.partition(":")[0] for release, version in merged.items()}
     due = {
         release: (quarter, version)
         for release, (quarter, version) in sorted(present.items())
@@ -223,18 +287,26 @@ class CurrentCalls:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = SAMPLE_BUCKETS):
         require_settings(spark, path, {"buckets": buckets})
+        self._bucket = _sample_bucket(buckets)
         self._table = StoredTable(
             spark,
             path,
             keys=["sample_id", "variant_id"],
             newest_by=["called_at", "run_id", "quality", "dosage"],
-            bucket=_sample_bucket(buckets),
+            bucket=self._bucket,
         )
 
     def upsert(self, load: str, calls: DataFrame) -> bool:
         """Take a named load of raw calls. Returns False, changing nothing, if it is known."""
         return self._table.upsert(load, dosed_calls(calls, "called_at", "run_id", "quality"))
 
+    def restate(self, load: str, samples: DataFrame, calls: DataFrame) -> bool:
+        """Let ``calls`` replace all that is stored for ``samples``. Only their buckets change."""
+        buckets = {row[0] for row in samples.select(self._bucket).distinct().collect()}
+        others = lookup_join(self._table.read(buckets), samples, "sample_id", "left_anti")
+        restated = dosed_calls(calls, "called_at", "run_id", "quality").unionByName(others)
+        return self._table.replace(load, restated, buckets)
+
     def compact(self) -> None:
         """Drop all replaced calls now. Otherwise a bucket does so after many loads."""
         self._table.compact()
@@ -251,27 +323,45 @@ def latest_calls_upsert(
     genotypes: str = GENOTYPE_TABLE,
     loads: int = 2,
     buckets: int = SAMPLE_BUCKETS,
+    reconcile: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Merge repeated and re-sequenced calls into one current genotype per sample and variant.
 
-    Only the sequencing runs that are new, or have more calls than when they were loaded, are
-    written. They go in as ``loads`` ranges of runs; after a stop, finished ones are skipped.
+    Only the sequencing runs that are new, or whose checksum has changed, are written, and only the
+    source files that hold them are read. They go in as ``loads`` ranges of runs; after a stop,
+    finished ones are skipped.
+
+    A call that was delivered once keeps counting, even if it leaves the source. ``reconcile`` takes
+    such calls back, by rebuilding the samples that had them, so the table equals a fresh one.
     """
-    calls = Biobank(spark, data_dir, genotypes).calls()
-    folder = output_folder(spark, out_dir, "calls")
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "calls")
     store = CurrentCalls(spark, f"{folder}/current_calls", buckets)
-    loaded = StoredTable(spark, f"{folder}/loaded_runs", keys=["run_id"])
-    runs = calls.groupBy("run_id").count()
+    loaded = StoredTable(spark, f"{folder}/loaded_checksums")
+    by_run = {name: F.col(name) for name in _RUN}
+    source = call_checksums(biobank, f"{folder}/sources", by_run, ["called_at", "quality"])
+    runs = source.totals()
+
+    def calls_of(wanted: DataFrame) -> DataFrame:
+        files = lookup_join(source.subtotals(), wanted, wanted.columns, "left_semi")
+        nearby = source.rows_in(biobank.call_files(), files)
+        return lookup_join(nearby, wanted, wanted.columns, "left_semi")
+
     due = materialize(runs.subtract(loaded.read()) if loaded.loads() else runs)
     digest, first, last = due.agg(fingerprint(), F.min("run_id"), F.max("run_id")).fillna(0).first()
     if not (due.isEmpty() and loaded.loads()):
-        fresh = lookup_join(calls, due.select("run_id"), "run_id", "left_semi")
+        fresh, name = calls_of(due.select(*_RUN)), f"{digest} #{len(loaded.loads())}"
         cuts = {first + (last + 1 - first) * step // loads for step in range(loads + 1)}
         for low, high in pairwise(sorted(cuts)):
             some = f"run_id BETWEEN {low} AND {high - 1}"
-            store.upsert(f"{some} among {digest}", fresh.where(some))
-        loaded.upsert(digest, due)
+            store.upsert(f"{some} among {name}", fresh.where(some))
+        loaded.upsert(name, due)
+    if reconcile:
+        outdated = materialize(loaded.read().subtract(runs).select("sample_id").distinct())
+        if not outdated.isEmpty():
+            name = f"restated as {runs.agg(fingerprint()).first()[0]} #{len(loaded.loads())}"
+            store.restate(name, outdated, calls_of(outdated))
+            loaded.replace(name, runs)
     return store.read()
 
 
@@ -291,6 +381,7 @@ class StudyCopy:
         self.listings = StoredTable(spark, f"{folder}/listings")
         self.counts = StoredTable(spark, f"{folder}/counts")
         self.frequencies = StoredTable(spark, f"{folder}/frequencies")
+        self._reported = StoredTable(spark, f"{folder}/reported_frequencies")
 
     def arms(self) -> Arms:
         """The members that the copy holds now."""
@@ -306,6 +397,18 @@ class StudyCopy:
         arms = self.arms()
         self.calls.replace("first load", arms.label(calls).select(*calls.columns))
         self._catch_up(arms)
+        if not self._reported.loads():
+            self.mark_reported()
+
+    def last_reported(self) -> DataFrame:
+        """The frequencies as they were at the last report. They outlast a removal that raises."""
+        return self._reported.read()
+
+    def mark_reported(self) -> None:
+        """Let the next report start from the frequencies as they are now."""
+        self._reported.replace(self.frequencies.loads()[-1], self.frequencies.read())
+        for folder in self._reported.purge():
+            log.warning("%s holds outdated frequencies and can be deleted", folder)
 
     def remove(self, samples: DataFrame) -> None:
         """Take samples out of every table, reading and rewriting only their buckets of calls.
@@ -353,17 +456,19 @@ def withdrawal_refresh(
 
     The copy in ``out_dir`` is made first if there is none. A variant is ``dropped``, and leaves the
     stored frequency table, when an arm no longer carries it. The job succeeds only if no stored
-    file holds a withdrawn sample afterwards; see ``StudyCopy.remove``.
+    file holds a withdrawn sample afterwards; see ``StudyCopy.remove``. The old frequencies are
+    those of the last run that succeeded, so one that fails costs no part of the report.
     """
     biobank = Biobank(spark, data_dir, genotypes)
     copy = StudyCopy(spark, output_folder(spark, out_dir, "study-copy"), cohorts, buckets)
     copy.load(biobank.genotypes(), biobank.table("cohort_members"))
     before = materialize(
-        copy.frequencies.read().selectExpr(
+        copy.last_reported().selectExpr(
             "variant_id", "freq_cases AS old_freq_cases", "freq_controls AS old_freq_controls"
         )
     )
     copy.remove(biobank.table("participants").where("withdrawn_at IS NOT NULL").select("sample_id"))
+    copy.mark_reported()
 
     arms = copy.arms()
     return before.join(copy.counts.read(), "variant_id", "left").fillna(0).selectExpr(

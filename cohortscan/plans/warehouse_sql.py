@@ -59,3 +59,9 @@ WITHDRAWAL_REFRESH = f"""
            old_freq_cases, old_freq_controls, in_cases = 0 OR in_controls = 0 AS dropped
     FROM compared
 """
+
+REFRESH_ALLELE_COUNTS = f"""
+    SELECT variant_id, 0::BIGINT AS old_cases, 0::BIGINT AS old_controls,
+           alleles_cases AS new_cases, alleles_controls AS new_controls, 'inserted' AS outcome
+    FROM {frequencies(arms(MYOPIA), arms_carrying="> 0")}
+"""

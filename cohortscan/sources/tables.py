@@ -95,6 +95,13 @@ class Biobank:
         typed = self.spark.read.schema(declared).parquet(source) if "/" in source else table
         return typed.selectExpr(*(name for name in names if name in table.columns))
 
+    def call_files(self) -> DataFrame:
+        """The files of the genotype table, with all declared columns. Planning opens none."""
+        if "/" not in self._genotype_source():
+            self.spark.catalog.refreshTable(self.genotype_table)
+            return self.calls()
+        return self.spark.read.schema(SCHEMAS[GENOTYPE_TABLE]).parquet(self._genotype_source())
+
     def genotypes(self, database: str | None = None) -> DataFrame:
         """The three columns that a study needs. ``database`` is searched before the current one."""
         return read_genotypes(self.spark, self._genotype_source(database))

@@ -1,6 +1,7 @@
 """Cohort extraction, matching and subsampling."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,10 @@ def test_stored_counts_can_be_read_one_cohort_at_a_time(spark, awkward, out_dir)
 def test_a_study_from_stored_counts_reads_no_genotypes(spark, awkward, biobank, out_dir):
     cohorts.cohort_allele_counts(spark, awkward, out_dir=out_dir)
     without_calls = biobank(**awkward_tables() | {"genotype_calls": []})
-    found = cohorts.study_from_stored_counts(spark, without_calls, out_dir=out_dir)
+    study = partial(cohorts.study_from_stored_counts, spark, without_calls, out_dir=out_dir)
+    with pytest.raises(ValueError, match="out of date"):
+        study()
+    found = study(allow_archived=True)
     assert_same_rows(found, query(awkward, studies_sql.CASE_CONTROL_STUDY))
 
 

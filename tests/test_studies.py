@@ -209,7 +209,8 @@ def test_stored_counts_are_never_served_stale(spark, biobank, out_dir):
 
     assert study() == FREQUENCIES
     assert study(cohort_members=[*SMALL["cohort_members"], ("elsewhere", 1)]) == FREQUENCIES
-    for changed in ({"cohort_members": SMALL["cohort_members"][1:]}, {"genotype_calls": CALLS * 2}):
+    edits = [{"genotype_calls": rows} for rows in (CALLS * 2, CALLS[1:], CALLS[1:] + CALLS[-1:])]
+    for changed in ({"cohort_members": SMALL["cohort_members"][1:]}, *edits):
         with pytest.raises(ValueError, match="out of date"):
             study(**changed)
     with pytest.raises(CohortError, match="empty"):

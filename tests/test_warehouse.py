@@ -130,7 +130,10 @@ def test_a_later_withdrawal_rewrites_one_bucket_and_fails_until_it_is_erased(
     for outdated in refusal.value.folders:
         shutil.rmtree(outdated)
     report = warehouse.withdrawal_refresh(spark, folder, buckets=8, out_dir=out_dir)
-    assert [row[:5] for row in rows_of(report)] == [("v", 0.5, 20, 0.5, 19)]
+    assert rows_of(report) == [
+        ("v", 0.5, 20, 0.5, 19, 0.5, 0.5, False),
+        ("w", 0.025, 20, 0.0, 19, 0.025, 0.025, True),
+    ]
     for table in ("calls", "listings"):
         stored = pd.concat(map(pd.read_parquet, Path(out_dir, table).rglob("*.parquet")))
         assert set(stored.sample_id) == set(range(40)) - {7}
