@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from cohortscan.operators.key_filter import KeyFilter
 from cohortscan.sources.scratch import materialize
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -65,9 +66,14 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The most bytes that the session of ``frame`` allows a broadcast to take."""
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def can_broadcast(frame: DataFrame, size: int) -> bool:
     """Whether the session of ``frame`` allows a broadcast of ``size`` bytes."""
-    return size <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(frame)
 
 
 def lookup_join(
@@ -80,15 +86,35 @@ def lookup_join(
     """Join a large table, whose keys may be hot, to one with few rows per key.
 
     The lookup is measured first, unless its ``memory_size`` is passed in. If it fits, it is
-    broadcast and the facts don't move. Otherwise both sides are shuffled and the hot keys are
-    salted. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    broadcast and the facts don't move. Otherwise an 'inner' or 'left' join shuffles both sides and
+    salts the hot keys, while a 'left_semi' or 'left_anti' one is a ``screened_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(lookup, measure(lookup) if size is None else size):
         return facts.join(F.broadcast(lookup), keys, how)
+    if how in ("left_semi", "left_anti"):
+        return screened_join(facts, lookup, keys, how)
     return salted_join(facts, lookup, keys, how)
 
 
+def screened_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join that shuffles only the facts that may have a match.
+
+    A Bloom filter within the broadcast limit settles the others where they lie, and those that pass
+    it are checked exactly. The filter can hold some forty times the keys that a broadcast could.
+    Beyond that, all facts are checked.
+    """
+    common = facts.select(*keys).union(lookup.select(*keys)).dtypes
+    typed = [f"CAST(`{name}` AS {kind})" for name, kind in common]
+    lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in typed))
+    screen = KeyFilter.of(lookup, typed, broadcast_limit(lookup))
+    if screen is None:
+        return salted_join(facts, lookup, keys, how)
+    maybe, absent = screen.split(facts)
+    checked = salted_join(maybe, lookup, keys, how)
+    return checked.unionByName(absent) if how == "left_anti" else checked
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over many tasks, and copy its lookup rows to all of them.
 

@@ -99,3 +99,24 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table, tolerance: float = 1
 def physical_plan(result: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows the shuffles of a result that has been collected wrote."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def calls_from(dosages: np.ndarray, variants: list[str]) -> list[tuple]:
+    """The calls of a matrix of samples, numbered from 0, by variants."""
+    kinds = {1: "het", 2: "hom"}
+    return [(int(n), variants[m], kinds[dosages[n, m]]) for n, m in np.argwhere(dosages)]
