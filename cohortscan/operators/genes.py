@@ -13,6 +13,7 @@ from cohortscan.operators.joins import lookup_join, summary_join
 from cohortscan.sources.scratch import materialize
 
 LOSS_OF_FUNCTION = ("stop_gained", "frameshift", "splice_site")
+CODING = (*LOSS_OF_FUNCTION, "missense")
 
 _BIN_BP = 1_000_000
 _LARGEST_BP = 10**12

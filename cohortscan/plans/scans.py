@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.functions.loci import AUTOSOMES
+from cohortscan.operators import relatives
 from cohortscan.operators.adjusted import COVARIATES, adjusted_fits
-from cohortscan.operators.association import ScanOptions, associate, passes_gate
+from cohortscan.operators.association import DEFAULT_MIN_MAF, ScanOptions, associate, passes_gate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, members_of
 from cohortscan.operators.exact_tests import carrier_test
 from cohortscan.operators.frequencies import (
@@ -16,8 +17,10 @@ from cohortscan.operators.frequencies import (
     frequency_table,
     to_frequencies,
 )
-from cohortscan.operators.genes import burden_test, estimate_carriers
+from cohortscan.operators.gene_kernels import variance_test
+from cohortscan.operators.genes import CODING, burden_test, estimate_carriers
 from cohortscan.operators.genotypes import tally_genotypes
+from cohortscan.operators.kinship_model import MAX_TAU, Pedigrees, fit_null_model, score_variants
 from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.operators.mixed_model import learn_background, scan_against_background
 from cohortscan.operators.panel import GenotypeMatrix
@@ -162,6 +165,22 @@ def gene_burden_scan(
     return named.select("gene_id", "symbol", *burden.columns[1:])
 
 
+def gene_variance_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = MYOPIA,
+    genotypes: str = GENOTYPE_TABLE,
+    consequences: tuple[str, ...] = CODING,
+    max_frequency: float = 0.01,
+) -> DataFrame:
+    """Test each gene's rare coding variants jointly, whichever way each of them acts."""
+    biobank = Biobank(spark, data_dir, genotypes)
+    arms = Arms.of(_disjoint_members(biobank, cohorts))
+    links = biobank.table("variant_annotations").where(F.col("consequence").isin(*consequences))
+    return variance_test(biobank.calls(), arms, links, max_frequency)
+
+
 def approx_gene_carriers(
     spark: SparkSession, data_dir: str, *, genotypes: str = GENOTYPE_TABLE
 ) -> DataFrame:
@@ -261,6 +280,33 @@ def mixed_model_scan(
     return scan_against_background(calls, background, min_maf)
 
 
+def kinship_logistic_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
+    rule: relatives.Kinship = relatives.Kinship(),
+    min_maf: float = DEFAULT_MIN_MAF,
+    max_tau: float = MAX_TAU,
+) -> DataFrame:
+    """Test every variant with relatives kept in, against a logistic mixed model of their kinship.
+
+    Two relatives' kinship is the share of their rare variants that they have in common. ``tau`` is
+    the variance in log odds that goes with it. If an arm is empty there are no rows.
+    """
+    biobank = Biobank(spark, data_dir, genotypes)
+    calls, arms = biobank.calls(), Arms.of(materialize(_disjoint_members(biobank, cohorts)))
+    if not (arms.n_cases and arms.n_controls):
+        numbers = (f"double(NULL) AS {name}" for name in ("tau", "beta", "se", "log10p"))
+        return calls.limit(0).selectExpr("a_id AS variant_id", *numbers)
+    panel = biobank.table("marker_panel")
+    carriers = materialize(relatives.rare_variant_carriers(calls, panel, rule))
+    pairs = relatives.with_sharing(relatives.related(carriers, rule), carriers)
+    pedigrees = Pedigrees.of(arms, pairs.selectExpr("sample_a", "sample_b", "sharing AS kinship"))
+    return score_variants(calls, fit_null_model(pedigrees, max_tau), min_maf)
+
+
 def conditional_scan(
     spark: SparkSession,
     data_dir: str,
