@@ -15,7 +15,7 @@ from cohortscan.functions.significance import GENOME_WIDE_LOG10P, with_log10p
 from cohortscan.operators import marker_pairs
 from cohortscan.operators.association import WALD_STATISTIC
 from cohortscan.operators.joins import lookup_join, spread
-from cohortscan.operators.marker_pairs import PackedPanel
+from cohortscan.operators.marker_pairs import PackedPanel, with_chains
 from cohortscan.operators.panel import to_matrix
 from cohortscan.sources.scratch import materialize
 
@@ -57,25 +57,13 @@ def interactions(panel: PackedPanel) -> DataFrame:
     )
 
 
-def _with_locus(markers: DataFrame, max_gap: int) -> DataFrame:
-    """Number the chains of markers on each chromosome, from the ends of short stretches."""
-    placed = markers.selectExpr("*", f"floor(bp / {max_gap + 1}) AS stretch")
-    stretches = placed.groupBy("chrom", "stretch").agg(
-        F.expr("min(bp) AS low"), F.expr("max(bp) AS high")
-    )
-    along = "OVER (PARTITION BY chrom ORDER BY stretch)"
-    gaps = stretches.selectExpr("*", f"low - lag(high) {along} AS gap")
-    loci = gaps.selectExpr("chrom", "stretch", f"count_if(gap > {max_gap}) {along} AS locus")
-    return placed.join(loci, ["chrom", "stretch"]).drop("stretch")
-
-
 def given_leads(panel: PackedPanel, max_gap: int) -> DataFrame:
     """Test each marker given its locus's lead, the marker most correlated with case status."""
     n, columns, locus = panel.n_samples, panel.markers.columns, ["chrom", "locus"]
     covariance = f"{n} * (case_hets + 2 * case_homs) - {panel.n_cases} * (hets + 2 * homs)"
     variance = f"{n} * (hets + 4 * homs) - (hets + 2 * homs) * (hets + 2 * homs)"
     markers = materialize(
-        _with_locus(panel.varying().markers, max_gap).selectExpr(
+        with_chains(panel.varying().markers, max_gap).selectExpr(
             "*", f"pow({covariance}, 2) / ({variance}) AS strength"
         )
     )
