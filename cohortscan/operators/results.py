@@ -43,9 +43,9 @@ def background(results: DataFrame, threshold: float = SIGNAL_LOG10P) -> DataFram
     return tested(results).where(f"log10p <= {threshold}D")
 
 
-def first_per_variant(parsed: DataFrame) -> DataFrame:
-    """The statistics of each study's first tested record of each variant."""
-    firsts = (F.expr(f"min_by({name}, line_id) AS {name}") for name in STATISTICS)
+def first_per_variant(parsed: DataFrame, *also: str) -> DataFrame:
+    """The statistics, and ``also`` other fields, of a study's first tested record of a variant."""
+    firsts = (F.expr(f"min_by({name}, line_id) AS {name}") for name in (*STATISTICS, *also))
     return tested(parsed).groupBy(*STUDY, "variant_id").agg(*firsts)
 
 

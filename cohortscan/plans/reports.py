@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cohortscan.functions.loci import AUTOSOMES, with_locus
 from cohortscan.operators import fine_mapping, linkage, results
 from cohortscan.operators.genes import with_nearest_gene
+from cohortscan.operators.instruments import causal_effects, choose_instruments
+from cohortscan.operators.joint_weights import Penalties, joint_weights
 from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.operators.plots import GENOME_ORDER, Thinning, manhattan_points, on_autosomes, thin
 from cohortscan.operators.ranking import DEFAULT_SEED, draw
@@ -216,6 +218,32 @@ def ld_score_regression(
     return linkage.regress_on_ld(_variants(spark, data_dir), scores)
 
 
+def ld_aware_weights(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    max_gap: int = 500_000,
+    penalties: Penalties = Penalties(),
+) -> DataFrame:
+    """Turn each study's effects into sparse polygenic weights that count no signal twice.
+
+    The markers' correlations are those among all participants.
+    """
+    biobank = Biobank(spark, data_dir, genotypes)
+    markers = biobank.table("marker_panel").where(f"chrom IN {AUTOSOMES}")
+    panel = PackedPanel.build(biobank.calls(), markers, biobank.table("participants"))
+    variants = results.first_per_variant(_records(spark, data_dir), "n_cases", "n_controls")
+    return joint_weights(variants, panel, max_gap, penalties)
+
+
+def mendelian_randomization(
+    spark: SparkSession, data_dir: str, *, max_gap: int = 500_000
+) -> DataFrame:
+    """Estimate each study's trait's causal effect on every other's, from its lead variants."""
+    return causal_effects(choose_instruments(_variants(spark, data_dir), max_gap))
+
+
 def credible_sets(
     spark: SparkSession, data_dir: str, *, max_gap: int = 500_000, coverage: float = 0.95
 ) -> DataFrame:

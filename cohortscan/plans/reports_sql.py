@@ -133,3 +133,32 @@ POLYGENIC_SCORES = f"""
            (score - avg(score) OVER study) / stddev_pop(score) OVER study END AS z_score
     FROM scores WINDOW study AS (PARTITION BY file_name)
 """
+
+MENDELIAN_RANDOMIZATION = f"""
+    WITH fitted AS (FROM {_LOCATED} WHERE beta IS NOT NULL AND se > 0), hits AS (
+        SELECT x.file_name AS exposure_file, y.file_name AS outcome_file, x.variant_id, x.chrom,
+               x.bp, x.log10p, y.beta / x.beta AS ratio, (x.beta / y.se) ** 2 AS w,
+               coalesce(x.bp - lag(x.bp) OVER along > 500000, true) AS opens
+        FROM fitted x JOIN fitted y ON x.variant_id = y.variant_id AND x.file_name != y.file_name
+        WHERE x.log10p > 7.30103 AND x.beta != 0
+        WINDOW along AS (PARTITION BY x.file_name, y.file_name, x.chrom ORDER BY x.bp)
+    ), numbered AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY exposure_file, outcome_file, chrom ORDER BY bp)
+                  AS locus
+        FROM hits
+    ), leads AS (
+        FROM numbered QUALIFY 1 = row_number() OVER (
+            PARTITION BY exposure_file, outcome_file, chrom, locus
+            ORDER BY log10p DESC, bp, variant_id)
+    ), pairs AS (
+        SELECT exposure_file, outcome_file, count(*) AS n_instruments,
+               sum(w * ratio) / sum(w) AS effect, 1 / sqrt(sum(w)) AS effect_se,
+               list(ratio ORDER BY ratio, w) AS ratios, list(w ORDER BY ratio, w) AS ws
+        FROM leads GROUP BY ALL
+    )
+    SELECT * EXCLUDE (ratios, ws),
+           list_sum([ws[i] * (x - effect) ** 2 FOR x, i IN ratios]) AS q_stat,
+           [x FOR x, i IN ratios IF 2 * list_sum(ws[:i]) >= list_sum(ws)][1] AS median_effect,
+           {log10p("(effect / effect_se) ** 2")} AS log10p
+    FROM pairs
+"""
