@@ -12,6 +12,8 @@ from cohortscan.operators.cohorts import CohortPair
 from cohortscan.operators.requests import DEFAULT_OUT_NAME
 from cohortscan.plans import (
     cohorts,
+    exchange,
+    haplotypes,
     population,
     quality,
     reports,
@@ -25,8 +27,8 @@ from cohortscan.sources.tables import GENOTYPE_TABLE
 from cohortscan.streaming import jobs as streams
 
 _JOB_MODULES = (
-    *(studies, cohorts, warehouse, summaries, scans),
-    *(quality, population, reports, streams, stages),
+    *(studies, cohorts, warehouse, exchange, summaries, scans),
+    *(quality, population, haplotypes, reports, streams, stages),
 )
 
 

@@ -23,6 +23,8 @@ LIKELIHOOD_RATIO_JOBS = {
     "lrt_scan",
     "requested_studies",
 }
+# The awkward chromosomes are shorter than any segment.
+WITHOUT_ROWS = {("awkward", "shared_segments")}
 
 
 def check(spark, name: str, folder: str) -> int:
@@ -45,8 +47,9 @@ def checks(request, spark, awkward) -> Iterator[dict[str, Future]]:
 
 @pytest.mark.parametrize("name", SQL)
 class TestEveryJob:
-    def test_equals_its_sql(self, checks, name):
-        assert checks[name].result() > 0
+    def test_equals_its_sql(self, request, checks, name):
+        has_rows = (request.node.callspec.params["checks"], name) not in WITHOUT_ROWS
+        assert (checks[name].result() > 0) == has_rows
 
 
 @pytest.mark.parametrize(
