@@ -36,6 +36,11 @@ def _is_parquet_scan(rows: DataFrame) -> bool:
     return False
 
 
+def stored_rows(rows: DataFrame) -> DataFrame:
+    """The same rows as a plain Parquet scan. They are written only if they aren't one already."""
+    return rows if _is_parquet_scan(rows) else materialize(rows)
+
+
 def _write_bitmap(folder: str, words: pa.Table) -> pa.Table:
     place = words["word"].to_numpy()
     bitmap = np.zeros(place.max() + 1, "<i8")
@@ -60,7 +65,7 @@ class AddressedRows:
     """A table whose rows can be picked by address. Any but a Parquet scan is written first."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = rows if _is_parquet_scan(rows) else materialize(rows)
+        self._rows = stored_rows(rows)
 
     def _address(self) -> tuple[Column, Column]:
         origin = self._rows.metadataColumn("_metadata")

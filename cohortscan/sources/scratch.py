@@ -32,13 +32,13 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and continue from a written copy, which outlives any executor.
 
     The copy is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = Files(spark).new_folder(shared_folder(spark), "scratch")
-    frame.write.parquet(folder.path)
+    frame.write.parquet(folder.path, compression=compression)
     folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder.path)
