@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.llm.batches import Batches
-from cohortscan.llm.task_files import open_file
 from cohortscan.operators.joins import spread
 from cohortscan.sources.scratch import materialize
+from cohortscan.sources.task_files import open_file
 
 BLOCK_TOKENS = 1 << 22
 _BLOCKS_PER_STRETCH = 1024

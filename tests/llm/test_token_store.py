@@ -10,8 +10,8 @@ from cohortscan.llm import token_store
 from cohortscan.llm.corpus import tokenizer_file
 from cohortscan.llm.jobs import TOKENIZER
 from cohortscan.llm.planes import compress_planes, expand_planes
-from cohortscan.llm.task_files import open_file
 from cohortscan.llm.tokenizing import Tokenizer
+from cohortscan.sources.task_files import open_file
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, library_ids, prose
 
 
