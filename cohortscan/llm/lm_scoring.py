@@ -4,35 +4,42 @@ Each order is smoothed towards the one below: P(w | h) = (c(hw) + m P(w | shorte
 The weight m grows with c(h), because a context that is seen often still meets new words. Single
 tokens get additive smoothing, with one extra type for everything unseen.
 
-The filter is broadcast, so texts are scored where they lie. One that exceeds the session's
-broadcast limit stays in its segments, and the probes travel to it instead. The scores are the same.
+The whole filter grows with the corpus, so no worker could hold it. Its head, the filter of the
+frequent n-grams, has a fixed bound. It is broadcast, and answers most probes where the texts lie.
+The other keys travel to their segments, and their levels come back. Texts are read once and never
+move, and the plan is the same at every size.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortscan.llm.batches import Batches, offsets_of, raw_bytes, slabs
-from cohortscan.llm.bloom import counts_at, probe_levels
+from cohortscan.llm.batches import Batches, as_binaries, offsets_of, raw_bytes, slabs, unroll
+from cohortscan.llm.bloom import build_filter, counts_at, probe_levels
 from cohortscan.llm.corpus import doc_id, whole_text
-from cohortscan.llm.ngram_counts import SLAB_BYTES, Grams, NgramModel, by_segment
-from cohortscan.operators.joins import can_broadcast, salted_join
-from cohortscan.sources.scratch import materialize
+from cohortscan.llm.ngram_counts import LISTED_FROM, SLAB_BYTES, Grams, NgramModel, segments_for
+from cohortscan.llm.runs import Run, each_row, send
+from cohortscan.operators.row_masks import stored_rows
 
 ADDED_COUNT = 0.1
-# Tokens that make up at least one in this many have their exact count broadcast. There can't be
-# more of them than this, and the rarer ones, which are joined, can't be hot keys.
-COMMON_TOKENS = 1 << 22
-_SCORED = """doc_id bigint, n_tokens bigint, score double, n_common bigint, common_lift double,
-    rare array<bigint>"""
+# The head has the n-grams that make up at least one in this many, so it can't have more than this
+# of each order. With the exact counts of its tokens, that of a bigram model stays under 64 MB.
+COMMON_TOKENS = 1 << 21
+
+# A key counts as in the head only if this many levels in a row are, which no error brings about.
+_SURE_LEVELS = LISTED_FROM.bit_length()
+# A probe's return address is the number of its slab of texts, and then its own place in the slab.
+_PARTITION_BITS, _SLAB_BITS, _PLACE_BITS = 22, 14, 28
+# Multiplying by this odd number spreads the slabs' numbers evenly, and keeps them distinct.
+_SPREAD = 0x9E3779B97
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -43,132 +50,133 @@ class Smoothing:
     per_count: float = 1.0
 
 
+class _Head(NamedTuple):
+    """The filter of the frequent n-grams, without the ``skipped`` levels that they all have.
+
+    ``tokens`` are the sorted keys of its single tokens, and ``counts`` their exact counts.
+    """
+
+    bits: np.ndarray
+    skipped: int
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, model: NgramModel, one_in: int) -> "_Head":
+        skipped = (model.n_tokens // (one_in * LISTED_FROM)).bit_length()
+        frequent = model.listed().where(f"count >= {LISTED_FROM << skipped}").toArrow()
+        keys, counts = frequent["key"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
+        single = np.flatnonzero(keys & 1)
+        single = single[keys[single].argsort()]
+        bits = build_filter(keys, counts >> skipped, model.bits_per_entry)
+        return cls(bits, skipped, keys[single], counts[single])
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's number of levels, or 0 if it isn't in the head."""
+        found = probe_levels(self.bits, keys)
+        return (found + self.skipped) * (found >= _SURE_LEVELS)
+
+
+def _exact_counts(listed: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count of each key that is a listed single token, and 0 for the others."""
+    found, single = np.zeros(len(keys), np.uint64), np.flatnonzero(keys & bool(len(listed)))
+    place = listed[:-1].searchsorted(keys[single])
+    found[single] = counts[place] * (listed[place] == keys[single])
+    return found
+
+
+def _known_and_lift(exact: np.ndarray, per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's tokens with a count, and the log of how much likelier they are than unseen."""
+    starts, lifts = offsets_of(per_row)[:-1], np.log10(1 + exact / ADDED_COUNT)
+    return np.add.reduceat(exact > 0, starts), np.add.reduceat(lifts, starts)
+
+
+def _parcel(texts: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, texts.schema, options=options) as stream:
+        stream.write(texts)
+    return sink.getvalue().to_pybytes()
+
+
+def _ask(shared: Broadcast, order: int, n_segments: int, batches: Batches) -> Iterator[Run]:
+    """For each slab, a parcel of what the head knows of its texts, and probes for the rest."""
+    head, partition = _Head(*shared.value), TaskContext.get().partitionId()
+    for number, rows in enumerate(slabs(batches, size=SLAB_BYTES)):
+        grams = Grams.of(rows["text"], order, n_segments)
+        keys = grams.keys.T.ravel()
+        if partition >> _PARTITION_BITS or number >> _SLAB_BITS or len(keys) >> _PLACE_BITS:
+            raise ValueError("too many partitions, or too much text in a partition or a row")
+        slab = ((partition << _SLAB_BITS | number) * _SPREAD << _PLACE_BITS) % 2**64
+        distinct, place = np.unique(keys, return_inverse=True)
+        exact = _exact_counts(head.tokens, head.counts, distinct)
+        levels = (head.levels(distinct) * ((exact > 0) | (distinct & 1 == 0)))[place]
+        known, lift = _known_and_lift(exact[place[::order]], grams.per_row)
+        columns = {"doc_id": rows["doc_id"], "n_tokens": grams.per_row, "n_known": known}
+        columns |= {"lift": lift, "levels": as_binaries(levels, offsets_of(order * grams.per_row))}
+        yield Run(*np.full((2, 1), slab, np.uint64), _parcel(pa.record_batch(columns)))
+        unknown = np.flatnonzero((levels == 0) & (keys != 0))
+        yield Run(keys[unknown], unknown.view(np.uint64) + slab)
+
+
+def _answer(batches: Batches) -> Iterator[Run]:
+    """Send back each probe's levels and, in the higher bytes, the exact count of a single token."""
+    bits, listed, counts = np.zeros((3, 1), np.uint64)
+    for row in each_row(batches):
+        if row["bits"].is_valid:
+            bits = np.frombuffer(row["bits"].as_py(), np.uint64)
+            listed, counts = np.array([row["listed"].values, row["counts"].values]).view(np.uint64)
+        elif (run := Run.of(row)).parcel is not None:
+            yield run
+        else:
+            answers = _exact_counts(listed, counts, run.keys) << 8 | probe_levels(bits, run.keys)
+            yield Run(run.values[answers > 0], answers[answers > 0])
+
+
 @dataclass(frozen=True)
 class _Scorer:
-    """What a task needs besides the filter."""
-
-    order: int
-    n_segments: int
     denominator: float
     smoothing: Smoothing
-    common: Broadcast
 
-    def _probabilities(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _probabilities(self, counts: np.ndarray, place: np.ndarray) -> np.ndarray:
         shorter = counts[0]
         probability = (shorter + ADDED_COUNT) / self.denominator
-        for own_keys, own in zip(keys[1:], counts[1:]):
-            context = np.where(own_keys != 0, np.roll(shorter, 1), 0)
+        for length, own in enumerate(counts[1:], 2):
+            context = np.where(place + 2 >= length, np.roll(shorter, 1), 0)
             # No n-gram outnumbers its parts, which also cancels most of the filter's errors.
             shorter = np.minimum(own, np.minimum(context, shorter))
             weight = self.smoothing.prior + self.smoothing.per_count * context
             probability = (shorter + weight * probability) / (context + weight)
         return np.minimum(probability, 1)
 
-    def score(self, rows: pa.RecordBatch, levels_of: Callable) -> pa.RecordBatch:
-        """Score texts, given a way to probe the filter for their sorted distinct keys."""
-        grams = Grams.of(rows["text"], self.order)
-        distinct, place = np.unique(grams.keys, return_inverse=True)
-        logs = np.log10(self._probabilities(grams.keys, counts_at(levels_of(distinct))[place]))
-
-        tokens, counts = self.common.value
-        found = tokens[:-1].searchsorted(distinct)
-        exact = np.where(tokens[found] == distinct, counts[found], 0)[place[0]]
-        rare = exact == 0
-        offsets = offsets_of(grams.per_row)
-        rare_offsets = offsets_of(rare)[offsets]
-        # How much likelier each token is than an unseen one, by its exact count.
-        lift = np.log10(1 + exact / ADDED_COUNT)
-        return pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": grams.per_row,
-                "score": np.add.reduceat(logs, offsets[:-1]),
-                "n_common": grams.per_row - np.diff(rare_offsets),
-                "common_lift": np.add.reduceat(lift, offsets[:-1]),
-                "rare": pa.ListArray.from_arrays(rare_offsets, grams.keys[0, rare].view(np.int64)),
-            }
-        )
-
-
-def _score_in_place(scorer: _Scorer, segments: dict[int, Broadcast], batches: Batches) -> Batches:
-    def levels_of(keys: np.ndarray) -> np.ndarray:
-        levels = np.zeros(len(keys), np.uint8)
-        for segment, own in by_segment(keys, scorer.n_segments):
-            if segment in segments:
-                levels[own] = probe_levels(np.frombuffer(segments[segment].value, "u8"), keys[own])
-        return levels
-
-    return (scorer.score(rows, levels_of) for rows in slabs(batches, size=SLAB_BYTES))
-
-
-def _with_broadcast_filter(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    broadcast = texts.sparkSession.sparkContext.broadcast
-    stored = model.segments.select("segment", "bits").toLocalIterator()
-    segments = {segment: broadcast(bytes(bits)) for segment, bits in stored}
-    return texts.mapInArrow(partial(_score_in_place, scorer, segments), _SCORED)
-
-
-def _bundle(batches: Batches) -> Batches:
-    for rows in slabs(batches, size=SLAB_BYTES):
-        docs = pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
-        yield pa.record_batch({"docs": docs})
-
-
-def _ask(scorer: _Scorer, batches: Batches) -> Batches:
-    for bundle, docs in chain.from_iterable(zip(b["bundle"], b["docs"]) for b in batches):
-        keys = np.unique(Grams.of(docs.values.field("text"), scorer.order).keys)
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"segment": segment, "bundle": bundle.as_py(), "content": keys[own].tobytes()}
-                for segment, own in by_segment(keys, scorer.n_segments)
-            ]
-        )
-
-
-def _answer(batches: Batches) -> Batches:
-    """Each segment's bits, in a row without a bundle, arrive just before its probes."""
-    held, nothing = {}, np.zeros(1, np.uint64)
-    for batch in batches:
-        levels = []
-        for segment, bundle, content in zip(*batch.to_pydict().values()):
-            numbers = np.frombuffer(content, np.uint64)
-            if bundle is None:
-                held = {segment: numbers}
-            else:
-                levels.append(probe_levels(held.get(segment, nothing), numbers).tobytes())
-        asked = batch.drop_columns("content").drop_null()
-        yield asked.append_column("content", pa.array(levels, pa.binary()))
-
-
-def _score_bundles(scorer: _Scorer, batches: Batches) -> Batches:
-    for docs, answers in chain.from_iterable(zip(b["docs"], b["answers"]) for b in batches):
-        levels, _ = raw_bytes(answers.values)
-        yield scorer.score(pa.RecordBatch.from_struct_array(docs.values), lambda _: levels)
-
-
-def _with_travelling_probes(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    bundles = texts.mapInArrow(_bundle, "docs array<struct<doc_id bigint, text string>>")
-    bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-    messages = "segment bigint, bundle bigint, content binary"
-    answers = (
-        bundles.mapInArrow(partial(_ask, scorer), messages)
-        .union(model.segments.selectExpr("segment", "NULL", "bits"))
-        .repartition(model.n_segments, "segment")
-        .sortWithinPartitions("segment", "bundle")
-        .mapInArrow(_answer, messages)
-        .groupBy("bundle")
-        .agg(F.expr("sort_array(collect_list(struct(segment, content))).content AS answers"))
-    )
-    return bundles.join(answers, "bundle").mapInArrow(partial(_score_bundles, scorer), _SCORED)
-
-
-def _common_counts(model: NgramModel, limit: int) -> Broadcast:
-    """The sorted keys of the common tokens and their counts, after a key that no token has."""
-    common = model.vocabulary().where(f"count >= {-(-model.n_tokens // limit)}").toArrow()
-    tokens, counts = (np.append(0, column.to_numpy()) for column in common.columns)
-    order = tokens.view(np.uint64).argsort()
-    context = model.segments.sparkSession.sparkContext
-    return context.broadcast((tokens.view(np.uint64)[order], counts[order]))
+    def _rows(self, texts: pa.RecordBatch, levels: np.ndarray, rare: np.ndarray) -> pa.RecordBatch:
+        per_row = texts["n_tokens"].to_numpy()
+        counts = counts_at(levels.reshape(len(rare), -1).T)
+        logs = np.log10(self._probabilities(counts, unroll(per_row)[1]))
+        known, lift = _known_and_lift(rare, per_row)
+        unseen = per_row * math.log10(ADDED_COUNT / self.denominator)
+        return pa.record_batch({
+            "doc_id": texts["doc_id"],
+            "n_tokens": per_row,
+            "n_known": known + texts["n_known"].to_numpy(),
+            "base_score": unseen + lift + texts["lift"].to_numpy(),
+            "score": np.add.reduceat(logs, offsets_of(per_row)[:-1]),
+        })
+
+    def score(self, batches: Batches) -> Batches:
+        """Fill the answers into their slabs' parcels, which come first, and score the texts."""
+        held = {}
+        for run in map(Run.of, each_row(batches)):
+            slab, places = run.keys >> _PLACE_BITS, run.keys.view(np.int64) % (1 << _PLACE_BITS)
+            if run.parcel is not None:
+                texts = pa.ipc.open_stream(run.parcel).read_next_batch()
+                rare = np.zeros(texts["n_tokens"].sum().as_py(), np.uint32)
+                held[slab[0]] = texts, raw_bytes(texts["levels"])[0].copy(), rare
+                continue
+            for own in np.split(np.arange(len(slab)), 1 + np.flatnonzero(np.diff(slab))):
+                (_, levels, rare), counted = held[slab[own[0]]], own[run.values[own] > 255]
+                levels[places[own]] = run.values[own]
+                rare[places[counted] * len(rare) // len(levels)] = run.values[counted] >> 8
+        return (self._rows(*slab) for slab in held.values())
 
 
 def score_documents(
@@ -181,28 +189,18 @@ def score_documents(
 
     For comparison, ``base_score`` is the same under the exact counts of single tokens, and
     ``n_known`` says how many tokens were seen in training. A null or empty text is the end token
-    alone. Equal texts get equal scores. A model of no texts gives every text the score 0.
+    alone. Equal texts get equal scores, and an empty table gives no rows. A model of no texts gives
+    every text the score 0.
+
+    A text that the model has counted scores far higher than a like one that it hasn't, so the two
+    kinds can't share a threshold.
     """
-    denominator = model.n_tokens + ADDED_COUNT * (model.n_types + 1)
-    common = _common_counts(model, common_tokens)
-    scorer = _Scorer(model.order, model.n_segments, denominator, smoothing, common)
-    fits = can_broadcast(docs, model.filter_bytes)
-    score = _with_broadcast_filter if fits else _with_travelling_probes
-    scored = score(docs.select(doc_id(), whole_text()), model, scorer)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    occurrences = scored.selectExpr("row", "explode(rare) AS token")
-    lift = f"log10(1 + count / {ADDED_COUNT}D)"
-    rare = (
-        salted_join(occurrences, model.vocabulary(), ["token"], "inner")
-        .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum({lift}) AS lift"))
-    )
-    unseen = math.log10(ADDED_COUNT / denominator)
-    return scored.join(rare, "row", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_common + coalesce(n_rare, 0) AS n_known",
-        f"n_tokens * {unseen}D + common_lift + coalesce(lift, 0) AS base_score",
-        "score",
-    )
+    head = docs.sparkSession.sparkContext.broadcast(tuple(_Head.of(model, common_tokens)))
+    # A task that is run again must cut the same slabs, which only stored rows ensure.
+    texts = stored_rows(docs.select(doc_id(), whole_text()))
+    n_tasks = segments_for(texts, model.segment_text_bytes)
+    ask, lanes = partial(_ask, head, model.order, model.n_segments), n_tasks // model.n_segments
+    segments = model.segments.select("segment", "bits", "listed", "counts")
+    probes = send(texts, ask, model.n_segments, lanes=max(lanes, 1), waiting=segments)
+    scorer = _Scorer(model.n_tokens + ADDED_COUNT * (model.n_types + 1), smoothing)
+    return send(probes, _answer, n_tasks).mapInArrow(partial(_Scorer.score, scorer), _SCORED)

@@ -1,15 +1,13 @@
 """Counts of all word n-grams of a corpus, kept as a log-frequency Bloom filter in segments.
 
 N-grams are known by 64-bit keys, whose lowest bit tells single tokens from longer ones. Each
-segment owns a range of keys. Tasks add up their own counts first and ship them as compressed sorted
-runs, so a frequent n-gram costs its segment one entry per run, not one per occurrence.
+segment owns a range of keys. Tasks add up their own counts before they send them, so a frequent
+n-gram costs its segment one entry per run, not one per occurrence.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +19,19 @@ from pyspark.sql import functions as F
 from cohortscan.llm.batches import Batches, Words, mix, offsets_of, slabs, unroll
 from cohortscan.llm.bloom import build_filter
 from cohortscan.llm.corpus import whole_text
-from cohortscan.llm.planes import compress_planes, expand_planes
+from cohortscan.llm.runs import PAIRS_IN_MEMORY, Run, each_row, merged, send
 from cohortscan.sources.scratch import materialize
 
 SEGMENT_TEXT_BYTES = 16 << 20
-# Smaller than usual, since a worker also holds the filter.
 SLAB_BYTES = 3 << 19
+# Longer n-grams are listed beside the filter from this count on.
+LISTED_FROM = 4
 _END = 1
-_KEYS_IN_MEMORY = 1 << 21
-_RUNS = "segment bigint, n bigint, steps array<binary>, counts array<binary>"
+# A longer n-gram's key keeps this many bits beyond those that name its segment. Two of them then
+# coincide far less often than the filter errs, and the zeros below cost nothing to send.
+_BITS_IN_SEGMENT = 35
 _SEGMENTS = """segment bigint, bits binary, n_bytes bigint, n_tokens bigint, n_types bigint,
-    tokens array<bigint>, counts array<bigint>"""
+    listed array<bigint>, counts array<bigint>"""
 
 
 class Grams(NamedTuple):
@@ -42,104 +42,78 @@ class Grams(NamedTuple):
     """
 
     keys: np.ndarray
-    row: np.ndarray
     per_row: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.StringArray, order: int) -> "Grams":
+    def of(cls, texts: pa.StringArray, order: int, n_segments: int) -> "Grams":
         """The n-grams up to ``order`` of texts, none of them null."""
         words = Words.of(pc.ascii_lower(texts))
-        tokens = np.insert(words.hashes() | 1, offsets_of(words.per_row)[1:], _END)
-        row, place = unroll(words.per_row + 1)
-        keys = [tokens]
+        longer = tokens = np.insert(words.hashes() | 1, offsets_of(words.per_row)[1:], _END)
+        _, place = unroll(words.per_row + 1)
+        keys, unused = [tokens], 64 - _BITS_IN_SEGMENT - (n_segments - 1).bit_length()
         for length in range(2, order + 1):
-            longer = mix(np.roll(keys[-1], 1), tokens) >> 1 << 1
-            keys.append(np.where(place + 2 >= length, longer, 0))
-        return cls(np.stack(keys), row, words.per_row + 1)
-
-
-def by_segment(keys: np.ndarray, n_segments: int) -> Iterator[tuple[int, slice]]:
-    """Which slice of the sorted ``keys`` belongs to which segment."""
-    segment = ((keys >> 32) * n_segments >> 32).view(np.int64)
-    starts = np.flatnonzero(np.diff(segment, prepend=-1)).tolist()
-    return ((int(segment[low]), slice(low, high)) for low, high in pairwise([*starts, len(keys)]))
+            longer = mix(np.roll(longer, 1), tokens)
+            keys.append(np.where(place + 2 >= length, longer >> unused << unused, 0))
+        return cls(np.stack(keys), words.per_row + 1)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The stored ``segments`` and their totals. Single tokens are also counted exactly."""
+    """The stored ``segments`` and their totals.
+
+    Beside its ``bits``, a segment has ``listed`` the sorted keys of its single tokens and of its
+    more frequent n-grams, with their exact ``counts``.
+    """
 
     segments: DataFrame
     order: int
+    bits_per_entry: int
+    segment_text_bytes: int
     n_segments: int
     filter_bytes: int
     n_tokens: int
     n_types: int
 
-    def vocabulary(self) -> DataFrame:
-        """The key of each ``token`` with its ``count``."""
-        return self.segments.selectExpr("inline(arrays_zip(tokens, counts)) AS (token, count)")
+    def listed(self) -> DataFrame:
+        """Each listed ``key`` with its ``count``."""
+        return self.segments.selectExpr("inline(arrays_zip(listed, counts)) AS (key, count)")
 
 
-def _tally(held: list[np.ndarray], n_segments: int) -> pa.RecordBatch:
-    keys = np.concatenate(held)
-    held.clear()
-    keys.sort()
-    runs = []
-    for segment, own in by_segment(keys, n_segments):
-        distinct, counts = np.unique(keys[own], return_counts=True)
-        steps = compress_planes(np.diff(distinct, prepend=np.uint64(0)), level=1)
-        tallies = compress_planes(counts.astype("<u4"), level=1)
-        runs.append({"segment": segment, "n": len(counts), "steps": steps, "counts": tallies})
-    return pa.RecordBatch.from_pylist(runs)
+def segments_for(docs: DataFrame, segment_text_bytes: int) -> int:
+    """How many segments the keys of these texts fill."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // segment_text_bytes
 
 
-def _sorted_runs(order: int, n_segments: int, batches: Batches) -> Batches:
-    held = []
+def _counted(order: int, n_segments: int, batches: Batches) -> Iterator[Run]:
     for rows in slabs(batches, size=SLAB_BYTES):
-        keys = Grams.of(rows["text"], order).keys
-        held.append(keys[keys != 0])
-        if sum(map(len, held)) >= _KEYS_IN_MEMORY:
-            yield _tally(held, n_segments)
-    if held:
-        yield _tally(held, n_segments)
-
-
-def _added_up(runs: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge runs as they come, so that memory follows the distinct keys and not the runs."""
+        keys = Grams.of(rows["text"], order, n_segments).keys
+        distinct, counts = np.unique(keys[keys != 0], return_counts=True)
+        yield Run(distinct, counts.view(np.uint64))
 
-    def merged(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*held))
-        order = keys.argsort(kind="stable")
-        starts = np.flatnonzero(np.diff(keys[order], prepend=np.uint64(0)))
-        return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
+def _build_segment(bits_per_entry: int, batches: Batches) -> Batches:
+    """Runs are merged as they come, so that memory follows the distinct keys and not the runs."""
     held, unmerged = [], 0
-    for run in runs:
-        steps, counts = (expand_planes(run[name], run["n"]) for name in ("steps", "counts"))
-        held.append((np.cumsum(steps), counts))
-        unmerged += max(run["n"], 64)
-        if unmerged >= _KEYS_IN_MEMORY // 2:
-            held, unmerged = [merged(held)], 0
-    return merged(held)
-
-
-def _build_segments(bits_per_entry: int, batches: Batches) -> Batches:
-    runs = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for segment, own in groupby(runs, itemgetter("segment")):
-        keys, counts = _added_up(own)
-        bits = build_filter(keys, counts, bits_per_entry).tobytes()
-        single = keys & 1 == 1
-        columns = {
-            "segment": segment,
-            "bits": bits,
-            "n_bytes": len(bits),
-            "n_tokens": counts[single].sum(),
-            "n_types": single.sum(),
-            "tokens": keys[single].view(np.int64),
-            "counts": counts[single],
-        }
-        yield pa.RecordBatch.from_pylist([columns])
+    for row in each_row(batches):
+        held.append(Run.of(row))
+        unmerged += max(row["n"].as_py(), 64)
+        if unmerged >= PAIRS_IN_MEMORY:
+            held, unmerged = [merged(held, add_up=True)], 0
+    if not held:
+        return
+    keys, counts, _ = merged(held, add_up=True)
+    counts, single = counts.view(np.int64), keys & 1 == 1
+    bits, listed = build_filter(keys, counts, bits_per_entry), single | (counts >= LISTED_FROM)
+    columns = {
+        "segment": row["segment"].as_py(),
+        "bits": bits.tobytes(),
+        "n_bytes": bits.nbytes,
+        "n_tokens": counts[single].sum(),
+        "n_types": single.sum(),
+        "listed": keys[listed].view(np.int64),
+        "counts": counts[listed],
+    }
+    yield pa.RecordBatch.from_pylist([columns])
 
 
 def count_ngrams(
@@ -155,13 +129,9 @@ def count_ngrams(
     """
     if order < 1 or bits_per_entry < 1:
         raise ValueError("the order and the bits per entry must be positive")
-    texts = docs.select(whole_text())
-    n_segments = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // segment_text_bytes
-    segments = materialize(
-        texts.mapInArrow(partial(_sorted_runs, order, n_segments), _RUNS)
-        .repartitionById(n_segments, F.expr("int(segment)"))
-        .sortWithinPartitions("segment")
-        .mapInArrow(partial(_build_segments, bits_per_entry), _SEGMENTS)
-    )
-    totals = segments.groupBy().sum("n_bytes", "n_tokens", "n_types").first()
-    return NgramModel(segments, order, n_segments, *(total or 0 for total in totals))
+    n_segments = segments_for(docs, segment_text_bytes)
+    count = partial(_counted, order, n_segments)
+    runs = send(docs.select(whole_text()), count, n_segments, add_up=True)
+    segments = materialize(runs.mapInArrow(partial(_build_segment, bits_per_entry), _SEGMENTS))
+    totals = segments.groupBy().sum("n_bytes", "n_tokens", "n_types").fillna(0).first()
+    return NgramModel(segments, order, bits_per_entry, segment_text_bytes, n_segments, *totals)

@@ -7,12 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cohortscan.llm import bloom
+from cohortscan.llm import bloom, runs
 from cohortscan.llm.lm_scoring import Smoothing, score_documents
 from cohortscan.llm.ngram_counts import count_ngrams
 from cohortscan.operators.joins import BROADCAST_SETTING
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, lowered, prose, words_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 END = " "
 
@@ -91,6 +91,19 @@ def test_word_order_matters_on_held_out_text(spark, configure):
     assert rows_of(score_documents(docs, model)) == found
 
 
+def test_relayed_runs_and_a_small_head_change_no_score_and_move_no_text(spark, monkeypatch):
+    monkeypatch.setattr(runs, "FAN_OUT", 2)
+    training = [prose(n % 20, 80) for n in range(50)]
+    texts = [prose(n, 80) for n in range(10, 130)]
+    model = count_ngrams(documents(spark, enumerate(training)), 2, 4000, 6000)
+    assert model.n_segments > 4
+    scored = score_documents(documents(spark, enumerate(texts)), model, common_tokens=200)
+    expected = by_dictionary(training, texts, 2)
+    np.testing.assert_allclose([row[1:] for row in rows_of(scored)], expected, 1e-5)
+    after_first_shuffle, _, before = physical_plan(scored.select("*")).rpartition("Exchange")
+    assert "text#" in before and "text#" not in after_first_shuffle
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = count_ngrams(nothing)
