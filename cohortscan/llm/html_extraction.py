@@ -8,13 +8,18 @@ A large host is cut into shards with a suffix array each. Each nominates what re
 proportional share of the pages needed. Nothing frequent can escape that, and few candidates gather
 enough nominations. A second pass counts those exactly, so the shard size doesn't affect the result.
 
+Every visible block is searched. Words with digits are left out of the streams, so that pages which
+differ only in counters and dates count once, and a template matches whatever numbers it shows.
+
 Repetition can't reveal what differs on every page, such as adverts and reader comments, nor
-anything on a host with one page. So text that the markup itself sets aside never enters the stream.
+anything on a host with one page. For those the markup serves as a hint, but where the page's body
+lies is decided by the unique runs.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +32,7 @@ from cohortscan.llm.batches import (
     Batches,
     Words,
     as_binaries,
+    hash_each,
     mix,
     offsets_of,
     raw_bytes,
@@ -34,15 +40,16 @@ from cohortscan.llm.batches import (
     unroll,
 )
 from cohortscan.llm.corpus import whole_text
-from cohortscan.llm.markup import UNMARKED, text_blocks
+from cohortscan.llm.markup import Place, in_body, text_blocks
 from cohortscan.llm.suffix_array import common_prefixes, suffix_array
 from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.scratch import materialize
 
 _HOST = r"""lower(coalesce(regexp_extract(
     url, r'^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)'), '')) AS host"""
-# A host's pages that mark their article are counted apart from those that don't.
+# What a host's pages mark as their article is counted apart from the rest of them.
 _POPULATION = ["host", "marked", "needed"]
+_SYMBOL_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class Repeats:
     """What counts as boilerplate.
 
     A repeat has at least ``min_tokens`` tokens, and is on ``min_pages`` distinct pages and on
-    ``min_share`` of the host's. Articles quote one another, so among pages that mark their article
+    ``min_share`` of the host's. Articles quote one another, so within marked articles
     the stricter ``article_`` limits hold. A repeat removes whole blocks, and runs of ``min_run``
     words within a block. Without ``trust_markup``, repetition alone decides.
     """
@@ -66,41 +73,54 @@ class Repeats:
 
 
 class _Streams(NamedTuple):
-    """The tokens of many pages end to end. Segments alternate: tags, then a block's words."""
+    """The tokens of many pages end to end. Segments alternate: tags, then a block's words.
+
+    Each page has two streams: the blocks outside its marked article, and then those inside.
+
+    Attributes:
+        places, blocks: Each block's place, and where each page's blocks begin.
+        members, symbols: Which tokens the streams consist of, and their hashes.
+        lengths: The number of tokens in each stream.
+    """
 
     tokens: Words
+    places: list[Place]
+    blocks: np.ndarray
+    members: np.ndarray
     symbols: np.ndarray
-    offsets: np.ndarray
-    marked: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, pages: pa.StringArray, trust_markup: bool) -> "_Streams":
-        segments, borders, marked = [], [0], []
+        segments, places, blocks = [], [], [0]
         for html in pages.to_pylist():
-            blocks = list(text_blocks(html))
-            best = max([UNMARKED, *(zone for zone, _, _ in blocks)])
-            for zone, tags, text in blocks:
-                if zone == best or not trust_markup:
-                    segments += (tags, text)
-            borders.append(len(segments))
-            marked.append(trust_markup and best > UNMARKED)
+            for place, *tags_and_text in text_blocks(html):
+                places.append(place)
+                segments += tags_and_text
+            blocks.append(len(places))
+        marked = np.array([trust_markup and at.eligible and at.zone for at in places], bool)
         tokens = Words.of(pa.array(segments, pa.string()))
-        # Two words share a symbol once in 65,536 times, which at worst extends a repeat by a word.
-        symbols = tokens.hashes().astype("<u2")
-        return cls(tokens, symbols, offsets_of(tokens.per_row)[borders], np.array(marked))
+        distinct, codes = tokens.encoded()
+        numeric = np.array(pc.match_substring_regex(distinct, "[0-9]"), bool)
+        members = np.flatnonzero(~numeric[codes] | (tokens.row % 2 == 0))
+        stream = (2 * unroll(np.diff(blocks))[0] + marked)[tokens.row[members] // 2]
+        members = members[stream.argsort(kind="stable")]
+        symbols = (hash_each(distinct) >> 64 - _SYMBOL_BITS).astype("<u4")[codes[members]]
+        lengths = np.bincount(stream, minlength=2 * len(pages))
+        return cls(tokens, places, np.array(blocks), members, symbols, lengths)
 
 
 def _substring_keys(symbols: np.ndarray, lengths: np.ndarray, marked, width: int) -> np.ndarray:
-    """A hash of the ``width`` symbols from each place on; 0 where its page ends sooner."""
-    page, place = unroll(lengths)
+    """A hash of the ``width`` symbols from each place on; 0 where its stream ends sooner."""
+    stream, place = unroll(lengths)
     padded = np.append(symbols, np.zeros(width, symbols.dtype))
-    keys = np.broadcast_to(marked, len(lengths)).astype(np.uint64)[page]
-    for first in range(0, width, 4):
+    keys = np.broadcast_to(marked, len(lengths)).astype(np.uint64)[stream]
+    for first in range(0, width, 2):
         packed = np.zeros(len(symbols), np.uint64)
-        for step in range(first, min(first + 4, width)):
-            packed = packed << 16 | padded[step : step + len(symbols)]
+        for step in range(first, min(first + 2, width)):
+            packed = packed << 32 | padded[step : step + len(symbols)]
         keys = mix(keys, packed)
-    return np.where(place + width <= lengths[page], keys.view(np.int64), 0)
+    return np.where(place + width <= lengths[stream], keys.view(np.int64), 0)
 
 
 def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -116,14 +136,17 @@ def _pages_with(kind: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 def _concatenated(streams: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = raw_bytes(streams.values)
-    return data.view("<u2"), np.diff(offsets) // 2
+    return data.view("<u4"), np.diff(offsets) // 4
 
 
 def _tokenize(repeats: Repeats, batches: Batches) -> Batches:
     for rows in slabs(batches, "html"):
         streams = _Streams.of(rows["html"], repeats.trust_markup)
-        stream = as_binaries(streams.symbols, streams.offsets)
-        yield pa.record_batch({"host": rows["host"], "marked": streams.marked, "stream": stream})
+        page, marked = np.divmod(np.arange(2 * len(rows)), 2)
+        stream = as_binaries(streams.symbols, offsets_of(streams.lengths))
+        yield pa.record_batch(
+            {"host": rows["host"].take(page), "marked": marked == 1, "stream": stream}
+        )
 
 
 def _with_tallies(shards: pa.RecordBatch, tallies: list[tuple]) -> pa.RecordBatch:
@@ -189,7 +212,8 @@ def _shards(pages: DataFrame, repeats: Repeats) -> DataFrame:
         lookup_join(streams.where("octet_length(stream) > 0"), sizes, "host")
         .groupBy("host", "marked", F.expr("pmod(xxhash64(stream), n_shards) AS shard"))
         .agg(F.expr("collect_set(stream) AS streams"))
-        .selectExpr("host", "marked", "streams", "size(streams) AS n_pages")
+        .selectExpr("host", "marked", "streams", "size(streams) AS n_pages"),
+        compression="zstd",
     )
 
 
@@ -218,28 +242,56 @@ def _removable(covered: np.ndarray, tokens: Words, min_run: int) -> np.ndarray:
     return places[np.bincount(run)[run] >= np.minimum(tokens.per_row[segment], min_run)]
 
 
+def _covered(streams: _Streams, templates: pa.ListArray, width: int) -> np.ndarray:
+    """Which tokens lie in a repeat. A number does if the nearest words in its block all do."""
+    tokens, lengths = streams.tokens, streams.lengths
+    keys = _substring_keys(streams.symbols, lengths, np.arange(len(lengths)) % 2, width)
+    covered, numeric = np.zeros(len(tokens.row) + 1, bool), np.ones(len(tokens.row), bool)
+    for template, (start, end) in zip(templates, pairwise(offsets_of(lengths)[::2])):
+        if template.is_valid:
+            places = start + _among(keys[start:end], template.values.to_numpy())
+            covered[streams.members[places[:, None] + np.arange(width)]] = True
+    numeric[streams.members] = False
+    numbers, words = np.flatnonzero(numeric), np.append(np.flatnonzero(~numeric), -1)
+    beside = words[words[:-1].searchsorted(numbers) - [[1], [0]]]
+    in_block = (beside >= 0) & (tokens.row[beside] == tokens.row[numbers])
+    covered[numbers] = in_block.any(0) & (covered[beside] | ~in_block).all(0)
+    return covered[:-1]
+
+
+def _main_texts(rows: pa.RecordBatch, repeats: Repeats) -> pa.StringArray:
+    streams = _Streams.of(rows["html"], repeats.trust_markup)
+    tokens, block = streams.tokens, streams.tokens.row // 2
+    is_word, n_words = tokens.row % 2 == 1, tokens.per_row[1::2]
+    unique, covered = is_word.copy(), _covered(streams, rows["keys"], repeats.min_tokens)
+    unique[_removable(covered, tokens, repeats.min_run)] = False
+    n_unique = np.bincount(block[unique], minlength=len(n_words))
+    body, whole = np.ones((2, len(n_words)), bool)
+    for own in map(slice, streams.blocks, streams.blocks[1:]):
+        if repeats.trust_markup:
+            body[own] = in_body(streams.places[own], n_unique[own].tolist())
+        left, had = n_unique[own] @ body[own], n_words[own] @ body[own]
+        whole[own] = left < min(repeats.min_run, had - left)
+    kept = body[block] & np.where(whole[block], is_word, unique)
+    offsets = offsets_of(kept)[offsets_of(tokens.per_row)[2 * streams.blocks]]
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.spelled.filter(kept)), " ")
+
+
 def _strip(repeats: Repeats, batches: Batches) -> Batches:
-    for rows in slabs(batches, "html"):
-        tokens, symbols, offsets, marked = _Streams.of(rows["html"], repeats.trust_markup)
-        keys = _substring_keys(symbols, np.diff(offsets), marked, repeats.min_tokens)
-        covered = np.zeros(len(symbols), bool)
-        for template, start, end in zip(rows["keys"], offsets, offsets[1:]):
-            if template.is_valid:
-                places = start + _among(keys[start:end], template.values.to_numpy())
-                covered[places[:, None] + np.arange(repeats.min_tokens)] = True
-        kept = tokens.row % 2 == 1
-        kept[_removable(covered, tokens, repeats.min_run)] = False
-        words = pa.ListArray.from_arrays(offsets_of(kept)[offsets], tokens.spelled.filter(kept))
-        yield rows.select(["page_id", "url"]).append_column("text", pc.binary_join(words, " "))
+    # Each row brings its host's keys, so batches are only cut here and never joined.
+    for rows in (some for batch in batches for some in slabs([batch], "html")):
+        yield rows.select(["page_id", "url"]).append_column("text", _main_texts(rows, repeats))
 
 
 def extract_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's ``html``.
 
     Character references are decoded, and words and blocks are joined by single spaces. A page that
-    is null, empty or all boilerplate has an empty text. A page without a URL has no host to be
-    compared with. Pages with the same text count once, so copies don't erase one another. An empty
-    table gives no rows.
+    is null, empty or all furniture has an empty text. A page without a URL has no host to be
+    compared with. An empty table gives no rows.
+
+    Copies don't erase one another. Pages that differ only in numbers count once. And a body that is
+    mostly repeats, with fewer than ``min_run`` words of its own, is a near copy and stays whole.
     """
     rows = pages.select(
         F.expr("bigint(page_id) AS page_id"), F.expr("string(url) AS url"), whole_text("html")

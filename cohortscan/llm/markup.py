@@ -4,9 +4,15 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
-# What encloses a block. A page's main text is in the highest zone that it has.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+# How strongly the markup around a block calls it content.
+UNMARKED, MAIN, ARTICLE = range(3)
+# How much the text in furniture counts towards being a page's body. Forms and names of several
+# words, like 'right-sidebar', often wrap the whole page. A plain 'nav' or 'ad' hardly ever does.
+HIDDEN, PLAIN, DOUBTFUL = 0.0, 0.05, 0.25
+# In an article or main element each word counts this many times, and there is this head start.
+_MARKED_WEIGHT, _MARKED_BONUS = 4, 100
 
 # Comments, elements whose content is never text, tags, and declarations. Any may be left unclosed.
 _MARKUP = re.compile(
@@ -31,6 +37,7 @@ _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav select svg template".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ZONING_TAGS = _FURNITURE_TAGS | {"article", "main"}
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
@@ -42,56 +49,86 @@ _FURNITURE_NAMES = frozenset(
 _MODIFIERS = frozenset("category has is no tag with without".split())
 
 
-def _zone_inside(outer: int, tag: str, attributes: str) -> int:
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if tag in ("html", "body"):
-        return outer
+class Fence:
+    """An element that marks its content as furniture. ``credit`` includes that of all around it."""
+
+    def __init__(self, outer: "Fence | None" = None, credit: float = 1.0):
+        self.outer = outer
+        self.credit = credit * outer.credit if outer else credit
+
+
+class Place(NamedTuple):
+    """Where a block lies: its zone, its innermost fence, and whether it could be the page's body.
+
+    Within plain furniture, only an article or main element could.
+    """
+
+    zone: int
+    fence: Fence
+    eligible: bool
+
+
+def _credit(tag: str, values: dict[str, str], in_article: bool) -> float:
+    """How much an element's text counts, which is 1 unless it looks like furniture."""
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return FURNITURE
-    if tag == "main" or values.get("role") == "main":
-        return max(outer, MAIN)
-    marks = {tag} & _FURNITURE_TAGS
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = re.split("[-_]+", name)
-        if parts[0] not in _MODIFIERS:
-            # On an article, a name like 'comments-open' is a state and not a kind.
-            marks |= {parts[-1], parts[0] if tag != "article" else None} & _FURNITURE_NAMES
-    if outer == ARTICLE:
+        return HIDDEN
+    marks = {tag: DOUBTFUL if tag == "form" else PLAIN} if tag in _FURNITURE_TAGS else {}
+    for key in ("class", "id", "role"):
+        for parts in (re.split("[-_]+", name) for name in values.get(key, "").split()):
+            # Within an article, such an id is the anchor of a heading and says what that is about.
+            anchor = in_article and key == "id" and (len(parts) > 1 or tag in _HEADINGS)
+            if not anchor and parts[0] not in _MODIFIERS:
+                # On an article, a name like 'comments-open' is a state and not a kind.
+                for word in {parts[-1], parts[0] if tag != "article" else None} & _FURNITURE_NAMES:
+                    plain = len(parts) == 1 or word.startswith("comment")
+                    marks[word] = min(marks.get(word, 1), PLAIN if plain else DOUBTFUL)
+    if in_article:
         # An article's own header holds its headline.
-        marks.discard("header")
-    if marks or outer == FURNITURE:
-        return FURNITURE
-    return ARTICLE if tag == "article" else outer
+        marks.pop("header", None)
+    return min(marks.values(), default=1)
+
+
+def _place_inside(outer: Place, tag: str, attributes: str) -> Place:
+    if tag in ("html", "body"):
+        return outer
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    credit = _credit(tag, values, outer.zone == ARTICLE)
+    if credit != HIDDEN and (tag == "main" or values.get("role") == "main"):
+        return Place(max(outer.zone, MAIN), outer.fence, True)
+    fence = outer.fence if credit == 1 else Fence(outer.fence, credit)
+    if tag == "article":
+        return Place(ARTICLE, fence, credit > PLAIN)
+    return Place(outer.zone, fence, outer.eligible and credit > PLAIN)
 
 
 class _OpenElements:
-    """The elements around the current point of a page, with the zone inside each."""
+    """The elements around the current point of a page, with the place inside each."""
 
-    def __init__(self):
-        self._stack = [("", UNMARKED)]
+    def __init__(self, page: Place):
+        self._stack = [("", page)]
         self._depth: dict[str, int] = defaultdict(int)
 
-    def close(self, tag: str) -> int:
-        """End the innermost such element, if there is one, and give the zone after it."""
+    def close(self, tag: str) -> Place:
+        """End the innermost such element, if there is one, and give the place after it."""
         depth = self._depth[tag]
         while depth and self._depth[tag] == depth:
             self._depth[self._stack.pop()[0]] -= 1
         return self._stack[-1][1]
 
-    def open(self, tag: str, attributes: str) -> int:
-        """Begin an element, ending those that it implies the end of, and give the zone in it."""
+    def open(self, tag: str, attributes: str) -> Place:
+        """Begin an element, ending those that it implies the end of, and give the place in it."""
         if tag not in _INLINE and tag != "br":
             self.close("p")
         if tag in _SELF_ENDING and self._stack[-1][0] == tag:
             self.close(tag)
-        zone = self._stack[-1][1]
+        place = self._stack[-1][1]
         if tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/')):
-            return zone
+            return place
         if tag in _ZONING_TAGS or _ZONING_ATTRIBUTE.search(attributes):
-            zone = _zone_inside(zone, tag, attributes)
-        self._stack.append((tag, zone))
+            place = _place_inside(place, tag, attributes)
+        self._stack.append((tag, place))
         self._depth[tag] += 1
-        return zone
+        return place
 
 
 def _decoded(text: str) -> str:
@@ -99,25 +136,47 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def text_blocks(html: str) -> Iterator[tuple[int, str, str]]:
-    """Each block's zone, the block-level tags since the block before, and its decoded text.
+def text_blocks(html: str) -> Iterator[tuple[Place, str, str]]:
+    """Each visible block's place, the block-level tags since the block before, and its text.
 
     Unclosed, stray and misnested tags are tolerated, and the time is linear in the page's length.
     """
     parts = _MARKUP.split(html)
-    elements = _OpenElements()
-    zone, tags, texts = UNMARKED, [], [_decoded(parts[0])]
+    place, tags, texts = Place(UNMARKED, Fence(), True), [], [_decoded(parts[0])]
+    elements = _OpenElements(place)
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if tag:
             tag = tag.lower()
-            next_zone = elements.close(tag) if closing else elements.open(tag, attributes)
-            if tag not in _INLINE or next_zone != zone:
-                if (block := "".join(texts)) and not block.isspace():
-                    yield zone, " ".join(tags), block
+            next_place = elements.close(tag) if closing else elements.open(tag, attributes)
+            if tag not in _INLINE or next_place != place:
+                if place.fence.credit and (block := "".join(texts)) and not block.isspace():
+                    yield place, " ".join(tags), block
                     tags = []
-                zone, texts = next_zone, []
+                place, texts = next_place, []
                 tags.append(f"<{closing}{tag}>")
         if text:
             texts.append(_decoded(text))
-    if (block := "".join(texts)) and not block.isspace():
-        yield zone, " ".join(tags), block
+    if place.fence.credit and (block := "".join(texts)) and not block.isspace():
+        yield place, " ".join(tags), block
+
+
+def in_body(places: list[Place], unique_words: list[int]) -> list[bool]:
+    """Which blocks belong to a page's body, given how many words of its own each has.
+
+    The body lies where most such words are, weighed by what the markup says. Furniture around that
+    place is then a mere wrapper. All other furniture goes, and so does text in a lower zone.
+    """
+    totals: dict[Place, int] = defaultdict(int)
+    for place, n_words in zip(places, unique_words):
+        totals[place] += n_words
+
+    def weight(place: Place) -> float:
+        marked = _MARKED_WEIGHT * totals[place] + _MARKED_BONUS
+        return place.fence.credit * (marked if place.zone else totals[place])
+
+    heart = max((place for place in totals if place.eligible), key=weight, default=None)
+    around, fence = set(), heart and heart.fence
+    while fence:
+        around.add(fence)
+        fence = fence.outer
+    return [place.fence in around and place.zone >= heart.zone for place in places]

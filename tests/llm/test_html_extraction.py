@@ -1,6 +1,9 @@
 """Main text of pages that are made up for the tests, with and without helpful markup."""
 
+import random
 import time
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -84,6 +87,76 @@ def test_markup_and_odd_pages(spark):
     assert texts_of(spark, [("not a url", html) for html in cases]) == list(cases.values())
 
 
+def test_no_markup_can_veto_the_body(spark):
+    body, other = paragraph(1), paragraph(2)
+    cases = {
+        f'<form id="aspnetForm"><nav>Menu</nav><article>{body}</article><p>Legal</form>': body,
+        f'<form id="aspnetForm"><nav>Menu</nav><div>{body}</div></form>': body,
+        f'<div class="layout right-sidebar"><article>{body}</article><aside>no</aside></div>': body,
+        f'<div class="content-sidebar"><article>{body}</article></div><p>Legal': body,
+        f'<article><h2 id="related-work">Related</h2><section id="social-effects">{body}': (
+            f"Related {body}"
+        ),
+        f"<main><p>{body}<article>Read next</article></main>": f"{body} Read next",
+        f"<div>{body}</div><aside><article>Read next</article></aside>": body,
+        f'<article>Brief.</article><ol class="comment-list"><article>{body} {other}': "Brief.",
+        f'<article>{body}<div class="related-posts">{other}</div></article>': body,
+    }
+    assert texts_of(spark, [(None, html) for html in cases]) == list(cases.values())
+
+
+def test_near_copies_do_not_erase_each_other(spark):
+    pages, expected = [], []
+    for tag, count in ("div", 3), ("article", 8), ("div", 50):
+        for kind, changing in enumerate((str, lambda n: "x" * (n + 1))):
+            for n in range(count):
+                html = f"<{tag}><p>{paragraph(0)}<p>views {changing(n)}</{tag}>"
+                pages.append((f"http://{tag}-{count}-{kind}.example/", html))
+                expected.append(f"{paragraph(0)} views {changing(n)}")
+    assert texts_of(spark, pages) == expected
+
+
+def without_repeats(pages: list[list[list[str]]], width: int, needed: int, min_run: int) -> list:
+    """Count every window of every distinct page of one host. A page is a list of paragraphs."""
+    streams = [[(n, w) for n, words in enumerate(page) for w in ["<p>", *words]] for page in pages]
+    spelled = [tuple(word for _, word in stream) for stream in streams]
+    windows = {page: list(zip(*(page[step:] for step in range(width)))) for page in spelled}
+    n_pages = Counter(window for own in windows.values() for window in set(own))
+    texts = []
+    for stream, page in zip(streams, spelled):
+        starts = [n for n, window in enumerate(windows[page]) if n_pages[window] >= needed]
+        covered = {start + step for start in starts for step in range(width)}
+        words = [(block, n in covered, w) for n, (block, w) in enumerate(stream) if w != "<p>"]
+        sizes, kept = Counter(block for block, _, _ in words), []
+        for (block, repeated), run in groupby(words, lambda word: word[:2]):
+            run = list(run)
+            kept += [] if repeated and len(run) >= min(sizes[block], min_run) else run
+        near_copy = len(kept) < min(min_run, len(words) - len(kept))
+        texts.append(" ".join(word for *_, word in (words if near_copy else kept)))
+    return texts
+
+
+def test_random_hosts_equal_a_count_of_all_windows(spark):
+    pick, pages, expected = random.Random(5), [], []
+    for host in range(12):
+        stock = [pick.choices("abcdefgh", k=pick.randint(1, 12)) for _ in range(2 + 2 * host)]
+        own = [
+            [pick.choice(stock) + pick.choices("abxyz", k=pick.choice([0, 0, 5])) for _ in range(4)]
+            for _ in range(1 + 3 * host)
+        ]
+        own += own[:2]
+        pages += [(f"//{host}", "".join(f"<p>{' '.join(p)}" for p in page)) for page in own]
+        expected += without_repeats(own, 5, 3, 4)
+    assert sum(map(len, expected)) < 0.6 * sum(len(html) for _, html in pages)
+    assert texts_of(spark, pages, min_tokens=5, min_run=4, shard_bytes=900) == expected
+
+
+def test_a_template_matches_whatever_numbers_it_shows(spark):
+    bodies = [f"{paragraph(n)} 1984" for n in range(4)]
+    pages = [("//a", f"<p>{body}<p>{n} said: {NOTICE} (c) 20{n}") for n, body in enumerate(bodies)]
+    assert texts_of(spark, pages) == bodies
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     rows = [(1, "u", "<p>a"), (1, "u", "<p>a"), (1, "u", "<p>b"), (None, None, "c")]
     found = rows_of(extract_text(frame(spark, PAGES, rows)))
