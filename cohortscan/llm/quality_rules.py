@@ -4,51 +4,73 @@ Fixed thresholds on word length or symbol share suit some sources and not others
 rejected when its statistics, taken together, lie far from the bulk of its own language and source.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortscan.llm.corpus import drop_rows
 from cohortscan.llm.robust_covariance import Estimator, chi2_quantile, with_distances
 from cohortscan.llm.text_statistics import COUNTS, text_statistics
+from cohortscan.operators.joins import summary_join
+from cohortscan.operators.row_masks import AddressedRows
 from cohortscan.sources.scratch import materialize
 
-# Each statistic, transformed to a nearly constant variance, and the difference that is too small to
-# matter. The added counts keep a few words or lines from making a large share of a short text.
-_STATISTICS = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / (word_chars + 50)))": 0.04,
-    "asin(sqrt(n_dup_lines / (n_lines + 10)))": 0.12,
-    "asin(sqrt(n_repeat_words / (n_words + 10)))": 0.20,
-    "asin(sqrt(n_capital_words / (n_words + 10)))": 0.08,
-    "asin(sqrt(n_letterless_words / (n_words + 10)))": 0.08,
-    "asin(sqrt(n_echoed_words / (n_words + 10)))": 0.08,
-}
+# All of these vary in ordinary prose, so a group's own spread can scale them. Rare things such as
+# symbols and digits count within the commoner kind that they belong to. After Anscombe's transform,
+# the counting noise in a share of n words has a variance of 1 / (4n), whatever the share is.
+_STATISTICS = (
+    "ln(word_chars / n_words)",
+    *(
+        f"asin(sqrt((n_{kind}_words + 0.375D) / (n_words + 0.75D)))"
+        for kind in ("short", "signed", "capital", "echoed")
+    ),
+)
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Two fixed limits, and the share of a normal bulk that the distance test would reject."""
+    """Two fixed limits, and the share of a normal bulk that the distance test would reject.
+
+    A statistic can be constant in a group, as capitals are in a script without them. So every
+    variance is raised by the counting noise of a text ``floor_length`` times the corpus's typical
+    length.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     false_alarms: float = 1e-5
-    estimator: Estimator = Estimator(tuple(_STATISTICS.values()))
+    floor_length: float = 4.0
+
 
+def _typical_lengths(points: DataFrame) -> tuple[float, DataFrame]:
+    """The geometric mean length of the distinct texts, and the ``typical`` one of each group."""
+    bins = points.where("x IS NOT NULL").groupBy("group", F.expr("round(ln(n_words), 1) AS size"))
+    sizes = materialize(bins.agg(F.approx_count_distinct("identity").alias("n")))
+    overall = sizes.selectExpr("coalesce(round(exp(sum(n * size) / sum(n))), 1)").first()[0]
+    lent = Estimator.borrowed_rows
+    blended = f"round(exp((sum(n * size) + {lent} * ln({overall})) / (sum(n) + {lent}))) AS typical"
+    return overall, sizes.groupBy("group").agg(F.expr(blended))
 
-def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+
+def judge_documents(
+    docs: DataFrame, rules: Rules = Rules(), carry: Sequence[str] = ()
+) -> DataFrame:
     """The ``text_statistics`` of every row, with ``base_failed``, ``distance`` and ``kept``.
 
     Texts that are too short or too repetitive fail the base rules; null and empty ones are among
     them. They have no distance and take no part in the estimates. A null language or source forms a
     group like any other. Copies of a text count once and get one verdict. A source with few texts
     leans on the estimate of its whole language. An empty table gives no rows.
+
+    A text that is shorter than is typical of its group has noisier statistics, and its distance is
+    scaled down to match. Equal distances get equal verdicts, and one right at the limit is kept.
     """
     failed = (
         f"(n_words < {max(rules.min_words, 1)}"
         f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words)"
     )
-    counted = materialize(text_statistics(docs))
+    counted = materialize(text_statistics(docs, carry))
     points = counted.selectExpr(
         "*",
         f"{failed} AS base_failed",
@@ -58,18 +80,26 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         f"IF({failed}, NULL, array({', '.join(_STATISTICS)})) AS x",
     )
     limit = chi2_quantile(1 - rules.false_alarms, len(_STATISTICS)) ** 0.5
-    return with_distances(points, rules.estimator).selectExpr(
+    overall, lengths = _typical_lengths(points)
+    floor_words = rules.floor_length * overall
+    estimator = Estimator(((4 * floor_words) ** -0.5,) * len(_STATISTICS))
+    measured = summary_join(with_distances(points, estimator), lengths, "group", "left")
+    distance = f"distance * sqrt(least(n_words / least(typical, {floor_words}D), 1))"
+    return measured.selectExpr(
         "doc_id",
         "text_hash",
         "lang",
         "source",
+        *carry,
         *COUNTS,
         "base_failed",
-        "distance",
-        f"NOT base_failed AND distance <= {limit}D AS kept",
+        f"{distance} AS distance",
+        f"NOT base_failed AND {distance} <= {limit}D AS kept",
     )
 
 
 def drop_outliers(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    return drop_rows(docs, judge_documents(docs, rules).where("NOT kept"), ["lang", "source"])
+    """The rows that ``judge_documents`` keeps, with all their columns. None of them is shuffled."""
+    table = AddressedRows(docs)
+    judged = judge_documents(table.select("doc_id", "text", "lang", "source"), rules, ["address"])
+    return table.without(judged.where("NOT kept"))

@@ -1,5 +1,7 @@
 """Counts that describe how much a text looks like prose."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,8 @@ from cohortscan.llm.corpus import doc_id, text_hash, whole_text
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
+SHORT_CHARS = 3
+ECHO_WORDS = 4
 COUNTS = (
     "n_words",
     "word_chars",
@@ -17,8 +21,9 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
+    "n_short_words",
     "n_capital_words",
-    "n_letterless_words",
+    "n_signed_words",
     "n_echoed_words",
 )
 
@@ -62,17 +67,19 @@ def count_all(texts: pa.StringArray) -> dict[str, np.ndarray]:
         return total(values.to_numpy(zero_copy_only=False)[codes])
 
     n_lines, n_distinct_lines = _line_counts(texts)
-    echoed = (np.diff(codes, prepend=-1) == 0) & (np.diff(words.row, prepend=-1) == 0)
-    lettered = pc.match_substring_regex(distinct, r"\pL")
+    echoed, lengths = np.zeros(len(codes), bool), pc.utf8_length(distinct)
+    for lag in range(1, ECHO_WORDS + 1):
+        echoed[lag:] |= (codes[lag:] == codes[:-lag]) & (words.row[lag:] == words.row[:-lag])
     return {
         "n_words": words.per_row,
-        "word_chars": total_by_spelling(pc.utf8_length(distinct)),
+        "word_chars": total_by_spelling(lengths),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS).to_numpy().astype(np.int64),
         "n_dup_lines": n_lines - n_distinct_lines,
         "n_repeat_words": total(_repeat_words(codes, words.row)),
         "n_lines": n_lines,
-        "n_capital_words": total_by_spelling(pc.utf8_is_upper(distinct)),
-        "n_letterless_words": words.per_row - total_by_spelling(lettered),
+        "n_short_words": total_by_spelling(pc.less_equal(lengths, SHORT_CHARS)),
+        "n_capital_words": total_by_spelling(pc.not_equal(pc.utf8_lower(distinct), distinct)),
+        "n_signed_words": words.per_row - total_by_spelling(pc.utf8_is_alpha(distinct)),
         "n_echoed_words": total(echoed),
     }
 
@@ -83,17 +90,20 @@ def _count(batches: Batches) -> Batches:
         yield pa.record_batch(carried | count_all(rows["text"]))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``text_hash``, ``lang``, ``source`` and these counts, all 0 for a null text.
 
     - ``n_words``, ``word_chars``: words, and the code points in them.
     - ``n_symbols``: characters among ``SYMBOLS``.
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those equal to an earlier line.
     - ``n_repeat_words``: words in a window of ``WINDOW_WORDS`` that the text has more than once.
-    - ``n_capital_words``, ``n_letterless_words``: words in capitals, and words without a letter.
-    - ``n_echoed_words``: words equal to the one before.
+    - ``n_short_words``: words of at most ``SHORT_CHARS`` code points.
+    - ``n_capital_words``, ``n_signed_words``: words with a capital, and with anything but letters.
+    - ``n_echoed_words``: words equal to one of the ``ECHO_WORDS`` before.
+
+    The columns named in ``carry`` are passed on as well.
     """
     labels = (docs[name].cast("string") for name in ("lang", "source"))
-    rows = docs.select(doc_id(), text_hash(), *labels, whole_text())
+    rows = docs.select(doc_id(), text_hash(), *labels, *carry, whole_text())
     counts = ", ".join(f"{name} bigint" for name in COUNTS)
     return rows.mapInArrow(_count, f"{rows.drop('text').schema.toDDL()}, {counts}")

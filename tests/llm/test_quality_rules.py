@@ -1,13 +1,16 @@
 """Text statistics against plain counting, and robust estimates against known distributions."""
 
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from cohortscan.llm import quality_rules
 from cohortscan.llm.quality_rules import drop_outliers, judge_documents
-from cohortscan.llm.robust_covariance import Estimator, robust_estimates
+from cohortscan.llm.robust_covariance import Estimator, robust_estimates, with_distances
 from cohortscan.llm.text_statistics import COUNTS, text_statistics
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, prose, words_of
 from tests.support import frame, rows_of
@@ -25,9 +28,10 @@ def counted(text: str | None) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}),
         len(lines),
-        sum(map(str.isupper, words)),
-        sum(not any(map(str.isalpha, word)) for word in words),
-        sum(one == other for one, other in zip(words, words[1:])),
+        sum(len(word) <= 3 for word in words),
+        sum(word != word.lower() for word in words),
+        sum(not word.isalpha() for word in words),
+        sum(word in words[max(n - 4, 0) : n] for n, word in enumerate(words)),
     )
 
 
@@ -56,6 +60,50 @@ def test_estimates_ignore_a_quarter_of_outliers(spark, block_rows):
     np.testing.assert_allclose(np.linalg.inv(whitening.T @ whitening), covariance, rtol=0.15)
 
 
+def test_distances_equal_those_from_an_exhaustive_search(spark):
+    def squared_distances(chosen: np.ndarray, share: float) -> np.ndarray:
+        # In two dimensions, the central share of a normal has this part of its variance.
+        narrower = 1 + (1 - share) * np.log(1 - share) / share
+        deviations = points - chosen.mean(0)
+        return narrower * (deviations @ np.linalg.inv(np.cov(chosen.T, ddof=0)) * deviations).sum(1)
+
+    draw = np.random.default_rng(2)
+    points = np.vstack([draw.normal(size=(11, 2)) @ [[2, 1], [0, 0.3]], draw.normal(5, 1, (4, 2))])
+    subsets = map(np.array, combinations(points, 9))
+    tightest = min(subsets, key=lambda chosen: np.linalg.det(np.cov(chosen.T)))
+    inliers = points[squared_distances(tightest, 0.6) <= -2 * np.log(0.025)]
+
+    table = frame(spark, "identity bigint, x array<double>", enumerate(points))
+    table = table.selectExpr("*", "'g' AS group", "'all' AS family")
+    found = rows_of(with_distances(table, Estimator((1e-6, 1e-6))).select("identity", "distance"))
+    expected = np.sqrt(squared_distances(inliers, 0.975))
+    np.testing.assert_allclose([distance for _, distance in found], expected, rtol=0.01)
+
+
+def test_a_text_that_is_normal_in_each_statistic_but_off_their_correlation_goes(spark):
+    def text(seed: int, capitals: float, stops: float) -> str:
+        pick, words = random.Random(seed), re.findall(r"\w+", prose(seed, 400))
+        cased = (word.title() if pick.random() < capitals else word for word in words)
+        return " ".join(word + "." * (pick.random() < stops) for word in cased)
+
+    # Short sentences bring both more capitals and more full stops.
+    rates = [(rate, rate) for rate in np.linspace(0.03, 0.4, 300).tolist()] + [(0.07, 0.35)]
+    docs = documents(spark, [(n, text(n, *own), "en", "web") for n, own in enumerate(rates)])
+    judged = judge_documents(docs).toPandas().set_index("doc_id")
+    assert list(judged.index[~judged.kept]) == [300]
+    for name in ("n_capital_words", "n_signed_words"):
+        assert 0.02 < (judged[name] < judged[name][300]).mean() < 0.98
+
+
+def test_copies_tie_and_a_distance_right_at_the_limit_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "chi2_quantile", lambda *_: 4.0)
+    monkeypatch.setattr(
+        quality_rules, "with_distances", lambda points, _: points.selectExpr("*", "2D AS distance")
+    )
+    judged = judge_documents(documents(spark, [(n, prose(0, 104)) for n in (1, 1, 2)]))
+    assert rows_of(judged.select("distance", "kept")) == [(2, True)] * 3
+
+
 def test_each_source_is_judged_by_its_own_norm(spark):
     def table_row(seed: int) -> str:
         return prose(seed, 80).replace(" ", " | ")
