@@ -1,14 +1,16 @@
 """The ordinal classifier's likelihood, its sample, and its accuracy on held-out documents."""
 
+import string
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from cohortscan.llm import quality_classifier as classifier
 from cohortscan.llm.corpus import read_table
-from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, prose
+from tests.llm.samples import LONG_TEXT, ODD_TEXTS, documents, prose, words_of
 from tests.support import data_dir, frame, physical_plan, rows_of
 
 RATINGS = "doc_id bigint, grade double"
@@ -73,6 +75,53 @@ def fitted_to(texts: list[str], grades: list[int]) -> classifier.Model:
     return classifier.fit(examples, training)
 
 
+def plain_features(text: str, bits: int) -> np.ndarray:
+    """One text's dense features, word by word."""
+    words, half, counts = words_of(text), 1 << bits - 1, np.zeros(1 << bits)
+    for before, word in zip([None, *words], words):
+        bare = word.strip(string.punctuation)
+        traits = (bare.isalpha(), bare.isupper(), bare.isdigit(), word == before)
+        counts[16 * min(len(word) - len(bare), 3) + np.dot(traits, [8, 4, 2, 1])] += 1
+        counts[64 + xxh64_intdigest(bare.lower()[:4].encode()) % (half - 64)] += 1
+        counts[half + xxh64_intdigest(bare.lower().encode()) % half] += 1
+    forms, stems, whole = np.split(counts, [64, half])
+    return np.hstack([8 * forms / len(words), np.sqrt(100 * stems / (len(words) + 20)), whole > 0])
+
+
+def test_an_unpenalised_fit_equals_a_dense_one():
+    draw = np.random.default_rng(0)
+    choices = ["good", "Good!", "BAD", "bad", "(so)", "42"]
+    texts = [" ".join(draw.choice(choices, draw.integers(1, 9))) for _ in range(400)]
+    merit = np.array([text.count("ood") - text.count("BAD") for text in texts])
+    grades = np.digitize(merit + draw.logistic(size=400), [0, 1.5])
+    x = np.array([plain_features(text, 8) for text in texts])
+
+    # Fisher scoring, with the weights and then the two thresholds as parameters.
+    design = np.stack([np.hstack([x, np.tile(-unit, (400, 1))]) for unit in np.eye(2)], 1)
+    fitted = np.append(np.zeros(256), [0, 1])
+    for _ in range(25):
+        tails = 1 / (1 + np.exp(-design @ fitted))
+        shares = -np.diff(tails, prepend=1, append=0).ravel()
+        slopes = -np.diff(design * (tails * (1 - tails))[..., None], axis=1, prepend=0, append=0)
+        weighted = slopes.reshape(1200, -1) / np.sqrt(shares)[:, None]
+        fitted += np.linalg.lstsq(weighted, np.eye(3)[grades].ravel() / np.sqrt(shares), 1e-9)[0]
+
+    rows = pa.record_batch({"ticket": range(400), "grade": grades, "text": texts})
+    training = classifier.Training(hash_bits=8, evidence=1e-6, steps=600)
+    model = classifier.fit(pa.Table.from_batches(classifier._examples(8, [rows])), training)
+    found = model.tails(pa.array(texts))[:, 1:]
+    own_tails = 1 / (1 + np.exp(model.thresholds - (x @ model.weights)[:, None]))
+    np.testing.assert_allclose(found, own_tails, atol=1e-5)
+    np.testing.assert_allclose(found, tails, atol=0.02)
+
+
+def test_a_tail_right_at_the_limit_is_kept(spark):
+    even = classifier.Model(np.array([0.0, 1.0]), np.zeros(1), np.zeros(1 << 8))
+    docs = documents(spark, [(1, "text")])
+    assert rows_of(classifier.grade_documents(docs, even, 1)) == [(1, 0.5, 0.5, True)]
+    assert classifier.drop_low_grades(docs, even, 1).count() == 1
+
+
 def test_a_word_seen_in_a_dozen_texts_decides_even_a_long_one():
     grades = [int(n % 25 > 0) for n in range(300)]
     texts = [prose(n, 30 + n) + " dreadful" * (1 - grade) for n, grade in enumerate(grades)]
