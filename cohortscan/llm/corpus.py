@@ -1,14 +1,10 @@
-"""The corpus tables, and ways to apply an operator's verdicts to their rows."""
+"""The corpus tables, and their columns as operators see them."""
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscan.operators.joins import lookup_join
-from cohortscan.sources.scratch import materialize
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -33,31 +29,3 @@ def doc_id() -> Column:
 def text_hash() -> Column:
     """A digest of the text, which tells apart documents that share an id."""
     return F.expr("xxhash64(string(text)) AS text_hash")
-
-
-def _keyed(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Whole rows in a struct, so that no name can clash, beside a key in which nulls are equal."""
-    key = F.struct(doc_id(), text_hash(), *(F.expr(f"string({name}) AS {name}") for name in also))
-    return docs.select(F.struct("*").alias("row"), key.alias("key"))
-
-
-def drop_rows(docs: DataFrame, rejected: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The rows that ``rejected`` doesn't name by ``doc_id``, ``text_hash`` and ``also``."""
-    keys = rejected.select(F.struct("doc_id", "text_hash", *also).alias("key")).distinct()
-    return lookup_join(_keyed(docs, also), materialize(keys), "key", "left_anti").select("row.*")
-
-
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``verdicts`` has as ``kept``.
-
-    ``verdicts`` must list every document as often as ``docs`` holds it. Only those that go or are
-    repeated are looked up, and only repeated rows are regrouped.
-    """
-    keys = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("key"), "kept").count()
-    exceptions = materialize(keys.where("count > 1 OR NOT kept"))
-    kept = lookup_join(_keyed(docs), exceptions.select("key"), "key", "left_anti")
-    repeated = exceptions.where("kept").select("key")
-    if not repeated.isEmpty():
-        copies = lookup_join(_keyed(docs), repeated, "key", "left_semi")
-        kept = kept.unionByName(copies.dropDuplicates(["key"]))
-    return kept.select("row.*")

@@ -14,7 +14,7 @@ from cohortscan.llm.embedding_dedup import near_duplicate_vectors
 from cohortscan.llm.html_extraction import extract_text
 from cohortscan.llm.lm_scoring import score_documents
 from cohortscan.llm.ngram_counts import count_ngrams
-from cohortscan.llm.packing import cut_pieces, place_pieces
+from cohortscan.llm.packing import cut_pieces, pack_sequences, place_pieces
 from cohortscan.llm.quality_rules import judge_documents
 from cohortscan.llm.simhash import near_duplicates
 from cohortscan.llm.token_store import read_tokens, write_tokens
@@ -90,6 +90,12 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, packed into training sequences."""
+    path = tokenizer_file(TOKENIZER, tokenizer_dir)
+    return pack_sequences(docs, Tokenizer(docs.sparkSession, path, PACKING_END_ID))
+
+
 def packed_documents(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

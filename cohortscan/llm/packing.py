@@ -20,6 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,10 +172,12 @@ def place_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     refusal = f"raise_error('a piece must have 1 to {capacity} tokens')"
+    # Spark hashes no maps, but it does their text.
+    hashable = (f"{'string' * ('map<' in kind)}(`{name}`)" for name, kind in pieces.dtypes)
     items = pieces.selectExpr(
         "struct(*) AS item",
         f"bigint(IF(length BETWEEN 1 AND {capacity}, length, {refusal})) AS size",
-        "xxhash64(*) AS ticket",
+        f"xxhash64({', '.join(hashable)}) AS ticket",
         "spark_partition_id() AS origin",
     )
     ranked = with_rank(materialize(items), [F.desc("size"), "ticket", "origin"])
@@ -195,21 +198,42 @@ def place_pieces(
     return ranked.join(places, "rank").select("item.*", "sequence_id", "offset")
 
 
+def _compressed(tokenizer: Tokenizer, capacity: int, batches: Batches) -> Batches:
+    """Pieces whose ids are compressed as byte planes while they wait and move."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for pieces in _cut(tokenizer, capacity, batches):
+        octets = (np.frombuffer(ids.as_buffer(), np.uint8) for ids in pieces["ids"])
+        frames = pa.array([compress(own.reshape(-1, 4).T.tobytes()) for own in octets], pa.binary())
+        yield pieces.drop_columns("ids").append_column("ids", frames)
+
+
+def _expanded(batches: Batches) -> Batches:
+    expand = zstandard.ZstdDecompressor().decompress
+
+    def joined(frames: list[bytes]) -> bytes:
+        planes = [np.frombuffer(expand(frame), np.uint8).reshape(4, -1) for frame in frames]
+        return np.hstack(planes).T.tobytes()
+
+    for batch in batches:
+        for start in range(0, len(batch), BAND_SEQUENCES):
+            rows = batch.slice(start, BAND_SEQUENCES)
+            yield rows.set_column(1, "ids", pa.array(map(joined, rows["ids"].to_pylist())))
+
+
 def pack_sequences(
     docs: DataFrame, tokenizer: Tokenizer, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """The finished training sequences: ``sequence_id``, ``ids`` and the ``pieces`` in them.
 
-    Only lengths take part in the rounds; the ids join in once every piece has its place.
+    ``ids`` are little-endian unsigned 32-bit numbers. Only lengths take part in the rounds; the ids
+    join in once every piece has its place. Odd rows are treated as in ``cut_pieces``.
     """
-    cut = cut_pieces(docs, tokenizer, capacity)
+    texts = docs.select(doc_id(), whole_text())
+    cut = texts.mapInArrow(partial(_compressed, tokenizer, capacity), _PIECES)
     stored = materialize(cut.withColumn("row", F.monotonically_increasing_id()))
     places = place_pieces(stored.select("row", "length"), capacity).drop("length")
-    return (
-        stored.join(places, "row")
-        .groupBy("sequence_id")
-        .agg(
-            F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),
-            F.expr("array_sort(collect_list(struct(offset, length, doc_id, piece))) AS pieces"),
-        )
+    sequences = stored.join(places, "row").groupBy("sequence_id").agg(
+        F.expr("sort_array(collect_list(struct(offset, ids))).ids AS ids"),
+        F.expr("sort_array(collect_list(struct(offset, length, doc_id, piece))) AS pieces"),
     )
+    return sequences.mapInArrow(_expanded, sequences.withColumn("ids", F.get("ids", 0)).schema)

@@ -24,8 +24,9 @@ from cohortscan.llm.batches import (
     unroll,
 )
 from cohortscan.llm.buckets import TILE_ROWS, join_buckets, spanning_links, with_leaders
-from cohortscan.llm.corpus import doc_id, keep_once, text_hash, whole_text
+from cohortscan.llm.corpus import doc_id, text_hash, whole_text
 from cohortscan.operators.joins import lookup_join
+from cohortscan.operators.row_masks import AddressedRows
 from cohortscan.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -64,8 +65,10 @@ def _fingerprint(width: int, batches: Batches) -> Batches:
         yield rows.drop_columns("text").append_column("fingerprint", pa.array(prints))
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` of each ``text``.
+def fingerprints(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``doc_id``, ``text_hash``, the ``carry`` columns and the ``fingerprint`` of each ``text``.
 
     A bit is set if it is in the XXH64 of over half the shingles, repeats included, so a tie gives
     0. A to Z count as lower case. A text with too few words is one shingle; one without any, or a
@@ -73,8 +76,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    rows = docs.select(doc_id(), text_hash(), whole_text())
-    schema = "doc_id bigint, text_hash bigint, fingerprint bigint"
+    rows = docs.select(doc_id(), text_hash(), *carry, whole_text())
+    schema = rows.drop("text").schema.add("fingerprint", "long")
     return rows.mapInArrow(partial(_fingerprint, shingle_words), schema)
 
 
@@ -116,13 +119,15 @@ def group_fingerprints(
     """Link the rows of ``fingerprints`` that differ in at most ``max_distance`` bits.
 
     Adds ``component_id``, the smallest ``doc_id`` that links lead to, and ``kept``, which is true
-    for that document and its exact repeats. Null ids come last, and equal ids go by ``text_hash``.
-    Equal fingerprints are merged before the search, so copies cost nothing there.
+    for that document and its exact repeats. Null ids come last, and equal ids go by ``text_hash``
+    and then by any further columns. Equal fingerprints are merged before the search, so copies cost
+    nothing there.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be 0 to 63 bits")
     rows = materialize(prints.withColumnRenamed("fingerprint", "node"))
-    seniority = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
+    names = prints.drop("fingerprint").columns
+    seniority = f"struct(doc_id IS NULL AS unnamed, {', '.join(names)})"
     summary = (F.expr(f"min({seniority}) AS senior"), F.expr("count(*) AS copies"))
     nodes = materialize(rows.groupBy("node").agg(*summary))
     masks = np.array(block_masks(nodes.count(), max_distance), np.uint64).view(np.int64)
@@ -135,8 +140,7 @@ def group_fingerprints(
     shared = materialize(led.where("copies > 1 OR leader != senior").select("node", "leader"))
     leader = f"coalesce(leader, {seniority})"
     return lookup_join(rows, shared, "node", "left").selectExpr(
-        "doc_id",
-        "text_hash",
+        *names,
         "node AS fingerprint",
         f"{leader}.doc_id AS component_id",
         f"{leader} = {seniority} AS kept",
@@ -156,5 +160,7 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: the one with the smallest id."""
-    return keep_once(docs, near_duplicates(docs, shingle_words, max_distance))
+    """Exactly one row of each group, that with the smallest id. None of them is shuffled."""
+    table = AddressedRows(docs)
+    prints = fingerprints(table.select("doc_id", "text"), shingle_words, ("address",))
+    return table.without(group_fingerprints(prints, max_distance).where("NOT kept"))

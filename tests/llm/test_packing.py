@@ -74,6 +74,11 @@ def test_sequences_hold_every_document_and_only_long_ones_are_cut(spark):
     assert found == expected
 
 
+def test_a_map_column_is_kept(spark):
+    pieces = frame(spark, "length int", [(4,)]).selectExpr("*", "array(map('a', 1)) AS `my tags`")
+    assert rows_of(place_pieces(pieces, 10)) == [(4, [{"a": 1}], 1, 0)]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert packing_plan(documents(spark, [])).count() == 0
 

@@ -1,14 +1,16 @@
 """The whole pipeline, on a corpus that is made up so that every stage has something to decide."""
 
-import zlib
-
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortscan.llm.corpus import tokenizer_file
+from cohortscan.llm.jobs import TOKENIZER
+from cohortscan.operators.joins import BROADCAST_SETTING
 from tests.llm.samples import DOCUMENTS, LONG_TEXT, library_ids, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, physical_plan
 
 COLUMNS = f"{DOCUMENTS}, kept string, row int, key int"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -39,11 +41,29 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path, out_dir):
         {*clean, 300, 301},
         set(clean),
     ]
-    ids = {n: np.array([*own, 0], "<u4") for n, own in zip(clean, library_ids(clean.values()))}
-    assert sum(piece.length for piece in packed) == sum(map(len, ids.values()))
-    for piece in packed:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
-        assert piece.offset + piece.length <= 2048
+    pieces = {n: {} for n in clean}
+    for sequence in packed:
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 2048
+        for offset, length, doc_id, piece in sequence.pieces:
+            assert piece not in pieces[doc_id]
+            pieces[doc_id][piece] = ids[offset : offset + length]
+    restored = [sum(map(own.get, sorted(own)), []) for own in pieces.values()]
+    assert restored == [[*own, 0] for own in library_ids(clean.values())]
+    decode = Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode
+    assert [decode(ids[:-1]) for ids in restored] == list(clean.values())
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.quality_rules, corpus_pipeline.near_duplicates])
+def test_a_filter_moves_no_text_when_nothing_can_be_broadcast(spark, tmp_path, configure, stage):
+    configure(BROADCAST_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(n, 100)) for n in range(30)] + [(30, None), (30, None), (31, "")]
+    docs = spark.read.parquet(f"{write_corpus(tmp_path, rows, [])}/documents.parquet")
+    kept = stage(spark, docs, str(tmp_path))
+    assert "Exchange" not in physical_plan(kept) and kept.inputFiles() == docs.inputFiles()
+    n_kept = 30 + (stage is corpus_pipeline.near_duplicates)
+    assert [row[:2] for row in kept.collect()] == rows[:n_kept]
 
 
 def test_a_run_continues_after_a_finished_stage(spark, tmp_path, out_dir):
@@ -57,7 +77,8 @@ def test_a_run_continues_after_a_finished_stage(spark, tmp_path, out_dir):
 
     (finished / "_SUCCESS").touch()
     corpus_pipeline.main(arguments)
-    assert sorted(pq.read_table(f"{out_dir}/best_fit_packing")["doc_id"].to_pylist()) == [1, 3]
+    (pieces,) = pq.read_table(f"{out_dir}/best_fit_packing")["pieces"].to_pylist()
+    assert sorted(piece["doc_id"] for piece in pieces) == [1, 3]
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
