@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The three
-filters return their rows unchanged, extra columns included, and an empty table passes through every
-stage as an empty one.
+filters return their rows unchanged, extra columns included, and never shuffle them. Every stage
+reads texts of any length whole, and an empty table passes through each as an empty one.
 """
 
 import argparse
@@ -21,26 +21,38 @@ from cohortscan.sources.scratch import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and outliers of their language and source."""
+    """Drop null, short and repetitive texts, and outliers of their language and source.
+
+    A null id, language or source is a value like any other. Repeated rows stay or go together, and
+    a text right at the limit stays.
+    """
     return drop_outliers(docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is probably junk or toxic; without labels to learn from, keep everything.
 
-    The model learns from the unfiltered corpus, which still has its examples of junk.
+    The model learns from the unfiltered corpus, which still has its examples of junk. Null and
+    empty texts count as junk, repeated rows stay or go together, and even odds keep a text.
     """
     return drop_low_grades(docs, jobs.quality_model(spark, sf_dir), jobs.CLEAN_GRADE)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeats, that with the smallest id."""
+    """Keep one row of each group of near duplicates or repeats, that with the smallest id.
+
+    Null and empty texts form one group. Null ids come last, and equal ids go by a hash of the text.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a sequence of 2,048 tokens, cutting only the longer ones."""
-    return jobs.packing_plan(docs)
+    """Pack all token ids into sequences of at most 2,048, cutting only longer documents.
+
+    A row is a sequence, with its ``ids`` and the ``pieces`` of documents in it. A null or empty
+    text is its end id alone, and rows with null or repeated ids are packed like any other.
+    """
+    return jobs.training_sequences(docs)
 
 
 STAGES = [
