@@ -2,20 +2,28 @@
 
 Samples are hashed into blocks. A uniform relabelling of everyone is the same as drawing each
 block's number of cases hypergeometrically and then shuffling within blocks. So blocks work alone,
-and all relabellings of a block take one matrix product.
+and all relabellings of a block take one matrix product. Markers are cut into tiles as well. Every
+tile of a block draws the same labels, so a task's memory depends on neither samples nor markers.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscan.operators.panel import GenotypeMatrix, to_lists
+from cohortscan.operators.panel import GenotypeMatrix, to_lists, to_matrix
 from cohortscan.operators.ranking import DEFAULT_SEED, lottery_ticket
+from cohortscan.sources.scratch import materialize
 
 _BLOCK_SAMPLES = 4096
+_TILE_MARKERS = 1024
+# Statistics that agree this closely are tied.
+_TIED = 1 - 1e-12
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _cases_in_block(
@@ -35,14 +43,31 @@ def _cases_in_block(
     return cases
 
 
-def _case_alleles(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed: int) -> DataFrame:
-    """Each marker's alleles ``in_cases`` for each ``labelling``; number 0 is the true one."""
+def _tiled(matrix: GenotypeMatrix, rows: DataFrame) -> DataFrame:
+    """Each sample's ``dosages`` in each ``tile`` of markers."""
+    slices, width = matrix.slicer(), _TILE_MARKERS
+
+    def cut(batches: Batches) -> Batches:
+        for samples, dosages in slices(batches):
+            for first in range(0, dosages.shape[1], width):
+                tile = samples.drop_columns("alleles").append_column("tile", [first] * len(samples))
+                own = dosages[:, first : first + width].astype(np.int8)
+                yield tile.append_column("dosages", to_lists(own))
+
+    kept = rows.drop("alleles").schema.toDDL()
+    return rows.mapInArrow(cut, f"{kept}, tile bigint, dosages array<tinyint>")
+
+
+def _block_sums(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed: int) -> DataFrame:
+    """``sums`` for each block and ``tile``, flattened by marker.
+
+    A marker has its dosages' sum and sum of squares, and then its alleles in the cases of each
+    labelling. The first labelling is the true one.
+    """
     sizes = np.zeros(max(1, math.ceil(n / _BLOCK_SAMPLES)), np.int64)
     rows = matrix.rows.withColumn("block", lottery_ticket(seed, "sample_id") % len(sizes))
     census = rows.groupBy("block").count().toArrow()
     sizes[census["block"].to_numpy()] = census["count"].to_numpy()
-    slices = matrix.slicer()
-    names = pa.array(matrix.markers["variant_id"], pa.string())
 
     def relabel(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("sample_id")
@@ -50,23 +75,13 @@ def _case_alleles(matrix: GenotypeMatrix, n: int, n_cases: int, draws: int, seed
         cases = _cases_in_block(block, sizes, n_cases, draws, seed)
         labels = np.arange(len(samples)) < cases[:, None]
         labels = np.random.default_rng([seed, block, block + 1]).permuted(labels, axis=1)
-        labels = np.vstack([samples["is_case"].to_numpy(), labels]).T
-        in_cases, totals, done = 0, 0, 0
-        for _, dosages in slices(samples.to_batches()):
-            in_cases = in_cases + dosages.T @ labels[done : done + len(dosages)].astype(float)
-            totals = totals + np.array([dosages.sum(0), (dosages**2).sum(0)])
-            done += len(dosages)
-        columns = [names, *totals, to_lists(in_cases)]
-        return pa.table(columns, ["variant_id", "total", "squares", "sums"])
-
-    partial = rows.groupBy("block").applyInArrow(
-        relabel, "variant_id string, total double, squares double, sums array<double>"
-    )
-    return (
-        partial.selectExpr("* EXCEPT (sums)", "posexplode(sums) AS (labelling, in_cases)")
-        .groupBy("variant_id", "labelling")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("total", "squares", "in_cases")))
-    )
+        labels = np.vstack([samples["is_case"].to_numpy(), labels]).T.astype(np.float32)
+        dosages = to_matrix(samples["dosages"].combine_chunks()).T.astype(np.float32)
+        sums = np.column_stack([dosages.sum(1), np.square(dosages).sum(1), dosages @ labels])
+        return pa.table({"tile": samples["tile"][:1], "sums": to_lists(sums.reshape(1, -1))})
+
+    blocks = _tiled(matrix, rows).groupBy("block", "tile")
+    return blocks.applyInArrow(relabel, "tile bigint, sums array<float>")
 
 
 def permutation_test(
@@ -79,20 +94,32 @@ def permutation_test(
     labelling counts as one of them, so neither is ever 0.
     """
     n, n_cases = matrix.rows.selectExpr("count(*)", "count_if(is_case)").first()
-    chi2 = f"""try_divide({n} * pow({n} * in_cases - {n_cases} * total, 2),
-                          ({n} * squares - total * total) * {n_cases} * {n - n_cases})"""
-    statistics = (
-        _case_alleles(matrix, n, n_cases, draws, seed)
-        .selectExpr("variant_id", "labelling", f"{chi2} AS chi2")
-        .where("chi2 IS NOT NULL")
-    )
-    # These windows hold one row per marker and one per labelling, whatever the number of samples.
-    compared = statistics.selectExpr("*", "max(chi2) OVER (PARTITION BY labelling) AS best")
-    compared = compared.selectExpr(
-        "*", "min_by(chi2, labelling) OVER (PARTITION BY variant_id) AS observed"
-    )
-    return compared.groupBy("variant_id").agg(
-        F.expr("max(observed) AS chi2"),
-        F.expr("avg(int(chi2 >= observed * (1 - 1e-12D))) AS p_marker"),
-        F.expr("avg(int(best >= observed * (1 - 1e-12D))) AS p_study"),
-    )
+
+    def compare(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A tile's markers, and its ``best`` statistic under each labelling."""
+        sums = 0
+        for batch in blocks:
+            first, sums = batch["tile"][0].as_py(), sums + to_matrix(batch["sums"]).sum(0, float)
+        total, squares, in_cases = np.split(sums.reshape(-1, draws + 3), [1, 2], axis=1)
+        spread = (n * squares - total**2) * n_cases * (n - n_cases)
+        varying = np.flatnonzero(spread)
+        chi2 = n * np.square(n * in_cases - n_cases * total)[varying] / spread[varying]
+        p_marker = (chi2 >= _TIED * chi2[:, :1]).mean(1)
+        columns = (first + varying, chi2[:, 0], p_marker, chi2.max(0, initial=0))
+        yield pa.record_batch([to_lists(values[None]) for values in columns], names)
+
+    names = ["marker", "chi2", "p_marker", "best"]
+    schema = "marker array<bigint>, chi2 array<double>, p_marker array<double>, best array<double>"
+    sums = _block_sums(matrix, n, n_cases, draws, seed)
+    tiles = materialize(sums.groupBy("tile").applyInArrow(compare, schema))
+    best = np.sort(tiles.selectExpr("posexplode(best)").groupBy("pos").max("col").toArrow()[1])
+
+    @F.arrow_udf("double")
+    def p_study(chi2: pa.Array) -> pa.Array:
+        return pa.array((len(best) - best.searchsorted(_TIED * chi2.to_numpy())) / len(best))
+
+    ids = pa.array(matrix.markers["variant_id"], pa.string())
+    numbered = pa.table({"marker": np.arange(len(ids)), "variant_id": ids})
+    markers = tiles.selectExpr("inline(arrays_zip(marker, chi2, p_marker))")
+    named = markers.join(tiles.sparkSession.createDataFrame(numbered), "marker")
+    return named.select("variant_id", "chi2", "p_marker", p_study("chi2").alias("p_study"))
