@@ -4,6 +4,7 @@ Each product is one pass over the samples, and costs about the same for one vect
 So every method here multiplies a block of vectors at a time, as wide as a memory budget allows.
 """
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ Product = Callable[[np.ndarray], np.ndarray]
 
 _BLOCK_CELLS = 1_000_000
 _MIN_WIDTH = 16
-_DEPTH = 8
+# A space is judged after this many passes and each one beyond. Fewer make a poor preconditioner.
+_LEAST_DEPTH = 8
 
 
 def block_width(size: int) -> int:
@@ -63,24 +65,43 @@ class Spectrum:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, multiply: Product, start: np.ndarray) -> "Spectrum":
-        """Grow the space from random probes and the columns of ``start``."""
-        size, width = len(start), block_width(len(start))
+    def of(cls, multiply: Product, start: np.ndarray, tolerance: float = 0.02) -> "Spectrum":
+        """Grow the space from random probes and the columns of ``start``.
+
+        The counts serve to estimate log determinants. Unless they are exact, the space grows until
+        a further pass moves such an estimate by a tenth of ``tolerance``, and probes are doubled
+        until its relative standard error is within ``tolerance``.
+        """
+        width = block_width(len(start))
+        while True:
+            spectrum, error = cls._from_probes(multiply, start, width, tolerance / 10)
+            if error <= tolerance:
+                return spectrum
+            width = min(2 * width, len(start))
+
+    @classmethod
+    def _from_probes(
+        cls, multiply: Product, start: np.ndarray, width: int, settled: float
+    ) -> tuple["Spectrum", float]:
+        size, last = len(start), np.inf
         basis = images = np.zeros((size, 0))
         directions = np.hstack([_random_block(size, width), start])
-        for _ in range(_DEPTH):
+        for depth in itertools.count():
             # Once products lead nowhere new, the space holds every eigenvector that matters.
             outside = directions - basis @ (basis.T @ directions)
-            if closed := np.linalg.norm(outside) <= 1e-6 * np.linalg.norm(images):
-                break
+            closed = np.linalg.norm(outside) <= 1e-6 * np.linalg.norm(images)
+            if closed or depth >= _LEAST_DEPTH - 1:
+                values, rotation = np.linalg.eigh(basis.T @ images)
+                values, by_probe = np.maximum(values, 0), np.square(rotation[:width])
+                if closed:
+                    return cls(multiply, values, basis @ rotation, np.ones(len(values))), 0
+                estimates = by_probe @ np.log1p(values / (by_probe @ values).mean())
+                if abs(estimates.mean() - last) <= settled * (last := estimates.mean()):
+                    error = estimates.std(ddof=1) / np.sqrt(width) / last
+                    return cls(multiply, values, basis @ rotation, size * by_probe.mean(0)), error
             fresh = _beyond(basis, directions)
             directions = multiply(fresh)
             basis, images = np.hstack([basis, fresh]), np.hstack([images, directions])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        counts = np.ones(len(values))
-        if not closed and len(values) < size:
-            counts = np.square(rotation[:width]).sum(0) * size / width
-        return cls(multiply, np.maximum(values, 0), basis @ rotation, counts)
 
     def _roughly_solve(self, targets: np.ndarray, penalty: float) -> np.ndarray:
         inside = self.vectors.T @ targets

@@ -4,7 +4,8 @@ Step one learns each sample's genetic background: a ridge regression of case sta
 markers, which is the mixed model whose kinship those markers define. Its penalty is chosen by
 restricted maximum likelihood, and it is refitted without each chromosome so that no variant is
 adjusted for itself. Step two tests every variant against the residuals, in one aggregation over the
-calls. As in Svishcheva et al. (2012), one factor stands in for each variant's exact variance.
+calls. As in Svishcheva et al. (2012), one factor stands in for each variant's exact variance, which
+takes a solve of its own. Variants that score high enough, or all, are then given that solve.
 Case status is binary, so the tails of a score come from a saddlepoint approximation.
 
 The correction is only as good as the panel's picture of kinship. A few hundred markers capture
@@ -12,8 +13,10 @@ ancestry but only part of what families share; that takes thousands.
 """
 
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +34,47 @@ from cohortscan.sources.scratch import materialize
 
 _HERITABILITIES = np.linspace(0.001, 0.95, 950)
 _TYPICAL_BIRTH_YEAR = 1970
-# The calibration factor varies little between markers, so its mean is taken over this many.
-_GAUGES = 128
+# The calibration factor is a mean over markers, drawn this many at a time until it is this precise.
+_GAUGES, _CALIBRATION_ERROR = 128, 0.005
 _RESIDUAL_BINS = 24
 
 
+@dataclass(frozen=True)
+class Ridge:
+    """The regression of step one, from which a variant's exact variance follows.
+
+    Attributes:
+        orthonormal, on_covariates: What makes the covariates orthonormal, and the markers' products
+            with them then.
+        scale, homes: What standardises each marker, and the number of its chromosome.
+    """
+
+    matrix: GenotypeMatrix
+    orthonormal: np.ndarray
+    on_covariates: np.ndarray
+    scale: np.ndarray
+    homes: np.ndarray
+    spectrum: Spectrum
+    penalty: float
+
+    def explained(self, calls: DataFrame, variants: list[str], homes: list[int]) -> np.ndarray:
+        """How much of each variant's sum of squares the markers of other chromosomes take away."""
+        own, m = self.matrix, len(self.homes)
+        listed = {"a_id": variants, "chrom": [""] * len(variants), "bp": range(len(variants))}
+        listed = calls.sparkSession.createDataFrame(pa.table(listed))
+        added = GenotypeMatrix.build(calls, listed, own.rows.withColumnRenamed("alleles", "panel"))
+        # Markers take the even numbers of the joint matrix, and the variants the odd ones.
+        alleles = "transform(panel, n -> 2 * n) || transform(alleles, n -> 2 * n + 1) AS alleles"
+        numbers = np.append(2 * own.markers.index, 2 * added.markers.index + 1)
+        rows = materialize(spread(added.rows.selectExpr("terms", alleles)))
+        joint = GenotypeMatrix(rows, pd.DataFrame(index=numbers))
+        on_terms = joint.products_with("terms", 1 + len(self.orthonormal))[m : len(numbers), 1:]
+        on_markers = joint.gram_times(np.eye(len(numbers), len(variants), -m))[:m]
+        columns = (on_markers - self.on_covariates.T @ (on_terms @ self.orthonormal).T) * self.scale
+        solved = self.spectrum.solve(columns, self.penalty, self.homes[:, None] != homes, 1e-5)
+        return (columns * solved).sum(0)
+
+
 @dataclass(frozen=True)
 class Background:
     """What step one learned.
@@ -56,6 +95,7 @@ class Background:
     variances: list[float]
     calibration: float
     heritability: float
+    ridge: Ridge
 
 
 def _covariates(rows: DataFrame) -> list[Column]:
@@ -80,14 +120,16 @@ def _heritability(spectrum: Spectrum, on_outcome: np.ndarray, total: float, free
 
 def _calibration(spectrum: Spectrum, penalty: float, homes: np.ndarray) -> float:
     """The mean share of a marker's variance that the other chromosomes' background leaves."""
-    m = len(homes)
-    if not m:
-        return 1.0
-    gauges = np.random.default_rng(0).permutation(m)[: min(_GAUGES, 2 * block_width(m))]
-    columns = spectrum.multiply((np.arange(m)[:, None] == gauges).astype(float))
-    solved = spectrum.solve(columns, penalty, homes[:, None] != homes[gauges], tolerance=1e-2)
-    own = np.maximum(columns[gauges, np.arange(len(gauges))], 1e-9)
-    return float(np.mean(1 - (columns * solved).sum(0) / own))
+    m, shares = len(homes), []
+    at_once = min(_GAUGES, 2 * block_width(max(m, 1)))
+    for gauges in batched(np.random.default_rng(0).permutation(m), at_once):
+        chosen = np.arange(m)[:, None] == gauges
+        columns = spectrum.multiply(chosen.astype(float))
+        solved = spectrum.solve(columns, penalty, homes[:, None] != homes @ chosen, tolerance=1e-2)
+        shares.extend(1 - (columns * solved).sum(0) / np.maximum((columns * chosen).sum(0), 1e-9))
+        if np.std(shares) <= _CALIBRATION_ERROR * np.mean(shares) * np.sqrt(len(shares)):
+            break
+    return float(np.mean(shares or 1))
 
 
 def learn_background(matrix: GenotypeMatrix) -> Background:
@@ -140,6 +182,7 @@ def learn_background(matrix: GenotypeMatrix) -> Background:
         variances=(on_outcome[:, 0] @ residuals / freedom).tolist(),
         calibration=_calibration(spectrum, penalty, homes),
         heritability=heritability,
+        ridge=Ridge(matrix, orthonormal, on_covariates[:, :m], scale[:m], homes, spectrum, penalty),
     )
 
 
@@ -169,14 +212,30 @@ def _with_saddlepoint_tails(scanned: DataFrame, background: Background) -> DataF
     return spread(scanned, "variant_id").withColumn("log10p", tails).drop("n_het", "n_hom")
 
 
+def _exactly_explained(calls: DataFrame, ridge: Ridge, variants: DataFrame) -> DataFrame:
+    """Each variant's ``explained`` sum of squares, solved for a bounded block at a time."""
+    ids = variants.selectExpr("variant_id AS a_id")
+    relevant = lookup_join(calls.select("sample_id", "a_id", "type"), ids, "a_id", "left_semi")
+    relevant = materialize(relevant)
+    found = variants.limit(0).selectExpr("variant_id", "0D AS explained")
+    at_once = block_width(max(len(ridge.homes), 1000))
+    for block in batched(variants.select("variant_id", "residual_no").toLocalIterator(), at_once):
+        names, homes = [row[0] for row in block], [row[1] - 1 for row in block]
+        solved = pa.table([names, ridge.explained(relevant, names, homes)], found.columns)
+        found = found.union(materialize(calls.sparkSession.createDataFrame(solved)))
+    return found
+
+
 def scan_against_background(
-    calls: DataFrame, background: Background, min_maf: float = 0
+    calls: DataFrame, background: Background, min_maf: float = 0, exact_from_z: float | None = None
 ) -> DataFrame:
     """Step two: ``alt_freq``, ``beta``, ``se`` and ``log10p`` of every variant called in a sample.
 
     ``beta`` is the linear effect divided by the variance of case status, which approximates the log
     odds ratio. Statistics are null below ``min_maf`` and where covariates explain all the dosage.
     Genotypes stay packed until after the join, so no shuffle carries a row per genotype.
+
+    Variants whose ``|beta / se|`` is at least ``exact_from_z`` get their exact variance; 0 is all.
     """
     n, first = background.n_samples, background.n_covariates
     left_out = F.lit(background.chromosomes).cast("array<string>")
@@ -202,12 +261,18 @@ def scan_against_background(
         "_free": " - ".join(["squares", *(f"pow(along_{place}, 2)" for place in range(first))]),
         "_varies": "least(_free / squares, variance) > 1e-9D",
         "_testable": f"_varies AND {passes_gate('alt_freq', min_maf)}",
-        "_information": f"IF(_testable, {background.calibration}D * _free, NULL)",
+        "_left": f"coalesce(_free - explained, {background.calibration}D * _free)",
+        "_information": "IF(_testable, _left, NULL)",
     }
     effect = {
         "beta": f"try_divide(score / _information, {outcome_variance}D)",
         "se": f"try_divide(sqrt(variance / _information), {outcome_variance}D)",
     }
     columns = ("variant_id", f"{n}L AS n_samples", "n_het", "n_hom", "alt_freq", "beta", "se")
-    scanned = with_log10p(derive(sums, steps, effect).selectExpr(*columns), WALD_STATISTIC)
+    fits = derive(sums.selectExpr("*", "double(NULL) AS explained"), steps, effect)
+    if exact_from_z is not None:
+        strong = materialize(fits.where(f"abs(try_divide(beta, se)) >= {exact_from_z}"))
+        explained = _exactly_explained(calls, background.ridge, strong)
+        fits = derive(sums.join(explained, "variant_id", "left"), steps, effect)
+    scanned = with_log10p(fits.selectExpr(*columns), WALD_STATISTIC)
     return _with_saddlepoint_tails(scanned, background)

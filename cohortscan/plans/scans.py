@@ -265,10 +265,12 @@ def mixed_model_scan(
     genotypes: str = GENOTYPE_TABLE,
     min_maf: float = 0,
     background_maf: float = 0.01,
+    exact_from_z: float | None = 4.0,
 ) -> DataFrame:
     """Test every variant with relatives kept in, adjusting for each sample's genetic background.
 
-    The background rests on the autosomal panel markers of at least ``background_maf``.
+    The background rests on the autosomal panel markers of at least ``background_maf``. Variants
+    from ``exact_from_z`` standard errors on get their exact variance; 0 gives it to all.
     ``log10p`` stays calibrated for rare variants and unbalanced arms; ``beta / se`` there does not.
     """
     biobank = Biobank(spark, data_dir, genotypes)
@@ -277,7 +279,7 @@ def mixed_model_scan(
     matrix = GenotypeMatrix.build(calls, _autosomal_markers(biobank), members).materialized()
     background = learn_background(matrix.with_common_markers(background_maf))
     log.info("the panel explains %.1f%% of the variance", 100 * background.heritability)
-    return scan_against_background(calls, background, min_maf)
+    return scan_against_background(calls, background, min_maf, exact_from_z)
 
 
 def kinship_logistic_scan(

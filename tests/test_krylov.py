@@ -32,3 +32,11 @@ def test_solutions_with_markers_left_out_and_the_determinant(matrix):
     assert len(spectrum.values) < 200
     exact = np.linalg.slogdet(np.eye(900) + matrix / 500).logabsdet
     assert np.log1p(spectrum.values / 500) @ spectrum.counts == pytest.approx(exact, rel=0.02)
+
+
+def test_a_tighter_tolerance_brings_the_determinant_closer(matrix):
+    exact = np.linalg.slogdet(np.eye(900) + matrix / 500).logabsdet
+    for tolerance in (2e-3, 1e-9):
+        spectrum = krylov.Spectrum.of(matrix.__matmul__, np.ones((900, 1)), tolerance)
+        found = np.log1p(spectrum.values / 500) @ spectrum.counts
+        assert found == pytest.approx(exact, rel=3 * tolerance)

@@ -154,8 +154,9 @@ def test_permutation_p_values_approach_the_exact_ones(spark, biobank, monkeypatc
         assert 0 < p_marker <= p_study <= 1
 
 
-def test_permutations_are_repeatable(spark, awkward, awkward_reversed):
+def test_permutations_are_the_same_at_any_tile_size(spark, awkward, awkward_reversed, monkeypatch):
     first = rows_of(scans.permutation_scan(spark, awkward))
+    monkeypatch.setattr(permutations, "_TILE_MARKERS", 3)
     assert first and first == rows_of(scans.permutation_scan(spark, awkward_reversed))
 
 
@@ -171,6 +172,7 @@ def test_mixed_model_equals_the_dense_formulas(spark, awkward):
     matrix = GenotypeMatrix.build(calls, panel, spark.createDataFrame(people))
     background = learn_background(matrix.materialized().with_common_markers(0.01))
     found = scan_against_background(calls, background).toPandas().set_index("variant_id")
+    exact = scan_against_background(calls, background, exact_from_z=0).toPandas()
 
     people = people.to_pandas()
     y, dosages = people.is_case.to_numpy(float), dosage_matrix(awkward, people.sample_id)
@@ -193,6 +195,10 @@ def test_mixed_model_equals_the_dense_formulas(spark, awkward):
         information = background.calibration * np.linalg.lstsq(x, g)[1]
         np.testing.assert_allclose(rows.beta, y @ projection @ g / information / y.var(), atol=1e-6)
         np.testing.assert_allclose(rows.se, np.sqrt(noise / information) / y.var(), atol=1e-6)
+        rows = exact.set_index("variant_id").loc[rows.index]
+        variance = (g * (projection @ g)).sum(0)
+        np.testing.assert_allclose(rows.beta, y @ projection @ g / variance / y.var(), atol=1e-6)
+        np.testing.assert_allclose(rows.se, np.sqrt(noise / variance) / y.var(), atol=1e-6)
 
 
 def scan_families(spark, biobank, n_markers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
