@@ -49,7 +49,8 @@ _HOST = r"""lower(coalesce(regexp_extract(
     url, r'^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)'), '')) AS host"""
 # What a host's pages mark as their article is counted apart from the rest of them.
 _POPULATION = ["host", "marked", "needed"]
-_SYMBOL_BITS = 30
+# Two words share a symbol once in 17 million times, and a repeat needs several in a row.
+_SYMBOL_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ class _Streams(NamedTuple):
         members = np.flatnonzero(~numeric[codes] | (tokens.row % 2 == 0))
         stream = (2 * unroll(np.diff(blocks))[0] + marked)[tokens.row[members] // 2]
         members = members[stream.argsort(kind="stable")]
-        symbols = (hash_each(distinct) >> 64 - _SYMBOL_BITS).astype("<u4")[codes[members]]
+        symbols = (hash_each(distinct) >> 64 - 8 * _SYMBOL_BYTES).astype("<u4")[codes[members]]
         lengths = np.bincount(stream, minlength=2 * len(pages))
         return cls(tokens, places, np.array(blocks), members, symbols, lengths)
 
@@ -136,14 +137,16 @@ def _pages_with(kind: np.ndarray, page: np.ndarray) -> np.ndarray:
 
 def _concatenated(streams: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = raw_bytes(streams.values)
-    return data.view("<u4"), np.diff(offsets) // 4
+    widened = np.pad(data.reshape(-1, _SYMBOL_BYTES), ((0, 0), (0, 4 - _SYMBOL_BYTES)))
+    return widened.ravel().view("<u4"), np.diff(offsets) // _SYMBOL_BYTES
 
 
 def _tokenize(repeats: Repeats, batches: Batches) -> Batches:
     for rows in slabs(batches, "html"):
         streams = _Streams.of(rows["html"], repeats.trust_markup)
         page, marked = np.divmod(np.arange(2 * len(rows)), 2)
-        stream = as_binaries(streams.symbols, offsets_of(streams.lengths))
+        octets = streams.symbols.view(np.uint8).reshape(-1, 4)[:, :_SYMBOL_BYTES]
+        stream = as_binaries(octets.ravel(), _SYMBOL_BYTES * offsets_of(streams.lengths))
         yield pa.record_batch(
             {"host": rows["host"].take(page), "marked": marked == 1, "stream": stream}
         )
