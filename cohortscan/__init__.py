@@ -21,6 +21,8 @@ from cohortscan.operators.plots import Thinning, manhattan_points
 from cohortscan.plans.studies import case_control_study, study_with_report
 from cohortscan.sources.results_csv import read_csv, write_csv
 from cohortscan.sources.tables import Biobank, read_genotypes
+from cohortscan.sources.vcf_reader import read_vcf
+from cohortscan.sources.vcf_writer import write_vcf
 
 __all__ = [
     "Arms",
@@ -36,9 +38,11 @@ __all__ = [
     "manhattan_points",
     "read_csv",
     "read_genotypes",
+    "read_vcf",
     "select_cohort",
     "study_with_report",
     "write_csv",
+    "write_vcf",
 ]
 
 # The few functions that run in Python workers travel with their tasks, so the package doesn't
