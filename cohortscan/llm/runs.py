@@ -2,9 +2,10 @@
 
 A row per pair would cost many times the pair itself. So a task sorts what it has, and sends each
 destination one compressed run. Runs stay long however many segments there are, because a task never
-addresses more than ``FAN_OUT`` destinations: beyond that, pairs get there in two or three shuffles.
+addresses more than ``FAN_OUT`` destinations: beyond that, pairs are relayed by a further shuffle.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortscan.llm.batches import Batches
 from cohortscan.llm.planes import compress_planes, expand_planes
 
-FAN_OUT = 256
+FAN_OUT = 4096
 PAIRS_IN_MEMORY = 1 << 20
 
 _RUNS = "segment bigint, n bigint, steps array<binary>, values array<binary>, parcel binary"
@@ -106,10 +107,9 @@ def send(
     In a partition, the segment's row of ``waiting`` comes first, then parcels, and then other runs.
     With ``add_up``, the values of equal keys may be added on the way.
     """
-    span = 1
-    while span * FAN_OUT < n_segments:
-        span *= FAN_OUT
-    while True:
+    hops = max(1, math.ceil(math.log(n_segments, FAN_OUT)))
+    fan_out = math.ceil(n_segments ** (1 / hops))
+    for span in (fan_out**remaining for remaining in reversed(range(hops))):
         cut = partial(_rows, n_segments=n_segments, span=span)
         runs = source.mapInArrow(partial(_pack, make, cut, add_up), _RUNS)
         runs = runs.withColumn("lane", F.spark_partition_id() % (span * lanes))
@@ -118,6 +118,5 @@ def send(
             runs = runs.unionByName(copies, allowMissingColumns=True)
         n_tasks = -(-n_segments // span) * span * lanes
         source = runs.repartitionById(n_tasks, F.expr(f"int(segment * {lanes} + lane)"))
-        if span == 1:
-            return source.sortWithinPartitions(F.isnotnull("n"), F.isnull("parcel"))
-        make, span = _unpack, span // FAN_OUT
+        make = _unpack
+    return source.sortWithinPartitions(F.isnotnull("n"), F.isnull("parcel"))
