@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,6 +121,14 @@ def genotype_ingest(
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
 
 
+def _follow_source(store: FileTotals, biobank: Biobank, summarise: Callable, recount: bool) -> None:
+    if not store.exist() and biobank.call_files().inputFiles():
+        # This raises if a needed column is absent. Later runs open no file that hasn't changed.
+        biobank.genotypes()
+    changes = store.refresh(biobank.genotype_path(), biobank.call_files, summarise, recount)
+    log.info("source files since the last run: %s", changes)
+
+
 def call_checksums(
     biobank: Biobank,
     folder: str,
@@ -139,8 +147,7 @@ def call_checksums(
         return groups.agg(F.expr("count(*) AS n_calls"), F.expr(f"{digest} AS checksum"))
 
     checksums = FileTotals(biobank.spark, folder, list(by))
-    changes = checksums.refresh(biobank.genotype_path(), biobank.call_files, summarise, recount)
-    log.info("source files since the last run: %s", changes)
+    _follow_source(checksums, biobank, summarise, recount)
     return checksums
 
 
@@ -171,8 +178,7 @@ def refresh_allele_counts(
         return store.totals().toDF("variant_id", *(f"{age}_{arm}" for arm in _ARMS))
 
     old = stored("old") if store.exist() else None
-    changes = store.refresh(biobank.genotype_path(), biobank.call_files, count, recount)
-    log.info("source files since the last run: %s", changes)
+    _follow_source(store, biobank, count, recount)
     old = stored("old").limit(0) if old is None else old
     return old.join(stored("new"), "variant_id", "full").fillna(0).selectExpr(
         "*",

@@ -157,3 +157,17 @@ def test_releases_notice_a_corrected_call_without_being_told(source):
     source.run(warehouse.incremental_allele_counts)
     source.write("calls", [call(1, "v", "hom")])
     assert source.run(warehouse.incremental_allele_counts) == [("2024Q1", "v", 2, 0, 2, 0)]
+
+
+def test_a_source_without_a_needed_column_is_refused(source):
+    pq.write_table(arrow_table("sample_id bigint, a_id string", [(1, "v")]), source.folder / "raw")
+    with pytest.raises(ValueError, match="no column type"):
+        source.run()
+
+
+def test_a_catalog_table_is_followed_through_a_new_load(spark, biobank, out_dir):
+    for kind in ("het", "hom"):
+        folder = biobank(genotype_calls=[(1, "1_5_A_G", kind)], cohort_members=[(MYOPIA.cases, 1)])
+        warehouse.genotype_ingest(spark, folder, table="watched")
+        found = warehouse.refresh_allele_counts(spark, folder, genotypes="watched", out_dir=out_dir)
+    assert rows_of(found) == [("1_5_A_G", 1, 0, 2, 0, "updated")]
