@@ -31,7 +31,7 @@ class Training:
     """How a model is fitted.
 
     The sample has at most ``max_per_class`` documents and ``max_bytes_per_class`` of text of each
-    label, drawn by a hash of the id. Sampled texts are used whole.
+    label, drawn by a hash of the id. Texts are used whole, so the longest go if not all fit.
 
     Scores and thresholds are calibrated on verdicts that networks gave to texts they had not seen,
     in as many ``folds``. A threshold is the one with the best F-score, in which recall counts
@@ -82,8 +82,9 @@ def _draw_sample(docs: DataFrame, marked: DataFrame, training: Training) -> pa.T
     found = _texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
     once = found.groupBy("ticket", "label").agg(F.expr("max(struct(text, lang)) AS document"))
     sample = materialize(once.selectExpr("ticket", "label", "document.*"))
-    so_far = "sum(octet_length(text)) OVER (PARTITION BY label ORDER BY ticket) AS bytes"
-    fitting = sample.selectExpr("ticket", so_far).where(f"bytes <= {training.max_bytes_per_class}")
+    sizes = sample.selectExpr("ticket", "label", "octet_length(text) AS size")
+    so_far = "sum(size) OVER (PARTITION BY label ORDER BY size, ticket) AS bytes"
+    fitting = sizes.selectExpr("ticket", so_far).where(f"bytes <= {training.max_bytes_per_class}")
     return sample.join(F.broadcast(fitting), "ticket", "left_semi").toArrow().sort_by("ticket")
 
 

@@ -144,7 +144,7 @@ def test_calibration_recovers_the_true_odds():
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda sample, *_: sample)
-    docs = documents(spark, [(n, "x" * (100 if n % 2 else 10)) for n in range(100)])
+    docs = documents(spark, [(n, "x" * [10, 100, 10, 9000][n % 4]) for n in range(100)])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(100)])
     sample = toxicity.train(docs, labels, Training(max_per_class=20, max_bytes_per_class=500))
     assert np.bincount(sample["label"]).tolist() == [20, 5]
