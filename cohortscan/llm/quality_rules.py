@@ -60,8 +60,8 @@ def judge_documents(
 
     Texts that are too short or too repetitive fail the base rules; null and empty ones are among
     them. They have no distance and take no part in the estimates. A null language or source forms a
-    group like any other. Copies of a text count once and get one verdict. A source with few texts
-    leans on the estimate of its whole language. An empty table gives no rows.
+    group like any other. Copies of a text get one verdict, and with most of its near copies count
+    once. A source with few texts leans on its whole language. An empty table gives no rows.
 
     A text that is shorter than is typical of its group has noisier statistics, and its distance is
     scaled down to match. Equal distances get equal verdicts, and one right at the limit is kept.
@@ -76,7 +76,7 @@ def judge_documents(
         f"{failed} AS base_failed",
         "to_json(array(lang, source)) AS group",
         "to_json(array(lang)) AS family",
-        "text_hash AS identity",
+        "min_hash AS identity",
         f"IF({failed}, NULL, array({', '.join(_STATISTICS)})) AS x",
     )
     limit = chi2_quantile(1 - rules.false_alarms, len(_STATISTICS)) ** 0.5

@@ -101,7 +101,9 @@ def _fit_blocks(estimator: Estimator, batches: Batches) -> Batches:
     for batch in batches:
         fitted = []
         for members in batch["members"]:
-            points = members.values.field("x").flatten().to_numpy().reshape(len(members), -1)
+            identities, vectors = members.values.flatten()
+            firsts = np.unique(identities, return_index=True)[1]
+            points = vectors.flatten().to_numpy().reshape(len(members), -1)[firsts]
             from_median = np.square((points - np.median(points, 0)) / estimator.resolution).sum(1)
             from_mean = estimator.squared_distances(points, _moments(points))
             tries = (_concentrate(estimator, points, start) for start in (from_median, from_mean))
@@ -182,8 +184,9 @@ def robust_estimates(points: DataFrame, estimator: Estimator) -> DataFrame:
     Gives each group's ``centre`` and its ``whitening``, the flattened inverse Cholesky factor of
     the covariance. Every group belongs to one ``family``; both are strings, and no two are alike.
     Points that share an ``identity``, a hash, count once, so that a mass of copies can't pass for
-    the norm. ``points`` is read several times and should be stored.
+    the norm.
     """
+    points = materialize(points.groupBy("group", "family", "identity").agg(F.expr("min(x) AS x")))
     twice = points.selectExpr("explode(array(group, family)) AS group", "identity", "x")
     moments = _reweighted_moments(twice, estimator)
     own = points.select("group", "family").distinct().join(moments, "group")

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortscan.llm.batches import Batches, Words, list_lengths, slabs
+from cohortscan.llm.batches import Batches, Words, hash_each, list_lengths, mix, slabs
 from cohortscan.llm.corpus import doc_id, text_hash, whole_text
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 8
 SHORT_CHARS = 3
 ECHO_WORDS = 4
+_SHINGLE_WORDS = 5
 COUNTS = (
     "n_words",
     "word_chars",
@@ -55,8 +56,19 @@ def _line_counts(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.bincount(rows, minlength=len(texts)) for rows in (row, distinct >> 32))
 
 
+def _min_hashes(hashes: np.ndarray, words: Words) -> np.ndarray:
+    """Each text's least hash of a shingle."""
+    shingles, last = hashes, _SHINGLE_WORDS - 1
+    for step in range(1, _SHINGLE_WORDS):
+        shingles = mix(shingles[:-1], hashes[step:])
+    within = np.flatnonzero(words.row[last:] == words.row[:-last])
+    least = np.full(len(words.per_row), np.iinfo(np.int64).max)
+    np.minimum.at(least, words.row[within], shingles[within].view(np.int64))
+    return least
+
+
 def count_all(texts: pa.StringArray) -> dict[str, np.ndarray]:
-    """The ``COUNTS`` of each text."""
+    """The ``min_hash`` and the ``COUNTS`` of each text."""
     words = Words.of(texts)
     distinct, codes = words.encoded()
 
@@ -71,6 +83,7 @@ def count_all(texts: pa.StringArray) -> dict[str, np.ndarray]:
     for lag in range(1, ECHO_WORDS + 1):
         echoed[lag:] |= (codes[lag:] == codes[:-lag]) & (words.row[lag:] == words.row[:-lag])
     return {
+        "min_hash": _min_hashes(hash_each(distinct)[codes], words),
         "n_words": words.per_row,
         "word_chars": total_by_spelling(lengths),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS).to_numpy().astype(np.int64),
@@ -101,9 +114,9 @@ def text_statistics(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     - ``n_capital_words``, ``n_signed_words``: words with a capital, and with anything but letters.
     - ``n_echoed_words``: words equal to one of the ``ECHO_WORDS`` before.
 
-    The columns named in ``carry`` are passed on as well.
+    Most near copies share their ``min_hash``. The columns in ``carry`` are passed on as well.
     """
     labels = (docs[name].cast("string") for name in ("lang", "source"))
     rows = docs.select(doc_id(), text_hash(), *labels, *carry, whole_text())
-    counts = ", ".join(f"{name} bigint" for name in COUNTS)
+    counts = ", ".join(f"{name} bigint" for name in ("min_hash", *COUNTS))
     return rows.mapInArrow(_count, f"{rows.drop('text').schema.toDDL()}, {counts}")

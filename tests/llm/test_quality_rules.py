@@ -104,6 +104,15 @@ def test_copies_tie_and_a_distance_right_at_the_limit_is_kept(spark, monkeypatch
     assert rows_of(judged.select("distance", "kept")) == [(2, True)] * 3
 
 
+def test_a_mass_of_near_copies_does_not_become_the_norm(spark):
+    ordinary = [(n, prose(n, 150), "en", "web") for n in range(100)]
+    # Made-up spam, signed differently each time.
+    spam = prose(999, 150).upper()
+    copies = [(1000 + n, f"{spam} {prose(n, 2)}{n}", "en", "web") for n in range(400)]
+    judged = judge_documents(documents(spark, ordinary + copies))
+    assert rows_of(judged.where("kept").select("doc_id")) == [row[:1] for row in ordinary]
+
+
 def test_each_source_is_judged_by_its_own_norm(spark):
     def table_row(seed: int) -> str:
         return prose(seed, 80).replace(" ", " | ")
