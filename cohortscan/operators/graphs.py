@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.operators.joins import lookup_join
-from cohortscan.sources.scratch import materialize
+from cohortscan.sources.scratch import ScratchScope, materialize
 
 _EDGES_IN_MEMORY = 500_000
 _EDGES_PER_RANGE = 100_000
@@ -58,15 +58,8 @@ def _local_roots(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), ends)]})
 
 
-def connected_components(
-    edges: DataFrame, seed: int = 0, edges_per_task: int = _EDGES_IN_MEMORY
-) -> DataFrame:
-    """``node`` and ``root`` for both ends of the integer edges ``a``, ``b``.
-
-    Connected nodes get the same root, an arbitrary one of them. A node that several tasks saw links
-    their local roots, and those links form the next, smaller graph. Roots are chosen by fresh
-    random tickets each time, so that even a long chain shrinks by a constant factor per pass.
-    """
+def _views(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Each ``root`` that some task gave a ``node``, and the one of them that is ``agreed`` on."""
 
     def ticket(node: str) -> str:
         return f"xxhash64({seed}, {node})"
@@ -78,14 +71,29 @@ def connected_components(
     local = ticketed.mapInArrow(partial(_local_roots, edges_per_task), "node bigint, root bigint")
     # A node has one row per chunk that it occurs in, however many edges it has.
     agreed = f"min_by(root, {ticket('root')}) OVER (PARTITION BY node) AS agreed"
-    views = materialize(local.selectExpr("*", agreed).distinct())
+    return local.selectExpr("*", agreed).distinct()
+
+
+def connected_components(
+    edges: DataFrame, seed: int = 0, edges_per_task: int = _EDGES_IN_MEMORY
+) -> DataFrame:
+    """``node`` and ``root`` for both ends of the integer edges ``a``, ``b``.
+
+    Connected nodes get the same root, an arbitrary one of them. A node that several tasks saw links
+    their local roots, and those links form the next, smaller graph. Roots are chosen by fresh
+    random tickets each time, so that even a long chain shrinks by a constant factor per pass. A
+    pass's edges are removed from the shared folder as soon as it is over.
+    """
+    with ScratchScope() as scope:
+        views = scope.keep(_views(edges, seed, edges_per_task))
     roots = views.where("root = agreed").select("node", "root")
     links = views.where("root != agreed").selectExpr("root AS a", "agreed AS b")
     if links.isEmpty():
         return roots
-    merged = connected_components(links.distinct(), seed + 1, edges_per_task)
-    relabelled = lookup_join(roots, merged.toDF("root", "merged"), "root", "left")
-    return materialize(relabelled.selectExpr("node", "coalesce(merged, root) AS root"))
+    with ScratchScope() as scope:
+        merged = connected_components(links.distinct(), seed + 1, edges_per_task)
+        relabelled = lookup_join(roots, merged.toDF("root", "merged"), "root", "left")
+        return scope.keep(relabelled.selectExpr("node", "coalesce(merged, root) AS root"))
 
 
 def _as_tuples(structs: pa.StructArray) -> list[tuple]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.operators.joins import lookup_join
 from cohortscan.sources.files import Files
-from cohortscan.sources.scratch import materialize, shared_folder
+from cohortscan.sources.scratch import materialize, remove_later, shared_folder
 from cohortscan.sources.task_files import open_file, write_file
 
 # A file with more rows than this has several bitmaps.
@@ -80,7 +80,7 @@ class AddressedRows:
         files = Files(spark)
         scratch = files.new_folder(shared_folder(spark), "row-masks")
         folder = files.ensure_folder(scratch.path)
-        scratch.remove_at_exit()
+        remove_later(scratch)
         words = chosen.groupBy(
             F.expr("address.file AS file"),
             F.expr(f"address.number div {_PAGE_ROWS} AS page"),

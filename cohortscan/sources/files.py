@@ -115,6 +115,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Delete the folder now."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Delete the folder, which must exist by now, when the application ends."""

@@ -2,13 +2,17 @@
 
 import logging
 import tempfile
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscan.sources.files import Files, require_plain_path
+from cohortscan.sources.files import Files, OwnFolder, require_plain_path
 
 log = logging.getLogger(__name__)
 
+# The folders that the innermost open scope will remove.
+_scoped: ContextVar[list[OwnFolder] | None] = ContextVar("scoped", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -32,13 +36,46 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return folder
 
 
+def remove_later(folder: OwnFolder) -> None:
+    """Remove a scratch folder with the open ``ScratchScope``, or when the application ends."""
+    folder.remove_at_exit()
+    if (folders := _scoped.get()) is not None:
+        folders.append(folder)
+
+
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once and continue from a written copy, which outlives any executor.
 
-    The copy is removed when the application ends.
+    The copy is removed with the open ``ScratchScope``, or else when the application ends.
     """
     spark = frame.sparkSession
     folder = Files(spark).new_folder(shared_folder(spark), "scratch")
     frame.write.parquet(folder.path, compression=compression)
-    folder.remove_at_exit()
+    remove_later(folder)
     return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+class ScratchScope:
+    """A ``with`` block at whose end the scratch copies that its thread made in it are removed.
+
+    DataFrames that were built in the block may rest on those copies, so a result must leave it
+    written, fetched or through ``keep``. Scopes nest, and never touch a job's outputs.
+    """
+
+    def __enter__(self) -> "ScratchScope":
+        self._outer, self._folders = _scoped.get(), []
+        _scoped.set(self._folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scoped.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """``materialize`` a frame for the code around this scope."""
+        token = _scoped.set(self._outer)
+        try:
+            return materialize(frame)
+        finally:
+            _scoped.reset(token)
