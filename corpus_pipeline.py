@@ -17,7 +17,7 @@ from cohortscan.llm.quality_rules import drop_outliers
 from cohortscan.llm.simhash import drop_near_duplicates
 from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import write_table
-from cohortscan.sources.scratch import output_folder
+from cohortscan.sources.scratch import ScratchScope, output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ STAGES = [
 
 def _apply(stages: Sequence[tuple], docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
     for name, stage in stages:
-        docs = write_table(stage(docs.sparkSession, docs, sf_dir), f"{folder}/{name}")
+        with ScratchScope():
+            docs = write_table(stage(docs.sparkSession, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
