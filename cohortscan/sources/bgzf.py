@@ -49,15 +49,20 @@ def _plain_pieces(file: pa.NativeFile, at: int, stop: int) -> Pieces:
         at += length
 
 
-def _member_pieces(file: pa.NativeFile, at: int, stop: int) -> Pieces:
-    first = _ANY_HEADER.search(file.read_at(_PIECE_BYTES + len(_HEADER), at))
-    at = at + first.start() if first else file.size()
-    while at < file.size():
+def _members(file: pa.NativeFile, at: int, stop: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and text of each member from ``at`` on that begins before ``stop``."""
+    while at < stop:
         length = 1 + struct.unpack("<H", file.read_at(2, at + len(_HEADER)))[0]
-        yield gzip.decompress(file.read_at(length, at)), at < stop
+        yield at, gzip.decompress(file.read_at(length, at))
         at += length
 
 
+def _member_pieces(file: pa.NativeFile, at: int, stop: int) -> Pieces:
+    first = _ANY_HEADER.search(file.read_at(_PIECE_BYTES + len(_HEADER), at))
+    for offset, text in _members(file, at + first.start(), file.size()) if first else ():
+        yield text, offset < stop
+
+
 def _pieces(file: pa.NativeFile, start: int, stop: int) -> Pieces:
     opening = file.read_at(len(_HEADER), 0)
     if _ANY_HEADER.match(opening):
@@ -93,3 +98,17 @@ def whole_lines(file: pa.NativeFile, start: int, stop: int, run_bytes: int) -> I
             run, _, held = held.rpartition(b"\n")
             yield bytes(run)
     yield bytes(held)
+
+
+def lines_between(file: pa.NativeFile, low: int, high: int, run_bytes: int) -> Iterator[bytes]:
+    """The whole lines between two virtual offsets, in runs of about ``run_bytes``.
+
+    A virtual offset is a member's offset in the file, followed by 16 bits for a place in its text.
+    """
+    held = bytearray()
+    for offset, text in _members(file, low >> 16, 1 + (high - 1 >> 16)):
+        held += (piece := text[max(low - (offset << 16), 0) : high - (offset << 16)])
+        if len(held) >= run_bytes and b"\n" in piece:
+            run, _, held = held.rpartition(b"\n")
+            yield bytes(run)
+    yield bytes(held)

@@ -22,6 +22,12 @@ def open_file(address: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def modified_at(address: str) -> int:
+    """When a file was last written, in whole seconds since 1970."""
+    system, path = _locate(address)
+    return system.get_file_info(path).mtime_ns // 10**9
+
+
 def file_sizes(address: str) -> dict[str, int]:
     """The address and size of a file, or of every file in and below a folder."""
     system, path = _locate(address := address.rstrip("/"))

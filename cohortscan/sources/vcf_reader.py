@@ -4,8 +4,9 @@ Files may be plain or compressed, and are cut into byte ranges that tasks parse
 source is as sparse as the genotype table: it has a row for each sample and ALT allele that the
 sample carries, so a record with several ALT alleles becomes several variants.
 
-Where a file has a block index, as ``write_vcf`` makes, a region reads only the blocks that overlap
-it. In other files it skips the records outside before their sample columns are split.
+Where a file has a tabix or CSI index, or the block index that ``write_vcf`` makes, a region reads
+only the blocks that overlap it, and the rest of a large file gets no task. In other files it skips
+the records outside before their sample columns are split.
 """
 
 import json
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, datasource
 
-from cohortscan.sources import bgzf
+from cohortscan.sources import bgzf, tabix
 from cohortscan.sources.files import Files
 from cohortscan.sources.task_files import file_sizes, open_file
 
@@ -152,15 +153,47 @@ def _index_of(address: str, size: int) -> list[Block] | None:
     return [Block(*entry) for entry in index["blocks"]] if index["size"] == size else None
 
 
+def _spans_of(address: str, region: Region) -> list[tabix.Span] | None:
+    if region.chrom is None:
+        return None
+    return tabix.region_spans(address, region.chrom, region.start, region.end)
+
+
+def range_starts(address: str, size: int, region: Region, split_bytes: int) -> Sequence[int]:
+    """Where those byte ranges of a file begin that can hold records of a region.
+
+    The index of a file that fits into one range is left for its task to open.
+    """
+    if region.chrom is None or size <= split_bytes:
+        return range(0, size, split_bytes)
+    if (index := _index_of(address, size)) is not None:
+        offsets = (block.offset for block in index if region.overlaps(block))
+    elif (spans := _spans_of(address, region)) is not None:
+        offsets = (low >> 16 for low, _ in spans)
+    else:
+        offsets = range(0, size, split_bytes)
+    return sorted({offset - offset % split_bytes for offset in offsets})
+
+
+def _runs_in(
+    file: pa.NativeFile, address: str, start: int, stop: int, region: Region
+) -> Iterator[bytes] | None:
+    """The text that belongs to a byte range, or None if an index puts the region elsewhere."""
+    if (index := _index_of(address, file.size())) is not None:
+        own = [block for block in index if start <= block.offset < stop and region.overlaps(block)]
+        runs = (bgzf.decompress(file.read_at(block.length, block.offset)) for block in own)
+    elif (spans := _spans_of(address, region)) is not None:
+        own = tabix.spans_from(spans, start, stop)
+        runs = (run for span in own for run in bgzf.lines_between(file, *span, _RUN_BYTES))
+    else:
+        return bgzf.whole_lines(file, start, stop, _RUN_BYTES)
+    return runs if own else None
+
+
 def read_range(address: str, start: int, stop: int, region: Region) -> Iterator[pa.RecordBatch]:
     """The calls of a region in the lines, or the indexed blocks, that belong to a byte range."""
     with open_file(address) as file:
-        index = _index_of(address, file.size())
-        if index is None:
-            runs = bgzf.whole_lines(file, start, stop, _RUN_BYTES)
-        elif blocks := [b for b in index if start <= b.offset < stop and region.overlaps(b)]:
-            runs = (bgzf.decompress(file.read_at(block.length, block.offset)) for block in blocks)
-        else:
+        if (runs := _runs_in(file, address, start, stop, region)) is None:
             return
         try:
             samples, held = sample_names(file), bytearray()
@@ -191,7 +224,7 @@ class _Reader(datasource.DataSourceReader):
         tasks, passed = {}, 0
         for address, size in sorted(file_sizes(self._path).items()):
             if re.search(r"/[^/._][^/]*\.vcf(\.b?gz)?$", address):
-                for start in range(0, size, self._split_bytes):
+                for start in range_starts(address, size, self._region, self._split_bytes):
                     task = tasks.setdefault((passed + start) // self._split_bytes, _Ranges([]))
                     task.ranges.append((address, start, start + self._split_bytes))
                 passed += size
