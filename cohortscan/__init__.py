@@ -19,7 +19,10 @@ from cohortscan.operators.cohorts import (
 from cohortscan.operators.frequencies import frequency_table
 from cohortscan.operators.plots import Thinning, manhattan_points
 from cohortscan.plans.studies import case_control_study, study_with_report
+from cohortscan.sources.plink_reader import read_plink
+from cohortscan.sources.plink_writer import write_plink
 from cohortscan.sources.results_csv import read_csv, write_csv
+from cohortscan.sources.scratch import ScratchScope
 from cohortscan.sources.tables import Biobank, read_genotypes
 from cohortscan.sources.vcf_reader import read_vcf
 from cohortscan.sources.vcf_writer import write_vcf
@@ -30,6 +33,7 @@ __all__ = [
     "CohortError",
     "CohortPair",
     "ScanOptions",
+    "ScratchScope",
     "Thinning",
     "arms_from_ids",
     "associate",
@@ -38,10 +42,12 @@ __all__ = [
     "manhattan_points",
     "read_csv",
     "read_genotypes",
+    "read_plink",
     "read_vcf",
     "select_cohort",
     "study_with_report",
     "write_csv",
+    "write_plink",
     "write_vcf",
 ]
 

@@ -11,6 +11,8 @@ from cohortscan.operators.joins import screened_join
 from cohortscan.operators.row_masks import join_in_place
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.outputs import write_table
+from cohortscan.sources.plink_reader import read_plink
+from cohortscan.sources.plink_writer import PlinkLayout, write_plink
 from cohortscan.sources.results_csv import RESULT_COLUMNS
 from cohortscan.sources.scratch import output_folder
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
@@ -69,6 +71,29 @@ def vcf_region_study(
     return associate(frequencies, options).selectExpr(*RESULT_COLUMNS)
 
 
+def plink_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    layout: PlinkLayout = PlinkLayout(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export the panel's genotypes to ``plink``, load them as the table ``genotypes``, return it.
+
+    The filesets hold everyone who has a call, with their recorded sex. Markers whose id the format
+    can't hold are listed in ``quarantine``.
+    """
+    biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "plink")
+    calls, panel = biobank.calls(), biobank.table("marker_panel")
+    sexes = biobank.table("participants").select("sample_id", "sex")
+    samples = calls.select("sample_id").distinct().join(sexes, "sample_id", "left")
+    write_plink(calls, panel, samples, f"{folder}/plink", layout)
+    panel.where(~is_exportable()).write.parquet(f"{folder}/quarantine")
+    loaded = write_table(read_plink(spark, f"{folder}/plink", contigs={}), f"{folder}/genotypes")
+    return loaded.withColumnRenamed("a_id", "variant_id")
+
+
 def consenting_calls(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,12 @@ _ON_CHROMOSOME_1 = f"""(
 
 VCF_REGION_STUDY = results(frequencies(arms(MYOPIA), _ON_CHROMOSOME_1))
 
+PLINK_ROUND_TRIP = f"""
+    SELECT sample_id, variant_id, chrom, bp, ref_allele, alt_allele,
+           if(genotype = '1/1', 'hom', 'het') AS type
+    FROM ({VCF_ROUND_TRIP}) WHERE variant_id IN (SELECT a_id FROM marker_panel)
+"""
+
 CONSENTING_CALLS = """
     SELECT * EXCLUDE (called_at) FROM genotype_calls
     WHERE sample_id NOT IN (SELECT sample_id FROM participants WHERE withdrawn_at IS NOT NULL)

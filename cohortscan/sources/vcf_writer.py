@@ -102,7 +102,7 @@ def _write_files(folder: str, layout: VcfLayout, batches: Batches) -> Batches:
         yield pa.record_batch({"address": [address]})
 
 
-def _locus() -> dict[str, Column]:
+def exported_locus() -> dict[str, Column]:
     """The pieces of an exportable id, whose contig may have underscores of its own."""
     tail = "substring_index(a_id, '_', -3)"
     return {
@@ -133,20 +133,21 @@ def write_vcf(calls: DataFrame, path: str, layout: VcfLayout = VcfLayout()) -> i
     zygosity = F.when(F.max(dosage()) == 2, "1/1").otherwise("0/1")
     cell = F.concat_ws(":", zygosity, greatest("read_depth"), greatest("quality")).alias("cell")
     genotypes = calls.where(is_exportable()).groupBy("sample_id", "a_id").agg(cell)
-    filed = genotypes.withColumns(_locus()).select("sample_id", "cell", *_locus(), batch, shard)
+    locus = exported_locus()
+    filed = genotypes.withColumns(locus).select("sample_id", "cell", *locus, batch, shard)
     # Without a chromosome, a file's heading sorts before its records.
-    headings = calls.where(is_exportable()).withColumns(_locus()).groupBy(batch, shard).agg(
+    headings = calls.where(is_exportable()).withColumns(locus).groupBy(batch, shard).agg(
         F.expr("sort_array(collect_set(sample_id)) AS samples"),
         F.expr("sort_array(collect_set(chrom)) AS contigs"),
     )
     rows = filed.unionByName(headings.withColumn("chrom", F.lit("")), allowMissingColumns=True)
-    records = rows.repartition("batch", "shard").groupBy("batch", "shard", *_locus()).agg(
+    records = rows.repartition("batch", "shard").groupBy("batch", "shard", *locus).agg(
         F.expr(f"concat_ws(char(9), {_OPENING}) AS opening"),
         F.expr("collect_list(struct(sample_id, cell)) AS calls"),
         F.expr("any_value(samples) AS samples"),
         F.expr("any_value(contigs) AS contigs"),
     )
-    ordered = records.sortWithinPartitions("batch", "shard", *_locus())
+    ordered = records.sortWithinPartitions("batch", "shard", *locus)
     named = ordered.withColumn("file", F.format_string("batch-%05d-part-%05d", "batch", "shard"))
     written = named.mapInArrow(partial(_write_files, folder, layout), "address string").count()
     files.publish(f"{folder}/_SUCCESS", "")
