@@ -77,7 +77,7 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {}
     if arguments.cohorts:
         options["cohorts"] = CohortPair(*arguments.cohorts)
-    for name in ("genotypes", "out_dir"):
+    for name in ("genotypes", "other_tables", "out_dir"):
         if value := getattr(arguments, name):
             options[name] = value
     if unused := options.keys() - inspect.signature(job).parameters.keys():
@@ -125,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the biobank folder")
     run.add_argument("--cohorts", nargs=2, metavar=("CASES", "CONTROLS"))
     run.add_argument("--genotypes", help="table name or Parquet path of the calls")
+    run.add_argument("--other-tables", nargs="+", help="further genotype tables open to requests")
     run.add_argument("--out-dir", help="where the job's own files go")
     run.add_argument("--save", help="write the result to this new Parquet folder")
 

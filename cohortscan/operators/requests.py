@@ -1,6 +1,6 @@
 """Study requests: checking them, and running many of them on one scan of the genotypes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,16 @@ from cohortscan.sources.tables import GENOTYPE_TABLE
 DEFAULT_OUT_NAME = "association_results"
 
 
-def validate(requests: DataFrame, catalogue: DataFrame, listings: DataFrame) -> DataFrame:
+def validate(
+    requests: DataFrame,
+    catalogue: DataFrame,
+    listings: DataFrame,
+    other_tables: Collection[str] = (),
+) -> DataFrame:
     """Fill in each request's default options, and add its arm sizes and a ``verdict``.
 
-    The verdict is 'ok', or the first reason why the study can't run. No genotypes are read.
+    The verdict is 'ok', or the first reason why the study can't run. A request may name the default
+    genotype table or one of ``other_tables``. No genotypes are read.
     """
     defaults = {
         "geno_tb": GENOTYPE_TABLE,
@@ -38,7 +44,7 @@ def validate(requests: DataFrame, catalogue: DataFrame, listings: DataFrame) ->
     }
     filled = requests.withColumns(
         {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
-    )
+    ).withColumn("table_known", F.col("geno_tb").isin(GENOTYPE_TABLE, *other_tables))
     sizes = cohort_sizes(listings)
     sources = catalogue.selectExpr("cohort_id", "true", "source_dbs")
     for arm in ("case", "control"):
@@ -47,7 +53,7 @@ def validate(requests: DataFrame, catalogue: DataFrame, listings: DataFrame) ->
         filled = filled.join(sources.toDF(key, f"{arm}_known", f"{arm}_dbs"), key, "left")
     verdict = f"""CASE WHEN test NOT IN {TESTS} THEN 'bad_test'
                        WHEN min_maf NOT BETWEEN 0 AND 0.5D THEN 'bad_min_maf'
-                       WHEN geno_tb != '{GENOTYPE_TABLE}' THEN 'unknown_table'
+                       WHEN NOT table_known THEN 'unknown_table'
                        WHEN case_known IS NULL OR control_known IS NULL THEN 'unknown_cohort'
                        WHEN NOT {same_databases('case_dbs', 'control_dbs')}
                             THEN 'different_databases'

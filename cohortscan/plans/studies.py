@@ -1,8 +1,9 @@
 """Whole case-control studies: from genotype calls and two cohorts to a results CSV."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,13 +275,16 @@ def ingest_qc_study(
     return publish(results.selectExpr(*RESULT_COLUMNS), folder, out_name)
 
 
-def _validated_requests(biobank: Biobank) -> DataFrame:
-    return requests.validate(*map(biobank.table, ("study_requests", "cohorts", "cohort_members")))
+def _validated_requests(biobank: Biobank, other_tables: Collection[str]) -> DataFrame:
+    tables = map(biobank.table, ("study_requests", "cohorts", "cohort_members"))
+    return requests.validate(*tables, other_tables)
 
 
-def study_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_request_validation(
+    spark: SparkSession, data_dir: str, *, other_tables: Collection[str] = ()
+) -> DataFrame:
     """Fill in defaults and check each requested study's options and cohorts."""
-    return _validated_requests(Biobank(spark, data_dir)).select(
+    return _validated_requests(Biobank(spark, data_dir), other_tables).select(
         "request_id", "geno_tb", "min_maf", "firth", "test", "n_cases", "n_controls", "verdict"
     )
 
@@ -290,16 +294,20 @@ def requested_studies(
     data_dir: str,
     *,
     genotypes: str = GENOTYPE_TABLE,
+    other_tables: Collection[str] = (),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run every valid request with its own cohorts and options, all on one scan of the calls.
+    """Run every valid request with its own cohorts and options, on one scan per genotype table.
+
+    Beside the default table, a request's ``geno_tb`` may be one of ``other_tables``, which are
+    found as ``genotypes`` is. Only tables that an accepted request names are scanned.
 
     Each gets a file ``request-<id>-<out_name>.csv``, so equal names don't collide. The table
     ``verdicts`` says why the others were rejected.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "requests")
     out_name = F.substring(to_file_name("out_name"), 1, _LONGEST_OUT_NAME)
-    named = _validated_requests(biobank).withColumn(
+    named = _validated_requests(biobank, other_tables).withColumn(
         "file", F.concat_ws("-", F.lit("request"), "request_id", out_name)
     )
     verdicts = write_table(named, f"{folder}/verdicts")
@@ -307,12 +315,14 @@ def requested_studies(
         log.warning("request %d rejected: %s", request.request_id, request.verdict)
     accepted = verdicts.where("verdict = 'ok'")
 
-    frequencies = requests.request_frequencies(
-        biobank.calls(),
-        biobank.table("cohort_members"),
-        accepted,
-        carry=["file"],
-    )
+    def frequencies_in(table: str) -> DataFrame:
+        source = biobank if table == GENOTYPE_TABLE else Biobank(spark, data_dir, table)
+        own = accepted.where(F.col("geno_tb") == table)
+        listings = biobank.table("cohort_members")
+        return requests.request_frequencies(source.calls(), listings, own, carry=["file"])
+
+    in_use = sorted(request.geno_tb for request in accepted.select("geno_tb").distinct().collect())
+    frequencies = reduce(DataFrame.union, map(frequencies_in, in_use or [GENOTYPE_TABLE]))
     fits = requests.associate_as_requested(frequencies)
     results = write_table(
         fits.selectExpr("request_id", *RESULT_COLUMNS, "file"), f"{folder}/results.parquet"

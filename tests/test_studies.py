@@ -237,6 +237,25 @@ def test_each_accepted_request_gets_its_own_file(spark, awkward, out_dir, caplog
     assert caplog.text.count("rejected") == len(verdicts) - len(accepted) > 0
 
 
+def test_each_request_reads_the_genotype_table_that_it_names(spark, biobank, out_dir):
+    names = [None, "release_two", "not_offered"]
+    folder = biobank(
+        genotype_calls=[(1, "v", "het"), (3, "v", "het")],
+        cohorts=[("ill", "Ill", ["db"]), ("well", "Well", ["db"])],
+        cohort_members=[("ill", 1), ("ill", 2), ("well", 3), ("well", 4)],
+        study_requests=[(n, "ill", "well", name) for n, name in enumerate(names)],
+    )
+    later = Biobank(spark, folder).calls().selectExpr("sample_id", "'w' AS a_id", "'hom' AS type")
+    for name in names[1:]:
+        later.write.parquet(f"{folder}/{name}.parquet")
+    offered = ["release_two", "absent_and_unused"]
+    results = studies.requested_studies(spark, folder, other_tables=offered, out_dir=out_dir)
+    found = results.select("request_id", "variant_id", "freq_cases").collect()
+    assert sorted(map(tuple, found)) == [(0, "v", 0.25), (1, "w", 0.5)]
+    checked = studies.study_request_validation(spark, folder, other_tables=offered)
+    assert [row.verdict for row in sorted(checked.collect())] == ["ok", "ok", "unknown_table"]
+
+
 def test_restart_keeps_finished_chromosomes_and_redoes_half_written_ones(spark, awkward, out_dir):
     first = ResumableStudy(Biobank(spark, awkward), out_dir, MIGRAINE)
     first.advance(units_per_scan=3, max_units=2)
