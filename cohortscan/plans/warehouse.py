@@ -259,8 +259,9 @@ def incremental_allele_counts(
     """Merge each quarter's calls into stored allele counts, and return the store's ledger.
 
     Checksums, for which only changed source files are read, show which quarters up to
-    ``last_release`` are new or have late or corrected calls. Only those are counted, in one scan,
-    and merged in time order. The cohorts' members must not change between runs.
+    ``last_release`` are new or have late or corrected calls. Only those are counted, in one scan
+    of the files that hold them, and merged in time order. The cohorts' members must not change
+    between runs.
 
     A quarter that has left the table is taken to be archived. ``reconcile`` takes such quarters
     back instead, so that the ledger equals a fresh one, and verifies the checksums of all files.
@@ -270,9 +271,9 @@ def incremental_allele_counts(
     require_settings(spark, folder, {"cohorts": list(cohorts), "members": arms.digest})
     store = AlleleCountStore(spark, f"{folder}/allele_counts")
     merged = store.releases()
-    calls = biobank.calls().withColumn("quarter", call_quarter())
     by_quarter = {"quarter": call_quarter()}
-    found = call_checksums(biobank, f"{folder}/sources", by_quarter, recount=reconcile).totals()
+    source = call_checksums(biobank, f"{folder}/sources", by_quarter, recount=reconcile)
+    found = source.totals()
     present = {quarter_name(day): (day, f"{n}:{digest}") for day, n, digest in found.collect()}
     if reconcile:
         present = dict.fromkeys(merged, (None, "0")) | present
@@ -281,7 +282,9 @@ def incremental_allele_counts(
         for release, (quarter, version) in sorted(present.items())
         if merged.get(release) != version and release <= (last_release or release)
     }
-    dosed = dosed_calls(calls.where(within_quarters(due)), "quarter")
+    holding = source.subtotals().where(F.col("quarter").isin([day for day, _ in due.values()]))
+    calls = source.rows_in(biobank.call_files(), holding).where(within_quarters(due))
+    dosed = dosed_calls(calls.withColumns(by_quarter), "quarter")
     counts = materialize(sum_alleles(arms.label(dosed), ["quarter"]))
     for release, (quarter, version) in due.items():
         store.merge(release, version, counts.where(F.col("quarter") == quarter))

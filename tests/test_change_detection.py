@@ -159,6 +159,16 @@ def test_releases_notice_a_corrected_call_without_being_told(source):
     assert source.run(warehouse.incremental_allele_counts) == [("2024Q1", "v", 2, 0, 2, 0)]
 
 
+def test_a_release_opens_only_the_files_that_hold_it(source):
+    source.write("a", [call(1, "v", "het")])
+    source.write("b", [call(4, "v", "het", 5)])
+    source.run(warehouse.incremental_allele_counts)
+    source.ruin("a")
+    source.write("c", [call(2, "v", "hom", 6)])
+    ledger = source.run(warehouse.incremental_allele_counts)
+    assert ledger == [("2024Q1", "v", 1, 0, 1, 0), ("2024Q2", "v", 2, 1, 3, 1)]
+
+
 def test_a_source_without_a_needed_column_is_refused(source):
     pq.write_table(arrow_table("sample_id bigint, a_id string", [(1, "v")]), source.folder / "raw")
     with pytest.raises(ValueError, match="no column type"):
