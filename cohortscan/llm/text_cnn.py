@@ -2,7 +2,11 @@
 
 A word's embedding is the sum of the vectors of its hashed pieces: the word itself and its first few
 bytes, which inflected forms share. Filters of several widths slide over the embeddings, each keeps
-its strongest response anywhere in the text, and a linear layer turns those into log odds.
+its strongest responses anywhere in the text, and a linear layer turns those into log odds.
+
+One maximum can't tell a word that is harmless in passing from the same word used again and again.
+So responses are max-pooled over short stretches, and a text's few strongest stretches are kept in
+order (k-max pooling, Kalchbrenner et al. 2014).
 """
 
 from dataclasses import dataclass
@@ -14,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cohortscan.llm.batches import Words, hash_each, mix, offsets_of, raw_bytes
+from cohortscan.llm.batches import Words, hash_each, mix, offsets_of, raw_bytes, unroll
 
 # Signs that are stripped from both ends of a word.
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„…–—"
 _PREFIX_BYTES = (4, 5, 6, 7)
-# Windows are filtered this many at a time, so a long text needs no more memory than a short one.
-_WINDOWS_AT_ONCE = 1 << 14
+STRETCH_WORDS = 8
+# Stretches are filtered this many at a time, so only the maxima of a long text are held at once.
+_STRETCHES_AT_ONCE = 1 << 11
 _INITIAL_SPREAD = 0.1
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -29,13 +34,15 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 class Architecture:
     """The network's shape, and how it is trained.
 
-    A piece gets a vector if at least ``min_texts`` training texts have it. Training takes ``steps``
-    batches of ``batch_texts``, half of each class, however large the sample is.
+    A piece gets a vector if at least ``min_texts`` training texts have it. Each filter keeps its
+    ``peaks`` strongest stretches, and 1 is plain max pooling. Training takes ``steps`` batches of
+    ``batch_texts``, half of each class, however large the sample is.
     """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 4
     min_texts: int = 3
     steps: int = 300
     batch_texts: int = 16
@@ -86,6 +93,33 @@ def logistic(value: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(value / 2)
 
 
+def _stretches(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts up: the offsets of the stretches among positions, and of texts among stretches."""
+    per_text = -(-np.diff(starts) // STRETCH_WORDS)
+    text, place = unroll(per_text)
+    return np.append(starts[text] + STRETCH_WORDS * place, starts[-1]), offsets_of(per_text)
+
+
+def _positions(edges: np.ndarray) -> np.ndarray:
+    """The positions of each stretch as a column, in which a short one repeats its last."""
+    return np.minimum(edges[:-1] + np.arange(STRETCH_WORDS)[:, None], edges[1:] - 1)
+
+
+def _strongest(maxima: np.ndarray, texts: np.ndarray, peaks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest ``maxima`` and their stretches, by text, rank and filter. They are struck out.
+
+    A text with too few stretches has minus infinity at the remaining ranks.
+    """
+    values, stretches = [], []
+    filters, numbers = np.arange(len(maxima))[:, None], np.arange(texts[-1], dtype=np.int32)
+    for _ in range(peaks):
+        values.append(np.maximum.reduceat(maxima, texts[:-1], axis=1))
+        is_top = maxima == np.repeat(values[-1], np.diff(texts), axis=1)
+        stretches.append(np.maximum.reduceat(is_top * numbers, texts[:-1], axis=1))
+        maxima[filters, stretches[-1]] = -np.inf
+    return np.transpose(values, (2, 0, 1)), np.transpose(stretches, (2, 0, 1))
+
+
 class Network(NamedTuple):
     """The weights.
 
@@ -94,6 +128,7 @@ class Network(NamedTuple):
         vectors: A row for each key, and a last one of zeros.
         filters: Weights by distance from the window's last word, filter and dimension. They are
             zero beyond a filter's width.
+        output: The weights of all filters' strongest stretches, then of their second, and so on.
     """
 
     keys: np.ndarray
@@ -103,6 +138,11 @@ class Network(NamedTuple):
     output: np.ndarray
     offset: np.ndarray
 
+    @property
+    def peaks(self) -> int:
+        """How many stretches of a text each filter keeps."""
+        return len(self.output) // len(self.biases)
+
     def rows_of(self, pieces: np.ndarray) -> np.ndarray:
         """For each word, and then for the blank, the rows of ``vectors`` that add up to it."""
         found = pc.index_in(pa.array(pieces.ravel()), pa.array(self.keys))
@@ -110,24 +150,26 @@ class Network(NamedTuple):
         return np.pad(rows, ((0, 1), (0, 0)), constant_values=len(self.keys))
 
     def responses(self, embeddings: np.ndarray) -> np.ndarray:
-        """Each filter's response to the window that ends at each position."""
-        total = self.filters[0] @ embeddings.T
+        """For each position, each filter's response to the window that ends there."""
+        total = embeddings @ self.filters[0].T
         for lag in range(1, len(self.filters)):
-            total[:, lag:] += self.filters[lag] @ embeddings[:-lag].T
+            total[lag:] += embeddings[:-lag] @ self.filters[lag].T
         return total
 
     def log_odds(self, texts: Encoded) -> np.ndarray:
         """The network's verdict on each whole text."""
         rows, reach = self.rows_of(texts.pieces), len(self.filters) - 1
         table = sum(self.vectors.take(piece, axis=0) for piece in rows.T)
-        pooled = np.full((len(self.biases), len(texts.starts) - 1), -np.inf, np.float32)
-        for low in range(0, len(texts.words), _WINDOWS_AT_ONCE):
-            high, lead = min(low + _WINDOWS_AT_ONCE, len(texts.words)), min(low, reach)
-            responses = self.responses(table.take(texts.words[low - lead : high], axis=0))[:, lead:]
-            met = slice(texts.starts.searchsorted(low + 1) - 1, texts.starts.searchsorted(high))
-            best = np.maximum.reduceat(responses, np.maximum(texts.starts[met] - low, 0), axis=1)
-            pooled[:, met] = np.maximum(pooled[:, met], best)
-        return np.maximum(pooled.T + self.biases, 0).astype(float) @ self.output + self.offset
+        edges, owners = _stretches(texts.starts)
+        maxima = np.empty((len(self.biases), len(edges) - 1), np.float32)
+        for first in range(0, len(edges) - 1, _STRETCHES_AT_ONCE):
+            cuts = edges[first : first + _STRETCHES_AT_ONCE + 1]
+            low, own = max(cuts[0] - reach, 0), slice(first, first + _STRETCHES_AT_ONCE)
+            responses = self.responses(table.take(texts.words[low : cuts[-1]], axis=0))
+            maxima[:, own] = responses.take(_positions(cuts - low), axis=0).max(0).T
+        pooled, _ = _strongest(maxima, owners, self.peaks)
+        active = np.maximum(pooled + self.biases, 0).reshape(-1, len(self.output))
+        return active.astype(float) @ self.output + self.offset
 
 
 class Gradients(NamedTuple):
@@ -146,16 +188,20 @@ def gradients(
 ) -> Gradients:
     """Backpropagate one batch, whose positions have these ``rows`` of vectors.
 
-    Pooling passes a gradient to just one window per text and filter, so that part is cheap.
+    Pooling passes a gradient to just a few windows per text and filter, so that part is cheap.
     """
     embeddings = sum(network.vectors.take(piece, axis=0) for piece in rows.T)
     responses = network.responses(embeddings)
-    peaks = np.array([low + responses[:, low:high].argmax(1) for low, high in pairwise(starts)])
-    active = np.maximum(responses[np.arange(len(responses)), peaks] + network.biases, 0)
+    edges, owners = _stretches(starts)
+    positions = _positions(edges)
+    by_stretch = responses.take(positions, axis=0)
+    pooled, chosen = _strongest(by_stretch.max(0).T.copy(), owners, network.peaks)
+    peaks = positions[by_stretch[:, chosen, np.arange(len(network.biases))].argmax(0), chosen]
+    active = np.maximum(pooled + network.biases, 0).reshape(-1, len(network.output))
     errors = (logistic(active @ network.output + network.offset) - labels) / len(labels)
-    by_peak = errors[:, None] * network.output * (active > 0)
+    by_peak = (errors[:, None] * network.output * (active > 0)).reshape(-1, len(network.biases))
     # Positions before the first text wrap round to the blanks after the last.
-    seen = peaks - np.arange(len(network.filters))[:, None, None]
+    seen = peaks.reshape(by_peak.shape) - np.arange(len(network.filters))[:, None, None]
     by_filter = np.einsum("tf,ltfd->lfd", by_peak, embeddings[seen])
     by_word = np.einsum("tf,lfd->ltfd", by_peak, network.filters)
     touched, place = np.unique(rows[seen], return_inverse=True)
@@ -207,7 +253,9 @@ def _initial_network(
     filters = small(widths.max(), len(widths), design.dimensions)
     filters[:, :, 0] += 1 / widths
     filters[np.arange(widths.max())[:, None] >= widths] = 0
-    biases, output = np.zeros(len(widths), np.float32), np.full(len(widths), 4 / len(widths))
+    biases = np.zeros(len(widths), np.float32)
+    # It starts as plain max pooling, and weaker peaks get weight only where that helps.
+    output = np.repeat(np.arange(design.peaks) == 0, len(widths)) * 4 / len(widths)
     return Network(keys[known], vectors, filters, biases, output, np.array(-2.0))
 
 

@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.llm import text_cnn
 from cohortscan.llm.batches import Batches, slabs
 from cohortscan.llm.corpus import doc_id, whole_text
+from cohortscan.llm.model_files import load_arrays, save_arrays
 from cohortscan.llm.text_cnn import Architecture, Encoded, Network, logistic
 from cohortscan.sources.scratch import materialize
 
@@ -68,9 +69,9 @@ class Model(NamedTuple):
         return np.array([*self.thresholds.values(), self.shared_threshold])[place.to_numpy()]
 
 
-def _texts(docs: DataFrame) -> DataFrame:
+def _inputs(docs: DataFrame) -> list[Column]:
     language = "lang" if "lang" in docs.columns else "NULL"
-    return docs.select(doc_id(), F.expr(f"string({language}) AS lang"), whole_text())
+    return [doc_id(), F.expr(f"string({language}) AS lang"), whole_text()]
 
 
 def _draw_sample(docs: DataFrame, marked: DataFrame, training: Training) -> pa.Table:
@@ -79,7 +80,7 @@ def _draw_sample(docs: DataFrame, marked: DataFrame, training: Training) -> pa.T
         entered.where(f"label = {label}").orderBy("ticket").limit(training.max_per_class)
         for label in (0, 1)
     )
-    found = _texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
+    found = docs.select(_inputs(docs)).join(F.broadcast(clean.union(toxic)), "doc_id")
     once = found.groupBy("ticket", "label").agg(F.expr("max(struct(text, lang)) AS document"))
     sample = materialize(once.selectExpr("ticket", "label", "document.*"))
     sizes = sample.selectExpr("ticket", "label", "octet_length(text) AS size")
@@ -168,6 +169,31 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     return fit(_draw_sample(docs, marked, training), base_rate, training)
 
 
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Write a model with its thresholds to a new file."""
+    calibration = {
+        "base_rate": model.base_rate,
+        "languages": list(model.thresholds),
+        "thresholds": [*model.thresholds.values(), model.shared_threshold],
+    }
+    weights = model.network._asdict() if model.network else {}
+    save_arrays(spark, path, "toxicity", calibration | weights)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The model that ``save_model`` wrote."""
+    arrays = load_arrays(spark, path, "toxicity")
+    network = Network(*map(arrays.get, Network._fields)) if "keys" in arrays else None
+    *own, shared = arrays["thresholds"].tolist()
+    thresholds = dict(zip(arrays["languages"].tolist(), own))
+    return Model(network, float(arrays["base_rate"]), thresholds, shared)
+
+
+def _share(spark: SparkSession, model: Model) -> Broadcast:
+    """Send the model as plain values. The bounds on its sample also bound its size."""
+    return spark.sparkContext.broadcast((model.network and tuple(model.network), *model[1:]))
+
+
 def _score(shared: Broadcast, batches: Batches) -> Batches:
     weights, *calibration = shared.value
     model = Model(weights and Network(*weights), *calibration)
@@ -184,8 +210,22 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     flagged. A null or unknown ``lang`` has the shared threshold, repeated rows get a row each, and
     an empty table gives none.
     """
-    plain = (model.network and tuple(model.network), *model[1:])
-    shared = docs.sparkSession.sparkContext.broadcast(plain)
+    shared = _share(docs.sparkSession, model)
     schema = "doc_id bigint, score double, threshold double"
-    scored = _texts(docs).mapInArrow(partial(_score, shared), schema)
+    scored = docs.select(_inputs(docs)).mapInArrow(partial(_score, shared), schema)
     return scored.selectExpr("*", "score >= threshold AS flagged")
+
+
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows that ``score_documents`` doesn't flag, with all their columns and without a shuffle.
+
+    Each row is judged by its own text, even where ids are null or repeated.
+    """
+    shared = _share(docs.sparkSession, model)
+
+    @F.arrow_udf("boolean")
+    def is_clean(rows: pa.Array) -> pa.Array:
+        scored = pa.concat_batches(list(_score(shared, [pa.RecordBatch.from_struct_array(rows)])))
+        return pc.less(scored["score"], scored["threshold"])
+
+    return docs.where(is_clean(F.struct(*_inputs(docs))))

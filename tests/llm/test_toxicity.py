@@ -5,6 +5,7 @@ The texts, and the words that count as toxic in them, are made up for the tests.
 
 import random
 import zlib
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,12 @@ def example(seed: int) -> tuple[str, int]:
     return (planted(seed, RUDE[seed % 3]) if toxic else prose(seed, 60)), int(toxic)
 
 
-def random_network(texts: Encoded) -> Network:
+def random_network(texts: Encoded, peaks: int) -> Network:
     normal, keys = np.random.default_rng(0).normal, np.unique(texts.pieces)[::2]
     vectors = np.vstack([normal(size=(len(keys), 4)), np.zeros(4)])
     filters = normal(size=(3, 6, 4)) * (np.arange(3)[:, None] < [1, 1, 2, 2, 3, 3])[..., None]
-    return Network(keys, vectors, filters, normal(size=6), normal(size=6) / 20, np.array(0.3))
+    biases, output = normal(size=6), normal(size=6 * peaks) / 20
+    return Network(keys, vectors, filters, biases, output, np.array(0.3))
 
 
 def plain_log_odds(network: Network, text: str) -> float:
@@ -50,7 +52,9 @@ def plain_log_odds(network: Network, text: str) -> float:
         sum(network.filters[lag] @ padded[end - lag] for lag in range(3))
         for end in range(2, len(padded))
     ]
-    return np.maximum(np.max(responses, 0) + network.biases, 0) @ network.output + network.offset
+    maxima = [np.max(stretch, 0) for stretch in batched(responses, text_cnn.STRETCH_WORDS)]
+    ranked = np.maximum(np.sort(maxima, 0)[::-1] + network.biases, 0)
+    return sum(map(np.dot, ranked, network.output.reshape(-1, 6))) + network.offset
 
 
 @pytest.fixture(scope="module")
@@ -61,18 +65,20 @@ def model(spark) -> Model:
     return toxicity.train(documents(spark, docs + docs[:5]), frame(spark, LABELS, labels))
 
 
-def test_the_network_equals_a_plain_convolution_even_on_long_texts():
+@pytest.mark.parametrize("peaks", [1, 3])
+def test_the_network_equals_a_plain_convolution_even_on_long_texts(peaks):
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 20_000), prose(2, 30)]
     encoded = Encoded.of(pa.array(texts), 3)
-    network = random_network(encoded)
+    network = random_network(encoded, peaks)
     expected = [plain_log_odds(network, text) for text in texts]
     np.testing.assert_allclose(network.log_odds(encoded), expected, atol=1e-5)
 
 
-def test_gradients_equal_finite_differences():
-    texts, labels = [prose(seed, 6) for seed in range(4)], np.array([0, 1, 1, 0])
+@pytest.mark.parametrize("peaks, n_words", [(1, 6), (3, 6), (3, 40)])
+def test_gradients_equal_finite_differences(peaks, n_words):
+    texts, labels = [prose(seed, n_words) for seed in range(4)], np.array([0, 1, 1, 0])
     encoded = Encoded.of(pa.array(texts), 3)
-    network = random_network(encoded)
+    network = random_network(encoded, peaks)
 
     def loss(changed: Network) -> float:
         log_odds = np.array([plain_log_odds(changed, text) for text in texts])
@@ -96,6 +102,28 @@ def test_wide_filters_learn_what_only_the_order_of_words_tells():
     assert ((network.log_odds(encoded)[400:] > 0) == labels[400:]).mean() > 0.95
 
 
+def accuracy_on_repeated_use(peaks: int, one_in: int) -> float:
+    """Toxic texts use a word three times, and one in so many clean texts uses it once."""
+    labels, texts = np.arange(600) % 2, []
+    for n, toxic in enumerate(labels):
+        opening = planted(n, "snorfle", 20) if toxic or n % one_in == 0 else prose(n, 21)
+        texts.append([" ", " x y snorfle y x "][toxic].join([opening, *[prose(n + 600, 20)] * 2]))
+    encoded = Encoded.of(pa.array(texts), 3)
+    design = Architecture(widths=(1,), peaks=peaks, min_texts=250, word_dropout=0)
+    network = text_cnn.fit(encoded.take(range(400)), labels[:400], design)
+    return ((network.log_odds(encoded)[400:] > 0) == labels[400:]).mean()
+
+
+def test_several_peaks_tell_a_word_in_passing_from_its_repeated_use():
+    assert accuracy_on_repeated_use(1, one_in=3) < 0.85
+    assert accuracy_on_repeated_use(4, one_in=3) > 0.95
+
+
+@pytest.mark.xfail(reason="training starts from the words that toxic texts have more often")
+def test_repeated_use_of_a_word_that_every_text_has():
+    assert accuracy_on_repeated_use(4, one_in=1) > 0.95
+
+
 def test_held_out_texts_and_one_word_at_the_end_of_a_long_one(spark, model):
     texts, marks = zip(*map(example, range(1000, 1100)))
     texts, marks = [*texts, LONG_TEXT, f"{LONG_TEXT} “GRUMPKINS!”"], [*marks, 0, 1]
@@ -122,6 +150,24 @@ def test_each_language_has_its_threshold_and_a_tie_is_flagged(spark, model):
     assert [row[2:] for row in rows_of(scored)] == expected
 
 
+def test_toxic_rows_are_dropped_by_their_own_text_and_others_keep_their_columns(spark, model):
+    clean = [*ODD_TEXTS, LONG_TEXT]
+    docs = documents(spark, [(n, text) for n in (7, 7, None) for text in [*clean, example(0)[0]]])
+    kept = toxicity.drop_toxic(docs, model)
+    assert rows_of(kept) == [row for row in rows_of(docs) if row[1] in clean]
+    assert toxicity.drop_toxic(docs.limit(0), model).count() == 0
+
+
+def test_a_saved_model_gives_the_same_verdicts(spark, model, out_dir):
+    texts = pa.array([example(seed)[0] for seed in range(8)])
+    for number, original in enumerate([model, Model(None, 0.25, {}, 0.5)]):
+        toxicity.save_model(spark, original, path := f"{out_dir}/{number}.npz")
+        loaded = toxicity.load_model(spark, path)
+        assert loaded[1:] == original[1:] and (loaded.scores(texts) == original.scores(texts)).all()
+    with pytest.raises(FileExistsError):
+        toxicity.save_model(spark, model, path)
+
+
 def test_the_cut_has_the_best_f_score_of_all():
     generator = np.random.default_rng(0)
     labels = generator.integers(0, 2, 200)
