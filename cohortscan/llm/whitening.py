@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscan.llm.batches import Batches, list_lengths, offsets_of
 from cohortscan.llm.bidiagonal import leading_singular_vectors
+from cohortscan.llm.model_files import load_arrays, save_arrays
 from cohortscan.sources.scratch import materialize
 
 _ENTRIES_AT_ONCE = 1 << 20
@@ -124,6 +125,17 @@ def fit_whitening(
     return Whitening(n, mean, components, singular / np.sqrt(n), squares / n)
 
 
+def save_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Write a fit to a new file. Vectors compare only if the same fit has whitened them."""
+    save_arrays(spark, path, "whitening", whitening._asdict())
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that ``save_whitening`` wrote."""
+    stored = Whitening(**load_arrays(spark, path, "whitening"))
+    return stored._replace(n=int(stored.n), variance=float(stored.variance))
+
+
 def whitened(whitening: Whitening, column: str = "embedding") -> Column:
     """A vector's whitened coordinates, or null where it could have taken no part in the fit."""
     width, count = whitening.components.shape

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cohortscan.llm import jobs
+from cohortscan.llm import jobs, toxicity, whitening
 from cohortscan.llm.bidiagonal import bidiagonalise, leading_singular_vectors
 from cohortscan.llm.whitening import fit_whitening, identity_error, whitened
 from tests.llm.samples import with_clashes
@@ -87,6 +87,14 @@ def test_odd_rows_take_no_part_and_a_large_offset_costs_nothing(spark):
     np.testing.assert_allclose(covariance, np.eye(3), atol=1e-12)
 
 
+def test_a_saved_fit_comes_back_whole_and_is_no_other_kind_of_model(spark, out_dir):
+    fit = whitening.Whitening(9, np.arange(3.0), np.eye(3)[:, :2], np.array([2, 0.1]), 4.5)
+    whitening.save_whitening(spark, fit, path := f"{out_dir}/fit.npz")
+    np.testing.assert_equal(whitening.load_whitening(spark, path), fit)
+    with pytest.raises(ValueError, match="doesn't hold a toxicity model"):
+        toxicity.load_model(spark, path)
+
+
 @pytest.mark.parametrize(
     "vectors, n_rows",
     [([], 0), (UNUSABLE[:5], 0), ([[0.1, 0.7]] * 3, 0), ([[0, 0, 1], [1, 1, 0], [1e30, 0, 0]], 2)],
