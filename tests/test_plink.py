@@ -31,7 +31,7 @@ def random_fileset(prefix: Path, n_samples: int) -> list[tuple]:
                 calls.append((f"{prefix.name}{sample}", f"{chrom}_{bp}_{'C' * bp}_T", kind))
         bed += bits.to_bytes((n_samples + 3) // 4, "little")
     fam = "".join(f"family {prefix.name}{n} 0 0 0 -9\n" for n in range(n_samples))
-    for suffix, content in {".bed": bed, ".bim": bim.strip().encode(), ".fam": fam.encode()}.items():
+    for suffix, content in (".bed", bed), (".bim", bim.strip().encode()), (".fam", fam.encode()):
         prefix.with_suffix(suffix).write_bytes(content)
     return calls
 
