@@ -86,24 +86,27 @@ def lookup_join(
     """Join a large table, whose keys may be hot, to one with few rows per key.
 
     The lookup is measured first, unless its ``memory_size`` is passed in. If it fits, it is
-    broadcast and the facts don't move. Otherwise an 'inner' or 'left' join shuffles both sides and
-    salts the hot keys, while a 'left_semi' or 'left_anti' one is a ``screened_join``.
+    broadcast and the facts don't move. Otherwise an 'inner', 'left_semi' or 'left_anti' join is a
+    ``screened_join``. A 'left' one, in which most facts tend to match, is a ``salted_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(lookup, measure(lookup) if size is None else size):
         return facts.join(F.broadcast(lookup), keys, how)
-    if how in ("left_semi", "left_anti"):
+    if how in ("inner", "left_semi", "left_anti"):
         return screened_join(facts, lookup, keys, how)
     return salted_join(facts, lookup, keys, how)
 
 
 def screened_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A 'left_semi' or 'left_anti' join that shuffles only the facts that may have a match.
+    """A join that shuffles only the facts that may have a match.
 
     A Bloom filter within the broadcast limit settles the others where they lie, and those that pass
     it are checked exactly. The filter can hold some forty times the keys that a broadcast could.
-    Beyond that, all facts are checked.
+    Beyond that, all facts are checked. A 'left' or 'left_anti' join scans the facts once more than
+    an 'inner' or 'left_semi' one, for those that stay in place.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a screened join can't be {how!r}")
     common = facts.select(*keys).union(lookup.select(*keys)).dtypes
     typed = [f"CAST(`{name}` AS {kind})" for name, kind in common]
     lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in typed))
@@ -112,7 +115,9 @@ def screened_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str
         return salted_join(facts, lookup, keys, how)
     maybe, absent = screen.split(facts)
     checked = salted_join(maybe, lookup, keys, how)
-    return checked.unionByName(absent) if how == "left_anti" else checked
+    if how in ("inner", "left_semi"):
+        return checked
+    return checked.unionByName(absent, allowMissingColumns=True)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

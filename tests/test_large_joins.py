@@ -1,4 +1,4 @@
-"""Semi- and anti-joins beyond the broadcast limit: the same rows, with few or none moved."""
+"""Joins beyond the broadcast limit: the same rows, with few or none moved."""
 
 import pytest
 
@@ -35,6 +35,25 @@ def test_a_screened_join_shuffles_little_more_than_the_matches(facts, lookup, ho
     assert shuffled_rows(joined) < lookup.count() + 2000 + N_FACTS / 100
 
 
+@pytest.mark.parametrize("join, how", [(joins.lookup_join, "inner"), (joins.screened_join, "left")])
+def test_looking_up_values_moves_only_the_facts_that_have_one(facts, lookup, join, how):
+    valued = lookup.selectExpr("key", "array(key, NULL) AS value")
+    joined = join(facts, valued, ["key"], how)
+    assert rows_of(joined) == rows_of(facts.join(valued, "key", how))
+    assert shuffled_rows(joined) < lookup.count() + 2000 + N_FACTS / 100
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_keys_that_are_equal_but_spelled_apart_pass_the_screen(spark, how):
+    values = ["-0.0", "0.0", "NaN", "1.5", "2.5", None]
+    pairs = frame(spark, "name string, b int", [(a, b) for a in values for b in (1, None)])
+    left = pairs.selectExpr("name", "float(name) AS a", "b")
+    right = pairs.where("name NOT IN ('-0.0', '2.5')").selectExpr("double(name) a", "bigint(b) b")
+    keys = ["a", "b"]
+    found, plain = joins.screened_join(left, right, keys, how), left.join(right, keys, how)
+    assert found.dtypes == plain.dtypes and rows_of(found.drop("a")) == rows_of(plain.drop("a"))
+
+
 def test_a_filter_keeps_to_its_size_and_never_loses_a_key(spark):
     keys = spark.range(20_000).selectExpr("string(id) AS a", "struct(id % 7, NULL AS gap) AS b")
     keys = keys.withColumn("b", keys["b"].cast("struct<x: int, y: int>"))
