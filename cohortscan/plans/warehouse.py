@@ -126,7 +126,7 @@ def _follow_source(store: FileTotals, biobank: Biobank, summarise: Callable, rec
         # This raises if a needed column is absent. Later runs open no file that hasn't changed.
         biobank.genotypes()
     changes = store.refresh(biobank.genotype_path(), biobank.call_files, summarise, recount)
-    log.info("source files since the last run: %s", changes)
+    log.info("at version %d; source files since the last run: %s", store.version(), changes)
 
 
 def call_checksums(
@@ -151,12 +151,55 @@ def call_checksums(
     return checksums
 
 
+def _beside_earlier(
+    store: FileTotals, version: int, keys: list[str], sums: Sequence[str]
+) -> DataFrame:
+    """Each key's ``old_`` sums, from a version or else from nothing, and its ``new_`` ones."""
+    earlier = store.totals(version) if version else store.totals().limit(0)
+    old, new = ([f"{age}_{name}" for name in sums] for age in ("old", "new"))
+    both = earlier.toDF(*keys, *old).unionByName(
+        store.totals().toDF(*keys, *new), allowMissingColumns=True
+    )
+    return both.fillna(0, old + new).groupBy(*keys).agg(*(F.sum(x).alias(x) for x in old + new))
+
+
+def delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    genotypes: str = GENOTYPE_TABLE,
+    since: int | None = None,
+    recount: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Tell which sequencing runs were added, edited or deleted in the genotype files.
+
+    Returns each run's ``old_calls`` and ``new_calls`` and that ``outcome``, or 'unchanged'. It
+    compares with the last audit in ``out_dir``, or with version ``since``, and reads only changed
+    files. A run's checksum covers every column but not where its calls lie, so files that were
+    merged, split or sorted leave their runs unchanged.
+    """
+    folder = f"{output_folder(spark, out_dir, 'audit')}/run_checksums"
+    since = FileTotals(spark, folder, _RUN).version() if since is None else since
+    # A hash skips nulls, and would otherwise miss a number that moves to the next column.
+    covered = ["type", "called_at", "read_depth", "read_depth IS NULL", "quality"]
+    by_run = {name: F.col(name) for name in _RUN}
+    store = call_checksums(Biobank(spark, data_dir, genotypes), folder, by_run, covered, recount)
+    return _beside_earlier(store, since, _RUN, ["calls", "checksum"]).selectExpr(
+        "* EXCEPT (old_checksum, new_checksum)",
+        """CASE WHEN old_calls = 0 THEN 'added' WHEN new_calls = 0 THEN 'deleted'
+                WHEN old_calls != new_calls OR old_checksum != new_checksum THEN 'edited'
+                ELSE 'unchanged' END AS outcome""",
+    )
+
+
 def refresh_allele_counts(
     spark: SparkSession,
     data_dir: str,
     *,
     cohorts: CohortPair = MYOPIA,
     genotypes: str = GENOTYPE_TABLE,
+    since: int | None = None,
     recount: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -164,7 +207,8 @@ def refresh_allele_counts(
 
     Only added and edited files are read, unless ``recount`` asks for all, and the counts then equal
     fresh ones. Returns each variant's counts before and after, and its ``outcome``: 'inserted',
-    'deleted', 'updated' or 'unchanged'. The cohorts' members must not change between runs.
+    'deleted', 'updated' or 'unchanged'. With ``since``, the counts before are those of that version
+    of the store. The cohorts' members must not change between runs.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
@@ -174,13 +218,9 @@ def refresh_allele_counts(
     def count(calls: DataFrame) -> DataFrame:
         return sum_alleles(arms.label(dosed_calls(calls, "file_id")), ["file_id"])
 
-    def stored(age: str) -> DataFrame:
-        return store.totals().toDF("variant_id", *(f"{age}_{arm}" for arm in _ARMS))
-
-    old = stored("old") if store.exist() else None
+    since = store.version() if since is None else since
     _follow_source(store, biobank, count, recount)
-    old = stored("old").limit(0) if old is None else old
-    return old.join(stored("new"), "variant_id", "full").fillna(0).selectExpr(
+    return _beside_earlier(store, since, ["variant_id"], _ARMS).selectExpr(
         "*",
         """CASE WHEN old_cases + old_controls = 0 THEN 'inserted'
                 WHEN new_cases + new_controls = 0 THEN 'deleted'

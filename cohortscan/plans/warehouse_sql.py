@@ -65,3 +65,8 @@ REFRESH_ALLELE_COUNTS = f"""
            alleles_cases AS new_cases, alleles_controls AS new_controls, 'inserted' AS outcome
     FROM {frequencies(arms(MYOPIA), arms_carrying="> 0")}
 """
+
+DELIVERY_AUDIT = """
+    SELECT sample_id, run_id, 0::BIGINT AS old_calls, count(*) AS new_calls, 'added' AS outcome
+    FROM genotype_calls GROUP BY sample_id, run_id
+"""

@@ -2,11 +2,14 @@
 
 A manifest lists the files that the sums cover, with their size and modification time. Comparing it
 with the folder shows what was added, edited or deleted. Each file's own subtotals are kept, so its
-share can be taken back after the file itself is gone.
+share can be taken back after the file itself is gone. Every refresh that stores anything is a
+numbered version, whose totals and list of changed files stay readable.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import write_table
 
+log = logging.getLogger(__name__)
+
+_TRIES = 3
 _FILE_ID = "xxhash64(_metadata.file_path)"
 _MANIFEST = "path string, file_id bigint, size bigint, modified timestamp, counted_in string"
 
@@ -27,6 +33,10 @@ class Changes(NamedTuple):
     deleted: int = 0
 
 
+class SourceChanged(RuntimeError):
+    """A file was edited or deleted while it was being counted. Nothing has been stored."""
+
+
 def checksum(*values: str) -> str:
     """SQL for a sum of hashes. It changes with any row, and adds up over any split of the rows."""
     return f"sum(CAST(xxhash64({', '.join(values)}) AS decimal(28)))"
@@ -65,23 +75,47 @@ class FileTotals:
         folder = f"{self._folder}/commits"
         return self._files.names(folder) if self._files.exists(folder) else []
 
-    def _current(self, table: str) -> DataFrame:
-        commit = json.loads(self._files.read_text(f"{self._folder}/commits/{self._commits()[-1]}"))
-        return self._spark.read.parquet(f"{self._folder}/{commit['folder']}/{table}")
+    def _commit(self, name: str) -> dict:
+        return json.loads(self._files.read_text(f"{self._folder}/commits/{name}"))
+
+    def _home(self, table: str, version: int | None = None) -> str:
+        """The folder with a version's table. A commit names an earlier one for what it left."""
+        names = self._commits()
+        version = len(names) if version is None else version
+        if not 1 <= version <= len(names):
+            raise ValueError(f"{self._folder} has {len(names)} versions, so no version {version}")
+        commit = self._commit(names[version - 1])
+        return commit.get(table, commit["folder"])
+
+    def _stored(self, table: str, version: int | None = None) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/{self._home(table, version)}/{table}")
+
+    def version(self) -> int:
+        """The number of the latest version, counted from 1, or 0 before the first refresh."""
+        return len(self._commits())
 
     def exist(self) -> bool:
         """Whether there has been a refresh."""
-        return bool(self._commits())
+        return self.version() > 0
 
     def manifest(self) -> DataFrame:
         """The files that the totals cover."""
         if self.exist():
-            return self._current("manifest")
+            return self._stored("manifest")
         return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{_MANIFEST}>>))")
 
-    def totals(self) -> DataFrame:
-        """The keys and their sums. A key whose sums are all zero has no row."""
-        return self._current("totals")
+    def totals(self, version: int | None = None) -> DataFrame:
+        """The keys and their sums, now or in an earlier version. Keys that sum to 0 have no row."""
+        return self._stored("totals", version)
+
+    def history(self) -> DataFrame:
+        """The ``path`` and ``change`` of every file that some ``version`` had to read or drop."""
+        homes = [self._commit(name)["folder"] for name in self._commits()]
+        logs = (f"{self._folder}/{home}/changes" for home in homes)
+        listed = self._spark.read.schema(f"{_MANIFEST}, change string").parquet(*logs)
+        home = F.expr("split_part(_metadata.file_path, '/', -3)")
+        version = F.find_in_set(home, F.lit(",".join(homes))).alias("version")
+        return listed.select(version, "path", "change", "size", "modified").dropna(subset="change")
 
     def subtotals(self, files: DataFrame | None = None) -> DataFrame:
         """The sums by ``file_id``, for some rows of the manifest or for all."""
@@ -89,7 +123,7 @@ class FileTotals:
         homes = files.groupBy("counted_in").agg(F.expr("concat_ws('L, ', collect_list(file_id))"))
         held = dict(homes.collect())
         tests = (f"counted_in = '{name}' AND file_id IN ({ids}L)" for name, ids in held.items())
-        reader = self._spark.read.schema(self._current("subtotals").schema)
+        reader = self._spark.read.schema(self._stored("subtotals").schema)
         rows = reader.parquet(*(f"{self._folder}/{name}/subtotals" for name in held))
         return rows.where(" OR ".join(["false", *tests])).drop("counted_in")
 
@@ -110,6 +144,62 @@ class FileTotals:
         both = list_files(self._spark, source).join(old, ["path", "file_id"], "full")
         return both.selectExpr("* EXCEPT (was)", change)
 
+    def _require_settled(self, source: str, counted: DataFrame) -> None:
+        """The manifest may vouch only for files that are still as they were before the scan."""
+        now = list_files(self._spark, source)
+        if moving := counted.join(now, now.columns, "left_anti").first():
+            raise SourceChanged(f"{moving.path} changed while it was being counted")
+
+    def _prepare(
+        self, path: str, source: str, count: Callable[[DataFrame], DataFrame], recount: bool
+    ) -> dict | None:
+        """Write the next version to ``path`` and return its commit, or None if none is needed."""
+        name = path.rpartition("/")[2]
+        files = write_table(self._compare(source, recount), f"{path}/changes")
+        changes = Changes(**dict(files.groupBy("change").count().dropna().collect()))
+        if self.exist() and not any(changes):
+            return None
+
+        due = files.where("change IN ('added', 'edited')")
+        counted = count(due).withColumn("counted_in", F.lit(name)).sortWithinPartitions("file_id")
+        try:
+            terms = write_table(counted, f"{path}/subtotals").drop("counted_in")
+        finally:
+            # A file that vanishes can also fail the scan, and is then the error to report.
+            self._require_settled(source, due)
+        commit = {"folder": name} | changes._asdict()
+        if self.exist():
+            by_file = ["file_id", *self._keys]
+            outdated = self.subtotals(files.where("change IN ('edited', 'deleted')"))
+            negated = {name: -F.col(name) for name in outdated.columns if name not in by_file}
+            terms = terms.unionByName(outdated.withColumns(negated))
+            if changes.edited == sum(changes) and self._added_up(terms, by_file).isEmpty():
+                if due.join(self.manifest(), ["path", "size", "modified"], "left_anti").isEmpty():
+                    return None
+                commit = {"folder": name, "totals": self._home("totals")} | Changes()._asdict()
+            terms = terms.unionByName(self.totals(), allowMissingColumns=True)
+
+        if "totals" not in commit:
+            self._added_up(terms, self._keys).write.parquet(f"{path}/totals")
+        home = F.expr(f"IF(change IS NULL, counted_in, '{name}')")
+        present = files.where("size IS NOT NULL").withColumn("counted_in", home)
+        present.drop("change").write.parquet(f"{path}/manifest")
+        return commit
+
+    def _try_version(self, prepare: Callable[[str], dict | None]) -> Changes:
+        """Commit what ``prepare`` writes. If it raises or has no commit, its folder goes again."""
+        number, folder = self.version(), self._files.new_folder(self._folder, "refresh")
+        commit = None
+        try:
+            commit = prepare(folder.path)
+        finally:
+            if commit is None:
+                folder.remove()
+        if commit is None:
+            return Changes()
+        self._files.publish(f"{self._folder}/commits/{number:08d}.json", json.dumps(commit))
+        return Changes(*map(commit.get, Changes._fields))
+
     def refresh(
         self,
         source: str,
@@ -120,35 +210,22 @@ class FileTotals:
         """Bring the totals in line with the files at ``source``, which ``scan`` reads.
 
         ``summarise`` gets the rows of added and edited files, with their ``file_id``, and returns
-        exact sums per file and key. If files were only touched, nothing is stored. An edit that
-        keeps a file's size and its modification time shows only with ``recount``, which reads all.
+        exact sums per file and key. If files were only touched, the totals stay and the manifest
+        notes their new times. An edit that keeps a file's size and its modification time shows only
+        with ``recount``, which reads all.
+
+        A file that arrives meanwhile waits for the next refresh. If one changes while it is being
+        counted, the refresh starts over, and after a few tries raises ``SourceChanged``. If another
+        refresh has committed meanwhile, this one raises ``FileExistsError`` and doesn't count.
         """
-        folder = self._files.new_folder(self._folder, "refresh")
-        name = folder.path.rpartition("/")[2]
-        files = write_table(self._compare(source, recount), f"{folder.path}/changes")
-        changes = Changes(**dict(files.groupBy("change").count().dropna().collect()))
-        if self.exist() and not any(changes):
-            folder.remove()
-            return changes
 
-        fresh = self.rows_in(scan(), files.where("change IN ('added', 'edited')"))
-        counted = summarise(fresh.selectExpr("*", f"{_FILE_ID} AS file_id"))
-        counted = counted.withColumn("counted_in", F.lit(name)).sortWithinPartitions("file_id")
-        terms = write_table(counted, f"{folder.path}/subtotals").drop("counted_in")
-        if self.exist():
-            by_file, totals = ["file_id", *self._keys], self.totals()
-            outdated = self.subtotals(files.where("change IN ('edited', 'deleted')"))
-            negated = {name: -F.col(name) for name in outdated.columns if name not in by_file}
-            terms = terms.unionByName(outdated.withColumns(negated))
-            if changes.edited == sum(changes) and self._added_up(terms, by_file).isEmpty():
-                folder.remove()
-                return Changes()
-            terms = terms.unionByName(totals, allowMissingColumns=True)
+        def count(files: DataFrame) -> DataFrame:
+            return summarise(self.rows_in(scan(), files).selectExpr("*", f"{_FILE_ID} AS file_id"))
 
-        self._added_up(terms, self._keys).write.parquet(f"{folder.path}/totals")
-        home = F.expr(f"IF(change IS NULL, counted_in, '{name}')")
-        present = files.where("size IS NOT NULL").withColumn("counted_in", home)
-        present.drop("change").write.parquet(f"{folder.path}/manifest")
-        commit = json.dumps({"folder": name} | changes._asdict())
-        self._files.publish(f"{self._folder}/commits/{len(self._commits()):08d}.json", commit)
-        return changes
+        prepare = partial(self._prepare, source=source, count=count, recount=recount)
+        for _ in range(_TRIES - 1):
+            try:
+                return self._try_version(prepare)
+            except SourceChanged as error:
+                log.warning("starting over: %s", error)
+        return self._try_version(prepare)

@@ -12,7 +12,7 @@ import pytest
 from cohortscan.plans import warehouse
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.files import Files
-from cohortscan.sources.manifest import Changes, FileTotals
+from cohortscan.sources.manifest import Changes, FileTotals, SourceChanged
 from cohortscan.sources.tables import SCHEMAS
 from tests.support import arrow_table, rows_of, utc
 
@@ -181,3 +181,84 @@ def test_a_catalog_table_is_followed_through_a_new_load(spark, biobank, out_dir)
         warehouse.genotype_ingest(spark, folder, table="watched")
         found = warehouse.refresh_allele_counts(spark, folder, genotypes="watched", out_dir=out_dir)
     assert rows_of(found) == [("1_5_A_G", 1, 0, 2, 0, "updated")]
+
+
+class RowCount(FileTotals):
+    """The number of a source's rows, with a hook that runs once the files have been listed."""
+
+    def __init__(self, source: Source):
+        super().__init__(source.spark, str(source.out_dir), [])
+        self.reader, self.path = source.spark.read.schema("sample_id bigint"), str(source.folder)
+
+    def follow(self, meanwhile=lambda: None, planned: bool = False, **options) -> Changes:
+        def scan():
+            early = self.reader.parquet(self.path)
+            meanwhile()
+            return early if planned else self.reader.parquet(self.path)
+
+        return self.refresh(self.path, scan, lambda own: own.groupBy("file_id").count(), **options)
+
+
+def test_a_touched_file_is_read_once_and_every_version_stays_readable(source):
+    store = RowCount(source)
+    assert store.history().count() == 0
+    source.write("a", [(1,)])
+    source.write("b", [(1,)] * 2)
+    store.follow()
+    assert store.follow(recount=True) == Changes() and store.version() == 1
+    os.utime(source.folder / "a", (1e9, 1e9))
+    assert store.follow() == Changes()
+    source.ruin("a")
+    source.delete("b")
+    assert store.follow() == Changes(deleted=1)
+    assert [store.totals(version).first()[0] for version in (1, 2, 3)] == [3, 3, 1]
+    log = [(version, path[-1], change) for version, path, change, *_ in rows_of(store.history())]
+    assert log == [(1, "a", "added"), (1, "b", "added"), (2, "a", "edited"), (3, "b", "deleted")]
+    with pytest.raises(ValueError, match="no version 4"):
+        store.totals(4)
+
+
+@pytest.mark.parametrize("planned", [False, True])
+def test_a_file_that_is_away_during_the_scan_counts_when_it_is_back(source, tmp_path, planned):
+    store, home, away = RowCount(source), source.folder / "b", tmp_path / "away"
+    source.write("a", [(1,)])
+    source.write("b", [(1,)] * 2)
+    assert store.follow(lambda: home.exists() and home.rename(away), planned) == Changes(added=1)
+    away.rename(home)
+    assert store.follow(lambda: source.write("late", [(1,)] * 4)) == Changes(added=1)
+    assert rows_of(store.totals()) == [(3,)]
+
+
+def test_a_file_that_never_settles_leaves_nothing_stored(source):
+    store = RowCount(source)
+    source.write("a", [(1,)])
+    with pytest.raises(SourceChanged):
+        store.follow(lambda: source.write("a", source.held["a"] * 2))
+    assert not store.exist() and not list(source.out_dir.iterdir())
+
+
+def test_a_refresh_that_is_overtaken_does_not_count_a_file_twice(source):
+    store = RowCount(source)
+    source.write("a", [(1,)])
+    with pytest.raises(FileExistsError):
+        store.follow(RowCount(source).follow)
+    assert rows_of(store.totals()) == [(1,)]
+
+
+def test_the_audit_finds_changed_runs_however_the_files_were_rearranged(source):
+    audit = partial(source.run, warehouse.delivery_audit)
+    stays = [(1, "v", "het"), (1, "v", "het"), (1, None, None)]
+    source.write("a", [*stays[:2], (2, "v", "het", 9, None, 2), call(3, "v", "hom")])
+    source.write("b", stays[2:])
+    audit()
+    source.delete("a")
+    source.write("b", [(2, "v", "het", None, 9, 2), *stays[::-1], call(4, "w", "het")])
+    expected = [
+        (1, None, 3, 3, "unchanged"),
+        (2, 2, 1, 1, "edited"),
+        (3, 3, 1, 0, "deleted"),
+        (4, 4, 0, 1, "added"),
+    ]
+    assert audit() == expected
+    source.ruin("b")
+    assert [row[-1] for row in audit()] == ["unchanged"] * 3 and audit(since=1) == expected
