@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    # Launching the JVM forks, which stops OpenBLAS's threads. A large product restarts them, but
+    # an LU factorisation that comes first waits for them forever.
+    np.ones((512, 512)) @ np.ones((512, 512))
     yield session
     session.stop()
 
