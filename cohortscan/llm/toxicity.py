@@ -2,7 +2,8 @@
 
 The network is fitted on a bounded sample of labelled documents and then applied to every document
 without a shuffle. A score rests on the text alone. The language only picks the threshold at which a
-text is flagged, since a model is surer of the languages in which it has seen more examples.
+text is flagged, since a model is surer of the languages in which it has seen more examples. The
+thresholds rest on all labelled documents, so a language that the sample missed still gets its own.
 """
 
 from dataclasses import dataclass
@@ -21,10 +22,14 @@ from cohortscan.llm.batches import Batches, slabs
 from cohortscan.llm.corpus import doc_id, whole_text
 from cohortscan.llm.model_files import load_arrays, save_arrays
 from cohortscan.llm.text_cnn import Architecture, Encoded, Network, logistic
-from cohortscan.sources.scratch import materialize
+from cohortscan.operators.joins import fetch_few
+from cohortscan.operators.row_masks import join_in_place
+from cohortscan.sources.scratch import ScratchScope, materialize
 
 _EVEN = 0.5
 _NEWTON_STEPS = 50
+# Thresholds are chosen among levels of log odds, so many to a unit and up to this far from 0.
+_LEVELS_PER_UNIT, _MOST_LOG_ODDS = 64, 32
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,9 @@ class Training:
     label, drawn by a hash of the id. Texts are used whole, so the longest go if not all fit.
 
     Scores and thresholds are calibrated on verdicts that networks gave to texts they had not seen,
-    in as many ``folds``. A threshold is the one with the best F-score, in which recall counts
-    ``recall_weight`` times as much as precision. A language needs ``min_per_language`` sampled
-    texts of each label for its own; the others share one.
+    for which the sample is split into ``folds``. A threshold is the one with the best F-score over
+    all labelled documents, in which recall counts ``recall_weight`` times as much as precision. A
+    language needs ``min_per_language`` texts of each label for its own; the others share one.
     """
 
     max_per_class: int = 3000
@@ -81,8 +86,8 @@ def _draw_sample(docs: DataFrame, marked: DataFrame, training: Training) -> pa.T
         for label in (0, 1)
     )
     found = docs.select(_inputs(docs)).join(F.broadcast(clean.union(toxic)), "doc_id")
-    once = found.groupBy("ticket", "label").agg(F.expr("max(struct(text, lang)) AS document"))
-    sample = materialize(once.selectExpr("ticket", "label", "document.*"))
+    once = found.groupBy("ticket", "doc_id", "label").agg(F.expr("max(text) AS text"))
+    sample = materialize(once)
     sizes = sample.selectExpr("ticket", "label", "octet_length(text) AS size")
     so_far = "sum(size) OVER (PARTITION BY label ORDER BY size, ticket) AS bytes"
     fitting = sizes.selectExpr("ticket", so_far).where(f"bytes <= {training.max_bytes_per_class}")
@@ -129,12 +134,17 @@ def best_cut(
     return (levels[lowest] + levels[lowest - 1]) / 2 if lowest else -np.inf
 
 
-def fit(sample: pa.Table, base_rate: float, training: Training = Training()) -> Model:
-    """Fit ``text``, ``label`` and ``lang``, drawn from a corpus with that share of label 1."""
+def fit(
+    sample: pa.Table, base_rate: float, training: Training = Training()
+) -> tuple[Model, np.ndarray]:
+    """Fit ``text`` and ``label``, drawn from a corpus with that share of label 1.
+
+    Returns a model that flags from even odds on, and each text's score from when it was held out.
+    """
     labels = sample["label"].to_numpy()
     sizes = np.bincount(labels, minlength=2)
     if sizes.min() < 2:
-        return Model(None, base_rate, {}, _EVEN)
+        return Model(None, base_rate, {}, _EVEN), np.full(len(labels), base_rate)
     texts = Encoded.of(sample["text"].combine_chunks(), max(training.architecture.widths))
     weights = (len(labels) * np.array([1 - base_rate, base_rate]) / sizes)[labels]
     unseen = _unseen_log_odds(texts, labels, training)
@@ -143,17 +153,42 @@ def fit(sample: pa.Table, base_rate: float, training: Training = Training()) ->
     network = network._replace(
         output=slope * network.output, offset=slope * network.offset + intercept
     )
+    return Model(network, base_rate, {}, _EVEN), logistic(slope * unseen + intercept)
+
+
+def _marked(labels: DataFrame) -> DataFrame:
+    usable = labels.select(doc_id(), F.expr("int(toxic) AS label")).where("label IN (0, 1)")
+    return materialize(usable.dropna().groupBy("doc_id").agg(F.expr("max(label) AS label")))
 
-    def threshold(rows: np.ndarray | slice) -> float:
-        log_odds = slope * unseen[rows] + intercept
-        return logistic(best_cut(log_odds, labels[rows], weights[rows], training.recall_weight))
 
-    own = {}
-    for language in sample["lang"].drop_null().unique():
-        rows = pc.equal(sample["lang"], language).fill_null(False).to_numpy()
-        if np.bincount(labels[rows], minlength=2).min() >= training.min_per_language:
-            own[language.as_py()] = threshold(rows)
-    return Model(network, base_rate, own, threshold(slice(None)))
+def _labelled_scores(docs: DataFrame, marked: DataFrame, model: Model) -> DataFrame:
+    """The ``lang``, ``score`` and ``label`` of each labelled document. No text is shuffled."""
+    labelled = join_in_place(docs.select(_inputs(docs)), marked, "doc_id", "left_semi")
+    scored = _scored(labelled, model).groupBy("doc_id")
+    once = scored.agg(F.expr("max(struct(score, lang, threshold)) AS worst"))
+    return once.select("doc_id", "worst.*").join(marked, "doc_id")
+
+
+def _with_thresholds(model: Model, scores: DataFrame, training: Training) -> Model:
+    """Scores are counted by level, so a language takes a few thousand rows however large it is."""
+    log_odds = "ln(greatest(score, 1e-300D) / greatest(1 - score, 1e-300D))"
+    bounded = f"greatest(least({log_odds}, {_MOST_LOG_ODDS}), -{_MOST_LOG_ODDS})"
+    level = f"(floor({bounded} * {_LEVELS_PER_UNIT}) + 0.5D) / {_LEVELS_PER_UNIT} AS level"
+    # Every text also counts under the null language, which is the shared one.
+    scope = "explode(array_distinct(array(lang, NULL))) AS lang"
+    counts = scores.selectExpr(scope, level, "label").groupBy("lang", "level", "label").count()
+
+    def choose(own: pa.Table) -> pa.Table:
+        levels, labels, weights = (own[name].to_numpy() for name in ("level", "label", "count"))
+        enough = np.bincount(labels, weights, 2).min() >= training.min_per_language
+        stands = (enough or not own["lang"][0].is_valid) and labels.min() < labels.max()
+        cut = best_cut(levels, labels, weights, training.recall_weight)
+        return pa.table({"lang": own["lang"][:1], "threshold": [logistic(cut)]})[: int(stands)]
+
+    chosen = counts.groupBy("lang").applyInArrow(choose, "lang string, threshold double")
+    thresholds = dict(fetch_few(chosen, "languages"))
+    shared = thresholds.pop(None, model.shared_threshold)
+    return model._replace(thresholds=dict(sorted(thresholds.items())), shared_threshold=shared)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Model:
@@ -163,10 +198,50 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     labelled both ways is toxic, and one that is repeated counts once. With fewer than two texts of
     either kind there is nothing to learn, and every text gets the smoothed share of toxic labels.
     """
-    usable = labels.select(doc_id(), F.expr("int(toxic) AS label")).where("label IN (0, 1)")
-    marked = materialize(usable.dropna().groupBy("doc_id").agg(F.expr("max(label) AS label")))
-    base_rate = marked.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
-    return fit(_draw_sample(docs, marked, training), base_rate, training)
+    with ScratchScope():
+        marked = _marked(labels)
+        base_rate = marked.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 2)").first()[0]
+        sample = _draw_sample(docs, marked, training)
+        model, unseen = fit(sample, base_rate, training)
+        if model.network is None:
+            return model
+        held_out = pa.table({"doc_id": sample["doc_id"], "unseen": unseen})
+        held_out = F.broadcast(docs.sparkSession.createDataFrame(held_out))
+        scores = _labelled_scores(docs, marked, model).join(held_out, "doc_id", "left")
+        honest = scores.withColumn("score", F.coalesce("unseen", "score"))
+        return _with_thresholds(model, honest, training)
+
+
+def recalibrate(
+    docs: DataFrame, labels: DataFrame, model: Model, training: Training = Training()
+) -> Model:
+    """The same network with thresholds from other labels, such as those of a new corpus.
+
+    Labels are read as in ``train``, and should be of texts that the network has not seen. Unless
+    both kinds occur, every language gets the earlier shared threshold.
+    """
+    with ScratchScope():
+        return _with_thresholds(model, _labelled_scores(docs, _marked(labels), model), training)
+
+
+def evaluate(docs: DataFrame, labels: DataFrame, model: Model) -> DataFrame:
+    """How well a model flags the labelled documents of each ``lang``, a null one included.
+
+    Labels are read as in ``train``, and a repeated document counts once, with its highest score.
+    ``precision`` is null if nothing is flagged, and ``recall`` if nothing is toxic.
+    """
+    scores = _labelled_scores(docs, _marked(labels), model)
+    counts = scores.groupBy("lang", "threshold").agg(
+        F.expr("count(*) AS n_documents"),
+        F.expr("count_if(label = 1) AS n_toxic"),
+        F.expr("count_if(score >= threshold) AS n_flagged"),
+        F.expr("count_if(score >= threshold AND label = 1) AS n_caught"),
+    )
+    return counts.selectExpr(
+        "*",
+        "try_divide(n_caught, n_flagged) AS precision",
+        "try_divide(n_caught, n_toxic) AS recall",
+    )
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -199,7 +274,14 @@ def _score(shared: Broadcast, batches: Batches) -> Batches:
     model = Model(weights and Network(*weights), *calibration)
     for rows in slabs(batches):
         scores, thresholds = model.scores(rows["text"]), model.thresholds_of(rows["lang"])
-        yield pa.record_batch({"doc_id": rows["doc_id"], "score": scores, "threshold": thresholds})
+        verdicts = {"score": scores, "threshold": thresholds}
+        yield pa.record_batch({"doc_id": rows["doc_id"], "lang": rows["lang"]} | verdicts)
+
+
+def _scored(docs: DataFrame, model: Model) -> DataFrame:
+    score = partial(_score, _share(docs.sparkSession, model))
+    schema = "doc_id bigint, lang string, score double, threshold double"
+    return docs.select(_inputs(docs)).mapInArrow(score, schema)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -210,10 +292,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     flagged. A null or unknown ``lang`` has the shared threshold, repeated rows get a row each, and
     an empty table gives none.
     """
-    shared = _share(docs.sparkSession, model)
-    schema = "doc_id bigint, score double, threshold double"
-    scored = docs.select(_inputs(docs)).mapInArrow(partial(_score, shared), schema)
-    return scored.selectExpr("*", "score >= threshold AS flagged")
+    return _scored(docs, model).selectExpr("* EXCEPT (lang)", "score >= threshold AS flagged")
 
 
 def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:

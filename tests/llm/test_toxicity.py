@@ -189,11 +189,41 @@ def test_calibration_recovers_the_true_odds():
 
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda sample, *_: sample)
+    samples, blind = [], (Model(None, 0.5, {}, 0.5), None)
+    monkeypatch.setattr(toxicity, "fit", lambda sample, *_: samples.append(sample) or blind)
     docs = documents(spark, [(n, "x" * [10, 100, 10, 9000][n % 4]) for n in range(100)])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(100)])
-    sample = toxicity.train(docs, labels, Training(max_per_class=20, max_bytes_per_class=500))
-    assert np.bincount(sample["label"]).tolist() == [20, 5]
+    toxicity.train(docs, labels, Training(max_per_class=20, max_bytes_per_class=500))
+    assert np.bincount(samples[0]["label"]).tolist() == [20, 5]
+
+
+def test_a_language_that_the_sample_cannot_cover_gets_its_own_threshold(spark):
+    texts, marks = zip(*map(example, range(600)))
+    docs = documents(spark, [(n, text, "fr" if n < 40 else "en") for n, text in enumerate(texts)])
+    model = toxicity.train(docs, frame(spark, LABELS, enumerate(marks)), Training(max_per_class=19))
+    assert list(model.thresholds) == ["en", "fr"]
+
+
+def test_new_labels_give_each_language_its_best_threshold_and_a_true_report(spark, model):
+    # In French, only texts that are rude throughout count as toxic.
+    texts = [planted(n, " ".join(RUDE * 9 if n % 3 == 2 else RUDE[: n % 3])) for n in range(126)]
+    languages = np.array(["en"] * 60 + ["fr"] * 60 + ["xx", None] * 3)
+    marks = np.arange(126) % 3 > (languages == "fr")
+    rows = list(zip(range(126), texts, languages))
+    docs = documents(spark, rows + rows[:9])
+    labels = frame(spark, LABELS, enumerate(marks.astype(int)))
+    tuned, scores = toxicity.recalibrate(docs, labels, model), model.scores(pa.array(texts))
+    assert list(tuned.thresholds) == ["en", "fr"]
+    assert tuned.thresholds["en"] < tuned.thresholds["fr"]
+    report = rows_of(toxicity.evaluate(docs, labels, tuned))
+    assert [row[0] for row in report] == ["en", "fr", "xx", None]
+    for language, threshold, *counts, precision, recall in report:
+        own, toxic = scores[languages == language], marks[languages == language]
+        flagged = own >= threshold
+        assert counts == [len(own), toxic.sum(), flagged.sum(), toxic[flagged].sum()]
+        if language in tuned.thresholds:
+            best = max(2 * toxic[own >= x].sum() / (toxic.sum() + (own >= x).sum()) for x in own)
+            assert 2 / (1 / precision + 1 / recall) == pytest.approx(best)
 
 
 def test_without_labels_or_documents(spark):
