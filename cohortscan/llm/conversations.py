@@ -186,6 +186,22 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """A written ``repair_conversations`` as rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turns are numbered from 0 without gaps, also across the parts of a large conversation, which
+    stay apart. A conversation of which nothing is left has no rows.
+    """
+    keyed = repaired.selectExpr("struct(conv_id) AS key", "part", "n_parts", "messages")
+    sizes = keyed.where("n_parts > 1").selectExpr("key", "part", "size(messages) AS n")
+    earlier = "sum(n) OVER (PARTITION BY key ORDER BY part) - n AS earlier"
+    offsets = materialize(sizes.selectExpr("key", "part", earlier))
+    placed = lookup_join(keyed, offsets, ["key", "part"], "left")
+    return placed.selectExpr("key.conv_id", "earlier", "posexplode(messages)").selectExpr(
+        "conv_id", "coalesce(earlier, 0) + pos AS turn", "col.role", "col.text"
+    )
+
+
 def _add_up_parts(batches: Batches) -> Iterator[tuple]:
     parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     for conv_id, own in groupby(parts, itemgetter("conv_id")):

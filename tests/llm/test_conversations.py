@@ -9,7 +9,7 @@ from itertools import groupby, pairwise, product
 import pytest
 
 from cohortscan.llm import hirschberg
-from cohortscan.llm.conversations import repair_conversations, repair_report
+from cohortscan.llm.conversations import repair_conversations, repair_report, repaired_turns
 from cohortscan.llm.hirschberg import Costs
 from cohortscan.llm.jobs import store_repairs
 from cohortscan.operators.joins import BROADCAST_SETTING
@@ -147,3 +147,18 @@ def test_texts_are_shuffled_once_and_stay_out_of_python(spark):
 
 def test_an_empty_table(spark):
     assert store_repairs(frame(spark, TURNS, [])).count() == 0
+
+
+@pytest.mark.parametrize("part_bytes", [1000, 1 << 20])
+def test_repaired_turns_are_numbered_on_across_parts(spark, part_bytes):
+    # These chat turns are made up for the test.
+    rows = [(None, 3 * n, "user", f"Line {n}.") for n in range(20)]
+    rows += [(None, 4, "user", " "), (1, 7, "assistant", "Yes."), (2, 0, "user", None)]
+    turns = frame(spark, TURNS, rows)
+    repaired = materialize(repair_conversations(turns, Costs(delete=9), part_bytes))
+    assert rows_of(repaired_turns(repaired)) == [
+        (1, 0, "user", ""),
+        (1, 1, "assistant", "Yes."),
+        *((None, n, ROLES[n % 2], f"Line {n}.") for n in range(20)),
+    ]
+    assert repaired_turns(repaired.limit(0)).count() == 0
