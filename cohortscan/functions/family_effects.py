@@ -1,6 +1,6 @@
-"""A logistic mixed model within some whole families, given its intercept and variance.
+"""A logistic mixed model within some whole families, given its fixed effects and variance.
 
-With the sparse kinship K and residuals ``r = y - mu``, ``logit(mu) = a + tau * K r``. All else
+With design X, sparse kinship K and ``r = y - mu``, ``logit(mu) = X a + tau * K r``. All else
 follows from products with ``S``, the inverse of ``diag(1 / (mu * (1 - mu))) + tau * K``. Those come
 from conjugate gradients, so memory grows with the links and never with a family's size squared.
 
@@ -8,6 +8,7 @@ Families don't interact, so one column of a product can serve a different vector
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -23,33 +24,29 @@ def _place_in_run(labels: np.ndarray) -> np.ndarray:
 class Families:
     """Members sorted by ``family``, and their links: two rows of ``ends`` and a ``kinship`` each.
 
-    A member stands for ``copies`` people who are alike, which serves those without relatives.
+    A member has a row of ``design``, and stands for ``copies`` people who are alike, which serves
+    those without relatives.
     """
 
     def __init__(
         self,
         family: np.ndarray,
         is_case: np.ndarray,
+        design: np.ndarray,
+        copies: np.ndarray,
         ends: np.ndarray,
         kinship: np.ndarray,
-        copies: np.ndarray | None = None,
     ):
         self.family, self.outcome = family, is_case.astype(float)[:, None]
-        self._copies = np.ones(len(family)) if copies is None else copies
+        self._design, self._copies = design, copies
         own = np.arange(len(family))
         rows, columns = np.hstack([ends, ends[::-1], [own, own]])
         order = np.argsort(rows, kind="stable")
         self._starts, self._columns = rows[order].searchsorted(own), columns[order]
         self._entries = np.concatenate([kinship, kinship, np.ones(len(own))])[order, None]
 
-    @classmethod
-    def unrelated(cls, n_controls: int, n_cases: int) -> "Families":
-        """People without relatives, as one control and one case."""
-        both, copies = np.arange(2), np.array([n_controls, n_cases], float)
-        return cls(both, both, np.zeros((2, 0), int), np.zeros(0), copies)
-
-    def _column_chunks(self, n_columns: int) -> Iterator[slice]:
-        width = max(1, _CELLS_AT_ONCE // len(self._columns))
+    def _column_chunks(self, n_columns: int, depth: int = 1) -> Iterator[slice]:
+        width = max(1, _CELLS_AT_ONCE // (depth * len(self._columns)))
         return (slice(low, min(low + width, n_columns)) for low in range(0, n_columns, width))
 
     def _kinship_times(self, vectors: np.ndarray) -> np.ndarray:
@@ -71,11 +68,12 @@ class Families:
             direction = residual + size / np.where(unsolved, last, 1) * direction
         raise ArithmeticError("the kinship matrix is too far from positive definite")
 
-    def probabilities(self, intercept: np.ndarray | float, tau: np.ndarray | float) -> np.ndarray:
-        """Each member's ``mu`` by Newton's method, with a column for each pair of parameters."""
-        effects = np.zeros((len(self.family), np.size(tau)))
+    def probabilities(self, fixed: np.ndarray, tau: np.ndarray | float) -> np.ndarray:
+        """Each member's ``mu`` by Newton's method, with a column for each row of ``fixed``."""
+        explained = self._design @ np.atleast_2d(fixed).T
+        effects = np.zeros(explained.shape)
         for _ in range(_MOST_STEPS):
-            mu = 1 / (1 + np.exp(-intercept - effects))
+            mu = 1 / (1 + np.exp(-explained - effects))
             shortfall = tau * self._kinship_times(self.outcome - mu) - effects
             if np.abs(shortfall).max() < _TOLERANCE:
                 return mu
@@ -83,35 +81,42 @@ class Families:
             effects += step / np.maximum(np.abs(step).max(0), 1)
         raise ArithmeticError("the families' effects don't converge")
 
-    def moments(self, intercepts: np.ndarray, taus: np.ndarray) -> np.ndarray:
-        """``1'r``, ``1'S1``, ``r'Kr`` and ``1'SKS1`` for each pair of parameters."""
-        found = np.zeros((4, len(taus)))
-        for some in self._column_chunks(len(taus)):
-            mu = self.probabilities(intercepts[some], taus[some])
-            linear = [self.outcome - mu, self._solve(mu, taus[some], np.ones(mu.shape))]
-            terms = linear + [vector * self._kinship_times(vector) for vector in linear]
-            found[:, some] = self._copies @ np.array(terms)
-        return found
+    def moments(self, fixed: np.ndarray, taus: np.ndarray) -> np.ndarray:
+        """With ``A = [r, SX]``, ``A'KA`` on top of ``X'A``, for each pair of parameters."""
+        found, counted = [], self._design.T * self._copies
+        for some in self._column_chunks(len(taus), len(counted)):
+            mu = self.probabilities(fixed[some], taus[some])
+            solved = (self._solve(mu, taus[some], column[:, None]) for column in self._design.T)
+            linear = np.array([self.outcome - mu, *solved])
+            spread = np.array([*map(self._kinship_times, linear)]).transpose(2, 0, 1)
+            found.append(np.hstack([spread * self._copies @ linear.T, counted @ linear.T]))
+        return np.concatenate(found)
 
     def traces(
-        self, intercepts: np.ndarray, taus: np.ndarray, share: int = 0, n_shares: int = 1
+        self, fixed: np.ndarray, taus: np.ndarray, share: int = 0, n_shares: int = 1
     ) -> np.ndarray:
         """The trace of ``SK`` for each pair of parameters, or one of its ``n_shares`` terms."""
         place = _place_in_run(self.family)
         wanted, found = np.arange(share, place.max() + 1, n_shares), np.zeros(len(taus))
-        for number, (intercept, tau) in enumerate(zip(intercepts, taus)):
-            mu = self.probabilities(intercept, tau)
+        for number, tau in enumerate(taus):
+            mu = self.probabilities(fixed[number], tau)
             for some in self._column_chunks(len(wanted)):
                 units = place[:, None] == wanted[some]
                 diagonal = units * self._solve(mu, tau, self._kinship_times(units))
                 found[number] += self._copies @ diagonal.sum(1)
         return found
 
+    def residual_histogram(self, fixed: np.ndarray, tau: float, n_bins: int) -> np.ndarray:
+        """The number of people and the sum of their ``r``, in equal bins from -1 to 1."""
+        residuals = (self.outcome - self.probabilities(fixed, tau))[:, 0]
+        weights = (self._copies, self._copies * residuals)
+        return np.array([np.histogram(residuals, n_bins, (-1, 1), weights=w)[0] for w in weights])
+
     def variant_sums(
-        self, intercept: float, tau: float, member: np.ndarray, variant: np.ndarray, g: np.ndarray
+        self, fixed: np.ndarray, tau: float, member: np.ndarray, variant: np.ndarray, g: np.ndarray
     ) -> np.ndarray:
-        """``g'r``, ``g'S1`` and ``g'Sg`` of variants numbered from 0, given their carriers."""
-        mu, n_variants = self.probabilities(intercept, tau), variant.max() + 1
+        """``g'r``, ``g'Sg`` and then ``g'SX`` of variants numbered from 0, given their carriers."""
+        mu, n_variants = self.probabilities(fixed, tau), variant.max() + 1
         family = self.family.searchsorted(self.family)[member]
         carried, which = np.unique(family * n_variants + variant, return_inverse=True)
         column, times_own = _place_in_run(carried // n_variants)[which], np.zeros(len(g))
@@ -121,6 +126,6 @@ class Families:
             dosages = np.zeros((len(mu), some.stop - some.start))
             dosages[cells] = g[rows]
             times_own[rows] = self._solve(mu, tau, dosages)[cells]
-        times_ones = self._solve(mu, tau, np.ones(mu.shape))
-        factors = ((self.outcome - mu)[member, 0], times_ones[member, 0], times_own)
+        times_design = (column[member] for column in self._solve(mu, tau, self._design).T)
+        factors = chain([(self.outcome - mu)[member, 0], times_own], times_design)
         return np.array([np.bincount(variant, g * factor) for factor in factors])

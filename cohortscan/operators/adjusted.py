@@ -14,11 +14,30 @@ from cohortscan.functions.cell_regression import fit_cells
 from cohortscan.functions.significance import with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, tally
-from cohortscan.operators.joins import every_combination, lookup_join
+from cohortscan.operators.joins import every_combination, fetch_few, lookup_join
 from cohortscan.sources.scratch import materialize
 
 COVARIATES = ("sex", "birth_year", "ancestry")
 _CARRIERS = ["hets", "homs", "het_cases", "hom_cases"]
+_MOST_ANCESTRIES = 64
+
+
+def with_covariate_array(members: DataFrame) -> DataFrame:
+    """Replace the ``COVARIATES`` by numeric ``covariates``, keeping everyone.
+
+    Birth years are standardised, and each ancestry but the commonest has an indicator, an unknown
+    one too. An unknown year counts as the mean, and an unknown sex as halfway between the two.
+    More than 64 ancestry labels are an error.
+    """
+    labels = members.groupBy("ancestry").count().orderBy(F.desc("count"), "ancestry")
+    others = fetch_few(labels, "ancestry labels", _MOST_ANCESTRIES)[1:]
+    mean, spread = members.selectExpr("avg(birth_year)", "stddev_pop(birth_year)").first()
+    numbers = F.array(
+        F.expr("CASE sex WHEN 'M' THEN 0.5D WHEN 'F' THEN -0.5D ELSE 0 END"),
+        F.coalesce((F.col("birth_year") - F.lit(mean)) / (spread or 1), F.lit(0.0)),
+        *(F.col("ancestry").eqNullSafe(row.ancestry).cast("double") for row in others),
+    )
+    return members.withColumn("covariates", numbers).drop(*COVARIATES)
 
 
 def _covariate_cells(members: DataFrame) -> DataFrame:

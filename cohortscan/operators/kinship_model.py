@@ -2,9 +2,12 @@
 
 The model without any variant is fitted by penalised quasi-likelihood, and every variant then gets a
 score test with its exact variance. Kinship links only the members of a family, so families are
-dealt into bundles that tasks solve alone. All they share is the intercept and the variance ``tau``,
-and a pass over the bundles tries many values of those at once. People without relatives differ only
-by their arm, so they are merely counted.
+dealt into bundles that tasks solve alone. All they share is the fixed effects and the variance
+``tau``, and a pass over the bundles tries many values of those at once. People without relatives
+differ only by their arm and covariates, so one of them stands for all who are alike.
+
+The fixed effects are an intercept and any covariates. The latter have a wide normal prior, so the
+fit exists even where they are collinear or some group has no cases.
 
 A task holds a bundle's links, about 50 bytes each, but no dense matrix of it. The work on a large
 family is split between tasks.
@@ -16,12 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.family_effects import Families
 from cohortscan.functions.formulas import derive
-from cohortscan.functions.significance import with_log10p
+from cohortscan.functions.saddlepoint import NORMAL_BELOW, two_sided_log10p
+from cohortscan.functions.significance import MAX_LOG10P, with_log10p
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.cohorts import Arms
 from cohortscan.operators.frequencies import dosed_calls, one_per_sample
@@ -31,6 +35,8 @@ from cohortscan.operators.joins import lookup_join, spread, summary_join
 from cohortscan.sources.scratch import materialize
 
 MAX_TAU = 2.0
+# In log odds per unit, for covariates that vary by about one unit.
+PRIOR_VARIANCE = 100.0
 
 _BUNDLE_MEMBERS = 1024
 # A task takes this many columns of a family's trace, and about this many of a bundle's calls.
@@ -38,15 +44,38 @@ _TRACE_COLUMNS = 64
 _SLICE_CALLS = 2_000_000
 # Each search narrows tau to one step of its grid. The last step is crossed by interpolation.
 _GRIDS = (33, 17, 17)
-_SUMS = ("alleles", "squares", "score", "along_ones", "information")
+_MOST_PASSES = 100
+_RESIDUAL_BINS = 256
 
 
 def _unpacked(bundle: pa.StructScalar) -> tuple[pa.Array, Families]:
     members, links = (pa.RecordBatch.from_struct_array(part.values) for part in bundle.values())
     ids = members["sample_id"]
     ends = np.array([pc.index_in(links[f"sample_{end}"], ids) for end in "ab"])
-    family, is_case = (np.array(members[name]) for name in ("family", "is_case"))
-    return ids, Families(family, is_case, ends, np.array(links["kinship"]))
+    family, is_case, copies = (np.array(members[name]) for name in ("family", "is_case", "copies"))
+    design = np.array(members["design"].flatten()).reshape(len(ids), -1)
+    return ids, Families(family, is_case, design, copies, ends, np.array(links["kinship"]))
+
+
+def _with_design(members: DataFrame) -> tuple[DataFrame, int]:
+    """Each member's ``design``, a one and then any ``covariates``, and how long that is."""
+    given = "CAST(covariates AS array<double>)" if "covariates" in members.columns else "array()"
+    designed = members.selectExpr("sample_id", "is_case", f"concat(array(1D), {given}) AS design")
+    width = "IF(forall(design, x -> abs(x) < double('inf')), size(design), 0)"
+    widths = [row[0] for row in designed.selectExpr(width).distinct().take(2)]
+    if len(widths) != 1 or not widths[0]:
+        raise ValueError("there must be members, all with equally many finite covariates")
+    return designed, widths[0]
+
+
+def _stand_ins(alone: DataFrame) -> DataFrame:
+    """The first of each ``cell`` of alike people, as a family of one, in bundles of kind 0."""
+    cells = alone.groupBy("cell", "is_case", "design").agg(
+        F.expr("min(sample_id) AS sample_id"), F.expr("count(*) AS copies")
+    )
+    cells = materialize(cells)
+    bundle = f"64 * pmod(cell, {1 + cells.count() // _BUNDLE_MEMBERS}) AS bundle"
+    return cells.selectExpr("*", "sample_id AS family", "1L AS count", bundle)
 
 
 @dataclass(frozen=True)
@@ -54,19 +83,25 @@ class Pedigrees:
     """A study's members, sorted into those without relatives and bundles of whole families.
 
     Attributes:
-        members: Each ``sample_id`` with ``is_case`` and its ``bundle``, null without relatives.
+        members: Each ``sample_id`` with its ``cell`` and its ``bundle``, null without relatives.
+        stand_ins: The ``sample_id`` that stands for each ``cell`` of people without relatives.
         bundles: Each ``bundle`` with its ``size``, ``largest`` family and ``content``.
     """
 
     members: DataFrame
+    stand_ins: DataFrame
     bundles: DataFrame
-    unrelated: Families
+    n_effects: int
     n_members: int
     n_cases: int
 
     @classmethod
     def of(cls, arms: Arms, kinship: DataFrame) -> "Pedigrees":
-        """From disjoint arms and ``sample_a``, ``sample_b`` and ``kinship``, each pair once."""
+        """From disjoint arms and ``sample_a``, ``sample_b`` and ``kinship``, each pair once.
+
+        If the arms' members have an array of ``covariates``, the model adjusts for those.
+        """
+        designed, n_effects = _with_design(arms.members)
         for end in ("sample_a", "sample_b"):
             listed = arms.members.selectExpr(f"sample_id AS {end}")
             kinship = lookup_join(kinship, listed, end, "left_semi", arms.size)
@@ -80,25 +115,28 @@ class Pedigrees:
             "family", "count", "kind + 64 * pmod(xxhash64(family), n) AS bundle"
         )
         related = lookup_join(roots, materialize(dealt), "family")
-        members = materialize(arms.members.join(related, "sample_id", "left"))
-        people = members.where("bundle IS NOT NULL").groupBy("bundle").agg(
+        members = designed.selectExpr("*", "xxhash64(is_case, design) AS cell")
+        members = materialize(members.join(related, "sample_id", "left"))
+        stand_ins = _stand_ins(members.where("bundle IS NULL"))
+        in_families = members.where("bundle IS NOT NULL").selectExpr("*", "1L AS copies")
+        person = "struct(family, sample_id, is_case, design, copies)"
+        people = in_families.unionByName(stand_ins).groupBy("bundle").agg(
             F.expr("count(*) AS size"),
             F.expr("max(count) AS largest"),
-            F.expr("sort_array(collect_list(struct(family, sample_id, is_case))) AS members"),
+            F.expr(f"sort_array(collect_list({person})) AS members"),
         )
         ties = links.join(members.selectExpr("sample_id AS sample_a", "bundle"), "sample_a")
         ties = ties.groupBy("bundle").agg(
             F.expr("sort_array(collect_list(struct(sample_a, sample_b, kinship))) AS links")
         )
-        bundles = people.join(ties, "bundle").selectExpr(
-            "bundle", "size", "largest", "struct(members, links) AS content"
+        bundles = people.join(ties, "bundle", "left").selectExpr(
+            "bundle", "size", "largest", "struct(members, coalesce(links, array())) AS content"
         )
-        alone = members.where("bundle IS NULL")
-        sizes = alone.selectExpr("count_if(NOT is_case)", "count_if(is_case)").first()
         return cls(
-            members.select("sample_id", "is_case", "bundle"),
+            members.select("sample_id", "cell", "bundle"),
+            stand_ins.select("sample_id", "cell"),
             materialize(bundles),
-            Families.unrelated(*sizes),
+            n_effects,
             arms.n_total,
             arms.n_cases,
         )
@@ -106,19 +144,24 @@ class Pedigrees:
 
 @dataclass(frozen=True)
 class NullModel:
-    """The fit without any variant. ``weight`` is ``1'S1``, the information on the intercept."""
+    """The fit without any variant: the ``fixed`` effects, intercept first, and ``tau``."""
 
     pedigrees: Pedigrees
-    intercept: float
+    fixed: np.ndarray
     tau: float
-    weight: float
+    covariance: np.ndarray
+
+    @property
+    def projections(self) -> list[str]:
+        """The names of a variant's ``g'SX``, one for each fixed effect."""
+        return [f"along_{number}" for number in range(len(self.fixed))]
 
 
-def _summed(bundles: DataFrame, term: Callable[..., np.ndarray], start: np.ndarray) -> np.ndarray:
-    """``start`` plus ``term`` of each row's families and further columns, in one pass."""
+def _summed(bundles: DataFrame, term: Callable[..., np.ndarray], *shape: int) -> np.ndarray:
+    """The sum of ``term`` of each row's families and further columns, in one pass."""
 
     def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(start.shape)
+        total = np.zeros(shape)
         for batch in batches:
             for content, *more in zip(*batch.columns):
                 total += term(_unpacked(content)[1], *(value.as_py() for value in more))
@@ -126,7 +169,7 @@ def _summed(bundles: DataFrame, term: Callable[..., np.ndarray], start: np.ndarr
 
     parts = bundles.mapInArrow(subtotals, "place bigint, value double")
     places, values = parts.groupBy("place").sum("value").toArrow().columns
-    return start + np.bincount(places, values, start.size).reshape(start.shape)
+    return np.bincount(places, values).reshape(shape)
 
 
 def fit_null_model(pedigrees: Pedigrees, max_tau: float = MAX_TAU) -> NullModel:
@@ -135,65 +178,78 @@ def fit_null_model(pedigrees: Pedigrees, max_tau: float = MAX_TAU) -> NullModel:
     That is the first peak of the restricted quasi-likelihood, or ``max_tau`` if none comes before.
     Both arms must have members.
     """
-    alone, whole = pedigrees.unrelated, materialize(spread(pedigrees.bundles.select("content")))
+    width, whole = pedigrees.n_effects, materialize(spread(pedigrees.bundles.select("content")))
     shares = pedigrees.bundles.selectExpr("*", f"ceil(largest / {_TRACE_COLUMNS}) AS n_shares")
     shares = shares.selectExpr("content", "explode(sequence(0, n_shares - 1))", "n_shares")
     shares = materialize(spread(shares))
-
-    def moments(*model: np.ndarray) -> np.ndarray:
-        return _summed(whole, lambda families: families.moments(*model), alone.moments(*model))
-
-    def traces(*model: np.ndarray) -> np.ndarray:
-        return _summed(shares, lambda own, *part: own.traces(*model, *part), alone.traces(*model))
-
-    def balanced(intercepts: np.ndarray, taus: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The intercepts at which the residuals add up to zero, and the moments there."""
-        while True:
-            found = moments(intercepts, taus)
-            if np.abs(step := found[0] / found[1]).max() < 1e-9:
-                return intercepts, found
-            intercepts = intercepts + np.clip(step, -1, 1)
-
-    taus = np.array([0, max_tau])
-    intercepts = np.full(2, np.log(pedigrees.n_cases / (pedigrees.n_members - pedigrees.n_cases)))
+    prior = np.diag(np.arange(width) > 0) / PRIOR_VARIANCE
+
+    def balanced(fixed: np.ndarray, taus: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each tau the best fixed effects, their covariance, and the score of tau itself."""
+        shape = (len(taus), 2 * width + 1, width + 1)
+        for _ in range(_MOST_PASSES):
+            found = _summed(whole, lambda own: own.moments(fixed, taus), *shape)
+            by_kinship, by_design = np.split(found, [width + 1], axis=1)
+            slope, information = by_design[:, :, 0] - fixed @ prior, by_design[:, :, 1:] + prior
+            covariance = np.linalg.inv(information)
+            step = np.einsum("tij,tj->ti", covariance, slope)
+            if ((step * slope).sum(1) < 1e-18 * information[:, 0, 0]).all():
+                traces = _summed(shares, lambda own, *at: own.traces(fixed, taus, *at), len(taus))
+                absorbed = (covariance * by_kinship[:, 1:, 1:]).sum((1, 2))
+                return fixed, covariance, by_kinship[:, 0, 0] - traces + absorbed
+            fixed = fixed + step / np.maximum(np.abs(step).max(1, keepdims=True), 1)
+        raise ArithmeticError("the fixed effects don't converge")
+
+    taus, fixed = np.array([0, max_tau]), np.zeros((2, width))
+    fixed[:, 0] = np.log(pedigrees.n_cases / (pedigrees.n_members - pedigrees.n_cases))
     for points in _GRIDS:
         grid = np.linspace(*taus, points)
-        fitted, (_, weights, agreement, on_ones) = balanced(np.interp(grid, taus, intercepts), grid)
-        excess = agreement - traces(fitted, grid) + on_ones / weights
+        fitted, covariance, excess = balanced(np.linspace(*fixed, points), grid)
         first = np.argmax(excess <= 0) if (excess <= 0).any() else -1
         if first in (0, -1):
-            return NullModel(pedigrees, fitted[first], grid[first], weights[first])
+            return NullModel(pedigrees, fitted[first], grid[first], covariance[first])
         ends = [first - 1, first]
-        taus, intercepts = grid[ends], fitted[ends]
-    at_zero = (np.interp(0, -excess[ends], values[ends]) for values in (fitted, grid, weights))
-    return NullModel(pedigrees, *at_zero)
+        taus, fixed = grid[ends], fitted[ends]
+    way = np.interp(0, -excess[ends], [0, 1])
+    return NullModel(pedigrees, *(a + way * (b - a) for a, b in (fixed, taus, covariance[ends])))
 
 
 def _sums_of_unrelated(calls: DataFrame, model: NullModel) -> DataFrame:
-    pedigrees, one_allele_each = model.pedigrees, (np.arange(2), np.arange(2), np.ones(2))
-    per_allele = pedigrees.unrelated.variant_sums(model.intercept, model.tau, *one_allele_each)
-    residual, weight, _ = (f"IF(is_case, {case}D, {control}D)" for control, case in per_allele)
-    alone = pedigrees.members.where("bundle IS NULL").drop("bundle")
-    return tally_genotypes(calls, alone).selectExpr(
+    """An allele adds the same whoever in a cell has it, so these genotypes are only counted."""
+    pedigrees, parameters = model.pedigrees, (model.fixed, model.tau)
+
+    def one_allele_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, cells in (_unpacked(content) for batch in batches for content in batch[0]):
+            each = np.arange(len(ids))
+            sums = cells.variant_sums(*parameters, each, each, np.ones(len(ids)))
+            yield pa.record_batch({"sample_id": ids, "adds": list(sums.T)})
+
+    schema = pedigrees.stand_ins.selectExpr("sample_id", "array(0D) AS adds").schema.toNullable()
+    contents = pedigrees.bundles.where("largest = 1").select("content")
+    terms = contents.mapInArrow(one_allele_each, schema).join(pedigrees.stand_ins, "sample_id")
+    tallies = tally_genotypes(calls, pedigrees.members.where("bundle IS NULL").drop("bundle"))
+    return lookup_join(tallies, materialize(terms.drop("sample_id")), "cell").selectExpr(
         "variant_id",
         "bigint(dosage) AS alleles",
         "bigint(n_het + 4 * n_hom) AS squares",
-        f"alleles * {residual} AS score",
-        f"alleles * {weight} AS along_ones",
-        f"squares * {weight} AS information",
+        "alleles * adds[0] AS score",
+        "squares * adds[1] AS information",
+        *(f"alleles * adds[{place}] AS {name}" for place, name in enumerate(model.projections, 2)),
     )
 
 
 def _sums_of_relatives(calls: DataFrame, model: NullModel) -> DataFrame:
-    pedigrees, parameters = model.pedigrees, (model.intercept, model.tau)
+    pedigrees, parameters = model.pedigrees, (model.fixed, model.tau)
     slices_per_member = (1 + calls.count()) / pedigrees.n_members / _SLICE_CALLS
-    sliced = pedigrees.bundles.withColumn("n_slices", F.ceil(F.col("size") * slices_per_member))
+    related = pedigrees.bundles.where("largest > 1")
+    sliced = related.withColumn("n_slices", F.ceil(F.col("size") * slices_per_member))
     relatives = pedigrees.members.join(sliced, "bundle").select("sample_id", "bundle", "n_slices")
     genotypes = one_per_sample(lookup_join(dosed_calls(calls), relatives, "sample_id")).selectExpr(
         "* EXCEPT (n_slices)", "pmod(xxhash64(variant_id), n_slices) AS slice"
     )
     copies = sliced.selectExpr("bundle", "content", "explode(sequence(0L, n_slices - 1)) AS slice")
-    fields = [("variant_id", pa.string()), *((name, pa.float64()) for name in _SUMS)]
+    names = ("alleles", "squares", "score", "information", *model.projections)
+    fields = [("variant_id", pa.string()), *((name, pa.float64()) for name in names)]
 
     def add_up(carried: pa.Table, bundle: pa.Table) -> pa.Table:
         if not carried.num_rows:
@@ -210,20 +266,48 @@ def _sums_of_relatives(calls: DataFrame, model: NullModel) -> DataFrame:
     return paired.applyInArrow(add_up, ", ".join(f"{name} {kind}" for name, kind in fields))
 
 
-def score_variants(calls: DataFrame, model: NullModel, min_maf: float) -> DataFrame:
+def _saddlepoint_log10p(model: NullModel) -> Column:
+    """The tail of each score, given its genotype counts and the residuals' own distribution."""
+    parameters, n = (model.fixed, model.tau, _RESIDUAL_BINS), model.pedigrees.n_members
+    contents = model.pedigrees.bundles.select("content")
+    bins = _summed(contents, lambda own: own.residual_histogram(*parameters), 2, _RESIDUAL_BINS)
+    sizes, totals = bins[:, bins[0] > 0]
+
+    @F.arrow_udf("double")
+    def corrected(log10p: pa.Array, z: pa.Array, alleles: pa.Array, squares: pa.Array) -> pa.Array:
+        scores, z, alleles, squares = map(np.array, (log10p, z, alleles, squares))
+        homs, far = (squares - alleles) / 2, np.abs(z) > NORMAL_BELOW
+        counts = np.column_stack([n - alleles + homs, alleles - 2 * homs, homs])
+        scores[far] = two_sided_log10p(z[far], counts[far], totals / sizes, sizes / n)
+        return pa.array(np.minimum(scores, MAX_LOG10P), mask=np.isnan(scores))
+
+    return corrected("normal_log10p", F.expr("beta / se"), "alleles", "squares").alias("log10p")
+
+
+def score_variants(
+    calls: DataFrame, model: NullModel, min_maf: float, saddlepoint: bool = False
+) -> DataFrame:
     """``beta``, ``se`` and ``log10p`` of every variant that a member carries, beside ``tau``.
 
     ``beta`` is the one-step estimate of the log odds ratio. The three are null below ``min_maf``
-    and where everyone has the same dosage.
+    and where everyone has the same dosage. With few cases, the normal tail overstates the evidence
+    for rare variants. ``saddlepoint`` corrects that, and keeps the other as ``normal_log10p``.
     """
     n = model.pedigrees.n_members
     parts = _sums_of_unrelated(calls, model).union(_sums_of_relatives(calls, model))
-    sums = parts.groupBy("variant_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = parts.groupBy("variant_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     varies = f"{n} * bigint(squares) != bigint(alleles) * bigint(alleles)"
+    absorbed = " + ".join(
+        f"pow({' + '.join(f'{x}D * {name}' for x, name in zip(axis, model.projections) if x)}, 2)"
+        for axis in np.linalg.cholesky(model.covariance, upper=True)
+    )
     steps = {
         "_testable": f"{varies} AND {passes_gate(f'(alleles / {2 * n})', min_maf)}",
-        "_variance": f"IF(_testable, information - pow(along_ones, 2) / {model.weight}D, NULL)",
+        "_variance": f"IF(_testable, information - ({absorbed}), NULL)",
     }
     effect = {"beta": "try_divide(score, _variance)", "se": "pow(_variance, -0.5D)"}
-    fits = derive(sums, steps, effect).selectExpr("variant_id", f"{model.tau}D AS tau", *effect)
-    return with_log10p(fits, WALD_STATISTIC)
+    fits = derive(sums, steps, {"tau": f"{model.tau}D"} | effect)
+    if not saddlepoint:
+        return with_log10p(fits.select("variant_id", "tau", *effect), WALD_STATISTIC)
+    tested = with_log10p(fits, WALD_STATISTIC, "normal_log10p")
+    return tested.select("variant_id", "tau", *effect, _saddlepoint_log10p(model), "normal_log10p")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.functions.loci import AUTOSOMES
 from cohortscan.operators import relatives
-from cohortscan.operators.adjusted import COVARIATES, adjusted_fits
+from cohortscan.operators.adjusted import COVARIATES, adjusted_fits, with_covariate_array
 from cohortscan.operators.association import DEFAULT_MIN_MAF, ScanOptions, associate, passes_gate
 from cohortscan.operators.cohorts import Arms, CohortPair, arm_members, members_of
 from cohortscan.operators.exact_tests import carrier_test
@@ -282,6 +282,18 @@ def mixed_model_scan(
     return scan_against_background(calls, background, min_maf, exact_from_z)
 
 
+def _pedigrees(biobank: Biobank, arms: Arms, rule: relatives.Kinship) -> Pedigrees:
+    panel = biobank.table("marker_panel")
+    carriers = materialize(relatives.rare_variant_carriers(biobank.calls(), panel, rule))
+    pairs = relatives.with_sharing(relatives.related(carriers, rule), carriers)
+    return Pedigrees.of(arms, pairs.selectExpr("sample_a", "sample_b", "sharing AS kinship"))
+
+
+def _no_scores(calls: DataFrame, *more: str) -> DataFrame:
+    numbers = (f"double(NULL) AS {name}" for name in ("tau", "beta", "se", "log10p", *more))
+    return calls.limit(0).selectExpr("a_id AS variant_id", *numbers)
+
+
 def kinship_logistic_scan(
     spark: SparkSession,
     data_dir: str,
@@ -300,13 +312,33 @@ def kinship_logistic_scan(
     biobank = Biobank(spark, data_dir, genotypes)
     calls, arms = biobank.calls(), Arms.of(materialize(_disjoint_members(biobank, cohorts)))
     if not (arms.n_cases and arms.n_controls):
-        numbers = (f"double(NULL) AS {name}" for name in ("tau", "beta", "se", "log10p"))
-        return calls.limit(0).selectExpr("a_id AS variant_id", *numbers)
-    panel = biobank.table("marker_panel")
-    carriers = materialize(relatives.rare_variant_carriers(calls, panel, rule))
-    pairs = relatives.with_sharing(relatives.related(carriers, rule), carriers)
-    pedigrees = Pedigrees.of(arms, pairs.selectExpr("sample_a", "sample_b", "sharing AS kinship"))
-    return score_variants(calls, fit_null_model(pedigrees, max_tau), min_maf)
+        return _no_scores(calls)
+    return score_variants(calls, fit_null_model(_pedigrees(biobank, arms, rule), max_tau), min_maf)
+
+
+def kinship_adjusted_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: CohortPair = GOUT,
+    genotypes: str = GENOTYPE_TABLE,
+    rule: relatives.Kinship = relatives.Kinship(),
+    min_maf: float = 0,
+    max_tau: float = MAX_TAU,
+) -> DataFrame:
+    """Test every variant of a rare disease, adjusted for kinship, sex, birth year and ancestry.
+
+    This is ``kinship_logistic_scan`` with covariates, in which members with unknown ones stay.
+    ``log10p`` is a saddlepoint tail, which holds for rare variants and few cases, where
+    ``normal_log10p`` overstates. If an arm is empty there are no rows.
+    """
+    biobank = Biobank(spark, data_dir, genotypes)
+    members = with_covariate_array(materialize(_disjoint_members(biobank, cohorts, *COVARIATES)))
+    calls, arms = biobank.calls(), Arms.of(members)
+    if not (arms.n_cases and arms.n_controls):
+        return _no_scores(calls, "normal_log10p")
+    model = fit_null_model(_pedigrees(biobank, arms, rule), max_tau)
+    return score_variants(calls, model, min_maf, saddlepoint=True)
 
 
 def conditional_scan(

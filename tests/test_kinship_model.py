@@ -1,5 +1,7 @@
 """The logistic mixed model against a fit with dense matrices, and on simulated families."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,20 +13,24 @@ from cohortscan.operators.cohorts import Arms
 from cohortscan.operators.kinship_model import Pedigrees, fit_null_model, score_variants
 from cohortscan.plans.defaults import GOUT
 from cohortscan.plans.population_sql import RELATED_PAIRS
-from cohortscan.plans.scans import kinship_logistic_scan
+from cohortscan.plans.scans import kinship_adjusted_scan, kinship_logistic_scan
 from cohortscan.plans.shared_sql import arms
 from tests.support import calls_from, data_dir, dosage_matrix, frame, query, score
 
 
-def dense_scan(kinship: np.ndarray, y: np.ndarray, dosages: pd.DataFrame) -> pd.DataFrame:
+def dense_scan(
+    kinship: np.ndarray, y: np.ndarray, dosages: pd.DataFrame, covariates=(), min_maf: float = 0.001
+) -> pd.DataFrame:
     """Penalised quasi-likelihood by its working responses, and a root of the score for tau."""
     eta = np.full(len(y), np.log(y.mean() / (1 - y.mean())))
+    x = np.column_stack([np.ones(len(y)), *covariates]).astype(float)
+    prior = np.diag([0] + [0.01] * len(covariates))
 
     def fit(tau: float) -> tuple[float, np.ndarray, np.ndarray]:
         while True:
             mu = 1 / (1 + np.exp(-eta))
             s = np.linalg.inv(np.diag(1 / (mu * (1 - mu))) + tau * kinship)
-            p = s - np.outer(s.sum(0), s.sum(0)) / s.sum()
+            p = s - s @ x @ np.linalg.solve(x.T @ s @ x + prior, x.T @ s)
             step = (y - mu - p @ (eta + (y - mu) / (mu * (1 - mu)))) / (mu * (1 - mu))
             eta[:] += step
             if np.abs(step).max() < 1e-8:
@@ -38,7 +44,8 @@ def dense_scan(kinship: np.ndarray, y: np.ndarray, dosages: pd.DataFrame) -> pd.
         found = fit(tau)
     _, residuals, p = found
     variance = (dosages * (p @ dosages.to_numpy())).sum()
-    variance = variance.where(dosages.mean().between(0.002, 1.998) & (dosages.std() > 0))
+    common = dosages.mean().between(2 * min_maf, 2 - 2 * min_maf)
+    variance = variance.where(common & (dosages.std() > 0))
     return pd.DataFrame({"tau": tau, "beta": residuals @ dosages / variance, "se": variance**-0.5})
 
 
@@ -49,27 +56,53 @@ def assert_close(found: pd.DataFrame, expected: pd.DataFrame) -> None:
     np.testing.assert_allclose(found.log10p, ((found.beta / found.se) ** 2).map(score), atol=1e-9)
 
 
+def dense_study(folder: str) -> tuple[np.ndarray, pd.DataFrame, pd.DataFrame]:
+    """The members' kinship, attributes and dosages."""
+    sql = f"FROM {arms(GOUT, disjoint=True)} LEFT JOIN participants USING (sample_id)"
+    people = query(folder, sql).to_pandas().set_index("sample_id")
+    pairs = query(folder, RELATED_PAIRS).to_pandas()
+    half = pairs.pivot(index="sample_a", columns="sample_b", values="sharing")
+    half = half.reindex(index=people.index, columns=people.index).fillna(0).to_numpy()
+    dosages = dosage_matrix(folder, people.index).loc[:, lambda table: table.any()]
+    return np.eye(len(people)) + half + half.T, people, dosages
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sf0.001"])
 def test_the_job_equals_a_dense_fit(spark, awkward, tables):
     folder = awkward if tables == "awkward" else data_dir(tables)
-    members = query(folder, f"FROM {arms(GOUT, disjoint=True)}").to_pandas()
-    y = members.set_index("sample_id").is_case
-    pairs = query(folder, RELATED_PAIRS).to_pandas()
-    half = pairs.pivot(index="sample_a", columns="sample_b", values="sharing")
-    half = half.reindex(index=y.index, columns=y.index).fillna(0).to_numpy()
-    dosages = dosage_matrix(folder, y.index).loc[:, lambda table: table.any()]
-    expected = dense_scan(np.eye(len(y)) + half + half.T, y.to_numpy(float), dosages)
+    kinship, people, dosages = dense_study(folder)
+    expected = dense_scan(kinship, people.is_case.to_numpy(float), dosages)
     assert_close(kinship_logistic_scan(spark, folder).toPandas(), expected)
 
 
-def scan(spark, kinship: np.ndarray, y: np.ndarray, dosages: pd.DataFrame) -> pd.DataFrame:
-    members = [(n, bool(case), not case) for n, case in enumerate(y)]
-    members = frame(spark, "sample_id bigint, is_case boolean, is_control boolean", members)
+@pytest.mark.parametrize("tables", ["awkward", "sf0.001"])
+def test_the_adjusted_job_equals_a_dense_fit_with_covariates(spark, awkward, tables):
+    folder = awkward if tables == "awkward" else data_dir(tables)
+    kinship, people, dosages = dense_study(folder)
+    years, groups = people.birth_year, pd.get_dummies(people.ancestry, dummy_na=True)
+    covariates = [
+        people.sex.map({"M": 0.5, "F": -0.5}).fillna(0),
+        ((years - years.mean()) / years.std(ddof=0)).fillna(0),
+        *groups.drop(columns=groups.sum().idxmax()).to_numpy().T,
+    ]
+    expected = dense_scan(kinship, people.is_case.to_numpy(float), dosages, covariates, 0)
+    found = kinship_adjusted_scan(spark, folder).toPandas()
+    assert_close(found.assign(log10p=found.normal_log10p), expected)
+    assert (found.log10p.isna() == found.beta.isna()).all()
+
+
+def scan(
+    spark, kinship: np.ndarray, y: np.ndarray, dosages: pd.DataFrame, covariates=(), **options
+) -> pd.DataFrame:
+    members = [(n, bool(case), not case, [x[n] for x in covariates]) for n, case in enumerate(y)]
+    schema = "sample_id bigint, is_case boolean, is_control boolean, covariates array<double>"
+    members = frame(spark, schema, members)
     links = [(a, b, kinship[a, b]) for a, b in np.argwhere(np.triu(kinship, 1))]
     links = frame(spark, "sample_a bigint, sample_b bigint, kinship double", links)
     calls = calls_from(dosages.to_numpy(), list(dosages))
     calls = frame(spark, "sample_id bigint, a_id string, type string", calls + calls[::3])
-    return score_variants(calls, fit_null_model(Pedigrees.of(Arms.of(members), links)), 0.001)
+    model = fit_null_model(Pedigrees.of(Arms.of(members), links))
+    return score_variants(calls, model, 0.001, **options)
 
 
 def familial_disease(kinship: np.ndarray, tau: float, generator) -> np.ndarray:
@@ -112,3 +145,38 @@ def test_four_unrelated_people_by_hand_and_an_empty_arm(spark, biobank):
     # 3s, and tau is fitted so that 4r^2 = 3s.
     assert 0 < found.tau < 2 and found.beta == pytest.approx(found.se)
     assert kinship_logistic_scan(spark, biobank(cohort_members=members[:2])).count() == 0
+
+
+def test_covariates_remove_stratification_even_if_collinear_or_separating(spark, monkeypatch):
+    monkeypatch.setattr(kinship_model, "_BUNDLE_MEMBERS", 64)
+    generator, person = np.random.default_rng(3), np.arange(400)
+    family, group = np.where(person < 240, person // 6, person), person // 12 % 2
+    kinship = (np.eye(400) + (family[:, None] == family)) / 2
+    effects = generator.multivariate_normal(3.0 * group - 2, 3 * kinship, method="cholesky")
+    y = (generator.logistic(size=400) < effects).astype(float)
+    dosages = pd.DataFrame(generator.binomial(2, 0.1 + 0.2 * group[:, None], (400, 300)))
+    dosages, only_controls = dosages.add_prefix("v"), (1 - y) * (person % 40 == 0)
+    covariates = [group, 1 - group, generator.normal(size=400), only_controls]
+    found = scan(spark, kinship, y, dosages, covariates).toPandas()
+    assert_close(found, dense_scan(kinship, y, dosages, covariates))
+    assert found.tau[0] > 0.1 and (len(y) * dosages.corrwith(pd.Series(y)) ** 2).median() > 4
+    assert ((found.beta / found.se) ** 2).median() / MEDIAN_CHI2 == pytest.approx(1, abs=0.3)
+
+
+def test_saddlepoint_tails_are_near_the_exact_ones_where_normal_tails_are_far_off(spark):
+    n, n_cases, n_carriers, person = 1000, 20, 10, np.arange(1000)
+    carriers = {f"v{k}": (person < k) | (person >= n - n_carriers + k) for k in (2, 3, 4)}
+    dosages = pd.DataFrame(carriers).astype(int)
+    found = scan(spark, np.eye(n), person < n_cases, dosages, saddlepoint=True).collect()
+    ways = [math.comb(n_cases, k) * math.comb(n - n_cases, n_carriers - k) for k in range(11)]
+    assert len(found) == 3
+    for row in found:
+        k = int(row.variant_id[1:])
+        mid_p = -math.log10((sum(ways[k:]) - ways[k] / 2) / sum(ways))
+        assert row.log10p == pytest.approx(mid_p, abs=0.3) and row.normal_log10p > 2 * mid_p
+
+
+def test_faulty_covariates_are_refused_and_an_empty_arm_gives_no_rows(spark, biobank):
+    with pytest.raises(ValueError, match="finite covariates"):
+        scan(spark, np.eye(2), np.arange(2), pd.DataFrame({"v": [0, 1]}), [[1.0, math.nan]])
+    assert kinship_adjusted_scan(spark, biobank()).count() == 0
