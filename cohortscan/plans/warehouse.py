@@ -121,11 +121,11 @@ def genotype_ingest(
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
 
 
-def _follow_source(store: FileTotals, biobank: Biobank, summarise: Callable, recount: bool) -> None:
+def _follow_source(store: FileTotals, biobank: Biobank, summarise: Callable, **options) -> None:
     if not store.exist() and biobank.call_files().inputFiles():
         # This raises if a needed column is absent. Later runs open no file that hasn't changed.
         biobank.genotypes()
-    changes = store.refresh(biobank.genotype_path(), biobank.call_files, summarise, recount)
+    changes = store.refresh(biobank.genotype_path(), biobank.call_files, summarise, **options)
     log.info("at version %d; source files since the last run: %s", store.version(), changes)
 
 
@@ -147,7 +147,7 @@ def call_checksums(
         return groups.agg(F.expr("count(*) AS n_calls"), F.expr(f"{digest} AS checksum"))
 
     checksums = FileTotals(biobank.spark, folder, list(by))
-    _follow_source(checksums, biobank, summarise, recount)
+    _follow_source(checksums, biobank, summarise, recount=recount)
     return checksums
 
 
@@ -201,6 +201,7 @@ def refresh_allele_counts(
     genotypes: str = GENOTYPE_TABLE,
     since: int | None = None,
     recount: bool = False,
+    note_touched: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Correct stored allele counts for the genotype files that were added, edited or deleted.
@@ -208,7 +209,8 @@ def refresh_allele_counts(
     Only added and edited files are read, unless ``recount`` asks for all, and the counts then equal
     fresh ones. Returns each variant's counts before and after, and its ``outcome``: 'inserted',
     'deleted', 'updated' or 'unchanged'. With ``since``, the counts before are those of that version
-    of the store. The cohorts' members must not change between runs.
+    of the store. A source that was only touched stores nothing, unless ``note_touched`` asks for
+    its new times. The cohorts' members must not change between runs.
     """
     biobank, folder = Biobank(spark, data_dir, genotypes), output_folder(spark, out_dir, "counts")
     arms = Arms.of(arm_members(biobank.table("cohort_members"), cohorts))
@@ -219,7 +221,7 @@ def refresh_allele_counts(
         return sum_alleles(arms.label(dosed_calls(calls, "file_id")), ["file_id"])
 
     since = store.version() if since is None else since
-    _follow_source(store, biobank, count, recount)
+    _follow_source(store, biobank, count, recount=recount, note_touched=note_touched)
     return _beside_earlier(store, since, ["variant_id"], _ARMS).selectExpr(
         "*",
         """CASE WHEN old_cases + old_controls = 0 THEN 'inserted'

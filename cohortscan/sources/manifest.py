@@ -9,7 +9,6 @@ numbered version, whose totals and list of changed files stay readable.
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +150,7 @@ class FileTotals:
             raise SourceChanged(f"{moving.path} changed while it was being counted")
 
     def _prepare(
-        self, path: str, source: str, count: Callable[[DataFrame], DataFrame], recount: bool
+        self, path: str, source: str, count: Callable, recount: bool, note_touched: bool
     ) -> dict | None:
         """Write the next version to ``path`` and return its commit, or None if none is needed."""
         name = path.rpartition("/")[2]
@@ -174,7 +173,8 @@ class FileTotals:
             negated = {name: -F.col(name) for name in outdated.columns if name not in by_file}
             terms = terms.unionByName(outdated.withColumns(negated))
             if changes.edited == sum(changes) and self._added_up(terms, by_file).isEmpty():
-                if due.join(self.manifest(), ["path", "size", "modified"], "left_anti").isEmpty():
+                touched = due.join(self.manifest(), ["path", "size", "modified"], "left_anti")
+                if not note_touched or touched.isEmpty():
                     return None
                 commit = {"folder": name, "totals": self._home("totals")} | Changes()._asdict()
             terms = terms.unionByName(self.totals(), allowMissingColumns=True)
@@ -206,13 +206,15 @@ class FileTotals:
         scan: Callable[[], DataFrame],
         summarise: Callable[[DataFrame], DataFrame],
         recount: bool = False,
+        note_touched: bool = False,
     ) -> Changes:
         """Bring the totals in line with the files at ``source``, which ``scan`` reads.
 
         ``summarise`` gets the rows of added and edited files, with their ``file_id``, and returns
-        exact sums per file and key. If files were only touched, the totals stay and the manifest
-        notes their new times. An edit that keeps a file's size and its modification time shows only
-        with ``recount``, which reads all.
+        exact sums per file and key. If files were only touched, nothing is stored, unless
+        ``note_touched`` asks for a manifest with their new times, which saves reading them again.
+        An edit that keeps a file's size and its modification time shows only with ``recount``,
+        which reads all.
 
         A file that arrives meanwhile waits for the next refresh. If one changes while it is being
         counted, the refresh starts over, and after a few tries raises ``SourceChanged``. If another
@@ -222,7 +224,9 @@ class FileTotals:
         def count(files: DataFrame) -> DataFrame:
             return summarise(self.rows_in(scan(), files).selectExpr("*", f"{_FILE_ID} AS file_id"))
 
-        prepare = partial(self._prepare, source=source, count=count, recount=recount)
+        def prepare(path: str) -> dict | None:
+            return self._prepare(path, source, count, recount, note_touched)
+
         for _ in range(_TRIES - 1):
             try:
                 return self._try_version(prepare)

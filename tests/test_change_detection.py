@@ -207,7 +207,8 @@ def test_a_touched_file_is_read_once_and_every_version_stays_readable(source):
     store.follow()
     assert store.follow(recount=True) == Changes() and store.version() == 1
     os.utime(source.folder / "a", (1e9, 1e9))
-    assert store.follow() == Changes()
+    assert store.follow() == Changes() and store.version() == 1
+    assert store.follow(note_touched=True) == Changes()
     source.ruin("a")
     source.delete("b")
     assert store.follow() == Changes(deleted=1)
