@@ -267,21 +267,31 @@ def _sums_of_relatives(calls: DataFrame, model: NullModel) -> DataFrame:
 
 
 def _saddlepoint_log10p(model: NullModel) -> Column:
-    """The tail of each score, given its genotype counts and the residuals' own distribution."""
+    """The tail of each score, given its genotype counts and the residuals' own distribution.
+
+    Carriers at low risk have a small variance, which can put a score beyond all that the pooled
+    residuals could give. So the greater of the two variances counts, and no tail is smaller than
+    the chance of drawing just these carriers.
+    """
     parameters, n = (model.fixed, model.tau, _RESIDUAL_BINS), model.pedigrees.n_members
     contents = model.pedigrees.bundles.select("content")
     bins = _summed(contents, lambda own: own.residual_histogram(*parameters), 2, _RESIDUAL_BINS)
     sizes, totals = bins[:, bins[0] > 0]
+    values, shares = totals / sizes, sizes / n
 
     @F.arrow_udf("double")
-    def corrected(log10p: pa.Array, z: pa.Array, alleles: pa.Array, squares: pa.Array) -> pa.Array:
-        scores, z, alleles, squares = map(np.array, (log10p, z, alleles, squares))
+    def corrected(fits: pa.Array) -> pa.Array:
+        scores, z, score, alleles, squares = map(np.array, fits.flatten())
         homs, far = (squares - alleles) / 2, np.abs(z) > NORMAL_BELOW
         counts = np.column_stack([n - alleles + homs, alleles - 2 * homs, homs])
-        scores[far] = two_sided_log10p(z[far], counts[far], totals / sizes, sizes / n)
+        pooled = np.sqrt(values**2 @ shares * (squares - alleles**2 / n)[far])
+        reach = np.minimum(np.abs(z[far]), np.abs(score[far]) / pooled)
+        tails = two_sided_log10p(reach, counts[far], values, shares)
+        scores[far] = np.minimum(tails, (alleles - homs)[far] * np.log10(n))
         return pa.array(np.minimum(scores, MAX_LOG10P), mask=np.isnan(scores))
 
-    return corrected("normal_log10p", F.expr("beta / se"), "alleles", "squares").alias("log10p")
+    fit = F.expr("struct(normal_log10p, beta / se AS z, score, alleles, squares)")
+    return corrected(fit).alias("log10p")
 
 
 def score_variants(

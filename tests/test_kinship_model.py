@@ -180,3 +180,9 @@ def test_faulty_covariates_are_refused_and_an_empty_arm_gives_no_rows(spark, bio
     with pytest.raises(ValueError, match="finite covariates"):
         scan(spark, np.eye(2), np.arange(2), pd.DataFrame({"v": [0, 1]}), [[1.0, math.nan]])
     assert kinship_adjusted_scan(spark, biobank()).count() == 0
+
+
+def test_saddlepoint_tails_make_no_hits_of_rare_carriers_at_low_risk(spark):
+    found = kinship_adjusted_scan(spark, data_dir("sf0.01")).toPandas()
+    assert found.log10p.notna().all() and (found.normal_log10p[found.log10p > 5] > 5).all()
+    assert (found.log10p > 5).sum() < (found.normal_log10p > 5).sum() / 2
