@@ -1,16 +1,21 @@
 """The longest stretches of genome on which each sample matches another.
 
-A task sweeps one chromosome with a positional Burrows-Wheeler transform, and sees its genotypes a
-block of markers at a time. Partners are counted, never listed, so a stretch that half the biobank
-shares costs no more than any other.
-
-A sweep holds at most about ``sweep_samples``. More are dealt into batches of half that size, and
-every two batches are swept together. A stretch that is longest overall is also longest in every
-sweep where it has a partner, so dropping those within a longer one gives the exact result.
+Samples that agree on a whole chromosome are each other's partners there, and need no search. The
+distinct sequences of a chromosome are swept with a positional Burrows-Wheeler transform, a block of
+markers at a time. Partners are counted, never listed, so a stretch that half the biobank shares
+costs no more than any other.
+
+A sweep holds at most about ``sweep_samples`` sequences. More are split by anchors: short windows,
+spaced so that every long enough stretch covers one. All who share that stretch, or a longer one,
+agree on the window, so its dosages decide the shard in which they meet. How often a sequence is
+swept then depends on the markers alone.
+
+A shard that is still too large is dealt into batches, and every two batches are swept together. So
+is a chromosome for which that is less work than its anchors. A stretch that is longest overall is
+also longest in every sweep where it has a partner, so dropping those within a longer one gives the
+exact result.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
@@ -21,58 +26,158 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscan.functions.pbwt import Matches, Sweep
+from cohortscan.functions.sorted_batches import Batches, groups
 from cohortscan.operators.genome_tiles import Tile, TileShape, tiles
-from cohortscan.operators.joins import lookup_join, measure, spread
+from cohortscan.operators.joins import lookup_join, measure, spread, summary_join
 from cohortscan.operators.marker_pairs import PackedPanel
 from cohortscan.sources.scratch import materialize
 
 SWEEP_SAMPLES = 1 << 18
 
-_SWEEP = ["chrom", "batch_a", "batch_b"]
+# A shard answers for the stretches that begin from marker ``earliest`` to marker ``latest``.
+_SHARD = ["chrom", "earliest", "latest", "shard"]
+_SWEEP = [*_SHARD, "batch_a", "batch_b"]
+# One marker before the earliest shows which stretches begin further back.
+_SWEPT = "substring(dosages, greatest(earliest, 1))"
 _STRETCHES = """sample_id bigint, chrom string, first bigint, last bigint, in_own_batch bigint,
     in_other_batch bigint, partner_id bigint"""
 
-Batches = Iterator[pa.RecordBatch]
+
+def _sequences(batches: Batches) -> Batches:
+    """Each group's distinct dosages along a chromosome, a byte to a marker, and who has them."""
+    for _, own in groupby(Tile.each(batches), lambda tile: (tile.key("chrom"), tile.key("group"))):
+        tile = next(own)
+        by_id = np.array(pc.sort_indices(tile.sample_ids))
+        rows = np.vstack([tile.dosages, *(later.dosages for later in own)]).T[by_id]
+        buffers = [None, pa.py_buffer(rows.tobytes())]
+        texts = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), buffers)
+        distinct = texts.cast(pa.binary()).dictionary_encode()
+        kinds = np.array(distinct.indices)
+        ids = tile.sample_ids.take(by_id[np.argsort(kinds, kind="stable")])
+        yield pa.record_batch({
+            "chrom": pa.repeat(tile.key("chrom"), len(distinct.dictionary)),
+            "dosages": distinct.dictionary,
+            "ids": pa.ListArray.from_arrays(np.append(0, np.bincount(kinds).cumsum()), ids),
+        })
+
+
+def _classes(tiled: DataFrame) -> DataFrame:
+    """Lists of ``ids`` with equal ``dosages``, and the number and lowest two of all such ids."""
+    in_order = spread(tiled, "chrom", "group").sortWithinPartitions("chrom", "group", "block")
+    lists = in_order.mapInArrow(_sequences, "chrom string, dosages binary, ids array<bigint>")
+    alike = "OVER (PARTITION BY dosages, chrom)"
+    counted = lists.selectExpr(
+        "*", f"sum(size(ids)) {alike} AS n_alike", f"min(ids[0]) {alike} AS lowest"
+    )
+    second = f"min(IF(ids[0] = lowest, get(ids, 1), ids[0])) {alike} AS next_lowest"
+    return materialize(counted.selectExpr("*", second))
+
+
+def _whole_chromosomes(classes: DataFrame) -> DataFrame:
+    shared = classes.where("n_alike > 1").selectExpr("*", "length(dosages) - 1L AS last")
+    return shared.selectExpr("*", "explode(ids) AS sample_id").selectExpr(
+        "sample_id",
+        "chrom",
+        "0L AS first",
+        "last",
+        "n_alike - 1 AS in_own_batch",
+        "0L AS in_other_batch",
+        "IF(sample_id = lowest, next_lowest, lowest) AS partner_id",
+    )
+
+
+def _unsplit(sequences: DataFrame) -> DataFrame:
+    return sequences.selectExpr("*", "0 AS earliest", "length(dosages) AS latest", "-1L AS shard")
+
+
+def _split(sequences: DataFrame, min_markers: int, sweep_samples: int) -> DataFrame:
+    """Each sequence in its ``_SHARD`` of every anchor, with that shard's ``n_batches``."""
+    width = min_markers // 2 + 1
+    stride = min_markers + 1 - width
+    sizes = sequences.groupBy("chrom").agg(F.expr(f"ceil(4 * count(*) / {sweep_samples}) AS n"))
+    anchors = f"explode(sequence(0, length(dosages) - {width}, {stride})) AS anchor"
+    anchored = summary_join(sequences, sizes, "chrom").selectExpr("*", anchors).selectExpr(
+        *sequences.columns,
+        f"greatest(anchor + 1 - {stride}, 0) AS earliest",
+        "anchor AS latest",
+        f"pmod(xxhash64(substring(dosages, anchor + 1, {width})), n) AS shard",
+    )
+    either_way = anchored.unionByName(_unsplit(sequences))
+    batches = f"IF(count(*) > {sweep_samples}, ceil(2 * count(*) / {sweep_samples}), 1)"
+    shards = either_way.groupBy(*_SHARD).agg(
+        F.expr(f"{batches} AS n_batches"), F.expr(f"sum(length({_SWEPT})) AS n_genotypes")
+    )
+    work = "sum(n_genotypes * greatest(n_batches - 1, 1)) OVER (PARTITION BY chrom, shard < 0)"
+    priced = shards.selectExpr("*", f"struct({work}, shard < 0) AS price")
+    cheaper = priced.selectExpr("*", "price = min(price) OVER (PARTITION BY chrom) AS is_cheaper")
+    chosen = cheaper.where("is_cheaper").select(*_SHARD, "n_batches")
+    return summary_join(either_way, chosen, _SHARD)
 
 
 class _Roster:
-    """The samples of one sweep, numbered by rising id."""
+    """The sequences of one sweep, numbered by the lowest id of those who have them."""
 
-    def __init__(self, block: list[Tile]):
-        ids = pa.concat_arrays([tile.sample_ids for tile in block])
-        self.columns = np.array(pc.sort_indices(ids))
-        self._ids, self._chrom = ids.take(self.columns), block[0].key("chrom")
-        in_first = [tile.key("batch") == tile.key("batch_a") for tile in block]
-        self._in_first = np.repeat(in_first, [len(tile.sample_ids) for tile in block])[self.columns]
+    def __init__(self, block: pa.RecordBatch):
+        self._ids, self._n_alike = block["lowest"], np.array(block["n_alike"])
+        self._in_first = np.array(block["in_first"])
+        self._chrom, self._earliest, self._latest = (block[name][0].as_py() for name in _SHARD[:3])
+        self._skipped = max(self._earliest - 1, 0)
 
-    def rows(self, found: Matches, last: int) -> pa.RecordBatch:
+    def rows(self, found: Matches, last: int) -> Batches:
         """Name the samples of some matches, and count their partners by batch."""
-        so_far = np.append(0, np.cumsum(self._in_first[found.order]))
-        sharing, in_first = found.high + 1 - found.low, so_far[found.high + 1] - so_far[found.low]
-        own = np.where(self._in_first[found.sample], in_first, sharing - in_first)
-        return pa.record_batch({
-            "sample_id": self._ids.take(found.sample),
+        first = self._skipped + found.start.astype(np.int64)
+        kept = (self._earliest <= first) & (first <= self._latest)
+        kept &= self._n_alike[found.sample] == 1
+        if not kept.any():
+            return
+        sample, low, high = found.sample[kept], found.low[kept], found.high[kept]
+
+        def among(sizes: np.ndarray) -> np.ndarray:
+            so_far = np.append(0, np.cumsum(sizes[found.order]))
+            return so_far[high + 1] - so_far[low]
+
+        sharing, in_first = among(self._n_alike), among(self._n_alike * self._in_first)
+        own = np.where(self._in_first[sample], in_first, sharing - in_first)
+        yield pa.record_batch({
+            "sample_id": self._ids.take(sample),
             "chrom": pa.repeat(self._chrom, len(own)),
-            "first": found.start.astype(np.int64),
-            "last": np.full(len(own), last),
+            "first": first[kept],
+            "last": np.full(len(own), self._skipped + last),
             "in_own_batch": own - 1,
             "in_other_batch": sharing - own,
-            "partner_id": self._ids.take(found.partner),
+            "partner_id": self._ids.take(found.partner[kept]),
         })
 
 
 def _sweep(min_markers: int, batches: Batches) -> Batches:
-    for _, own in groupby(Tile.each(batches), lambda tile: list(map(tile.key, _SWEEP))):
+    for _, own in groups(batches, *_SWEEP):
         roster = sweep = None
-        for block in (list(some) for _, some in groupby(own, lambda tile: tile.key("block"))):
+        for block in (pa.concat_batches(list(some)) for _, some in groups(own, "block")):
             roster = roster or _Roster(block)
-            sweep = sweep or Sweep(len(roster.columns), min_markers)
-            for dosages in zip(*(tile.dosages for tile in block)):
+            sweep = sweep or Sweep(len(block), min_markers)
+            markers = np.frombuffer(b"".join(block["dosages"].to_pylist()), np.uint8)
+            for dosages in markers.reshape(len(block), -1).T.copy():
                 last = sweep.n_markers - 1
-                found = sweep.advance(np.concatenate(dosages)[roster.columns])
-                if len(found.sample):
-                    yield roster.rows(found, last)
-        yield roster.rows(sweep.finish(), sweep.n_markers - 1)
+                yield from roster.rows(sweep.advance(dosages), last)
+        yield from roster.rows(sweep.finish(), sweep.n_markers - 1)
+
+
+def _swept(sharded: DataFrame, min_markers: int, block_markers: int) -> DataFrame:
+    dealt = sharded.selectExpr("*", "pmod(xxhash64(lowest), n_batches) AS batch")
+    met = dealt.selectExpr("*", "explode(sequence(0L, n_batches - 1)) AS other")
+    starts = f"sequence(greatest(earliest, 1), length(dosages), {block_markers})"
+    blocks = f"transform({starts}, start -> substring(dosages, start, {block_markers}))"
+    met = met.where("other != batch OR n_batches = 1").selectExpr(
+        *_SHARD,
+        "least(batch, other) AS batch_a",
+        "greatest(batch, other) AS batch_b",
+        "batch <= other AS in_first",
+        "lowest",
+        "n_alike",
+        f"posexplode({blocks}) AS (block, dosages)",
+    )
+    in_order = spread(met, *_SWEEP).sortWithinPartitions(*_SWEEP, "block", "lowest")
+    return in_order.mapInArrow(partial(_sweep, min_markers), _STRETCHES)
 
 
 def _longest_overall(stretches: DataFrame) -> DataFrame:
@@ -98,18 +203,17 @@ def longest_matches(
     A stretch within a longer one of the same sample is left out. ``n_partners`` counts the others
     who share it, and ``partner_id`` is the lowest of them.
     """
-    n = panel.n_samples
-    n_batches = 1 if n <= sweep_samples else math.ceil(2 * n / sweep_samples)
-    tiled = tiles(panel, shape)
-    dealt = tiled.selectExpr("*", f"pmod(xxhash64(group), {n_batches}) AS batch")
-    met = dealt.selectExpr("*", f"explode(sequence(0L, {n_batches - 1}L)) AS other")
-    met = met.where(f"other != batch OR {n_batches} = 1").selectExpr(
-        "*", "least(batch, other) AS batch_a", "greatest(batch, other) AS batch_b"
-    )
-    in_order = spread(met, *_SWEEP).sortWithinPartitions(*_SWEEP, "block", "group")
-    stretches = in_order.mapInArrow(partial(_sweep, min_markers), _STRETCHES)
-    if n_batches > 1:
-        stretches = _longest_overall(stretches)
+    tiled, min_markers = tiles(panel, shape), max(min_markers, 1)
+    classes = _classes(tiled).where(f"length(dosages) >= {min_markers}")
+    sequences = classes.where("ids[0] = lowest").select("chrom", "dosages", "lowest", "n_alike")
+    crowded = sequences.groupBy("chrom").count().where(f"count > {sweep_samples}")
+    if panel.n_samples <= sweep_samples or crowded.isEmpty():
+        whole = _unsplit(sequences).selectExpr("*", "1L AS n_batches")
+        stretches = _swept(whole, min_markers, shape.markers)
+    else:
+        sharded = _split(sequences, min_markers, sweep_samples)
+        stretches = _longest_overall(_swept(sharded, min_markers, shape.markers))
+    stretches = stretches.drop("reach").unionByName(_whole_chromosomes(classes))
 
     blocks = tiled.groupBy("chrom", "block").agg(F.expr("any_value(markers) AS markers"))
     markers = blocks.selectExpr("chrom", "inline(markers)")

@@ -2,7 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -116,6 +119,23 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, its jobs' ``shuffled_rows`` and the ``memory`` that their tasks took."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(store.lastStageAttempt, known):
+        totals.update(shuffled_rows=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())
+
+
 def calls_from(dosages: np.ndarray, variants: list[str]) -> list[tuple]:
     """The calls of a matrix of samples, numbered from 0, by variants."""
     kinds = {1: "het", 2: "hom"}

@@ -18,7 +18,16 @@ from cohortscan.operators.segments import longest_matches
 from cohortscan.plans import haplotypes
 from cohortscan.plans.shared_sql import CALLS
 from cohortscan.sources.tables import Biobank
-from tests.support import calls_from, data_dir, dosage_matrix, frame, query, rows_of, write_biobank
+from tests.support import (
+    calls_from,
+    data_dir,
+    dosage_matrix,
+    frame,
+    query,
+    rows_of,
+    work_done,
+    write_biobank,
+)
 
 SMALL_TILES = TileShape(markers=7, words=1)
 
@@ -126,6 +135,20 @@ def test_segments_equal_an_all_pairs_search(spark, mosaics, scattered, min_marke
     assert rows_of(found) == all_pairs_matches(mosaics, min_markers)
 
 
+def test_smaller_sweeps_give_the_same_segments_without_more_shuffling(spark, biobank):
+    dosages = np.random.default_rng(5).integers(0, 3, (600, 13))
+    dosages[::50], dosages[1:200:4, :9] = dosages[0], 0
+    panel = [(f"m{n:02}", "1", n) for n in range(13)]
+    calls = calls_from(dosages, [name for name, *_ in panel])
+    folder = biobank(genotype_calls=calls, marker_panel=panel)
+    genotypes, expected, shuffled = packed(spark, folder), all_pairs_matches(folder, 6), []
+    for sweep_samples in (240, 30):
+        with work_done(spark) as work:
+            assert rows_of(longest_matches(genotypes, 6, sweep_samples, SMALL_TILES)) == expected
+        shuffled.append(work["shuffled_rows"])
+    assert 0 < shuffled[1] < 1.5 * shuffled[0]
+
+
 def test_an_expected_dosage_is_the_regression_on_the_known_ones():
     generator = np.random.default_rng(0)
     covariance, means = np.cov(generator.normal(size=(12, 30))), generator.random(12)
