@@ -7,6 +7,7 @@ So every method here multiplies a block of vectors at a time, as wide as a memor
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -64,6 +65,11 @@ class Spectrum:
     vectors: np.ndarray
     counts: np.ndarray
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the space is the whole one. Then ``multiply`` takes no pass over the samples."""
+        return len(self.values) == len(self.vectors)
+
     @classmethod
     def of(cls, multiply: Product, start: np.ndarray, tolerance: float = 0.02) -> "Spectrum":
         """Grow the space from random probes and the columns of ``start``.
@@ -93,6 +99,8 @@ class Spectrum:
             if closed or depth >= _LEAST_DEPTH - 1:
                 values, rotation = np.linalg.eigh(basis.T @ images)
                 values, by_probe = np.maximum(values, 0), np.square(rotation[:width])
+                if basis.shape[1] == size:
+                    multiply = partial(np.matmul, images @ basis.T)
                 if closed:
                     return cls(multiply, values, basis @ rotation, np.ones(len(values))), 0
                 estimates = by_probe @ np.log1p(values / (by_probe @ values).mean())

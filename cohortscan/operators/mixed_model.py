@@ -16,7 +16,6 @@ from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,10 @@ from cohortscan.functions.formulas import derive
 from cohortscan.functions.loci import chromosome
 from cohortscan.functions.saddlepoint import NORMAL_BELOW, two_sided_log10p
 from cohortscan.functions.significance import MAX_LOG10P, with_log10p
+from cohortscan.functions.sorted_batches import Batches
 from cohortscan.operators.association import WALD_STATISTIC, passes_gate
 from cohortscan.operators.genotypes import assign_seats, pack, unpack
-from cohortscan.operators.joins import fetch_few, lookup_join, spread
+from cohortscan.operators.joins import can_broadcast, fetch_few, measure, spread
 from cohortscan.operators.krylov import Spectrum, block_width
 from cohortscan.operators.panel import GenotypeMatrix, to_matrix
 from cohortscan.sources.scratch import materialize
@@ -57,22 +57,37 @@ class Ridge:
     spectrum: Spectrum
     penalty: float
 
-    def explained(self, calls: DataFrame, variants: list[str], homes: list[int]) -> np.ndarray:
-        """How much of each variant's sum of squares the markers of other chromosomes take away."""
-        own, m = self.matrix, len(self.homes)
-        listed = {"a_id": variants, "chrom": [""] * len(variants), "bp": range(len(variants))}
-        listed = calls.sparkSession.createDataFrame(pa.table(listed))
-        added = GenotypeMatrix.build(calls, listed, own.rows.withColumnRenamed("alleles", "panel"))
-        # Markers take the even numbers of the joint matrix, and the variants the odd ones.
-        alleles = "transform(panel, n -> 2 * n) || transform(alleles, n -> 2 * n + 1) AS alleles"
-        numbers = np.append(2 * own.markers.index, 2 * added.markers.index + 1)
-        rows = materialize(spread(added.rows.selectExpr("terms", alleles)))
-        joint = GenotypeMatrix(rows, pd.DataFrame(index=numbers))
-        on_terms = joint.products_with("terms", 1 + len(self.orthonormal))[m : len(numbers), 1:]
-        on_markers = joint.gram_times(np.eye(len(numbers), len(variants), -m))[:m]
-        columns = (on_markers - self.on_covariates.T @ (on_terms @ self.orthonormal).T) * self.scale
-        solved = self.spectrum.solve(columns, self.penalty, self.homes[:, None] != homes, 1e-5)
-        return (columns * solved).sum(0)
+    def explained(self, calls: DataFrame, variants: DataFrame) -> DataFrame:
+        """How much of each variant's sum of squares the markers of other chromosomes take away.
+
+        One pass over the samples gives all variants' products with the markers. Tasks solve for
+        them if the spectrum is complete. Otherwise each block of variants takes further passes.
+        """
+        spectrum, penalty, homes, scale = self.spectrum, self.penalty, self.homes, self.scale
+        overlap, m = self.orthonormal @ self.on_covariates, len(self.homes)
+
+        def solve(batches: Batches) -> Batches:
+            for rows in batches:
+                sums = to_matrix(rows["values"])
+                columns = (sums[:, :m] - sums[:, m + 1 :] @ overlap).T * scale
+                used = homes[:, None] != np.array(rows["residual_no"]) - 1
+                explained = (columns * spectrum.solve(columns, penalty, used, 1e-5)).sum(0)
+                yield pa.record_batch({"variant_id": rows["a_id"], "explained": explained})
+
+        number = "monotonically_increasing_id() AS number"
+        numbered = materialize(variants.selectExpr("variant_id AS a_id", "residual_no", number))
+        products = self.matrix.products_with_variants(calls, numbered, "terms")
+        products, schema = products.join(numbered, "number"), "variant_id string, explained double"
+        if spectrum.is_complete:
+            return materialize(products.mapInArrow(solve, schema))
+        found = variants.limit(0).selectExpr("variant_id", "0D AS explained")
+        at_once = block_width(max(m, 1000))
+        blocks = products.repartition(1 + numbered.count() // at_once)
+        for block in batched(blocks.toLocalIterator(), at_once):
+            rows = pa.RecordBatch.from_pylist([row.asDict() for row in block])
+            solved = pa.Table.from_batches(solve([rows]))
+            found = found.union(materialize(calls.sparkSession.createDataFrame(solved)))
+        return found
 
 
 @dataclass(frozen=True)
@@ -212,20 +227,6 @@ def _with_saddlepoint_tails(scanned: DataFrame, background: Background) -> DataF
     return spread(scanned, "variant_id").withColumn("log10p", tails).drop("n_het", "n_hom")
 
 
-def _exactly_explained(calls: DataFrame, ridge: Ridge, variants: DataFrame) -> DataFrame:
-    """Each variant's ``explained`` sum of squares, solved for a bounded block at a time."""
-    ids = variants.selectExpr("variant_id AS a_id")
-    relevant = lookup_join(calls.select("sample_id", "a_id", "type"), ids, "a_id", "left_semi")
-    relevant = materialize(relevant)
-    found = variants.limit(0).selectExpr("variant_id", "0D AS explained")
-    at_once = block_width(max(len(ridge.homes), 1000))
-    for block in batched(variants.select("variant_id", "residual_no").toLocalIterator(), at_once):
-        names, homes = [row[0] for row in block], [row[1] - 1 for row in block]
-        solved = pa.table([names, ridge.explained(relevant, names, homes)], found.columns)
-        found = found.union(materialize(calls.sparkSession.createDataFrame(solved)))
-    return found
-
-
 def scan_against_background(
     calls: DataFrame, background: Background, min_maf: float = 0, exact_from_z: float | None = None
 ) -> DataFrame:
@@ -242,9 +243,12 @@ def scan_against_background(
     residual_no = F.array_position(left_out, chromosome())
     seats = assign_seats(calls, background.samples.select("sample_id"))
     words = materialize(pack(calls, seats).withColumn("residual_no", residual_no.cast("int")))
+    by_word = materialize(_scores_by_word(seats, background))
+    # Every word has its scores, and a row per variant at most: there is nothing to screen or salt.
+    by_word = by_word.hint("broadcast" if can_broadcast(by_word, measure(by_word)) else "merge")
     scores = "by_bit[int(seat & 63)]"
     sums = (
-        unpack(lookup_join(words, materialize(_scores_by_word(seats, background)), "word"))
+        unpack(words.join(by_word, "word"))
         .groupBy("variant_id", "residual_no")
         .agg(
             F.expr(f"try_divide(sum(dosage), {2 * n}) AS alt_freq"),
@@ -271,8 +275,8 @@ def scan_against_background(
     columns = ("variant_id", f"{n}L AS n_samples", "n_het", "n_hom", "alt_freq", "beta", "se")
     fits = derive(sums.selectExpr("*", "double(NULL) AS explained"), steps, effect)
     if exact_from_z is not None:
-        strong = materialize(fits.where(f"abs(try_divide(beta, se)) >= {exact_from_z}"))
-        explained = _exactly_explained(calls, background.ridge, strong)
+        strong = fits.where(f"abs(try_divide(beta, se)) >= {exact_from_z}")
+        explained = background.ridge.explained(calls, strong)
         fits = derive(sums.join(explained, "variant_id", "left"), steps, effect)
     scanned = with_log10p(fits.selectExpr(*columns), WALD_STATISTIC)
     return _with_saddlepoint_tails(scanned, background)

@@ -6,6 +6,7 @@ vectors of that length, whatever the number of samples; no markers-by-markers ma
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortscan.functions.calls import dosage
+from cohortscan.functions.sorted_batches import Batches, groups
 from cohortscan.operators.joins import lookup_join, spread
 from cohortscan.sources.scratch import materialize
 
 _CELLS_PER_SLICE = 4_000_000
 _VALUES_PER_CHUNK = 8192
+_VARIANTS_AT_ONCE = 512
 
 Slices = Iterator[tuple[pa.RecordBatch, np.ndarray]]
 
@@ -43,6 +46,27 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"start": start, "values": to_lists(total)})
 
 
+def _carrier_sums(codes: pa.ListArray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each variant that the rows' ``codes`` name, and the sum of its dosage times ``values``."""
+    row, code = np.repeat(np.arange(len(codes)), codes.value_lengths()), np.array(codes.flatten())
+    variants = pa.array(code >> 1).dictionary_encode()
+    place, numbers = np.array(variants.indices), variants.dictionary.to_pylist()
+    at_once = max(1, _CELLS_PER_SLICE // len(codes))
+    for start in range(0, len(numbers), at_once):
+        some = numbers[start : start + at_once]
+        dosages = np.zeros((len(some), len(codes)))
+        for copies in (1, 2):
+            own = (place // at_once == start // at_once) & (code & 1 == copies - 1)
+            dosages[place[own] - start, row[own]] = copies
+        yield from zip(some, dosages @ values)
+
+
+def _numbered_sums(sums: Iterable[tuple[int, np.ndarray]], width: int) -> Batches:
+    for some in batched(sums, min(_VARIANTS_AT_ONCE, 1 + _CELLS_PER_SLICE // width)):
+        numbers, values = zip(*some)
+        yield pa.record_batch({"number": pa.array(numbers), "values": to_lists(np.array(values))})
+
+
 @dataclass(frozen=True)
 class GenotypeMatrix:
     """One sparse row per sample, and the markers that are in use as its columns.
@@ -169,6 +193,44 @@ class GenotypeMatrix:
         needed = self.rows.selectExpr("alleles", f"CAST({extra} AS array<double>) AS extra")
         return self.with_rows(needed).sum(term, (len(self.markers) + n_extra, n_extra))
 
+    def products_with_variants(
+        self, calls: DataFrame, variants: DataFrame, extra: str
+    ) -> DataFrame:
+        """``A'g`` as ``values`` for the dosages ``g`` of any number of variants, in one pass.
+
+        ``A`` is as in ``products_with``. ``variants`` has an ``a_id`` and its bigint ``number``,
+        which the result repeats for those that some row carries.
+        """
+        slices, width = self.slicer(), len(self.markers) + 1
+
+        def subtotals(batches: Batches) -> Batches:
+            sums = {}
+            for rows, dosages in slices(batches):
+                values = np.hstack([dosages, to_matrix(rows["extra"])])
+                for number, product in _carrier_sums(rows["codes"], values):
+                    sums[number] = sums.get(number, 0) + product
+                    if len(sums) * max(width, 100) > _CELLS_PER_SLICE:
+                        yield from _numbered_sums(sums.items(), width)
+                        sums = {}
+            yield from _numbered_sums(sums.items(), width)
+
+        def totals(batches: Batches) -> Batches:
+            sums = (
+                (number, sum(to_matrix(rows["values"]).sum(0) for rows in own))
+                for (number,), own in groups(batches, "number")
+            )
+            return _numbered_sums(sums, width)
+
+        numbered = lookup_join(calls, variants.select("a_id", "number"), "a_id")
+        codes = F.collect_set(F.expr("2 * number - 1") + dosage()).alias("codes")
+        needed = self.rows.selectExpr(
+            "sample_id", "alleles", f"CAST({extra} AS array<double>) AS extra"
+        )
+        carriers = needed.join(numbered.groupBy("sample_id").agg(codes), "sample_id")
+        schema = "number bigint, values array<double>"
+        dealt = spread(carriers.mapInArrow(subtotals, schema), "number")
+        return dealt.sortWithinPartitions("number").mapInArrow(totals, schema)
+
     def times(self, weights: np.ndarray, extra: str = "array(1)") -> DataFrame:
         """The samples' columns and ``scores``: dosages and then ``extra``, times ``weights``."""
         slices = self.slicer()
