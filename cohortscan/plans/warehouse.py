@@ -345,6 +345,7 @@ class CurrentCalls:
             keys=["sample_id", "variant_id"],
             newest_by=["called_at", "run_id", "quality", "dosage"],
             bucket=self._bucket,
+            delivery=_RUN,
         )
 
     def upsert(self, load: str, calls: DataFrame) -> bool:

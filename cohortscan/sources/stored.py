@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortscan.functions.versions import latest_per_key
+from cohortscan.operators.joins import lookup_join, measure
 from cohortscan.sources.files import Files, OwnFolder
+from cohortscan.sources.scratch import materialize
+
+_WRITERS_PER_BUCKET = 16
 
 
 def require_settings(spark: SparkSession, folder: str, settings: dict) -> None:
@@ -37,6 +41,10 @@ class StoredTable:
 
     ``bucket`` is an expression with few, plain values that is equal for equal keys. Each bucket has
     its own folders, and can be read, replaced and compacted without touching the others.
+
+    ``delivery`` names columns, some of them keys, that mark the small sets of rows in which a
+    bucketed table's data arrives. A load then stores only the greatest row of each key in a
+    delivery, and readers shuffle only the rows that could have a rival in another one.
     """
 
     def __init__(
@@ -47,6 +55,7 @@ class StoredTable:
         newest_by: Sequence[str] = (),
         compact_after: int = 16,
         bucket: Column | None = None,
+        delivery: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -54,6 +63,7 @@ class StoredTable:
         self._newest_by = newest_by
         self._compact_after = compact_after
         self._bucket = bucket
+        self._delivery = [] if bucket is None else list(delivery)
         self._files = Files(spark)
         self._known_commits: list[dict] = []
         self._own_folders: dict[str, OwnFolder] = {}
@@ -67,7 +77,7 @@ class StoredTable:
         folders = self._live(buckets)
         rows = self._read_folders(folders)
         if self._keys and not set(self._loaded()).isdisjoint(folders):
-            rows = latest_per_key(rows, self._keys, [*self._newest_by, "_commit"])
+            rows = self._current(rows, folders)
         return rows.drop("_commit")
 
     def versions(self) -> DataFrame:
@@ -136,6 +146,36 @@ class StoredTable:
         loads = (commit for commit in self._commits() if commit["load"] is not None)
         return [name for commit in loads for name in commit["added"]]
 
+    def _current(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """The greatest row of each key among the ``rows`` of some folders."""
+        order = [*self._newest_by, "_commit"]
+        others = (commit for commit in self._commits() if commit.get("delivery") != self._delivery)
+        unsettled = {name for commit in others for name in commit["added"]}
+        if not self._delivery or unsettled.intersection(folders):
+            return latest_per_key(rows, self._keys, order)
+        # A hash lets null keys meet too, and a collision only sends more rows to be compared.
+        owner = F.xxhash64(*(name for name in self._delivery if name in self._keys))
+        owned = rows.withColumn("_owner", owner)
+        deliveries = owned.select("_owner", *self._delivery, "_commit").distinct()
+        contested = deliveries.groupBy("_owner").count().where("count > 1").drop("count")
+        contested = materialize(contested)
+        size = measure(contested)
+        alone, rivals = (
+            lookup_join(owned, contested, "_owner", how, size).select(*rows.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        return alone.union(latest_per_key(rivals, self._keys, order))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by their ``bucket``. The same shuffle settles the keys of each delivery."""
+        if not self._delivery:
+            return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        writer = F.pmod(F.xxhash64(*self._delivery), F.lit(_WRITERS_PER_BUCKET))
+        places = {"bucket": self._bucket, "_writer": writer}
+        dealt = rows.repartition(*places.values()).withColumns(places)
+        keys = list(dict.fromkeys([*places, *self._delivery, *self._keys]))
+        return latest_per_key(dealt, keys, self._newest_by).drop("_writer")
+
     def _read_folders(self, names: list[str]) -> DataFrame:
         if not self._known_commits:
             raise FileNotFoundError(f"{self.path} has not been loaded yet")
@@ -153,7 +193,7 @@ class StoredTable:
             numbered.write.parquet(folder.path)
             added = {name: folder}
         else:
-            gathered = numbered.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            gathered = self._by_bucket(rows).withColumn("_commit", F.lit(number))
             gathered.write.parquet(folder.path, partitionBy="bucket")
             inside = self._files.names(folder.path)
             added = {f"{name}/{part}": folder.inner(part) for part in inside}
@@ -161,5 +201,7 @@ class StoredTable:
         live = sorted(set(self._live()).difference(replaced).union(added))
         schema = numbered.schema.jsonValue()
         commit = {"load": load, "live": live, "added": list(added), "schema": schema}
+        if self._delivery:
+            commit["delivery"] = self._delivery
         self._files.publish(self._commit_path(number), json.dumps(commit))
         self._known_commits.append(commit)

@@ -14,7 +14,7 @@ from cohortscan.plans.warehouse import AlleleCountStore, CurrentCalls, StudyCopy
 from cohortscan.sources.tables import SCHEMAS
 from cohortscan.streaming.jobs import stream_call_monitor
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, frame, query, rows_of, utc
+from tests.support import arrow_table, assert_same_rows, frame, query, rows_of, utc, work_done
 
 LOCUS = r"[^_]+_[0-9]{1,12}_[^_]+_[^_]+"
 
@@ -87,6 +87,21 @@ def test_a_late_older_call_never_replaces_a_newer_one(spark, out_dir):
     assert rows_of(store.read()) == [(1, "v", 1, 30, 2), (1, "w", 2, None, 3)]
 
 
+def test_reading_current_calls_shuffles_only_samples_that_came_twice(spark, out_dir):
+    def run(sample: int | None, number: int, kind: str) -> list[tuple]:
+        return [(sample, f"v{n:02}", kind, 9, 30, number, utc(2024, 1, 1)) for n in range(50)]
+
+    store, samples = CurrentCalls(spark, out_dir, buckets=2), [*range(40), None]
+    first = [call for sample in samples for kind in ("hom", "het") for call in run(sample, 1, kind)]
+    store.upsert("first", frame(spark, SCHEMAS["genotype_calls"], first + run(0, 2, "het")))
+    store.upsert("next", frame(spark, SCHEMAS["genotype_calls"], run(1, 1, "") + run(None, 2, "")))
+    with work_done(spark) as work:
+        found = rows_of(store.read())
+    latest = dict.fromkeys(samples, (2, 30, 1)) | dict.fromkeys([0, None], (1, 30, 2))
+    assert found == [(one, f"v{n:02}", *latest[one]) for one in samples for n in range(50)]
+    assert 0 < work["shuffled_rows"] < len(found) / 4
+
+
 def test_a_rerun_takes_in_late_calls_of_known_runs(spark, biobank, out_dir):
     calls = [(1, "v", "het", 9, 30, run, utc(2024, 1, run)) for run in (1, 2)]
     warehouse.latest_calls_upsert(spark, biobank(genotype_calls=calls), out_dir=out_dir)
