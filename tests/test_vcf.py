@@ -11,7 +11,7 @@ from cohortscan.sources import bgzf
 from cohortscan.sources.tables import SCHEMAS, Biobank
 from cohortscan.sources.vcf_reader import Region, read_range, read_vcf
 from cohortscan.sources.vcf_writer import VcfLayout, write_vcf
-from tests.support import assert_same_rows, frame, query, rows_of
+from tests.support import assert_same_rows, frame, query, rows_of, work_done
 
 # Made up, in the manner of other tools: several ALT alleles, phases, other fields, missing values.
 FOREIGN = """\
@@ -128,5 +128,16 @@ def test_a_filter_does_not_stick_to_the_table(spark, tmp_path, configure):
     assert [rows.count() for rows in (*parts, parts[0].union(parts[1]), calls)] == [4, 2, 6, 6]
 
 
+def test_an_export_shuffles_calls_once_and_merges_an_often_run_sample_first(spark, out_dir):
+    calls = [(sample, f"1_{bp}_A_C", "het", 9, 30) for sample in range(60) for bp in range(1, 51)]
+    repeats = [(0, "1_1_A_C", "hom", depth, None) for depth in range(3000)]
+    table = frame(spark, SCHEMAS["genotype_calls"], calls + repeats)
+    with work_done(spark) as work:
+        write_vcf(table, out_dir, VcfLayout(samples_per_file=6))
+    assert len(calls) <= work["shuffled_rows"] < 1.4 * len(calls)
+    found = read_vcf(spark, out_dir).select(*table.columns[:5])
+    assert rows_of(found) == sorted([(0, "1_1_A_C", "hom", 2999, 30), *calls[1:]])
+
+
 def test_an_empty_table(spark, biobank):
     assert exchange.vcf_round_trip(spark, biobank()).count() == 0
