@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ HUMAN_CONTIGS = {"23": "X", "24": "Y", "25": "X", "XY": "X", "26": "MT"}
 SPLIT_BYTES = 64 << 20
 
 _RUN_BYTES = 1 << 18
+# A byte can become four calls, so even a single variant's row is decoded in pieces.
+_PIECE_BYTES = 1 << 15
 _RANGE = "fileset string, bed_bytes bigint, start bigint, stop bigint"
 _CALLS = """sample_id string, chrom string, bp bigint, ref_allele string, alt_allele string,
     type string"""
@@ -91,25 +94,30 @@ def _decode_split(split: dict, loci: dict[int, tuple], samples: pa.StringArray)
             raise ValueError(f"{address} is not a .bed file with a row per variant")
         if bed.size() != len(BED_MAGIC) + width * split["n_variants"]:
             raise ValueError(f"{address} doesn't have the size that its .bim and .fam files imply")
-        for run in _runs(np.fromiter(loci, np.int64), 1 + _RUN_BYTES // max(width, 1)):
+        for run in _runs(np.fromiter(loci, np.int64), max(1, _PIECE_BYTES // max(width, 1))):
             offset = len(BED_MAGIC) + width * (split["first"] + int(run[0]))
             rows = np.frombuffer(bed.read_at(width * len(run), offset), np.uint8)
-            row, sample, code = carriers_in(rows.reshape(len(run), width), len(samples))
-            chrom, bp, ref, alt = (pa.array(own).take(row) for own in zip(*map(loci.get, run)))
-            yield pa.record_batch({
-                "sample_id": samples.take(sample),
-                "chrom": chrom,
-                "bp": bp,
-                "ref_allele": ref,
-                "alt_allele": alt,
-                "type": pa.array(["het", "hom"]).take((code == TWO_COPIES).view(np.uint8)),
-            })
+            fields = [pa.array(own) for own in zip(*map(loci.get, run))]
+            for low in range(0, width, _PIECE_BYTES):
+                piece = rows.reshape(len(run), width)[:, low : low + _PIECE_BYTES]
+                row, sample, code = carriers_in(piece, len(samples) - 4 * low)
+                chrom, bp, ref, alt = (field.take(row) for field in fields)
+                yield pa.record_batch({
+                    "sample_id": samples.take(4 * low + sample),
+                    "chrom": chrom,
+                    "bp": bp,
+                    "ref_allele": ref,
+                    "alt_allele": alt,
+                    "type": pa.array(["het", "hom"]).take((code == TWO_COPIES).view(np.uint8)),
+                })
 
 
 def _decode(region: Region, contigs: Mapping[str, str], batches: Batches) -> Batches:
     @lru_cache(maxsize=1)
     def samples_of(fileset: str) -> pa.StringArray:
-        return pa.array([fields[1] for fields in _records(f"{fileset}.fam")], pa.string())
+        names = (fields[1] for fields in _records(f"{fileset}.fam"))
+        pieces = [pa.array(some, pa.string()) for some in batched(names, _PIECE_BYTES)]
+        return pa.chunked_array(pieces, pa.string()).combine_chunks()
 
     for split in (split for splits in batches for split in splits.to_pylist()):
         _, loci = _variants(split, region, contigs)

@@ -2,18 +2,20 @@
 
 The format is dense, so it suits common markers and not every rare variant. The matrix of variants
 by samples is cut into tiles of bounded size, and each tile is a fileset of its own. Calls reach
-their tile packed 64 samples to a word, which also merges repeated ones.
+their tile packed 64 samples to a word, which also merges repeated ones. They arrive in file order,
+so a task writes them as they come and never holds a fileset.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscan.functions.sorted_batches import Batches, groups
 from cohortscan.operators.genotypes import pack
 from cohortscan.operators.joins import lookup_join
 from cohortscan.operators.ranking import with_rank
@@ -25,6 +27,9 @@ from cohortscan.sources.vcf_writer import exported_locus, is_exportable
 
 # Each byte with its bits moved to the even places of two bytes.
 _SPREAD = np.array([int(f"{byte:b}", 4) for byte in range(256)], "<u2")
+_BAND_BYTES = 1 << 20
+# Readers look for .bed files, so that one comes last.
+_SUFFIXES = ("bim", "fam", "bed")
 _SAMPLE_LINE = r"""IF(string(sample_id) RLIKE r'^\S+\z',
     concat_ws(char(9), sample_id, sample_id, 0, 0, coalesce(sex, 0), coalesce(status, -9)),
     raise_error(concat('PLINK cannot hold the sample id "', sample_id, '"')))"""
@@ -33,7 +38,7 @@ _VARIANT_LINE = "concat_ws(char(9), chrom, a_id, 0, bp, reverse(split(alleles, c
 
 @dataclass(frozen=True)
 class PlinkLayout:
-    """The most samples, variants and bytes of genotypes in a fileset, which one task holds."""
+    """The most samples, variants and bytes of genotypes in a fileset, which one task writes."""
 
     samples_per_fileset: int = 1 << 20
     variants_per_fileset: int = 1 << 16
@@ -60,27 +65,43 @@ class _Tiling:
         )
 
 
-def _write_fileset(prefix: str, height: int, width: int, rows: Iterable[pa.RecordBatch]) -> None:
-    """A variant's line comes with only its ``row``, and a sample's with only its ``column``."""
-    codes = np.full((height, math.ceil(width / 64), 8), 0xFFFF, "<u2")
-    lines = {"row": np.empty(height, object), "column": np.empty(width, object)}
+def _write_lines(rows: Batches, output: pa.NativeFile) -> None:
     for some in rows:
-        listed, words = some.filter(some["line"].is_valid()), some.filter(some["line"].is_null())
-        for axis, own in lines.items():
-            along = listed.filter(listed[axis].is_valid())
-            own[along[axis].to_numpy()] = along["line"].to_pylist()
-        carriers, homs = (
-            _SPREAD[words[name].to_numpy().view(np.uint8).reshape(-1, 8)]
-            for name in ("carriers", "homs")
-        )
-        codes[words["row"].to_numpy(), words["column"].to_numpy() // 64] = ~(carriers | homs << 1)
-    bed = codes.view(np.uint8).reshape(height, -1)[:, : math.ceil(width / 4)]
-    bed[:, -1] &= 0xFF >> 2 * (-width % 4)
-
-    for suffix, own in zip(("bim", "fam"), lines.values()):
-        write_file(f"{prefix}.{suffix}", lambda out: out.write("\n".join([*own, ""]).encode()))
-    # Readers look for .bed files, so this one comes last.
-    write_file(f"{prefix}.bed", lambda out: out.writelines([BED_MAGIC, *bed]))
+        output.write("\n".join([*some["line"].to_pylist(), ""]).encode())
+
+
+def _write_bed(height: int, width: int, rows: Batches, output: pa.NativeFile) -> None:
+    """Write words that are sorted by ``row``, a band of rows at a time."""
+    n_words = math.ceil(width / 64)
+    step = max(1, _BAND_BYTES // (16 * n_words))
+    banded = (some.append_column("band", pa.array(np.array(some["row"]) // step)) for some in rows)
+    bands = groups(banded, "band")
+    coming, own = next(bands, (None, ()))
+    output.write(BED_MAGIC)
+    for band, top in enumerate(range(0, height, step)):
+        codes = np.full((min(step, height - top), n_words, 8), 0xFFFF, "<u2")
+        if coming == (band,):
+            for words in own:
+                carriers, homs = (
+                    _SPREAD[words[name].to_numpy().view(np.uint8).reshape(-1, 8)]
+                    for name in ("carriers", "homs")
+                )
+                cells = words["row"].to_numpy() - top, words["column"].to_numpy() // 64
+                codes[cells] = ~(carriers | homs << 1)
+            coming, own = next(bands, (None, ()))
+        bed = codes.view(np.uint8).reshape(len(codes), -1)[:, : math.ceil(width / 4)]
+        bed[:, -1] &= 0xFF >> 2 * (-width % 4)
+        output.write(bed.tobytes())
+
+
+def _write_filesets(folder: str, tiling: _Tiling, rows: Batches) -> Batches:
+    for (part, batch, file), own in groups(rows, "part", "batch", "file"):
+        address = f"{folder}/batch-{batch:05d}-part-{part:05d}.{_SUFFIXES[file]}"
+        if _SUFFIXES[file] == "bed":
+            write_file(address, partial(_write_bed, *tiling.shape(part, batch), own))
+            yield pa.record_batch({"address": [address]})
+        else:
+            write_file(address, partial(_write_lines, own))
 
 
 def _seated(samples: DataFrame) -> DataFrame:
@@ -109,7 +130,7 @@ def _numbered(variants: DataFrame) -> DataFrame:
 def _tile_rows(
     calls: DataFrame, markers: DataFrame, seats: DataFrame, tiling: _Tiling
 ) -> DataFrame:
-    """The packed words and the lines of text that each ``part`` and ``batch`` is made from."""
+    """The lines of text or packed words of each ``file`` of a ``part`` and ``batch``, in order."""
     listed = lookup_join(calls.select("sample_id", "a_id", "type"), markers.drop("line"), "a_id")
     words = pack(listed.selectExpr("sample_id", "number AS a_id", "type"), seats.drop("line"))
     words = words.selectExpr("variant_id AS number", "64 * word AS seat", "carriers", "homs")
@@ -117,11 +138,15 @@ def _tile_rows(
     across = f"seat div {tiling.width} AS batch", f"seat % {tiling.width} AS `column`"
     all_parts = f"explode(sequence(0L, {(tiling.n_variants - 1) // tiling.height})) AS part"
     all_batches = f"explode(sequence(0L, {(tiling.n_samples - 1) // tiling.width})) AS batch"
-    return (
-        words.selectExpr(*down, *across, "carriers", "homs")
-        .unionByName(markers.selectExpr(*down, all_batches, "line"), allowMissingColumns=True)
-        .unionByName(seats.selectExpr(all_parts, *across, "line"), allowMissingColumns=True)
+    bim = markers.selectExpr(*down, all_batches, "0 AS file", "line")
+    fam = seats.selectExpr(all_parts, *across, "1 AS file", "line")
+    rows = (
+        words.selectExpr(*down, *across, "2 AS file", "carriers", "homs")
+        .unionByName(bim, allowMissingColumns=True)
+        .unionByName(fam, allowMissingColumns=True)
     )
+    place = F.coalesce("row", "column")
+    return rows.repartition("part", "batch").sortWithinPartitions("part", "batch", "file", place)
 
 
 def write_plink(
@@ -148,18 +173,10 @@ def write_plink(
         height = max(1, min(layout.variants_per_fileset, layout.bed_bytes // row_bytes))
         tiling = _Tiling(n_variants, n_samples, height, width)
         folder = files.ensure_folder(path)
-
-        def write_tile(
-            tile: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            part, batch = (number.as_py() for number in tile)
-            prefix = f"{folder}/batch-{batch:05d}-part-{part:05d}"
-            _write_fileset(prefix, *tiling.shape(part, batch), rows)
-            yield pa.record_batch({"prefix": [prefix]})
-
         written = 0
         if n_variants and n_samples:
-            tiles = _tile_rows(calls, markers, seats, tiling).groupBy("part", "batch")
-            written = tiles.applyInArrow(write_tile, "prefix string").count()
+            rows = _tile_rows(calls, markers, seats, tiling)
+            write = partial(_write_filesets, folder, tiling)
+            written = rows.mapInArrow(write, "address string").count()
     files.publish(f"{folder}/_SUCCESS", "")
     return written

@@ -3,13 +3,16 @@
 All samples and genotypes are made up for the tests.
 """
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from cohortscan.plans import exchange, exchange_sql, studies
+from cohortscan.sources import plink_reader, plink_writer
 from cohortscan.sources.plink_reader import read_plink
 from cohortscan.sources.plink_writer import PlinkLayout, write_plink
 from cohortscan.sources.tables import SCHEMAS
@@ -106,5 +109,26 @@ def test_small_tiles_round_trip_and_a_study_can_read_the_table(spark, awkward, o
     assert studies.allele_frequencies(spark, awkward, genotypes=f"{out_dir}/genotypes").count() > 5
 
 
+def test_a_large_fileset_is_written_and_decoded_in_small_pieces(tmp_path):
+    height, n_samples = 200, 640_000 - 3
+    columns = np.arange(0, n_samples, 64)
+    word = {"row": 150, "carriers": -1, "homs": 1}
+    words = pa.record_batch({"column": columns} | {k: [v] * len(columns) for k, v in word.items()})
+    tracemalloc.start()
+    with pa.output_stream(tmp_path / "a.bed") as output:
+        plink_writer._write_bed(height, n_samples, iter([words[:77], words[77:]]), output)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < (tmp_path / "a.bed").stat().st_size / 4
+
+    split = {"fileset": str(tmp_path / "a"), "n_variants": height, "first": 0}
+    loci, names = {n: ("1", n, "A", "C") for n in range(height)}, pa.array(np.arange(n_samples))
+    pieces = list(plink_reader._decode_split(split, loci, names))
+    found = pa.Table.from_batches(pieces).to_pandas()
+    assert max(map(len, pieces)) < n_samples / 4
+    assert np.array_equal(found.sample_id, names) and (found.bp == 150).all()
+    assert np.array_equal(found.sample_id[found.type == "hom"], columns)
+
+
 def test_an_empty_table(spark, biobank):
     assert exchange.plink_round_trip(spark, biobank()).count() == 0
