@@ -74,7 +74,8 @@ def _variant_counts(words: DataFrame) -> DataFrame:
     """Each seat's variants, singletons, heterozygosity and Ti/Tv ratio.
 
     The word of a variant with one carrier is listed again, as a singleton. Both lists come from the
-    same shuffle, so the calls are read only once.
+    same shuffle, so the calls are read only once. Words are gathered before they are unpacked, so a
+    seat is counted by one task and no shuffle carries a row per genotype.
     """
     per_variant = words.groupBy("variant_id").agg(
         *(F.expr(f"max({name}) AS {name}") for name in ("word", "carriers", "homs")),
@@ -83,12 +84,14 @@ def _variant_counts(words: DataFrame) -> DataFrame:
     listed = words.withColumn("is_transition", is_transition()).unionByName(
         per_variant.where("is_singleton"), allowMissingColumns=True
     )
-    return unpack(listed).groupBy("seat").agg(
+    gathered = listed.withColumn("home", F.col("word")).repartition("home")
+    counts = unpack(gathered).groupBy("home", "seat").agg(
         F.expr("count_if(is_singleton IS NULL) AS n_variants"),
         F.expr("count(is_singleton) AS n_singletons"),
         F.expr("avg(IF(is_singleton, NULL, 2 - dosage)) AS het_share"),
         F.expr("try_divide(count_if(is_transition), count_if(NOT is_transition)) AS titv"),
     )
+    return counts.drop("home")
 
 
 def profile_samples(calls: DataFrame) -> DataFrame:

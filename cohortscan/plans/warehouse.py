@@ -28,6 +28,7 @@ from cohortscan.operators.joins import lookup_join
 from cohortscan.plans.defaults import MYOPIA
 from cohortscan.sources.files import Files
 from cohortscan.sources.manifest import FileTotals, checksum
+from cohortscan.sources.outputs import write_unsorted
 from cohortscan.sources.scratch import materialize, output_folder
 from cohortscan.sources.stored import StoredTable, require_settings
 from cohortscan.sources.tables import GENOTYPE_TABLE, Biobank
@@ -36,7 +37,6 @@ log = logging.getLogger(__name__)
 
 _ARMS = ("cases", "controls")
 _RUN = ["sample_id", "run_id"]
-_WRITERS_PER_CHROMOSOME = 16
 # Stored calls are bucketed by sample. More buckets make a change to few samples cheaper.
 SAMPLE_BUCKETS = 32
 
@@ -112,10 +112,7 @@ def genotype_ingest(
     placed = classified.withColumn("chrom", chrom)
 
     load = files.new_folder(output_folder(spark, out_dir, "genotypes"), "load").path
-    # Gathering each chromosome gives files of a useful size, and the salt keeps that balanced.
-    salted = placed.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_CHROMOSOME)
-    gathered = salted.hint("rebalance", "chrom", "salt").drop("salt")
-    gathered.write.partitionBy("outcome", "chrom").parquet(load)
+    write_unsorted(placed, load, "outcome", "chrom")
     loaded = files.ensure_folder(f"{load}/outcome=loaded")
     _point_table_at(spark, table, loaded, placed.drop("outcome"))
     return _load_report(spark.read.schema(placed.schema).parquet(load).fillna("", "chrom"))
