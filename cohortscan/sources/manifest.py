@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortscan.sources.files import Files
 from cohortscan.sources.outputs import write_table
+from cohortscan.sources.task_sizes import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -150,11 +151,10 @@ class FileTotals:
             raise SourceChanged(f"{moving.path} changed while it was being counted")
 
     def _prepare(
-        self, path: str, source: str, count: Callable, recount: bool, note_touched: bool
+        self, path: str, source: str, files: DataFrame, count: Callable, note_touched: bool
     ) -> dict | None:
         """Write the next version to ``path`` and return its commit, or None if none is needed."""
         name = path.rpartition("/")[2]
-        files = write_table(self._compare(source, recount), f"{path}/changes")
         changes = Changes(**dict(files.groupBy("change").count().dropna().collect()))
         if self.exist() and not any(changes):
             return None
@@ -225,7 +225,9 @@ class FileTotals:
             return summarise(self.rows_in(scan(), files).selectExpr("*", f"{_FILE_ID} AS file_id"))
 
         def prepare(path: str) -> dict | None:
-            return self._prepare(path, source, count, recount, note_touched)
+            files = write_table(self._compare(source, recount), f"{path}/changes")
+            with small_tasks(self._spark, files.agg(F.sum("size")).first()[0] or 0):
+                return self._prepare(path, source, files, count, note_touched)
 
         for _ in range(_TRIES - 1):
             try:

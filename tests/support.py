@@ -121,7 +121,10 @@ def shuffled_rows(result: DataFrame) -> int:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, its jobs' ``shuffled_rows`` and the ``memory`` that their tasks took."""
+    """After the block, its jobs' ``shuffled_rows`` and the ``memory`` that their tasks took.
+
+    ``rows_per_task`` is the most shuffled rows that the tasks of any stage got on average.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -134,6 +137,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(store.lastStageAttempt, known):
         totals.update(shuffled_rows=stage.shuffleWriteRecords(), memory=stage.peakExecutionMemory())
+        load = stage.shuffleReadRecords() // max(stage.numTasks(), 1)
+        totals["rows_per_task"] = max(totals["rows_per_task"], load)
 
 
 def calls_from(dosages: np.ndarray, variants: list[str]) -> list[tuple]:
