@@ -18,13 +18,15 @@ _HEADER = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x06\0BC\x02\0"
 _ANY_HEADER = re.compile(b"\x1f\x8b\x08\x04.{6}\x06\0BC\x02\0", re.DOTALL)
 _MEMBER_TEXT = 0xFF00
 _PIECE_BYTES = 1 << 16
+# The best of zlib's greedy levels. The higher ones search long runs of '0/0' three times as long.
+_LEVEL = 3
 
 # Each piece of text comes with whether it begins within the range.
 Pieces = Iterator[tuple[bytes, bool]]
 
 
 def _member(text: bytes) -> bytes:
-    body = zlib.compress(text, wbits=-15) + struct.pack("<II", zlib.crc32(text), len(text))
+    body = zlib.compress(text, _LEVEL, wbits=-15) + struct.pack("<II", zlib.crc32(text), len(text))
     return _HEADER + struct.pack("<H", len(_HEADER) + len(body) + 1) + body
 
 

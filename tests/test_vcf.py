@@ -139,5 +139,40 @@ def test_an_export_shuffles_calls_once_and_merges_an_often_run_sample_first(spar
     assert rows_of(found) == sorted([(0, "1_1_A_C", "hom", 2999, 30), *calls[1:]])
 
 
+def test_a_larger_export_has_no_larger_tasks(spark, tmp_path):
+    layout, loads = VcfLayout(samples_per_file=4, calls_per_task=400), []
+    for n in (400 * spark.sparkContext.defaultParallelism * times for times in (1, 4)):
+        columns = "id div 50 AS sample_id", "concat('1_', 1 + id % 50, '_A_C') AS a_id"
+        calls, folder = spark.range(n).selectExpr(*columns, "'het' AS type"), tmp_path / str(n)
+        with work_done(spark) as work:
+            n_files = write_vcf(calls, str(folder), layout)
+        loads.append(work["rows_per_task"])
+        assert n_files == len(list(folder.glob("*.vcf")))
+        assert rows_of(read_vcf(spark, str(folder)).select(*calls.columns)) == rows_of(calls)
+    assert 0 < min(loads) and max(loads) <= layout.calls_per_task
+
+
+def test_spark_holds_no_calls_in_memory_for_an_export(spark, tmp_path):
+    columns = "id % 8 AS sample_id", "concat('1_', 1 + id div 8, '_A_C') AS a_id", "'het' AS type"
+    memory = []
+    for n in (80, 400_000):
+        with work_done(spark) as work:
+            assert write_vcf(spark.range(0, n, 1, 2).selectExpr(*columns), f"{tmp_path}/{n}") == 1
+        memory.append(work["memory"])
+    assert memory[1] <= memory[0]
+
+
+def test_a_wide_sparse_file_keeps_every_genotype_in_its_column(spark, out_dir):
+    calls = [(n * 7 % 1100, f"1_{1 + n // 2}_A_C", "het", n, None) for n in range(2400)]
+    table = frame(spark, SCHEMAS["genotype_calls"], calls)
+    assert write_vcf(table, out_dir, VcfLayout(samples_per_file=1100)) == 1
+    assert rows_of(read_vcf(spark, out_dir).select(*table.columns[:5])) == sorted(calls)
+
+
+def test_calls_that_vcf_cannot_hold_make_no_file(spark, out_dir):
+    table = frame(spark, SCHEMAS["genotype_calls"], [(1, "rs12", "het"), (2, None, "hom")])
+    assert write_vcf(table, out_dir) == 0 and not list(Path(out_dir).glob("*.vcf"))
+
+
 def test_an_empty_table(spark, biobank):
     assert exchange.vcf_round_trip(spark, biobank()).count() == 0
